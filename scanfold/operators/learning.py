@@ -1,0 +1,160 @@
+"""Learning from reviews what a confidence is worth."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scanfold.functions.columns import strip
+from scanfold.operators import archive
+from scanfold.operators.skew import SLICE, lookup, sorted_slices, with_running_sums
+from scanfold.session import materialize
+
+MAX_TRAITS = 256
+MIN_TRAIT_COUNT = 5
+
+_POOLED = "model string, confidence double, n_reviewed bigint, n_correct bigint, pool double, calibrated double"
+
+
+def calibrate_confidence(extractions: DataFrame, results: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per model and confidence, the probability of being right, by exact isotonic regression on the verdicts.
+
+    Adjacent violators may be pooled in any order. So each slice of a model's confidences is pooled by
+    itself, and only the pools meet for the final pass. They are few: within a slice all have different
+    rates, and ``n`` verdicts can form only about ``n ** (2/3)`` different fractions.
+    """
+    models = results.where(F.col("model").isNotNull()).select("result_id", "model")
+    reviewed = archive.with_result_columns(materialize(_reviewed(extractions, reviews)), models, "inner")
+    slices = sorted_slices(_tally(reviewed, "model"), ["model", "confidence"])
+    points = materialize(slices.groupBy(SLICE, "model").applyInArrow(_pool_violators, _POOLED))
+    pools = (
+        points.groupBy("model", F.col("pool").alias("confidence"))
+        .agg(F.sum("n_reviewed").alias("n_reviewed"), F.sum("n_correct").alias("n_correct"))
+        .groupBy("model")
+        .applyInArrow(_pool_violators, _POOLED)
+        .select("model", F.col("confidence").alias("pool"), "calibrated")
+    )
+    return lookup(points.drop("calibrated"), pools, ["model", "pool"], "confidence", "inner").drop("pool")
+
+
+def learn_label_thresholds(
+    extractions: DataFrame, reviews: DataFrame, accuracy: float = 0.95, min_kept: int = 10
+) -> DataFrame:
+    """Per label, the lowest confidence from which at least ``min_kept`` reviewed fields reach ``accuracy``."""
+    points = _tally(_reviewed(extractions.where(F.col("label").isNotNull()), reviews, "label"), "label")
+    kept = with_running_sums(points, ["label"], [F.desc("confidence")], n_kept="n_reviewed", n_right="n_correct")
+    goal = Fraction(accuracy).limit_denominator(10**6)
+    qualifies = (F.col("n_kept") >= min_kept) & (F.col("n_right") * goal.denominator >= F.col("n_kept") * goal.numerator)
+    lowest = F.min(F.when(qualifies, F.struct("confidence", "n_kept", "n_right")))
+    return kept.groupBy("label").agg(
+        F.sum("n_reviewed").alias("n_reviewed"),
+        lowest["confidence"].alias("threshold"),
+        F.coalesce(lowest["n_kept"], F.lit(0)).alias("n_kept"),
+        (lowest["n_right"] / lowest["n_kept"]).alias("kept_accuracy"),
+    )
+
+
+def predict_extraction_errors(
+    extractions: DataFrame, results: DataFrame, reviews: DataFrame, cutoff: datetime
+) -> DataFrame:
+    """Score the extractions of results completed from ``cutoff`` on with their probability of being wrong.
+
+    The model learns only from the reviewed extractions of earlier results. If these don't show both
+    verdicts there is nothing to learn, and the score is one minus the confidence.
+    """
+    older = F.col("completed_at") < F.lit(cutoff)
+    columns = ("label", "confidence", "field_value")
+
+    def with_model(rows: DataFrame, period: Column) -> DataFrame:
+        return archive.with_result_columns(rows, results.where(period).select("result_id", "model"), "inner")
+
+    judged = extractions.join(archive.verdicts(reviews), archive.KEY)
+    model = train_error_model(with_model(archive.distinct_extractions(judged, *columns, "is_correct"), older))
+    newer = with_model(archive.distinct_extractions(extractions, *columns), ~older)
+    return score_errors(model, newer).select(*archive.KEY, "p_wrong")
+
+
+def train_error_model(judged: DataFrame) -> PipelineModel | None:
+    """Fit a logistic regression of wrong verdicts on the confidence and the ``MAX_TRAITS`` commonest traits."""
+    examples = materialize(_with_features(judged).select("traits", "doubt", (~F.col("is_correct")).cast("double").alias("wrong")))
+    n_examples, n_wrong = examples.agg(F.count("*"), F.count_if(F.col("wrong") > 0)).first()
+    if not 0 < n_wrong < n_examples:
+        return None
+    commonest = (
+        examples.select(F.explode("traits").alias("trait"))
+        .groupBy("trait")
+        .count()
+        .where(F.col("count").between(MIN_TRAIT_COUNT, n_examples - 1))
+        .orderBy(F.desc("count"), "trait")
+    )
+    vocabulary = [row.trait for row in commonest.take(MAX_TRAITS)]
+    stages = [CountVectorizerModel.from_vocabulary(vocabulary, "traits", "flags")] if vocabulary else []
+    stages.append(VectorAssembler(inputCols=["doubt", "flags"] if vocabulary else ["doubt"], outputCol="features"))
+    # The penalty amounts to a fixed prior on each weight, so it fades as reviews accumulate.
+    regression = GeneralizedLinearRegression(
+        family="binomial", labelCol="wrong", predictionCol="p_wrong", regParam=10 / n_examples, tol=1e-4
+    )
+    return PipelineModel([*stages, regression.fit(PipelineModel(stages).transform(examples))])
+
+
+def score_errors(model: PipelineModel | None, extractions: DataFrame) -> DataFrame:
+    """Add ``p_wrong`` to extractions that have their result's ``model`` column."""
+    if model is None:
+        return extractions.withColumn("p_wrong", 1 - _usable_confidence())
+    return model.transform(_with_features(extractions)).select(*extractions.columns, "p_wrong")
+
+
+def _with_features(extractions: DataFrame) -> DataFrame:
+    """Add ``doubt``, the log odds that the service itself gives an error, and ``traits``, a list of words."""
+    value = strip("field_value")
+    traits = {
+        "model": F.col("model"),
+        "label": F.lower(strip("label")),
+        "rated": archive.has_valid_confidence().cast("string"),
+        # One word without a digit from 1 to 9 is a tick-box answer or a filler, and is known by its text.
+        "word": F.when(value.rlike(r"[\s1-9]"), " ").otherwise(F.lower(value)),
+    }
+    symbols = F.array_distinct(F.regexp_extract_all(value, F.lit(r"[^\p{L}\p{N} ]"), 0))
+    named = F.array(*(F.concat_ws("=", F.lit(name), trait) for name, trait in traits.items()))
+    sure = 0.001 + 0.998 * _usable_confidence()
+    return extractions.withColumns({"doubt": F.log((1 - sure) / sure), "traits": F.concat(named, F.coalesce(symbols, F.array()))})
+
+
+def _usable_confidence() -> Column:
+    return F.when(archive.has_valid_confidence(), F.col("confidence")).otherwise(0.5)
+
+
+def _reviewed(extractions: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
+    """The extractions with a valid ``confidence`` and a verdict, ``is_correct``."""
+    rated = archive.distinct_extractions(extractions.where(archive.has_valid_confidence()), "confidence", *columns)
+    return rated.join(archive.verdicts(reviews), archive.KEY)
+
+
+def _tally(reviewed: DataFrame, key: str) -> DataFrame:
+    return reviewed.groupBy(key, "confidence").agg(
+        F.count("*").alias("n_reviewed"), F.count_if("is_correct").alias("n_correct")
+    )
+
+
+def _pool_violators(points: pa.Table) -> pa.Table:
+    """Merge neighbouring confidences until their rates rise; add each point's ``pool`` and the pool's rate."""
+    points = points.select(["model", "confidence", "n_reviewed", "n_correct"]).sort_by("confidence")
+    pools: list[tuple[int, int, int]] = []
+    for start, (reviewed, correct) in enumerate(zip(points["n_reviewed"].to_pylist(), points["n_correct"].to_pylist())):
+        while pools and pools[-1][2] * reviewed >= correct * pools[-1][1]:
+            start, more_reviewed, more_correct = pools.pop()
+            reviewed, correct = reviewed + more_reviewed, correct + more_correct
+        pools.append((start, reviewed, correct))
+    starts, weights, hits = np.array(pools).T
+    sizes = np.diff(starts, append=len(points))
+    return points.append_column("pool", points["confidence"].take(starts.repeat(sizes))).append_column(
+        "calibrated", pa.array((hits / weights).repeat(sizes))
+    )
