@@ -1,0 +1,33 @@
+"""Jobs that turn the archive and the tree into tables for analysis."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scanfold.operators.extractions import check_extractions
+from scanfold.operators.housekeeping import pack_corpus
+from scanfold.sources.workspace import Workspace
+
+
+class Validation(NamedTuple):
+    """Every distinct extraction is in exactly one of these. The quarantine has the column ``reasons``."""
+
+    valid: DataFrame
+    quarantine: DataFrame
+
+
+def validate_extractions(extractions: DataFrame, results: DataFrame, workspace: Workspace) -> Validation:
+    """Sort the extractions into the two partitions of the table ``checked_extractions``, in one write."""
+    disposition = F.when(F.col("reasons") == "", "valid").otherwise("quarantine")
+    checked = check_extractions(extractions, results).withColumn("disposition", disposition)
+    stored = workspace.table("checked_extractions").replace(checked, partition_by=["disposition"])
+    valid, quarantine = (stored.where(F.col("disposition") == part).drop("disposition") for part in Validation._fields)
+    return Validation(valid.drop("reasons"), quarantine)
+
+
+def compact_corpus(documents: DataFrame, result_files: DataFrame, workspace: Workspace) -> DataFrame:
+    """Replace the table ``corpus``, in which millions of small files become rows of a few large ones."""
+    return workspace.table("corpus").replace(pack_corpus(documents, result_files))
