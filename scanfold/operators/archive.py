@@ -6,6 +6,8 @@ bulk-scanned result can hold a large share of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,26 @@ def distinct_extractions(extractions: DataFrame, *columns: str) -> DataFrame:
     return cleaned.select(*KEY, *columns).distinct()
 
 
+def partial_counts(extractions: DataFrame, *columns: str) -> DataFrame:
+    """Count the distinct extractions per result and ``columns``; a group's count is the sum of its rows' ``n``.
+
+    Removing copies first would shuffle every row. Setting a bit per position ignores them just as exactly,
+    and lets each task combine its rows before the shuffle.
+    """
+    words = extractions.groupBy("result_id", *columns, position_word().alias("word"))
+    return words.agg(count_positions().alias("n")).drop("word")
+
+
+def position_word() -> Column:
+    """Which 64 consecutive positions of its result an extraction lies in."""
+    return F.shiftright("pos", 6)
+
+
+def count_positions() -> Column:
+    """The number of distinct extractions in a group that lies within one result and ``position_word``."""
+    return F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(pos & 63))"))).cast("bigint")
+
+
 def confidence() -> Column:
     """The confidence, null if NaN. Spark would rank NaN above every number."""
     return F.nanvl("confidence", F.lit(None))
@@ -62,10 +84,13 @@ def with_result_columns(extractions: DataFrame, results: DataFrame, how: str = "
     return lookup(extractions, results, ["result_id"], position_block(), how)
 
 
-def verdicts(reviews: DataFrame) -> DataFrame:
-    """For each extraction with a deciding review, the ``is_correct`` of the latest one."""
+def with_verdicts(extractions: DataFrame, reviews: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``distinct_extractions``, joined to ``is_correct`` of each one's latest deciding review."""
     latest = F.max_by("is_correct", F.struct("reviewed_at", "review_id"))
-    return reviews.where(F.col("is_correct").isNotNull()).groupBy(*KEY).agg(latest.alias("is_correct"))
+    verdicts = reviews.where(F.col("is_correct").isNotNull()).groupBy(*KEY).agg(latest.alias("is_correct"))
+    # Dropping copies by the key alone lets the join reuse that shuffle.
+    rows = extractions.withColumn("confidence", confidence()).select(*KEY, *columns).dropDuplicates(KEY)
+    return rows.join(verdicts, KEY, how)
 
 
 def from_results(results: DataFrame) -> DataFrame:

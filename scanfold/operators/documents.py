@@ -28,19 +28,20 @@ def type_list(types: Types) -> list[str]:
     return wanted
 
 
-def select_documents(files: DataFrame, types: Types = DEFAULT_TYPES) -> DataFrame:
-    """Keep the files with one of the wanted extensions, even if they are empty or hidden."""
-    return files.where(functools.reduce(operator.or_, map(_has_type, type_list(types))))
+def select_documents(files: DataFrame, types: Types = DEFAULT_TYPES, exclude: str | None = None) -> DataFrame:
+    """Keep the files with one of the wanted extensions, even if they are empty or hidden.
+
+    Paths that match the regular expression ``exclude`` are left out; ``_dv[.]pdf$`` skips annotated copies.
+    """
+    documents = files.where(functools.reduce(operator.or_, map(_has_type, type_list(types))))
+    return documents.where(~F.col("path").rlike(exclude)) if exclude else documents
 
 
 def scan_documents(
     tree: FileTree, folder: str = "/", types: Types = DEFAULT_TYPES, exclude: str | None = None
 ) -> DataFrame:
-    """Read every document below ``folder`` whose path doesn't match the regular expression ``exclude``."""
-    documents = select_documents(tree.list(folder), types)
-    if exclude:
-        documents = documents.where(~F.col("path").rlike(exclude))
-    return tree.load(documents).select(
+    """Find and read every document at any depth below ``folder``."""
+    return tree.load(select_documents(tree.list(folder), types, exclude)).select(
         "path",
         paths.folder("path").alias("folder"),
         paths.stem("path").alias("stem"),

@@ -12,6 +12,7 @@ from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.operators import archive
 from scanfold.operators.linking import link_members
 from scanfold.operators.skew import with_group_aggregates, with_running_sums
+from scanfold.session import materialize
 
 ENCOUNTER = ["result_id", "pid"]
 
@@ -30,9 +31,9 @@ LINKING_LABELS = ("record_number", "account_number")
 def pages_by_pid(extractions: DataFrame) -> DataFrame:
     """The pages on which each encounter appears, and its number of extractions."""
     return (
-        archive.distinct_extractions(_assigned(extractions), "pid", "page")
+        archive.partial_counts(_assigned(extractions), "pid", "page")
         .groupBy(*ENCOUNTER)
-        .agg(F.collect_set("page").alias("pages"), F.count("*").alias("n_extractions"))
+        .agg(F.collect_set("page").alias("pages"), F.sum("n").alias("n_extractions"))
         .select(
             *ENCOUNTER,
             comma_list("pages").alias("pages"),
@@ -94,15 +95,15 @@ def encounter_field_conflicts(
         .withColumn("value", F.lower(strip("field_value")))
     )
     return (
-        archive.distinct_extractions(readings, "pid", "label", "value")
+        archive.partial_counts(readings, "pid", "label", "value")
         .groupBy(*ENCOUNTER, "label", "value")
-        .count()
+        .agg(F.sum("n").alias("n"))
         .groupBy(*ENCOUNTER, "label")
         .agg(
             F.count("*").alias("n_values"),
-            F.sum("count").alias("n_readings"),
-            F.min(F.struct(-F.col("count"), "value"))["value"].alias("top_value"),
-            F.max("count").alias("top_count"),
+            F.sum("n").alias("n_readings"),
+            F.min(F.struct(-F.col("n"), "value"))["value"].alias("top_value"),
+            F.max("n").alias("top_count"),
         )
         .where(F.col("n_values") > 1)
     )
@@ -112,16 +113,16 @@ def link_encounters(
     extractions: DataFrame, labels: Sequence[str] = LINKING_LABELS, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Group encounters into patients through chains of shared identifiers; each group is named by its least."""
-    assigned = _assigned(extractions)
+    identifies = F.col("label").isin(*labels) & archive.is_confident(threshold) & archive.is_identifier()
+    key = F.when(identifies, F.struct("label", strip("field_value").alias("value")))
+    identifiers = materialize(_assigned(extractions).select(*ENCOUNTER, key.alias("key")).distinct())
     member = F.concat_ws(":", F.length("pid"), "pid", "result_id").alias("member")
-    identifiers = assigned.where(
-        F.col("label").isin(*labels) & archive.is_confident(threshold) & archive.is_identifier()
-    ).select(member, F.struct("label", strip("field_value").alias("value")).alias("key"))
+    leaders = link_members(identifiers.where(F.col("key").isNotNull()).select(member, "key"))
     encounters = (
-        assigned.select(*ENCOUNTER)
+        identifiers.select(*ENCOUNTER)
         .distinct()
         .select(*ENCOUNTER, member)
-        .join(link_members(identifiers), "member", "left")
+        .join(leaders, "member", "left")
         .select(*ENCOUNTER, "member", F.coalesce("leader", "member").alias("patient"))
     )
     groups = with_group_aggregates(

@@ -76,9 +76,8 @@ def predict_extraction_errors(
     def with_model(rows: DataFrame, period: Column) -> DataFrame:
         return archive.with_result_columns(rows, results.where(period).select("result_id", "model"), "inner")
 
-    judged = extractions.join(archive.verdicts(reviews), archive.KEY)
-    model = train_error_model(with_model(archive.distinct_extractions(judged, *columns, "is_correct"), older))
-    newer = with_model(archive.distinct_extractions(extractions, *columns), ~older)
+    model = train_error_model(with_model(materialize(archive.with_verdicts(extractions, reviews, columns)), older))
+    newer = archive.distinct_extractions(with_model(extractions, ~older), *columns, "model")
     return score_errors(model, newer).select(*archive.KEY, "p_wrong")
 
 
@@ -134,8 +133,7 @@ def _usable_confidence() -> Column:
 
 def _reviewed(extractions: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
     """The extractions with a valid ``confidence`` and a verdict, ``is_correct``."""
-    rated = archive.distinct_extractions(extractions.where(archive.has_valid_confidence()), "confidence", *columns)
-    return rated.join(archive.verdicts(reviews), archive.KEY)
+    return archive.with_verdicts(extractions.where(archive.has_valid_confidence()), reviews, ["confidence", *columns])
 
 
 def _tally(reviewed: DataFrame, key: str) -> DataFrame:

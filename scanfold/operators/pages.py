@@ -36,9 +36,12 @@ def missing_pages(results: DataFrame, extractions: DataFrame, include_last_page:
 def pages_without_pid(extractions: DataFrame) -> DataFrame:
     """The pages with at least one extraction that belongs to no encounter."""
     return (
-        archive.distinct_extractions(extractions.where(F.col("page").isNotNull()), "page", "pid")
+        archive.partial_counts(extractions.where(F.col("page").isNotNull()), "page", "pid")
         .groupBy("result_id", "page")
-        .agg(F.count_if(F.col("pid").isNull()).alias("n_without_pid"), F.count("*").alias("n_extractions"))
+        .agg(
+            F.sum(F.when(F.col("pid").isNull(), F.col("n"))).alias("n_without_pid"),
+            F.sum("n").alias("n_extractions"),
+        )
         .where(F.col("n_without_pid") > 0)
     )
 
@@ -48,12 +51,12 @@ def page_owners(extractions: DataFrame) -> DataFrame:
 
     The least pid wins a tie. A page on which no extraction has a pid has no main pid.
     """
-    assigned = F.when(F.col("pid").isNotNull(), F.col("count"))
-    ranking = F.when(F.col("pid").isNotNull(), F.struct(-F.col("count"), "pid"))
+    assigned = F.when(F.col("pid").isNotNull(), F.col("n"))
+    ranking = F.when(F.col("pid").isNotNull(), F.struct(-F.col("n"), "pid"))
     return (
-        archive.distinct_extractions(extractions.where(F.col("page").isNotNull()), "page", "pid")
+        archive.partial_counts(extractions.where(F.col("page").isNotNull()), "page", "pid")
         .groupBy("result_id", "page", "pid")
-        .count()
+        .agg(F.sum("n").alias("n"))
         .groupBy("result_id", "page")
         .agg(
             F.count("pid").alias("n_pids"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfold.functions import utc
@@ -22,25 +22,36 @@ def threshold_sweep(
 ) -> DataFrame:
     """Per model, how many fields, pages and encounters each confidence threshold would keep.
 
-    A page or encounter is kept as long as its best field is, so one pass finds that best confidence for
-    all three, and only per-result counts are joined and spread over the thresholds.
+    A page or encounter is kept as long as its best field is. So one pass finds the highest threshold that
+    each field, page and encounter passes, and only per-result counts are joined to their model.
     """
     limits = sorted({float(threshold) for threshold in thresholds})
-    best = extractions.groupingSets(
-        [["result_id", "pos"], ["result_id", "page"], ["result_id", "pid"]], "result_id", "pos", "page", "pid"
-    ).agg(F.max(archive.confidence()).alias("best"))
-    highest_passed = F.coalesce(*(F.when(F.col("best") >= limit, limit) for limit in reversed(limits)))
-    units = {"n_kept": "pos", "n_pages": "page", "n_encounters": "pid"}
-    kept = F.col("highest_passed") >= F.col("threshold")
+    passed = F.coalesce(*(F.when(archive.is_confident(limit), limit) for limit in reversed(limits)))
+    units = [["result_id", "word", "field_passes"], ["result_id", "page"], ["result_id", "pid"]]
+    per_result = (
+        extractions.withColumns({"word": archive.position_word(), "field_passes": passed, "passes": passed})
+        .groupingSets(units, "result_id", "word", "field_passes", "page", "pid")
+        .agg(F.max("passes").alias("passes"), archive.count_positions().alias("n"))
+        .groupBy("result_id", "passes")
+        .agg(
+            F.sum(F.when(F.col("word").isNotNull(), F.col("n"))).alias("n_fields"),
+            F.count("page").alias("n_pages"),
+            F.count("pid").alias("n_encounters"),
+        )
+    )
+
+    def kept(count: str) -> Column:
+        return total(F.when(F.col("passes") >= F.col("threshold"), F.col(count)))
+
     return (
-        best.groupBy("result_id", highest_passed.alias("highest_passed"))
-        .agg(*(F.count(unit).alias(name) for name, unit in units.items()))
-        .join(results.select("result_id", "model"), "result_id", "left")
+        per_result.join(results.select("result_id", "model"), "result_id", "left")
         .withColumn("threshold", F.explode(F.lit(limits)))
         .groupBy(or_unknown("model"), "threshold")
-        .agg(F.sum("n_kept").alias("n_all"), *(total(F.when(kept, F.col(name))).alias(name) for name in units))
-        .select(
-            "model", "threshold", "n_kept", (F.col("n_kept") / F.col("n_all")).alias("kept_share"), "n_pages", "n_encounters"
+        .agg(
+            kept("n_fields").alias("n_kept"),
+            (kept("n_fields") / F.sum("n_fields")).alias("kept_share"),
+            kept("n_pages").alias("n_pages"),
+            kept("n_encounters").alias("n_encounters"),
         )
     )
 
@@ -49,8 +60,8 @@ def model_scorecard(
     extractions: DataFrame, results: DataFrame, reviews: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Per model and label, the confidence of its extractions and the accuracy of the reviewed ones."""
-    labelled = archive.distinct_extractions(extractions.where(F.col("label").isNotNull()), "label", "confidence")
-    reviewed = labelled.join(archive.verdicts(reviews), archive.KEY, "left")
+    labelled = extractions.where(F.col("label").isNotNull())
+    reviewed = archive.with_verdicts(labelled, reviews, ["label", "confidence"], "left")
     return (
         archive.with_result_columns(reviewed, results.select("result_id", "model"))
         .groupBy(or_unknown("model"), "label")
@@ -109,12 +120,10 @@ def review_queue(
 ) -> DataFrame:
     """For each label, the ``per_label`` least confident extractions below the threshold that no one has judged."""
     doubtful = extractions.where(F.col("label").isNotNull() & (F.col("confidence") < threshold))
-    judged = reviews.where(F.col("is_correct").isNotNull()).select(*archive.KEY).distinct()
     # The rank filter lets each task keep only its own least confident rows of a label before the shuffle.
     least_confident = Window.partitionBy("label").orderBy("confidence", *archive.KEY)
     return (
-        archive.distinct_extractions(doubtful, "page", "label", "confidence")
-        .join(judged, archive.KEY, "left_anti")
+        archive.with_verdicts(doubtful, reviews, ["page", "label", "confidence"], "left_anti")
         .withColumn("queue_no", F.row_number().over(least_confident))
         .where(F.col("queue_no") <= per_label)
         .join(results.select("result_id", "document_path"), "result_id", "left")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scanfold.functions import csv_text, envelopes, json_text, paths, states
 from scanfold.functions.columns import ColumnOrName, column, comma_list, once
 from scanfold.operators.skew import lookup
+from scanfold.session import on_all_cores
 
 
 def read_envelopes(rows: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def parse_results(result_files: DataFrame) -> DataFrame:
 
     The other operators of this module start from these rows.
     """
-    return read_envelopes(result_files).select(
+    return read_envelopes(on_all_cores(result_files, "path")).select(
         F.col("path").alias("result_path"),
         "parse_status",
         "envelope.job_id",

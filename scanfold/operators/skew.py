@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import ColumnOrName
-from scanfold.session import materialize, task_count
+from scanfold.session import fits_broadcast, materialize, task_count
 
 SLICE = "_slice"
 
@@ -26,9 +26,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    The rows of a key are salted by ``spread_by``, and the key's table row is copied to just the salts that
-    occur. A hot key so reaches every task, while a key with one row costs one copy.
+    If the table is small enough for Spark to broadcast, the rows stay where they are. Otherwise the rows of
+    a key are salted by ``spread_by``, and the key's table row is copied to just the salts that occur. A hot
+    key so reaches every task, while a key with one row costs one copy.
     """
+    if fits_broadcast(table):
+        return rows.join(table, list(on), how)
     salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*on, _SALT).distinct().join(table, list(on))

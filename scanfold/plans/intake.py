@@ -15,7 +15,7 @@ from scanfold.operators import documents, logs, planning
 from scanfold.plans import recovery
 from scanfold.plans.collect import POLL_ONCE, Polling, collect_results
 from scanfold.service import ExtractionService
-from scanfold.sources.corpus import Corpus
+from scanfold.sources.corpus import Corpus, Listing
 from scanfold.sources.workspace import Workspace
 
 MODES = ("submit", "collect", "both")
@@ -32,6 +32,7 @@ class IntakeOptions:
     request: RequestSettings
     folder: str = "/"
     types: documents.Types = documents.DEFAULT_TYPES
+    exclude: str | None = None
     rule: str = "exact"
     reprocess: bool = False
     resend_pending: bool = False
@@ -43,6 +44,7 @@ class IntakeReport:
     """What a run did. The parts that its mode leaves out are None."""
 
     pending: DataFrame
+    files_by_type: DataFrame | None
     plan: DataFrame | None
     receipts: DataFrame | None
     polls: DataFrame | None
@@ -72,29 +74,30 @@ def run_intake(
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {MODES}, not {mode!r}")
     _track_receipts(workspace)
-    plan = receipts = polls = None
+    by_type = plan = receipts = polls = None
     if mode == "both" and not options.reprocess:
         collect_results(workspace, service, corpus.tree, POLL_ONCE)
     if mode != "collect":
-        plan = plan_intake(corpus, workspace, options)
-        receipts = submit_batch(plan.where(F.col("action") == "submit"), corpus, service, workspace, options.request)
+        listing = corpus.listing(options.folder)
+        by_type = workspace.table("files_by_type").replace(documents.count_by_type(listing.scan_files, options.types))
+        plan = workspace.table("intake_plan").replace(plan_intake(listing, workspace, options))
+        work = plan.where(F.col("action") == "submit")
+        receipts = submit_batch(work, corpus, service, workspace, options.request)
     if mode != "submit":
         polls = collect_results(workspace, service, corpus.tree, options.polling)
-    return IntakeReport(workspace.ledger.entries(), plan, receipts, polls)
+    return IntakeReport(workspace.ledger.entries(), by_type, plan, receipts, polls)
 
 
-def plan_intake(corpus: Corpus, workspace: Workspace, options: IntakeOptions) -> DataFrame:
-    """Decide each document's ``action``, from names alone, and store the plan and the counts by type."""
-    scan_files, result_files = corpus.listing(options.folder)
-    found = documents.select_documents(scan_files, options.types).select("path")
-    workspace.table("files_by_type").replace(documents.count_by_type(scan_files, options.types))
+def plan_intake(listing: Listing, workspace: Workspace, options: IntakeOptions) -> DataFrame:
+    """Each document's ``action``: ``submit``, ``skip_completed`` or ``skip_pending``."""
+    found = documents.select_documents(listing.scan_files, options.types, options.exclude).select("path")
     action = F.lit("submit")
     if not options.reprocess:
-        trusted = recovery.without_quarantined(result_files, workspace)
+        trusted = recovery.without_quarantined(listing.result_files, workspace)
         found = planning.with_status(found, trusted, workspace.ledger.entries(), options.rule)
         skipped = F.col("status").isin(["completed"] if options.resend_pending else ["completed", "pending"])
         action = F.when(skipped, F.concat(F.lit("skip_"), "status")).otherwise(action)
-    return workspace.table("intake_plan").replace(found.select("path", action.alias("action")))
+    return found.select("path", action.alias("action"))
 
 
 def submit_batch(

@@ -112,7 +112,7 @@ def poll_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll the ledger's jobs up to six times, each getting its logged answers in turn; the tally of each poll."""
     workspace = workspace_with_ledger(spark, data_dir, "poll")
     polling = collect.Polling(wait_seconds=0)
-    service = StepwiseService(*read_logs(spark, data_dir), polling.rounds)
+    service = StepwiseService(*read_logs(spark, data_dir), workspace.ledger.entries(), polling.rounds)
     return collect.summarize_polls(collect.collect_results(workspace, service, workspace.files, polling))
 
 

@@ -28,17 +28,18 @@ class RecordedService:
 
 
 class StepwiseService(RecordedService):
-    """Answers the k-th poll of a job with its k-th logged response, for the first ``rounds`` polls."""
+    """Answers the k-th poll of each of the ``jobs`` with its k-th logged response, up to ``rounds`` polls."""
 
-    def __init__(self, receipts: DataFrame, responses: DataFrame, rounds: int) -> None:
+    def __init__(self, receipts: DataFrame, responses: DataFrame, jobs: DataFrame, rounds: int) -> None:
         # The rank filter lets each task keep only a job's first few responses before the shuffle.
         turns = (
             responses.select("job_id", "seq")
             .distinct()
-            .select("seq", F.row_number().over(Window.partitionBy("job_id").orderBy("seq")).alias("turn"))
+            .withColumn("turn", F.row_number().over(Window.partitionBy("job_id").orderBy("seq")))
             .where(F.col("turn") <= rounds)
+            .join(jobs.select("job_id").distinct(), "job_id", "left_semi")
         )
-        early = logs.with_state(responses.distinct().join(turns, "seq"))
+        early = logs.with_state(responses.join(turns.drop("job_id"), "seq").dropDuplicates(["seq"]))
         super().__init__(receipts, materialize(early.withColumn("body", shorten_api_key("body"))))
 
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:

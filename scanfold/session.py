@@ -31,6 +31,23 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that a join won't shuffle."""
+    return _estimated_bytes(rows) <= _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that are costly to process if their files are too small to keep every core busy.
+
+    A large input is left as it is, since its scan has enough tasks already.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * _estimated_bytes(rows) > cores * _bytes_setting(spark, "spark.sql.files.openCostInBytes"):
+        return rows
+    return rows.repartition(cores, key)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder, below ``spark.checkpoint.dir``, that every executor can reach.
 
@@ -50,6 +67,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows and that Spark plans its own joins by. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _application_folder(spark: SparkSession) -> str:
     """This application's part of the checkpoint folder, as a URI that names its file system."""
     context = spark.sparkContext

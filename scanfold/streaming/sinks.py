@@ -35,7 +35,11 @@ def into(table: VersionedTable, keys: Sequence[str] = ()) -> Callable[[DataFrame
     """
 
     def write(rows: DataFrame, batch_id: int) -> DataFrame:
-        stored = table.append(rows, f"batch-{batch_id}")
+        batch = f"batch-{batch_id}"
+        if batch in table.batches():
+            # The rows are stored already, but the stream's state only advances if they are computed.
+            rows.write.format("noop").mode("append").save()
+        stored = table.append(rows, batch)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             table.compact(keys)
         return stored
