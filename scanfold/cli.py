@@ -18,7 +18,7 @@ from scanfold.queries.catalog import all_queries
 from scanfold.service.http import Endpoint, HttpService
 from scanfold.session import build_session
 from scanfold.sources.corpus import FolderCorpus, Scope
-from scanfold.sources.ledger import read_lines
+from scanfold.sources.ledger import read_lines, rebase_lines
 from scanfold.sources.tree import FileTree
 from scanfold.sources.workspace import Workspace
 
@@ -46,7 +46,7 @@ def _intake(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     endpoint = Endpoint(arguments.address, api_key, arguments.connections, arguments.calls_per_second)
     corpus, workspace = _places(spark, arguments)
     if arguments.adopt_ledger:
-        workspace.ledger.adopt(read_lines(spark, arguments.adopt_ledger))
+        workspace.ledger.adopt(rebase_lines(read_lines(spark, arguments.adopt_ledger), arguments.root))
     service = HttpService(endpoint, keep=workspace.table("poll_responses").append)
     report = intake.run_intake(corpus, service, workspace, options, arguments.mode)
     if report.plan is not None:

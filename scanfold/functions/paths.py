@@ -20,7 +20,7 @@ ANNOTATED_SUFFIX = "_dv.pdf"
 JOB_NUMBER = "[0-9]{1,18}"
 
 _SIDECAR_SUFFIX = rf"_({JOB_NUMBER})\.(completed|error)\.json\z"
-_LONGEST_ESCAPED_PID = 200
+_LONGEST_CSV_STEM = 255 - len(".csv")
 
 
 def name(path: ColumnOrName) -> Column:
@@ -111,11 +111,11 @@ def encounter_csv_name(pid: ColumnOrName) -> Column:
     Letters, digits and hyphens stay as they are. Any other pid is percent-encoded behind ``pid_``, or
     replaced by its digest behind ``sha256_`` if that would be too long for a file name.
     """
-    escaped = F.replace(F.url_encode(pid), F.lit("*"), F.lit("%2A"))
+    escaped = F.concat(F.lit("pid_"), F.replace(F.url_encode(pid), F.lit("*"), F.lit("%2A")))
     file_stem = (
-        F.when(F.length(escaped) > _LONGEST_ESCAPED_PID, F.concat(F.lit("sha256_"), F.sha2(pid, 256)))
-        .when(column(pid).rlike(r"^[A-Za-z0-9-]+\z"), column(pid))
-        .otherwise(F.concat(F.lit("pid_"), escaped))
+        F.when(column(pid).rlike(rf"^[A-Za-z0-9-]{{1,{_LONGEST_CSV_STEM}}}\z"), column(pid))
+        .when(F.length(escaped) > _LONGEST_CSV_STEM, F.concat(F.lit("sha256_"), F.sha2(pid, 256)))
+        .otherwise(escaped)
     )
     return F.concat(file_stem, F.lit(".csv"))
 

@@ -143,7 +143,7 @@ WITH {sql.ENTRIES}, {sql.RESPONSES}, {sql.PDFS},
 completed AS (
     SELECT job_id, path, {sql.base("path")} || '.pdf' AS pdf_path, {sql.page_count("envelope")} AS n_pages,
            {sql.records("envelope")} AS records,
-           [{sql.number("record", "$.OriginDocumentPage", "INT")} FOR record IN records] AS pages
+           [{sql.page("record")} FOR record IN records] AS pages
     FROM entries JOIN deciding USING (job_id) WHERE state = 'completed')
 SELECT job_id, completed.path, {sql.sidecar_path("completed.path", "job_id", "'completed'")} AS result_path,
        coalesce(len(records), 0) AS csv_rows,

@@ -14,12 +14,15 @@ def as_object(text: str) -> str:
     return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
 
 
-def number(document: str, path: str, sql_type: str) -> str:
+def number(document: str, path: str) -> str:
     """A member that holds a number, else null."""
-    return (
-        f"CASE WHEN json_type({document}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
-        f"THEN try_cast(({document} ->> '{path}') AS {sql_type}) END"
-    )
+    is_number = f"json_type({document}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN try_cast(({document} ->> '{path}') AS DOUBLE) END"
+
+
+def page(document: str, path: str = "$.OriginDocumentPage") -> str:
+    """A member that holds a whole number of 32 bits, else null."""
+    return f"CASE WHEN {number(document, path)} % 1 = 0 THEN try_cast({number(document, path)} AS INT) END"
 
 
 def records(document: str) -> str:
@@ -30,7 +33,7 @@ def records(document: str) -> str:
 
 def page_count(document: str) -> str:
     """An envelope's page count."""
-    return number(document, "$.response.result.METADATA.pagesProcessed", "INT")
+    return page(document, "$.response.result.METADATA.pagesProcessed")
 
 
 def base(path: str) -> str:
@@ -90,8 +93,8 @@ results AS (
 
 FIELDS = f"""{RESULTS},
 fields AS (
-    SELECT *, {number("record", "$.OriginDocumentPage", "INT")} AS page, record ->> 'label' AS label,
-           {number("record", "$.confidence", "DOUBLE")} AS confidence, record ->> 'pid' AS pid
+    SELECT *, {page("record")} AS page, record ->> 'label' AS label,
+           {number("record", "$.confidence")} AS confidence, record ->> 'pid' AS pid
     FROM (SELECT result_path, document_name, generate_subscripts(records, 1) - 1 AS pos, unnest(records) AS record
           FROM results))"""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).text(locations, lineSep="\n")
 
 
+def rebase_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Make the full paths in another tool's ledger start at a tree's ``root``. Other lines stay as they are."""
+    prefix = storage.as_uri(root).removeprefix("file:").rstrip("/")
+    return lines.withColumn("line", F.regexp_replace("line", rf"^([^ ]+ +){re.escape(prefix)}/", "$1/"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split each non-blank ``line`` at its first space into ``job_id`` and ``path``.
 

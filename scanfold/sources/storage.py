@@ -24,14 +24,16 @@ class Entry(NamedTuple):
 
 def as_uri(location: str) -> str:
     """Give a plain path its scheme, so that Spark and Arrow mean the same place by it."""
-    return location.rstrip("/") if re.match(r"[a-z][a-z0-9]+:/.", location) else f"file:{os.path.abspath(location)}"
+    if re.match(r"(?!file:)[a-z][a-z0-9]+:/", location):
+        return location.rstrip("/")
+    return f"file:{os.path.abspath(re.sub('^file:/*', '/', location))}"
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``location`` and the path within it."""
     uri = as_uri(location)
     if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 

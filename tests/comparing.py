@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import json
 import math
 from collections.abc import Iterable
 from datetime import datetime
@@ -18,6 +21,27 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def archived_extractions(data_dir: str) -> list[dict]:
+    """Each extraction once, with its result's columns, its ``verdict`` and whether it is validly ``rated``."""
+    results = {row["result_id"]: row for row in table_rows(data_dir, "past_results")}
+    reviews = sorted(table_rows(data_dir, "field_reviews"), key=lambda row: (row["reviewed_at"], row["review_id"]))
+    verdicts = {(row["result_id"], row["pos"]): row["is_correct"] for row in reviews if row["is_correct"] is not None}
+    distinct = {(row["result_id"], row["pos"]): row for row in table_rows(data_dir, "past_extractions")}
+    for key, row in distinct.items():
+        rated = row["confidence"] is not None and 0 <= row["confidence"] <= 1
+        row.update(results.get(row["result_id"], {}), verdict=verdicts.get(key), rated=rated)
+    return list(distinct.values())
+
+
+def strict_object(text: str | None) -> dict | None:
+    """The text as a dictionary if it is exactly one valid JSON object."""
+    try:
+        value = json.loads(text or "", parse_constant=int)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -25,6 +49,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a canonical order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -49,7 +79,15 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
     """Same column names, same types and same rows, in any order."""
     actual, expected = rows.toArrow(), run_sql(data_dir, sql)
     assert _shape(actual) == _shape(expected)
-    assert_same_rows(tuples(actual), tuples(expected))
+    assert_same_rows(tuples(_respell_records(actual)), tuples(_respell_records(expected)))
+
+
+def _respell_records(table: pa.Table) -> pa.Table:
+    """A record is a JSON value, and the two engines escape the same characters differently."""
+    if "record" not in table.column_names:
+        return table
+    records = pa.array([json.dumps(json.loads(text)) for text in table["record"].to_pylist()], pa.string())
+    return table.set_column(table.column_names.index("record"), "record", records)
 
 
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
