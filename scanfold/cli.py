@@ -1,10 +1,10 @@
-"""The command line: the three workflows on a real tree, and any report on a folder of tables."""
+"""The command line: the workflows on a real tree, and any report on a folder of tables."""
 
 from __future__ import annotations
 
-import argparse
 import os
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.functions.requests import DEFAULT_JOB_NAME, DEFAULT_MODEL, RequestSettings
 from scanfold.operators import documents, pdfs, planning
-from scanfold.plans import embed, intake, tabulate
+from scanfold.plans import embed, intake, publish, recovery, tabulate
 from scanfold.plans.collect import Polling
 from scanfold.queries.catalog import all_queries
 from scanfold.service.http import Endpoint, HttpService
-from scanfold.session import build_session
-from scanfold.sources.corpus import FolderCorpus, Scope
+from scanfold.session import build_session, temporary_stages
+from scanfold.sources.corpus import FolderCorpus, Scope, watch_results
 from scanfold.sources.ledger import read_lines, rebase_lines
+from scanfold.sources.tables import SCHEMAS
 from scanfold.sources.tree import FileTree
 from scanfold.sources.workspace import Workspace
+from scanfold.streaming.documents import watch_documents
+from scanfold.streaming.results import tabulate_results
 
 API_KEY_VARIABLE = "SCANFOLD_API_KEY"
 
@@ -28,10 +31,17 @@ API_KEY_VARIABLE = "SCANFOLD_API_KEY"
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a file that should have been written couldn't be."""
     arguments = _parser().parse_args(argv)
-    return int(arguments.run(SparkSession.getActiveSession() or build_session(), arguments))
+    with temporary_stages():
+        unwritten = arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+        if unwritten is None or unwritten.isEmpty():
+            return 0
+        print("Some files could not be written:")
+        unwritten.show(truncate=False)
+        return 1
 
 
-def _intake(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+def _intake(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    """Send the documents that need a result, and collect their results."""
     options = intake.IntakeOptions(
         RequestSettings(arguments.service, arguments.model, arguments.threshold, arguments.job_name),
         folder=arguments.folder,
@@ -42,113 +52,164 @@ def _intake(spark: SparkSession, arguments: argparse.Namespace) -> bool:
         resend_pending=arguments.resend_pending,
         polling=Polling(arguments.polls, arguments.wait),
     )
-    api_key = os.environ.get(API_KEY_VARIABLE, "")
-    endpoint = Endpoint(arguments.address, api_key, arguments.connections, arguments.calls_per_second)
     corpus, workspace = _places(spark, arguments)
+    service = _service(arguments, workspace)
     if arguments.adopt_ledger:
         workspace.ledger.adopt(rebase_lines(read_lines(spark, arguments.adopt_ledger), arguments.root))
-    service = HttpService(endpoint, keep=workspace.table("poll_responses").append)
     report = intake.run_intake(corpus, service, workspace, options, arguments.mode)
     if report.plan is not None:
         report.files_by_type.show()
         _show_counts(report.plan, "action")
         _show_counts(report.receipts, "outcome")
     print(f"{report.pending.count()} jobs are still pending.")
-    return report.polls is not None and _any_unwritten(report.polls)
+    return None if report.polls is None else report.polls.where(F.col("write_error").isNotNull())
+
+
+def _publish(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Collect the pending jobs and write their sidecars, CSV files and annotated PDFs."""
+    corpus, workspace = _places(spark, arguments)
+    polling = Polling(arguments.polls, arguments.wait)
+    manifest = publish.collect_and_publish(corpus, _service(arguments, workspace), workspace, polling)
+    _show_counts(manifest, "pdf_status")
+    return manifest.where(F.col("problem").isNotNull())
+
+
+def _recover(spark: SparkSession, arguments: Namespace) -> None:
+    """Rebuild the ledger so that jobs with a missing or damaged result are polled again."""
+    corpus, workspace = _places(spark, arguments)
+    receipts = workspace.table("submit_receipts", SCHEMAS["submit_receipts"]).read()
+    _show_counts(recovery.resume_after_stop(workspace, receipts, corpus.results()), "status")
 
 
-def _tabulate(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+def _tabulate(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Turn results into CSV files and audit their pages."""
     corpus, workspace = _places(spark, arguments)
     result_files = corpus.results(Scope(arguments.folder, arguments.recursive, arguments.file))
     manifest = tabulate.export_csv(result_files, corpus.tree, workspace, arguments.split_on_pid)
     _show_counts(tabulate.audit_results(result_files, workspace), "parse_status", "flagged")
-    return _any_unwritten(manifest)
+    return manifest.where(F.col("write_error").isNotNull())
 
 
-def _embed(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+def _embed(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Store results inside their PDFs."""
     corpus, workspace = _places(spark, arguments)
     result_files = corpus.results(Scope(arguments.folder, arguments.recursive, arguments.file))
     report = embed.embed_results(result_files, corpus, workspace, arguments.in_place, arguments.key)
     _show_counts(report, "status")
-    return not report.where(F.col("status") == "not_written").isEmpty()
+    return report.where(F.col("status") == "not_written")
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+def _watch(spark: SparkSession, arguments: Namespace) -> None:
+    """Follow the tree: list its new documents, or tabulate its new results."""
+    corpus, workspace = _places(spark, arguments)
+    if arguments.what == "documents":
+        stream = watch_documents(corpus.tree.watch(), corpus, workspace, interval=arguments.interval)
+    else:
+        stream = tabulate_results(watch_results(corpus.tree), workspace, arguments.interval)
+    stream.awaitTermination()
+
+
+def _query(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a report or job on a folder of tables."""
     rows = all_queries()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
         rows.show(truncate=60)
-    return False
 
 
-def _places(spark: SparkSession, arguments: argparse.Namespace) -> tuple[FolderCorpus, Workspace]:
+def _places(spark: SparkSession, arguments: Namespace) -> tuple[FolderCorpus, Workspace]:
     return FolderCorpus(FileTree(spark, arguments.root)), Workspace(spark, arguments.workspace)
 
 
-def _show_counts(rows: DataFrame, *columns: str) -> None:
-    rows.groupBy(*columns).count().orderBy(*columns).show()
-
+def _service(arguments: Namespace, workspace: Workspace) -> HttpService:
+    api_key = os.environ.get(API_KEY_VARIABLE)
+    if not api_key:
+        raise SystemExit(f"Set {API_KEY_VARIABLE} to the service's API key.")
+    endpoint = Endpoint(arguments.address, api_key, arguments.connections, arguments.calls_per_second)
+    return HttpService(endpoint, store=workspace.table("poll_responses").append)
 
-def _any_unwritten(rows: DataFrame) -> bool:
-    return not rows.where(F.col("write_error").isNotNull()).isEmpty()
 
+def _show_counts(rows: DataFrame, *columns: str) -> None:
+    rows.groupBy(*columns).count().orderBy(*columns).show()
 
-def _parser() -> argparse.ArgumentParser:
-    places = argparse.ArgumentParser(add_help=False)
-    places.add_argument("--root", required=True, help="the tree of documents: a shared path or a URI")
-    places.add_argument("--workspace", required=True, help="shared folder for the ledger and the reports")
-    places.add_argument("--folder", default="/", help="the folder to work on, as a path from the root")
-    scope = argparse.ArgumentParser(add_help=False, parents=[places])
-    scope.add_argument("--recursive", action="store_true", help="take the results in subfolders too")
-    scope.add_argument("--file", help="take only this result, as a path from the root")
 
-    parser = argparse.ArgumentParser(prog="scanfold", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="scanfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    command = commands.add_parser("intake", parents=[places], help="send documents and collect their results")
-    command.set_defaults(run=_intake)
-    _add_intake_arguments(command)
-
-    command = commands.add_parser("tabulate", parents=[scope], help="turn results into CSV and audit their pages")
-    command.set_defaults(run=_tabulate)
-    command.add_argument("--split-on-pid", action="store_true", help="also write one CSV per encounter")
+    def add(name: str, run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> None:
+        command = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=RawDescriptionHelpFormatter
+        )
+        command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
+
+    add("intake", _intake, _place_options, _service_options, _intake_options)
+    add("publish", _publish, _place_options, _service_options)
+    add("recover", _recover, _place_options)
+    add("tabulate", _tabulate, _place_options, _scope_options, _tabulate_options)
+    add("embed", _embed, _place_options, _scope_options, _embed_options)
+    add("watch", _watch, _place_options, _watch_options)
+    add("query", _query, _query_options)
+    return parser
 
-    command = commands.add_parser("embed", parents=[scope], help="store results inside their PDFs")
-    command.set_defaults(run=_embed)
-    command.add_argument("--in-place", action="store_true", help="replace each PDF instead of copying it")
-    command.add_argument("--key", default=pdfs.DEFAULT_KEY, help="the metadata entry that holds the result")
 
-    queries = all_queries()
-    command = commands.add_parser(
-        "query",
-        help="run a report or job on a folder of tables",
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-        epilog="\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items()),
-    )
-    command.set_defaults(run=_query)
-    command.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
-    command.add_argument("data_dir", help="the folder that holds the Parquet tables")
-    command.add_argument("--output", help="write the rows to this new Parquet folder instead of showing a few")
-    return parser
+def _place_options(command: ArgumentParser) -> None:
+    command.add_argument("--root", required=True, help="the tree of documents: a shared path or a URI")
+    command.add_argument("--workspace", required=True, help="a shared folder for the ledger and the reports")
 
 
-def _add_intake_arguments(command: argparse.ArgumentParser) -> None:
+def _service_options(command: ArgumentParser) -> None:
     command.epilog = f"The API key is taken from the environment variable {API_KEY_VARIABLE}."
     add = command.add_argument
     add("--address", required=True, help="the service's base URL")
+    add("--connections", type=int, default=Endpoint.connections, help="tasks that call the service at once")
+    add("--calls-per-second", type=float, default=Endpoint.calls_per_second, help="for all tasks together")
+    add("--polls", type=int, default=Polling.rounds, help="how often to ask about each job")
+    add("--wait", type=float, default=Polling.wait_seconds, help="seconds between polls")
+
+
+def _intake_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     add("--service", required=True, help="the name of your service at the provider")
     add("--mode", choices=intake.MODES, default="both")
+    add("--folder", default="/", help="take only the documents below this path from the root")
     add("--types", default=",".join(documents.DEFAULT_TYPES), help="extensions, separated by commas")
     add("--exclude", help="leave out documents whose path matches this regular expression")
-    add("--model", default=DEFAULT_MODEL)
+    add("--model", default=DEFAULT_MODEL, help="the model that the service should use")
     add("--threshold", type=float, default=DEFAULT_THRESHOLD, help="the least confidence of a returned field")
-    add("--job-name", default=DEFAULT_JOB_NAME)
-    add("--rule", choices=planning.COMPLETION_RULES, default="exact", help="when a document is completed")
+    add("--job-name", default=DEFAULT_JOB_NAME, help="the name under which the service files the jobs")
+    add("--rule", choices=planning.COMPLETION_RULES, default="exact", help="how results are matched to documents")
     add("--reprocess", action="store_true", help="send completed and pending documents too")
     add("--resend-pending", action="store_true", help="send pending documents too")
-    add("--polls", type=int, default=Polling.rounds, help="how often to ask about each job")
-    add("--wait", type=float, default=Polling.wait_seconds, help="seconds between polls")
-    add("--connections", type=int, default=Endpoint.connections, help="tasks that call the service at once")
-    add("--calls-per-second", type=float, default=Endpoint.calls_per_second, help="for all tasks together")
     add("--adopt-ledger", metavar="FILE", help="take over an existing text ledger, once per workspace")
+
+
+def _scope_options(command: ArgumentParser) -> None:
+    command.add_argument("--folder", default="/", help="the folder with the results, as a path from the root")
+    command.add_argument("--recursive", action="store_true", help="take the results in its subfolders too")
+    command.add_argument("--file", help="take only this result, as a path from the root")
+
+
+def _tabulate_options(command: ArgumentParser) -> None:
+    command.add_argument("--split-on-pid", action="store_true", help="also write one CSV per encounter")
+
+
+def _embed_options(command: ArgumentParser) -> None:
+    command.add_argument("--in-place", action="store_true", help="replace each PDF instead of copying it")
+    command.add_argument("--key", default=pdfs.DEFAULT_KEY, help="the metadata entry that holds the result")
+
+
+def _watch_options(command: ArgumentParser) -> None:
+    command.add_argument("what", choices=["documents", "results"])
+    command.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+
+
+def _query_options(command: ArgumentParser) -> None:
+    queries = all_queries()
+    command.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+    command.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    command.add_argument("data_dir", help="the folder that holds the Parquet tables")
+    command.add_argument("--output", help="write the rows to this new Parquet folder instead of showing a few")

@@ -26,9 +26,10 @@ def response_state(http_status: ColumnOrName = "http_status", body: ColumnOrName
     """
 
     def classify(stated: Column) -> Column:
-        return F.when(stated.isin(COMPLETED, ERROR), stated).otherwise(IN_PROGRESS)
+        endings = (F.when(stated.rlike(rf"(?i)^{ending}\z"), ending) for ending in (COMPLETED, ERROR))
+        return F.coalesce(*endings, F.lit(IN_PROGRESS))
 
-    stated = F.lower(json_text.text_member(body, "state"))
+    stated = json_text.text_member(body, "state")
     return F.when(column(http_status) == 404, NOT_FOUND).otherwise(let(stated, classify))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions import paths
+from scanfold.functions.columns import total
 from scanfold.functions.requests import RequestSettings, request_json
 from scanfold.operators import logs
 from scanfold.sources.tree import FileTree
@@ -28,12 +29,17 @@ def type_list(types: Types) -> list[str]:
     return wanted
 
 
+def is_document(types: Types = DEFAULT_TYPES) -> Column:
+    """Whether ``path`` has one of the wanted extensions."""
+    return functools.reduce(operator.or_, map(_has_type, type_list(types)))
+
+
 def select_documents(files: DataFrame, types: Types = DEFAULT_TYPES, exclude: str | None = None) -> DataFrame:
     """Keep the files with one of the wanted extensions, even if they are empty or hidden.
 
     Paths that match the regular expression ``exclude`` are left out; ``_dv[.]pdf$`` skips annotated copies.
     """
-    documents = files.where(functools.reduce(operator.or_, map(_has_type, type_list(types))))
+    documents = files.where(is_document(types))
     return documents.where(~F.col("path").rlike(exclude)) if exclude else documents
 
 
@@ -58,22 +64,22 @@ def count_by_type(files: DataFrame, types: Types = DEFAULT_TYPES) -> DataFrame:
         F.struct(
             F.lit(name).alias("ext"),
             F.count_if(_has_type(name)).alias("n_files"),
-            F.coalesce(F.sum(F.when(_has_type(name), F.col("listed_size"))), F.lit(0)).alias("listed_bytes"),
+            total(F.when(_has_type(name), F.col("listed_size"))).alias("listed_bytes"),
         )
         for name in type_list(types)
     ]
     return files.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def upload_columns() -> dict[str, Column]:
+    """What an upload needs to know of ``content``. The payload is base64 without Spark's line breaks."""
+    payload = F.replace(F.base64("content"), F.lit("\r\n"))
+    return {"md5": F.md5("content"), "size_bytes": _size(), "payload_b64": payload}
+
+
 def fingerprint(documents: DataFrame) -> DataFrame:
-    """Replace ``content`` by what an upload needs: ``md5``, ``size_bytes`` and an unbroken ``payload_b64``."""
-    return documents.withColumns(
-        {
-            "md5": F.md5("content"),
-            "size_bytes": _size(),
-            "payload_b64": F.replace(F.base64("content"), F.lit("\r\n")),
-        }
-    ).drop("content")
+    """Replace ``content`` by its ``md5``, ``size_bytes`` and ``payload_b64``."""
+    return documents.withColumns(upload_columns()).drop("content")
 
 
 def build_requests(documents: DataFrame, receipts: DataFrame, settings: RequestSettings) -> DataFrame:

@@ -15,7 +15,7 @@ from scanfold.session import materialize
 def pending_backlog(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """The ledger entries whose job hasn't ended, with what the service last said and the number of such jobs."""
     polls = (
-        logs.with_state(responses)
+        logs.with_state(logs.narrowed_to(responses, entries))
         .select("seq", "job_id", "ts", "state")
         .distinct()
         .groupBy("job_id")

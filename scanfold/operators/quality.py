@@ -76,39 +76,45 @@ def model_scorecard(
 
 
 def confidence_drift(extractions: DataFrame, results: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per model and month, the exact Kolmogorov-Smirnov ``distance`` of its confidences from its previous month's."""
-    dated = results.where(F.col("model").isNotNull()).select("result_id", "model", utc.month("completed_at").alias("month"))
+    """Per model and month, the exact Kolmogorov-Smirnov ``distance`` from the model's previous month."""
+    modelled = results.where(F.col("model").isNotNull())
+    dated = modelled.select("result_id", "model", utc.month("completed_at").alias("month"))
     rated = archive.distinct_extractions(extractions.where(archive.has_valid_confidence()), "confidence")
     histogram = materialize(
         archive.with_result_columns(rated, dated, "inner").groupBy("model", "month", "confidence").count()
     )
-    count = F.col("count")
-    calendar = Window.partitionBy("model").orderBy("month")
-    months = (
-        histogram.groupBy("model", "month")
-        .agg(
-            F.sum(count).alias("n"),
-            (total(F.when(archive.is_confident(threshold), count)) / F.sum(count)).alias("confident_share"),
-        )
-        .withColumns({"previous": F.lag("month").over(calendar), "next": F.lead("month").over(calendar)})
-    )
-    # A month's shares count for itself and against the next month. Their running sum is the gap between the two.
-    share = count / F.col("n")
-    steps = (
-        lookup(histogram, months, ["model", "month"], "confidence", "inner")
-        .select("model", "confidence", F.stack(F.lit(2), "month", share, "next", -share).alias("month", "step"))
-        .where(F.col("month").isNotNull())
-        .groupBy("model", "month", "confidence")
-        .agg(F.sum("step").alias("step"))
+    confident = total(F.when(archive.is_confident(threshold), F.col("count")))
+    months = histogram.groupBy("model", "month").agg(
+        F.sum("count").alias("n"), (confident / F.sum("count")).alias("confident_share")
     )
-    distances = (
-        with_running_sums(steps, ["model", "month"], ["confidence"], gap="step")
-        .groupBy("model", "month")
-        .agg(F.least(F.max(F.abs("gap")), F.lit(1.0)).alias("distance"))
+    return months.join(_distances(histogram, months), ["model", "month"], "left")
+
+
+def _distances(histogram: DataFrame, months: DataFrame) -> DataFrame:
+    """Put each month's counts beside those of the month before, and find where their running shares differ most."""
+    calendar = Window.partitionBy("model").orderBy("month")
+    neighbours = months.select(
+        "model",
+        "month",
+        "n",
+        F.lag("n").over(calendar).alias("previous_n"),
+        F.lead("month").over(calendar).alias("next_month"),
+        F.lead("n").over(calendar).alias("next_n"),
     )
-    return months.join(distances, ["model", "month"]).select(
-        "model", "month", "n", "confident_share", F.when(F.col("previous").isNotNull(), F.col("distance")).alias("distance")
+    comparison = ["model", "month", "n_now", "n_before"]
+    as_now = ["month", "n", "previous_n", "count", F.lit(0).cast("bigint")]
+    as_before = ["next_month", "next_n", "n", F.lit(0).cast("bigint"), "count"]
+    both_roles = F.stack(F.lit(2), *as_now, *as_before).alias("month", "n_now", "n_before", "now", "before")
+    side_by_side = (
+        lookup(histogram, neighbours, ["model", "month"], "confidence", "inner")
+        .select("model", "confidence", both_roles)
+        .dropna()
+        .groupBy(*comparison, "confidence")
+        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )
+    running = with_running_sums(side_by_side, comparison, ["confidence"], up_to_now="now", up_to_before="before")
+    gap = F.abs(F.col("up_to_now") / F.col("n_now") - F.col("up_to_before") / F.col("n_before"))
+    return running.groupBy("model", "month").agg(F.max(gap).alias("distance"))
 
 
 def review_queue(

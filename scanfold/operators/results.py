@@ -37,6 +37,11 @@ def parse_results(result_files: DataFrame) -> DataFrame:
     )
 
 
+def malformed_files(result_files: DataFrame) -> DataFrame:
+    """The result files that aren't one valid JSON object, as they are."""
+    return result_files.where(~json_text.is_object("body"))
+
+
 def flatten_extractions(results: DataFrame) -> DataFrame:
     """One row per extraction, with its typed fields and, so that no member is lost, its whole ``record``."""
     return (

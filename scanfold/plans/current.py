@@ -35,7 +35,8 @@ class CurrentResults:
 
         Returns ``folder``, ``stem`` and the ``change`` made: ``inserted`` or ``updated``.
         """
-        completed = logs.deciding_responses(responses, body=F.col("body")).where(F.col("state") == states.COMPLETED)
+        endings = logs.deciding_responses(logs.narrowed_to(responses, entries), body=F.col("body"))
+        completed = endings.where(F.col("state") == states.COMPLETED)
         numbered = entries.where(F.col("job_id").rlike(rf"^{paths.JOB_NUMBER}\z"))
         finished = lookup(numbered, completed, ["job_id"], "path", "inner").withColumn("base", paths.base("path"))
         stored = self.documents().select(*DOCUMENT, F.col("job_id").cast("bigint").alias("stored_job"))

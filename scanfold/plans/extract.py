@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.functions.requests import DEFAULT_MODEL, request_key
+from scanfold.operators import documents
 from scanfold.session import materialize
 from scanfold.sources.corpus import Corpus
 from scanfold.sources.versioned import VersionedTable
@@ -41,29 +42,28 @@ def detect_format(request: Request) -> str:
 
 
 def apply_extractor(
-    work: DataFrame,
     corpus: Corpus,
     extractor: Extractor,
     responses: VersionedTable,
+    types: documents.Types = documents.DEFAULT_TYPES,
     model: str = DEFAULT_MODEL,
     threshold: float = DEFAULT_THRESHOLD,
     retry_errors: bool = False,
 ) -> DataFrame:
-    """Call ``extractor`` on the documents at ``work.path`` and append what it says to ``responses``.
+    """Call ``extractor`` on every document and append what it says to ``responses``.
 
     Returns ``path``, ``request_key``, ``status``, ``response`` and ``error`` for all of them. An exception
     becomes an error row. A call whose row is stored isn't made again, unless it failed and ``retry_errors``.
     """
-
-    def load(rows: DataFrame) -> DataFrame:
-        key = request_key("path", F.sha2("content", 256), model, threshold)
-        return corpus.load(rows.select("path")).withColumn("request_key", key)
-
+    key = request_key("path", F.sha2("content", 256), model, threshold)
+    requests = corpus.scan(documents.is_document(types)).withColumn("request_key", key)
     if not responses.exists():
-        return responses.append(_call(load(work), extractor, model, threshold))
-    wanted = materialize(load(work).drop("content"))
+        return responses.append(_call(requests, extractor, model, threshold))
+
+    wanted = materialize(requests.drop("content"))
     settled = responses.read().where(F.col("status") == "ok") if retry_errors else responses.read()
-    responses.append(_call(load(wanted.join(settled, "request_key", "left_anti")), extractor, model, threshold))
+    unanswered = materialize(wanted.join(settled, "request_key", "left_anti").select("path"))
+    responses.append(_call(corpus.load(unanswered).withColumn("request_key", key), extractor, model, threshold))
     answered = responses.latest(["request_key"])
     return answered.join(wanted, "request_key", "left_semi").select(*answered.columns)
 

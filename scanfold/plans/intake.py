@@ -113,8 +113,9 @@ def submit_batch(
     The receipts have the columns of the ``submit_receipts`` log, key hidden, and also each document's
     fingerprint, request, ``job_id`` and ``outcome``. A replayed ``batch`` sends and appends nothing.
     """
-    uploads = documents.fingerprint(corpus.load(work.select("path")))
-    answered = service.submit(uploads.withColumn("payload_bytes", F.octet_length("payload_b64")), settings)
+    upload = documents.upload_columns()
+    upload["payload_bytes"] = F.octet_length(upload["payload_b64"])
+    answered = service.submit(corpus.load(work.select("path"), derived=upload), settings)
     receipts = logs.with_outcome(answered).withColumns(
         {
             "service": F.lit(settings.service),

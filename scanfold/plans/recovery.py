@@ -33,15 +33,17 @@ def resume_after_stop(workspace: Workspace, receipts: DataFrame, result_files: D
     ``damaged`` (only a half-written sidecar), ``waiting`` or ``lost``. Half-written sidecars are copied to
     the table ``quarantined_sidecars``; they stay in the tree, but planning no longer counts them.
     """
+    whole = F.col("whole")
     sidecars = result_files.where(F.col("path").rlike(_STATE_SUFFIX))
-    checked = materialize(sidecars.select("path", json_text.is_object("body").alias("whole")))
-    workspace.table(_QUARANTINE).replace(sidecars.join(checked.where(~F.col("whole")), "path", "left_semi"))
-    by_job = checked.groupBy(F.regexp_replace("path", _STATE_SUFFIX, "").alias("name")).agg(
-        F.bool_or("whole").alias("whole")
+    checked = materialize(
+        sidecars.withColumn("whole", json_text.is_object("body")).withColumn("body", F.when(~whole, F.col("body")))
     )
+    workspace.table(_QUARANTINE).replace(checked.where(~whole).drop("whole"))
+    stateless_name = F.regexp_replace("path", _STATE_SUFFIX, "").alias("name")
+    by_job = checked.groupBy(stateless_name).agg(F.bool_or(whole).alias("whole"))
     status = (
-        F.when(F.col("whole"), "stored")
-        .when(~F.col("whole"), "damaged")
+        F.when(whole, "stored")
+        .when(~whole, "damaged")
         .when(F.col("in_ledger"), "waiting")
         .otherwise("lost")
     )

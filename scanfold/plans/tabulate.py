@@ -28,16 +28,10 @@ def audit_results(result_files: DataFrame, workspace: Workspace) -> DataFrame:
 def load_results(result_files: DataFrame, workspace: Workspace) -> DataFrame:
     """Write and return the table ``results``, and keep malformed files, whole, in ``malformed_results``."""
     stored = workspace.table("results").replace(results.parse_results(result_files).drop("records"))
-    workspace.table("malformed_results").replace(malformed_files(result_files, stored))
+    workspace.table("malformed_results").replace(results.malformed_files(result_files))
     return stored
 
 
 def load_extractions(result_files: DataFrame, workspace: Workspace) -> DataFrame:
     """Write and return the table ``extractions``."""
     return workspace.table("extractions").replace(results.flatten_extractions(results.parse_results(result_files)))
-
-
-def malformed_files(result_files: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The result files that ``parsed`` calls malformed, found without parsing anything again."""
-    malformed = parsed.where(F.col("parse_status") == "malformed").select(F.col("result_path").alias("path"))
-    return result_files.join(malformed, "path", "left_semi")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from scanfold.operators.results import read_envelopes
 from scanfold.plans import collect, extract, intake, publish, recovery
 from scanfold.queries import sql_terms as sql
 from scanfold.queries.documents import SETTINGS
-from scanfold.queries.inputs import read_documents, read_logs, recorded_service, workspace_with_ledger
+from scanfold.queries.inputs import read_logs, recorded_service, workspace_with_ledger
 from scanfold.service.recorded import StepwiseService
 from scanfold.sources.corpus import PackedCorpus
 from scanfold.sources.ledger import ledger_line
@@ -50,10 +52,11 @@ FROM planned LEFT JOIN sent USING (path, action) LEFT JOIN deciding USING (job_i
 
 
 def submit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Starting without a ledger, send every document that has no completed result; how each submission went."""
+    """Send every document that has no completed result, pending or not; how each submission went."""
     workspace = Workspace.in_scratch(spark, "submit")
     corpus = PackedCorpus.open(data_dir, workspace)
-    report = intake.run_intake(corpus, recorded_service(spark, data_dir), workspace, OPTIONS, mode="submit")
+    options = dataclasses.replace(OPTIONS, resend_pending=True)
+    report = intake.run_intake(corpus, recorded_service(spark, data_dir), workspace, options, mode="submit")
     line = F.when(F.col("outcome") == states.ACCEPTED, ledger_line())
     return report.receipts.select("path", "md5", "size_bytes", "outcome", line.alias("ledger_line"))
 
@@ -178,7 +181,5 @@ def apply_extractor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the format detector over all documents; its answer or error for each."""
     workspace = Workspace.in_scratch(spark, "extract")
     corpus = PackedCorpus.open(data_dir, workspace)
-    answers = extract.apply_extractor(
-        read_documents(spark, data_dir), corpus, extract.detect_format, workspace.table("responses")
-    )
+    answers = extract.apply_extractor(corpus, extract.detect_format, workspace.table("responses"))
     return answers.select("path", "status", F.col("response").alias("format"), "error", "request_key")

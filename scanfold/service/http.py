@@ -88,7 +88,7 @@ class Endpoint:
 
     address: str
     api_key: str = field(repr=False)
-    connections: int = 1
+    connections: int = 4
     calls_per_second: float = 1.0
     timeouts: Timeouts = Timeouts()
     transport: Callable[[Call], Answer] = send
@@ -103,13 +103,13 @@ class Endpoint:
 class HttpService:
     """An ``ExtractionService`` over HTTP. A call that fails gives a row, never a failed task.
 
-    A task that is lost repeats its calls, so each submission carries an ``Idempotency-Key``. ``keep``
-    stores each poll's responses, key masked, in the shape of the ``poll_responses`` log.
+    A task that is lost repeats its calls, so each submission carries an ``Idempotency-Key``. ``store``
+    keeps each poll's responses, key masked, in the shape of the ``poll_responses`` log.
     """
 
-    def __init__(self, endpoint: Endpoint, keep: Callable[[DataFrame], DataFrame] = materialize) -> None:
+    def __init__(self, endpoint: Endpoint, store: Callable[[DataFrame], DataFrame] = materialize) -> None:
         self._endpoint = endpoint
-        self._keep = keep
+        self._store = store
 
     def submit(self, uploads: DataFrame, settings: RequestSettings) -> DataFrame:
         requests = uploads.withColumns(
@@ -126,10 +126,12 @@ class HttpService:
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:
         spread = jobs.repartition(self._endpoint.connections, "job_id")
         responses = self._call_for_each(spread, _Connection.poll, StructType.fromDDL(SCHEMAS["poll_responses"]))
-        kept = self._keep(responses.withColumn("body", shorten_api_key("body")))
-        return logs.with_state(kept).select("job_id", "seq", "state", "body")
+        stored = self._store(responses.withColumn("body", shorten_api_key("body")))
+        return logs.with_state(stored).select("job_id", "seq", "state", "body")
 
-    def _call_for_each(self, rows: DataFrame, call: Callable[[_Connection, dict], dict], schema: StructType) -> DataFrame:
+    def _call_for_each(
+        self, rows: DataFrame, call: Callable[[_Connection, dict], dict], schema: StructType
+    ) -> DataFrame:
         endpoint, arrow_schema = self._endpoint, to_arrow_schema(schema)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,6 +199,7 @@ class _Connection:
 def _form(fields: dict[str, str], payload: str) -> tuple[dict[str, str], bytes]:
     """Headers and body of a multipart form. Storage services ignore whatever follows the file, so it is last."""
     boundary = uuid.uuid4().hex
-    parts = [*((f'name="{name}"', value) for name, value in fields.items()), ('name="file"; filename="file"', payload)]
-    body = "".join(f"--{boundary}\r\nContent-Disposition: form-data; {named}\r\n\r\n{value}\r\n" for named, value in parts)
+    parts = {f'name="{name}"': value for name, value in fields.items()} | {'name="file"; filename="file"': payload}
+    opening = f"--{boundary}\r\nContent-Disposition: form-data; "
+    body = "".join(f"{opening}{naming}\r\n\r\n{value}\r\n" for naming, value in parts.items())
     return {"Content-Type": f"multipart/form-data; boundary={boundary}"}, f"{body}--{boundary}--\r\n".encode()

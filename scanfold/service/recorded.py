@@ -24,7 +24,8 @@ class RecordedService:
         return uploads.drop("payload_b64").join(answers, "path", "left")
 
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:
-        return logs.deciding_responses(self._responses, body=F.col("body")).drop("finished_at")
+        responses = logs.narrowed_to(self._responses, jobs)
+        return logs.deciding_responses(responses, body=F.col("body")).drop("finished_at")
 
 
 class StepwiseService(RecordedService):

@@ -1,24 +1,31 @@
-"""Session settings and the shared scratch space in which jobs keep intermediate tables."""
+"""Session settings, size checks, and the shared scratch space in which jobs keep intermediate tables."""
 
 from __future__ import annotations
 
+import contextlib
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanfold.sources import storage
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the call site of every Column triples the time it takes to build a plan.
+    # Recording the call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on any of them."""
@@ -37,13 +44,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows that are costly to process if their files are too small to keep every core busy.
+    """Spread rows that are costly to process if their files are so small that most cores would be idle.
 
-    A large input is left as it is, since its scan has enough tasks already.
+    A larger input is left as it is, since its scan has enough tasks already.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * _estimated_bytes(rows) > cores * _bytes_setting(spark, "spark.sql.files.openCostInBytes"):
+    least_split = _bytes_setting(spark, "spark.sql.files.openCostInBytes")
+    if rows.isStreaming or _estimated_bytes(rows) > cores / 2 * least_split:
         return rows
     return rows.repartition(cores, key)
 
@@ -63,10 +71,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextlib.contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables that ``materialize`` made within it.
+
+    They hold patient data and shouldn't outlast their job. DataFrames that read them are void afterwards.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for system, folder in map(storage.locate, made):
+            system.delete_dir(folder)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows and that Spark plans its own joins by. Runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -85,6 +110,6 @@ def _application_folder(spark: SparkSession) -> str:
         context.setCheckpointDir(named)
     elif not in_use:
         if not re.fullmatch(r"local(\[.*])?", context.master):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="scanfold-"))
     return context.getCheckpointDir()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple, Protocol
 
@@ -32,6 +33,7 @@ class Scope:
         return below if self.recursive else below & (paths.folder(path) == folder)
 
 
+TOP_FOLDER = Scope()
 WHOLE_TREE = Scope(recursive=True)
 
 
@@ -51,11 +53,17 @@ class Corpus(Protocol):
     def listing(self, folder: str = "/") -> Listing:
         """Everything that is below ``folder`` now."""
 
-    def load(self, rows: DataFrame, path: str = "path") -> DataFrame:
-        """Add ``content`` to the rows whose column ``path`` names a scan file, and drop the others."""
+    def scan(self, wanted: Column) -> DataFrame:
+        """``path`` and ``content`` of all scan files whose path meets a condition."""
+
+    def load(self, rows: DataFrame, path: str = "path", derived: Mapping[str, Column] | None = None) -> DataFrame:
+        """Add ``content`` to the rows whose column ``path`` names a scan file, and drop the others.
+
+        With ``derived``, these expressions over the content are added in its place.
+        """
 
     def results(self, scope: Scope = WHOLE_TREE) -> DataFrame:
-        """``path`` and ``body`` of the JSON files in scope."""
+        """``path``, ``modified_at`` and ``body`` of the JSON files in scope."""
 
 
 @dataclass(frozen=True)
@@ -66,11 +74,14 @@ class FolderCorpus:
     writes_to_source: ClassVar[bool] = True
 
     def listing(self, folder: str = "/") -> Listing:
-        files, is_json = self.tree.list(folder), F.col("path").endswith(".json")
-        return Listing(files.where(~is_json), files.where(is_json).drop("listed_size"))
+        files = self.tree.list(folder)
+        return Listing(files.where(~_is_json()), files.where(_is_json()).drop("listed_size"))
+
+    def scan(self, wanted: Column) -> DataFrame:
+        return self.load(self.listing().scan_files.select("path").where(wanted))
 
-    def load(self, rows: DataFrame, path: str = "path") -> DataFrame:
-        return self.tree.load(rows, path).where(F.col("content").isNotNull())
+    def load(self, rows: DataFrame, path: str = "path", derived: Mapping[str, Column] | None = None) -> DataFrame:
+        return _derive(self.tree.load(rows, path).where(F.col("content").isNotNull()), derived)
 
     def results(self, scope: Scope = WHOLE_TREE) -> DataFrame:
         # Packed once: later passes don't open every small file again, and joins know the true size.
@@ -99,22 +110,39 @@ class PackedCorpus:
             results = results.unionByName(FolderCorpus(self.tree).listing(folder).result_files)
         return Listing(self.scan_files.where(below).drop("content"), results)
 
-    def load(self, rows: DataFrame, path: str = "path") -> DataFrame:
-        return rows.join(self.scan_files.select(F.col("path").alias(path), "content"), path)
+    def scan(self, wanted: Column) -> DataFrame:
+        return self.scan_files.where(wanted).select("path", "content")
+
+    def load(self, rows: DataFrame, path: str = "path", derived: Mapping[str, Column] | None = None) -> DataFrame:
+        # Deriving before the join means that a checksum is shuffled, not the file it is made from.
+        return rows.join(_derive(self.scan_files.select(F.col("path").alias(path), "content"), derived), path)
 
     def results(self, scope: Scope = WHOLE_TREE) -> DataFrame:
         return self.result_files.where(scope.covers(F.col("path")))
 
 
-def read_results(tree: FileTree, scope: Scope = Scope()) -> DataFrame:
+def read_results(tree: FileTree, scope: Scope = TOP_FOLDER) -> DataFrame:
     """Read each JSON file in scope whole, valid or not, into ``path``, ``modified_at`` and ``body``."""
     if scope.file is None:
-        files = tree.list(scope.folder, scope.recursive).where(F.col("path").endswith(".json"))
-    elif tree.exists(scope.file):
-        files = tree.spark.range(1, numPartitions=1).select(
-            F.lit(scope.file).alias("path"), F.lit(None).cast("timestamp").alias("modified_at")
-        )
-    else:
+        return _as_results(tree.load(tree.list(scope.folder, scope.recursive).where(_is_json())))
+    if not tree.exists(scope.file):
         raise FileNotFoundError(f"{tree.root} has no file {scope.file}")
-    loaded = tree.load(files.select("path", "modified_at"))
-    return loaded.select("path", "modified_at", F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
+    unlisted = {"path": F.lit(scope.file), "modified_at": F.lit(None).cast("timestamp")}
+    return _as_results(tree.load(tree.spark.range(1, numPartitions=1).withColumns(unlisted)))
+
+
+def watch_results(tree: FileTree, folder: str = "/") -> DataFrame:
+    """Stream the JSON files that appear below ``folder``, within the limits of ``FileTree.watch``."""
+    return _as_results(tree.watch(folder, "*.json"))
+
+
+def _as_results(files: DataFrame) -> DataFrame:
+    return files.select("path", "modified_at", F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
+
+
+def _derive(files: DataFrame, derived: Mapping[str, Column] | None) -> DataFrame:
+    return files.withColumns(dict(derived)).drop("content") if derived else files
+
+
+def _is_json() -> Column:
+    return F.col("path").endswith(".json")

@@ -14,7 +14,7 @@ from pyarrow import fs
 
 
 class Entry(NamedTuple):
-    """A file or folder directly inside a folder."""
+    """A file or folder. Only a file that has been looked up has a time and a size."""
 
     name: str
     is_folder: bool
@@ -43,21 +43,29 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def entries(system: fs.FileSystem, folder: str) -> Iterator[Entry]:
-    """List one folder, hidden and empty files included. A mounted folder is streamed, however large."""
+def describe(system: fs.FileSystem, path: str) -> Entry | None:
+    """Look up a file; None if there is no such file."""
+    info = system.get_file_info(path)
+    return _entry(info) if info.is_file else None
+
+
+def entries(system: fs.FileSystem, folder: str, n_described: int = 0) -> Iterator[Entry]:
+    """List one folder, hidden and empty files included.
+
+    A mounted folder is streamed, however large. As each lookup there is a call of its own, only the first
+    ``n_described`` entries are looked up. Other file systems describe every file as they list it.
+    """
     if not isinstance(system, fs.LocalFileSystem):
-        for info in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            yield Entry(info.base_name, not info.is_file, (info.mtime_ns or 0) // 1000, info.size)
+        yield from map(_entry, system.get_file_info(fs.FileSelector(folder, allow_not_found=True)))
         return
     with contextlib.suppress(FileNotFoundError), os.scandir(folder) as found:
-        for item in found:
-            name = os.fsencode(item.name).decode("utf-8", "replace")
+        for place, item in enumerate(found):
             if item.is_dir(follow_symlinks=False):
-                yield Entry(name, is_folder=True)
-            elif item.is_file():
-                with contextlib.suppress(FileNotFoundError):
-                    status = item.stat()
-                    yield Entry(name, False, status.st_mtime_ns // 1000, status.st_size)
+                yield Entry(item.name, is_folder=True)
+            elif place >= n_described:
+                yield Entry(item.name, is_folder=False)
+            elif entry := describe(system, item.path):
+                yield entry
 
 
 def read_file(system: fs.FileSystem, path: str) -> bytes:
@@ -77,3 +85,9 @@ def write_file(system: fs.FileSystem, path: str, content: bytes) -> None:
         with contextlib.suppress(OSError):
             system.delete_file(draft)
         raise
+
+
+def _entry(info: fs.FileInfo) -> Entry:
+    if not info.is_file:
+        return Entry(info.base_name, is_folder=True)
+    return Entry(info.base_name, is_folder=False, modified_micros=(info.mtime_ns or 0) // 1000, size=info.size)

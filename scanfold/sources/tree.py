@@ -1,7 +1,7 @@
 """A folder tree of individually named files, listed, read and written by the executors.
 
 Spark's file sources skip empty files and every name that starts with ``.`` or ``_``, and its writers
-choose their own file names. Scanned documents need neither, so the tree is handled as rows of paths.
+choose their own file names. Neither will do for scanned documents, so the tree is handled as rows of paths.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from scanfold.session import materialize, task_count
 from scanfold.sources import storage
 
-# A listing task visits this many folders beyond those it was given, then hands the rest to other tasks.
+# A listing task visits this many folders beyond those it was given, and looks up this many files in each.
+# The rest is handed to other tasks, so that even one huge folder is examined by the whole cluster.
 FOLDERS_PER_TASK = 64
+FILES_PER_FOLDER = 10_000
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 * 2**20
@@ -31,6 +33,7 @@ _LISTING = "path string, is_folder boolean, modified_micros bigint, listed_size
 _LISTING_ARROW = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "modified_micros": pa.int64(), "listed_size": pa.int64()}
 )
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # Faults of one path, which a retry can't cure. Any other fault, such as a full disk, fails the task.
 _PATH_FAULTS = frozenset(
     {errno.ENOENT, errno.EACCES, errno.EPERM, errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG}
@@ -46,36 +49,52 @@ class FileTree:
 
     def exists(self, path: str = "/") -> bool:
         """Whether a file or folder of the tree is there."""
-        return storage.exists(_join(storage.as_uri(self.root), path))
+        return storage.exists(_join(self._uri, path))
 
     def list(self, folder: str = "/", recursive: bool = True) -> DataFrame:
         """List ``path``, ``modified_at`` and ``listed_size`` of every file, without reading any.
 
-        The walk goes in waves: each spreads the folders that the previous one left over across the cluster.
+        The walk goes in waves: each spreads what the previous one left unexamined across the cluster.
         """
         if not self.exists(folder):
             raise FileNotFoundError(f"{self.root} has no folder {folder}")
-        walk = functools.partial(_walk, storage.as_uri(self.root), FOLDERS_PER_TASK if recursive else 0)
-        unvisited = self.spark.range(1, numPartitions=1).select(F.lit(_join("", folder)).alias("path"))
+        walk = functools.partial(_walk, self._uri, FOLDERS_PER_TASK if recursive else 0, FILES_PER_FOLDER)
+        examined = F.col("listed_size").isNotNull()
+        waiting = self.spark.range(1, numPartitions=1).select(
+            F.lit(_join("", folder)).alias("path"), F.lit(True).alias("is_folder")
+        )
         waves = []
-        while not waves or (recursive and not waves[-1].where("is_folder").isEmpty()):
-            waves.append(materialize(unvisited.mapInArrow(walk, _LISTING)))
-            unvisited = waves[-1].where("is_folder").select("path").repartition(task_count(self.spark), "path")
-        return (
-            functools.reduce(DataFrame.unionByName, waves)
-            .where(~F.col("is_folder"))
-            .select("path", F.timestamp_micros("modified_micros").alias("modified_at"), "listed_size")
+        while True:
+            waves.append(materialize(waiting.mapInArrow(walk, _LISTING)))
+            left_over = waves[-1].where(~examined & (F.lit(recursive) | ~F.col("is_folder")))
+            if left_over.isEmpty():
+                break
+            waiting = left_over.select("path", "is_folder").repartition(task_count(self.spark), "path")
+        files = functools.reduce(DataFrame.unionByName, waves).where(examined)
+        return files.select("path", F.timestamp_micros("modified_micros").alias("modified_at"), "listed_size")
+
+    def watch(self, folder: str = "/", pattern: str = "*") -> DataFrame:
+        """Stream the files that appear below ``folder`` and match a glob, as ``list`` rows with ``content``.
+
+        This is Spark's own file stream, so it misses empty and hidden files; ``list`` finds those.
+        """
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        return reader.load(_join(self._uri, folder), recursiveFileLookup=True, pathGlobFilter=pattern).select(
+            F.substr("path", F.lit(len(self._uri.rstrip("/")) + 1)).alias("path"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("length").alias("listed_size"),
+            "content",
         )
 
     def load(self, rows: DataFrame, path: str = "path") -> DataFrame:
         """Add the ``content`` of the file in column ``path``; null if it is missing or can't be opened.
 
-        Filter and join first, then load: only paths are shuffled, and skipped files are never read.
+        Filter and join first, then load: contents aren't shuffled, and skipped files are never read.
         """
         schema = StructType([*rows.schema, StructField("content", BinaryType())])
-        read = functools.partial(_read, storage.as_uri(self.root), path)
         # Rows without a path go by their other columns, so that they don't all meet in one task.
         spread = F.when(F.col(path).isNull(), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(path))
+        read = functools.partial(_read, self._uri, path)
         return rows.repartition(task_count(self.spark), spread).mapInArrow(read, schema)
 
     def write(
@@ -88,9 +107,13 @@ class FileTree:
         so runs the job. A task that is retried writes the same bytes again.
         """
         schema = StructType([*files.drop("content").schema, StructField("write_error", StringType())])
-        write = functools.partial(_write, storage.as_uri(self.root), path)
+        write = functools.partial(_write, self._uri, path)
         return store(files.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, schema))
 
+    @property
+    def _uri(self) -> str:
+        return storage.as_uri(self.root)
+
 
 def _join(root: str, path: str) -> str:
     return f"{root.rstrip('/')}/{path.strip('/')}"
@@ -102,21 +125,25 @@ def _inside(root: str, path: str) -> str:
     return _join(root, path)
 
 
-def _walk(root: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk(root: str, n_folders: int, n_files: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, top = storage.locate(root)
 
-    def visit(waiting: deque[str], spare: int) -> Iterator[tuple]:
-        while waiting:
-            folder = waiting.popleft()
-            for entry in storage.entries(system, _inside(top, folder)):
+    def examine(given: list[dict]) -> Iterator[tuple]:
+        for row in given:
+            if not row["is_folder"] and (entry := storage.describe(system, _inside(top, row["path"]))):
+                yield row["path"], *entry[1:]
+        folders, spare = deque(row["path"] for row in given if row["is_folder"]), n_folders
+        while folders:
+            folder = folders.popleft()
+            for entry in storage.entries(system, _inside(top, folder), n_described=n_files):
                 if entry.is_folder and spare:
                     spare -= 1
-                    waiting.append(_join(folder, entry.name))
+                    folders.append(_join(folder, entry.name))
                 else:
                     yield _join(folder, entry.name), *entry[1:]
 
     for batch in batches:
-        found = visit(deque(batch["path"].to_pylist()), budget)
+        found = examine(batch.to_pylist())
         while rows := list(itertools.islice(found, _BATCH_ROWS)):
             yield pa.record_batch([list(values) for values in zip(*rows)], schema=_LISTING_ARROW)
 
@@ -128,7 +155,7 @@ def _read(root: str, column: str, batches: Iterable[pa.RecordBatch]) -> Iterator
         try:
             return None if path is None else storage.read_file(system, _inside(top, path))
         except OSError as fault:
-            if fault.errno in _PATH_FAULTS or not system.get_file_info(_join(top, path)).is_file:
+            if fault.errno in _PATH_FAULTS or not storage.describe(system, _join(top, path)):
                 return None
             raise
 

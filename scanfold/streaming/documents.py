@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanfold.operators import documents, planning
 from scanfold.plans.recovery import without_quarantined
+from scanfold.session import temporary_stages
 from scanfold.sources.corpus import Corpus
 from scanfold.sources.versioned import VersionedTable
 from scanfold.sources.workspace import Workspace
@@ -27,6 +28,7 @@ def watch_documents(
     """
     store = sinks.into(_table(workspace))
 
+    @temporary_stages()
     def hand_on(batch: DataFrame, batch_id: int) -> None:
         result_files = without_quarantined(corpus.listing().result_files, workspace)
         store(planning.plan_work(batch, result_files, workspace.ledger.entries()), batch_id)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanfold.functions import json_text, paths
 from scanfold.operators import planning, results
-from scanfold.plans.tabulate import malformed_files
 from scanfold.sources.versioned import VersionedTable
 from scanfold.sources.workspace import Workspace
 from scanfold.streaming import sinks
@@ -39,8 +38,8 @@ def tabulate_results(result_files: DataFrame, workspace: Workspace, interval: st
     def tabulate(files: DataFrame, batch_id: int) -> None:
         parsed = results.parse_results(files)
         extractions(results.flatten_extractions(parsed), batch_id)
-        audited = audit(results.with_audit_counts(parsed).select("result_path", "parse_status", *_COUNTS), batch_id)
-        quarantine(malformed_files(files, audited), batch_id)
+        audit(results.with_audit_counts(parsed).select("result_path", "parse_status", *_COUNTS), batch_id)
+        quarantine(results.malformed_files(files), batch_id)
 
     return sinks.start(result_files, workspace, "landed_results", tabulate, interval)
 
@@ -58,13 +57,13 @@ def track_best_results(result_files: DataFrame, workspace: Workspace, interval:
         planning.sidecars(result_files)
         .where(json_text.is_object("body"))
         .groupBy("base")
-        .agg(F.max(paths.precedence("result_path"))["result_path"].alias("result_path"), F.count("*").alias("n_sidecars"))
+        .agg(F.max(paths.precedence("result_path")).alias("best"), F.count("*").alias("n_sidecars"))
         .select(
             paths.folder("base").alias("folder"),
             paths.name("base").alias("stem"),
-            "result_path",
-            paths.sidecar_job_id("result_path").alias("job_id"),
-            paths.sidecar_state("result_path").alias("state"),
+            "best.result_path",
+            paths.sidecar_job_id("best.result_path").alias("job_id"),
+            paths.sidecar_state("best.result_path").alias("state"),
             "n_sidecars",
         )
     )

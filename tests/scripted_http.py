@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import time
 import uuid
-from dataclasses import dataclass
 from pathlib import Path
 
 from scanfold.service.http import Answer, Call, Endpoint
@@ -15,15 +15,18 @@ ADDRESS = "https://service.example.invalid/v1"
 STORAGE = "https://uploads.example.invalid/"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class ScriptedHttp:
     """The document ``N.pdf`` becomes job N. Jobs 1 to 99 complete, 100 to 199 fail and later ones never end."""
 
     log: Path
 
+    def __post_init__(self) -> None:
+        self.log.mkdir()
+
     def endpoint(self, **settings) -> Endpoint:
-        self.log.mkdir(exist_ok=True)
-        return Endpoint(ADDRESS, MADE_UP_KEY, **{"connections": 2, "calls_per_second": 1e6, "transport": self} | settings)
+        unlimited = Endpoint(ADDRESS, MADE_UP_KEY, connections=2, calls_per_second=1e6, transport=self)
+        return dataclasses.replace(unlimited, **settings)
 
     def calls(self, url_ending: str = "") -> list[dict]:
         logged = [json.loads(path.read_text()) for path in self.log.iterdir()]

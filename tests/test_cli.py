@@ -5,29 +5,43 @@ from __future__ import annotations
 import dataclasses
 
 import pyarrow.parquet as pq
+import pytest
 
 from scanfold import cli
 from scanfold.service.http import HttpService
+from scanfold.streaming.documents import new_documents
+from scanfold.streaming.results import tabulated_files
 from tests.builders import MADE_UP_KEY, envelope, field, files_in, lay_out, pdf
+from tests.comparing import tuples
 from tests.scripted_http import ADDRESS, ScriptedHttp
 
+SERVICE = ["--address", ADDRESS, "--calls-per-second", "1000", "--polls", "1"]
+
+
+@pytest.fixture
+def http(tmp_path, monkeypatch):
+    transport = ScriptedHttp(tmp_path / "calls")
+
+    def scripted_service(endpoint, store):
+        return HttpService(dataclasses.replace(endpoint, transport=transport), store)
 
-def test_the_three_workflows_in_a_row(spark, root, tmp_path, monkeypatch, capsys):
-    transport = ScriptedHttp(tmp_path / "calls").endpoint().transport
     monkeypatch.setenv(cli.API_KEY_VARIABLE, MADE_UP_KEY)
-    monkeypatch.setattr(
-        cli, "HttpService", lambda endpoint, keep: HttpService(dataclasses.replace(endpoint, transport=transport), keep)
-    )
+    monkeypatch.setattr(cli, "HttpService", scripted_service)
+    return transport
+
+
+@pytest.fixture
+def run(root, workspace):
+    return lambda *arguments: cli.main([*arguments, "--root", str(root), "--workspace", workspace.location])
+
+
+def test_the_three_workflows_in_a_row(run, http, root, tmp_path, capsys):
     lay_out(root, {"/in/1.pdf": pdf(), "/in/old.png": "x"})
     (tmp_path / "pending.txt").write_text(f"200 {root}/in/old.png\n")
-    places = ["--root", str(root), "--workspace", str(tmp_path / "work")]
-    service = ["--address", ADDRESS, "--service", "records", "--calls-per-second", "1000", "--polls", "1"]
-
-    assert cli.main(["intake", *places, *service, "--adopt-ledger", str(tmp_path / "pending.txt")]) == 0
-    assert "1 jobs are still pending" in capsys.readouterr().out
-    assert ScriptedHttp(tmp_path / "calls").submitted() == ["1.pdf"]
-    assert cli.main(["tabulate", *places, "--recursive", "--split-on-pid"]) == 0
-    assert cli.main(["embed", *places, "--file", "/in/1_1.completed.json"]) == 0
+    assert run("intake", *SERVICE, "--service", "records", "--adopt-ledger", str(tmp_path / "pending.txt")) == 0
+    assert "1 jobs are still pending" in capsys.readouterr().out and http.submitted() == ["1.pdf"]
+    assert run("tabulate", "--recursive", "--split-on-pid") == 0
+    assert run("embed", "--file", "/in/1_1.completed.json") == 0
     assert sorted(files_in(root / "in")) == [
         "/1.pdf",
         "/1_1.completed.csv",
@@ -38,11 +52,28 @@ def test_the_three_workflows_in_a_row(spark, root, tmp_path, monkeypatch, capsys
     ]
 
 
-def test_an_unwritten_file_sets_the_exit_status(spark, root, tmp_path):
+def test_a_result_that_was_emptied_is_recovered_and_published(run, http, root):
+    lay_out(root, {"/1.pdf": pdf()})
+    run("intake", *SERVICE, "--service", "records")
+    lay_out(root, {"/1_1.completed.json": ""})
+    assert run("recover") == run("publish", *SERVICE) == 0
+    assert len(files_in(root)) == 5 and all(files_in(root).values()) and http.submitted() == ["1.pdf"]
+
+
+def test_an_unwritten_file_sets_the_exit_status(run, root):
     lay_out(root, {"/a.json": envelope(records=[field()]), "/a.csv/in the way": ""})
-    assert cli.main(["tabulate", "--root", str(root), "--workspace", str(tmp_path / "work")]) == 1
+    assert run("tabulate") == 1
 
 
 def test_a_query_writes_its_rows(spark, sample_dir, tmp_path):
     assert cli.main(["query", "count_documents_by_type", sample_dir, "--output", str(tmp_path / "out")]) == 0
     assert pq.read_table(tmp_path / "out")["ext"].to_pylist() == ["pdf", "png", "jpg", "bmp"]
+
+
+def test_watching_a_real_tree_across_restarts(run, root, workspace):
+    first = {"/a.pdf": "x", "/a_1.completed.json": envelope(records=[field(), field()]), "/b +%41é.pdf": "x"}
+    for files in (first, {"/in/c.png": "x", "/d.json": "{"}):
+        lay_out(root, files)
+        assert run("watch", "documents") == run("watch", "results") == 0
+    assert tuples(new_documents(workspace), "path") == [("/b +%41é.pdf",), ("/in/c.png",)]
+    assert tuples(tabulated_files(workspace), "result_path", "n_rows") == [("/a_1.completed.json", 2), ("/d.json", 0)]

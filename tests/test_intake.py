@@ -28,7 +28,7 @@ def http(tmp_path):
 @pytest.fixture
 def run(corpus, workspace, http):
     def run_with(mode="both", rounds=1, **options):
-        service = HttpService(http.endpoint(), keep=workspace.table("poll_responses").append)
+        service = HttpService(http.endpoint(), store=workspace.table("poll_responses").append)
         return run_intake(corpus, service, workspace, IntakeOptions(SETTINGS, polling=Polling(rounds, 0), **options), mode)
 
     return run_with

@@ -32,19 +32,20 @@ def test_stored_extractor_calls_are_not_repeated(corpus, root, workspace, tmp_pa
     log.mkdir()
 
     def extractor(request):
-        (log / uuid.uuid4().hex).write_text(request.path)
+        (log / uuid.uuid4().hex).write_text(request.path[1])
         return str(100 // len(request.content))
 
     def run(**options):
-        rows = apply_extractor(corpus.tree.list(), corpus, extractor, workspace.table("responses"), **options)
+        rows = apply_extractor(corpus, extractor, workspace.table("responses"), **options)
         return tuples(rows, "path", "status", "response"), "".join(sorted(call.read_text() for call in log.iterdir()))
 
-    lay_out(root, {"/a": "x", "/b": ""})
-    assert run() == run() == ([("/a", "ok", "100"), ("/b", "error", None)], "/a/b")
-    lay_out(root, {"/a": "xx"})
-    assert run() == ([("/a", "ok", "50"), ("/b", "error", None)], "/a/a/b")
-    assert run(retry_errors=True) == ([("/a", "ok", "50"), ("/b", "error", None)], "/a/a/b/b")
-    assert run(threshold=0.5)[1] == "/a/a/a/b/b/b"
+    failure = ("/b.png", "error", None)
+    lay_out(root, {"/a.pdf": "x", "/b.png": "", "/c.txt": "x"})
+    assert run() == run() == ([("/a.pdf", "ok", "100"), failure], "ab")
+    lay_out(root, {"/a.pdf": "xx"})
+    assert run() == ([("/a.pdf", "ok", "50"), failure], "aab")
+    assert run(retry_errors=True) == ([("/a.pdf", "ok", "50"), failure], "aabb")
+    assert run(threshold=0.5)[1] == "aaabbb"
 
 
 def test_the_format_detector_answers_for_every_document(spark, data_dir):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from scanfold.session import scratch_folder
 from scanfold.sources.ledger import parse_lines, read_lines
 from tests.comparing import tuples
 
@@ -66,7 +65,3 @@ def test_a_text_ledger_with_torn_lines(spark, tmp_path):
         ("9", None, None, True),
     ]
     assert tuples(parse_lines(read_lines(spark, str(tmp_path / "missing.txt")))) == []
-
-
-def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    assert scratch_folder(spark, "x").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
