@@ -48,20 +48,8 @@ def lines_by_pid(lines: ColumnOrName) -> Column:
     Sorting and slicing keeps this cheap for a bulk scan with thousands of encounters.
     """
     assigned = F.filter(lines, lambda row: row["pid"].isNotNull())
-    by_pid = F.sort_array(F.transform(assigned, lambda row, at: F.struct(row["pid"], at, row.alias("row"))))["row"]
-
-    def cut(rows: Column) -> Column:
-        ends = F.transform(rows, lambda row, at: F.when(~row["pid"].eqNullSafe(F.get(rows, at + 1)["pid"]), at + 1))
-
-        def part(start: Column, end: Column) -> Column:
-            return F.struct(F.get(rows, start)["pid"].alias("pid"), F.slice(rows, start + 1, end - start).alias("lines"))
-
-        return let(
-            F.array_compact(ends),
-            lambda cuts: F.transform(cuts, lambda end, at: part(F.coalesce(F.get(cuts, at - 1), F.lit(0)), end)),
-        )
-
-    return let(by_pid, cut)
+    keyed = F.transform(assigned, lambda row, at: F.struct(row["pid"], at, row.alias("row")))
+    return let(F.sort_array(keyed)["row"], _split_where_pid_changes)
 
 
 def line(cells: ColumnOrName) -> Column:
@@ -83,6 +71,18 @@ def file_content(columns: ColumnOrName, lines: ColumnOrName) -> Column:
     return F.concat(line(columns), F.array_join(column(lines)["line"], "")).cast("binary")
 
 
+def _split_where_pid_changes(rows: Column) -> Column:
+    def end_of_run(row: Column, at: Column) -> Column:
+        return F.when(~row["pid"].eqNullSafe(F.get(rows, at + 1)["pid"]), at + 1)
+
+    def run(ends: Column, number: Column) -> Column:
+        start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+        return F.struct(rows[start]["pid"].alias("pid"), F.slice(rows, start + 1, ends[number] - start).alias("lines"))
+
+    all_ends = F.array_compact(F.transform(rows, end_of_run))
+    return let(all_ends, lambda ends: F.transform(ends, lambda _, number: run(ends, number)))
+
+
 def _cell(row: Column, name: Column, document_name: ColumnOrName) -> Column:
     text = row["members"][name]
     mistyped = ((name == envelopes.PAGE_MEMBER) & row["fields"]["page"].isNull()) | (

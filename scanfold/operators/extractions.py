@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanfold.functions.columns import stripped_or_null
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.operators import archive
-from scanfold.operators.skew import with_running_sums
+from scanfold.operators.skew import with_group_aggregates, with_running_sums
 
 
 def filter_confidence(extractions: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -52,6 +52,22 @@ def check_extractions(extractions: DataFrame, results: DataFrame) -> DataFrame:
     return archive.with_result_columns(rows, limits).select(*rows.columns, reasons.alias("reasons"))
 
 
+def label_variants(extractions: DataFrame) -> DataFrame:
+    """Labels that differ only in case or padding from a commoner one, and so escape every exact comparison."""
+    labels = (
+        archive.partial_counts(extractions, "label")
+        .groupBy("label")
+        .agg(F.sum("n").alias("n_extractions"))
+        .withColumn("folded", F.lower(stripped_or_null("label")))
+    )
+    commonest = F.min(F.struct(-F.col("n_extractions"), "label"))["label"]
+    return (
+        with_group_aggregates(labels, ["folded"], "label", main_label=commonest, n_main=F.max("n_extractions"))
+        .where(F.col("label") != F.col("main_label"))
+        .drop("folded")
+    )
+
+
 def reprocess_diff(results: DataFrame, extractions: DataFrame) -> DataFrame:
     """The best readings that were added, removed or changed between a document's last two results."""
     # The rank filter lets Spark keep two results per document before the shuffle.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanfold.functions import envelopes, states, utc
 from scanfold.functions.columns import or_unknown, total
 from scanfold.operators import logs
-from scanfold.operators.skew import lookup
+from scanfold.operators.skew import lookup, with_group_aggregates
 from scanfold.session import materialize
 
 
@@ -100,25 +100,25 @@ def backlog_by_day(receipts: DataFrame, responses: DataFrame) -> DataFrame:
 
 def page_usage(receipts: DataFrame, responses: DataFrame) -> DataFrame:
     """Jobs and billable pages per service and model, with subtotals per service and a grand total."""
-    completed = F.col("state") == states.COMPLETED
-    endings = logs.deciding_responses(responses, pages=F.when(completed, envelopes.pages_processed("body")))
     by_model = (
         logs.accepted_jobs(receipts, "service", "model")
-        .join(endings, "job_id", "left")
+        .join(_endings_with_pages(responses), "job_id", "left")
         .groupBy(or_unknown("service"), or_unknown("model"))
         .agg(
             F.count("*").alias("n_jobs"),
-            F.count_if(completed).alias("n_completed"),
+            F.count_if(F.col("state") == states.COMPLETED).alias("n_completed"),
             F.count_if(F.col("state") == states.ERROR).alias("n_error"),
             total("pages").alias("n_pages"),
         )
     )
     # Unlike a rollup, this gives a total of zeros for a period without jobs.
     sums = [total(name).alias(name) for name in by_model.drop("service", "model").columns]
+    by_service = by_model.groupBy("service").agg(F.lit("service").alias("level"), *sums)
+    overall = by_model.agg(F.lit("total").alias("level"), *sums)
     return (
         by_model.select(F.lit("model").alias("level"), "*")
-        .unionByName(by_model.groupBy("service").agg(F.lit("service").alias("level"), *sums), True)
-        .unionByName(by_model.agg(F.lit("total").alias("level"), *sums), True)
+        .unionByName(by_service, allowMissingColumns=True)
+        .unionByName(overall, allowMissingColumns=True)
         .fillna("*", ["service", "model"])
     )
 
@@ -171,16 +171,68 @@ def job_state_conflicts(responses: DataFrame) -> DataFrame:
 def fit_turnaround(receipts: DataFrame, responses: DataFrame) -> DataFrame:
     """Per model, the least-squares line ``ln(wait) = intercept + slope * ln(pages)`` of its completed jobs."""
     wait = utc.seconds_between("submitted_at", "finished_at")
-    jobs = (
+    jobs = materialize(
         logs.accepted_jobs(receipts, "model", "submitted_at")
-        .join(logs.deciding_responses(responses, pages=envelopes.pages_processed("body")), "job_id")
-        .where((F.col("state") == states.COMPLETED) & F.col("model").isNotNull() & (wait > 0) & (F.col("pages") >= 1))
-        .select("model", F.log(wait).alias("y"), F.log("pages").alias("x"))
+        .join(_endings_with_pages(responses), "job_id")
+        .where(F.col("model").isNotNull() & (wait > 0) & (F.col("pages") >= 1))
+        .select("job_id", "model", F.log(wait).alias("y"), F.log("pages").alias("x"))
+    )
+    has_line = F.min("x") < F.max("x")
+    line = {
+        "intercept": F.when(has_line, F.regr_intercept("y", "x")),
+        "slope": F.when(has_line, F.regr_slope("y", "x")),
+    }
+    # The residuals get a pass of their own; derived from sums, they would lose half their digits on a good fit.
+    residual = F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
+    return (
+        with_group_aggregates(jobs, ["model"], "job_id", **line)
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("n_jobs"),
+            *(F.max(name).alias(name) for name in line),
+            F.sqrt(F.avg(residual * residual)).alias("rmse"),
+        )
     )
-    slope = F.regr_slope("y", "x")
-    unexplained = F.greatest(F.var_pop("y") - slope * F.covar_pop("y", "x"), F.lit(0.0))
-    line = {"intercept": F.regr_intercept("y", "x"), "slope": slope, "rmse": F.sqrt(unexplained)}
-    return jobs.groupBy("model").agg(
-        F.count("*").alias("n_jobs"),
-        *(F.when(F.min("x") < F.max("x"), value).alias(name) for name, value in line.items()),
+
+
+def duplicate_submissions(receipts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Documents completed more than once with the same model and threshold, and the pages billed again.
+
+    Sending pending documents again, or losing the ledger, causes these. Reprocessing with other settings
+    is deliberate and isn't counted.
+    """
+    settings = ["path", "model", "threshold"]
+    first = F.min(F.struct("submitted_at", "job_id", "pages"))
+    return (
+        logs.accepted_jobs(receipts, *settings, "submitted_at")
+        .join(_endings_with_pages(responses).where(F.col("state") == states.COMPLETED), "job_id")
+        .groupBy(*settings)
+        .agg(
+            F.count("*").alias("n_completed"),
+            first["job_id"].alias("first_job_id"),
+            (total("pages") - F.coalesce(first["pages"], F.lit(0))).alias("n_extra_pages"),
+        )
+        .where(F.col("n_completed") > 1)
+    )
+
+
+def untracked_jobs(entries: DataFrame, receipts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Jobs that ended although neither the ledger nor an accepted receipt knows them, so no run collects them.
+
+    Where a submission that seemed to fail carried the job's id, ``path`` names the document.
+    """
+    named = logs.with_outcome(receipts).where(F.col("job_id").isNotNull())
+    traces = named.select("job_id", "path", "attempt_id", (F.col("outcome") == states.ACCEPTED).alias("tracked"))
+    per_job = (
+        traces.unionByName(entries.select("job_id", F.lit(True).alias("tracked")), allowMissingColumns=True)
+        .groupBy("job_id")
+        .agg(F.min_by("path", "attempt_id").alias("path"), F.bool_or("tracked").alias("tracked"))
     )
+    ended = logs.deciding_responses(responses).join(per_job, "job_id", "left")
+    return ended.where(~F.col("tracked").eqNullSafe(True)).select("job_id", "path", "state", "seq", "finished_at")
+
+
+def _endings_with_pages(responses: DataFrame) -> DataFrame:
+    """The deciding responses, with the ``pages`` that each completed job processed."""
+    pages = F.when(F.col("state") == states.COMPLETED, envelopes.pages_processed("body"))
+    return logs.deciding_responses(responses, pages=pages)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions import json_text, paths
-from scanfold.operators import pdfs
+from scanfold.operators import documents, pdfs
 from scanfold.operators.skew import lookup
 from scanfold.session import materialize
 from scanfold.sources.corpus import Corpus
+from scanfold.sources.tree import FileTree
 from scanfold.sources.workspace import Workspace
 
 
@@ -46,7 +47,25 @@ def embed_results(
     return workspace.table("embedding_report").replace(report)
 
 
-def write_annotated(chosen: DataFrame, corpus: Corpus, in_place: bool = False, key: str = pdfs.DEFAULT_KEY) -> DataFrame:
+def pdf_inventory(tree: FileTree, report: DataFrame, key: str = pdfs.DEFAULT_KEY) -> DataFrame:
+    """Check a tree after embedding in place, by reading every PDF that it now holds.
+
+    Gives each one's ``status`` (``replaced``, ``bad_pdf`` or ``untouched``), the ``job_id`` that it carries
+    and, unless it was replaced, the ``kept_md5`` by which it can be compared with a backup.
+    """
+    targeted = report.where(F.col("status").isin("embedded", "bad_pdf"))
+    outcomes = targeted.select(F.col("pdf_path").alias("path"), "status")
+    files = documents.scan_documents(tree, types="pdf").select("path", F.md5("content").alias("md5"), "content")
+    described = pdfs.read_annotations(files, key).select("path", "envelope.job_id", "md5")
+    status = F.when(F.col("status") == "embedded", "replaced").otherwise(F.coalesce("status", F.lit("untouched")))
+    return described.join(outcomes, "path", "left").select(
+        "path", status.alias("status"), "job_id", F.when(status != "replaced", F.col("md5")).alias("kept_md5")
+    )
+
+
+def write_annotated(
+    chosen: DataFrame, corpus: Corpus, in_place: bool = False, key: str = pdfs.DEFAULT_KEY
+) -> DataFrame:
     """Embed each row's ``body`` in the PDF at its ``pdf_path``, which must be unique, and write the outcome.
 
     Returns the rows whose PDF exists, with ``output_path``, ``pdf_error`` and ``write_error``.

@@ -42,9 +42,7 @@ def published_audit(workspace: Workspace) -> DataFrame:
 def _publish(answers: DataFrame, corpus: Corpus, workspace: Workspace) -> DataFrame:
     answers = materialize(answers)
     stored = write_sidecars(answers, corpus.tree)
-    completed = answers.where(F.col("state") == states.COMPLETED).withColumn(
-        "pdf_path", F.concat(paths.base("path"), F.lit(".pdf"))
-    )
+    completed = _with_pdf_path(answers.where(F.col("state") == states.COMPLETED))
     manifest = workspace.table(_MANIFEST)
     tables = _tabulate(completed, corpus, workspace)
     embedded = _embed(completed, corpus, manifest)
@@ -68,7 +66,8 @@ def _publish(answers: DataFrame, corpus: Corpus, workspace: Workspace) -> DataFr
         )
     )
     problems = published.where(F.col("problem").isNotNull()).select(*_ENTRY, "problem")
-    return stored.join(problems, _ENTRY, "left").withColumn("write_error", F.coalesce("write_error", "problem")).drop("problem")
+    any_error = F.coalesce("write_error", "problem")
+    return stored.join(problems, _ENTRY, "left").withColumn("write_error", any_error).drop("problem")
 
 
 def _tabulate(completed: DataFrame, corpus: Corpus, workspace: Workspace) -> DataFrame:
@@ -90,10 +89,15 @@ def _embed(completed: DataFrame, corpus: Corpus, manifest: VersionedTable) -> Da
     candidates = completed.select("pdf_path", "job_id", "body")
     if manifest.exists():
         earlier = manifest.read().where((F.col("pdf_status") == "embedded") & F.col("problem").isNull())
-        pdf_path = F.concat(paths.base("path"), F.lit(".pdf")).alias("pdf_path")
-        candidates = candidates.unionByName(earlier.select(pdf_path, "job_id"), allowMissingColumns=True)
+        rivals = _with_pdf_path(earlier).select("pdf_path", "job_id")
+        candidates = candidates.unionByName(rivals, allowMissingColumns=True)
     is_fresh = F.col("body").isNotNull()
     # A longer id is a later one, which orders numbers by value without requiring ids to be numbers.
-    newest = F.max_by(F.struct(F.col("job_id").alias("newest"), "body"), F.struct(F.length("job_id"), "job_id", is_fresh))
+    recency = F.struct(F.length("job_id"), "job_id", is_fresh)
+    newest = F.max_by(F.struct(F.col("job_id").alias("newest"), "body"), recency)
     chosen = candidates.groupBy("pdf_path").agg(newest.alias("chosen"), F.bool_or(is_fresh).alias("has_news"))
     return write_annotated(chosen.where("has_news").select("pdf_path", "chosen.*"), corpus)
+
+
+def _with_pdf_path(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("pdf_path", F.concat(paths.base("path"), F.lit(".pdf")))

@@ -68,7 +68,8 @@ WITH {sql.DOCUMENTS}, {sql.SIDECARS},
 named AS (SELECT path, base, {sql.folder("path")} || '/' AS folder, {sql.name("base")} AS stem FROM documents),
 done AS (SELECT path, {sql.name(sql.base("path"))} AS stem FROM result_files WHERE ends_with(path, '.completed.json'))
 SELECT path, base IN (SELECT base FROM sidecars WHERE state = 'completed') AS done_exact,
-       EXISTS (FROM done WHERE starts_with(done.path, named.folder) AND starts_with(done.stem, named.stem)) AS done_prefix
+       EXISTS (FROM done WHERE starts_with(done.path, named.folder) AND starts_with(done.stem, named.stem))
+           AS done_prefix
 FROM named
 """
 

@@ -65,6 +65,20 @@ FROM extractions LEFT JOIN past_results USING (result_id) WHERE reasons <> ''
 """
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of labels, each with the label that it most likely stands for."""
+    return extractions.label_variants(read_table(spark, data_dir, "past_extractions"))
+
+
+LABEL_VARIANTS_SQL = f"""
+WITH {sql.EXTRACTIONS},
+labels AS (SELECT label, lower({sql.strip("label")}) AS folded, count(*) AS n FROM extractions GROUP BY label)
+SELECT label, n AS n_extractions, first(label) OVER spellings AS main_label, first(n) OVER spellings AS n_main
+FROM labels WHERE folded <> ''
+WINDOW spellings AS (PARTITION BY folded ORDER BY n DESC, label) QUALIFY label <> main_label
+"""
+
+
 def reprocess_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that changed when a document was processed again."""
     return extractions.reprocess_diff(*read_tables(spark, data_dir, "past_results", "past_extractions"))

@@ -17,7 +17,8 @@ from scanfold.sources.workspace import Workspace
 def compact_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each document and its best sidecar into one table; the checksums of what is stored."""
     result_files = read_table(spark, data_dir, "result_files")
-    stored = archive.compact_corpus(read_documents(spark, data_dir), result_files, Workspace.in_scratch(spark, "corpus"))
+    workspace = Workspace.in_scratch(spark, "corpus")
+    stored = archive.compact_corpus(read_documents(spark, data_dir), result_files, workspace)
     return stored.select("path", F.md5("content").alias("md5"), "state", "result_path", F.md5("body").alias("body_md5"))
 
 
@@ -57,9 +58,11 @@ candidates AS (
 SELECT {sql.folder("base")} AS folder, {sql.name("base")} AS stem,
        CASE WHEN was_stored THEN 'kept' WHEN bool_or(was_stored) OVER (PARTITION BY base) THEN 'updated'
             ELSE 'inserted' END AS change,
-       job_id, len(records) AS n_extractions, len(list_distinct([record ->> 'pid' FOR record IN records])) AS n_encounters
+       job_id, len(records) AS n_extractions,
+       len(list_distinct([record ->> 'pid' FOR record IN records])) AS n_encounters
 FROM candidates WHERE records IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY base ORDER BY job_id::BIGINT DESC, was_stored DESC, result_path DESC, seq DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY base ORDER BY job_id::BIGINT DESC, was_stored DESC, result_path DESC, seq DESC) = 1
 """
 
 
@@ -78,7 +81,8 @@ UNION ALL SELECT 'ledger', path, job_id FROM entries ANTI JOIN documents USING (
 
 def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that are copies of one another, so that a result is reused instead of paid for again."""
-    return housekeeping.identical_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "result_files"))
+    result_files = read_table(spark, data_dir, "result_files")
+    return housekeeping.identical_documents(read_documents(spark, data_dir), result_files)
 
 
 IDENTICAL_DOCUMENTS_SQL = f"""
@@ -121,7 +125,8 @@ def repeated_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_FAILURES_SQL = f"""
 WITH {sql.SIDECARS},
-history AS (SELECT *, max(job_number) FILTER (state = 'completed') OVER (PARTITION BY base) AS last_completed FROM sidecars)
+history AS (
+    SELECT *, max(job_number) FILTER (state = 'completed') OVER (PARTITION BY base) AS last_completed FROM sidecars)
 SELECT {sql.folder("base")} AS folder, {sql.name("base")} AS stem, count(*) AS n_errors,
        last(result_path ORDER BY job_number, result_path) AS last_result_path,
        last(envelope ->> 'message' ORDER BY job_number, result_path) AS last_message,

@@ -121,7 +121,9 @@ def poll_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POLL_ROUNDS_SQL = f"""
 WITH {sql.ENTRIES}, {sql.RESPONSES},
-turns AS (SELECT job_id, state, is_terminal, row_number() OVER (PARTITION BY job_id ORDER BY seq) AS round_no FROM responses),
+turns AS (
+    SELECT job_id, state, is_terminal, row_number() OVER (PARTITION BY job_id ORDER BY seq) AS round_no
+    FROM responses),
 last_turns AS (
     SELECT job_id, least(6, min(round_no) FILTER (is_terminal)) AS last_turn
     FROM entries LEFT JOIN turns USING (job_id) GROUP BY job_id),

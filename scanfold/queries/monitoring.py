@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanfold.operators import logs, monitoring
 from scanfold.queries import sql_terms as sql
-from scanfold.queries.inputs import read_logs
+from scanfold.queries.inputs import read_entries, read_logs
 from scanfold.sources.tables import read_table
 
 
@@ -69,7 +69,8 @@ jobs AS (
     SELECT min(timezone('UTC', submitted_at))::DATE AS opened, min(timezone('UTC', ts))::DATE AS answered,
            CASE WHEN answered IS NOT NULL THEN greatest(opened, answered) END AS closed
     FROM accepted LEFT JOIN deciding USING (job_id) GROUP BY job_id),
-days AS (SELECT unnest(generate_series(min(opened), max(greatest(opened, closed)), INTERVAL 1 DAY))::DATE AS day FROM jobs)
+days AS (
+    SELECT unnest(generate_series(min(opened), max(greatest(opened, closed)), INTERVAL 1 DAY))::DATE AS day FROM jobs)
 SELECT day, count(*) FILTER (opened = day) AS n_opened, count(*) FILTER (closed = day) AS n_closed,
        count(*) FILTER (closed IS NULL OR closed > day) AS n_open
 FROM days JOIN jobs ON opened <= day GROUP BY day
@@ -103,7 +104,9 @@ def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 SERVICE_OUTAGES_SQL = f"""
 WITH {sql.RESPONSES},
 calls AS (SELECT *, floor(epoch(ts) / 3600) AS hour FROM responses),
-bad AS (SELECT hour, hour - row_number() OVER (ORDER BY hour) AS outage FROM calls GROUP BY hour HAVING avg(failed::INT) > 0.5)
+bad AS (
+    SELECT hour, hour - row_number() OVER (ORDER BY hour) AS outage
+    FROM calls GROUP BY hour HAVING avg(failed::INT) > 0.5)
 SELECT to_timestamp(min(hour) * 3600) AS started_at, to_timestamp(max(hour + 1) * 3600) AS ended_at,
        count(*) AS n_responses, count(*) FILTER (failed) AS n_failed, count(DISTINCT job_id) FILTER (failed) AS n_jobs
 FROM calls JOIN bad USING (hour) GROUP BY outage
@@ -143,3 +146,33 @@ fits AS (
 SELECT model, count(*) AS n_jobs, intercept, slope, sqrt(avg(pow(ln(wait) - intercept - slope * ln(pages), 2))) AS rmse
 FROM jobs LEFT JOIN fits USING (model) GROUP BY model, intercept, slope
 """
+
+
+def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that were processed, and billed, more than once with the same settings."""
+    return monitoring.duplicate_submissions(*read_logs(spark, data_dir))
+
+
+DUPLICATE_SUBMISSIONS_SQL = f"""
+WITH {sql.RECEIPTS}, {sql.RESPONSES},
+jobs AS (
+    SELECT path, model, threshold, job_id, coalesce({sql.page_count("envelope")}, 0) AS pages,
+           row_number() OVER (PARTITION BY path, model, threshold ORDER BY submitted_at, job_id) AS place
+    FROM first_accepted JOIN deciding USING (job_id) WHERE state = 'completed')
+SELECT path, model, threshold, count(*) AS n_completed, arg_min(job_id, place) AS first_job_id,
+       (sum(pages) FILTER (place > 1))::BIGINT AS n_extra_pages
+FROM jobs GROUP BY path, model, threshold HAVING n_completed > 1
+"""
+
+
+def untracked_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs that the service finished but that no run is waiting for."""
+    return monitoring.untracked_jobs(read_entries(spark, data_dir), *read_logs(spark, data_dir))
+
+
+UNTRACKED_JOBS_SQL = f"""
+WITH {sql.ENTRIES}, {sql.RECEIPTS}, {sql.RESPONSES}
+SELECT job_id, (SELECT arg_min(path, attempt_id) FROM receipts WHERE job_id = deciding.job_id) AS path,
+       state, seq, ts AS finished_at
+FROM deciding ANTI JOIN accepted USING (job_id) ANTI JOIN entries USING (job_id)
+"""

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanfold.operators import learning, quality, sketches
+from scanfold.operators import calibration, error_model, quality, sketches
 from scanfold.queries import sql_terms as sql
 from scanfold.sources.tables import read_table, read_tables
 
@@ -14,7 +14,8 @@ TRAINING_CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
 
 _MODELLED = f"""{sql.EXTRACTIONS},
 modelled AS (
-    SELECT extractions.*, coalesce(model, 'unknown') AS model FROM extractions LEFT JOIN past_results USING (result_id))"""
+    SELECT extractions.*, coalesce(model, 'unknown') AS model
+    FROM extractions LEFT JOIN past_results USING (result_id))"""
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +102,12 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each model's confidence really means, as a probability of being right."""
     tables = read_tables(spark, data_dir, "past_extractions", "past_results", "field_reviews")
-    return learning.calibrate_confidence(*tables)
+    return calibration.calibrate_confidence(*tables)
 
 
 def learn_label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each label, the lowest threshold at which its reviewed fields are at least 95% right."""
-    return learning.learn_label_thresholds(*read_tables(spark, data_dir, "past_extractions", "field_reviews"))
+    return calibration.learn_label_thresholds(*read_tables(spark, data_dir, "past_extractions", "field_reviews"))
 
 
 LEARN_LABEL_THRESHOLDS_SQL = f"""
@@ -117,7 +118,8 @@ candidates AS (
     FROM extractions JOIN verdicts USING (result_id, pos) WHERE label IS NOT NULL AND confidence BETWEEN 0 AND 1
     WINDOW downward AS (PARTITION BY label ORDER BY confidence DESC))
 SELECT label, count(*) AS n_reviewed, min(confidence) FILTER (qualifies) AS threshold,
-       coalesce(max(kept) FILTER (qualifies), 0) AS n_kept, arg_max(correct / kept, kept) FILTER (qualifies) AS kept_accuracy
+       coalesce(max(kept) FILTER (qualifies), 0) AS n_kept,
+       arg_max(correct / kept, kept) FILTER (qualifies) AS kept_accuracy
 FROM candidates GROUP BY label
 """
 
@@ -125,4 +127,4 @@ FROM candidates GROUP BY label
 def predict_extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of being wrong of every extraction since ``TRAINING_CUTOFF``, learned from earlier reviews."""
     tables = read_tables(spark, data_dir, "past_extractions", "past_results", "field_reviews")
-    return learning.predict_extraction_errors(*tables, TRAINING_CUTOFF)
+    return error_model.predict_extraction_errors(*tables, TRAINING_CUTOFF)

@@ -49,7 +49,8 @@ def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIT_PAGES_SQL = f"""
 WITH {sql.FIELDS},
-expected AS (SELECT result_path, pages_processed AS n, unnest(generate_series(1, pages_processed)) AS page FROM results),
+expected AS (
+    SELECT result_path, pages_processed AS n, unnest(generate_series(1, pages_processed)) AS page FROM results),
 missing AS (
     SELECT result_path, string_agg(page, ',' ORDER BY page) FILTER (page < n) AS pages, bool_or(page = n) AS has_last
     FROM expected ANTI JOIN fields USING (result_path, page) GROUP BY result_path),
@@ -118,7 +119,8 @@ RESULTS_TO_CSV_SQL = f"""
 WITH {sql.FIELDS},
 members AS (
     SELECT result_path, member, min((pos, place)) AS first_seen
-    FROM (SELECT result_path, pos, unnest(json_keys(record)) AS member, generate_subscripts(json_keys(record), 1) AS place
+    FROM (SELECT result_path, pos, unnest(json_keys(record)) AS member,
+                 generate_subscripts(json_keys(record), 1) AS place
           FROM fields)
     GROUP BY ALL),
 headers AS (SELECT result_path, string_agg(member, ',' ORDER BY first_seen) AS names FROM members GROUP BY ALL),

@@ -26,7 +26,8 @@ def credential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CREDENTIAL_AUDIT_SQL = f"""
 WITH {sql.RESULTS},
-known AS (SELECT DISTINCT ({sql.as_object("reply")}) ->> '$.metadata.apiKey' AS key FROM submit_receipts WHERE key <> '')
+known AS (
+    SELECT DISTINCT ({sql.as_object("reply")}) ->> '$.metadata.apiKey' AS key FROM submit_receipts WHERE key <> '')
 SELECT result_path, count(*) AS n_keys,
        bool_or(ends_with(envelope ->> '$.metadata.apiKey', '...') IS TRUE) AS looks_masked
 FROM results JOIN known ON contains(body, key) GROUP BY result_path

@@ -60,7 +60,10 @@ def entries(system: fs.FileSystem, folder: str, n_described: int = 0) -> Iterato
         return
     with contextlib.suppress(FileNotFoundError), os.scandir(folder) as found:
         for place, item in enumerate(found):
-            if item.is_dir(follow_symlinks=False):
+            if (legible := item.name.encode(errors="replace").decode()) != item.name:
+                # A name that isn't UTF-8 fits in no DataFrame. It is listed as a file that can't be read.
+                yield Entry(legible, is_folder=False, modified_micros=0, size=0)
+            elif item.is_dir(follow_symlinks=False):
                 yield Entry(item.name, is_folder=True)
             elif place >= n_described:
                 yield Entry(item.name, is_folder=False)

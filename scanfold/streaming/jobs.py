@@ -21,6 +21,9 @@ from scanfold.streaming import sinks
 
 PATIENCE_SECONDS = 240
 
+_FINISHED = "job_id string, path string, state string, seq bigint, finished_at timestamp"
+_ALERTS = "job_id string, path string, submitted_at timestamp, due_at timestamp, raised boolean"
+
 
 def track_jobs(
     receipts: DataFrame, responses: DataFrame, workspace: Workspace, interval: str | None = None
@@ -94,10 +97,8 @@ def _job_events(receipts: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _finished(workspace: Workspace) -> VersionedTable:
-    return workspace.table("finished_jobs", "job_id string, path string, state string, seq bigint, finished_at timestamp")
+    return workspace.table("finished_jobs", _FINISHED)
 
 
 def _alerts(workspace: Workspace) -> VersionedTable:
-    return workspace.table(
-        "job_alerts", "job_id string, path string, submitted_at timestamp, due_at timestamp, raised boolean"
-    )
+    return workspace.table("job_alerts", _ALERTS)

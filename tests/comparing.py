@@ -21,6 +21,10 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def document_rows(data_dir: str) -> list[dict]:
+    return [row for row in table_rows(data_dir, "scan_files") if row["path"].endswith((".pdf", ".png", ".jpg"))]
+
+
 def archived_extractions(data_dir: str) -> list[dict]:
     """Each extraction once, with its result's columns, its ``verdict`` and whether it is validly ``rated``."""
     results = {row["result_id"]: row for row in table_rows(data_dir, "past_results")}

@@ -22,10 +22,11 @@ STEMS = ["scan1", "scan10", "scan1_dv", "scan1_dv_dv", "scan1_7", "", ".hidden",
 JOBS = ["7", "007", "8", "9", "10", "11", "12", "99", "100", "999999999999999999", *map(str, range(20, 60))]
 KEYS = [builders.MADE_UP_KEY, "made-up-short15", "made-up-ü-🔑-.*]^-long", "made-up-0123456...", "", None, 1234567]
 PIDS = ["001", "001", "002", "007", "7", "", "a/b", "a%2Fb", "..", "null", "É 1", "é 1", "p" * 300, None, None]
-LABELS = ["patient_name", "birth_date", "record_number", "account_number", "procedure", "Note", "🩺", "ﬁ", " \t", "", None]
+IDENTITY_LABELS = ["patient_name", "birth_date", "record_number", "account_number"]
+LABELS = [*IDENTITY_LABELS, "procedure", "Note", "note ", "🩺", "ﬁ", " \t", "", None]
 VALUES = ["Ann", " ann\t", "ÉVA", "éva", "R-1", " R-1\r\n", "N/A", "000", 'a,"b"\nc\r', " ", "", " ", None]
 CONFIDENCES = [0.0, 0.3, 0.5, 0.8999, 0.9, 0.9, 0.95, 0.95, 0.99, 1.0, 1.5, -0.1, None]
-BROKEN = ["", "null", "[]", "7", '"completed"', '{"id": 7, "state": "completed", "metad', "{} {}", "{'id': 7}", "<html>"]
+BROKEN = ["", "null", "[]", "7", '"completed"', '{"state": "completed", "metad', "{} {}", "{'id': 7}", "<html>"]
 
 _TYPES = {
     "page": pa.int32(),
@@ -45,7 +46,8 @@ def write_odd_tables(folder: Path, seed: int) -> None:
 
 class _Maker(random.Random):
     def tables(self) -> dict[str, list[dict]]:
-        extractions = [self.archived(pos) for pos in self.sample(range(-200, 20_000), 600) + [*range(2**40, 2**40 + 600)]]
+        positions = [*self.sample(range(-200, 20_000), 600), *range(2**40, 2**40 + 600)]
+        extractions = [self.archived(pos) for pos in positions]
         return {
             "scan_files": [self.scan_file(path) for path in sorted({self.document() for _ in range(110)})],
             "result_files": [
@@ -134,7 +136,7 @@ class _Maker(random.Random):
     def response(self, number: int) -> dict:
         return {
             "seq": 2**33 + number,
-            "job_id": self.choice([self.choice(JOBS)] * 2 + ["9"]),
+            "job_id": self.choice([self.choice([*JOBS, "stray", "70", "71"])] * 2 + ["9"]),
             "ts": self.time(),
             "http_status": self.choice([200, 200, 404, 429, 500, 503, None]),
             "body": self.choice([self.body(), self.body(), '{"state": "running"}', None]),
@@ -155,7 +157,7 @@ class _Maker(random.Random):
             "result_id": self.choice([3, self.randint(0, 35), self.randint(0, 35)]),
             "pos": pos,
             "page": self.choice([1, 1, 2, 3, 5, 6, 10, 1024, 1025, 0, -1, 2**31 - 1, None]),
-            "label": self.choice(LABELS[:4] * 2 + LABELS),
+            "label": self.choice(IDENTITY_LABELS * 2 + LABELS),
             "confidence": self.choice([*CONFIDENCES, float("nan"), round(self.random(), 2)]),
             "pid": self.choice(PIDS),
             "field_value": self.choice([self.choice(VALUES), f"R-{self.randint(1, 60)}"]),

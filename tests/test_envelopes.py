@@ -55,7 +55,8 @@ def member(value, *names):
 
 def test_envelopes_agree_with_a_strict_parser(spark):
     texts = spark.createDataFrame([(text,) for text in HAND_PICKED + corrupted(4000)], "body string")
-    for body, is_object, parsed in texts.select("body", json_text.is_object("body"), envelopes.envelope("body")).collect():
+    read = texts.select("body", json_text.is_object("body"), envelopes.envelope("body"))
+    for body, is_object, parsed in read.collect():
         expected = strict_object(body)
         assert is_object is (expected is not None), body
         assert (parsed is None) is (expected is None), body
@@ -77,7 +78,7 @@ def test_a_mistyped_member_spoils_no_other(spark):
         '[{"label": "x"}]': (None, None, None, None),
     }
     rows = spark.createDataFrame([(text,) for text in records], "record string")
-    assert {text: tuple(fields) for text, fields in rows.select("record", envelopes.extraction("record")).collect()} == records
+    assert dict(rows.select("record", envelopes.extraction("record")).collect()) == records
 
 
 def test_member_types_tell_text_from_what_it_looks_like(spark):

@@ -29,7 +29,8 @@ def http(tmp_path):
 def run(corpus, workspace, http):
     def run_with(mode="both", rounds=1, **options):
         service = HttpService(http.endpoint(), store=workspace.table("poll_responses").append)
-        return run_intake(corpus, service, workspace, IntakeOptions(SETTINGS, polling=Polling(rounds, 0), **options), mode)
+        chosen = IntakeOptions(SETTINGS, polling=Polling(rounds, wait_seconds=0), **options)
+        return run_intake(corpus, service, workspace, chosen, mode)
 
     return run_with
 
@@ -59,7 +60,8 @@ def test_a_whole_run_and_its_restart(run, root, workspace, http):
     assert tuples(report.pending) == [("200", "/200.jpg")]
     assert tuples(report.files_by_type, "ext", "n_files") == [("jpg", 1), ("pdf", 5), ("png", 1)]
     assert tuples(workspace.table("rejected_ledger_lines").read()) == [("torn",)]
-    assert files_in(root)["/5_150.error.json"].decode() == envelope(150, [field()], state="error", key="made-up-0123456...")
+    masked = envelope(150, [field()], state="error", key="made-up-0123456...")
+    assert files_in(root)["/5_150.error.json"].decode() == masked
 
     receipts, responses = (workspace.table(name).read() for name in ("submit_receipts", "poll_responses"))
     assert MADE_UP_KEY not in f"{receipts.collect()}{responses.collect()}{files_in(root)}"
@@ -74,7 +76,8 @@ def test_submit_and_collect_can_run_apart(run, root, http):
     lay_out(root, {"/1.pdf": "x", "/200.pdf": "x"})
     assert len(tuples(run("submit").pending)) == 2 and len(files_in(root)) == 2
     report = run("collect", rounds=3)
-    assert tuples(summarize_polls(report.polls), "round_no", "n_polled", "n_pending") == [(1, 2, 1), (2, 1, 1), (3, 1, 1)]
+    tallies = tuples(summarize_polls(report.polls), "round_no", "n_polled", "n_pending")
+    assert tallies == [(1, 2, 1), (2, 1, 1), (3, 1, 1)]
     assert http.submitted() == ["1.pdf", "200.pdf"] and len(http.calls("/tasks/1")) == 1
 
 
@@ -150,7 +153,8 @@ def test_recovery_polls_lost_and_damaged_jobs_again(spark, run, corpus, root, wo
 def test_reconciling_twice_leaves_the_same_ledger(spark, workspace):
     adopt(workspace, "1 /a.pdf", "2 /b.pdf", "3 /c.pdf")
     receipts = table(spark, "submit_receipts", [receipt(1, "/d.pdf", 4), receipt(2, "/e.pdf", 5, submit_status=202)])
-    responses = table(spark, "poll_responses", [response(1, 1), response(2, 2, "error"), response(3, 3, http_status=404)])
+    answers = [response(1, 1), response(2, 2, "error"), response(3, 3, http_status=404)]
+    responses = table(spark, "poll_responses", answers)
     for _ in range(2):
         recovery.reconcile_ledger(workspace.ledger, receipts, responses)
         assert tuples(workspace.ledger.lines()) == [("3 /c.pdf",), ("4 /d.pdf",)]

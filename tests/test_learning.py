@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scanfold.operators import learning
+from scanfold.operators import error_model
 from scanfold.queries import quality
 from scanfold.sources.tables import read_tables
 from tests.comparing import archived_extractions, assert_same_rows, tuples
@@ -33,8 +33,11 @@ def test_calibration_is_the_isotonic_regression(spark, data_dir):
             verdicts[row["model"]][row["confidence"]].append(row["verdict"])
     expected = []
     for model, by_confidence in verdicts.items():
-        confidences, reviewed, correct = zip(*((key, len(seen), sum(seen)) for key, seen in sorted(by_confidence.items())))
-        expected += [(model, *point) for point in zip(confidences, reviewed, correct, isotonic_by_min_max(reviewed, correct))]
+        confidences = sorted(by_confidence)
+        reviewed = [len(by_confidence[confidence]) for confidence in confidences]
+        correct = [sum(by_confidence[confidence]) for confidence in confidences]
+        fitted = isotonic_by_min_max(reviewed, correct)
+        expected += [(model, *point) for point in zip(confidences, reviewed, correct, fitted)]
     assert_same_rows(tuples(quality.calibrate_confidence(spark, data_dir)), expected)
 
 
@@ -51,7 +54,8 @@ def test_every_newer_extraction_gets_a_probability(spark, data_dir):
 
 
 def test_the_error_model_beats_confidence_on_held_out_reviews(spark, data_root):
-    held_out = [row for row in scored_extractions(spark, f"{data_root}/sf0.1") if row["rated"] and row["verdict"] is not None]
+    scored = scored_extractions(spark, f"{data_root}/sf0.1")
+    held_out = [row for row in scored if row["rated"] and row["verdict"] is not None]
     learned = np.mean([(row["p_wrong"] - (not row["verdict"])) ** 2 for row in held_out])
     stated = np.mean([(row["confidence"] - row["verdict"]) ** 2 for row in held_out])
     assert len(held_out) >= 2000 and learned <= 0.95 * stated
@@ -61,7 +65,7 @@ def test_reviews_of_scored_extractions_change_no_score(spark, sample_dir):
     extractions, results, reviews = read_tables(spark, sample_dir, *ARCHIVE)
     older = results.where(F.col("completed_at") < F.lit(quality.TRAINING_CUTOFF))
     with_all, with_older = (
-        tuples(learning.predict_extraction_errors(extractions, results, known, quality.TRAINING_CUTOFF))
+        tuples(error_model.predict_extraction_errors(extractions, results, known, quality.TRAINING_CUTOFF))
         for known in (reviews, reviews.join(older, "result_id", "left_semi"))
     )
     assert_same_rows(with_all, with_older)
@@ -71,5 +75,5 @@ def test_reviews_of_scored_extractions_change_no_score(spark, sample_dir):
 def test_without_both_verdicts_the_confidence_is_used(spark, odd_dir, kept):
     extractions, results, reviews = read_tables(spark, odd_dir, *ARCHIVE)
     certain = extractions.where("confidence = 0.99")
-    scores = learning.predict_extraction_errors(certain, results, reviews.where(kept), quality.TRAINING_CUTOFF)
+    scores = error_model.predict_extraction_errors(certain, results, reviews.where(kept), quality.TRAINING_CUTOFF)
     assert_same_rows(tuples(scores.select("p_wrong").distinct()), [(0.01,)])

@@ -9,7 +9,7 @@ from collections import defaultdict
 from scanfold.operators.linking import link_members
 from scanfold.queries.encounters import link_encounters
 from scanfold.queries.housekeeping import document_families
-from tests.comparing import assert_same_rows, table_rows, tuples
+from tests.comparing import assert_same_rows, document_rows, table_rows, tuples
 
 
 def groups_of(keys_by_member: dict) -> list[set]:
@@ -22,7 +22,8 @@ def groups_of(keys_by_member: dict) -> list[set]:
         group, frontier = set(), {unvisited.pop()}
         while frontier:
             group |= frontier
-            frontier = {other for one in frontier for key in keys_by_member[one] for other in members_by_key[key]} - group
+            reached = {key for member in frontier for key in keys_by_member[member]}
+            frontier = {member for key in reached for member in members_by_key[key]} - group
         unvisited -= group
         groups.append(group)
     return groups
@@ -34,7 +35,8 @@ def test_a_long_chain_a_hub_and_loners(spark, as_at_scale):
     keys = {name: [f"chain{place}", f"chain{place + 1}"] for place, name in enumerate(names[:1000])}
     keys |= {name: ["hub"] for name in names[1000:1800]}
     keys |= {name: [f"few{chance.randrange(900)}" for _ in range(2)] for name in names[1800:]}
-    memberships = spark.createDataFrame([(name, key) for name in keys for key in keys[name]], "member string, key string")
+    pairs = [(name, key) for name in keys for key in keys[name]]
+    memberships = spark.createDataFrame(pairs, "member string, key string")
     expected = [(member, min(group)) for group in groups_of(keys) for member in group - {min(group)}]
     assert_same_rows(tuples(link_members(memberships)), expected)
 
@@ -52,7 +54,7 @@ def test_encounters_link_into_patients(spark, data_dir):
 
 
 def test_documents_link_into_families(spark, data_dir):
-    files = {row["path"]: row for row in table_rows(data_dir, "scan_files") if row["path"].endswith((".pdf", ".png", ".jpg"))}
+    files = {row["path"]: row for row in document_rows(data_dir)}
     links = {path: {row["content"]} - {b""} for path, row in files.items()}
     for path in files:
         copy = path.removesuffix(".pdf") + "_dv.pdf"

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
+from scanfold.operators import results
 from scanfold.queries.catalog import all_queries
+from scanfold.sources.tables import read_table
 from tests.comparing import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
@@ -26,7 +29,8 @@ def test_query_matches_its_specification(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["plan_work", "skip_completed", "folder_progress", "orphan_artifacts", "stale_results", "match_results_to_pdfs"]
+    "name",
+    ["plan_work", "skip_completed", "folder_progress", "orphan_artifacts", "stale_results", "match_results_to_pdfs"],
 )
 def test_planning_reads_no_file_contents(spark, sample_dir, name):
     plan = physical_plan(QUERIES[name](spark, sample_dir))
@@ -35,3 +39,15 @@ def test_planning_reads_no_file_contents(spark, sample_dir, name):
 
 def test_confidence_filter_reaches_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(confidence,0.9)" in physical_plan(QUERIES["filter_confidence"](spark, sample_dir))
+
+
+@pytest.mark.parametrize("name", ["review_queue", "reprocess_diff"])
+def test_ranks_are_cut_off_before_the_shuffle(spark, sample_dir, name):
+    assert re.search(r"row_number\(\), \d+, Partial", physical_plan(QUERIES[name](spark, sample_dir)))
+
+
+@pytest.mark.parametrize("step", [results.flatten_extractions, results.audit_pages, results.csv_files])
+def test_a_filter_on_the_outcome_parses_no_envelope_twice(spark, sample_dir, step):
+    rows = step(results.parse_results(read_table(spark, sample_dir, "result_files")))
+    marker = "StructField(processedDocument"
+    assert physical_plan(rows.dropna()).count(marker) == physical_plan(rows).count(marker) == 1

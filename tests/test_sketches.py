@@ -60,7 +60,8 @@ def test_frequent_values_are_all_found(spark, data_dir):
 
 
 def test_bounds_hold_when_the_sketches_overflow(spark):
-    value = F.when(F.col("id") % 100 == 0, "1%").when(F.col("id") % 250 == 1, "0.4%").otherwise(F.col("id").cast("string"))
+    number = F.col("id")
+    value = F.when(number % 100 == 0, "1%").when(number % 250 == 1, "0.4%").otherwise(number.cast("string"))
     extractions = spark.range(400_000).select(
         F.lit(1).alias("result_id"),
         F.col("id").alias("pos"),
@@ -68,8 +69,7 @@ def test_bounds_hold_when_the_sketches_overflow(spark):
         F.lit(1.0).alias("confidence"),
         value.alias("field_value"),
     )
-    counts = Counter({"1%": 4000, "0.4%": 1600})
     ((_, found, estimate, n_label),) = tuples(sketches.frequent_values(extractions))
-    assert found == "1%" and abs(estimate - counts[found]) <= 0.005 * n_label
+    assert found == "1%" and abs(estimate - 4000) <= 0.005 * n_label
     results = spark.createDataFrame([(1, at(0))], "result_id int, completed_at timestamp")
     assert sketches.distinct_patients(extractions, results).first().patients == pytest.approx(394_402, rel=0.05)

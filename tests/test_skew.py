@@ -16,10 +16,10 @@ from tests.comparing import physical_plan, tuples
 @pytest.fixture
 def rows(spark):
     chance = random.Random(5)
-    made = [
-        (chance.choice([0, 0, 0, None, chance.randint(1, 30)]), place, chance.randint(1, 9), chance.choice([None] * 400 + [place]))
-        for place in chance.sample(range(3000), 3000)
-    ]
+    made = []
+    for place in chance.sample(range(3000), 3000):
+        key = chance.choice([0, 0, 0, None, chance.randint(1, 30)])
+        made.append((key, place, chance.randint(1, 9), chance.choice([None] * 400 + [place])))
     return spark.createDataFrame(made, "key int, place int, amount int, mark int")
 
 

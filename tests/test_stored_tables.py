@@ -10,7 +10,7 @@ from scanfold.plans.extract import apply_extractor
 from scanfold.queries import intake
 from scanfold.sources.tables import read_tables
 from tests.builders import at, envelope, field, lay_out, response, table
-from tests.comparing import table_rows, tuples
+from tests.comparing import document_rows, tuples
 
 
 def test_a_newer_job_replaces_all_rows_of_its_document_once(spark, workspace):
@@ -52,8 +52,7 @@ def test_the_format_detector_answers_for_every_document(spark, data_dir):
     formats = {"255044462d": "pdf", "89504e47": "png", "ffd8ff": "jpg"}
     expected = {
         row["path"]: next((name for start, name in formats.items() if row["content"].hex().startswith(start)), None)
-        for row in table_rows(data_dir, "scan_files")
-        if row["path"].endswith((".pdf", ".png", ".jpg"))
+        for row in document_rows(data_dir)
     }
     rows = tuples(intake.apply_extractor(spark, data_dir))
     assert [(path, found) for path, _, found, _, _ in rows] == sorted(expected.items())

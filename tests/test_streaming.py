@@ -53,7 +53,8 @@ def test_each_new_document_is_handed_on_once(spark, arrive, arrive_and_crash, co
     workspace.ledger.append(spark.createDataFrame([("3", "/sent.png")], "job_id string, path string"), "sent")
     arrive(watch, scan_files=files("/new.pdf", "/.failed.jpg", "/sent.png"))
     arrive(watch, scan_files=[])
-    assert tuples(documents.new_documents(workspace), "path", "reason") == [("/.failed.jpg", "retry"), ("/new.pdf", "new")]
+    handed_on = tuples(documents.new_documents(workspace), "path", "reason")
+    assert handed_on == [("/.failed.jpg", "retry"), ("/new.pdf", "new")]
 
 
 def test_a_job_is_emitted_once_whichever_log_is_ahead(arrive, arrive_and_crash, workspace):
@@ -97,7 +98,8 @@ def test_a_worse_result_never_displaces_a_better_one(arrive, arrive_and_crash, w
     monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
     arrive(results.track_best_results, result_files=sidecars("8.error"))
     arrive_and_crash(results.track_best_results, result_files=sidecars("10.completed"))
-    arrive(results.track_best_results, result_files=[*sidecars("9.completed", "11.error"), ("/in/a_12.completed.json", at(0), "")])
+    unreadable = ("/in/a_12.completed.json", at(0), "")
+    arrive(results.track_best_results, result_files=[*sidecars("9.completed", "11.error"), unreadable])
     assert tuples(results.best_results(workspace)) == [("/in", "a", "/in/a_10.completed.json", "10", "completed", 4)]
 
 

@@ -63,7 +63,8 @@ def test_every_encounter_gets_its_own_file_inside_the_folder(spark, data_dir):
     rows = results_to_csv_by_pid(spark, data_dir)
     expected = f"""
         WITH {sql.FIELDS}
-        SELECT result_path, pid, row_number() OVER (PARTITION BY result_path, pid ORDER BY {sql.READING_ORDER}) AS row_no,
+        SELECT result_path, pid,
+               row_number() OVER (PARTITION BY result_path, pid ORDER BY {sql.READING_ORDER}) AS row_no,
                page, nullif(label, '') AS label, confidence, result_path[:-6] AS csv_folder
         FROM fields WHERE pid IS NOT NULL"""
     assert_matches_sql(rows.drop("csv_name"), data_dir, expected)

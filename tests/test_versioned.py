@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from scanfold.sources.ledger import parse_lines, read_lines
 from tests.comparing import tuples
@@ -17,7 +16,7 @@ def test_a_failed_write_leaves_the_old_rows(spark, workspace):
     table = workspace.table("numbers")
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="executor lost"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("executor lost"))))
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('executor lost')) AS id"))
     assert tuples(table.read()) == [(0,), (1,), (2,)]
     table.replace(table.read().where("id > 1"))
     assert tuples(table.read()) == [(2,)]
