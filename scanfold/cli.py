@@ -29,18 +29,18 @@ API_KEY_VARIABLE = "SCANFOLD_API_KEY"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file that should have been written couldn't be."""
+    """Run one command. The exit status is 1 if a document couldn't be sent or a file couldn't be written."""
     arguments = _parser().parse_args(argv)
     with temporary_stages():
-        unwritten = arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
-        if unwritten is None or unwritten.isEmpty():
+        failures = arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+        if failures is None or failures.isEmpty():
             return 0
-        print("Some files could not be written:")
-        unwritten.show(truncate=False)
+        print("Some of the work failed and will be tried again by the next run, for example:")
+        failures.show(truncate=False)
         return 1
 
 
-def _intake(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+def _intake(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Send the documents that need a result, and collect their results."""
     options = intake.IntakeOptions(
         RequestSettings(arguments.service, arguments.model, arguments.threshold, arguments.job_name),
@@ -62,7 +62,7 @@ def _intake(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
         _show_counts(report.plan, "action")
         _show_counts(report.receipts, "outcome")
     print(f"{report.pending.count()} jobs are still pending.")
-    return None if report.polls is None else report.polls.where(F.col("write_error").isNotNull())
+    return report.failures()
 
 
 def _publish(spark: SparkSession, arguments: Namespace) -> DataFrame:

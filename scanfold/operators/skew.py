@@ -32,7 +32,7 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(table, list(on), how)
-    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    salts = _SALTS_PER_TASK * task_count(rows)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*on, _SALT).distinct().join(table, list(on))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 from dataclasses import dataclass
 
@@ -62,6 +63,15 @@ class IntakeReport:
             "path", "action", "job_id", state.alias("state"), "result_path"
         )
 
+    def failures(self) -> DataFrame:
+        """The ``path`` and ``problem`` of each document that wasn't accepted or whose result wasn't stored."""
+        found = []
+        if self.receipts is not None:
+            found.append(self.receipts.where(F.col("outcome") != states.ACCEPTED).select("path", "outcome"))
+        if self.polls is not None:
+            found.append(self.polls.select("path", "write_error").dropna())
+        return functools.reduce(DataFrame.union, found).toDF("path", "problem")
+
 
 def run_intake(
     corpus: Corpus, service: ExtractionService, workspace: Workspace, options: IntakeOptions, mode: str = "both"

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_FEW_ROWS_BYTES = 8 * 1024
+
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
@@ -33,9 +35,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks over which to spread work whose cost Spark can't tell from its row sizes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(rows: DataFrame) -> int:
+    """Over how many tasks to spread rows that cost far more than their size shows, such as paths to read.
+
+    That is all cores at least, and all shuffle partitions unless that would leave each only a few rows.
+    """
+    spark = rows.sparkSession
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if partitions <= cores else max(cores, min(partitions, _estimated_bytes(rows) // _FEW_ROWS_BYTES))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

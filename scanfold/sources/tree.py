@@ -69,7 +69,7 @@ class FileTree:
             left_over = waves[-1].where(~examined & (F.lit(recursive) | ~F.col("is_folder")))
             if left_over.isEmpty():
                 break
-            waiting = left_over.select("path", "is_folder").repartition(task_count(self.spark), "path")
+            waiting = left_over.select("path", "is_folder").repartition(task_count(left_over), "path")
         files = functools.reduce(DataFrame.unionByName, waves).where(examined)
         return files.select("path", F.timestamp_micros("modified_micros").alias("modified_at"), "listed_size")
 
@@ -95,7 +95,7 @@ class FileTree:
         # Rows without a path go by their other columns, so that they don't all meet in one task.
         spread = F.when(F.col(path).isNull(), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(path))
         read = functools.partial(_read, self._uri, path)
-        return rows.repartition(task_count(self.spark), spread).mapInArrow(read, schema)
+        return rows.repartition(task_count(rows), spread).mapInArrow(read, schema)
 
     def write(
         self, files: DataFrame, path: str = "path", store: Callable[[DataFrame], DataFrame] = materialize

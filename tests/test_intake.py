@@ -58,6 +58,7 @@ def test_a_whole_run_and_its_restart(run, root, workspace, http):
         ("/in/3.png", "submit", "3", "completed", "/in/3_3.completed.json"),
     ]
     assert tuples(report.pending) == [("200", "/200.jpg")]
+    assert tuples(report.failures()) == [("/bad.pdf", "submit_failed")]
     assert tuples(report.files_by_type, "ext", "n_files") == [("jpg", 1), ("pdf", 5), ("png", 1)]
     assert tuples(workspace.table("rejected_ledger_lines").read()) == [("torn",)]
     masked = envelope(150, [field()], state="error", key="made-up-0123456...")
