@@ -50,6 +50,7 @@ def _intake(spark: SparkSession, arguments: Namespace) -> DataFrame:
         rule=arguments.rule,
         reprocess=arguments.reprocess,
         resend_pending=arguments.resend_pending,
+        batch_size=arguments.batch_size,
         polling=Polling(arguments.polls, arguments.wait),
     )
     corpus, workspace = _places(spark, arguments)
@@ -77,7 +78,7 @@ def _publish(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _recover(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild the ledger so that jobs with a missing or damaged result are polled again."""
     corpus, workspace = _places(spark, arguments)
-    receipts = workspace.table("submit_receipts", SCHEMAS["submit_receipts"]).read()
+    receipts = workspace.table(intake.RECEIPTS_TABLE, SCHEMAS["submit_receipts"]).read()
     _show_counts(recovery.resume_after_stop(workspace, receipts, corpus.results()), "status")
 
 
@@ -184,6 +185,7 @@ def _intake_options(command: ArgumentParser) -> None:
     add("--rule", choices=planning.COMPLETION_RULES, default="exact", help="how results are matched to documents")
     add("--reprocess", action="store_true", help="send completed and pending documents too")
     add("--resend-pending", action="store_true", help="send pending documents too")
+    add("--batch-size", type=int, default=intake.IntakeOptions.batch_size, help="documents between ledger writes")
     add("--adopt-ledger", metavar="FILE", help="take over an existing text ledger, once per workspace")
 
 

@@ -21,6 +21,7 @@ from scanfold.functions import json_text, paths
 from scanfold.functions.columns import ColumnOrName, column, let
 
 PAGE_MEMBER = "OriginDocumentPage"
+# The confidence from which a field is trusted, unless a run says otherwise.
 DEFAULT_THRESHOLD = 0.9
 
 _ENVELOPE = """

@@ -11,6 +11,7 @@ from scanfold.functions import paths
 from scanfold.functions.columns import ColumnOrName, column
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 
+# The service's stock model, and the placeholder name under which it files jobs.
 DEFAULT_MODEL = "base-medrec-anesthesia"
 DEFAULT_JOB_NAME = "customername_job_x"
 

@@ -29,7 +29,10 @@ LINKING_LABELS = ("record_number", "account_number")
 
 
 def pages_by_pid(extractions: DataFrame) -> DataFrame:
-    """The pages on which each encounter appears, and its number of extractions."""
+    """The pages on which each encounter appears, and its number of extractions.
+
+    All that is gathered per encounter is the distinct page numbers that its output row lists.
+    """
     return (
         archive.partial_counts(_assigned(extractions), "pid", "page")
         .groupBy(*ENCOUNTER)
@@ -54,7 +57,7 @@ def encounter_page_runs(extractions: DataFrame) -> DataFrame:
         .where(F.col("n_pages") == 1)
         .drop("n_pages")
     )
-    runs = (
+    runs = materialize(
         with_running_sums(edges, ENCOUNTER, ["edge"], run_no="opens")
         .groupBy(*ENCOUNTER, "run_no")
         .agg(F.min("edge").cast("int").alias("first_page"), (F.max("edge") - 1).cast("int").alias("last_page"))

@@ -9,19 +9,18 @@ from scanfold.functions import json_text, paths, states
 from scanfold.operators import logs
 from scanfold.operators.linking import link_members
 from scanfold.operators.planning import completed_sidecars, sidecars
-from scanfold.operators.skew import lookup, with_group_aggregates
+from scanfold.operators.skew import lookup, with_group_aggregates, without_matches
 from scanfold.session import materialize
 
 
 def orphan_artifacts(documents: DataFrame, result_files: DataFrame, entries: DataFrame) -> DataFrame:
     """Sidecars and ledger entries whose document has been moved or deleted."""
-    bases = documents.select(paths.base("path").alias("base"), F.lit(True).alias("found")).distinct()
-    known = documents.select("path", F.lit(True).alias("found"))
-    stored = lookup(sidecars(result_files.select("path")), bases, ["base"], "result_path").select(
-        F.lit("sidecar").alias("kind"), F.col("result_path").alias("path"), "job_id", "found"
+    bases = documents.select(paths.base("path").alias("base"))
+    stored = without_matches(sidecars(result_files.select("path")), bases, ["base"], "result_path")
+    pending = without_matches(entries, documents, ["path"], "job_id")
+    return stored.select(F.lit("sidecar").alias("kind"), F.col("result_path").alias("path"), "job_id").union(
+        pending.select(F.lit("ledger"), "path", "job_id")
     )
-    pending = lookup(entries, known, ["path"], "job_id").withColumn("kind", F.lit("ledger"))
-    return stored.unionByName(pending).where(F.col("found").isNull()).drop("found")
 
 
 def identical_documents(documents: DataFrame, result_files: DataFrame) -> DataFrame:

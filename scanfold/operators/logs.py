@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scanfold.functions import json_text, paths, states
 from scanfold.functions.columns import once
-from scanfold.operators.skew import lookup
+from scanfold.operators.skew import lookup, without_matches
 from scanfold.session import fits_broadcast
 
 
@@ -99,5 +99,4 @@ def known_jobs(entries: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def unfinished_jobs(jobs: DataFrame, responses: DataFrame) -> DataFrame:
     """The ``(job_id, path)`` rows whose job has no terminal response."""
-    ended = terminal_responses(responses).select("job_id", F.lit(True).alias("ended")).distinct()
-    return lookup(jobs, ended, ["job_id"], "path").where(F.col("ended").isNull()).drop("ended")
+    return without_matches(jobs, terminal_responses(responses), ["job_id"], "path")

@@ -100,7 +100,7 @@ def backlog_by_day(receipts: DataFrame, responses: DataFrame) -> DataFrame:
 
 def page_usage(receipts: DataFrame, responses: DataFrame) -> DataFrame:
     """Jobs and billable pages per service and model, with subtotals per service and a grand total."""
-    by_model = (
+    by_model = materialize(
         logs.accepted_jobs(receipts, "service", "model")
         .join(_endings_with_pages(responses), "job_id", "left")
         .groupBy(or_unknown("service"), or_unknown("model"))

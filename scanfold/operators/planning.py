@@ -52,6 +52,7 @@ def with_prefix_flag(documents: DataFrame, result_files: DataFrame) -> DataFrame
     cut only to the lengths that stems in that folder have.
     """
     keyed = documents.withColumns({"_folder": paths.folder("path"), "_stem": paths.stem("path")})
+    # However many documents a folder has, their names can only have a few hundred different lengths.
     lengths = keyed.groupBy("_folder").agg(F.collect_set(F.length("_stem")).alias("lengths"))
     results = result_files.where(F.col("path").endswith(".completed.json")).select(
         "path", paths.folder("path").alias("folder"), paths.stem("path").alias("name")
@@ -60,8 +61,9 @@ def with_prefix_flag(documents: DataFrame, result_files: DataFrame) -> DataFrame
     beginnings = F.transform("lengths", lambda length: F.left("name", length))
     offers = (
         lookup(in_reach, lengths, ["_folder"], "path", "inner")
-        .select("_folder", F.explode(beginnings).alias("_stem"), F.lit(True).alias("done_prefix"))
+        .select("_folder", F.explode(beginnings).alias("_stem"))
         .distinct()
+        .withColumn("done_prefix", F.lit(True))
     )
     return keyed.join(offers, ["_folder", "_stem"], "left").drop("_folder", "_stem").fillna(False, ["done_prefix"])
 
@@ -76,7 +78,7 @@ def with_status(documents: DataFrame, result_files: DataFrame, entries: DataFram
     if rule not in COMPLETION_RULES:
         raise ValueError(f"the completion rule must be one of {COMPLETION_RULES}, not {rule!r}")
     flagged = with_prefix_flag(documents, result_files) if rule == "prefix" else documents
-    pending = entries.select("path", F.lit(True).alias("is_pending")).distinct()
+    pending = entries.select("path").distinct().withColumn("is_pending", F.lit(True))
     status = (
         F.when(F.col(f"done_{rule}"), "completed")
         .when(F.col("is_pending"), "pending")

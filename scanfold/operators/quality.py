@@ -126,7 +126,7 @@ def review_queue(
 ) -> DataFrame:
     """For each label, the ``per_label`` least confident extractions below the threshold that no one has judged."""
     doubtful = extractions.where(F.col("label").isNotNull() & (F.col("confidence") < threshold))
-    # The rank filter lets each task keep only its own least confident rows of a label before the shuffle.
+    # With a rank filter of up to 1,000, each task keeps only its own least confident rows before the shuffle.
     least_confident = Window.partitionBy("label").orderBy("confidence", *archive.KEY)
     return (
         archive.with_verdicts(doubtful, reviews, ["page", "label", "confidence"], "left_anti")

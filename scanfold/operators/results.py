@@ -62,17 +62,18 @@ def audit_pages(results: DataFrame) -> DataFrame:
     """Per result, the pages that produced nothing and those with a field that belongs to no encounter.
 
     The last page is reported by itself, since a blank back or closing sheet is common. A file without a
-    ``RESULT`` array can't be audited; it keeps its row, with its ``parse_status`` and otherwise nulls.
+    ``RESULT`` array can't be audited; it keeps its row, with its ``parse_status`` and null lists.
     """
     last_page = F.col("pages_processed")
     before_last = F.when(last_page > 1, F.sequence(F.lit(1), last_page - 1)).otherwise(F.array())
+    lacks_last = F.coalesce((last_page >= 1) & ~F.array_contains(_pages("fields"), last_page), F.lit(False))
     unassigned = F.filter("fields", lambda field: field["pid"].isNull())
     findings = _with_fields(results).select(
         "result_path",
         "parse_status",
         "pages_processed",
         comma_list(F.array_except(before_last, "fields.page")).alias("missing_pages"),
-        (~F.array_contains(_pages("fields"), last_page) & (last_page >= 1)).eqNullSafe(True).alias("last_page_missing"),
+        lacks_last.alias("last_page_missing"),
         comma_list(_pages(unassigned)).alias("pages_without_pid"),
     )
     flagged = (F.col("missing_pages") != "") | (F.col("pages_without_pid") != "") | F.col("last_page_missing")

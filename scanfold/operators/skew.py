@@ -28,7 +28,8 @@ def lookup(
 
     If the table is small enough for Spark to broadcast, the rows stay where they are. Otherwise the rows of
     a key are salted by ``spread_by``, and the key's table row is copied to just the salts that occur. A hot
-    key so reaches every task, while a key with one row costs one copy.
+    key so reaches every task, while a key with one row costs one copy. The keys of ``rows`` are then read
+    twice, so rows that are costly to compute should be materialized first.
     """
     if fits_broadcast(table):
         return rows.join(table, list(on), how)
@@ -38,6 +39,12 @@ def lookup(
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
+def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str], spread_by: ColumnOrName) -> DataFrame:
+    """The ``rows`` whose key none of the ``others`` has: an anti join in which both sides may have hot keys."""
+    keys = others.select(*on).distinct().withColumn("_matched", F.lit(True))
+    return lookup(rows, keys, on, spread_by).where(F.col("_matched").isNull()).select(*rows.columns)
+
+
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, **aggregates: Column
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from scanfold.sources.workspace import Workspace
 
 @dataclass(frozen=True)
 class Polling:
-    """How long a run waits for results. Jobs that take longer stay in the ledger for the next run."""
+    """How long a run waits for results; by default four minutes. Slower jobs stay in the ledger for the next."""
 
     rounds: int = 6
     wait_seconds: float = 48

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions import envelopes, paths, states
-from scanfold.functions.columns import let
+from scanfold.functions.columns import let, once
 from scanfold.operators import logs
 from scanfold.operators.planning import completed_sidecars
 from scanfold.operators.results import read_envelopes
@@ -28,7 +28,8 @@ class CurrentResults:
 
     def start_from(self, result_files: DataFrame) -> None:
         """Fill the table from each document's completed sidecar with the greatest job number."""
-        self._table.replace(_newest(completed_sidecars(result_files), tie_break="result_path"))
+        newest = _newest(completed_sidecars(result_files), tie_break="result_path")
+        self._table.replace(_as_table_rows(newest.withColumn("replaced_job", F.lit(None).cast("string"))))
 
     def merge(self, entries: DataFrame, responses: DataFrame) -> DataFrame:
         """Apply the ledger's completed jobs that are newer than what is stored; repeating this adds nothing.
@@ -39,15 +40,15 @@ class CurrentResults:
         completed = endings.where(F.col("state") == states.COMPLETED)
         numbered = entries.where(F.col("job_id").rlike(rf"^{paths.JOB_NUMBER}\z"))
         finished = lookup(numbered, completed, ["job_id"], "path", "inner").withColumn("base", paths.base("path"))
-        stored = self.documents().select(*DOCUMENT, F.col("job_id").cast("bigint").alias("stored_job"))
-        is_newer = F.col("stored_job").isNull() | (F.col("job_id").cast("bigint") > F.col("stored_job"))
+        stored = self.documents().select(*DOCUMENT, F.col("job_id").alias("replaced_job"))
+        is_newer = F.col("replaced_job").isNull() | (_number("job_id") > _number("replaced_job"))
         changes = _newest(finished, tie_break="seq").join(stored, DOCUMENT, "left").where(is_newer)
-        applied = self._table.append(changes.withColumn("replaced_job", F.col("stored_job")).drop("stored_job"))
+        applied = self._table.append(_as_table_rows(changes))
         change = F.when(F.col("replaced_job").isNull(), "inserted").otherwise("updated")
         return applied.select(*DOCUMENT, change.alias("change"))
 
     def documents(self) -> DataFrame:
-        """``folder``, ``stem``, ``job_id``, the array ``extractions`` and the ``replaced_job``, if any."""
+        """``folder``, ``stem``, ``job_id``, the ``extractions`` and their counts, and the ``replaced_job``, if any."""
         return self._table.latest(DOCUMENT)
 
     def extractions(self) -> DataFrame:
@@ -60,25 +61,33 @@ class CurrentResults:
 
 
 def _newest(candidates: DataFrame, tie_break: str) -> DataFrame:
-    """Table rows for the best of each ``base`` among rows with a numeric ``job_id`` and a ``body``."""
-
-    def describe(record: Column, position: Column) -> Column:
-        return let(
-            envelopes.extraction(record), lambda fields: fields.withField("pos", position).withField("record", record)
-        )
-
-    newest = F.max_by(F.struct("job_id", "records"), F.struct(F.col("job_id").cast("bigint"), tie_break))
+    """Per document, ``job_id`` and ``records`` of the best among rows with ``base``, ``job_id`` and ``body``."""
+    newest = F.max_by(F.struct("job_id", "records"), F.struct(_number("job_id"), tie_break))
     return (
         read_envelopes(candidates)
-        .select("base", "job_id", tie_break, "envelope.records")
+        .withColumns({"folder": paths.folder("base"), "stem": paths.name("base")})
+        .select(*DOCUMENT, "job_id", tie_break, "envelope.records")
         .where(F.col("records").isNotNull())
-        .groupBy("base")
+        .groupBy(*DOCUMENT)
         .agg(newest.alias("newest"))
-        .select(
-            paths.folder("base").alias("folder"),
-            paths.name("base").alias("stem"),
-            "newest.job_id",
-            F.transform("newest.records", describe).alias("extractions"),
-            F.lit(None).cast("bigint").alias("replaced_job"),
-        )
+        .select(*DOCUMENT, "newest.*")
     )
+
+
+def _as_table_rows(chosen: DataFrame) -> DataFrame:
+    def describe(record: Column, position: Column) -> Column:
+        fields = envelopes.extraction(record)
+        return let(fields, lambda parsed: parsed.withField("pos", position).withField("record", record))
+
+    return chosen.withColumn("extractions", once(F.transform("records", describe))).select(
+        *DOCUMENT,
+        "job_id",
+        "extractions",
+        F.size("extractions").cast("bigint").alias("n_extractions"),
+        F.size(F.array_distinct(F.array_compact("extractions.pid"))).cast("bigint").alias("n_encounters"),
+        "replaced_job",
+    )
+
+
+def _number(job_id: str) -> Column:
+    return F.col(job_id).try_cast("bigint")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.functions.requests import DEFAULT_MODEL, request_key
 from scanfold.operators import documents
+from scanfold.plans.instalments import in_instalments
 from scanfold.session import materialize
 from scanfold.sources.corpus import Corpus
 from scanfold.sources.versioned import VersionedTable
@@ -49,21 +50,25 @@ def apply_extractor(
     model: str = DEFAULT_MODEL,
     threshold: float = DEFAULT_THRESHOLD,
     retry_errors: bool = False,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Call ``extractor`` on every document and append what it says to ``responses``.
 
     Returns ``path``, ``request_key``, ``status``, ``response`` and ``error`` for all of them. An exception
     becomes an error row. A call whose row is stored isn't made again, unless it failed and ``retry_errors``.
+    Give a slow extractor a ``batch_size``, so that its answers are stored along the way.
     """
     key = request_key("path", F.sha2("content", 256), model, threshold)
     requests = corpus.scan(documents.is_document(types)).withColumn("request_key", key)
-    if not responses.exists():
+    if not responses.exists() and not batch_size:
         return responses.append(_call(requests, extractor, model, threshold))
 
-    wanted = materialize(requests.drop("content"))
-    settled = responses.read().where(F.col("status") == "ok") if retry_errors else responses.read()
-    unanswered = materialize(wanted.join(settled, "request_key", "left_anti").select("path"))
-    responses.append(_call(corpus.load(unanswered).withColumn("request_key", key), extractor, model, threshold))
+    unanswered = wanted = materialize(requests.drop("content"))
+    if responses.exists():
+        settled = responses.read().where(F.col("status") == "ok") if retry_errors else responses.read()
+        unanswered = materialize(wanted.join(settled, "request_key", "left_anti"))
+    for part in in_instalments(unanswered.select("path"), batch_size):
+        responses.append(_call(corpus.load(part).withColumn("request_key", key), extractor, model, threshold))
     answered = responses.latest(["request_key"])
     return answered.join(wanted, "request_key", "left_semi").select(*answered.columns)
 

@@ -1,0 +1,19 @@
+"""Cutting slow work with outside effects into parts, so that a crash repeats only the part that it hit."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def in_instalments(work: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """All rows of a stored work list, in parts of about ``size`` paths; in one part if ``size`` is None."""
+    n_parts = math.ceil(work.count() / size) if size else 1
+    if n_parts <= 1:
+        yield work
+        return
+    for part in range(n_parts):
+        yield work.where(F.pmod(F.xxhash64("path"), F.lit(n_parts)) == part)

@@ -15,11 +15,13 @@ from scanfold.functions.requests import RequestSettings, request_json
 from scanfold.operators import documents, logs, planning
 from scanfold.plans import recovery
 from scanfold.plans.collect import POLL_ONCE, Polling, collect_results
+from scanfold.plans.instalments import in_instalments
 from scanfold.service import ExtractionService
 from scanfold.sources.corpus import Corpus, Listing
 from scanfold.sources.workspace import Workspace
 
 MODES = ("submit", "collect", "both")
+RECEIPTS_TABLE = "submit_receipts"
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,8 @@ class IntakeOptions:
     """Which documents a run takes and how.
 
     ``rule`` says when a document counts as completed (see ``planning``). ``reprocess`` skips no document at
-    all; ``resend_pending`` skips only the completed ones.
+    all; ``resend_pending`` skips only the completed ones. Receipts are stored after every ``batch_size``
+    documents, which is about as many as a crash can cause to be sent twice.
     """
 
     request: RequestSettings
@@ -37,6 +40,7 @@ class IntakeOptions:
     rule: str = "exact"
     reprocess: bool = False
     resend_pending: bool = False
+    batch_size: int | None = 1_000
     polling: Polling = Polling()
 
 
@@ -91,8 +95,9 @@ def run_intake(
         listing = corpus.listing(options.folder)
         by_type = workspace.table("files_by_type").replace(documents.count_by_type(listing.scan_files, options.types))
         plan = workspace.table("intake_plan").replace(plan_intake(listing, workspace, options))
-        work = plan.where(F.col("action") == "submit")
-        receipts = submit_batch(work, corpus, service, workspace, options.request)
+        parts = in_instalments(plan.where(F.col("action") == "submit"), options.batch_size)
+        batches = [submit_batch(part, corpus, service, workspace, options.request) for part in parts]
+        receipts = workspace.table(RECEIPTS_TABLE).read_batches(*batches)
     if mode != "submit":
         polls = collect_results(workspace, service, corpus.tree, options.polling)
     return IntakeReport(workspace.ledger.entries(), by_type, plan, receipts, polls)
@@ -117,11 +122,12 @@ def submit_batch(
     workspace: Workspace,
     settings: RequestSettings,
     batch: str | None = None,
-) -> DataFrame:
+) -> str:
     """Load and send the documents at ``work.path``, store their receipts and track the accepted jobs.
 
     The receipts have the columns of the ``submit_receipts`` log, key hidden, and also each document's
-    fingerprint, request, ``job_id`` and ``outcome``. A replayed ``batch`` sends and appends nothing.
+    fingerprint, request, ``job_id`` and ``outcome``. Returns the name of the batch; replaying it sends and
+    appends nothing.
     """
     upload = documents.upload_columns()
     upload["payload_bytes"] = F.octet_length(upload["payload_b64"])
@@ -135,15 +141,16 @@ def submit_batch(
             "reply": hide_api_key("reply"),
         }
     )
-    stored = workspace.table("submit_receipts").append(receipts, batch or uuid.uuid4().hex)
+    batch = batch or uuid.uuid4().hex
+    workspace.table(RECEIPTS_TABLE).append(receipts, batch)
     _track_receipts(workspace)
-    return stored
+    return batch
 
 
 def _track_receipts(workspace: Workspace) -> None:
     """Add to the ledger every stored batch of receipts that it lacks, such as one that a crash cut off."""
-    receipts, ledger = workspace.table("submit_receipts"), workspace.ledger
+    receipts, ledger = workspace.table(RECEIPTS_TABLE), workspace.ledger
     tracked = set(ledger.batches())
     for batch in receipts.batches():
         if batch not in tracked:
-            ledger.append(receipts.read_batch(batch).where(F.col("outcome") == states.ACCEPTED), batch)
+            ledger.append(receipts.read_batches(batch).where(F.col("outcome") == states.ACCEPTED), batch)

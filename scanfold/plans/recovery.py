@@ -41,12 +41,7 @@ def resume_after_stop(workspace: Workspace, receipts: DataFrame, result_files: D
     workspace.table(_QUARANTINE).replace(checked.where(~whole).drop("whole"))
     stateless_name = F.regexp_replace("path", _STATE_SUFFIX, "").alias("name")
     by_job = checked.groupBy(stateless_name).agg(F.bool_or(whole).alias("whole"))
-    status = (
-        F.when(whole, "stored")
-        .when(~whole, "damaged")
-        .when(F.col("in_ledger"), "waiting")
-        .otherwise("lost")
-    )
+    status = F.when(whole, "stored").when(~whole, "damaged").when(F.col("in_ledger"), "waiting").otherwise("lost")
     jobs = materialize(
         logs.known_jobs(workspace.ledger.entries(), receipts)
         .withColumn("name", F.concat(paths.base("path"), F.lit("_"), "job_id"))

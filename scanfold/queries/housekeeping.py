@@ -37,14 +37,8 @@ def merge_current_results(spark: SparkSession, data_dir: str) -> DataFrame:
     current = CurrentResults(Workspace.in_scratch(spark, "merge").table("current_results"))
     current.start_from(read_table(spark, data_dir, "result_files"))
     changes = current.merge(read_entries(spark, data_dir), read_table(spark, data_dir, "poll_responses"))
-    merged = current.documents().join(changes, DOCUMENT, "left")
-    return merged.select(
-        *DOCUMENT,
-        F.coalesce("change", F.lit("kept")).alias("change"),
-        "job_id",
-        F.size("extractions").cast("bigint").alias("n_extractions"),
-        F.size(F.array_distinct(F.array_compact("extractions.pid"))).cast("bigint").alias("n_encounters"),
-    )
+    merged = current.documents().join(changes, DOCUMENT, "left").fillna("kept", ["change"])
+    return merged.select(*DOCUMENT, "change", "job_id", "n_extractions", "n_encounters")
 
 
 MERGE_CURRENT_RESULTS_SQL = f"""

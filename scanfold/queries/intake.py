@@ -20,8 +20,8 @@ from scanfold.sources.ledger import ledger_line
 from scanfold.sources.tables import read_tables
 from scanfold.sources.workspace import Workspace
 
-# The logs already hold every job's final answer, so one poll is enough.
-OPTIONS = intake.IntakeOptions(SETTINGS, polling=collect.POLL_ONCE)
+# The logs hold every job's final answer and cost nothing to ask again, so one batch and one poll are enough.
+OPTIONS = intake.IntakeOptions(SETTINGS, batch_size=None, polling=collect.POLL_ONCE)
 
 
 def intake_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,9 @@ class VersionedTable:
         """The rows as of now. Later writes don't change the returned DataFrame."""
         return self._scan(self._live())
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were appended under that name."""
-        return self._scan([commit for commit in self._commits() if commit.batch == batch])
+    def read_batches(self, *batches: str) -> DataFrame:
+        """The rows that were appended under these names."""
+        return self._scan([commit for commit in self._commits() if commit.batch in batches])
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """Read appends as upserts: for each key, the row of the last write that has one.
@@ -83,7 +83,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add ``rows`` and return them as stored. A named batch is added once, however often it is replayed."""
-        return self.read_batch(batch) if batch in self.batches() else self._commit(rows, "append", batch)
+        return self.read_batches(batch) if batch in self.batches() else self._commit(rows, "append", batch)
 
     def compact(self, keys: Sequence[str] = ()) -> None:
         """Fold all appends into one write; by ``keys`` if they are upserts."""

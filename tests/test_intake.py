@@ -120,6 +120,17 @@ def test_a_crash_before_the_ledger_is_written_loses_no_job(run, root, http, monk
     assert http.submitted() == ["1.pdf"]
 
 
+def test_a_crash_between_batches_sends_no_document_twice(run, root, http, monkeypatch):
+    names = [f"{number}.pdf" for number in range(1, 9)]
+    submit = HttpService.submit
+    lay_out(root, dict.fromkeys(names, "x"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HttpService, "submit", lambda *arguments: crash() if http.submitted() else submit(*arguments))
+        run("submit", batch_size=4)
+    assert 0 < len(http.submitted()) < len(names)
+    assert len(tuples(run("submit", batch_size=2).pending)) == len(names) and http.submitted() == names
+
+
 def test_a_job_is_retired_only_after_its_result_is_stored(run, root, workspace, monkeypatch):
     adopt(workspace, "1 /a.pdf", "2 /../b.pdf")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -45,7 +45,7 @@ def test_stored_extractor_calls_are_not_repeated(corpus, root, workspace, tmp_pa
     lay_out(root, {"/a.pdf": "xx"})
     assert run() == ([("/a.pdf", "ok", "50"), failure], "aab")
     assert run(retry_errors=True) == ([("/a.pdf", "ok", "50"), failure], "aabb")
-    assert run(threshold=0.5)[1] == "aaabbb"
+    assert run(threshold=0.5, batch_size=1)[1] == "aaabbb"
 
 
 def test_the_format_detector_answers_for_every_document(spark, data_dir):
