@@ -18,10 +18,12 @@ _STATE_SUFFIX = r"\.(completed|error)\.json\z"
 def reconcile_ledger(ledger: Ledger, receipts: DataFrame, responses: DataFrame) -> DataFrame:
     """Make the ledger its old entries plus the accepted jobs, minus the jobs that have ended.
 
-    Both changes are one write, and replaying the same logs changes nothing. Returns the new entries, each
-    with its ``origin``: ``ledger`` or ``receipt``.
+    The accepted jobs are appended first, so a stop in between loses none of them, and replaying the same
+    logs ends in the same ledger. Returns its entries, each with its ``origin``: ``ledger`` or ``receipt``.
     """
-    pending = materialize(logs.unfinished_jobs(logs.known_jobs(ledger.entries(), receipts), responses))
+    known = materialize(logs.known_jobs(ledger.entries(), receipts))
+    ledger.append(known.where(~F.col("in_ledger")))
+    pending = materialize(logs.unfinished_jobs(known, responses))
     ledger.replace(pending)
     return pending.select("job_id", "path", F.when(F.col("in_ledger"), "ledger").otherwise("receipt").alias("origin"))
 

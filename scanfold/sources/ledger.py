@@ -78,8 +78,8 @@ class Ledger:
         """Take over the lines of another ledger as they are. A repeated ``batch`` adds nothing."""
         self._table.append(lines.select("line"), batch)
 
-    def append(self, entries: DataFrame, batch: str) -> None:
-        """Track more jobs. A replayed ``batch`` adds nothing, even after its jobs have been retired."""
+    def append(self, entries: DataFrame, batch: str = "") -> None:
+        """Track more jobs. A named ``batch`` is added only once, even after its jobs have been retired."""
         self._table.append(entries.select(ledger_line().alias("line")), batch)
 
     def replace(self, entries: DataFrame) -> None:

@@ -38,7 +38,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
