@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -31,6 +32,8 @@ API_KEY_VARIABLE = "SCANFOLD_API_KEY"
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a document couldn't be sent or a file couldn't be written."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("scanfold").setLevel(logging.DEBUG if arguments.verbose else logging.INFO)
     with temporary_stages():
         failures = arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
         if failures is None or failures.isEmpty():
@@ -144,6 +147,7 @@ def _parser() -> ArgumentParser:
             name, help=run.__doc__, description=run.__doc__, formatter_class=RawDescriptionHelpFormatter
         )
         command.set_defaults(run=run)
+        command.add_argument("--verbose", action="store_true", help="log every table that is written")
         for add_options in option_groups:
             add_options(command)
 

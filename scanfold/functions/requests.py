@@ -51,11 +51,5 @@ def request_json(settings: RequestSettings, data_key: ColumnOrName) -> Column:
     return F.to_json(_struct({"name": F.lit(settings.job_name), "request": request}), {"ignoreNullFields": "false"})
 
 
-def request_key(path: ColumnOrName, digest: ColumnOrName, model: str, threshold: float) -> Column:
-    """A text by which a repeated call can be recognised: same path, same content, same settings."""
-    parts = F.array(path, digest, F.lit(model), F.lit(repr(float(threshold))))
-    return F.sha2(F.to_json(parts), 256)
-
-
 def _struct(members: dict[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in members.items()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from scanfold.service import ExtractionService
 from scanfold.sources.tree import FileTree
 from scanfold.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Polling:
@@ -63,6 +66,7 @@ def poll_ledger(
         polls.append(delivered.select(F.lit(round_no).alias("round_no"), "*"))
         if round_no == polling.rounds or ledger.lines().isEmpty():
             break
+        log.info("jobs are pending after poll %d of %d; waiting %g s", round_no, polling.rounds, polling.wait_seconds)
         time.sleep(polling.wait_seconds)
     return functools.reduce(DataFrame.unionByName, polls)
 

@@ -6,11 +6,11 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
-from scanfold.functions.requests import DEFAULT_MODEL, request_key
+from scanfold.functions.requests import DEFAULT_MODEL
 from scanfold.operators import documents
 from scanfold.plans.instalments import in_instalments
 from scanfold.session import materialize
@@ -58,7 +58,7 @@ def apply_extractor(
     becomes an error row. A call whose row is stored isn't made again, unless it failed and ``retry_errors``.
     Give a slow extractor a ``batch_size``, so that its answers are stored along the way.
     """
-    key = request_key("path", F.sha2("content", 256), model, threshold)
+    key = _request_key(model, threshold)
     requests = corpus.scan(documents.is_document(types)).withColumn("request_key", key)
     if not responses.exists() and not batch_size:
         return responses.append(_call(requests, extractor, model, threshold))
@@ -73,6 +73,12 @@ def apply_extractor(
     return answered.join(wanted, "request_key", "left_semi").select(*answered.columns)
 
 
+def _request_key(model: str, threshold: float) -> Column:
+    """A text by which a repeated call can be recognised: same path, same content, same settings."""
+    parts = F.array("path", F.sha2("content", 256), F.lit(model), F.lit(repr(float(threshold))))
+    return F.sha2(F.to_json(parts), 256)
+
+
 def _call(requests: DataFrame, extractor: Extractor, model: str, threshold: float) -> DataFrame:
     def attempt(path: str, content: bytes, key: str) -> tuple[str, str | None, str | None]:
         try:

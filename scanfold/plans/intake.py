@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from scanfold.service import ExtractionService
 from scanfold.sources.corpus import Corpus, Listing
 from scanfold.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 MODES = ("submit", "collect", "both")
 RECEIPTS_TABLE = "submit_receipts"
 
@@ -154,3 +157,4 @@ def _track_receipts(workspace: Workspace) -> None:
     for batch in receipts.batches():
         if batch not in tracked:
             ledger.append(receipts.read_batches(batch).where(F.col("outcome") == states.ACCEPTED), batch)
+            log.info("the accepted jobs of batch %s are in the ledger", batch)

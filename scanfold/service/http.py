@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scanfold.functions.credentials import shorten_api_key
-from scanfold.functions.requests import RequestSettings, request_json, request_key
+from scanfold.functions.requests import RequestSettings, request_json
 from scanfold.operators import logs
 from scanfold.service import RECEIPT_COLUMNS
 from scanfold.session import materialize
@@ -103,8 +103,9 @@ class Endpoint:
 class HttpService:
     """An ``ExtractionService`` over HTTP. A call that fails gives a row, never a failed task.
 
-    A task that is lost repeats its calls, so each submission carries an ``Idempotency-Key``. ``store``
-    keeps each poll's responses, key masked, in the shape of the ``poll_responses`` log.
+    A task that is lost repeats its calls, so each submission carries an ``Idempotency-Key``. It is the same
+    for such repeats but not across batches, where sending a document again is deliberate. ``store`` keeps
+    each poll's responses, key masked, in the shape of the ``poll_responses`` log.
     """
 
     def __init__(self, endpoint: Endpoint, store: Callable[[DataFrame], DataFrame] = materialize) -> None:
@@ -115,22 +116,21 @@ class HttpService:
         requests = uploads.withColumns(
             {
                 "request_json": request_json(settings, F.lit(None).cast("string")),
-                "request_key": request_key("path", "md5", settings.model, settings.threshold),
+                "idempotency_key": F.sha2(F.concat(F.lit(uuid.uuid4().hex), "path"), 256),
             }
         )
         receipt = StructType.fromDDL(SCHEMAS["submit_receipts"])
         schema = StructType([*uploads.drop("payload_b64").schema, *(receipt[name] for name in RECEIPT_COLUMNS)])
-        # Merging partitions bounds the connections without shuffling the payloads.
-        return self._call_for_each(requests.coalesce(self._endpoint.connections), _Connection.submit, schema)
+        return self._call_for_each(requests, "path", _Connection.submit, schema)
 
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:
-        spread = jobs.repartition(self._endpoint.connections, "job_id")
-        responses = self._call_for_each(spread, _Connection.poll, StructType.fromDDL(SCHEMAS["poll_responses"]))
+        schema = StructType.fromDDL(SCHEMAS["poll_responses"])
+        responses = self._call_for_each(jobs, "job_id", _Connection.poll, schema)
         stored = self._store(responses.withColumn("body", shorten_api_key("body")))
         return logs.with_state(stored).select("job_id", "seq", "state", "body")
 
     def _call_for_each(
-        self, rows: DataFrame, call: Callable[[_Connection, dict], dict], schema: StructType
+        self, rows: DataFrame, key: str, call: Callable[[_Connection, dict], dict], schema: StructType
     ) -> DataFrame:
         endpoint, arrow_schema = self._endpoint, to_arrow_schema(schema)
 
@@ -140,7 +140,8 @@ class HttpService:
                 for row in batch.to_pylist():
                     yield pa.RecordBatch.from_pylist([row | call(connection, row)], arrow_schema)
 
-        return rows.mapInArrow(run, schema)
+        # Given the bare key, Spark could reuse an earlier shuffle by it and then merge its partitions.
+        return rows.repartition(endpoint.connections, F.xxhash64(key)).mapInArrow(run, schema)
 
 
 class _Connection:
@@ -171,7 +172,7 @@ class _Connection:
             return receipt
         request = json.loads(document["request_json"])
         request["request"]["document"]["dataKey"] = key
-        headers = {"Content-Type": "application/json", "Idempotency-Key": document["request_key"]}
+        headers = {"Content-Type": "application/json", "Idempotency-Key": document["idempotency_key"]}
         reply = self._call("POST", "tasks/", timeouts.submit, headers, json.dumps(request).encode())
         return receipt | {"submit_status": reply.status, "reply": reply.text}
 

@@ -13,6 +13,7 @@ A table has one writer at a time. Nothing is ever deleted; ``obsolete`` names wh
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from scanfold.sources import storage
 
+log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     number: int
@@ -100,6 +103,7 @@ class VersionedTable:
         rows.write.format(self.format).partitionBy(*partition_by).save(self._folder(commit.number))
         system, path = storage.locate(self.location)
         storage.write_file(system, f"{path}/{commit.marker}", rows.schema.json().encode())
+        log.debug("committed %s in %s", commit.marker, self.location)
         return self._scan([commit])
 
     def _scan(self, commits: list[_Commit], numbered: bool = False) -> DataFrame:

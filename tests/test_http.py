@@ -68,7 +68,8 @@ def test_a_failed_step_stops_only_its_document(spark, tmp_path):
 def test_all_connections_together_keep_to_the_rate(spark, tmp_path):
     http = ScriptedHttp(tmp_path / "calls")
     jobs = spark.createDataFrame([(str(number),) for number in range(1, 21)], "job_id string")
-    answers = HttpService(http.endpoint(connections=4, calls_per_second=20)).poll(jobs, 1)
+    answers = HttpService(http.endpoint(connections=4, calls_per_second=20)).poll(jobs.distinct(), 1)
+    assert len(answers.inputFiles()) == 4
     assert all(state == "completed" and MADE_UP_KEY not in body for state, body in tuples(answers, "state", "body"))
     assert len(set(tuples(answers, "seq"))) == 20
     times = [call["time"] for call in http.calls()]
