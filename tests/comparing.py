@@ -6,6 +6,7 @@ import contextlib
 import io
 import json
 import math
+import threading
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 
 from scanfold.sources.tables import SCHEMAS
 
+_STDOUT = threading.Lock()
+
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -54,7 +57,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT, contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 

@@ -14,19 +14,12 @@ from scanfold.sources.corpus import FolderCorpus
 from scanfold.sources.tree import FileTree
 from scanfold.sources.workspace import Workspace
 from tests.odd_tables import write_odd_tables
+from tests.settings import AS_AT_SCALE, changed_settings
 
 cloudpickle.register_pickle_by_value(tests)
 hypothesis.settings.register_profile("no deadline", deadline=None, database=None)
 hypothesis.settings.load_profile("no deadline")
 
-# Makes a handful of rows take the paths that huge tables take: nothing is broadcast, no partitions are
-# merged. The time zone is far from UTC and off the full hour, which must change no result.
-AS_AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.session.timeZone": "Pacific/Chatham",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -45,12 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_at_scale(spark):
-    before = {name: spark.conf.get(name) for name in AS_AT_SCALE}
-    for name, value in AS_AT_SCALE.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with changed_settings(spark, AS_AT_SCALE):
+        yield
 
 
 @pytest.fixture(scope="session")

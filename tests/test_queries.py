@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +12,7 @@ from scanfold.operators import results
 from scanfold.queries.catalog import all_queries
 from scanfold.sources.tables import read_table
 from tests.comparing import assert_matches_sql, physical_plan
+from tests.settings import AS_AT_SCALE, changed_settings
 
 QUERIES = all_queries()
 SPECIFICATIONS = {
@@ -20,14 +22,27 @@ SPECIFICATIONS = {
 }
 
 
-@pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_query_matches_its_specification(spark, data_dir, name):
+def compare(spark, data_dir: str, name: str) -> None:
     rows = QUERIES[name](spark, data_dir)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(rows))
     assert_matches_sql(rows, data_dir, SPECIFICATIONS[name])
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def comparisons(request, spark):
+    """Compare the selected queries side by side, since one small query at a time leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with changed_settings(spark, AS_AT_SCALE if request.param == "odd" else {}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", SPECIFICATIONS)
+def test_query_matches_its_specification(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     ["plan_work", "skip_completed", "folder_progress", "orphan_artifacts", "stale_results", "match_results_to_pdfs"],

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from scanfold.sources.tables import stream_table
+from scanfold.operators import logs
+from scanfold.sources.tables import read_tables, stream_table
 from scanfold.sources.versioned import VersionedTable
 from scanfold.streaming import documents, jobs, results, sinks, traffic
 from tests.builders import at, envelope, field, lay_out, receipt, response, table
@@ -70,6 +74,24 @@ def test_a_job_is_emitted_once_whichever_log_is_ahead(arrive, arrive_and_crash,
     ]
 
 
+def test_many_small_batches_agree_with_the_batch_operators(spark, odd_dir, workspace, tmp_path):
+    streams = []
+    for name, rows_per_file in [("submit_receipts", 60), ("poll_responses", 170)]:
+        log = pq.read_table(f"{odd_dir}/{name}.parquet")
+        (tmp_path / name).mkdir()
+        for start in range(0, len(log), rows_per_file):
+            part = tmp_path / name / f"{start}.parquet"
+            pq.write_table(log.sort_by(log.column_names[0]).slice(start, rows_per_file), part)
+            os.utime(part, (start, start))
+        streams.append(stream_table(spark, str(tmp_path / name), name, files_per_batch=1))
+    jobs.track_jobs(*streams, workspace).awaitTermination()
+    receipts, responses = read_tables(spark, odd_dir, "submit_receipts", "poll_responses")
+    streamed = jobs.finished_jobs(workspace)
+    at_once = logs.accepted_jobs(receipts, "path").join(logs.deciding_responses(responses), "job_id")
+    assert tuples(streamed) == tuples(at_once, *streamed.columns)
+    assert len(workspace.table("finished_jobs").batches()) > 4
+
+
 def test_a_timely_answer_that_arrives_late_withdraws_its_alert(arrive, workspace):
     receipts = [receipt(1, "/a.pdf", 1), receipt(2, "/b.pdf", 2), receipt(3, "/c.pdf", 3, seconds=1000)]
     arrive(jobs.watch_deadlines, submit_receipts=receipts, poll_responses=[response(1, 1, seconds=900)])
