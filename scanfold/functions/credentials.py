@@ -18,12 +18,14 @@ from pyspark.sql.types import StringType
 
 from scanfold.functions.columns import ColumnOrName
 
+# What a fully masked key reads as, and how many characters a shortened one keeps.
 HIDDEN = "hidden"
 VISIBLE_PREFIX = 15
 
-_BEFORE_MEMBERS = re.compile(r"[ \t\r\n]*\{[ \t\r\n]*")
-_BEFORE_VALUE = re.compile(r"[ \t\r\n]*:[ \t\r\n]*")
-_AFTER_VALUE = re.compile(r"[ \t\r\n]*([,}])[ \t\r\n]*")
+_SPACE = r"[ \t\r\n]*"
+_OPENING = re.compile(rf'{_SPACE}\{{{_SPACE}(?=")')
+_COLON = re.compile(rf"{_SPACE}:{_SPACE}")
+_COMMA_OR_CLOSING = re.compile(rf'{_SPACE}(,{_SPACE}(?=")|\}}{_SPACE}\Z)')
 
 
 def hide_api_key(text: ColumnOrName) -> Column:
@@ -70,20 +72,22 @@ def _masked(text: ColumnOrName, visible: int) -> Column:
 
 def _members_named(wanted: str, text: str) -> Iterator[tuple[object, int, int]]:
     """Yield value, start and end of the members so named; raise unless ``text`` is a non-empty object."""
-    decode = json.JSONDecoder(parse_constant=_reject).raw_decode
-    gap = _BEFORE_MEMBERS.match(text) or _reject(text)
-    while True:
-        name, at = decode(text, gap.end())
-        colon = (isinstance(name, str) and _BEFORE_VALUE.match(text, at)) or _reject(text)
-        value, end = decode(text, colon.end())
+    decode = json.JSONDecoder(parse_constant=_refuse).raw_decode
+    gap = _expect(_OPENING, text, 0)
+    while gap.end() < len(text):
+        name, after_name = decode(text, gap.end())
+        start = _expect(_COLON, text, after_name).end()
+        value, end = decode(text, start)
         if name == wanted:
-            yield value, colon.end(), end
-        gap = _AFTER_VALUE.match(text, end) or _reject(text)
-        if gap[1] == "}":
-            break
-    if gap.end() < len(text):
-        _reject(text)
+            yield value, start, end
+        gap = _expect(_COMMA_OR_CLOSING, text, end)
 
 
-def _reject(_: str) -> None:
-    raise ValueError("not one valid JSON object")
+def _expect(pattern: re.Pattern, text: str, at: int) -> re.Match:
+    if found := pattern.match(text, at):
+        return found
+    raise ValueError(f"unexpected text at position {at}")
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

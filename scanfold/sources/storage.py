@@ -6,6 +6,7 @@ import contextlib
 import os
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -78,10 +79,15 @@ def read_file(system: fs.FileSystem, path: str) -> bytes:
 
 
 def write_file(system: fs.FileSystem, path: str, content: bytes) -> None:
-    """Create or replace a file so that readers see either all of the old bytes or all of the new."""
+    """Create or replace a file so that readers see either all of the old bytes or all of the new.
+
+    On a mounted file system, a replaced file keeps its permissions.
+    """
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
     try:
         with system.open_output_stream(draft, compression=None) as stream:
+            if isinstance(system, fs.LocalFileSystem) and os.path.isfile(path):
+                shutil.copymode(path, draft)
             stream.write(content)
         system.move(draft, path)
     except BaseException:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import zlib
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -34,6 +35,18 @@ def envelope(job_id=7, records=(), pages=1, state="completed", key=MADE_UP_KEY,
     return json.dumps(body, ensure_ascii=False)
 
 
+def corrupted_envelopes(count: int) -> list[str]:
+    """An envelope with a few characters deliberately added, changed or cut, in ``count`` different ways."""
+    chance = random.Random(3)
+    whole = envelope(7, [field(1, value='a "b"'), field(2, pid=None, box=[1, 2])], pages=3)
+    texts = []
+    for _ in range(count):
+        start = chance.randrange(len(whole))
+        noise = chance.choice(["", *'{}[]",:x0 \\'])
+        texts.append(whole[:start] + noise + whole[start + chance.choice([0, 1, 1, 30]) :])
+    return texts
+
+
 def receipt(attempt_id: int, path: str, job_id, seconds: float = 0, **columns) -> dict:
     return {
         "attempt_id": attempt_id,

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import json
-import random
 
 from pyspark.sql import functions as F
 
 from scanfold.functions import envelopes, json_text, states
-from tests.builders import envelope, field
+from tests.builders import corrupted_envelopes
 from tests.comparing import strict_object
 
 HAND_PICKED = [
@@ -37,16 +36,6 @@ HAND_PICKED = [
 ]
 
 
-def corrupted(count: int) -> list[str]:
-    chance = random.Random(3)
-    whole = envelope(7, [field(1, value='a "b"'), field(2, pid=None, box=[1, 2])], pages=3)
-    texts = []
-    for _ in range(count):
-        at = chance.randrange(len(whole))
-        texts.append(whole[:at] + chance.choice(["", *'{}[]",:x0 \\']) + whole[at + chance.choice([0, 1, 1, 30]) :])
-    return texts
-
-
 def member(value, *names):
     for name in names:
         value = value.get(name) if isinstance(value, dict) else None
@@ -54,7 +43,7 @@ def member(value, *names):
 
 
 def test_envelopes_agree_with_a_strict_parser(spark):
-    texts = spark.createDataFrame([(text,) for text in HAND_PICKED + corrupted(4000)], "body string")
+    texts = spark.createDataFrame([(text,) for text in HAND_PICKED + corrupted_envelopes(4000)], "body string")
     read = texts.select("body", json_text.is_object("body"), envelopes.envelope("body"))
     for body, is_object, parsed in read.collect():
         expected = strict_object(body)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from scanfold.functions.credentials import mask_api_key
 from scanfold.operators.secrets import credential_audit
 from scanfold.queries.secrets import redact_credentials
-from tests.builders import at, receipt, table
+from tests.builders import at, corrupted_envelopes, receipt, table
 from tests.comparing import strict_object, table_rows, tuples
 
 JSON_VALUES = st.recursive(
@@ -50,6 +50,13 @@ def test_text_with_nothing_to_mask_stays(text):
     assert mask_api_key(text, 0) == text
 
 
+def test_a_corrupted_envelope_is_masked_only_if_it_is_still_valid():
+    for text in corrupted_envelopes(4000):
+        metadata = (strict_object(text) or {}).get("metadata")
+        has_key = isinstance(metadata, dict) and metadata.get("apiKey") is not None
+        assert (mask_api_key(text, 0) != text) == has_key, text
+
+
 def test_escaped_repeated_and_numeric_keys_are_masked():
     text = '{"metadata": {"api\\u004bey": "one", "apiKey": 1234}, "n": 1.50}'
     assert mask_api_key(text, 0) == '{"metadata": {"api\\u004bey": "hidden", "apiKey": "hidden"}, "n": 1.50}'
