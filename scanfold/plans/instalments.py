@@ -8,10 +8,15 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_PARTS = 200
+
 
 def in_instalments(work: DataFrame, size: int | None) -> Iterator[DataFrame]:
-    """All rows of a stored work list, in parts of about ``size`` paths; in one part if ``size`` is None."""
-    n_parts = math.ceil(work.count() / size) if size else 1
+    """All rows of a stored work list, in parts of about ``size`` paths; in one part if ``size`` is None.
+
+    Each part is a Spark job, so a list too long for ``MAX_PARTS`` of that size gets larger parts, not more.
+    """
+    n_parts = min(math.ceil(work.count() / size), MAX_PARTS) if size else 1
     if n_parts <= 1:
         yield work
         return

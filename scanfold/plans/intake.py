@@ -32,8 +32,8 @@ class IntakeOptions:
     """Which documents a run takes and how.
 
     ``rule`` says when a document counts as completed (see ``planning``). ``reprocess`` skips no document at
-    all; ``resend_pending`` skips only the completed ones. Receipts are stored after every ``batch_size``
-    documents, which is about as many as a crash can cause to be sent twice.
+    all; ``resend_pending`` skips only the completed ones. Documents go out in instalments of
+    ``batch_size``, and a crash can cause only the current one to be sent twice.
     """
 
     request: RequestSettings

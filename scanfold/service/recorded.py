@@ -32,6 +32,7 @@ class StepwiseService(RecordedService):
     """Answers the k-th poll of each of the ``jobs`` with its k-th logged response, up to ``rounds`` polls."""
 
     def __init__(self, receipts: DataFrame, responses: DataFrame, jobs: DataFrame, rounds: int) -> None:
+        responses = logs.narrowed_to(responses, jobs)
         # The rank filter lets each task keep only a job's first few responses before the shuffle.
         turns = (
             responses.select("job_id", "seq")
@@ -40,7 +41,7 @@ class StepwiseService(RecordedService):
             .where(F.col("turn") <= rounds)
             .join(jobs.select("job_id").distinct(), "job_id", "left_semi")
         )
-        early = logs.with_state(responses.join(turns.drop("job_id"), "seq").dropDuplicates(["seq"]))
+        early = logs.with_state(responses.dropDuplicates(["seq"]).join(turns.drop("job_id"), "seq"))
         super().__init__(receipts, materialize(early.withColumn("body", shorten_api_key("body"))))
 
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:

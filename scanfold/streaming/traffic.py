@@ -6,6 +6,9 @@ The logs repeat rows, so their ids are remembered. By default that is for ever a
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -103,7 +106,14 @@ def submission_runs(workspace: Workspace) -> DataFrame:
 
 
 def _each_once(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
-    return (rows.withWatermark(time, max_lateness) if max_lateness else rows).distinct()
+    # In a stream, Spark shuffles every copy of a row to one task before it drops any.
+    thinned = rows.mapInArrow(_drop_copies_within_batches, rows.schema)
+    return (thinned.withWatermark(time, max_lateness) if max_lateness else thinned).distinct()
+
+
+def _drop_copies_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def _health(workspace: Workspace) -> VersionedTable:

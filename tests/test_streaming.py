@@ -23,7 +23,9 @@ def arrive(spark, workspace, tmp_path):
     def run(job, **rows_by_table):
         for name, rows in rows_by_table.items():
             table(spark, name, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
-        job(*(stream_table(spark, str(tmp_path / name), name) for name in rows_by_table), workspace).awaitTermination()
+        query = job(*(stream_table(spark, str(tmp_path / name), name) for name in rows_by_table), workspace)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -140,6 +142,13 @@ def test_hourly_counts_ignore_copies(as_at_scale, arrive, workspace, max_latenes
     ]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(arrive, workspace):
+    query = arrive(traffic.count_responses, poll_responses=[response(1, 1, body=None)] * 30_000)
+    steps = query.lastProgress.stateOperators
+    reached_state = sum(step.customMetrics.get("numDroppedDuplicateRows", 0) for step in steps)
+    assert 0 < reached_state < 10 and tuples(traffic.poll_health(workspace), "n_responses") == [(1,)]
+
+
 def test_a_late_attempt_joins_two_runs(arrive, workspace):
     attempts = [receipt(1, "/a", 1), receipt(2, "/a", None, seconds=3600), receipt(3, "/a", 3, seconds=5400.001)]
     arrive(traffic.count_submissions, submit_receipts=attempts)
