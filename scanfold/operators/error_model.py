@@ -28,15 +28,12 @@ def predict_extraction_errors(
     extractions: DataFrame, results: DataFrame, reviews: DataFrame, cutoff: datetime
 ) -> DataFrame:
     """Score the extractions of results completed from ``cutoff`` on, having learned only from earlier ones."""
-    older = F.col("completed_at") < F.lit(cutoff)
-    columns = ["label", "confidence", "field_value"]
-
-    def with_model(rows: DataFrame, period: Column) -> DataFrame:
-        return archive.with_result_columns(rows, results.where(period).select("result_id", "model"), "inner")
-
-    judged = materialize(archive.with_verdicts(extractions, reviews, columns))
-    newer = archive.distinct_extractions(with_model(extractions, ~older), *columns, "model")
-    return score(train(with_model(judged, older)), newer).select(*archive.KEY, "p_wrong")
+    is_older, is_judged = F.col("is_older"), F.col("is_correct").isNotNull()
+    periods = results.select("result_id", "model", (F.col("completed_at") < F.lit(cutoff)).alias("is_older"))
+    reviewed = archive.with_verdicts(extractions, reviews, ["label", "confidence", "field_value"], "left")
+    needed = materialize(archive.with_result_columns(reviewed, periods, "inner").where(is_judged | ~is_older))
+    newer = needed.where(~is_older).drop("is_correct")
+    return score(train(needed.where(is_older)), newer).select(*archive.KEY, "p_wrong")
 
 
 def train(judged: DataFrame) -> PipelineModel | None:

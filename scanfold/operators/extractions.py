@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import stripped_or_null
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.operators import archive
-from scanfold.operators.skew import with_group_aggregates, with_running_sums
+from scanfold.operators.skew import lookup, with_group_aggregates, with_running_sums
 
 
 def filter_confidence(extractions: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -70,9 +70,31 @@ def label_variants(extractions: DataFrame) -> DataFrame:
 
 def reprocess_diff(results: DataFrame, extractions: DataFrame) -> DataFrame:
     """The best readings that were added, removed or changed between a document's last two results."""
-    # The rank filter lets Spark keep two results per document before the shuffle.
+    readings = (
+        extractions.where(F.col("page").isNotNull() & F.col("label").isNotNull())
+        .groupBy("result_id", "page", "label")
+        .agg(F.min(archive.best_first("field_value"))["field_value"].alias("value"))
+    )
+    is_new = F.col("result_id") == F.col("new_result_id")
+    old_value, new_value = (F.max(F.when(side, F.col("value"))) for side in (~is_new, is_new))
+    change = (
+        F.when(F.bool_and(is_new), "added")
+        .when(F.bool_and(~is_new), "removed")
+        .when(~old_value.eqNullSafe(new_value), "changed")
+    )
+    return (
+        lookup(readings, _last_two_results(results), ["result_id"], F.shiftright("page", 6), "inner")
+        .groupBy("document_path", "page", "label", "old_result_id", "new_result_id")
+        .agg(change.alias("change"), old_value.alias("old_value"), new_value.alias("new_value"))
+        .where(F.col("change").isNotNull())
+    )
+
+
+def _last_two_results(results: DataFrame) -> DataFrame:
+    """Both of the last two results of each document that has as many, each knowing the ids of the pair."""
+    # The rank filter lets each task keep only two results per document before the shuffle.
     newest_first = Window.partitionBy("document_path").orderBy(F.desc("completed_at"), F.desc("result_id"))
-    pairs = (
+    return (
         results.withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") <= 2)
         .groupBy("document_path")
@@ -83,25 +105,3 @@ def reprocess_diff(results: DataFrame, extractions: DataFrame) -> DataFrame:
         .where(F.col("old_result_id").isNotNull())
         .withColumn("result_id", F.explode(F.array("old_result_id", "new_result_id")))
     )
-
-    def reading(side: str) -> Column:
-        is_side = F.col("result_id") == F.col(f"{side}_result_id")
-        return F.min(F.when(is_side, archive.best_first("field_value"))).alias(side)
-
-    old, new = F.col("old"), F.col("new")
-    change = (
-        F.when(old.isNull(), "added")
-        .when(new.isNull(), "removed")
-        .when(~old["field_value"].eqNullSafe(new["field_value"]), "changed")
-    )
-    field = ["document_path", "page", "label", "old_result_id", "new_result_id"]
-    placed = extractions.where(F.col("page").isNotNull() & F.col("label").isNotNull())
-    return (
-        archive.with_result_columns(placed, pairs, "inner")
-        .groupBy(*field)
-        .agg(reading("old"), reading("new"))
-        .select(
-            *field, change.alias("change"), old["field_value"].alias("old_value"), new["field_value"].alias("new_value")
-        )
-        .where(F.col("change").isNotNull())
-    )

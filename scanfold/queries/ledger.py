@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanfold.operators import logs, monitoring, results
 from scanfold.plans import recovery
@@ -14,8 +15,8 @@ from scanfold.sources.tables import read_table
 def append_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add every accepted job to the ledger; its entries afterwards."""
     ledger = workspace_with_ledger(spark, data_dir, "append").ledger
-    accepted = logs.accepted_receipts(read_table(spark, data_dir, "submit_receipts"))
-    ledger.append(accepted.select("job_id", "path").subtract(ledger.entries()), batch="receipts")
+    known = logs.known_jobs(ledger.entries(), read_table(spark, data_dir, "submit_receipts"))
+    ledger.append(known.where(~F.col("in_ledger")))
     return ledger.entries()
 
 
