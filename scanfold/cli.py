@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.functions.requests import DEFAULT_JOB_NAME, DEFAULT_MODEL, RequestSettings
 from scanfold.operators import documents, pdfs, planning
-from scanfold.plans import embed, intake, publish, recovery, tabulate
+from scanfold.plans import embed, intake, packing, publish, recovery, tabulate
 from scanfold.plans.collect import Polling
 from scanfold.queries.catalog import all_queries
 from scanfold.service.http import Endpoint, HttpService
@@ -113,6 +113,11 @@ def _watch(spark: SparkSession, arguments: Namespace) -> None:
     stream.awaitTermination()
 
 
+def _pack(spark: SparkSession, arguments: Namespace) -> None:
+    """Copy the tree, its ledger and its logs into a folder of tables for the query command."""
+    packing.export_tables(*_places(spark, arguments), arguments.data_dir)
+
+
 def _query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a report or job on a folder of tables."""
     rows = all_queries()[arguments.name](spark, arguments.data_dir)
@@ -131,7 +136,7 @@ def _service(arguments: Namespace, workspace: Workspace) -> HttpService:
     if not api_key:
         raise SystemExit(f"Set {API_KEY_VARIABLE} to the service's API key.")
     endpoint = Endpoint(arguments.address, api_key, arguments.connections, arguments.calls_per_second)
-    return HttpService(endpoint, store=workspace.table("poll_responses").append)
+    return HttpService(endpoint, store=workspace.table(intake.RESPONSES_TABLE).append)
 
 
 def _show_counts(rows: DataFrame, *columns: str) -> None:
@@ -157,6 +162,7 @@ def _parser() -> ArgumentParser:
     add("tabulate", _tabulate, _place_options, _scope_options, _tabulate_options)
     add("embed", _embed, _place_options, _scope_options, _embed_options)
     add("watch", _watch, _place_options, _watch_options)
+    add("pack", _pack, _place_options, _pack_options)
     add("query", _query, _query_options)
     return parser
 
@@ -213,6 +219,10 @@ def _watch_options(command: ArgumentParser) -> None:
     command.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
 
 
+def _pack_options(command: ArgumentParser) -> None:
+    command.add_argument("data_dir", help="the new folder for the Parquet tables")
+
+
 def _query_options(command: ArgumentParser) -> None:
     queries = all_queries()
     command.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())

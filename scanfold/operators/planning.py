@@ -94,7 +94,7 @@ def plan_work(
 ) -> DataFrame:
     """The documents to send, with the ``reason``: ``new``, or ``retry`` after an error.
 
-    With ``reprocess``, completed and pending documents are listed too, with that word as their reason.
+    With ``reprocess``, completed and pending documents are listed too, with the reason ``reprocess``.
     """
     status = F.col("status")
     reason = F.when(status == "new", "new").when(status == "failed", "retry").otherwise("reprocess")

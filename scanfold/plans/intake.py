@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 MODES = ("submit", "collect", "both")
 RECEIPTS_TABLE = "submit_receipts"
+RESPONSES_TABLE = "poll_responses"
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Jobs that turn the archive and the tree into tables for analysis."""
+"""Validation: store the archived extractions that can be tabulated, and set the others aside."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.operators.extractions import check_extractions
-from scanfold.operators.housekeeping import pack_corpus
 from scanfold.sources.workspace import Workspace
 
 
@@ -26,8 +25,3 @@ def validate_extractions(extractions: DataFrame, results: DataFrame, workspace:
     stored = workspace.table("checked_extractions").replace(checked, partition_by=["disposition"])
     valid, quarantine = (stored.where(F.col("disposition") == part).drop("disposition") for part in Validation._fields)
     return Validation(valid.drop("reasons"), quarantine)
-
-
-def compact_corpus(documents: DataFrame, result_files: DataFrame, workspace: Workspace) -> DataFrame:
-    """Replace the table ``corpus``, in which millions of small files become rows of a few large ones."""
-    return workspace.table("corpus").replace(pack_corpus(documents, result_files))

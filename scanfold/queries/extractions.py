@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scanfold.operators import extractions
-from scanfold.plans import archive
+from scanfold.plans import validate
 from scanfold.queries import sql_terms as sql
 from scanfold.sources.tables import read_table, read_tables
 from scanfold.sources.workspace import Workspace
@@ -50,7 +50,7 @@ BEST_EXTRACTION_PER_PAGE_SQL = f"WITH {_BEST} SELECT * FROM best"
 def validate_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid extractions and quarantine the others; the quarantined ones with their reasons."""
     tables = read_tables(spark, data_dir, "past_extractions", "past_results")
-    validation = archive.validate_extractions(*tables, Workspace.in_scratch(spark, "validate"))
+    validation = validate.validate_extractions(*tables, Workspace.in_scratch(spark, "validate"))
     return validation.quarantine.select("result_id", "pos", "reasons")
 
 

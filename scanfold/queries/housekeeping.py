@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanfold.operators import housekeeping
-from scanfold.plans import archive
+from scanfold.plans import packing
 from scanfold.plans.current import DOCUMENT, CurrentResults
 from scanfold.queries import sql_terms as sql
 from scanfold.queries.inputs import read_documents, read_entries
@@ -18,7 +18,7 @@ def compact_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each document and its best sidecar into one table; the checksums of what is stored."""
     result_files = read_table(spark, data_dir, "result_files")
     workspace = Workspace.in_scratch(spark, "corpus")
-    stored = archive.compact_corpus(read_documents(spark, data_dir), result_files, workspace)
+    stored = packing.compact_corpus(read_documents(spark, data_dir), result_files, workspace)
     return stored.select("path", F.md5("content").alias("md5"), "state", "result_path", F.md5("body").alias("body_md5"))
 
 

@@ -8,6 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from scanfold import cli
+from scanfold.queries.documents import plan_work
+from scanfold.queries.ledger import pending_backlog
+from scanfold.queries.monitoring import page_usage
 from scanfold.service.http import HttpService
 from scanfold.streaming.documents import new_documents
 from scanfold.streaming.results import tabulated_files
@@ -70,6 +73,16 @@ def test_a_query_writes_its_rows(spark, sample_dir, tmp_path):
     assert pq.read_table(tmp_path / "out")["ext"].to_pylist() == ["pdf", "png", "jpg", "bmp"]
 
 
+def test_a_packed_tree_can_be_queried(spark, run, http, root, tmp_path):
+    lay_out(root, {"/1.pdf": pdf(), "/in/100.png": "x", "/in/200.jpg": "x"})
+    run("intake", *SERVICE, "--service", "records")
+    tables = str(tmp_path / "tables")
+    assert run("pack", tables) == 0
+    assert tuples(plan_work(spark, tables)) == [("/in/100.png", "retry", 1)]
+    assert tuples(pending_backlog(spark, tables), "job_id", "n_polls") == [("200", 1)]
+    assert ("total", "*", "*", 3, 1, 1, 1) in tuples(page_usage(spark, tables))
+
+
 def test_watching_a_real_tree_across_restarts(run, root, workspace):
     first = {"/a.pdf": "x", "/a_1.completed.json": envelope(records=[field(), field()]), "/b +%41é.pdf": "x"}
     for files in (first, {"/in/c.png": "x", "/d.json": "{"}):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from scanfold.plans import archive
+from scanfold.plans import packing, validate
 from scanfold.plans.current import CurrentResults
 from scanfold.plans.extract import apply_extractor
 from scanfold.queries import intake
@@ -62,7 +62,7 @@ def test_the_format_detector_answers_for_every_document(spark, data_dir):
 
 def test_each_extraction_is_either_valid_or_quarantined(spark, odd_dir, workspace):
     extractions, results = read_tables(spark, odd_dir, "past_extractions", "past_results")
-    valid, quarantine = archive.validate_extractions(extractions, results, workspace)
+    valid, quarantine = validate.validate_extractions(extractions, results, workspace)
     assert (valid.columns, quarantine.columns) == (extractions.columns, [*extractions.columns, "reasons"])
     keys = [tuples(rows, "result_id", "pos") for rows in (valid, quarantine, extractions)]
     assert all(keys) and sorted(keys[0] + keys[1]) == sorted(set(keys[2]))
@@ -71,5 +71,5 @@ def test_each_extraction_is_either_valid_or_quarantined(spark, odd_dir, workspac
 def test_packing_again_replaces_the_corpus(spark, odd_dir, workspace):
     files, result_files = read_tables(spark, odd_dir, "scan_files", "result_files")
     for _ in range(2):
-        archive.compact_corpus(files, result_files, workspace)
+        packing.compact_corpus(files, result_files, workspace)
     assert tuples(workspace.table("corpus").read(), "path", "content") == tuples(files, "path", "content")
