@@ -1,4 +1,7 @@
-"""The live client speaks the service's protocol, keeps to its rate and turns every failure into a row."""
+"""The live client speaks the service's protocol, keeps to its rate and turns every failure into a row.
+
+The address, the API key and the upload policy are made up.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams give the same tables however their rows are batched, and across stops, restarts and replays."""
+"""Streams give the same tables however their rows are batched, and across stops, restarts and replays.
+
+All rows are made up, including the broken result files.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""From JSON results to CSV files, tables and the page audit."""
+"""From JSON results to CSV files, tables and the page audit. The results, whole or cut short, are made up."""
 
 from __future__ import annotations
 
