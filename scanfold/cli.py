@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
@@ -18,7 +19,7 @@ from scanfold.plans.collect import Polling
 from scanfold.queries.catalog import all_queries
 from scanfold.service.http import Endpoint, HttpService
 from scanfold.session import build_session, temporary_stages
-from scanfold.sources.corpus import FolderCorpus, Scope, watch_results
+from scanfold.sources.corpus import FolderCorpus, Scope, arriving_results
 from scanfold.sources.ledger import read_lines, rebase_lines
 from scanfold.sources.tables import SCHEMAS
 from scanfold.sources.tree import FileTree
@@ -106,11 +107,17 @@ def _embed(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
     """Follow the tree: list its new documents, or tabulate its new results."""
     corpus, workspace = _places(spark, arguments)
-    if arguments.what == "documents":
-        stream = watch_documents(corpus.tree.watch(), corpus, workspace, interval=arguments.interval)
-    else:
-        stream = tabulate_results(watch_results(corpus.tree), workspace, arguments.interval)
-    stream.awaitTermination()
+    journal = workspace.folder(f"arrived_{arguments.what}")
+    while True:
+        with temporary_stages():
+            if arguments.what == "documents":
+                stream = watch_documents(corpus.tree.arrivals(journal, documents.is_document()), corpus, workspace)
+            else:
+                stream = tabulate_results(arriving_results(corpus.tree, journal), workspace)
+            stream.awaitTermination()
+        if arguments.every is None:
+            return
+        time.sleep(arguments.every)
 
 
 def _pack(spark: SparkSession, arguments: Namespace) -> None:
@@ -216,7 +223,7 @@ def _embed_options(command: ArgumentParser) -> None:
 
 def _watch_options(command: ArgumentParser) -> None:
     command.add_argument("what", choices=["documents", "results"])
-    command.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    command.add_argument("--every", type=float, metavar="SECONDS", help="keep running, and look again this often")
 
 
 def _pack_options(command: ArgumentParser) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import re
+import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -37,7 +38,10 @@ _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on any of them."""
     builder = SparkSession.builder.appName("scanfold").config(map=RECOMMENDED_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def task_count(rows: DataFrame) -> int:
@@ -63,7 +67,7 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     least_split = _bytes_setting(spark, "spark.sql.files.openCostInBytes")
-    if rows.isStreaming or _estimated_bytes(rows) > cores / 2 * least_split:
+    if _estimated_bytes(rows) > cores / 2 * least_split:
         return rows
     return rows.repartition(cores, key)
 
@@ -104,8 +108,14 @@ def temporary_stages() -> Iterator[None]:
             system.delete_dir(folder)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows and that Spark plans its own joins by. Runs no job."""
+    if rows.isStreaming:
+        return sys.maxsize
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -121,7 +131,7 @@ def _application_folder(spark: SparkSession) -> str:
     if named and not (in_use and urlparse(named).path.strip("./") in in_use):
         context.setCheckpointDir(named)
     elif not in_use:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="scanfold-"))
     return context.getCheckpointDir()

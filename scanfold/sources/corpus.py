@@ -131,9 +131,9 @@ def read_results(tree: FileTree, scope: Scope = TOP_FOLDER) -> DataFrame:
     return _as_results(tree.load(tree.spark.range(1, numPartitions=1).withColumns(unlisted)))
 
 
-def watch_results(tree: FileTree, folder: str = "/") -> DataFrame:
-    """Stream the JSON files that appear below ``folder``, within the limits of ``FileTree.watch``."""
-    return _as_results(tree.watch(folder, "*.json"))
+def arriving_results(tree: FileTree, journal: str) -> DataFrame:
+    """Stream the JSON files of a tree, each once; see ``FileTree.arrivals``."""
+    return _as_results(tree.arrivals(journal, _is_json()))
 
 
 def _as_results(files: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
@@ -33,7 +33,6 @@ _LISTING = "path string, is_folder boolean, modified_micros bigint, listed_size
 _LISTING_ARROW = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "modified_micros": pa.int64(), "listed_size": pa.int64()}
 )
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # Faults of one path, which a retry can't cure. Any other fault, such as a full disk, fails the task.
 _PATH_FAULTS = frozenset(
     {errno.ENOENT, errno.EACCES, errno.EPERM, errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG}
@@ -73,18 +72,17 @@ class FileTree:
         files = functools.reduce(DataFrame.unionByName, waves).where(examined)
         return files.select("path", F.timestamp_micros("modified_micros").alias("modified_at"), "listed_size")
 
-    def watch(self, folder: str = "/", pattern: str = "*") -> DataFrame:
-        """Stream the files that appear below ``folder`` and match a glob, as ``list`` rows with ``content``.
+    def arrivals(self, journal: str, wanted: Column) -> DataFrame:
+        """Note the files that are new to ``journal``, and stream all that it holds with their ``content``.
 
-        This is Spark's own file stream, so it misses empty and hidden files; ``list`` finds those.
+        The journal is a folder of ``list`` rows that meet ``wanted``; call this again to look for more.
+        Spark's own file stream would miss hidden files and keep every path of the tree in one process.
         """
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return reader.load(_join(self._uri, folder), recursiveFileLookup=True, pathGlobFilter=pattern).select(
-            F.substr("path", F.lit(len(self._uri.rstrip("/")) + 1)).alias("path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("listed_size"),
-            "content",
-        )
+        journal, found = storage.as_uri(journal), self.list().where(wanted)
+        if storage.exists(journal):
+            found = found.join(self.spark.read.schema(found.schema).parquet(journal), "path", "left_anti")
+        found.write.mode("append").parquet(journal)
+        return self.load(self.spark.readStream.schema(found.schema).parquet(journal))
 
     def load(self, rows: DataFrame, path: str = "path") -> DataFrame:
         """Add the ``content`` of the file in column ``path``; null if it is missing or can't be opened.

@@ -36,10 +36,13 @@ def tabulate_results(result_files: DataFrame, workspace: Workspace, interval: st
     )
 
     def tabulate(files: DataFrame, batch_id: int) -> None:
-        parsed = results.parse_results(files)
-        extractions(results.flatten_extractions(parsed), batch_id)
-        audit(results.with_audit_counts(parsed).select("result_path", "parse_status", *_COUNTS), batch_id)
-        quarantine(results.malformed_files(files), batch_id)
+        try:
+            parsed = results.parse_results(files.persist())
+            extractions(results.flatten_extractions(parsed), batch_id)
+            audit(results.with_audit_counts(parsed).select("result_path", "parse_status", *_COUNTS), batch_id)
+            quarantine(results.malformed_files(files), batch_id)
+        finally:
+            files.unpersist()
 
     return sinks.start(result_files, workspace, "landed_results", tabulate, interval)
 

@@ -85,8 +85,8 @@ def test_a_packed_tree_can_be_queried(spark, run, http, root, tmp_path):
 
 def test_watching_a_real_tree_across_restarts(run, root, workspace):
     first = {"/a.pdf": "x", "/a_1.completed.json": envelope(records=[field(), field()]), "/b +%41é.pdf": "x"}
-    for files in (first, {"/in/c.png": "x", "/d.json": "{"}):
+    for files in (first, {"/_in/.c.png": "", "/d.json": ""}):
         lay_out(root, files)
         assert run("watch", "documents") == run("watch", "results") == 0
-    assert tuples(new_documents(workspace), "path") == [("/b +%41é.pdf",), ("/in/c.png",)]
+    assert tuples(new_documents(workspace), "path") == [("/_in/.c.png",), ("/b +%41é.pdf",)]
     assert tuples(tabulated_files(workspace), "result_path", "n_rows") == [("/a_1.completed.json", 2), ("/d.json", 0)]
