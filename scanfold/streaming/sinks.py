@@ -31,7 +31,7 @@ def into(table: VersionedTable, keys: Sequence[str] = ()) -> Callable[[DataFrame
     """A writer that adds each micro-batch once, even if replayed, and returns it as stored.
 
     With ``keys`` the rows are upserts, to be read with ``table.latest``. A batch costs only its own rows;
-    now and then the table is compacted, so that reading it stays cheap as well.
+    now and then the replaced rows are compacted away, so that reading stays cheap as well.
     """
 
     def write(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -40,7 +40,7 @@ def into(table: VersionedTable, keys: Sequence[str] = ()) -> Callable[[DataFrame
             # The rows are stored already, but the stream's state only advances if they are computed.
             rows.write.format("noop").mode("append").save()
         stored = table.append(rows, batch)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
+        if keys and (batch_id + 1) % COMPACT_EVERY == 0:
             table.compact(keys)
         return stored
 
