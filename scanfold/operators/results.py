@@ -13,6 +13,11 @@ from scanfold.functions.columns import ColumnOrName, column, comma_list, once
 from scanfold.operators.skew import lookup
 from scanfold.session import on_all_cores
 
+AUDIT_COUNTS = ("n_encounters", "n_without_pid", "n_missing_pages")
+
+# Only a garbled page count leaves a longer gap. It is written as "first-last", as its list would fill the memory.
+_LONGEST_LISTED_GAP = 5_000_000
+
 
 def read_envelopes(rows: DataFrame) -> DataFrame:
     """Add ``envelope``, the parsed ``body``, and its ``parse_status``."""
@@ -62,41 +67,27 @@ def audit_pages(results: DataFrame) -> DataFrame:
     """Per result, the pages that produced nothing and those with a field that belongs to no encounter.
 
     The last page is reported by itself, since a blank back or closing sheet is common. A file without a
-    ``RESULT`` array can't be audited; it keeps its row, with its ``parse_status`` and null lists.
+    ``RESULT`` array can't be audited; it keeps its row, with its ``parse_status``, null lists and zero counts.
     """
-    last_page = F.col("pages_processed")
-    before_last = F.when(last_page > 1, F.sequence(F.lit(1), last_page - 1)).otherwise(F.array())
-    lacks_last = F.coalesce((last_page >= 1) & ~F.array_contains(_pages("fields"), last_page), F.lit(False))
+    last_page = F.greatest("pages_processed", F.lit(0))
+    covered = F.sort_array(F.filter(_pages("fields"), lambda page: (page >= 1) & (page < last_page)))
+    lacks_last = (last_page >= 1) & ~F.array_contains(_pages("fields"), last_page)
     unassigned = F.filter("fields", lambda field: field["pid"].isNull())
-    findings = _with_fields(results).select(
+    findings = results.withColumn("fields", once(F.transform("records", envelopes.extraction))).select(
         "result_path",
         "parse_status",
         "pages_processed",
-        comma_list(F.array_except(before_last, "fields.page")).alias("missing_pages"),
-        lacks_last.alias("last_page_missing"),
+        _pages_between(covered, last_page).alias("missing_pages"),
+        F.coalesce(lacks_last, F.lit(False)).alias("last_page_missing"),
         comma_list(_pages(unassigned)).alias("pages_without_pid"),
+        _count(F.array_distinct(F.array_compact("fields.pid"))).alias("n_encounters"),
+        _count(unassigned).alias("n_without_pid"),
+        F.greatest(last_page - 1 - F.array_size(covered), F.lit(0)).cast("bigint").alias("n_missing_pages"),
     )
     flagged = (F.col("missing_pages") != "") | (F.col("pages_without_pid") != "") | F.col("last_page_missing")
     return findings.withColumn("flagged", flagged)
 
 
-def with_audit_counts(results: DataFrame) -> DataFrame:
-    """Add ``n_encounters``, ``n_without_pid`` and ``n_missing_pages``, which leaves out the last page."""
-    before_last = F.greatest(F.col("pages_processed").cast("bigint") - 1, F.lit(0))
-    covered = F.array_size(F.filter(_pages("fields"), lambda page: page.between(1, before_last)))
-    return (
-        _with_fields(results)
-        .withColumns(
-            {
-                "n_encounters": _count(F.array_distinct(F.array_compact("fields.pid"))),
-                "n_without_pid": _count(F.filter("fields.pid", lambda pid: pid.isNull())),
-                "n_missing_pages": F.coalesce(before_last - covered, F.lit(0)),
-            }
-        )
-        .drop("fields")
-    )
-
-
 def csv_files(results: DataFrame, split_on_pid: bool = False) -> DataFrame:
     """The CSV file of each result and, with ``split_on_pid``, one more for each of its encounters.
 
@@ -172,8 +163,16 @@ def match_results_to_pdfs(result_files: DataFrame, scan_files: DataFrame) -> Dat
     )
 
 
-def _with_fields(results: DataFrame) -> DataFrame:
-    return results.withColumn("fields", once(F.transform("records", envelopes.extraction)))
+def _pages_between(covered: Column, last_page: Column) -> Column:
+    """List the pages before the last that the ascending ``covered`` pages leave out."""
+
+    def gap(below: Column, above: Column) -> Column:
+        as_range = F.concat_ws("-", below + 1, above - 1)
+        as_list = comma_list(F.sequence(below + 1, above - 1))
+        return F.when(above - below > _LONGEST_LISTED_GAP, as_range).when(above - below > 1, as_list)
+
+    gaps = F.zip_with(F.concat(F.array(F.lit(0)), covered), F.concat(covered, F.array(last_page)), gap)
+    return F.array_join(gaps, ",")
 
 
 def _pages(fields: ColumnOrName) -> Column:

@@ -75,13 +75,12 @@ def _tabulate(completed: DataFrame, corpus: Corpus, workspace: Workspace) -> Dat
     parsed = results.parse_results(completed.select(F.col("result_path").alias("path"), "body"))
     files = corpus.tree.write(results.csv_files(parsed, split_on_pid=True), "csv_path")
     audit = workspace.table("published_audit").append(results.audit_pages(parsed).distinct())
-    n_missing = F.coalesce(F.regexp_count("missing_pages", F.lit("[0-9]+")), F.lit(0)).cast("bigint")
     counts = files.groupBy("result_path").agg(
         F.max(F.when(F.col("pid").isNull(), F.col("n_rows"))).alias("csv_rows"),
         F.count_distinct("pid").alias("pid_files"),
         F.max("write_error").alias("csv_error"),
     )
-    return counts.join(audit.select("result_path", n_missing.alias("n_missing_pages")), "result_path")
+    return counts.join(audit.select("result_path", "n_missing_pages"), "result_path")
 
 
 def _embed(completed: DataFrame, corpus: Corpus, manifest: VersionedTable) -> DataFrame:

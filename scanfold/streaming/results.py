@@ -17,12 +17,12 @@ _SCHEMAS = {
         result_path string, pos bigint, page int, label string, confidence double, pid string,
         document_name string, member_names string, record string""",
     "landed_audit": """
-        result_path string, parse_status string, n_encounters bigint, n_without_pid bigint,
-        n_missing_pages bigint""",
+        result_path string, parse_status string, pages_processed int, missing_pages string,
+        last_page_missing boolean, pages_without_pid string, n_encounters bigint, n_without_pid bigint,
+        n_missing_pages bigint, flagged boolean""",
     "landed_malformed": "path string, modified_at timestamp, body string",
     "best_results": "folder string, stem string, result_path string, job_id string, state string, n_sidecars bigint",
 }
-_COUNTS = ["n_encounters", "n_without_pid", "n_missing_pages"]
 _DOCUMENT = ["folder", "stem"]
 
 
@@ -39,7 +39,7 @@ def tabulate_results(result_files: DataFrame, workspace: Workspace, interval: st
         try:
             parsed = results.parse_results(files.persist())
             extractions(results.flatten_extractions(parsed), batch_id)
-            audit(results.with_audit_counts(parsed).select("result_path", "parse_status", *_COUNTS), batch_id)
+            audit(results.audit_pages(parsed), batch_id)
             quarantine(results.malformed_files(files), batch_id)
         finally:
             files.unpersist()
@@ -51,7 +51,7 @@ def tabulated_files(workspace: Workspace) -> DataFrame:
     """Every landed file's audit, with the ``n_rows`` that it has in the stored extractions."""
     rows = _table(workspace, "landed_extractions").read().groupBy("result_path").agg(F.count("*").alias("n_rows"))
     audited = _table(workspace, "landed_audit").read().join(rows, "result_path", "left")
-    return audited.select("result_path", "parse_status", "n_rows", *_COUNTS).fillna(0, ["n_rows"])
+    return audited.select("result_path", "parse_status", "n_rows", *results.AUDIT_COUNTS).fillna(0, ["n_rows"])
 
 
 def track_best_results(result_files: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:

@@ -76,11 +76,12 @@ def test_every_encounter_gets_its_own_file_inside_the_folder(spark, data_dir):
 
 
 def test_audit_and_tables_report_unusable_files(corpus, root, workspace):
-    lay_out(root, RESULT | {"/cut.json": '{"id"'})
+    lay_out(root, RESULT | {"/cut.json": '{"id"', "/garbled.json": envelope(records=[field(3)], pages=2**31 - 1)})
     result_files = corpus.results()
     assert tuples(tabulate.audit_results(result_files, workspace)) == [
-        ("/cut.json", "malformed", None, None, False, None, None),
-        ("/scan_a_7.completed.json", "ok", 5, "2", True, "4", True),
+        ("/cut.json", "malformed", None, None, False, None, 0, 0, 0, None),
+        ("/garbled.json", "ok", 2**31 - 1, "1,2,4-2147483646", True, "", 1, 0, 2**31 - 3, True),
+        ("/scan_a_7.completed.json", "ok", 5, "2", True, "4", 2, 1, 1, True),
     ]
     tabulate.load_results(result_files, workspace)
     assert tuples(workspace.table("malformed_results").read(), "path", "body") == [("/cut.json", '{"id"')]
