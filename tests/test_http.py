@@ -9,8 +9,9 @@ import email
 import hashlib
 import io
 import json
-import urllib.error
-import urllib.request
+import socket
+from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -22,6 +23,8 @@ from tests.comparing import tuples
 from tests.scripted_http import ADDRESS, ScriptedHttp
 
 SETTINGS = RequestSettings("records", model="forms", threshold=0.5, job_name="nightly")
+HEADERS = {"x-api-key": MADE_UP_KEY, "Content-Type": "application/json"}
+PLAIN_CALL = Call("POST", "http://service.example.invalid/v1/tasks/", HEADERS, b"{}", timeout=5)
 
 
 def submit(spark, endpoint, files: dict[str, bytes]) -> list[tuple]:
@@ -79,15 +82,41 @@ def test_all_connections_together_keep_to_the_rate(spark, tmp_path):
     assert len(times) == 20 and times[-1] - times[0] >= 0.95 * (20 - 4) / 20
 
 
-def test_error_statuses_are_answers_and_timeouts_are_none(monkeypatch):
-    def refuse(request, timeout):
-        assert request.unredirected_hdrs == {"X-api-key": MADE_UP_KEY}
-        raise urllib.error.HTTPError(request.full_url, 404, "", {}, io.BytesIO(b"gone")) if timeout else TimeoutError
+@pytest.fixture
+def wire(monkeypatch):
+    """Stands in for the network below ``urllib``: records the bytes sent and plays back ``replies``."""
+    recorded = SimpleNamespace(sent=[], replies=[])
 
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    call = Call("GET", ADDRESS, {"x-api-key": MADE_UP_KEY}, None, 5)
-    assert send(call) == Answer(404, "gone")
-    assert send(call._replace(timeout=0)) == send(call._replace(url="file:///etc/hosts")) == Answer()
+    def connect(*_):
+        if not recorded.replies:
+            raise TimeoutError
+        reply, sent = io.BytesIO(recorded.replies.pop(0)), bytearray()
+        recorded.sent.append(sent)
+        return mock.Mock(sendall=sent.extend, makefile=lambda *_: reply)
+
+    monkeypatch.setenv("no_proxy", "*")
+    monkeypatch.setattr(socket, "create_connection", connect)
+    return recorded
+
+
+def test_a_call_goes_out_as_given_and_an_error_status_is_an_answer(wire):
+    wire.replies.append(b"HTTP/1.1 404 Not Found\r\nContent-Length: 4\r\n\r\ngone")
+    assert send(PLAIN_CALL) == Answer(404, "gone")
+    lines = wire.sent[0].decode().split("\r\n")
+    assert (lines[0], lines[-1]) == ("POST /v1/tasks/ HTTP/1.1", "{}")
+    assert {f"X-Api-Key: {MADE_UP_KEY}", "Content-Type: application/json", "Content-Length: 2"} <= set(lines)
+
+
+def test_the_key_doesnt_follow_a_redirect(wire):
+    wire.replies.append(b"HTTP/1.1 302 Found\r\nLocation: http://other.example.invalid/\r\n\r\n")
+    wire.replies.append(b"HTTP/1.1 200 OK\r\n\r\nhello")
+    assert send(PLAIN_CALL) == Answer(200, "hello")
+    assert [MADE_UP_KEY.encode() in sent for sent in wire.sent] == [True, False]
+
+
+def test_cut_answers_timeouts_and_other_schemes_give_no_answer(wire):
+    wire.replies.append(b"HTTP/1.1 200 OK\r\nContent-Length: 99\r\n\r\ncut")
+    assert send(PLAIN_CALL) == send(PLAIN_CALL) == send(PLAIN_CALL._replace(url=f"file://{__file__}")) == Answer()
 
 
 def test_an_endpoint_needs_a_key_and_never_shows_it():
