@@ -130,6 +130,22 @@ def test_a_worse_result_never_displaces_a_better_one(arrive, arrive_and_crash, w
     assert tuples(results.best_results(workspace)) == [("/in", "a", "/in/a_10.completed.json", "10", "completed", 4)]
 
 
+def test_with_an_interval_a_job_keeps_running(spark, workspace, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    query = results.track_best_results(stream_table(spark, str(inbox), "result_files"), workspace, "100 milliseconds")
+    try:
+        for job in ("1", "2"):
+            sidecar = table(spark, "result_files", [(f"/a_{job}.completed.json", at(0), "{}")])
+            sidecar.coalesce(1).write.mode("append").parquet(str(inbox))
+            # The first wait can be ended by a look at the inbox that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert query.isActive and tuples(results.best_results(workspace), "job_id") == [(job,)]
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize(("max_lateness", "n_late"), [(None, 1), ("1 day", 0)])
 def test_hourly_counts_ignore_copies(as_at_scale, arrive, workspace, max_lateness, n_late):
     def count(responses, workspace):
