@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.operators.skew import with_group_aggregates
-from scanfold.session import materialize
+from scanfold.session import estimated_bytes, materialize
 
-# A link always points from the greater text, the child, to the lesser one, its parent.
-_LINKS = "child string, parent string"
+# A link always points from the greater member, the child, to the lesser one, its parent.
 _BYTES_AT_ONCE = 64 * 2**20
+_STORED_BYTES_PER_TASK = 16 * 2**20
 
 
 def link_members(memberships: DataFrame) -> DataFrame:
@@ -30,7 +30,20 @@ def link_members(memberships: DataFrame) -> DataFrame:
     after a left join, ``coalesce(leader, member)`` names everyone's group.
     """
     by_key = with_group_aggregates(memberships, ["key"], "member", parent=F.min("member"))
-    links = _shorten(by_key.select(F.col("member").alias("child"), "parent"))
+    return _leaders(_shorten(by_key.select(F.col("member").alias("child"), "parent")))
+
+
+def link_pairs(pairs: DataFrame) -> DataFrame:
+    """Like ``link_members``, for a stored table whose two columns name linked members of any ordered type.
+
+    The links are first gathered into tasks of a bounded size, since a task shortens only the chains it sees.
+    """
+    links = pairs.select(F.greatest(*pairs.columns).alias("child"), F.least(*pairs.columns).alias("parent"))
+    tasks = min(estimated_bytes(pairs) // _STORED_BYTES_PER_TASK + 1, 2**31 - 1)
+    return _leaders(_shorten_in_tasks(links.coalesce(tasks)))
+
+
+def _leaders(links: DataFrame) -> DataFrame:
     while not _are_stars(links):
         links = _shorten(_small_stars(_shorten(_large_stars(links))))
     return links.select(F.col("child").alias("member"), F.col("parent").alias("leader"))
@@ -60,8 +73,11 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _shorten(links: DataFrame) -> DataFrame:
-    proper = links.where(F.col("child") != F.col("parent")).distinct()
-    return materialize(proper.mapInArrow(_shorten_batches, _LINKS))
+    return _shorten_in_tasks(links.where(F.col("child") != F.col("parent")).distinct())
+
+
+def _shorten_in_tasks(links: DataFrame) -> DataFrame:
+    return materialize(links.mapInArrow(_shorten_batches, links.schema.toNullable()))
 
 
 def _shorten_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,6 +61,19 @@ def sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number all rows from 0 in ``order``, with one shuffle. Rows that tie get their numbers in any order."""
+    # Ties are cut by the task they come from, so that even equal rows don't all meet in one slice.
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    marks = F.spark_partition_id().alias(SLICE), F.monotonically_increasing_id().alias("_place")
+    sliced = materialize(ranged.sortWithinPartitions(*order).select(*rows.columns, *marks))
+    slices = sliced.groupBy(SLICE).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    shifts = slices.select(SLICE, (F.sum("_rows").over(Window.orderBy(SLICE)) - 1 - F.col("_last")).alias("_shift"))
+    # One row per slice is broadcast.
+    shifted = sliced.join(F.broadcast(shifts), SLICE)
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **values: ColumnOrName
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 from urllib.parse import urlparse
 
@@ -44,6 +44,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return spark
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows and that Spark plans its own joins by. Runs no job."""
+    if rows.isStreaming:
+        return sys.maxsize
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def task_count(rows: DataFrame) -> int:
     """Over how many tasks to spread rows that cost far more than their size shows, such as paths to read.
 
@@ -51,12 +58,12 @@ def task_count(rows: DataFrame) -> int:
     """
     spark = rows.sparkSession
     cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return cores if partitions <= cores else max(cores, min(partitions, _estimated_bytes(rows) // _FEW_ROWS_BYTES))
+    return cores if partitions <= cores else max(cores, min(partitions, estimated_bytes(rows) // _FEW_ROWS_BYTES))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that a join won't shuffle."""
-    return _estimated_bytes(rows) <= _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -67,7 +74,7 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     least_split = _bytes_setting(spark, "spark.sql.files.openCostInBytes")
-    if _estimated_bytes(rows) > cores / 2 * least_split:
+    if estimated_bytes(rows) > cores / 2 * least_split:
         return rows
     return rows.repartition(cores, key)
 
@@ -108,15 +115,17 @@ def temporary_stages() -> Iterator[None]:
             system.delete_dir(folder)
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    with temporary_stages():
+        result = materialize(build())
+        folder = _made_in_block.get().pop()
+    _made_in_block.get([]).append(folder)
+    return result
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows and that Spark plans its own joins by. Runs no job."""
-    if rows.isStreaming:
-        return sys.maxsize
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 
 class Entry(NamedTuple):
@@ -79,6 +79,13 @@ def read_file(system: fs.FileSystem, path: str) -> bytes:
 
 
 def write_file(system: fs.FileSystem, path: str, content: bytes) -> None:
+    """Create or replace a file as ``whole_file`` does."""
+    with whole_file(system, path) as stream:
+        stream.write(content)
+
+
+@contextlib.contextmanager
+def whole_file(system: fs.FileSystem, path: str) -> Iterator[NativeFile]:
     """Create or replace a file so that readers see either all of the old bytes or all of the new.
 
     On a mounted file system, a replaced file keeps its permissions.
@@ -88,7 +95,7 @@ def write_file(system: fs.FileSystem, path: str, content: bytes) -> None:
         with system.open_output_stream(draft, compression=None) as stream:
             if isinstance(system, fs.LocalFileSystem) and os.path.isfile(path):
                 shutil.copymode(path, draft)
-            stream.write(content)
+            yield stream
         system.move(draft, path)
     except BaseException:
         with contextlib.suppress(OSError):
