@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanfold.session import fits_broadcast
+
 _WORD_BITS = 21
 _BITS_PER_KEY = 4
 
@@ -23,10 +25,30 @@ def maybe_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return _sift(rows, keys, on, "left_semi")
 
 
+def surely_not_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``maybe_among`` leaves out. Rows with equal keys, null or not, are never parted."""
+    return _sift(rows, keys, on, "left_anti")
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like ``maybe_among`` for keys that aren't null, but using the keys themselves if they fit a broadcast."""
+    keys = keys.select(*on)
+    if not fits_broadcast(keys):
+        return maybe_among(rows, keys, on)
+    return rows.join(keys, list(on), "left_semi").select(*rows.columns)
+
+
+def semi_join_few(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi join that shuffles only the rows that may have a match."""
+    keys = keys.select(*on)
+    candidates = rows if fits_broadcast(keys) else maybe_among(rows, keys, on)
+    return candidates.join(keys, list(on), "left_semi").select(*rows.columns)
+
+
 def left_join_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join that reads ``rows`` twice in order to shuffle only those that may have a match."""
     joined = maybe_among(rows, table, on).join(table, list(on), "left")
-    return joined.unionByName(_sift(rows, table, on, "left_anti"), allowMissingColumns=True)
+    return joined.unionByName(surely_not_among(rows, table, on), allowMissingColumns=True)
 
 
 def _sift(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -58,7 +58,7 @@ def encounter_page_runs(extractions: DataFrame) -> DataFrame:
         .drop("n_pages")
     )
     runs = materialize(
-        with_running_sums(edges, ENCOUNTER, ["edge"], run_no="opens")
+        with_running_sums(edges, ENCOUNTER, ["edge"], source=_assigned(extractions), run_no="opens")
         .groupBy(*ENCOUNTER, "run_no")
         .agg(F.min("edge").cast("int").alias("first_page"), (F.max("edge") - 1).cast("int").alias("last_page"))
     )

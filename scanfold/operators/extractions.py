@@ -21,7 +21,7 @@ def order_extractions(extractions: DataFrame) -> DataFrame:
     """Number each result's extractions in reading order: by page, label and falling confidence, nulls last."""
     rows = archive.distinct_extractions(extractions, "page", "label", "confidence")
     order = [F.asc_nulls_last("page"), F.asc_nulls_last("label"), F.desc_nulls_last("confidence"), "pos"]
-    numbered = with_running_sums(rows, ["result_id"], order, row_no=F.lit(1))
+    numbered = with_running_sums(rows, ["result_id"], order, source=extractions, row_no=F.lit(1))
     return numbered.select(*archive.KEY, "row_no", "page", "label", "confidence")
 
 

@@ -75,7 +75,8 @@ def fill_missing_pids(extractions: DataFrame) -> DataFrame:
     """For each extraction without a pid, suggest the main pid of its page or of the nearest earlier one."""
     owner = F.struct(F.col("page").alias("source_page"), F.col("main_pid").alias("suggested_pid"))
     owners = page_owners(extractions).select("result_id", "page", "main_pid")
-    nearest = with_running_max(owners, ["result_id"], ["page"], source=F.when(F.col("main_pid").isNotNull(), owner))
+    known_owner = F.when(F.col("main_pid").isNotNull(), owner)
+    nearest = with_running_max(owners, ["result_id"], ["page"], source=extractions, owner=known_owner)
     unassigned = archive.distinct_extractions(extractions.where(F.col("pid").isNull()), "page")
     suggested = lookup(unassigned, nearest, ["result_id", "page"], archive.position_block())
-    return suggested.select(*archive.KEY, "page", "source.*")
+    return suggested.select(*archive.KEY, "page", "owner.*")

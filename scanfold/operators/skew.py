@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import ColumnOrName
-from scanfold.session import fits_broadcast, materialize, task_count
+from scanfold.operators.bloom import maybe_among, surely_not_among
+from scanfold.session import fits_broadcast, materialize, rows_per_task, task_count
 
 SLICE = "_slice"
 
@@ -24,7 +25,7 @@ _SALTS_PER_TASK = 4
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: ColumnOrName, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+    """Join ``rows`` to a ``table`` that has one row per key, or a few.
 
     If the table is small enough for Spark to broadcast, the rows stay where they are. Otherwise the rows of
     a key are salted by ``spread_by``, and the key's table row is copied to just the salts that occur. A hot
@@ -75,23 +76,56 @@ def with_row_numbers(rows: DataFrame, order: Sequence[ColumnOrName], name: str)
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **values: ColumnOrName
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    source: DataFrame | None = None,
+    **values: ColumnOrName,
 ) -> DataFrame:
     """Add the sums of non-null ``values`` from each group's first row to the current one.
 
-    ``order`` must be unique within a group. The running sum of 1 is the row number.
+    ``order`` must be unique within a group. The running sum of 1 is the row number. Groups are counted first, to
+    find the hot ones; if the rows are costly, name a ``source`` that has about as many of each key, or more.
     """
-    return _running(rows, keys, order, values, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+
+    def merge(own: Column, carried: Column) -> Column:
+        return own + F.coalesce(carried, F.lit(0))
+
+    return _running(rows, source or rows, keys, order, values, F.sum, merge)
 
 
 def with_running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **values: ColumnOrName
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    source: DataFrame | None = None,
+    **values: ColumnOrName,
 ) -> DataFrame:
     """Add the greatest non-null ``values`` from each group's first row to the current one."""
-    return _running(rows, keys, order, values, F.max, F.greatest)
+    return _running(rows, source or rows, keys, order, values, F.max, F.greatest)
 
 
 def _running(
+    rows: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    values: dict[str, ColumnOrName],
+    aggregate: Callable[[ColumnOrName], Column],
+    merge: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Ordinary groups take one plain window. Only those that outgrow a task are cut into slices."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = [aggregate(value).over(so_far).alias(name) for name, value in values.items()]
+    hot = source.groupBy(*keys).count().where(F.col("count") > rows_per_task(rows.sparkSession))
+    if hot.isEmpty():
+        return rows.select("*", *running)
+    hot = materialize(hot)
+    sliced = _running_in_slices(maybe_among(rows, hot, keys), keys, order, values, aggregate, merge)
+    return surely_not_among(rows, hot, keys).select("*", *running).union(sliced)
+
+
+def _running_in_slices(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],

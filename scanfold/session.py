@@ -7,7 +7,7 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextvars import ContextVar
 from urllib.parse import urlparse
 
@@ -31,6 +31,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _FEW_ROWS_BYTES = 8 * 1024
+_NARROW_ROW_BYTES = 64
 
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
@@ -61,6 +62,11 @@ def task_count(rows: DataFrame) -> int:
     return cores if partitions <= cores else max(cores, min(partitions, estimated_bytes(rows) // _FEW_ROWS_BYTES))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many narrow rows make a shuffle partition of the size that the session aims for."""
+    return _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes") // _NARROW_ROW_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that a join won't shuffle."""
     return estimated_bytes(rows) <= _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
@@ -79,6 +85,17 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key)
 
 
+def require_shared(spark: SparkSession, location: str) -> str:
+    """Return ``location``, unless it is a bare path on a cluster whose default file system isn't a mounted one.
+
+    Bare paths are taken as mounted. There, that would scatter files over the executors' own disks.
+    """
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if not (_is_local(spark) or urlparse(location).scheme or default.startswith("file:")):
+        raise ValueError(f"give {location} a scheme: {default} for the cluster's storage, or file: for a shared mount")
+    return location
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder, below ``spark.checkpoint.dir``, that every executor can reach.
 
@@ -87,14 +104,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Unlike a cache, the table outlives its executors, so side effects and sampling are never repeated.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
     _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -8,10 +8,12 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 # Makes a handful of rows take the paths that huge tables take: nothing is broadcast, no partitions are
-# merged. The time zone is far from UTC and off the full hour, which must change no result.
+# merged, and a few dozen rows make a hot group. The time zone is far from UTC and off the full hour, which must
+# change no result.
 AS_AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
     "spark.sql.session.timeZone": "Pacific/Chatham",
 }
 
