@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from scanfold.functions.columns import ColumnOrName
+from scanfold.functions.columns import ColumnOrName, column
 
 # What a fully masked key reads as, and how many characters a shortened one keeps.
 HIDDEN = "hidden"
@@ -26,6 +26,8 @@ _SPACE = r"[ \t\r\n]*"
 _OPENING = re.compile(rf'{_SPACE}\{{{_SPACE}(?=")')
 _COLON = re.compile(rf"{_SPACE}:{_SPACE}")
 _COMMA_OR_CLOSING = re.compile(rf'{_SPACE}(,{_SPACE}(?=")|\}}{_SPACE}\Z)')
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_STRING_WITH_VALUE = re.compile(rf"({_STRING})(?:({_COLON.pattern})(?:{_STRING}|[-+.\deE]+))?")
 
 
 def hide_api_key(text: ColumnOrName) -> Column:
@@ -41,8 +43,16 @@ def shorten_api_key(text: ColumnOrName) -> Column:
     return _masked(text, visible=VISIBLE_PREFIX)
 
 
+def is_masked(key: ColumnOrName) -> Column:
+    """Whether a key, as read from a text, is absent or has one of the two masked forms."""
+    return column(key).isNull() | column(key).rlike(rf"(?s)^(?:{HIDDEN}|.{{{VISIBLE_PREFIX}}}\.\.\.)\z")
+
+
 def mask_api_key(text: str | None, visible: int) -> str | None:
-    """Mask one JSON text. Anything that isn't a valid object with a non-null key is returned as it is."""
+    """Mask one JSON text. Anything that isn't a valid object with a non-null key is returned as it is.
+
+    Of a text nested too deeply to be parsed, every ``apiKey`` is hidden, wherever it stands.
+    """
     if not text or ("apiKey" not in text and "\\u" not in text):
         return text
     try:
@@ -53,8 +63,10 @@ def mask_api_key(text: str | None, visible: int) -> str | None:
             for key, start, end in _members_named("apiKey", text[offset:limit])
             if key is not None
         ]
-    except (ValueError, RecursionError):
+    except ValueError:
         return text
+    except RecursionError:
+        return _STRING_WITH_VALUE.sub(_hide_if_key, text)
     for key, start, end in reversed(keys):
         secret = key if isinstance(key, str) else text[start:end]
         mask = f"{secret[:visible]}..." if 0 < visible < len(secret) else HIDDEN
@@ -62,6 +74,11 @@ def mask_api_key(text: str | None, visible: int) -> str | None:
     return text
 
 
+def _hide_if_key(member: re.Match) -> str:
+    name = re.sub(r"\\u([0-9a-fA-F]{4})", lambda escape: chr(int(escape[1], 16)), member[1])
+    return f'{member[1]}{member[2]}"{HIDDEN}"' if name == '"apiKey"' and member[2] else member[0]
+
+
 def _masked(text: ColumnOrName, visible: int) -> Column:
     @F.arrow_udf(StringType())
     def mask(texts: pa.Array) -> pa.Array:
@@ -72,7 +89,8 @@ def _masked(text: ColumnOrName, visible: int) -> Column:
 
 def _members_named(wanted: str, text: str) -> Iterator[tuple[object, int, int]]:
     """Yield value, start and end of the members so named; raise unless ``text`` is a non-empty object."""
-    decode = json.JSONDecoder(parse_constant=_refuse).raw_decode
+    # The values of numbers don't matter here, and int() would refuse a very long one.
+    decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse).raw_decode
     gap = _expect(_OPENING, text, 0)
     while gap.end() < len(text):
         name, after_name = decode(text, gap.end())

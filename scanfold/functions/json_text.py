@@ -7,6 +7,8 @@ result.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "fault",
 }
 
+# The names in the JSON around a text. No text can know them, so none can close that JSON and open it again.
+_ITEMS, _END = (f"n{secrets.token_hex(8)}" for _ in range(2))
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -31,7 +36,8 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
 
     def unwrap(parsed: Column) -> Column:
         # A fault is either bad syntax or a mistyped member. Only then is a second look needed.
-        return F.when(_is_single(parsed) & (parsed["fault"].isNull() | is_object(text)), parsed["items"][0])
+        valid = _is_single(parsed) & (parsed["fault"].isNull() | is_object(text))
+        return F.when(valid, parsed[_ITEMS][0].dropFields(_END))
 
     return let(_parse_enclosed(text, fields), unwrap)
 
@@ -79,11 +85,12 @@ def _marked_type(value: Column) -> Column:
 
 
 def _parse_enclosed(text: ColumnOrName, fields: str) -> Column:
-    """Parse ``text`` as the content of an array, which makes the parser read all of it."""
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    return F.from_json(enclosed, f"items array<struct<{fields}>>, closed boolean, fault string", STRICT)
+    """Parse ``text`` as an array's element before an end marker, which makes the parser read all of it."""
+    enclosed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    members = ", ".join(filter(None, [fields, f"{_END}: boolean"]))
+    return F.from_json(enclosed, f"{_ITEMS} array<struct<{members}>>, fault string", STRICT)
 
 
 def _is_single(parsed: Column) -> Column:
-    items = parsed["items"]
-    return parsed["closed"].isNotNull() & F.get(items, 0).isNotNull() & (F.array_size(items) == 1)
+    items = parsed[_ITEMS]
+    return F.get(items, 0).isNotNull() & F.get(items, 1)[_END].isNotNull()

@@ -11,12 +11,17 @@ from scanfold.operators.skew import lookup
 
 
 def redact_logs(receipts: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each receipt's reply and each response's body once, as ``source``, ``row_id`` and the ``redacted`` text."""
+    """Each receipt's reply and each response's body once, as ``source``, ``row_id`` and the ``redacted`` text.
+
+    The ``api_key`` is read again from that text. Should it still be whole, the row is kept without either.
+    """
     replies = receipts.select(F.col("attempt_id").alias("row_id"), "reply").distinct()
     bodies = responses.select(F.col("seq").alias("row_id"), "body").distinct()
-    return replies.select(
+    masked = replies.select(
         F.lit("receipt").alias("source"), "row_id", credentials.hide_api_key("reply").alias("redacted")
     ).union(bodies.select(F.lit("response"), "row_id", credentials.shorten_api_key("body")))
+    reread, safe = masked.withColumn("api_key", once(envelopes.api_key("redacted"))), credentials.is_masked("api_key")
+    return reread.withColumns({name: F.when(safe, F.col(name)) for name in ("redacted", "api_key")})
 
 
 def credential_audit(result_files: DataFrame, receipts: DataFrame) -> DataFrame:

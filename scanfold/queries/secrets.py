@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanfold.functions import envelopes
 from scanfold.operators import secrets
 from scanfold.queries import sql_terms as sql
 from scanfold.queries.inputs import read_logs
@@ -15,8 +14,7 @@ from scanfold.sources.workspace import Workspace
 def redact_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both logs with their keys masked; each text as stored, with the key that it now shows."""
     masked_logs = Workspace.in_scratch(spark, "redact").table("masked_logs")
-    stored = masked_logs.replace(secrets.redact_logs(*read_logs(spark, data_dir)))
-    return stored.withColumn("api_key", envelopes.api_key("redacted"))
+    return masked_logs.replace(secrets.redact_logs(*read_logs(spark, data_dir)))
 
 
 def credential_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,9 @@ HAND_PICKED = [
     '{"id": 1}, {"id": 2}',
     '{"id": 1}]}',
     '{"id": 1,}',
+    '{"state":"completed"}],"x":[1',
+    '{}],"items":[{"state":"completed"}',
+    '{"state":"completed","x":[1',
     "{'id': 1}",
     '{"id": NaN}',
     '{"id": 01}',

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from scanfold.functions.credentials import mask_api_key
+from scanfold.functions import json_text
+from scanfold.functions.credentials import hide_api_key, mask_api_key
 from scanfold.operators.secrets import credential_audit
 from scanfold.queries.secrets import redact_credentials
-from tests.builders import at, corrupted_envelopes, receipt, table
+from tests.builders import MADE_UP_KEY, at, corrupted_envelopes, receipt, table
 from tests.comparing import strict_object, table_rows, tuples
 
 JSON_VALUES = st.recursive(
@@ -83,3 +86,22 @@ def test_audit_finds_keys_inside_longer_words_and_copes_without_keys(spark):
     receipts = table(spark, "submit_receipts", [receipt(1, "/a.pdf", 1, reply=reply) for reply in replies])
     assert tuples(credential_audit(files, receipts)) == [("/a.json", 3, False)]
     assert tuples(credential_audit(files, receipts.limit(0))) == []
+
+
+def test_the_reader_and_the_masker_agree_on_which_spliced_texts_are_valid(spark):
+    # The fragments are made up to close and reopen whatever a reader may put around a text.
+    fragments = [*'{}[],:" ', '"x":', '"items":', '"closed":true', "{}", "1", "null", "9" * 5000, ',"x":[1', "]}"]
+    opening, chance = json.dumps({"metadata": {"apiKey": MADE_UP_KEY}})[:-1], random.Random(5)
+    texts = [
+        opening + chance.choice(["}", ',"x":', ',"x":[']) + "".join(chance.choices(fragments, k=chance.randrange(5)))
+        for _ in range(5000)
+    ]
+    rows = spark.createDataFrame(zip([*texts, f'{opening},"n":{"9" * 5000}}}']), "text string")
+    verdicts = rows.select(json_text.is_object("text"), hide_api_key("text") != F.col("text"))
+    assert set(map(tuple, verdicts.collect())) == {(False, False), (True, True)}
+    assert tuple(verdicts.tail(1)[0]) == (True, True)
+
+
+def test_a_key_is_hidden_in_a_text_too_deep_to_parse():
+    text = f'{{"x":{"[" * 200_000}{"]" * 200_000},"metadata":{{"\\u0061piKey":"{MADE_UP_KEY}"}}}}'
+    assert mask_api_key(text, 15) == text.replace(MADE_UP_KEY, "hidden")
