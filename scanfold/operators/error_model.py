@@ -1,28 +1,42 @@
 """Predicting which extractions are wrong, from more than the service's own confidence.
 
-The model is a logistic regression on the confidence and on *traits* of the extraction: its model, its
-label, the punctuation in its value and, for one-word values such as ``N/A``, the word. It is fitted by
-iteratively reweighted least squares, which needs about ten passes over the reviewed rows.
+An extraction has *traits*: its model, its label, the punctuation in its value and, for one-word values such as
+``N/A``, the word. Every trait that reviewed extractions have gets an *effect*, the log odds of an error with it
+against those overall, which a prior shrinks for rare traits. A logistic regression weighs the confidence and
+the summed effects of each kind of trait. There may be any number of traits; they stay in a table.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.functions.columns import strip
+from scanfold.functions.columns import strip, total
 from scanfold.operators import archive
+from scanfold.operators.skew import lookup
 from scanfold.session import materialize
 
-MAX_TRAITS = 256
-MIN_TRAIT_COUNT = 5
+# Every trait starts out with so many imagined reviews at the overall error rate.
 PRIOR_STRENGTH = 10
 
+_KINDS = ("model", "label", "rated", "word", "symbol")
+
+
+class ErrorModel(NamedTuple):
+    """How often each trait was reviewed and found wrong, the overall error rate, and the fitted regression."""
+
+    tallies: DataFrame
+    error_rate: float
+    # The features that varied in training. A constant one would make the regression's equations singular.
+    used: list[int]
+    regression: GeneralizedLinearRegressionModel
+
 
 def predict_extraction_errors(
     extractions: DataFrame, results: DataFrame, reviews: DataFrame, cutoff: datetime
@@ -33,66 +47,70 @@ def predict_extraction_errors(
     reviewed = archive.with_verdicts(extractions, reviews, ["label", "confidence", "field_value"], "left")
     needed = materialize(archive.with_result_columns(reviewed, periods, "inner").where(is_judged | ~is_older))
     newer = needed.where(~is_older).drop("is_correct")
-    return score(train(needed.where(is_older)), newer).select(*archive.KEY, "p_wrong")
+    return score(train(needed.where(is_older)), newer)
 
 
-def train(judged: DataFrame) -> PipelineModel | None:
-    """Fit the model to extractions with ``model`` and ``is_correct``; None unless both verdicts occur."""
-    wrong = (~F.col("is_correct")).cast("double").alias("wrong")
-    examples = materialize(_with_features(judged).select("traits", "doubt", wrong))
-    n_examples, n_wrong = examples.agg(F.count("*"), F.count_if(F.col("wrong") > 0)).first()
+def train(judged: DataFrame) -> ErrorModel | None:
+    """Fit the model to distinct extractions with ``model`` and ``is_correct``; None unless both verdicts occur."""
+    n_examples, n_wrong = judged.agg(F.count("*"), F.count_if(~F.col("is_correct"))).first()
     if not 0 < n_wrong < n_examples:
         return None
-    stages = _feature_stages(examples, n_examples)
+    traits = _traits(judged, (~F.col("is_correct")).cast("int"))
+    tallies = materialize(traits.groupBy("kind", "trait").agg(F.count("*").alias("n"), F.sum("wrong").alias("n_wrong")))
     # Divided like this, the penalty is a fixed prior on each weight and fades as reviews accumulate.
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="wrong", predictionCol="p_wrong", regParam=PRIOR_STRENGTH / n_examples, tol=1e-3
     )
-    return PipelineModel([*stages, regression.fit(PipelineModel(stages).transform(examples))])
+    error_rate = n_wrong / n_examples
+    examples = materialize(_features(traits, tallies, error_rate))
+    varies = (F.min(F.col("features")[i]) < F.max(F.col("features")[i]) for i in range(len(_KINDS) + 1))
+    used = [i for i, varied in enumerate(examples.agg(*varies).first()) if varied]
+    return ErrorModel(tallies, error_rate, used, regression.fit(_as_vectors(examples, used)))
 
 
-def score(model: PipelineModel | None, extractions: DataFrame) -> DataFrame:
-    """Add ``p_wrong``, which is never null. Without a trained model it is one minus the confidence."""
+def score(model: ErrorModel | None, extractions: DataFrame) -> DataFrame:
+    """Each distinct extraction's key and ``p_wrong``, never null. Without a model it is one minus the confidence."""
     if model is None:
-        return extractions.withColumn("p_wrong", 1 - _usable_confidence())
-    return model.transform(_with_features(extractions)).select(*extractions.columns, "p_wrong")
-
-
-def _feature_stages(examples: DataFrame, n_examples: int) -> list[Transformer]:
-    """Vectorise the ``MAX_TRAITS`` commonest traits. Ties are broken by name, so training is repeatable."""
-    commonest = (
-        examples.select(F.explode("traits").alias("trait"))
-        .groupBy("trait")
-        .count()
-        .where(F.col("count").between(MIN_TRAIT_COUNT, n_examples - 1))
-        .orderBy(F.desc("count"), "trait")
-    )
-    vocabulary = [row.trait for row in commonest.take(MAX_TRAITS)]
-    if not vocabulary:
-        return [VectorAssembler(inputCols=["doubt"], outputCol="features")]
-    return [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="flags"),
-        VectorAssembler(inputCols=["doubt", "flags"], outputCol="features"),
-    ]
+        return extractions.select(*archive.KEY, (1 - _usable_confidence()).alias("p_wrong"))
+    features = _features(_traits(extractions, F.lit(None).cast("int")), model.tallies, model.error_rate)
+    return model.regression.transform(_as_vectors(features, model.used)).select(*archive.KEY, "p_wrong")
 
 
-def _with_features(extractions: DataFrame) -> DataFrame:
-    """Add ``doubt``, the log odds that the service itself gives an error, and the array ``traits``."""
+def _traits(extractions: DataFrame, wrong: Column) -> DataFrame:
+    """A row for each trait of each extraction, with the ``doubt``: the log odds that the service gives an error."""
     value = strip("field_value")
-    named = {
-        "model": F.col("model"),
-        "label": F.lower(strip("label")),
-        "rated": archive.has_valid_confidence().cast("string"),
-        # One word without a digit from 1 to 9 is a tick-box answer or a filler, and is known by its text.
-        "word": F.when(value.rlike(r"[\s1-9]"), " ").otherwise(F.lower(value)),
-    }
-    facts = F.array(*(F.concat_ws("=", F.lit(name), trait) for name, trait in named.items()))
+    # One word without a digit from 1 to 9 is a tick-box answer or a filler, and is known by its text.
+    word = F.when(value.rlike(r"[\s1-9]"), " ").otherwise(F.lower(value))
+    facts = (F.col("model"), F.lower(strip("label")), archive.has_valid_confidence().cast("string"), word)
     symbols = F.array_distinct(F.regexp_extract_all(value, F.lit(r"[^\p{L}\p{N} ]"), 0))
+    traits = F.concat(F.array(*(F.concat_ws("=", F.lit(""), fact) for fact in facts)), F.coalesce(symbols, F.array()))
     sure = 0.001 + 0.998 * _usable_confidence()
-    return extractions.withColumns(
-        {"doubt": F.log((1 - sure) / sure), "traits": F.concat(facts, F.coalesce(symbols, F.array()))}
+    described = extractions.select(
+        *archive.KEY,
+        F.log((1 - sure) / sure).alias("doubt"),
+        wrong.alias("wrong"),
+        F.posexplode(traits).alias("kind", "trait"),
+    )
+    return described.withColumn("kind", F.least("kind", F.lit(_KINDS.index("symbol"))))
+
+
+def _features(traits: DataFrame, tallies: DataFrame, error_rate: float) -> DataFrame:
+    """A reviewed extraction's own verdict is left out of its traits' effects, or rare traits would give it away."""
+    n = F.coalesce("n", F.lit(0)) - F.col("wrong").isNotNull().cast("int") + PRIOR_STRENGTH
+    n_wrong = F.coalesce("n_wrong", F.lit(0)) - F.coalesce("wrong", F.lit(0)) + PRIOR_STRENGTH * error_rate
+    effect = F.log(n_wrong / (n - n_wrong)) - math.log(error_rate / (1 - error_rate))
+    effects = (total(F.when(F.col("kind") == kind, effect)) for kind in range(len(_KINDS)))
+    return (
+        lookup(traits, tallies, ["kind", "trait"], F.struct(*archive.KEY))
+        .groupBy(*archive.KEY, "doubt", "wrong")
+        .agg(F.array("doubt", *effects).alias("features"))
     )
 
 
+def _as_vectors(rows: DataFrame, used: list[int]) -> DataFrame:
+    chosen = F.array(*(F.col("features")[i] for i in used)).cast("array<double>")
+    return rows.withColumn("features", array_to_vector(chosen))
+
+
 def _usable_confidence() -> Column:
     return F.when(archive.has_valid_confidence(), F.col("confidence")).otherwise(0.5)

@@ -77,3 +77,18 @@ def test_without_both_verdicts_the_confidence_is_used(spark, odd_dir, kept):
     certain = extractions.where("confidence = 0.99")
     scores = error_model.predict_extraction_errors(certain, results, reviews.where(kept), quality.TRAINING_CUTOFF)
     assert_same_rows(tuples(scores.select("p_wrong").distinct()), [(0.01,)])
+
+
+def test_even_the_rarest_of_300_labels_changes_its_score(spark):
+    def extraction(result_id, pos, label, is_correct=None):
+        return result_id, pos, "forms", f"label {label}", 0.9, "x 1", is_correct
+
+    schema = """
+        result_id long, pos long, model string, label string, confidence double, field_value string,
+        is_correct boolean"""
+    common = [extraction(label, pos, label, pos >= label % 2 * 8) for label in range(299) for pos in range(12)]
+    rare = [extraction(299, pos, 299, False) for pos in range(3)]
+    model = error_model.train(spark.createDataFrame(common + rare, schema))
+    new = spark.createDataFrame([extraction(1000, 0, 299), extraction(1000, 1, "unseen")], schema)
+    (*_, of_rare), (*_, of_unseen) = tuples(error_model.score(model, new))
+    assert of_rare > of_unseen + 0.1
