@@ -35,7 +35,7 @@ def sorted_lines(records: ColumnOrName, columns: ColumnOrName, document_name: Co
                 envelopes.reading_order(row["fields"], position).alias("order"),
                 row["fields"]["page"].alias("page"),
                 row["fields"]["pid"].alias("pid"),
-                line(F.transform(columns, lambda name: _cell(row, name, document_name))).alias("line"),
+                _line(F.transform(columns, lambda name: _cell(record, row, name, document_name))).alias("line"),
             ),
         )
 
@@ -52,23 +52,26 @@ def lines_by_pid(lines: ColumnOrName) -> Column:
     return let(F.sort_array(keyed)["row"], _split_where_pid_changes)
 
 
-def line(cells: ColumnOrName) -> Column:
-    """One line of RFC 4180 text with its line feed. Null cells are empty; only cells that need quotes get any."""
+def file_content(columns: ColumnOrName, lines: ColumnOrName) -> Column:
+    """The UTF-8 bytes of a file with a header and the given ``sorted_lines``."""
+    names = _line(F.transform(columns, _quoted_if_needed))
+    return F.concat(names, F.array_join(column(lines)["line"], "")).cast("binary")
 
-    def quote(cell: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
 
+def _line(cells: Column) -> Column:
+    """One line of RFC 4180 text with its line feed. Null cells are empty."""
     # A lone empty cell is quoted, since readers skip blank lines.
     return let(
-        F.array_join(F.transform(cells, quote), ",", ""),
-        lambda text: F.concat(F.when(text == "", '""').otherwise(text), F.lit("\n")),
+        F.array_join(cells, ",", ""), lambda text: F.concat(F.when(text == "", '""').otherwise(text), F.lit("\n"))
     )
 
 
-def file_content(columns: ColumnOrName, lines: ColumnOrName) -> Column:
-    """The UTF-8 bytes of a file with a header and the given ``sorted_lines``."""
-    return F.concat(line(columns), F.array_join(column(lines)["line"], "")).cast("binary")
+def _quoted(cell: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def _quoted_if_needed(cell: Column) -> Column:
+    return F.when(cell.rlike('[",\r\n]'), _quoted(cell)).otherwise(cell)
 
 
 def _split_where_pid_changes(rows: Column) -> Column:
@@ -83,14 +86,16 @@ def _split_where_pid_changes(rows: Column) -> Column:
     return let(all_ends, lambda ends: F.transform(ends, lambda _, number: run(ends, number)))
 
 
-def _cell(row: Column, name: Column, document_name: ColumnOrName) -> Column:
+def _cell(record: Column, row: Column, name: Column, document_name: ColumnOrName) -> Column:
     text = row["members"][name]
-    mistyped = ((name == envelopes.PAGE_MEMBER) & row["fields"]["page"].isNull()) | (
+    # Only the rare page that isn't a whole number is read again, to tell 2.5 from "3".
+    page = F.coalesce(row["fields"]["page"], envelopes.page_as_written(record))
+    is_text = ((name == envelopes.PAGE_MEMBER) & page.isNull()) | (
         (name == "confidence") & row["fields"]["confidence"].isNull()
     )
-    # CSV has no types, so a page given as the text "3" would pass for a number although it sorts as none.
+    # CSV has no types, so quotes are what tells a page or confidence that is text, and sorts as none, from a number.
     return (
-        F.when(name == DOCUMENT_COLUMN, column(document_name))
-        .when(mistyped & text.try_cast("double").isNotNull(), None)
-        .otherwise(text)
+        F.when(name == DOCUMENT_COLUMN, _quoted_if_needed(column(document_name)))
+        .when(is_text, _quoted(text))
+        .otherwise(_quoted_if_needed(text))
     )

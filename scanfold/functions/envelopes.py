@@ -96,6 +96,11 @@ def extraction(record: ColumnOrName) -> Column:
     )
 
 
+def page_as_written(record: ColumnOrName) -> Column:
+    """A record's page if it is any number at all, whole or not."""
+    return F.from_json(record, f"{PAGE_MEMBER} double", json_text.STRICT)[PAGE_MEMBER]
+
+
 def page_number(number: Column) -> Column:
     """A number as a page or page count; null unless it is whole and fits 32 bits."""
     return F.when((number % 1 == 0) & number.between(-(2**31), 2**31 - 1), number.try_cast("int"))

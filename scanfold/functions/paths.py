@@ -105,15 +105,20 @@ def result_csv(result_path: ColumnOrName) -> Column:
     return F.concat(base(result_path), F.lit(".csv"))
 
 
+def is_plain_pid(pid: ColumnOrName) -> Column:
+    """Whether a pid can name a file as it is: only letters, digits and hyphens, and few enough of them."""
+    return column(pid).rlike(rf"^[A-Za-z0-9-]{{1,{_LONGEST_CSV_STEM}}}\z")
+
+
 def encounter_csv_name(pid: ColumnOrName) -> Column:
     """A file name that only this pid has and that can't leave its folder.
 
-    Letters, digits and hyphens stay as they are. Any other pid is percent-encoded behind ``pid_``, or
+    A plain pid stays as it is. Any other is percent-encoded behind ``pid_``, or
     replaced by its digest behind ``sha256_`` if that would be too long for a file name.
     """
     escaped = F.concat(F.lit("pid_"), F.replace(F.url_encode(pid), F.lit("*"), F.lit("%2A")))
     file_stem = (
-        F.when(column(pid).rlike(rf"^[A-Za-z0-9-]{{1,{_LONGEST_CSV_STEM}}}\z"), column(pid))
+        F.when(is_plain_pid(pid), column(pid))
         .when(F.length(escaped) > _LONGEST_CSV_STEM, F.concat(F.lit("sha256_"), F.sha2(pid, 256)))
         .otherwise(escaped)
     )

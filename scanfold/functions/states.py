@@ -14,6 +14,8 @@ IN_PROGRESS = "inprogress"
 NOT_FOUND = "404error"
 PENDING = "pending"
 
+UNREADABLE = "unreadable"
+
 ACCEPTED = "accepted"
 OUTCOMES = ("no_location", "upload_failed", "submit_failed", "untracked", ACCEPTED)
 

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions import csv_text, envelopes, json_text, paths, states
-from scanfold.functions.columns import ColumnOrName, column, comma_list, once
+from scanfold.functions.columns import ColumnOrName, column, comma_list, let, once
+from scanfold.operators.bloom import semi_join_few
 from scanfold.operators.skew import lookup
 from scanfold.session import on_all_cores
 
 AUDIT_COUNTS = ("n_encounters", "n_without_pid", "n_missing_pages")
 
-# Only a garbled page count leaves a longer gap. It is written as "first-last", as its list would fill the memory.
-_LONGEST_LISTED_GAP = 5_000_000
+# A page takes at most ten digits and a comma, and Spark's strings end below 2 GiB.
+_MOST_PAGES_IN_A_STRING = 2**31 // 11
+_PAGES_AT_ONCE = 100_000
 
 
 def read_envelopes(rows: DataFrame) -> DataFrame:
@@ -28,11 +30,12 @@ def read_envelopes(rows: DataFrame) -> DataFrame:
 def parse_results(result_files: DataFrame) -> DataFrame:
     """One row per result file, whatever it holds, with what its envelope says and its ``records``.
 
-    The other operators of this module start from these rows.
+    The other operators of this module start from these rows. What has no body, because the file or its folder
+    couldn't be opened, has the ``parse_status`` ``unreadable``.
     """
     return read_envelopes(on_all_cores(result_files, "path")).select(
         F.col("path").alias("result_path"),
-        "parse_status",
+        F.when(F.col("body").isNull(), states.UNREADABLE).otherwise(F.col("parse_status")).alias("parse_status"),
         "envelope.job_id",
         F.lower("envelope.state").alias("state"),
         "envelope.document_name",
@@ -42,9 +45,10 @@ def parse_results(result_files: DataFrame) -> DataFrame:
     )
 
 
-def malformed_files(result_files: DataFrame) -> DataFrame:
-    """The result files that aren't one valid JSON object, as they are."""
-    return result_files.where(~json_text.is_object("body"))
+def malformed_files(result_files: DataFrame, results: DataFrame) -> DataFrame:
+    """The result files, as they are, that the stored ``results`` show not to be one valid JSON object."""
+    broken = results.where(F.col("parse_status") == "malformed").select(F.col("result_path").alias("path"))
+    return semi_join_few(result_files, broken, ["path"])
 
 
 def flatten_extractions(results: DataFrame) -> DataFrame:
@@ -66,8 +70,9 @@ def flatten_extractions(results: DataFrame) -> DataFrame:
 def audit_pages(results: DataFrame) -> DataFrame:
     """Per result, the pages that produced nothing and those with a field that belongs to no encounter.
 
-    The last page is reported by itself, since a blank back or closing sheet is common. A file without a
-    ``RESULT`` array can't be audited; it keeps its row, with its ``parse_status``, null lists and zero counts.
+    Both are given as runs of consecutive pages, each with its ``first`` and ``last``, so even a garbled page
+    count costs nothing. The last page is reported by itself, since a blank back or closing sheet is common. A
+    file without a ``RESULT`` array can't be audited; it keeps its row, with null runs and zero counts.
     """
     last_page = F.greatest("pages_processed", F.lit(0))
     covered = F.sort_array(F.filter(_pages("fields"), lambda page: (page >= 1) & (page < last_page)))
@@ -76,23 +81,39 @@ def audit_pages(results: DataFrame) -> DataFrame:
     findings = results.withColumn("fields", once(F.transform("records", envelopes.extraction))).select(
         "result_path",
         "parse_status",
+        "state",
         "pages_processed",
-        _pages_between(covered, last_page).alias("missing_pages"),
+        _gaps(covered, last_page).alias("missing_runs"),
         F.coalesce(lacks_last, F.lit(False)).alias("last_page_missing"),
-        comma_list(_pages(unassigned)).alias("pages_without_pid"),
+        let(F.sort_array(_pages(unassigned)), _runs).alias("runs_without_pid"),
         _count(F.array_distinct(F.array_compact("fields.pid"))).alias("n_encounters"),
         _count(unassigned).alias("n_without_pid"),
         F.greatest(last_page - 1 - F.array_size(covered), F.lit(0)).cast("bigint").alias("n_missing_pages"),
     )
-    flagged = (F.col("missing_pages") != "") | (F.col("pages_without_pid") != "") | F.col("last_page_missing")
-    return findings.withColumn("flagged", flagged)
+    n_runs = F.array_size("missing_runs") + F.array_size("runs_without_pid")
+    return findings.withColumn("flagged", (n_runs > 0) | F.col("last_page_missing"))
+
+
+def list_audited_pages(audit: DataFrame) -> DataFrame:
+    """The audited results with their runs spelled out page by page. A list that fits no string is an error."""
+    complaint = F.format_string("%s lacks %d pages, too many to list; see its runs", "result_path", "n_missing_pages")
+    missing = F.when(F.col("n_missing_pages") > _MOST_PAGES_IN_A_STRING, F.raise_error(complaint))
+    return audit.where(F.col("missing_runs").isNotNull()).select(
+        "result_path",
+        "pages_processed",
+        missing.otherwise(_spelled_out("missing_runs")).alias("missing_pages"),
+        "last_page_missing",
+        _spelled_out("runs_without_pid").alias("pages_without_pid"),
+        "flagged",
+    )
 
 
 def csv_files(results: DataFrame, split_on_pid: bool = False) -> DataFrame:
     """The CSV file of each result and, with ``split_on_pid``, one more for each of its encounters.
 
     Gives ``result_path``, ``parse_status``, ``pid`` (null for a whole result), ``csv_path``, ``n_rows``,
-    ``pages`` and ``content``. A result without extractions gives one row without a path or content.
+    ``pages`` and ``content``, and flags as ``renamed`` each pid that can't be its file's name. A result without
+    extractions gives one row without a path or content.
     """
     lines = F.col("lines")
     rendered = (
@@ -110,6 +131,7 @@ def csv_files(results: DataFrame, split_on_pid: bool = False) -> DataFrame:
         "parse_status",
         "pid",
         F.when(has_rows, F.coalesce(in_folder, paths.result_csv("result_path"))).alias("csv_path"),
+        (F.col("pid").isNotNull() & ~paths.is_plain_pid("pid")).alias("renamed"),
         _count(lines).alias("n_rows"),
         comma_list(_pages(lines)).alias("pages"),
         F.when(has_rows, csv_text.file_content("header", lines)).alias("content"),
@@ -163,16 +185,35 @@ def match_results_to_pdfs(result_files: DataFrame, scan_files: DataFrame) -> Dat
     )
 
 
-def _pages_between(covered: Column, last_page: Column) -> Column:
-    """List the pages before the last that the ascending ``covered`` pages leave out."""
+def _run(first: Column, last: Column) -> Column:
+    return F.named_struct(F.lit("first"), first, F.lit("last"), last)
+
+
+def _gaps(covered: Column, last_page: Column) -> Column:
+    """The runs of pages before the last that the ascending ``covered`` pages leave out."""
+    below, above = F.concat(F.array(F.lit(0)), covered), F.concat(covered, F.array(last_page))
+    between = F.zip_with(below, above, lambda low, high: _run(low + 1, high - 1))
+    return F.filter(between, lambda run: run["first"] <= run["last"])
+
+
+def _runs(pages: Column) -> Column:
+    """The runs among distinct, ascending pages."""
+
+    def without_neighbour(side: int) -> Column:
+        return F.filter(pages, lambda page, at: ~F.get(pages, at + side).eqNullSafe(page.cast("bigint") + side))
+
+    return F.zip_with(without_neighbour(-1), without_neighbour(1), _run)
+
+
+def _spelled_out(runs: ColumnOrName) -> Column:
+    """A long run is written in parts, as its pages take far more memory one by one than joined."""
 
-    def gap(below: Column, above: Column) -> Column:
-        as_range = F.concat_ws("-", below + 1, above - 1)
-        as_list = comma_list(F.sequence(below + 1, above - 1))
-        return F.when(above - below > _LONGEST_LISTED_GAP, as_range).when(above - below > 1, as_list)
+    def of_run(run: Column) -> Column:
+        first, last = (run[end].cast("bigint") for end in ("first", "last"))
+        starts = F.sequence(first, last, F.lit(_PAGES_AT_ONCE))
+        return F.transform(starts, lambda at: comma_list(F.sequence(at, F.least(at + _PAGES_AT_ONCE - 1, last))))
 
-    gaps = F.zip_with(F.concat(F.array(F.lit(0)), covered), F.concat(covered, F.array(last_page)), gap)
-    return F.array_join(gaps, ",")
+    return F.array_join(F.flatten(F.transform(runs, of_run)), ",")
 
 
 def _pages(fields: ColumnOrName) -> Column:

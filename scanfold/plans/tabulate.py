@@ -13,7 +13,8 @@ def export_csv(result_files: DataFrame, tree: FileTree, workspace: Workspace, sp
     """Write each result as a sorted CSV beside it and, with ``split_on_pid``, one more per encounter.
 
     A rerun replaces each file. Returns the table ``csv_manifest``: a row per file written, and a row without
-    a ``csv_path`` for each result that has no extractions, whose ``parse_status`` says why.
+    a ``csv_path`` for each result that has no extractions, whose ``parse_status`` says why. The files that
+    couldn't be named after their pid are flagged as ``renamed``.
     """
     files = results.csv_files(results.parse_results(result_files), split_on_pid)
     return tree.write(files, "csv_path", workspace.table("csv_manifest").replace)
@@ -27,7 +28,7 @@ def audit_results(result_files: DataFrame, workspace: Workspace) -> DataFrame:
 def load_results(result_files: DataFrame, workspace: Workspace) -> DataFrame:
     """Write and return the table ``results``, and keep malformed files, whole, in ``malformed_results``."""
     stored = workspace.table("results").replace(results.parse_results(result_files).drop("records"))
-    workspace.table("malformed_results").replace(results.malformed_files(result_files))
+    workspace.table("malformed_results").replace(results.malformed_files(result_files, stored))
     return stored
 
 

@@ -44,7 +44,7 @@ FROM fields
 def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each result, the pages that produced nothing and those with a field that belongs to no encounter."""
     audit = tabulate.audit_results(read_table(spark, data_dir, "result_files"), Workspace.in_scratch(spark, "audit"))
-    return audit.where(F.col("parse_status").isin("ok", "empty")).drop("parse_status", *results.AUDIT_COUNTS)
+    return results.list_audited_pages(audit)
 
 
 AUDIT_PAGES_SQL = f"""

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import csv
 import functools
-import io
 import itertools
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -24,14 +23,19 @@ _COLUMNS = {
     "field_value": "value",
     "document_name": csv_text.DOCUMENT_COLUMN,
 }
+_NUMBERS = (envelopes.PAGE_MEMBER, "confidence")
 _BATCH_ROWS = 10_000
+# The csv module doesn't tell whether a cell was quoted.
+_LINE = re.compile(r'(?:[^"\n]++|"[^"]*+")*+\n')
+_CELL = re.compile(r'((?:"[^"]*+")++|[^,\n]*+)[,\n]')
 
 
 def read_csv_rows(tree: FileTree, files: DataFrame, path: str = "csv_path") -> DataFrame:
     """One row per data row of the files named in column ``path``, with the other columns of ``files``.
 
     Adds ``row_no``, the file's ``header`` and the cells ``page``, ``label``, ``confidence``, ``pid``,
-    ``field_value`` and ``document_name``. Empty and absent cells are null.
+    ``field_value`` and ``document_name``. Empty and absent cells are null, and so is a page or confidence
+    in quotes, which was text.
     """
     texts = [StructField(name, StringType()) for name in ("header", *_COLUMNS)]
     schema = StructType([*files.schema, StructField("row_no", LongType()), *texts])
@@ -44,7 +48,6 @@ def read_csv_rows(tree: FileTree, files: DataFrame, path: str = "csv_path") -> D
 
 
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(2**31 - 1)
     as_text = functools.partial(pa.array, type=pa.string())
     for batch in batches:
         files = batch.drop_columns("content")
@@ -58,7 +61,14 @@ def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rows(content: bytes | None) -> Iterator[tuple]:
-    reader = csv.DictReader(io.StringIO((content or b"").decode("utf-8", "replace"), newline=""))
-    header = ",".join(reader.fieldnames or [])
-    for row_no, cells in enumerate(reader, start=1):
-        yield row_no, header, *[cells.get(name) or None for name in _COLUMNS.values()]
+    lines = (_CELL.findall(line[0]) for line in _LINE.finditer((content or b"").decode("utf-8", "replace")))
+    names = list(map(_unquoted, next(lines, [])))
+    header = ",".join(names)
+    readers = [(name, str if name in _NUMBERS else _unquoted) for name in _COLUMNS.values()]
+    for row_no, line in enumerate(lines, start=1):
+        cells = dict(zip(names, line))
+        yield row_no, header, *[read(cells.get(name, "")) or None for name, read in readers]
+
+
+def _unquoted(cell: str) -> str:
+    return cell[1:-1].replace('""', '"') if cell.startswith('"') else cell

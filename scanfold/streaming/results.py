@@ -17,8 +17,9 @@ _SCHEMAS = {
         result_path string, pos bigint, page int, label string, confidence double, pid string,
         document_name string, member_names string, record string""",
     "landed_audit": """
-        result_path string, parse_status string, pages_processed int, missing_pages string,
-        last_page_missing boolean, pages_without_pid string, n_encounters bigint, n_without_pid bigint,
+        result_path string, parse_status string, state string, pages_processed int,
+        missing_runs array<struct<first: int, last: int>>, last_page_missing boolean,
+        runs_without_pid array<struct<first: int, last: int>>, n_encounters bigint, n_without_pid bigint,
         n_missing_pages bigint, flagged boolean""",
     "landed_malformed": "path string, modified_at timestamp, body string",
     "best_results": "folder string, stem string, result_path string, job_id string, state string, n_sidecars bigint",
@@ -36,13 +37,12 @@ def tabulate_results(result_files: DataFrame, workspace: Workspace, interval: st
     )
 
     def tabulate(files: DataFrame, batch_id: int) -> None:
+        parsed = results.parse_results(files).persist()
         try:
-            parsed = results.parse_results(files.persist())
             extractions(results.flatten_extractions(parsed), batch_id)
-            audit(results.audit_pages(parsed), batch_id)
-            quarantine(results.malformed_files(files), batch_id)
+            quarantine(results.malformed_files(files, audit(results.audit_pages(parsed), batch_id)), batch_id)
         finally:
-            files.unpersist()
+            parsed.unpersist()
 
     return sinks.start(result_files, workspace, "landed_results", tabulate, interval)
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 
 import pandas as pd
+import pytest
+from pyspark.errors import SparkRuntimeException
 
 from scanfold.operators import archive, encounters, pages, results
 from scanfold.plans import tabulate
 from scanfold.queries import sql_terms as sql
 from scanfold.queries.results import results_to_csv_by_pid
+from scanfold.sources.csv_files import read_csv_rows
 from scanfold.sources.tables import read_tables
 from tests.builders import envelope, field, files_in, lay_out
 from tests.comparing import assert_matches_sql, tuples
@@ -78,15 +81,41 @@ def test_every_encounter_gets_its_own_file_inside_the_folder(spark, data_dir):
 def test_audit_and_tables_report_unusable_files(corpus, root, workspace):
     lay_out(root, RESULT | {"/cut.json": '{"id"', "/garbled.json": envelope(records=[field(3)], pages=2**31 - 1)})
     result_files = corpus.results()
-    assert tuples(tabulate.audit_results(result_files, workspace)) == [
+    audit = tabulate.audit_results(result_files, workspace)
+    assert sorted(audit.drop("state").collect()) == [
         ("/cut.json", "malformed", None, None, False, None, 0, 0, 0, None),
-        ("/garbled.json", "ok", 2**31 - 1, "1,2,4-2147483646", True, "", 1, 0, 2**31 - 3, True),
-        ("/scan_a_7.completed.json", "ok", 5, "2", True, "4", 2, 1, 1, True),
+        ("/garbled.json", "ok", 2**31 - 1, [(1, 2), (4, 2**31 - 2)], True, [], 1, 0, 2**31 - 3, True),
+        ("/scan_a_7.completed.json", "ok", 5, [(2, 2)], True, [(4, 4)], 2, 1, 1, True),
     ]
+    with pytest.raises(SparkRuntimeException, match="/garbled.json lacks 2147483645 pages"):
+        results.list_audited_pages(audit).collect()
     tabulate.load_results(result_files, workspace)
     assert tuples(workspace.table("malformed_results").read(), "path", "body") == [("/cut.json", '{"id"')]
 
 
+def test_a_gap_of_six_million_pages_is_listed_like_any_other(corpus, root, workspace):
+    lay_out(root, {"/a.json": envelope(records=[field(2)], pages=6_000_003)})
+    listed = results.list_audited_pages(tabulate.audit_results(corpus.results(), workspace))
+    assert listed.first().missing_pages == ",".join(map(str, [1, *range(3, 6_000_003)]))
+
+
+def test_mistyped_cells_stay_in_the_file_and_read_back_as_null(corpus, root, workspace):
+    lay_out(root, {"/a.json": envelope(records=[field("3", "a", "0.95"), field(2.5, "b", True), field(1, "c", 1)])})
+    manifest = tabulate.export_csv(corpus.results(), corpus.tree, workspace)
+    cells = [line.removesuffix(",001,scan.pdf") for line in (root / "a.csv").read_text().splitlines()[1:]]
+    assert cells == ["1,c,1", '"3",a,"0.95"', '2.5,b,"true"']
+    read_back = tuples(read_csv_rows(corpus.tree, manifest.select("csv_path")), "row_no", "page", "confidence")
+    assert read_back == [(1, 1, 1.0), (2, None, None), (3, None, None)]
+
+
+def test_the_manifest_flags_each_pid_that_cant_name_its_file(corpus, root, workspace):
+    pids = {"a" * 251: False, "a" * 252: True, "a/b": True, "": True}
+    lay_out(root, {"/a.json": envelope(records=[field(pid=pid) for pid in pids])})
+    manifest = tabulate.export_csv(corpus.results(), corpus.tree, workspace, split_on_pid=True)
+    assert dict(tuples(manifest, "pid", "renamed")) == pids | {None: False}
+    assert {"/a.json", *(path for (path,) in tuples(manifest, "csv_path"))} == set(files_in(root))
+
+
 def test_archive_operators_work_on_fresh_results(corpus, root):
     lay_out(root, RESULT)
     extractions = archive.from_results(results.parse_results(corpus.results()))
