@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from scanfold.functions import json_text, paths, states
 from scanfold.functions.columns import once
+from scanfold.operators.bloom import narrowed_to
 from scanfold.operators.skew import lookup, without_matches
-from scanfold.session import fits_broadcast
 
 
 def with_outcome(receipts: DataFrame) -> DataFrame:
@@ -44,12 +44,6 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
     return receipts.groupBy("path").agg(latest.alias("latest")).select("path", "latest.*")
 
 
-def narrowed_to(responses: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Drop the responses about other jobs before they are parsed, if that is possible without a shuffle."""
-    job_ids = jobs.select("job_id")
-    return responses.join(job_ids, "job_id", "left_semi") if fits_broadcast(job_ids) else responses
-
-
 def with_state(responses: DataFrame) -> DataFrame:
     """Add the job ``state`` that each response stands for."""
     return responses.withColumn("state", once(states.response_state()))
@@ -85,7 +79,7 @@ def deciding_responses(responses: DataFrame, **details: Column) -> DataFrame:
 
 def collect_finished(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """The ledger entries whose job has ended, with how it ended and the ``result_path`` of its sidecar."""
-    endings = deciding_responses(narrowed_to(responses, entries))
+    endings = deciding_responses(narrowed_to(responses, entries, ["job_id"]))
     finished = lookup(entries, endings, ["job_id"], "path", "inner")
     return finished.withColumn("result_path", paths.sidecar("path", "job_id", "state"))
 

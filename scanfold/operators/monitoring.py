@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scanfold.functions import envelopes, states, utc
 from scanfold.functions.columns import or_unknown, total
 from scanfold.operators import logs
+from scanfold.operators.bloom import narrowed_to
 from scanfold.operators.skew import lookup, with_group_aggregates
 from scanfold.session import materialize
 
@@ -15,7 +16,7 @@ from scanfold.session import materialize
 def pending_backlog(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """The ledger entries whose job hasn't ended, with what the service last said and the number of such jobs."""
     polls = (
-        logs.with_state(logs.narrowed_to(responses, entries))
+        logs.with_state(narrowed_to(responses, entries, ["job_id"]))
         .select("seq", "job_id", "ts", "state")
         .distinct()
         .groupBy("job_id")

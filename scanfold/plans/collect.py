@@ -56,7 +56,8 @@ def poll_ledger(
     ``result_path`` and ``write_error``. Unreadable ledger lines go to the table ``rejected_ledger_lines``.
     """
     ledger = workspace.ledger
-    workspace.table("rejected_ledger_lines").append(ledger.rejected())
+    if not (rejected := ledger.rejected()).isEmpty():
+        workspace.table("rejected_ledger_lines").append(rejected)
     polls = []
     for round_no in range(1, polling.rounds + 1):
         entries = ledger.entries()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scanfold.functions import envelopes, paths, states
 from scanfold.functions.columns import let, once
 from scanfold.operators import logs
+from scanfold.operators.bloom import narrowed_to
 from scanfold.operators.planning import completed_sidecars
 from scanfold.operators.results import read_envelopes
 from scanfold.operators.skew import lookup
@@ -36,7 +37,7 @@ class CurrentResults:
 
         Returns ``folder``, ``stem`` and the ``change`` made: ``inserted`` or ``updated``.
         """
-        endings = logs.deciding_responses(logs.narrowed_to(responses, entries), body=F.col("body"))
+        endings = logs.deciding_responses(narrowed_to(responses, entries, ["job_id"]), body=F.col("body"))
         completed = endings.where(F.col("state") == states.COMPLETED)
         numbered = entries.where(F.col("job_id").rlike(rf"^{paths.JOB_NUMBER}\z"))
         finished = lookup(numbered, completed, ["job_id"], "path", "inner").withColumn("base", paths.base("path"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.functions import json_text, paths
+from scanfold.functions import json_text, paths, states
 from scanfold.operators import documents, pdfs
 from scanfold.operators.skew import lookup
 from scanfold.session import materialize
 from scanfold.sources.corpus import Corpus
-from scanfold.sources.tree import FileTree
+from scanfold.sources.tree import MISSING, FileTree
 from scanfold.sources.workspace import Workspace
 
 
@@ -20,19 +20,22 @@ def embed_results(
     """Store the best result of each PDF in a ``_dv.pdf`` copy of it or, with ``in_place``, in the PDF itself.
 
     Returns the table ``embedding_report``, with a row per result file. Its ``status`` is ``embedded`` or says
-    why not: ``malformed``, ``no_underscore``, ``no_pdf``, ``superseded``, ``bad_pdf`` or ``not_written``.
+    why not: ``malformed``, ``no_underscore``, ``no_pdf``, ``superseded``, ``bad_pdf``, ``not_written``, or
+    ``unreadable`` if the result, its folder or its PDF can't be opened.
     """
     written = write_annotated(pdfs.best_results(result_files), corpus, in_place, key)
     targets = result_files.select(
         F.col("path").alias("result_path"),
         paths.source_pdf("path").alias("pdf_path"),
-        json_text.is_object("body").alias("readable"),
+        F.when(F.col("body").isNotNull(), json_text.is_object("body")).alias("valid"),
     )
     status = (
-        F.when(~F.col("readable"), "malformed")
+        F.when(F.col("valid").isNull(), states.UNREADABLE)
+        .when(~F.col("valid"), "malformed")
         .when(F.col("pdf_path").isNull(), "no_underscore")
         .when(F.col("winner").isNull(), "no_pdf")
         .when(F.col("winner") != F.col("result_path"), "superseded")
+        .when(F.col("read_error").isNotNull(), states.UNREADABLE)
         .when(F.col("pdf_error").isNotNull(), "bad_pdf")
         .when(F.col("write_error").isNotNull(), "not_written")
         .otherwise("embedded")
@@ -42,7 +45,7 @@ def embed_results(
         "pdf_path",
         status.alias("status"),
         F.when(status == "embedded", F.col("output_path")).alias("output_path"),
-        F.coalesce("pdf_error", "write_error").alias("problem"),
+        F.coalesce("read_error", "pdf_error", "write_error").alias("problem"),
     )
     return workspace.table("embedding_report").replace(report)
 
@@ -68,13 +71,15 @@ def write_annotated(
 ) -> DataFrame:
     """Embed each row's ``body`` in the PDF at its ``pdf_path``, which must be unique, and write the outcome.
 
-    Returns the rows whose PDF exists, with ``output_path``, ``pdf_error`` and ``write_error``.
+    Returns the rows whose PDF exists, with ``output_path``, ``read_error``, ``pdf_error`` and ``write_error``.
     """
+    corpus = corpus.only(documents.is_document("pdf"))
     sources = corpus.load(chosen, "pdf_path")
     if corpus.writes_to_source and not in_place:
         # X_dv.pdf can be both a source and the output for X.pdf, so it is read before anything is written.
         is_copy = F.col("pdf_path").endswith(paths.ANNOTATED_SUFFIX)
         copies = materialize(corpus.load(chosen.where(is_copy), "pdf_path"))
         sources = corpus.load(chosen.where(~is_copy), "pdf_path").unionByName(copies)
+    annotated = pdfs.annotate(sources.where(~F.col("read_error").eqNullSafe(MISSING)), key)
     output_path = F.col("pdf_path") if in_place else paths.annotated_pdf("pdf_path")
-    return corpus.tree.write(pdfs.annotate(sources, key).withColumn("output_path", output_path), "output_path")
+    return corpus.tree.write(annotated.withColumn("output_path", output_path), "output_path")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.functions.requests import DEFAULT_MODEL
+from scanfold.functions.states import UNREADABLE
 from scanfold.operators import documents
 from scanfold.plans.instalments import in_instalments
 from scanfold.session import materialize
@@ -55,22 +57,32 @@ def apply_extractor(
     """Call ``extractor`` on every document and append what it says to ``responses``.
 
     Returns ``path``, ``request_key``, ``status``, ``response`` and ``error`` for all of them. An exception
-    becomes an error row. A call whose row is stored isn't made again, unless it failed and ``retry_errors``.
-    Give a slow extractor a ``batch_size``, so that its answers are stored along the way.
+    becomes an error row, and so does a file or folder that can't be opened. A call whose row is stored isn't made
+    again, unless it failed and ``retry_errors``. Give a slow extractor a ``batch_size``, so that its answers are
+    stored along the way.
     """
-    key = _request_key(model, threshold)
-    requests = corpus.scan(documents.is_document(types)).withColumn("request_key", key)
+    key, is_wanted = _request_key(model, threshold), documents.is_document(types)
+    requests = corpus.scan(is_wanted).withColumn("request_key", key)
     if not responses.exists() and not batch_size:
         return responses.append(_call(requests, extractor, model, threshold))
 
-    unanswered = wanted = materialize(requests.drop("content"))
+    unanswered = wanted = materialize(requests.withColumn("content", F.lit(None).cast("binary")))
     if responses.exists():
         settled = responses.read().where(F.col("status") == "ok") if retry_errors else responses.read()
         unanswered = materialize(wanted.join(settled, "request_key", "left_anti"))
-    for part in in_instalments(unanswered.select("path"), batch_size):
-        responses.append(_call(corpus.load(part).withColumn("request_key", key), extractor, model, threshold))
-    answered = responses.latest(["request_key"])
-    return answered.join(wanted, "request_key", "left_semi").select(*answered.columns)
+    batches: list[str] = []
+
+    def answer(calls: DataFrame) -> None:
+        batches.append(uuid.uuid4().hex)
+        responses.append(_call(calls, extractor, model, threshold), batches[-1])
+
+    readable = F.col("read_error").isNull()
+    answer(unanswered.where(~readable))
+    for source, part in in_instalments(corpus.only(is_wanted), unanswered.where(readable), batch_size):
+        answer(source.load(part).withColumn("request_key", key))
+    earlier = wanted.join(unanswered, "request_key", "left_anti")
+    reused = responses.latest(["request_key"]).join(earlier, "request_key", "left_semi")
+    return responses.read_batches(*batches).unionByName(reused)
 
 
 def _request_key(model: str, threshold: float) -> Column:
@@ -80,16 +92,18 @@ def _request_key(model: str, threshold: float) -> Column:
 
 
 def _call(requests: DataFrame, extractor: Extractor, model: str, threshold: float) -> DataFrame:
-    def attempt(path: str, content: bytes, key: str) -> tuple[str, str | None, str | None]:
+    def attempt(path: str, content: bytes, key: str, read_error: str | None) -> tuple[str, str | None, str | None]:
+        if read_error:
+            return "error", None, f"{UNREADABLE}: {read_error}"
         try:
             return "ok", extractor(Request(path, content, model, threshold, key)), None
         except Exception as fault:
             return "error", None, f"{type(fault).__name__}: {fault}"
 
     @F.arrow_udf("status string, response string, error string")
-    def attempt_all(paths: pa.Array, contents: pa.Array, keys: pa.Array) -> pa.Array:
-        rows = [attempt(*(value.as_py() for value in row)) for row in zip(paths, contents, keys)]
+    def attempt_all(*columns: pa.Array) -> pa.Array:
+        rows = [attempt(*(value.as_py() for value in row)) for row in zip(*columns)]
         return pa.array(rows, pa.struct(dict.fromkeys(["status", "response", "error"], pa.string())))
 
-    outcome = attempt_all.asNondeterministic()("path", "content", "request_key")
+    outcome = attempt_all.asNondeterministic()("path", "content", "request_key", "read_error")
     return requests.select("path", "request_key", outcome.alias("outcome")).select("path", "request_key", "outcome.*")

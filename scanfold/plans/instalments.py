@@ -8,17 +8,24 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PARTS = 200
+from scanfold.operators.skew import with_row_numbers
+from scanfold.session import materialize
+from scanfold.sources.corpus import Corpus
 
 
-def in_instalments(work: DataFrame, size: int | None) -> Iterator[DataFrame]:
-    """All rows of a stored work list, in parts of about ``size`` paths; in one part if ``size`` is None.
+def in_instalments(corpus: Corpus, work: DataFrame, size: int | None) -> Iterator[tuple[Corpus, DataFrame]]:
+    """The paths of a stored work list in order, ``size`` at a time, each part with the corpus to load it from.
 
-    Each part is a Spark job, so a list too long for ``MAX_PARTS`` of that size gets larger parts, not more.
+    There is one part if ``size`` is None. Every part is stored by itself, so none reads the list, or a packed
+    corpus, again. Each is a few Spark jobs, so choose a size that leaves thousands of parts, not millions.
     """
-    n_parts = min(math.ceil(work.count() / size), MAX_PARTS) if size else 1
+    n_parts = math.ceil(work.count() / size) if size else 1
     if n_parts <= 1:
-        yield work
+        yield corpus, work.select("path")
         return
-    for part in range(n_parts):
-        yield work.where(F.pmod(F.xxhash64("path"), F.lit(n_parts)) == part)
+    numbered = with_row_numbers(work.select("path"), ["path"], "number")
+    parts = materialize(numbered.select("path", F.floor(F.col("number") / size).alias("part")), partition_by=["part"])
+    staged = corpus.staged(work)
+    for number in range(n_parts):
+        part = parts.where(F.col("part") == number).drop("part")
+        yield staged.only(F.col("path").between(*part.agg(F.min("path"), F.max("path")).first())), part

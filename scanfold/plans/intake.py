@@ -57,6 +57,7 @@ class IntakeReport:
     plan: DataFrame | None
     receipts: DataFrame | None
     polls: DataFrame | None
+    locked_folders: DataFrame | None
 
     def documents(self) -> DataFrame:
         """Each document's ``action`` and, if it was sent, its ``job_id``, ``state`` and ``result_path``."""
@@ -71,9 +72,27 @@ class IntakeReport:
             "path", "action", "job_id", state.alias("state"), "result_path"
         )
 
+    def submissions(self) -> DataFrame:
+        """The ``status`` of each document and locked folder, with its ``job_id`` or the ``error`` that it met."""
+        if self.plan is None:
+            raise ValueError("a run in mode 'collect' submits nothing")
+        accepted = F.col("outcome") == states.ACCEPTED
+        status = (
+            F.when(F.col("action") != "submit", F.col("action"))
+            .when(F.col("read_error").isNotNull(), "file_unreadable")
+            .when(accepted, states.ACCEPTED)
+            .otherwise("not_accepted")
+        )
+        rows = self.plan.join(self.receipts, "path", "left").select(
+            "path", status, F.when(accepted, F.col("job_id")), "read_error"
+        )
+        if self.locked_folders is not None:
+            rows = rows.union(self.locked_folders.select("path", F.lit("folder_unreadable"), F.lit(None), "problem"))
+        return rows.toDF("path", "status", "job_id", "error")
+
     def failures(self) -> DataFrame:
-        """The ``path`` and ``problem`` of each document that wasn't accepted or whose result wasn't stored."""
-        found = []
+        """The ``path`` and ``problem`` of all that couldn't be opened, wasn't accepted or wasn't stored."""
+        found = [] if self.locked_folders is None else [self.locked_folders]
         if self.receipts is not None:
             found.append(self.receipts.where(F.col("outcome") != states.ACCEPTED).select("path", "outcome"))
         if self.polls is not None:
@@ -87,24 +106,30 @@ def run_intake(
     """Run the intake in one of ``MODES``.
 
     In mode ``both``, waiting jobs are collected first, so that documents whose job failed are sent again in
-    the same run. A restart on the same workspace resubmits no completed or pending document.
+    the same run. A restart on the same workspace resubmits no completed or pending document. Folders and files
+    that can't be opened are reported and passed over, and the next run tries them again.
     """
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {MODES}, not {mode!r}")
     _track_receipts(workspace)
-    by_type = plan = receipts = polls = None
+    by_type = plan = receipts = polls = locked = None
     if mode == "both" and not options.reprocess:
         collect_results(workspace, service, corpus.tree, POLL_ONCE)
     if mode != "collect":
         listing = corpus.listing(options.folder)
         by_type = workspace.table("files_by_type").replace(documents.count_by_type(listing.scan_files, options.types))
         plan = workspace.table("intake_plan").replace(plan_intake(listing, workspace, options))
-        parts = in_instalments(plan.where(F.col("action") == "submit"), options.batch_size)
-        batches = [submit_batch(part, corpus, service, workspace, options.request) for part in parts]
+        if listing.locked_folders is not None:
+            locked = workspace.table("locked_folders").replace(listing.locked_folders)
+        work, wanted = plan.where(F.col("action") == "submit"), corpus.only(documents.is_document(options.types))
+        batches = [
+            submit_batch(part, source, service, workspace, options.request)
+            for source, part in in_instalments(wanted, work, options.batch_size)
+        ]
         receipts = workspace.table(RECEIPTS_TABLE).read_batches(*batches)
     if mode != "submit":
         polls = collect_results(workspace, service, corpus.tree, options.polling)
-    return IntakeReport(workspace.ledger.entries(), by_type, plan, receipts, polls)
+    return IntakeReport(workspace.ledger.entries(), by_type, plan, receipts, polls, locked)
 
 
 def plan_intake(listing: Listing, workspace: Workspace, options: IntakeOptions) -> DataFrame:
@@ -130,14 +155,14 @@ def submit_batch(
     """Load and send the documents at ``work.path``, store their receipts and track the accepted jobs.
 
     The receipts have the columns of the ``submit_receipts`` log, key hidden, and also each document's
-    fingerprint, request, ``job_id`` and ``outcome``. Returns the name of the batch; replaying it sends and
-    appends nothing.
+    fingerprint, request, ``job_id`` and ``outcome``. A document that can't be read isn't sent; its outcome is
+    ``unreadable`` and its ``read_error`` says why. Returns the name of the batch; replaying it sends and appends
+    nothing.
     """
-    upload = documents.upload_columns()
-    upload["payload_bytes"] = F.octet_length(upload["payload_b64"])
-    answered = service.submit(corpus.load(work.select("path"), derived=upload), settings)
-    receipts = logs.with_outcome(answered).withColumns(
+    uploads = corpus.load(work.select("path"), derived=documents.upload_columns(), tasks=service.connections)
+    receipts = logs.with_outcome(service.submit(uploads, settings)).withColumns(
         {
+            "outcome": F.when(F.col("read_error").isNotNull(), states.UNREADABLE).otherwise(F.col("outcome")),
             "service": F.lit(settings.service),
             "model": F.lit(settings.model),
             "threshold": F.lit(float(settings.threshold)),

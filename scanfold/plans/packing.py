@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from scanfold.operators.housekeeping import pack_corpus
 from scanfold.plans.intake import RECEIPTS_TABLE, RESPONSES_TABLE
 from scanfold.sources.corpus import FolderCorpus
-from scanfold.sources.tables import SCHEMAS
+from scanfold.sources.tables import SCHEMAS, read_table
 from scanfold.sources.workspace import Workspace
 
 
@@ -18,14 +18,21 @@ def compact_corpus(documents: DataFrame, result_files: DataFrame, workspace: Wor
     return workspace.table("corpus").replace(pack_corpus(documents, result_files))
 
 
-def export_tables(corpus: FolderCorpus, workspace: Workspace, data_dir: str) -> None:
-    """Copy a real tree, its ledger and its logs into a new folder of the tables that the queries read."""
+def export_tables(corpus: FolderCorpus, workspace: Workspace, data_dir: str) -> DataFrame:
+    """Copy a real tree, its ledger and its logs into a new folder of the tables that the queries read.
+
+    Returns the ``path`` of each file and folder that couldn't be opened. Such a document is packed without its
+    content, and such a result as empty.
+    """
+    result_files = corpus.results()
     tables = {
         "scan_files": corpus.load(corpus.listing().scan_files),
-        "result_files": corpus.results().fillna("", ["body"]),
+        "result_files": result_files.where(F.col("path").endswith(".json")).fillna("", ["body"]),
         "ledger_lines": workspace.ledger.lines().withColumn("line_no", F.monotonically_increasing_id()),
         "submit_receipts": workspace.table(RECEIPTS_TABLE, SCHEMAS["submit_receipts"]).read(),
         "poll_responses": workspace.table(RESPONSES_TABLE, SCHEMAS["poll_responses"]).read(),
     }
     for name, rows in tables.items():
         rows.select(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(f"{data_dir}/{name}.parquet")
+    unpacked = read_table(workspace.spark, data_dir, "scan_files").where(F.col("content").isNull())
+    return unpacked.select("path").union(result_files.where(F.col("body").isNull()).select("path"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scanfold.functions import paths, states
 from scanfold.operators import results
-from scanfold.operators.skew import lookup
+from scanfold.operators.skew import lookup, with_group_aggregates
 from scanfold.plans.collect import Polling, poll_ledger, write_sidecars
 from scanfold.plans.embed import write_annotated
 from scanfold.service import ExtractionService
@@ -31,7 +31,18 @@ def collect_and_publish(
     missing. Returns the manifest of this and all earlier runs, with one row per completed ledger entry.
     """
     poll_ledger(workspace, service, functools.partial(_publish, corpus=corpus, workspace=workspace), polling)
-    return workspace.table(_MANIFEST).latest(_ENTRY)
+    return published_manifest(workspace)
+
+
+def published_manifest(workspace: Workspace) -> DataFrame:
+    """All that has been published. A job that was embedded is ``superseded`` once a newer one has its PDF."""
+    manifest = workspace.table(_MANIFEST).latest(_ENTRY)
+    was_embedded = F.col("pdf_status") == "embedded"
+    rivals = with_group_aggregates(
+        _with_pdf_path(manifest), ["pdf_path"], "job_id", newest=F.max(F.when(was_embedded, _recency()))
+    )
+    status = F.when(was_embedded & (_recency() < F.col("newest")), "superseded").otherwise(F.col("pdf_status"))
+    return rivals.withColumn("pdf_status", status).select(*manifest.columns)
 
 
 def published_audit(workspace: Workspace) -> DataFrame:
@@ -48,6 +59,7 @@ def _publish(answers: DataFrame, corpus: Corpus, workspace: Workspace) -> DataFr
     embedded = _embed(completed, corpus, manifest)
     pdf_status = (
         F.when(F.col("newest").isNull(), "no_pdf")
+        .when(F.col("read_error").isNotNull(), states.UNREADABLE)
         .when(F.col("pdf_error").isNotNull(), "bad_pdf")
         .when(F.col("newest") != F.col("job_id"), "superseded")
         .otherwise("embedded")
@@ -62,7 +74,7 @@ def _publish(answers: DataFrame, corpus: Corpus, workspace: Workspace) -> DataFr
             "pid_files",
             "n_missing_pages",
             pdf_status.alias("pdf_status"),
-            F.coalesce("csv_error", "write_error").alias("problem"),
+            F.coalesce("csv_error", "read_error", "write_error").alias("problem"),
         )
     )
     problems = published.where(F.col("problem").isNotNull()).select(*_ENTRY, "problem")
@@ -72,7 +84,7 @@ def _publish(answers: DataFrame, corpus: Corpus, workspace: Workspace) -> DataFr
 
 def _tabulate(completed: DataFrame, corpus: Corpus, workspace: Workspace) -> DataFrame:
     """Write the CSVs and the audit, and count per ``result_path`` what was written."""
-    parsed = results.parse_results(completed.select(F.col("result_path").alias("path"), "body"))
+    parsed = materialize(results.parse_results(completed.select(F.col("result_path").alias("path"), "body")))
     files = corpus.tree.write(results.csv_files(parsed, split_on_pid=True), "csv_path")
     audit = workspace.table("published_audit").append(results.audit_pages(parsed).distinct())
     counts = files.groupBy("result_path").agg(
@@ -91,12 +103,15 @@ def _embed(completed: DataFrame, corpus: Corpus, manifest: VersionedTable) -> Da
         rivals = _with_pdf_path(earlier).select("pdf_path", "job_id")
         candidates = candidates.unionByName(rivals, allowMissingColumns=True)
     is_fresh = F.col("body").isNotNull()
-    # A longer id is a later one, which orders numbers by value without requiring ids to be numbers.
-    recency = F.struct(F.length("job_id"), "job_id", is_fresh)
-    newest = F.max_by(F.struct(F.col("job_id").alias("newest"), "body"), recency)
+    newest = F.max_by(F.struct(F.col("job_id").alias("newest"), "body"), F.struct(_recency(), is_fresh))
     chosen = candidates.groupBy("pdf_path").agg(newest.alias("chosen"), F.bool_or(is_fresh).alias("has_news"))
     return write_annotated(chosen.where("has_news").select("pdf_path", "chosen.*"), corpus)
 
 
+def _recency() -> Column:
+    """A longer id is a later one, which orders numbers by value without requiring ids to be numbers."""
+    return F.struct(F.length("job_id").alias("digits"), "job_id")
+
+
 def _with_pdf_path(entries: DataFrame) -> DataFrame:
     return entries.withColumn("pdf_path", F.concat(paths.base("path"), F.lit(".pdf")))

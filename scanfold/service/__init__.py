@@ -14,11 +14,14 @@ RECEIPT_COLUMNS = ("attempt_id", "submitted_at", "upload_location", "upload_stat
 class ExtractionService(Protocol):
     """Takes documents and answers questions about their jobs, a whole table at a time."""
 
+    # In how many tasks the payloads are needed; None if they aren't needed at all.
+    connections: int | None
+
     def submit(self, uploads: DataFrame, settings: RequestSettings) -> DataFrame:
         """Send fingerprinted documents; each row comes back with ``RECEIPT_COLUMNS`` instead of its payload.
 
-        A step that failed or wasn't reached leaves nulls. Nothing is sent until the result is stored, and
-        the caller stores it exactly once.
+        A step that failed or wasn't reached leaves nulls, and a row without an ``md5`` reaches none. Nothing is
+        sent until the result is stored, and the caller stores it exactly once.
         """
 
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:

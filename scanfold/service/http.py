@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import http.client
 import json
+import math
 import time
 import urllib.error
 import urllib.request
@@ -82,22 +83,23 @@ def send(call: Call) -> Answer:
 class Endpoint:
     """Where the service is and how hard it may be used.
 
-    ``connections`` tasks call at the same time and share ``calls_per_second`` equally, so the limit holds
-    for the whole cluster. Uploads go to storage, not to the service, and don't count against it.
+    ``connections`` tasks call at the same time and share each rate equally, so the limits hold for the whole
+    cluster. By default only polls wait; submissions go as fast as the connections allow.
     """
 
     address: str
     api_key: str = field(repr=False)
     connections: int = 4
-    calls_per_second: float = 1.0
+    polls_per_second: float = 1.0
+    submissions_per_second: float = math.inf
     timeouts: Timeouts = Timeouts()
     transport: Callable[[Call], Answer] = send
 
     def __post_init__(self) -> None:
         if not self.address.startswith(("https://", "http://")) or not self.api_key:
             raise ValueError("the service needs an HTTP address and an API key")
-        if not 1 <= self.connections <= MAX_CONNECTIONS or self.calls_per_second <= 0:
-            raise ValueError(f"use 1 to {MAX_CONNECTIONS} connections and a positive rate")
+        if not 1 <= self.connections <= MAX_CONNECTIONS or min(self.polls_per_second, self.submissions_per_second) <= 0:
+            raise ValueError(f"use 1 to {MAX_CONNECTIONS} connections and positive rates")
 
 
 class HttpService:
@@ -111,6 +113,7 @@ class HttpService:
     def __init__(self, endpoint: Endpoint, store: Callable[[DataFrame], DataFrame] = materialize) -> None:
         self._endpoint = endpoint
         self._store = store
+        self.connections = endpoint.connections
 
     def submit(self, uploads: DataFrame, settings: RequestSettings) -> DataFrame:
         requests = uploads.withColumns(
@@ -121,16 +124,19 @@ class HttpService:
         )
         receipt = StructType.fromDDL(SCHEMAS["submit_receipts"])
         schema = StructType([*uploads.drop("payload_b64").schema, *(receipt[name] for name in RECEIPT_COLUMNS)])
-        return self._call_for_each(requests, "path", _Connection.submit, schema)
+        # Payloads are sent by the task that made them. Merging tasks keeps to the limit without a shuffle.
+        return self._call_for_each(requests.coalesce(self.connections), _Connection.submit, schema)
 
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:
         schema = StructType.fromDDL(SCHEMAS["poll_responses"])
-        responses = self._call_for_each(jobs, "job_id", _Connection.poll, schema)
+        # Given the bare key, Spark could reuse an earlier shuffle by it and then merge its partitions.
+        shares = jobs.repartition(self.connections, F.xxhash64("job_id"))
+        responses = self._call_for_each(shares, _Connection.poll, schema)
         stored = self._store(responses.withColumn("body", shorten_api_key("body")))
         return logs.with_state(stored).select("job_id", "seq", "state", "body")
 
     def _call_for_each(
-        self, rows: DataFrame, key: str, call: Callable[[_Connection, dict], dict], schema: StructType
+        self, rows: DataFrame, call: Callable[[_Connection, dict], dict], schema: StructType
     ) -> DataFrame:
         endpoint, arrow_schema = self._endpoint, to_arrow_schema(schema)
 
@@ -140,8 +146,7 @@ class HttpService:
                 for row in batch.to_pylist():
                     yield pa.RecordBatch.from_pylist([row | call(connection, row)], arrow_schema)
 
-        # Given the bare key, Spark could reuse an earlier shuffle by it and then merge its partitions.
-        return rows.repartition(endpoint.connections, F.xxhash64(key)).mapInArrow(run, schema)
+        return rows.mapInArrow(run, schema)
 
 
 class _Connection:
@@ -155,6 +160,9 @@ class _Connection:
 
     def submit(self, document: dict) -> dict:
         """Take one document through the three steps, as far as they succeed, and return its receipt."""
+        if document["md5"] is None:
+            return dict(zip(("attempt_id", "submitted_at"), self._stamp()))
+        self._wait_for_turn(self._endpoint.submissions_per_second)
         timeouts = self._endpoint.timeouts
         granted = self._call("POST", "upload-locations", timeouts.location)
         attempt_id, submitted_at = self._stamp()
@@ -178,16 +186,19 @@ class _Connection:
 
     def poll(self, job: dict) -> dict:
         """Ask about one job and return the response."""
+        self._wait_for_turn(self._endpoint.polls_per_second)
         answer = self._call("GET", f"tasks/{quote(job['job_id'], safe='')}", self._endpoint.timeouts.poll)
         seq, ts = self._stamp()
         return {"seq": seq, "ts": ts, "http_status": answer.status, "body": answer.text}
 
+    def _wait_for_turn(self, per_second: float) -> None:
+        time.sleep(max(0.0, self._last_call + self._endpoint.connections / per_second - time.monotonic()))
+        self._last_call = time.monotonic()
+
     def _call(
         self, method: str, route: str, timeout: float, headers: dict[str, str] | None = None, body: bytes | None = None
     ) -> Answer:
         endpoint = self._endpoint
-        time.sleep(max(0.0, self._last_call + endpoint.connections / endpoint.calls_per_second - time.monotonic()))
-        self._last_call = time.monotonic()
         url = f"{endpoint.address.rstrip('/')}/{route}"
         return endpoint.transport(Call(method, url, {"x-api-key": endpoint.api_key} | (headers or {}), body, timeout))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scanfold.functions.credentials import shorten_api_key
 from scanfold.functions.requests import RequestSettings
 from scanfold.operators import logs
+from scanfold.operators.bloom import narrowed_to
 from scanfold.service import RECEIPT_COLUMNS
 from scanfold.session import materialize
 
@@ -15,16 +16,19 @@ from scanfold.session import materialize
 class RecordedService:
     """Answers a document with its path's last receipt, and a job at once with the response that decided it."""
 
+    connections = None
+
     def __init__(self, receipts: DataFrame, responses: DataFrame) -> None:
         self._receipts = receipts
         self._responses = responses
 
     def submit(self, uploads: DataFrame, settings: RequestSettings) -> DataFrame:
         answers = logs.latest_receipts(self._receipts.select("path", *RECEIPT_COLUMNS))
-        return uploads.drop("payload_b64").join(answers, "path", "left")
+        if_sent = {name: F.when(F.col("md5").isNotNull(), F.col(name)) for name in RECEIPT_COLUMNS}
+        return uploads.drop("payload_b64").join(answers, "path", "left").withColumns(if_sent)
 
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:
-        responses = logs.narrowed_to(self._responses, jobs)
+        responses = narrowed_to(self._responses, jobs, ["job_id"])
         return logs.deciding_responses(responses, body=F.col("body")).drop("finished_at")
 
 
@@ -32,16 +36,16 @@ class StepwiseService(RecordedService):
     """Answers the k-th poll of each of the ``jobs`` with its k-th logged response, up to ``rounds`` polls."""
 
     def __init__(self, receipts: DataFrame, responses: DataFrame, jobs: DataFrame, rounds: int) -> None:
-        responses = logs.narrowed_to(responses, jobs)
         # The rank filter lets each task keep only a job's first few responses before the shuffle.
-        turns = (
-            responses.select("job_id", "seq")
+        turns = materialize(
+            narrowed_to(responses.select("job_id", "seq"), jobs, ["job_id"])
             .distinct()
             .withColumn("turn", F.row_number().over(Window.partitionBy("job_id").orderBy("seq")))
             .where(F.col("turn") <= rounds)
             .join(jobs.select("job_id").distinct(), "job_id", "left_semi")
         )
-        early = logs.with_state(responses.dropDuplicates(["seq"]).join(turns.drop("job_id"), "seq"))
+        asked = narrowed_to(responses, turns, ["seq"]).dropDuplicates(["seq"])
+        early = logs.with_state(asked.join(turns.drop("job_id"), "seq"))
         super().__init__(receipts, materialize(early.withColumn("body", shorten_api_key("body"))))
 
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions import paths
-from scanfold.session import materialize
+from scanfold.operators.bloom import left_join_few, narrowed_to, semi_join_few
+from scanfold.session import fits_broadcast, materialize
 from scanfold.sources.tables import read_tables
-from scanfold.sources.tree import FileTree
+from scanfold.sources.tree import FileTree, locked_folders
 from scanfold.sources.workspace import Workspace
 
+Derived = Mapping[str, Column] | None
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -38,10 +41,14 @@ WHOLE_TREE = Scope(recursive=True)
 
 
 class Listing(NamedTuple):
-    """Files by ``path`` and ``modified_at``, without their bytes. Scan files have a ``listed_size`` too."""
+    """Files by ``path`` and ``modified_at``, without their bytes. Scan files have a ``listed_size`` too.
+
+    A real tree also gives its ``locked_folders``, in which there may be more files.
+    """
 
     scan_files: DataFrame
     result_files: DataFrame
+    locked_folders: DataFrame | None = None
 
 
 class Corpus(Protocol):
@@ -53,13 +60,29 @@ class Corpus(Protocol):
     def listing(self, folder: str = "/") -> Listing:
         """Everything that is below ``folder`` now."""
 
+    def results_in(self, folders: DataFrame) -> DataFrame:
+        """``path`` and ``modified_at`` of the JSON files directly in the folders of the column ``folder``."""
+
+    def only(self, wanted: Column) -> Corpus:
+        """This corpus for loads that ask only for paths that meet a condition, so that it may skip the others."""
+
+    def staged(self, work: DataFrame) -> Corpus:
+        """This corpus for many loads, each of a narrow range of the paths in ``work``."""
+
     def scan(self, wanted: Column) -> DataFrame:
-        """``path`` and ``content`` of all scan files whose path meets a condition."""
+        """``path``, ``content`` and ``read_error`` of all scan files whose path meets a condition.
 
-    def load(self, rows: DataFrame, path: str = "path", derived: Mapping[str, Column] | None = None) -> DataFrame:
-        """Add ``content`` to the rows whose column ``path`` names a scan file, and drop the others.
+        A folder that can't be opened is given like a file that can't be read.
+        """
+
+    def load(
+        self, rows: DataFrame, path: str = "path", derived: Derived = None, tasks: int | None = None
+    ) -> DataFrame:
+        """Add ``content``, or else a ``read_error``, to the rows whose column ``path`` names a scan file.
 
-        With ``derived``, these expressions over the content are added in its place.
+        A row that names none is dropped or has the error ``MISSING``. With ``derived``, these expressions over the
+        content are added in its place. With ``tasks``, the rows come in so many partitions, and nothing that is
+        derived has been shuffled. The paths are read twice, so ``rows`` shouldn't be costly to compute.
         """
 
     def results(self, scope: Scope = WHOLE_TREE) -> DataFrame:
@@ -74,14 +97,30 @@ class FolderCorpus:
     writes_to_source: ClassVar[bool] = True
 
     def listing(self, folder: str = "/") -> Listing:
-        files = self.tree.list(folder)
-        return Listing(files.where(~_is_json()), files.where(_is_json()).drop("listed_size"))
+        listed = self.tree.list(folder)
+        files = listed.where(~_is_locked()).drop("list_error")
+        return Listing(files.where(~_is_json()), files.where(_is_json()).drop("listed_size"), locked_folders(listed))
+
+    def results_in(self, folders: DataFrame) -> DataFrame:
+        listed = self.tree.list_each(folders.select(F.col("folder").alias("path")).distinct())
+        return listed.where(_is_json()).select("path", "modified_at")
+
+    def only(self, wanted: Column) -> FolderCorpus:
+        return self
+
+    def staged(self, work: DataFrame) -> FolderCorpus:
+        return self
 
     def scan(self, wanted: Column) -> DataFrame:
-        return self.load(self.listing().scan_files.select("path").where(wanted))
+        listed = self.tree.list()
+        locked = locked_folders(listed).withColumnRenamed("problem", "read_error")
+        files = self.load(listed.where(wanted & ~_is_locked()).select("path"))
+        return files.unionByName(locked, allowMissingColumns=True)
 
-    def load(self, rows: DataFrame, path: str = "path", derived: Mapping[str, Column] | None = None) -> DataFrame:
-        return _derive(self.tree.load(rows, path).where(F.col("content").isNotNull()), derived)
+    def load(
+        self, rows: DataFrame, path: str = "path", derived: Derived = None, tasks: int | None = None
+    ) -> DataFrame:
+        return _derive(self.tree.read(rows, path, tasks), derived)
 
     def results(self, scope: Scope = WHOLE_TREE) -> DataFrame:
         # Packed once: later passes don't open every small file again, and joins know the true size.
@@ -110,21 +149,50 @@ class PackedCorpus:
             results = results.unionByName(FolderCorpus(self.tree).listing(folder).result_files)
         return Listing(self.scan_files.where(below).drop("content"), results)
 
-    def scan(self, wanted: Column) -> DataFrame:
-        return self.scan_files.where(wanted).select("path", "content")
+    def results_in(self, folders: DataFrame) -> DataFrame:
+        packed = self.result_files.select("path", "modified_at", paths.folder("path").alias("folder"))
+        results = semi_join_few(packed, folders, ["folder"]).drop("folder")
+        return results.unionByName(FolderCorpus(self.tree).results_in(folders)) if self.tree.exists() else results
+
+    def only(self, wanted: Column) -> PackedCorpus:
+        return replace(self, scan_files=self.scan_files.where(wanted))
+
+    def staged(self, work: DataFrame) -> PackedCorpus:
+        """The wanted files are stored sorted by path, so that Parquet's statistics spare each load the others."""
+        wanted = narrowed_to(self.scan_files, work, ["path"])
+        return replace(self, scan_files=materialize(wanted.orderBy("path")))
 
-    def load(self, rows: DataFrame, path: str = "path", derived: Mapping[str, Column] | None = None) -> DataFrame:
+    def scan(self, wanted: Column) -> DataFrame:
+        return self.scan_files.where(wanted).select("path", "content", _packing_error())
+
+    def load(
+        self, rows: DataFrame, path: str = "path", derived: Derived = None, tasks: int | None = None
+    ) -> DataFrame:
+        files = self.scan_files.select(F.col("path").alias(path), "content", _packing_error())
+        if tasks or not fits_broadcast(rows):
+            files = narrowed_to(files, rows, [path])
+        if tasks:
+            return _derive(rows.repartition(tasks, path).join(files.repartition(tasks, path), path), derived)
         # Deriving before the join means that a checksum is shuffled, not the file it is made from.
-        return rows.join(_derive(self.scan_files.select(F.col("path").alias(path), "content"), derived), path)
+        return rows.join(_derive(files, derived), path)
 
     def results(self, scope: Scope = WHOLE_TREE) -> DataFrame:
-        return self.result_files.where(scope.covers(F.col("path")))
+        """The packed files, except where jobs have written others since, and those."""
+        packed = self.result_files.where(scope.covers(F.col("path")))
+        if not self.tree.exists(scope.file or scope.folder):
+            return packed
+        written = FolderCorpus(self.tree).results(scope)
+        marked = left_join_few(packed, written.select("path", F.lit(True).alias("replaced")), ["path"])
+        return marked.where(F.col("replaced").isNull()).drop("replaced").unionByName(written)
 
 
 def read_results(tree: FileTree, scope: Scope = TOP_FOLDER) -> DataFrame:
-    """Read each JSON file in scope whole, valid or not, into ``path``, ``modified_at`` and ``body``."""
+    """Read each JSON file in scope whole, valid or not, into ``path``, ``modified_at`` and ``body``.
+
+    A file or folder that can't be opened has a row without a body.
+    """
     if scope.file is None:
-        return _as_results(tree.load(tree.list(scope.folder, scope.recursive).where(_is_json())))
+        return _as_results(tree.load(tree.list(scope.folder, scope.recursive).where(_is_json() | _is_locked())))
     if not tree.exists(scope.file):
         raise FileNotFoundError(f"{tree.root} has no file {scope.file}")
     unlisted = {"path": F.lit(scope.file), "modified_at": F.lit(None).cast("timestamp")}
@@ -133,16 +201,24 @@ def read_results(tree: FileTree, scope: Scope = TOP_FOLDER) -> DataFrame:
 
 def arriving_results(tree: FileTree, journal: str) -> DataFrame:
     """Stream the JSON files of a tree, each once; see ``FileTree.arrivals``."""
-    return _as_results(tree.arrivals(journal, _is_json()))
+    return _as_results(tree.load(tree.arrivals(journal, _is_json())))
 
 
 def _as_results(files: DataFrame) -> DataFrame:
     return files.select("path", "modified_at", F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
 
 
-def _derive(files: DataFrame, derived: Mapping[str, Column] | None) -> DataFrame:
+def _derive(files: DataFrame, derived: Derived) -> DataFrame:
     return files.withColumns(dict(derived)).drop("content") if derived else files
 
 
+def _packing_error() -> Column:
+    return F.when(F.col("content").isNull(), "not packed").alias("read_error")
+
+
+def _is_locked() -> Column:
+    return F.col("list_error").isNotNull()
+
+
 def _is_json() -> Column:
     return F.col("path").endswith(".json")

@@ -45,8 +45,11 @@ def exists(location: str) -> bool:
 
 
 def describe(system: fs.FileSystem, path: str) -> Entry | None:
-    """Look up a file; None if there is no such file."""
-    info = system.get_file_info(path)
+    """Look up a file; None if there is no such file. One that may not be looked at is given as empty."""
+    try:
+        info = system.get_file_info(path)
+    except PermissionError:
+        return Entry(posixpath.basename(path), is_folder=False, modified_micros=0, size=0)
     return _entry(info) if info.is_file else None
 
 

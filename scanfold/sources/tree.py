@@ -9,19 +9,24 @@ from __future__ import annotations
 import errno
 import functools
 import itertools
+import logging
 import posixpath
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from scanfold.session import materialize, task_count
 from scanfold.sources import storage
 
+log = logging.getLogger(__name__)
+
 # A listing task visits this many folders beyond those it was given, and looks up this many files in each.
 # The rest is handed to other tasks, so that even one huge folder is examined by the whole cluster.
 FOLDERS_PER_TASK = 64
@@ -29,71 +34,98 @@ FILES_PER_FOLDER = 10_000
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 * 2**20
-_LISTING = "path string, is_folder boolean, modified_micros bigint, listed_size bigint"
-_LISTING_ARROW = pa.schema(
-    {"path": pa.string(), "is_folder": pa.bool_(), "modified_micros": pa.int64(), "listed_size": pa.int64()}
+_LISTING = pa.schema(
+    {
+        "path": pa.string(),
+        "is_folder": pa.bool_(),
+        "modified_micros": pa.int64(),
+        "listed_size": pa.int64(),
+        "list_error": pa.string(),
+    }
 )
 # Faults of one path, which a retry can't cure. Any other fault, such as a full disk, fails the task.
 _PATH_FAULTS = frozenset(
     {errno.ENOENT, errno.EACCES, errno.EPERM, errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG}
 )
+_ABSENCES = frozenset({errno.ENOENT, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG})
+MISSING = errno.errorcode[errno.ENOENT]
+
+Opener = Callable[[], tuple[fs.FileSystem, str]]
 
 
 @dataclass(frozen=True)
 class FileTree:
-    """The files below ``root``. In DataFrames their paths start at the root: ``/inbox/scan.pdf``."""
+    """The files below ``root``. In DataFrames their paths start at the root: ``/inbox/scan.pdf``.
+
+    ``locate`` is how each task opens the root; pass your own to give its file system credentials or options.
+    """
 
     spark: SparkSession
     root: str
+    locate: Callable[[str], tuple[fs.FileSystem, str]] = storage.locate
 
     def exists(self, path: str = "/") -> bool:
         """Whether a file or folder of the tree is there."""
-        return storage.exists(_join(self._uri, path))
+        system, top = self._opener()
+        return system.get_file_info(_join(top, path)).type != fs.FileType.NotFound
 
     def list(self, folder: str = "/", recursive: bool = True) -> DataFrame:
         """List ``path``, ``modified_at`` and ``listed_size`` of every file, without reading any.
 
-        The walk goes in waves: each spreads what the previous one left unexamined across the cluster.
+        A folder that can't be opened stops nothing. It gets a row too, whose path ends in a slash and whose
+        ``list_error`` says why.
         """
         if not self.exists(folder):
             raise FileNotFoundError(f"{self.root} has no folder {folder}")
-        walk = functools.partial(_walk, self._uri, FOLDERS_PER_TASK if recursive else 0, FILES_PER_FOLDER)
-        examined = F.col("listed_size").isNotNull()
-        waiting = self.spark.range(1, numPartitions=1).select(
-            F.lit(_join("", folder)).alias("path"), F.lit(True).alias("is_folder")
-        )
-        waves = []
+        return self.list_each(self.spark.range(1, numPartitions=1).select(F.lit(folder).alias("path")), recursive)
+
+    def list_each(self, folders: DataFrame, recursive: bool = False) -> DataFrame:
+        """Like ``list``, for all distinct folders in the column ``path``. One that doesn't exist is empty.
+
+        The walk goes in waves: each spreads what the previous one left unexamined across the cluster.
+        """
+        walk = functools.partial(_walk, self._opener, FOLDERS_PER_TASK if recursive else 0, FILES_PER_FOLDER)
+        examined = F.col("listed_size").isNotNull() | F.col("list_error").isNotNull()
+        waiting, waves = folders.select("path", F.lit(True).alias("is_folder")), []
         while True:
-            waves.append(materialize(waiting.mapInArrow(walk, _LISTING)))
+            waves.append(materialize(waiting.mapInArrow(walk, from_arrow_schema(_LISTING))))
             left_over = waves[-1].where(~examined & (F.lit(recursive) | ~F.col("is_folder")))
             if left_over.isEmpty():
                 break
             waiting = left_over.select("path", "is_folder").repartition(task_count(left_over), "path")
         files = functools.reduce(DataFrame.unionByName, waves).where(examined)
-        return files.select("path", F.timestamp_micros("modified_micros").alias("modified_at"), "listed_size")
+        modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
+        return files.select("path", modified_at, "listed_size", "list_error")
 
     def arrivals(self, journal: str, wanted: Column) -> DataFrame:
-        """Note the files that are new to ``journal``, and stream all that it holds with their ``content``.
+        """Note the files that are new to ``journal``, and stream all that it holds, without reading any.
 
         The journal is a folder of ``list`` rows that meet ``wanted``; call this again to look for more.
         Spark's own file stream would miss hidden files and keep every path of the tree in one process.
         """
-        journal, found = storage.as_uri(journal), self.list().where(wanted)
+        listed = self.list()
+        if example := locked_folders(listed).first():
+            log.warning("some folders can't be opened and are passed over for now, such as %s (%s)", *example)
+        journal, found = storage.as_uri(journal), listed.where(wanted).drop("list_error")
         if storage.exists(journal):
             found = found.join(self.spark.read.schema(found.schema).parquet(journal), "path", "left_anti")
         found.write.mode("append").parquet(journal)
-        return self.load(self.spark.readStream.schema(found.schema).parquet(journal))
+        return self.spark.readStream.schema(found.schema).parquet(journal)
 
     def load(self, rows: DataFrame, path: str = "path") -> DataFrame:
         """Add the ``content`` of the file in column ``path``; null if it is missing or can't be opened.
 
         Filter and join first, then load: contents aren't shuffled, and skipped files are never read.
         """
-        schema = StructType([*rows.schema, StructField("content", BinaryType())])
+        return self.read(rows, path).drop("read_error")
+
+    def read(self, rows: DataFrame, path: str = "path", tasks: int | None = None) -> DataFrame:
+        """Like ``load``, in so many ``tasks``, and with a ``read_error`` that says why a content is null."""
+        added = StructField("content", BinaryType()), StructField("read_error", StringType())
         # Rows without a path go by their other columns, so that they don't all meet in one task.
         spread = F.when(F.col(path).isNull(), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(path))
-        read = functools.partial(_read, self._uri, path)
-        return rows.repartition(task_count(rows), spread).mapInArrow(read, schema)
+        read = functools.partial(_read, self._opener, path)
+        return rows.repartition(tasks or task_count(rows), spread).mapInArrow(read, StructType([*rows.schema, *added]))
 
     def write(
         self, files: DataFrame, path: str = "path", store: Callable[[DataFrame], DataFrame] = materialize
@@ -105,12 +137,18 @@ class FileTree:
         so runs the job. A task that is retried writes the same bytes again.
         """
         schema = StructType([*files.drop("content").schema, StructField("write_error", StringType())])
-        write = functools.partial(_write, self._uri, path)
+        write = functools.partial(_write, self._opener, path)
         return store(files.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, schema))
 
     @property
-    def _uri(self) -> str:
-        return storage.as_uri(self.root)
+    def _opener(self) -> Opener:
+        return functools.partial(self.locate, storage.as_uri(self.root))
+
+
+def locked_folders(listed: DataFrame) -> DataFrame:
+    """The ``path`` and ``problem`` of each folder that a listing couldn't open."""
+    locked = listed.where(F.col("list_error").isNotNull())
+    return locked.select(F.regexp_replace("path", r"(?s)(?<=.)/\z", ""), "list_error").toDF("path", "problem")
 
 
 def _join(root: str, path: str) -> str:
@@ -123,52 +161,64 @@ def _inside(root: str, path: str) -> str:
     return _join(root, path)
 
 
-def _walk(root: str, n_folders: int, n_files: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, top = storage.locate(root)
+def _fault_name(fault: OSError) -> str:
+    """The name of a fault that concerns only one path. Any other is raised again."""
+    if fault.errno not in _PATH_FAULTS:
+        raise fault
+    return errno.errorcode[fault.errno]
+
+
+def _walk(opener: Opener, n_folders: int, n_files: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, top = opener()
 
     def examine(given: list[dict]) -> Iterator[tuple]:
         for row in given:
             if not row["is_folder"] and (entry := storage.describe(system, _inside(top, row["path"]))):
-                yield row["path"], *entry[1:]
-        folders, spare = deque(row["path"] for row in given if row["is_folder"]), n_folders
+                yield row["path"], *entry[1:], None
+        folders, spare = deque(_join("", row["path"]) for row in given if row["is_folder"]), n_folders
         while folders:
             folder = folders.popleft()
-            for entry in storage.entries(system, _inside(top, folder), n_described=n_files):
-                if entry.is_folder and spare:
-                    spare -= 1
-                    folders.append(_join(folder, entry.name))
-                else:
-                    yield _join(folder, entry.name), *entry[1:]
+            try:
+                for entry in storage.entries(system, _inside(top, folder), n_described=n_files):
+                    if entry.is_folder and spare:
+                        spare -= 1
+                        folders.append(_join(folder, entry.name))
+                    else:
+                        yield _join(folder, entry.name), *entry[1:], None
+            except OSError as fault:
+                yield _join(folder, ""), True, None, None, _fault_name(fault)
 
     for batch in batches:
         found = examine(batch.to_pylist())
         while rows := list(itertools.islice(found, _BATCH_ROWS)):
-            yield pa.record_batch([list(values) for values in zip(*rows)], schema=_LISTING_ARROW)
+            yield pa.record_batch([list(values) for values in zip(*rows)], schema=_LISTING)
 
 
-def _read(root: str, column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, top = storage.locate(root)
+def _read(opener: Opener, column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, top = opener()
 
-    def content_of(path: str | None) -> bytes | None:
+    def attempt(path: str | None) -> tuple[bytes | None, str | None]:
         try:
-            return None if path is None else storage.read_file(system, _inside(top, path))
+            return None if path is None else storage.read_file(system, _inside(top, path)), None
         except OSError as fault:
-            if fault.errno in _PATH_FAULTS or not storage.describe(system, _join(top, path)):
-                return None
-            raise
+            if fault.errno not in _PATH_FAULTS and not storage.describe(system, _join(top, path)):
+                return None, MISSING
+            return None, MISSING if fault.errno in _ABSENCES else _fault_name(fault)
 
     for batch in batches:
-        contents, held = [], 0
+        outcomes, held = [], 0
         for done, path in enumerate(batch[column].to_pylist(), start=1):
-            contents.append(content_of(path))
-            held += len(contents[-1] or b"")
+            outcomes.append(attempt(path))
+            held += len(outcomes[-1][0] or b"")
             if held >= _BATCH_BYTES or done == len(batch):
-                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+                contents, errors = zip(*outcomes)
+                loaded = batch[done - len(outcomes) : done].append_column("content", pa.array(contents, pa.binary()))
+                yield loaded.append_column("read_error", pa.array(errors, pa.string()))
+                outcomes, held = [], 0
 
 
-def _write(root: str, column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, top = storage.locate(root)
+def _write(opener: Opener, column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, top = opener()
     make_folder = functools.lru_cache(maxsize=4096)(system.create_dir)
 
     def attempt(path: str, content: bytes | None) -> str | None:
@@ -178,9 +228,7 @@ def _write(root: str, column: str, batches: Iterable[pa.RecordBatch]) -> Iterato
                 make_folder(posixpath.dirname(target))
                 storage.write_file(system, target, content)
         except OSError as fault:
-            if fault.errno not in _PATH_FAULTS:
-                raise
-            return errno.errorcode[fault.errno]
+            return _fault_name(fault)
         return None
 
     for batch in batches:

@@ -25,7 +25,7 @@ class ScriptedHttp:
         self.log.mkdir()
 
     def endpoint(self, **settings) -> Endpoint:
-        unlimited = Endpoint(ADDRESS, MADE_UP_KEY, connections=2, calls_per_second=1e6, transport=self)
+        unlimited = Endpoint(ADDRESS, MADE_UP_KEY, connections=2, polls_per_second=1e6, transport=self)
         return dataclasses.replace(unlimited, **settings)
 
     def calls(self, url_ending: str = "") -> list[dict]:

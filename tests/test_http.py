@@ -71,10 +71,20 @@ def test_a_failed_step_stops_only_its_document(spark, tmp_path):
         assert submit(spark, endpoint, {"/1.pdf": b"x"}) == [("/1.pdf", "no_location", None)]
 
 
-def test_all_connections_together_keep_to_the_rate(spark, tmp_path):
+def test_submissions_wait_only_for_their_own_rate(spark, tmp_path):
+    files = {f"/{number}.pdf": b"x" for number in range(1, 7)}
+    free, paced = ScriptedHttp(tmp_path / "free"), ScriptedHttp(tmp_path / "paced")
+    submit(spark, free.endpoint(connections=1, polls_per_second=0.1), files)
+    submit(spark, paced.endpoint(connections=1, submissions_per_second=5), files)
+    (first, *_, last), (first_paced, *_, last_paced) = (http.calls("/upload-locations") for http in (free, paced))
+    assert last["time"] - first["time"] < 10 and last_paced["time"] - first_paced["time"] >= 0.95
+
+
+def test_all_connections_together_keep_to_the_polling_rate(spark, tmp_path):
     http = ScriptedHttp(tmp_path / "calls")
     jobs = spark.createDataFrame([(str(number),) for number in range(1, 21)], "job_id string")
-    answers = HttpService(http.endpoint(connections=4, calls_per_second=20)).poll(jobs.distinct(), 1)
+    endpoint = http.endpoint(connections=4, polls_per_second=20, submissions_per_second=0.01)
+    answers = HttpService(endpoint).poll(jobs.distinct(), 1)
     assert len(answers.inputFiles()) == 4
     assert all(state == "completed" and MADE_UP_KEY not in body for state, body in tuples(answers, "state", "body"))
     assert len(set(tuples(answers, "seq"))) == 20

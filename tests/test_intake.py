@@ -127,7 +127,7 @@ def test_a_crash_between_batches_sends_no_document_twice(run, root, http, monkey
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(HttpService, "submit", lambda *arguments: crash() if http.submitted() else submit(*arguments))
         run("submit", batch_size=4)
-    assert 0 < len(http.submitted()) < len(names)
+    assert http.submitted() == names[:4]
     assert len(tuples(run("submit", batch_size=2).pending)) == len(names) and http.submitted() == names
 
 
@@ -174,5 +174,5 @@ def test_reconciling_twice_leaves_the_same_ledger(spark, workspace):
 
 def test_the_work_list_can_include_everything(corpus, root, workspace):
     lay_out(root, dict.fromkeys(["/a.pdf", "/a_1.completed.json", "/b.pdf", "/b_2.error.json", "/c.pdf"], ""))
-    work = planning.plan_work(*corpus.listing(), workspace.ledger.entries(), reprocess=True)
+    work = planning.plan_work(*corpus.listing()[:2], workspace.ledger.entries(), reprocess=True)
     assert tuples(work, "path", "reason") == [("/a.pdf", "reprocess"), ("/b.pdf", "retry"), ("/c.pdf", "new")]

@@ -8,9 +8,10 @@ import pytest
 
 from scanfold.functions.pdf_info import Pdf
 from scanfold.operators.pdfs import DEFAULT_KEY
+from scanfold.operators.results import list_audited_pages
 from scanfold.plans import publish
-from scanfold.plans.collect import POLL_ONCE
-from scanfold.service.recorded import RecordedService
+from scanfold.plans.collect import POLL_ONCE, Polling
+from scanfold.service.recorded import RecordedService, StepwiseService
 from tests.builders import MADE_UP_KEY, envelope, field, files_in, lay_out, pdf, response, table
 from tests.comparing import tuples
 
@@ -52,7 +53,8 @@ def test_a_restart_finishes_the_outputs_and_doubles_none(run, root, workspace, m
         "/b_11.error.json",
     ]
     assert MADE_UP_KEY not in str(files_in(root))
-    assert tuples(publish.published_audit(workspace), "missing_pages", "pages_without_pid") == [("2,3", "4")]
+    audit = list_audited_pages(publish.published_audit(workspace))
+    assert tuples(audit, "missing_pages", "pages_without_pid") == [("2,3", "4")]
     assert tuples(workspace.ledger.entries()) == [("12", "/c.pdf")]
 
 
@@ -62,6 +64,21 @@ def test_an_older_job_that_ends_later_leaves_the_pdf_alone(run, root):
     assert json.loads(Pdf(files_in(root)["/a_dv.pdf"]).entry(DEFAULT_KEY))["id"] == 10
 
 
+def test_a_newer_job_supersedes_that_of_an_earlier_run(run, root):
+    assert run("9 /a.pdf") == [("9", 1, 1, 0, "embedded", None)]
+    assert run("10 /a.pdf") == [("10", 3, 2, 2, "embedded", None), ("9", 1, 1, 0, "superseded", None)]
+    assert json.loads(Pdf(files_in(root)["/a_dv.pdf"]).entry(DEFAULT_KEY))["id"] == 10
+
+
+def test_a_newer_job_supersedes_that_of_an_earlier_poll(spark, corpus, root, workspace):
+    lay_out(root, {"/a.pdf": pdf()})
+    workspace.ledger.adopt(spark.createDataFrame([("9 /a.pdf",), ("10 /a.pdf",)], "line string"))
+    answers = table(spark, "poll_responses", [response(0, 10, "running"), *RESPONSES])
+    service = StepwiseService(table(spark, "submit_receipts", []), answers, workspace.ledger.entries(), 2)
+    manifest = publish.collect_and_publish(corpus, service, workspace, Polling(2, wait_seconds=0))
+    assert tuples(manifest, "job_id", "pdf_status") == [("10", "embedded"), ("9", "superseded")]
+
+
 def test_a_job_with_an_unwritable_output_stays_pending(run, root, workspace):
     lay_out(root, {"/a_9.completed": "a file where the encounter folder belongs"})
     assert run("9 /a.pdf")[0][-1] is not None
