@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from scanfold.functions import paths
 from scanfold.operators import documents, planning
 from scanfold.plans.recovery import without_quarantined
-from scanfold.session import temporary_stages
-from scanfold.sources.corpus import Corpus
+from scanfold.session import materialize, temporary_stages
+from scanfold.sources.corpus import Corpus, PackedCorpus
 from scanfold.sources.versioned import VersionedTable
 from scanfold.sources.workspace import Workspace
 from scanfold.streaming import sinks
 
+_SCHEMA = "path string, md5 string, size_bytes bigint, reason string, read_error string"
+
 
 def watch_documents(
     arrivals: DataFrame,
@@ -23,19 +26,23 @@ def watch_documents(
 ) -> StreamingQuery:
     """Append to ``new_documents`` each arriving document that is neither completed nor pending.
 
-    Sidecars and ledger are read afresh for every micro-batch. A path is handed on only the first time it
-    arrives; sending failed and edited documents again is left to the batch intake.
+    A micro-batch looks for sidecars only in its own folders, and reads only the documents that it hands on: from
+    its own ``content`` if it has that column, else from the corpus. One that can't be read is handed on with its
+    ``read_error``. A path is handed on once; sending failed and edited documents again is left to the intake.
     """
-    store = sinks.into(_table(workspace))
+    table = _table(workspace)
+    fingerprint = {name: documents.upload_columns()[name] for name in ("md5", "size_bytes")}
 
     @temporary_stages()
     def hand_on(batch: DataFrame, batch_id: int) -> None:
-        result_files = without_quarantined(corpus.listing().result_files, workspace)
-        store(planning.plan_work(batch, result_files, workspace.ledger.entries()), batch_id)
+        arrived = sinks.not_yet_in(table, batch.select("path").distinct(), "path")
+        beside = corpus.results_in(arrived.select(paths.folder("path").alias("folder")))
+        work = planning.plan_work(arrived, without_quarantined(beside, workspace), workspace.ledger.entries())
+        source = PackedCorpus(batch, beside, corpus.tree) if "content" in batch.columns else corpus
+        described = source.load(materialize(work), derived=fingerprint).dropDuplicates(["path"])
+        sinks.into(table)(described.select("path", *fingerprint, "reason", "read_error"), batch_id)
 
-    fingerprints = documents.fingerprint(documents.select_documents(arrivals, types))
-    first_seen = fingerprints.select("path", "md5", "size_bytes").dropDuplicates(["path"])
-    return sinks.start(first_seen, workspace, "new_documents", hand_on, interval)
+    return sinks.start(documents.select_documents(arrivals, types), workspace, "new_documents", hand_on, interval)
 
 
 def new_documents(workspace: Workspace) -> DataFrame:
@@ -44,4 +51,4 @@ def new_documents(workspace: Workspace) -> DataFrame:
 
 
 def _table(workspace: Workspace) -> VersionedTable:
-    return workspace.table("new_documents", "path string, md5 string, size_bytes bigint, reason string")
+    return workspace.table("new_documents", _SCHEMA)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanfold.functions import utc
 from scanfold.operators import logs
+from scanfold.session import temporary_stages
 from scanfold.sources.versioned import VersionedTable
 from scanfold.sources.workspace import Workspace
 from scanfold.streaming import sinks
@@ -29,23 +30,21 @@ def track_jobs(
     receipts: DataFrame, responses: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
     """Append each job to ``finished_jobs`` once, as soon as it is both accepted and answered as ended."""
-    # In a stream the current time is that of the micro-batch, and a replay sees the same one. So it tells
-    # the batch that made a job whole from the later ones that merely repeat its rows.
-    now = F.current_timestamp()
-    first_seen = {part: F.min(F.when(F.col(part).isNotNull(), F.col("seen"))) for part in ("receipt", "answer")}
     finished = (
         _job_events(receipts, responses)
-        .withColumn("seen", now)
         .groupBy("job_id")
-        .agg(
-            F.min("receipt").alias("receipt"),
-            F.min("answer").alias("answer"),
-            F.greatest(*first_seen.values()).alias("whole_since"),
-        )
-        .where(F.col("receipt").isNotNull() & F.col("answer").isNotNull() & (F.col("whole_since") == now))
+        .agg(F.min("receipt").alias("receipt"), F.min("answer").alias("answer"))
+        .where(F.col("receipt").isNotNull() & F.col("answer").isNotNull())
         .select("job_id", "receipt.path", "answer.state", "answer.seq", F.col("answer.ts").alias("finished_at"))
     )
-    return sinks.start(finished, workspace, "finished_jobs", sinks.into(_finished(workspace)), interval)
+    table = _finished(workspace)
+
+    @temporary_stages()
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        # Every later row about a finished job updates it again, so the table decides what is news.
+        sinks.into(table)(sinks.not_yet_in(table, batch, "job_id"), batch_id)
+
+    return sinks.start(finished, workspace, "finished_jobs", emit, interval)
 
 
 def finished_jobs(workspace: Workspace) -> DataFrame:

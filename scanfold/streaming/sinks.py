@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from scanfold.operators.bloom import narrowed_to
+from scanfold.session import fits_broadcast, materialize
 from scanfold.sources.versioned import VersionedTable
 from scanfold.sources.workspace import Workspace
 
@@ -45,3 +47,12 @@ def into(table: VersionedTable, keys: Sequence[str] = ()) -> Callable[[DataFrame
         return stored
 
     return write
+
+
+def not_yet_in(table: VersionedTable, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a micro-batch whose ``key`` the table lacks. Only keys that may match are ever shuffled."""
+    stored = table.read().select(key)
+    if not fits_broadcast(stored):
+        rows = materialize(rows)
+        stored = narrowed_to(stored, rows, [key])
+    return rows.join(stored, key, "left_anti")
