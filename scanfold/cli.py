@@ -11,14 +11,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanfold.functions import states
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.functions.requests import DEFAULT_JOB_NAME, DEFAULT_MODEL, RequestSettings
-from scanfold.operators import documents, pdfs, planning
-from scanfold.plans import embed, intake, packing, publish, recovery, tabulate
+from scanfold.operators import attention, documents, pdfs, planning
+from scanfold.plans import embed, inspection, intake, packing, publish, recovery, tabulate
 from scanfold.plans.collect import Polling
 from scanfold.queries.catalog import all_queries
 from scanfold.service.http import Endpoint, HttpService
-from scanfold.session import build_session, temporary_stages
+from scanfold.session import build_session, require_shared, temporary_stages
 from scanfold.sources.corpus import FolderCorpus, Scope, arriving_results
 from scanfold.sources.ledger import read_lines, rebase_lines
 from scanfold.sources.tables import SCHEMAS
@@ -31,7 +32,7 @@ API_KEY_VARIABLE = "SCANFOLD_API_KEY"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a document couldn't be sent or a file couldn't be written."""
+    """Run one command. The exit status is 1 if something couldn't be opened, sent or written."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("scanfold").setLevel(logging.DEBUG if arguments.verbose else logging.INFO)
@@ -66,7 +67,7 @@ def _intake(spark: SparkSession, arguments: Namespace) -> DataFrame:
         report.files_by_type.show()
         _show_counts(report.plan, "action")
         _show_counts(report.receipts, "outcome")
-    print(f"{report.pending.count()} jobs are still pending.")
+    _show_examples(report.pending, "jobs are still pending", workspace.folder("ledger"))
     return report.failures()
 
 
@@ -82,8 +83,7 @@ def _publish(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _recover(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild the ledger so that jobs with a missing or damaged result are polled again."""
     corpus, workspace = _places(spark, arguments)
-    receipts = workspace.table(intake.RECEIPTS_TABLE, SCHEMAS["submit_receipts"]).read()
-    _show_counts(recovery.resume_after_stop(workspace, receipts, corpus.results()), "status")
+    _show_counts(recovery.resume_after_stop(workspace, _receipts(workspace), corpus.results()), "status")
 
 
 def _tabulate(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -91,8 +91,12 @@ def _tabulate(spark: SparkSession, arguments: Namespace) -> DataFrame:
     corpus, workspace = _places(spark, arguments)
     result_files = corpus.results(Scope(arguments.folder, arguments.recursive, arguments.file))
     manifest = tabulate.export_csv(result_files, corpus.tree, workspace, arguments.split_on_pid)
-    _show_counts(tabulate.audit_results(result_files, workspace), "parse_status", "flagged")
-    return manifest.where(F.col("write_error").isNotNull())
+    audit = tabulate.audit_results(result_files, workspace)
+    _show_counts(audit, "parse_status", "flagged")
+    _show_examples(attention.audit_findings(audit), "faults were found", workspace.folder("page_audit"))
+    renamed = manifest.where("renamed").select("pid", "csv_path")
+    _show_examples(renamed, "pids can't be file names", workspace.folder("csv_manifest"))
+    return manifest.where(F.col("write_error").isNotNull() | (F.col("parse_status") == states.UNREADABLE))
 
 
 def _embed(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -101,7 +105,17 @@ def _embed(spark: SparkSession, arguments: Namespace) -> DataFrame:
     result_files = corpus.results(Scope(arguments.folder, arguments.recursive, arguments.file))
     report = embed.embed_results(result_files, corpus, workspace, arguments.in_place, arguments.key)
     _show_counts(report, "status")
-    return report.where(F.col("status") == "not_written")
+    return report.where(F.col("status").isin("not_written", states.UNREADABLE))
+
+
+def _inspect(spark: SparkSession, arguments: Namespace) -> None:
+    """Name all that needs attention, and check every result against what was sent."""
+    corpus, workspace = _places(spark, arguments)
+    report = inspection.report_attention(corpus, workspace)
+    print(report.summary())
+    report.findings.show(truncate=False)
+    verified = inspection.verify_results(corpus, _receipts(workspace), workspace)
+    _show_examples(verified.where(F.col("reasons") != ""), "results fail a check", workspace.folder("verified_results"))
 
 
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
@@ -120,9 +134,9 @@ def _watch(spark: SparkSession, arguments: Namespace) -> None:
         time.sleep(arguments.every)
 
 
-def _pack(spark: SparkSession, arguments: Namespace) -> None:
+def _pack(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Copy the tree, its ledger and its logs into a folder of tables for the query command."""
-    packing.export_tables(*_places(spark, arguments), arguments.data_dir)
+    return packing.export_tables(*_places(spark, arguments), arguments.data_dir)
 
 
 def _query(spark: SparkSession, arguments: Namespace) -> None:
@@ -135,14 +149,20 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _places(spark: SparkSession, arguments: Namespace) -> tuple[FolderCorpus, Workspace]:
-    return FolderCorpus(FileTree(spark, arguments.root)), Workspace(spark, arguments.workspace)
+    root, workspace = (require_shared(spark, location) for location in (arguments.root, arguments.workspace))
+    return FolderCorpus(FileTree(spark, root)), Workspace(spark, workspace)
+
+
+def _receipts(workspace: Workspace) -> DataFrame:
+    return workspace.table(intake.RECEIPTS_TABLE, SCHEMAS["submit_receipts"]).read()
 
 
 def _service(arguments: Namespace, workspace: Workspace) -> HttpService:
     api_key = os.environ.get(API_KEY_VARIABLE)
     if not api_key:
         raise SystemExit(f"Set {API_KEY_VARIABLE} to the service's API key.")
-    endpoint = Endpoint(arguments.address, api_key, arguments.connections, arguments.calls_per_second)
+    rates = arguments.polls_per_second, arguments.submissions_per_second
+    endpoint = Endpoint(arguments.address, api_key, arguments.connections, *rates)
     return HttpService(endpoint, store=workspace.table(intake.RESPONSES_TABLE).append)
 
 
@@ -150,6 +170,12 @@ def _show_counts(rows: DataFrame, *columns: str) -> None:
     rows.groupBy(*columns).count().orderBy(*columns).show()
 
 
+def _show_examples(rows: DataFrame, what: str, location: str) -> None:
+    if count := rows.count():
+        print(f"{count} {what}. All are in {location}; the first are:")
+        rows.orderBy(*rows.columns).show(truncate=False)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="scanfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -168,6 +194,7 @@ def _parser() -> ArgumentParser:
     add("recover", _recover, _place_options)
     add("tabulate", _tabulate, _place_options, _scope_options, _tabulate_options)
     add("embed", _embed, _place_options, _scope_options, _embed_options)
+    add("inspect", _inspect, _place_options)
     add("watch", _watch, _place_options, _watch_options)
     add("pack", _pack, _place_options, _pack_options)
     add("query", _query, _query_options)
@@ -184,7 +211,8 @@ def _service_options(command: ArgumentParser) -> None:
     add = command.add_argument
     add("--address", required=True, help="the service's base URL")
     add("--connections", type=int, default=Endpoint.connections, help="tasks that call the service at once")
-    add("--calls-per-second", type=float, default=Endpoint.calls_per_second, help="for all tasks together")
+    add("--polls-per-second", type=float, default=Endpoint.polls_per_second, help="for all tasks together")
+    add("--submissions-per-second", type=float, default=Endpoint.submissions_per_second, help="by default no limit")
     add("--polls", type=int, default=Polling.rounds, help="how often to ask about each job")
     add("--wait", type=float, default=Polling.wait_seconds, help="seconds between polls")
 

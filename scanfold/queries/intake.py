@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from scanfold.functions import states
 from scanfold.operators import logs
 from scanfold.operators.results import read_envelopes
-from scanfold.plans import collect, extract, intake, publish, recovery
+from scanfold.plans import collect, extract, inspection, intake, publish, recovery
 from scanfold.queries import sql_terms as sql
 from scanfold.queries.documents import SETTINGS
 from scanfold.queries.inputs import read_logs, recorded_service, workspace_with_ledger
 from scanfold.service.recorded import StepwiseService
 from scanfold.sources.corpus import PackedCorpus
 from scanfold.sources.ledger import ledger_line
-from scanfold.sources.tables import read_tables
+from scanfold.sources.tables import read_table, read_tables
 from scanfold.sources.workspace import Workspace
 
 # The logs hold every job's final answer and cost nothing to ask again, so one batch and one poll are enough.
@@ -185,3 +185,59 @@ def apply_extractor(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = PackedCorpus.open(data_dir, workspace)
     answers = extract.apply_extractor(corpus, extract.detect_format, workspace.table("responses"))
     return answers.select("path", "status", F.col("response").alias("format"), "error", "request_key")
+
+
+def attention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the ledger's jobs; then every job still pending, unusable result and run of faulty pages."""
+    workspace = workspace_with_ledger(spark, data_dir, "attention")
+    corpus = PackedCorpus.open(data_dir, workspace)
+    collect.collect_results(workspace, recorded_service(spark, data_dir), corpus.tree, collect.POLL_ONCE)
+    return inspection.report_attention(corpus, workspace).findings
+
+
+ATTENTION_REPORT_SQL = f"""
+WITH {sql.ENTRIES}, {sql.RESPONSES},
+collected AS (
+    SELECT DISTINCT {sql.sidecar_path("path", "job_id", "state")} AS path, body
+    FROM entries JOIN deciding USING (job_id)),
+stored AS (FROM collected UNION ALL SELECT path, body FROM result_files ANTI JOIN collected USING (path))
+FROM (
+    WITH result_files AS (FROM stored), {sql.FIELDS},
+    faulty AS (
+        SELECT 'missing_pages' AS kind, result_path, page
+        FROM (SELECT result_path, unnest(range(1, pages_processed)) AS page FROM results WHERE records IS NOT NULL)
+        ANTI JOIN fields USING (result_path, page)
+        UNION SELECT 'pages_without_pid', result_path, page FROM fields WHERE pid IS NULL AND page IS NOT NULL),
+    runs AS (SELECT *, page - row_number() OVER (PARTITION BY kind, result_path ORDER BY page) AS run FROM faulty)
+    SELECT kind, result_path AS path, min(page) || '..' || max(page) AS item, count(*) AS n_pages
+    FROM runs GROUP BY kind, result_path, run
+    UNION ALL SELECT 'pending_job', path, job_id, NULL FROM entries ANTI JOIN deciding USING (job_id)
+    UNION ALL SELECT 'unusable_result', result_path,
+        CASE WHEN lower(envelope ->> 'state') = 'error' THEN 'error' ELSE parse_status END, NULL
+    FROM results WHERE records IS NULL)
+"""
+
+
+def verify_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each completed result against its receipt and the document that was sent; the checks that it fails."""
+    workspace = Workspace.in_scratch(spark, "verify")
+    receipts = read_table(spark, data_dir, "submit_receipts")
+    return inspection.verify_results(PackedCorpus.open(data_dir, workspace), receipts, workspace)
+
+
+VERIFY_RESULTS_SQL = f"""
+WITH {sql.DOCUMENTS}, {sql.PDFS}, {sql.SIDECARS}, {sql.FIELDS}, {sql.RECEIPTS},
+counted AS (
+    SELECT path, CASE WHEN is_good IS NULL THEN 1 WHEN is_good THEN page_count END AS page_count
+    FROM documents LEFT JOIN pdfs USING (path)),
+least AS (SELECT result_path, min(confidence) AS confidence FROM fields GROUP BY result_path)
+SELECT result_path, path AS sent_path, page_count,
+       CASE WHEN path IS NULL THEN 'no_receipt' ELSE concat_ws(',',
+           CASE WHEN base <> {sql.base("path")} THEN 'misplaced' END,
+           CASE WHEN document_name IS DISTINCT FROM {sql.name("path")} THEN 'wrong_name' END,
+           CASE WHEN page_count IS NOT NULL AND page_count IS DISTINCT FROM pages_processed THEN 'wrong_pages' END,
+           CASE WHEN confidence < threshold AND NOT isnan(threshold) THEN 'below_threshold' END) END AS reasons
+FROM sidecars JOIN results USING (result_path) LEFT JOIN least USING (result_path)
+LEFT JOIN first_accepted USING (job_id) LEFT JOIN counted USING (path)
+WHERE state = 'completed' AND records IS NOT NULL
+"""

@@ -18,7 +18,7 @@ from tests.builders import MADE_UP_KEY, envelope, field, files_in, lay_out, pdf
 from tests.comparing import tuples
 from tests.scripted_http import ADDRESS, ScriptedHttp
 
-SERVICE = ["--address", ADDRESS, "--calls-per-second", "1000", "--polls", "1"]
+SERVICE = ["--address", ADDRESS, "--polls-per-second", "1000", "--polls", "1"]
 
 
 @pytest.fixture
@@ -42,7 +42,11 @@ def test_the_three_workflows_in_a_row(run, http, root, tmp_path, capsys):
     lay_out(root, {"/in/1.pdf": pdf(), "/in/old.png": "x"})
     (tmp_path / "pending.txt").write_text(f"200 {root}/in/old.png\n")
     assert run("intake", *SERVICE, "--service", "records", "--adopt-ledger", str(tmp_path / "pending.txt")) == 0
-    assert "1 jobs are still pending" in capsys.readouterr().out and http.submitted() == ["1.pdf"]
+    printed = capsys.readouterr().out
+    assert "1 jobs are still pending" in printed and "/in/old.png" in printed and http.submitted() == ["1.pdf"]
+    assert run("inspect") == 0
+    printed = capsys.readouterr().out
+    assert "1 pending_job, 0 unusable_result" in printed and "wrong_name" in printed
     assert run("tabulate", "--recursive", "--split-on-pid") == 0
     assert run("embed", "--file", "/in/1_1.completed.json") == 0
     assert sorted(files_in(root / "in")) == [
