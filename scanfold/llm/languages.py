@@ -31,6 +31,7 @@ from scanfold.session import materialize
 UNDETERMINED = "und"
 
 _HASH_BITS = 17
+_BYTES_AT_ONCE = 2**18
 # The share of a language's trigrams that is expected to be foreign to it: names, quotations and noise.
 _FOREIGN_SHARE = 0.05
 # Every byte is in three trigrams, so they say about a third as much as independent ones would.
@@ -117,7 +118,8 @@ def keep_languages(
     """
     if wanted is None and not model.languages:
         return docs.where(_has_letters())
-    found = identify_languages(docs.select(row_key().alias("key"), "text", F.col(host).alias("host")), model, min_confidence)
+    evidence = docs.select(row_key().alias("key"), "text", F.col(host).alias("host"))
+    found = identify_languages(evidence, model, min_confidence)
     rejected = found.where(~F.col("language").isin(list(model.languages if wanted is None else wanted)))
     verdicts = materialize(rejected.select(F.struct("key", "host").alias("key"), F.lit(True).alias("goes")).distinct())
     placed = keyed(docs).withColumn("key", F.struct("key", F.col("row")[host].alias("host")))
@@ -142,8 +144,9 @@ def _scored(rows: DataFrame, model: TextModel) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def by_text(texts: pa.Array) -> pa.Array:
-        parts = [_text_posteriors(part["text"], shared.value) for part in text_slices([pa.record_batch({"text": texts})], 2**18)]
-        return pa.FixedSizeListArray.from_arrays(np.concatenate(parts).ravel(), len(shared.value) + 1).cast(pa.list_(pa.float64()))
+        parts = text_slices([pa.record_batch({"text": texts})], _BYTES_AT_ONCE)
+        chances = np.concatenate([_text_posteriors(part["text"], shared.value) for part in parts])
+        return pa.FixedSizeListArray.from_arrays(chances.ravel(), chances.shape[1]).cast(pa.list_(pa.float64()))
 
     host = F.coalesce(F.btrim(F.lower(optional("host")), F.lit(". ")), F.lit(""))
     declared = _primary_tag(optional("declared"))
@@ -154,7 +157,7 @@ def _scored(rows: DataFrame, model: TextModel) -> DataFrame:
         host.alias("host"),
         domain.alias("domain"),
         F.regexp_extract(host, r"\.([a-z][^.]*)$", 1).alias("suffix"),
-        F.when(declared.isin(list(model.languages)), declared).when(declared.isNotNull(), UNDETERMINED).alias("declared"),
+        F.when(~declared.isin(list(model.languages)), UNDETERMINED).otherwise(declared).alias("declared"),
         F.coalesce(_has_letters(), F.lit(False)).alias("has_letters"),
         F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"),
     )
@@ -207,7 +210,8 @@ def _declaration_likelihoods(by_declaration: dict[str | None, np.ndarray], class
         return F.zip_with(sums, "by_text", lambda whole, own: whole - own)
 
     alike = F.coalesce(*(F.when(F.col("declared") == name, F.lit(row.tolist())) for name, row in zip(classes, counts)))
-    rates = F.zip_with(without_own(alike), without_own(F.lit(counts.sum(axis=0).tolist())), lambda part, whole: part / whole)
+    declaring = F.lit(counts.sum(axis=0).tolist())
+    rates = F.zip_with(without_own(alike), without_own(declaring), lambda part, whole: part / whole)
     return F.coalesce(rates, F.lit([1.0] * len(classes)))
 
 

@@ -14,12 +14,14 @@ class Family(NamedTuple):
 
 def _creative_commons(code: str, *terms: str) -> Family:
     spelled = ("Creative Commons " + "-".join(("Attribution", *terms)), f"CC {code}")
-    return Family(tuple(f"{name} {end}" for name in spelled for end in ("license", "3.0", "4.0", "4.0 International License")))
+    endings = ("license", "3.0", "4.0", "4.0 International License")
+    return Family(tuple(f"{name} {ending}" for name in spelled for ending in endings))
 
 
 def _gnu(short: str, title: str) -> Family:
+    abbreviated = (f"GNU {short}", f"{short} v3", f"{short}v3", f"{short}-3.0")
     return Family(
-        (title, f"{title}, version 2", f"{title} version 3 or later", f"GNU {short}", f"{short} v3", f"{short}v3", f"{short}-3.0"),
+        (title, f"{title}, version 2", f"{title} version 3 or later", *abbreviated),
         (
             f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} "
             "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
@@ -32,7 +34,13 @@ def _gnu(short: str, title: str) -> Family:
 FAMILIES = {
     "AGPL": _gnu("AGPL", "GNU Affero General Public License"),
     "Apache": Family(
-        ("Apache License", "Apache License, Version 2.0", "Apache Software License", "Apache 2.0 license", "Apache-2.0"),
+        (
+            "Apache License",
+            "Apache License, Version 2.0",
+            "Apache Software License",
+            "Apache 2.0 license",
+            "Apache-2.0",
+        ),
         (
             'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
             "compliance with the License.",

@@ -105,7 +105,7 @@ def scan_licenses(
             found = let(_similarity(words, templates[family]), lambda value: described(family, probability, value))
             return F.when((family != UNKNOWN) & (probability >= min_probability), found)
 
-        return let(plain_words(paragraph), lambda words: let(_logits(words, model), lambda logits: judged(words, logits)))
+        return let(plain_words(paragraph), lambda words: let(_logits(words, model), lambda own: judged(words, own)))
 
     paragraphs = F.split(F.coalesce("text", F.lit("")), paragraph_break)
     findings = F.filter(F.transform(paragraphs, finding), lambda found: found.isNotNull())
@@ -139,7 +139,11 @@ def _logits(words: Column, model: LicenseModel) -> Column:
 
 def _surprise(logits: Column, chosen: Column) -> Column:
     """The negative log of the probability that the softmax gives to the ``chosen`` logit."""
-    return let(chosen, lambda own: F.log(F.aggregate(logits, F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - own))))
+
+    def against(own: Column) -> Column:
+        return F.log(F.aggregate(logits, F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - own)))
+
+    return let(chosen, against)
 
 
 def _similarity(words: Column, templates: Column) -> Column:
@@ -156,7 +160,7 @@ def _similarity(words: Column, templates: Column) -> Column:
 
 
 def _notices(spark: SparkSession, families: Mapping[str, Family]) -> DataFrame:
-    """The ``words`` and ``label`` of all framed names, whole notices, single lines of those, and counterexamples."""
+    """The ``words`` and ``label`` of all framed names, whole notices and counterexamples."""
     others = [frame.format(name) for frame, name in itertools.product(FRAMES, OTHER_LICENSES)]
     rows = [(0, text, False) for text in (*others, *LOOKALIKES * 3)]
     for label, family in enumerate(families.values(), start=1):
@@ -175,7 +179,8 @@ def _prose(docs: DataFrame, max_documents: int, templates: dict[str, list[list[s
     lines = F.regexp_extract_all("text", F.lit(r"[^\n]{1,400}"), 0)
     line = let(lines, lambda own: F.get(own, F.pmod(F.hash("text"), F.greatest(F.size(own), F.lit(1)))))
     sample = bounded_sample(docs.select("text"), max_documents).select(once(plain_words(line)).alias("words"))
-    wordings = constant(sorted({pair for family in templates.values() for pairs in family for pair in pairs}), "array<string>")
+    known = {pair for family in templates.values() for template in family for pair in template}
+    wordings = constant(sorted(known), "array<string>")
     pairs = _word_pairs(F.col("words"))
     ordinary = 2 * F.size(F.array_intersect(pairs, wordings)) < F.size(pairs)
     return sorted(row.words for row in sample.where(ordinary).collect())
@@ -192,7 +197,8 @@ def _examples(notices: DataFrame, prose: list[list[str]]) -> DataFrame:
         .union(plain.select("number", F.lit(0), "words", F.lit("prose")))
     )
     held_out = F.pmod(F.xxhash64("number"), F.lit(5)) == 0
-    return rows.select("label", "origin", held_out.alias("held_out"), F.array_distinct(_terms(F.col("words"))).alias("terms"))
+    terms = F.array_distinct(_terms(F.col("words")))
+    return rows.select("label", "origin", held_out.alias("held_out"), terms.alias("terms"))
 
 
 def _calibrate(predictions: DataFrame) -> tuple[float, float]:

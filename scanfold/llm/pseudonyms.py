@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.functions.columns import let, once
+from scanfold.functions.columns import let
 from scanfold.llm.frames import record, unboxed
 
 # Takes digits and their radices, both arrays, to other digits below the same radices.
@@ -115,7 +115,8 @@ def _feistel(digits: Column, radices: Column, key: str, tweak: str) -> Column:
 
             def shift(noise: Column) -> Column:
                 def moved(digit: Column, i: Column) -> Column:
-                    return ((digit + (i + turn) % 2 * F.pmod(F.xxhash64(i, noise), radices[i])) % radices[i]).cast("int")
+                    step = (i + turn) % 2 * F.pmod(F.xxhash64(i, noise), radices[i])
+                    return ((digit + step) % radices[i]).cast("int")
 
                 return F.transform(state, moved)
 
@@ -163,7 +164,7 @@ def _laid_out(value: Column, rewrite: Callable[[Column], Column]) -> Column:
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
-    """Everything but the top-level domain changes, and addresses of one domain keep sharing one."""
+    """All ASCII letters and digits before the top-level domain change. Addresses of one domain keep sharing one."""
     name, domain, suffix = (F.regexp_extract(value, r"(.*)@(.*)(\..*)", part) for part in (1, 2, 3))
     return F.concat(_scrambled(name, cipher), F.lit("@"), _scrambled(domain, cipher), suffix)
 
@@ -278,6 +279,5 @@ _KINDS = {
     ),
 }
 # A value is no part of a longer word or number, except that a time may follow a date.
-_ANY_VALUE = (
-    r"(?<![A-Za-z\d])(?<!\d\.)(?:" + "|".join(kind.pattern for kind in _KINDS.values()) + r")(?:(?=T\d\d:)|(?![A-Za-z\d]|\.\d))"
-)
+_BEFORE, _AFTER = r"(?<![A-Za-z\d])(?<!\d\.)", r"(?:(?=T\d\d:)|(?![A-Za-z\d]|\.\d))"
+_ANY_VALUE = f"{_BEFORE}(?:{'|'.join(kind.pattern for kind in _KINDS.values())}){_AFTER}"

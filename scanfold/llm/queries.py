@@ -91,7 +91,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored, revisits = records.where("record_type != 'revisit'"), records.where("record_type = 'revisit'")
     originals = stored.select("response", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
-    resolved = lookup(revisits.select("page_id", "record_type", "response"), originals.distinct(), ["response"], "page_id")
+    pointers = revisits.select("page_id", "record_type", "response")
+    resolved = lookup(pointers, originals.distinct(), ["response"], "page_id")
     return stored.unionByName(resolved, allowMissingColumns=True).drop("response")
 
 
@@ -101,7 +102,8 @@ def _base32(sha1: Column) -> Column:
     def digits(whole: Column) -> Column:
         return F.concat(*(F.lpad(F.conv(F.substring(whole, at, 10), 16, 32), 8, "0") for at in range(1, 40, 10)))
 
-    return F.translate(let(sha1, digits), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    letters = string.ascii_uppercase
+    return F.translate(let(sha1, digits), string.digits + letters[:22], letters + "234567")
 
 
 DEDUPLICATED_LINES_SQL = """
@@ -134,7 +136,8 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents")
     pages = languages.page_evidence(read_table(spark, data_dir, "pages"))
-    both = documents.select("doc_id", "text", F.col("source").alias("host")).unionByName(pages, allowMissingColumns=True)
+    plain = documents.select("doc_id", "text", F.col("source").alias("host"))
+    both = plain.unionByName(pages, allowMissingColumns=True)
     found = languages.identify_languages(both, languages.fit_text_model(documents))
     keep = F.col("language") != languages.UNDETERMINED
     return found.select("doc_id", "page_id", "language", "confidence", keep.alias("keep"))

@@ -87,9 +87,10 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 8 * 2**20
     empty folder give no rows.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    files = listing.load(storage.as_uri(folder)).select("path", "length", F.ceil(F.col("length") / split_bytes).alias("n"))
-    n_splits, most_splits = files.agg(total("n"), F.max("n")).first()
-    splits = files.select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
+    files = listing.load(storage.as_uri(folder)).select("path", "length")
+    splits_in_file = F.ceil(F.col("length") / split_bytes)
+    n_splits, most_splits = files.agg(total(splits_in_file), F.max(splits_in_file)).first()
+    splits = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
     n_tasks = max(n_splits, 1)
     find_links = functools.partial(_links, split_bytes=split_bytes)
     links = splits.repartition(n_tasks).mapInArrow(find_links, "path string, start long, successor long")
@@ -106,7 +107,8 @@ def _write_file(batches: Iterable[pa.RecordBatch], folder: str, date: str, compr
     n_records = 0
     with storage.whole_file(*storage.locate(f"{folder}/{name}")) as stream:
         for batch in itertools.chain([first], batches):
-            for page, payload, original in zip(batch["page"].to_pylist(), batch["payload"], batch["original"].to_pylist()):
+            pages, originals = batch["page"].to_pylist(), batch["original"].to_pylist()
+            for page, payload, original in zip(pages, batch["payload"], originals):
                 record = warc_format.build_record(Page(**page), payload.as_py(), original and Page(**original), date)
                 stream.write(warc_format.as_member(record) if compress else record)
             n_records += len(batch)
@@ -164,12 +166,12 @@ def _candidates(path: str, start: int, end: int) -> Iterator[tuple[int, int]]:
     """Every offset of a split at which a whole record seems to start, with the offset that follows it."""
     packed = path.endswith(".gz")
     before, magic = (b"", GZIP_MAGIC) if packed else (BLANK_LINE, PLAIN_MAGIC)
+    find_end = warc_format.member_end if packed else warc_format.plain_record_end
     first, last = max(start - len(before), 0), end + len(magic) - 1
     with _opened(path, first, last) as (read, _):
         found = (first + match.end() - len(magic) for match in re.finditer(before + magic, read(first, last - first)))
         for offset in sorted({*found, 0} if start == 0 else found):
-            successor = warc_format.read_member(read, offset)[1] if packed else warc_format.plain_record_end(read, offset)
-            if successor:
+            if successor := find_end(read, offset):
                 yield offset, successor
 
 

@@ -92,6 +92,11 @@ def read_member(read: Reader, start: int) -> tuple[bytes, int | None]:
     return b"".join(parts), end - len(inflater.unused_data) if inflater.eof else None
 
 
+def member_end(read: Reader, start: int) -> int | None:
+    """Where the gzip member at ``start`` ends, which only unpacking it can tell; None if none starts there."""
+    return read_member(read, start)[1]
+
+
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes | None, bytes]:
     """A whole record's headers by their lower-case names, its HTTP header if it has one, and its payload."""
     head, _, block = record.removesuffix(BLANK_LINE).partition(BLANK_LINE)

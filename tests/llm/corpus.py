@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-_CLASHING = "row key hash number digest node size place lines dropped matches found values _salt _slice _word a.b".split()
+_CLASHING = "row key hash number digest node size place lines dropped matches found values _salt _slice a.b".split()
 
 
 def prose(seed: object, n_words: int, letters: str = "abcdefghijklmnop") -> str:

@@ -43,7 +43,8 @@ def by_brute_force(docs, items):
 
 
 def test_odd_rows_equal_brute_force(spark, as_at_scale):
-    found = find_test_items(with_clashes(table(spark, DOCS), "item_id"), with_clashes(table(spark, ITEMS, "item_id", "text")))
+    items = with_clashes(table(spark, ITEMS, "item_id", "text"))
+    found = find_test_items(with_clashes(table(spark, DOCS), "item_id"), items)
     assert_same_rows(tuples(found), by_brute_force(DOCS, ITEMS))
 
 

@@ -22,7 +22,8 @@ def text_in(language, seed=0, n_words=30):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(i, text_in(language, i), language) for language in LETTERS for i in range(30)]
-    return fit_text_model(table(spark, [*rows, (1, None, "de"), (2, "12", "it"), (3, "ab", None)], "doc_id", "text", "lang"))
+    rows += [(1, None, "de"), (2, "12", "it"), (3, "ab", None)]
+    return fit_text_model(table(spark, rows, "doc_id", "text", "lang"))
 
 
 def test_held_out_documents_get_their_label(spark, sample_dir):
@@ -65,8 +66,9 @@ def test_a_declaration_that_everyone_makes_counts_for_little(spark, model):
 
 
 def test_pages_give_their_main_text_host_and_declaration(spark):
+    cluttered = "<HTML dir=x LANG='de-AT'><script>'</p>'</script><nav>no</nav>ja&amp;<!-- no"
     rows = [
-        (1, "https://me@Www.example.de:80/a?b", "<HTML dir=x LANG='de-AT'><script>'</p>'</script><nav>no</nav>ja&amp;<!-- no"),
+        (1, "https://me@Www.example.de:80/a?b", cluttered),
         (2, "nonsense", '<meta content="fr" http-equiv="Content-Language"><p lang="it">oui'),
         (3, None, None),
     ]
@@ -75,7 +77,7 @@ def test_pages_give_their_main_text_host_and_declaration(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    good = [(None, text_in("de"), None), (1, text_in("fr"), "x"), (1, text_in("fr"), "x"), (2, text_in("de", 1, 200_000), "")]
+    good = [(None, text_in("de"), None), *[(1, text_in("fr"), "x")] * 2, (2, text_in("de", 1, 200_000), "")]
     bad = [(None, None, None), (1, "", "x"), (3, "12 + 34 — …", "x"), (4, prose(0, 30, "абвгде"), "x")]
     docs = with_clashes(table(spark, good + bad, "doc_id", "text", "source"), "language", "host", "goes", "suffix")
     kept, found = keep_languages(docs, model), identify_languages(docs, model)

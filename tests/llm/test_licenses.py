@@ -39,7 +39,8 @@ def test_the_query_finds_the_notices_of_the_corpus_and_no_others(spark, sample_d
     marks = {"Apache": "Apache License", "CC-BY-NC": "CC BY-NC", "GPL": "GNU General", "MIT": "MIT License"}
     marks["proprietary"] = "All rights reserved"
     scanned = queries.document_licenses(spark, sample_dir)
-    expected = {row["doc_id"]: [name for name in marks if marks[name] in row["text"]] for row in table_rows(sample_dir, "documents")}
+    documents = table_rows(sample_dir, "documents")
+    expected = {row["doc_id"]: [name for name in marks if marks[name] in row["text"]] for row in documents}
     assert {row.doc_id: row.licenses for row in scanned.collect()} == expected
     assert "Exchange" not in physical_plan(scanned)
 
@@ -57,9 +58,10 @@ def test_a_wrapped_notice_is_one_paragraph_between_blank_lines(spark, model):
 
 def test_odd_rows_and_clashing_columns(spark, model):
     twice = "Released under the MIT License.\n\nAll rights reserved.\nReleased under the MIT License."
-    rows = [(None, None), (1, ""), (2, twice), (2, twice), (3, f"{prose(0, 100_000)} Licensed under the Apache License.")]
+    long = f"{prose(0, 100_000)} Licensed under the Apache License."
+    rows = [(None, None), (1, ""), (2, twice), (2, twice), (3, long)]
     found = scan_licenses(with_clashes(table(spark, rows), "licenses", "findings"), model)
-    described = [(row.licenses, [finding.paragraph for finding in row.findings]) for row in found.orderBy("doc_id").collect()]
+    described = found.orderBy("doc_id").select("licenses", "findings.paragraph").collect()
     assert described == [([], []), ([], []), *[(["MIT", "proprietary"], [0, 2, 3])] * 2, (["Apache"], [0])]
     assert_clashes_kept(found)
     assert scan_licenses(table(spark, []), model).collect() == []

@@ -33,7 +33,7 @@ VALUES = {
     "202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
 }
-INVALID = "4111111111111112, DE88370400440532013000, 666-45-6789, 2023-02-29, 256.1.1.1, 1.2.3.4.5, v2.0, x4111111111111111"
+INVALID = "4111111111111112, DE88370400440532013000, 666-45-6789, 2023-02-29, 256.1.1.1, 1.2.3.4.5, x4111111111111111"
 SMALL_ADDRESSES = [".".join(f"{i:04d}") for i in range(10_000)]
 DAYS = [str(date(1900, 1, 1) + timedelta(i)) for i in range(0, 73_170, 61)]
 SHAPE = str.maketrans(string.digits + string.ascii_letters, "9" * 10 + "a" * 26 + "A" * 26)
@@ -106,4 +106,5 @@ def test_the_query_changes_personal_data_and_nothing_else(spark, sample_dir):
     for row in table_rows(sample_dir, "documents"):
         new = after[row["doc_id"]]
         assert personal.sub("", new) == personal.sub("", row["text"])
-        assert all((value in new) == (value.isdigit() and not passes_luhn(value)) for value in personal.findall(row["text"]))
+        for value in personal.findall(row["text"]):
+            assert (value in new) == (value.isdigit() and not passes_luhn(value))

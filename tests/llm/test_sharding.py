@@ -20,7 +20,7 @@ ROWS = [(i, "a copy") for i in range(200)] + [(None, None), (None, ""), (7, "a c
 
 def test_every_count_has_a_permutation(spark):
     counts = (1, 2, 3, 5, 17, 26, 100, 1025)
-    images = (spark.range(count).select(F.lit(count).alias("n"), permuted(F.col("id"), count, 3).alias("to")) for count in counts)
+    images = (spark.range(count).select(F.lit(count), permuted(F.col("id"), count, 3).alias("to")) for count in counts)
     assert tuples(functools.reduce(DataFrame.union, images)) == [(count, i) for count in counts for i in range(count)]
 
 
@@ -53,7 +53,8 @@ def test_files_hold_their_shard_in_the_order_of_slots(spark, tmp_path, as_at_sca
 def test_the_query_describes_every_document(spark, sample_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(sample_dir, "documents")}
     found = tuples(queries.shuffled_shards(spark, sample_dir))
-    assert [row[:4] for row in found] == sorted((i, len(text) + 8, zlib.crc32(text), "rows") for i, text in texts.items())
+    expected = sorted((doc_id, len(text) + 8, zlib.crc32(text), "rows") for doc_id, text in texts.items())
+    assert [row[:4] for row in found] == expected
     assert sorted(row[5] * 24 + row[4] for row in found) == list(range(len(texts)))
 
 

@@ -37,7 +37,8 @@ def test_anchors_are_the_runs_whose_least_substring_is_at_an_edge(text):
 def test_a_passage_has_the_same_anchors_in_any_context(before, passage, after):
     alone, within = SMALL.fingerprint(passage), SMALL.fingerprint(before + passage + after)
     inside = zip(anchor_places(within) - len(before), hashes(within))
-    assert [anchor for anchor in inside if 0 <= anchor[0] <= len(passage) - 9] == list(zip(anchor_places(alone), hashes(alone)))
+    expected = list(zip(anchor_places(alone), hashes(alone)))
+    assert [anchor for anchor in inside if 0 <= anchor[0] <= len(passage) - 9] == expected
 
 
 @given(TEXTS, TEXTS)
@@ -57,7 +58,7 @@ def test_odd_rows_and_clashing_columns(spark):
     long = prose(0, 300_000)
     rows = [(1, None, ""), (1, None, ""), (None, "ab", "ba"), (3, "ab", "ab"), (4, "a" * 999, None), (5, long, long)]
     found = fingerprint_texts(with_clashes(table(spark, rows, "doc_id", "text", "draft"), "fingerprint"), ["draft"])
-    expected = ((i, Syncmers().fingerprint(text or ""), float((text or "") == (draft or ""))) for i, text, draft in rows)
+    expected = zip((row[0] for row in rows), (Syncmers().fingerprint(row[1] or "") for row in rows), [1, 1, 0, 1, 0, 1])
     assert tuples(found, "doc_id", "fingerprint", "near_draft") == ordered(expected)
     assert_clashes_kept(found)
     assert fingerprint_texts(table(spark, [])).collect() == []
