@@ -12,10 +12,14 @@ import pyarrow.compute as pc
 
 def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 4 * 2**20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``n_bytes`` of ``text``, to bound working memory."""
-    for batch in filter(len, batches):
-        starts = offsets(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        for first, end in itertools.pairwise([*run_starts(starts // n_bytes), len(batch)]):
-            yield batch.slice(first, end - first)
+    for batch in batches:
+        yield from slices_of(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), n_bytes)
+
+
+def slices_of(batch: pa.RecordBatch, weights: np.ndarray, per_slice: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of whole rows whose ``weights`` sum to about ``per_slice``."""
+    for first, end in itertools.pairwise([*run_starts(offsets(weights)[:-1] // per_slice), len(batch)]):
+        yield batch.slice(first, end - first)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -2,27 +2,27 @@
 
 Equal texts are one *set*. Sets are cut into segments (``segments``), and those that share too few segments to
 have a partner are set aside (``screening``). The others index each segment's subset and its one-deletion
-neighbourhood, and probe the cheapest lists that the pigeonhole principle allows. Every candidate pair is then
-compared on the shingles themselves.
+neighbourhood, and probe the cheapest lists that the pigeonhole principle allows (``candidates``). Every
+candidate pair is then compared on the shingles themselves.
 
 Grouping needs no pair within a group that is already connected. So each set is first compared with the few
-that share its rarest segments, and only lists that reach into other groups are probed. A million near copies
-thereby cost a few million comparisons, not half a trillion.
+that share its rarest segments, then with the most typical of its kind, and only lists that reach into other
+groups are probed. A million near copies thereby cost a few million comparisons, not half a trillion.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import once, total
-from scanfold.llm.arrays import offsets, text_slices
+from scanfold.llm.candidates import candidate_pairs, hub_pairs, trimmed_sets
 from scanfold.llm.frames import keyed, row_key
 from scanfold.llm.screening import open_sets, tally_segments
 from scanfold.llm.segments import Scheme
@@ -32,9 +32,6 @@ from scanfold.operators.skew import lookup, with_group_aggregates
 from scanfold.session import materialize, materialize_only
 
 _TEXT_BYTES_PER_BUCKET = 16 * 2**20
-_ENTRIES_PER_LANE = 1000
-# Another pass costs about as much as comparing so many pairs for each open set.
-_PAIRS_WORTH_A_PASS = 10
 
 
 def similar_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -48,7 +45,8 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> D
     alone, so repeated rows link to each other and each is returned. A null id is never the least unless the
     group has no other. Other columns are ignored, and an empty table gives an empty one.
     """
-    return _members(docs, threshold, width).select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    members = _members(docs, threshold, width)
+    return members.select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -73,7 +71,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Da
     def build() -> DataFrame:
         scheme, copies = _scheme(threshold, width), _copies(docs)
         sets = _first_pass(docs, copies, scheme)[1]
-        links = _verified(_candidates(sets, scheme), sets, scheme)
+        links = _verified(candidate_pairs(trimmed_sets(sets, scheme), sets, scheme), sets, scheme)
         ids = copies.groupBy("digest").agg(F.min("key.doc_id"))
         links = lookup(links, ids.toDF("one", "one_id"), ["one"], "other")
         ends = F.sort_array(F.array("one_id", "other_id"))
@@ -151,145 +149,43 @@ def _screen(texts: DataFrame, led: DataFrame, scheme: Scheme, n_buckets: int) ->
 
 def _connect(sets: DataFrame, scheme: Scheme) -> DataFrame:
     """The ``leader`` of every ``member`` of a group, as digests, given the sets that may have a link."""
-    links: list[DataFrame] = []
-    connected_pairs, worthwhile = 0.0, True
-    while worthwhile:
-        links.append(_verified(sets.select("node", F.explode("partners").alias("partner")), sets, scheme))
-        leaders = _leaders(links)
-        followers = leaders.groupBy("leader").agg(F.count("*").cast("double").alias("n"))
-        before, connected_pairs = connected_pairs, followers.agg(total(F.col("n") * (F.col("n") + 1) / 2)).first()[0]
-        worthwhile = connected_pairs - before > _PAIRS_WORTH_A_PASS * sets.count()
-        if connected_pairs > before:
-            texts = sets.select("digest", "text")
-            sets = _screen(texts, _with_leaders(texts, leaders), scheme, _n_buckets(sets))[1]
-    return _leaders([*links, _verified(_candidates(sets, scheme), sets, scheme)])
-
-
-def _leaders(links: list[DataFrame]) -> DataFrame:
-    return link_pairs(functools.reduce(DataFrame.union, links).select("one", "other"))
-
-
-def _candidates(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """Pairs (``node``, ``partner``) among which is every link between two groups."""
-    entries = _contested_entries(sets, scheme)
-    # A long list is cut into a grid of lanes, so that neither its entries nor its probes meet in one task.
-    n_lanes = F.ceil(F.sqrt((F.col("n_whole") + F.col("n_deleted")) / _ENTRIES_PER_LANE))
-    own_lane, all_lanes = F.pmod("node", n_lanes), F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1))
-    probes = _allocate(entries).select(
-        "signature", "deleted", own_lane.alias("across"), all_lanes.alias("down"), "node", "rank", "size"
-    )
-    listed = entries.select(
-        "signature", "deleted", all_lanes.alias("across"), own_lane.alias("down"), F.struct("node", "rank", "size").alias("to")
-    )
-    least, most = scheme.threshold.as_integer_ratio()
-    sizes_fit = F.least("size", "to.size") * most >= F.greatest("size", "to.size") * least
-    met = probes.join(listed, ["signature", "deleted", "across", "down"])
-    return met.where((F.col("rank") < F.col("to.rank")) & sizes_fit).select("node", F.col("to.node").alias("partner"))
-
-
-def _contested_entries(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """The index entries whose signature several groups have, with the length and top rank of its two lists."""
-    # Of two groups only that of the lower rank looks for the other, and large groups rank high.
-    rank = F.shiftleft(F.floor(F.log2("group_size")), 57) + F.shiftrightunsigned("group", 7)
-    entries = sets.select("node", rank.alias("rank"), "text").mapInArrow(
-        functools.partial(_index_entries, scheme=scheme),
-        "node long, rank long, size long, band long, spare long, segment long, signature long, deleted boolean",
-    )
-    deleted = F.col("deleted")
-    lists = entries.groupBy("signature").agg(
-        F.count_if(~deleted).alias("n_whole"),
-        F.count_if(deleted).alias("n_deleted"),
-        F.max(F.when(~deleted, F.col("rank"))).alias("top_whole"),
-        F.max(F.when(deleted, F.col("rank"))).alias("top_deleted"),
-        (F.min("rank") < F.max("rank")).alias("contested"),
-    )
-    contested = materialize(lists.where(F.col("contested") & (F.col("n_whole") > 0)).drop("contested"))
-    return materialize(lookup(maybe_among(entries, contested, ["signature"]), contested, ["signature"], "node", "inner"))
-
-
-def _index_entries(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 2**19):
-        sizes, cuts = scheme.cut(batch["text"])
-        segment = np.concatenate([np.arange(len(cuts.cut)), cuts.segment])
-        cut = cuts.cut[segment]
-        row = cuts.row[cut]
-        yield pa.record_batch(
-            {
-                "node": batch["node"].take(row),
-                "rank": batch["rank"].take(row),
-                "size": sizes[row],
-                "band": cuts.band[cut],
-                "spare": (2 * cuts.n_segments - cuts.budget - 1)[cut],
-                "segment": segment - offsets(cuts.n_segments)[cut],
-                "signature": np.concatenate([cuts.signature, cuts.deletions()]),
-                "deleted": np.arange(len(segment)) >= len(cuts.cut),
-            }
-        )
-
+    links = _verified(sets.select("node", F.explode("partners").alias("partner")), sets, scheme)
+    texts = sets.select("digest", "text")
+    sets = _screen(texts, _with_leaders(texts, _leaders(links)), scheme, _n_buckets(sets))[1]
 
-def _allocate(entries: DataFrame) -> DataFrame:
-    """Choose the lists that each set probes.
+    trimmed = trimmed_sets(sets, scheme)
+    links = links.union(_verified(hub_pairs(trimmed, scheme), sets, scheme))
+    led = _with_leaders(sets.select("digest", "node"), _leaders(links)).withColumn("group", F.xxhash64("leader"))
+    groups = with_group_aggregates(led, ["group"], "node", group_size=F.count("*"))
+    return _leaders(links.union(_verified(candidate_pairs(trimmed, groups, scheme), sets, scheme)))
 
-    A segment offers two steps: finding the sets that agree in it, and then also those that differ by one
-    shingle. Every step proves one more difference from the sets it doesn't find, so one step more than the
-    budget finds all similar sets. A step costs the length of its lists, and the costliest are the ``spare`` ones.
-    """
 
-    def probe(step: Column, kind: str) -> Column:
-        target = F.lit(kind == "deleted").alias("deleted"), F.col(f"n_{kind}").alias("cost")
-        described = F.struct(step.alias("step"), "signature", "n_whole", "n_deleted", *target)
-        return F.when(F.col(f"top_{kind}") > F.col("rank"), described)
-
-    def cost_of(step: int) -> Column:
-        return total(F.when(F.col("probe.step") == step, F.col("probe.cost")))
-
-    deleted = F.col("deleted")
-    probes = F.array(probe(F.when(deleted, 2).otherwise(1), "whole"), F.when(~deleted, probe(F.lit(2), "deleted")))
-    per_set = ["node", "rank", "size", "band", "spare"]
-    # The second step needs the first, so where it is the cheaper one they share their cost.
-    mean = (cost_of(1) + cost_of(2)) / 2
-    segments = (
-        entries.select(*per_set, "segment", F.explode(F.array_compact(probes)).alias("probe"))
-        .repartition("node")
-        .groupBy(*per_set, "segment")
-        .agg(
-            F.array(F.least(cost_of(1), mean), F.greatest(cost_of(2), mean)).alias("costs"),
-            F.collect_list("probe").alias("probes"),
-        )
-    )
-    costliest_first = Window.partitionBy("node", "band").orderBy(F.desc("cost"), "segment", F.desc("place"))
-    steps = segments.select("*", F.posexplode("costs").alias("place", "cost"))
-    taken = steps.withColumn("turn", F.row_number().over(costliest_first)).where(F.col("turn") > F.col("spare"))
-    return taken.select("node", "rank", "size", F.inline(F.filter("probes", lambda one: one["step"] == F.col("place") + 1)))
+def _leaders(links: DataFrame) -> DataFrame:
+    return link_pairs(links.select("one", "other"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
     """The pairs of nodes that do link, as the digests ``one`` and ``other`` with their ``similarity``."""
-    ends = pairs.select(F.least("node", "partner").alias("low"), F.greatest("node", "partner").alias("high")).distinct()
-    ends, texts = materialize(ends), sets.select("node", "digest", "text")
-
-    def with_text(end: str, other_end: str, name: str) -> DataFrame:
-        wanted = maybe_among(texts.toDF(end, name, f"{name}_text"), ends, [end])
-        return lookup(ends, wanted, [end], other_end, "inner")
-
-    both = with_text("low", "high", "one").join(with_text("high", "low", "other"), ["low", "high"])
-    raw = both.select("one", "other", *(F.col(name).cast("binary") for name in ("one_text", "other_text")))
-    return materialize(raw.mapInArrow(functools.partial(_compare, scheme=scheme), "one binary, other binary, similarity double"))
+    distinct = materialize(pairs.select(F.sort_array(F.array("node", "partner")).alias("pair")).distinct())
+    ends = distinct.select("pair", F.explode("pair").alias("node"))
+    texts = sets.select("node", F.struct("digest", F.col("text").cast("binary").alias("text")).alias("set"))
+    both = lookup(ends, texts, ["node"], "pair", "inner").groupBy("pair").agg(F.collect_list("set").alias("sets"))
+    compare = functools.partial(_compare, scheme=scheme)
+    return materialize(both.drop("pair").mapInArrow(compare, "one binary, other binary, similarity double"))
 
 
 def _compare(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
-    @functools.lru_cache(maxsize=2)
     def shingles(text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[i:] for i in range(min(scheme.width, len(words))))))
 
-    def overlap(one: pa.Scalar, other: pa.Scalar) -> tuple[int, int]:
-        left, right = shingles(one.as_py()), shingles(other.as_py())
-        n_common = len(left & right)
-        return n_common, len(left) + len(right) - n_common
+    def links(sets: pa.ListScalar) -> Iterator[dict]:
+        for one, other in itertools.combinations(sets.as_py(), 2):
+            left, right = shingles(one["text"]), shingles(other["text"])
+            n_common = len(left & right)
+            if (similarity := Fraction(n_common, len(left) + len(right) - n_common)) >= scheme.threshold:
+                yield {"one": one["digest"], "other": other["digest"], "similarity": float(similarity)}
 
-    least, most = scheme.threshold.as_integer_ratio()
-    for batch in filter(len, batches):
-        common, union = np.array(list(map(overlap, batch["one_text"], batch["other_text"]))).T
-        scored = batch.select(["one", "other"]).append_column("similarity", pa.array(common / union))
-        yield scored.filter(common * most >= union * least)
+    for batch in batches:
+        if found := [link for sets in batch["sets"] for link in links(sets)]:
+            yield pa.RecordBatch.from_pylist(found)

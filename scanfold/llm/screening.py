@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scanfold.llm.arrays import run_starts, text_slices
-from scanfold.llm.segments import Scheme
+from scanfold.llm.segments import Scheme, shingle_sets
 from scanfold.operators.skew import lookup
 
 # A row is a block of ``entries``, a set with the shared segments that a link has ``needed``, or a count of
@@ -86,7 +86,8 @@ def open_sets(tallies: DataFrame) -> DataFrame:
 
 def _scatter(batches: Iterable[pa.RecordBatch], scheme: Scheme, n_buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        sizes, cuts = scheme.cut(batch["text"])
+        hashes, sizes = shingle_sets(batch["text"], scheme.width)
+        cuts = scheme.cut(hashes, sizes, sizes)
         nodes, groups, side = batch["node"].to_numpy(), batch["group"].to_numpy(), cuts.band & 1
         yield _rows(bucket=nodes % n_buckets, group=groups, node=nodes, digest=batch["digest"], size=sizes)
 

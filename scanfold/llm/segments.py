@@ -62,9 +62,8 @@ class Scheme:
             tops.append(min(math.ceil(tops[-1] * ratio), _LARGEST_SET))
         return np.array(tops)
 
-    def cut(self, texts: pa.Array) -> tuple[np.ndarray, Cuts]:
-        """The size of each text's set, and the segments of the sets that aren't empty."""
-        hashes, sizes = _shingle_sets(texts, self.width)
+    def cut(self, hashes: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Cuts:
+        """The segments of all sets that aren't empty, given so many of each one's hashes and its whole size."""
         least, most = self.threshold.as_integer_ratio()
         own, lowest = (np.searchsorted(self.tops, size) for size in (sizes, -(-sizes * least // most)))
         members, guests = np.flatnonzero(sizes), np.flatnonzero(lowest < own)
@@ -73,14 +72,14 @@ class Scheme:
         # A quarter more segments than the largest set needs leave every set some that it may pass over.
         n_segments = ((self._budget(self.tops, self.tops * most // least) + 1) * 5 // 4)[band]
 
-        shingle = hashes[ranges(offsets(sizes)[row], sizes[row])]
+        shingle = hashes[ranges(offsets(counts)[row], counts[row])]
         first = offsets(n_segments)
-        place = (shingle >> np.uint64(32)).view(np.int64) * np.repeat(n_segments, sizes[row]) >> 32
-        segment = np.repeat(first[:-1], sizes[row]) + place
+        place = (shingle >> np.uint64(32)).view(np.int64) * np.repeat(n_segments, counts[row]) >> 32
+        segment = np.repeat(first[:-1], counts[row]) + place
         sums = np.zeros(first[-1], np.uint64)
         np.add.at(sums, segment, shingle)
         salts = scramble(ranges((band + 1) << 40, n_segments).view(np.uint64))
-        return sizes, Cuts(
+        return Cuts(
             row=row,
             band=band,
             n_segments=n_segments,
@@ -97,7 +96,7 @@ class Scheme:
         return (size + partner_size) * (most - least) // (most + least)
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of the different shingles of all texts, one text after the other, and their numbers."""
     words, n_words = split_words(pc.ascii_lower(texts))
     spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

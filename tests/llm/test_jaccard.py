@@ -14,8 +14,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from scanfold.llm import jaccard, queries
-from scanfold.llm.segments import Scheme
+from scanfold.llm import candidates, jaccard, queries
+from scanfold.llm.segments import Scheme, shingle_sets
 from tests.comparing import assert_same_rows, ordered, table_rows, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
@@ -53,7 +53,8 @@ def edited_families(seed):
             words = list(chance.choice(family))
             for _ in range(chance.randint(1, 1 + n_words // 45)):
                 at = chance.choice([0, len(words) - 1, len(words), chance.randrange(len(words))])
-                words[at : at + chance.randint(0, 1)] = prose(chance.random(), chance.randint(1, 1 + n_words // 8)).split()
+                added = prose(chance.random(), chance.randint(1, 1 + n_words // 8))
+                words[at : at + chance.randint(0, 1)] = added.split()
             family.append(words)
         texts += map(" ".join, family)
     chance.shuffle(texts)
@@ -88,12 +89,13 @@ ODD_ROWS = [
 
 def test_groups_equal_brute_force(spark, as_at_scale):
     rows = edited_families(1) + ODD_ROWS
-    assert tuples(jaccard.similar_groups(with_clashes(table(spark, rows), "component_id"))) == ordered(groups_by_brute_force(rows))
+    groups = jaccard.similar_groups(with_clashes(table(spark, rows), "component_id"))
+    assert tuples(groups) == ordered(groups_by_brute_force(rows))
 
 
 @pytest.mark.parametrize(("threshold", "width"), [("0.8", 5), ("0.55", 2)])
 def test_the_index_alone_finds_every_link(spark, threshold, width, monkeypatch):
-    monkeypatch.setattr(jaccard, "_ENTRIES_PER_LANE", 3)
+    monkeypatch.setattr(candidates, "_ENTRIES_PER_LANE", 3)
     rows = edited_families(2)
     found = jaccard.similar_pairs(table(spark, rows), float(threshold), width)
     assert_same_rows(tuples(found), all_links(rows, Fraction(threshold), width))
@@ -106,16 +108,26 @@ def test_the_query_equals_brute_force(spark, data_root):
 
 def test_one_row_of_each_group_stays(spark):
     kept = jaccard.drop_near_duplicates(with_clashes(table(spark, ODD_ROWS), "stays"))
-    assert tuples(kept, "doc_id", "text") == ordered(row for i, row in enumerate(ODD_ROWS) if i not in (5, 10, 12, 15, 17, 21))
+    expected = (row for place, row in enumerate(ODD_ROWS) if place not in (5, 10, 12, 15, 17, 21))
+    assert tuples(kept, "doc_id", "text") == ordered(expected)
     assert_clashes_kept(kept)
 
 
-def test_many_near_copies_need_few_comparisons(spark, monkeypatch):
-    words, compared, verified = prose("model", 120).split(), [], jaccard._verified
-    rows = [(i, " ".join([*words[: i % 120], f"edit{i}", *words[i % 120 + 1 :]])) for i in range(1500)]
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
-    assert set(tuples(jaccard.similar_groups(table(spark, rows)), "component_id")) == {(0,)}
-    assert sum(compared) < 10 * len(rows)
+def test_copies_on_both_sides_of_the_threshold_need_few_comparisons(spark, monkeypatch):
+    chance, words, compared, verified = random.Random(3), prose("model", 150).split(), [], jaccard._verified
+
+    def copy(number):
+        edits = {chance.randrange(150): chance.choice(["the", f"typo{number}"]) for _ in range(number % 7)}
+        return " ".join(edits.get(place, word) for place, word in enumerate(words))
+
+    def counted(pairs, *rest):
+        compared.append(pairs.select("node", "partner").distinct().count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counted)
+    rows = [(number, copy(number)) for number in range(600)]
+    assert tuples(jaccard.similar_groups(table(spark, rows))) == groups_by_brute_force(rows)
+    assert sum(compared) < 20 * len(rows)
 
 
 def test_an_empty_table_has_no_groups(spark):
@@ -127,7 +139,8 @@ def test_similar_sets_meet_in_a_band_within_both_budgets(n_common, n_mine, n_the
     if n_common < Fraction(threshold) * (n_common + n_mine + n_theirs):
         n_mine, n_theirs = 0, int(n_common / Fraction(threshold)) - n_common
     texts = [" ".join(map(str, words)) for words in (range(-n_mine, n_common), range(n_common + n_theirs))]
-    _, cuts = Scheme(Fraction(threshold), 1).cut(pa.array(texts))
+    hashes, sizes = shingle_sets(pa.array(texts), 1)
+    cuts = Scheme(Fraction(threshold), 1).cut(hashes, sizes, sizes)
     meetings = [np.flatnonzero(cuts.band == band) for band in set(cuts.band) if (cuts.band == band).sum() == 2]
     one, other = max(meetings, key=lambda pair: cuts.band[pair[0]])
     n_differing = (cuts.signature[cuts.cut == one] != cuts.signature[cuts.cut == other]).sum()
