@@ -4,7 +4,8 @@ An item is *contained* in a document that has a given share of the item's word s
 similarity is then the smaller the longer the document is, so no single MinHash signature length serves all
 documents. As in LSH Ensemble (Zhu et al., 2016), documents are therefore partitioned by size, and each
 partition gets the signature length that its largest document needs. A signature is the least hashes of a
-shingle set. Documents whose signature meets an item's are then compared with it on the shingles themselves.
+shingle set, so it shows for each of an item's hashes up to its own last whether the document has it. Items that
+this sample doesn't rule out are then compared with the document on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -53,15 +54,13 @@ def _with_matches(docs: DataFrame, items: DataFrame, threshold: float, width: in
     known = materialize(_signed_items(items, threshold, width))
     # At most one row for each width of shingle, and nearly always just one.
     least_needed = dict(known.groupBy("width").agg(F.min("needed")).collect()) or {width: 1}
-    index = materialize(
-        known.select(F.explode("signature").alias("hash"), "item_key")
-        .groupBy("hash")
-        .agg(F.collect_list("item_key").alias("item_keys"))
-    )
-    hits = materialize(maybe_among(_document_signatures(docs, least_needed, miss_rate), index, ["hash"]))
-    met = lookup(hits, index, ["hash"], "key", "inner").select("key", F.explode("item_keys").alias("item_key"))
+    index = known.select(F.explode("signature").alias("hash"), "item_key")
+    hits = materialize(maybe_among(_document_signatures(docs, least_needed, miss_rate), index, ["hash"]).distinct())
+    met = lookup(hits, index, ["hash"], "key", "inner").groupBy("key", "reach", "item_key").count()
+    n_absent = F.size(F.filter("signature", lambda value: value <= F.col("reach"))) - F.col("count")
     candidates = materialize(
-        lookup(met.distinct(), known.drop("signature"), ["item_key"], "key", "inner")
+        lookup(met, known, ["item_key"], "key", "inner")
+        .where(F.size("signature") - n_absent >= F.col("needed"))
         .groupBy("key")
         .agg(F.collect_set(F.struct("item_id", "words", "width", "needed")).alias("candidates"))
     )
@@ -70,7 +69,7 @@ def _with_matches(docs: DataFrame, items: DataFrame, threshold: float, width: in
 
 
 def _signed_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Each item with the number of its shingles that a document has ``needed`` to share, and its signature."""
+    """Each item with how many shingles a document has ``needed`` to share. Being short, it keeps all its hashes."""
     worded = items.select("item_id", plain_words("text").alias("words")).where(F.size("words") > 0).distinct()
     sized = worded.select(
         "*",
@@ -79,24 +78,22 @@ def _signed_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
         once(_word_hashes(F.col("words"))).alias("hashes"),
     )
     own = F.coalesce(*(F.when(F.col("width") == n, _shingle_hashes(F.col("hashes"), n)) for n in range(1, width + 1)))
-    needed = F.ceil(F.size("shingles") * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
-    # A document that lacks all of so many hashes can't reach the threshold with the others.
-    signature = F.slice("shingles", 1, F.size("shingles") - needed + 1)
-    return sized.select("*", once(own).alias("shingles")).select(
-        "item_key", "item_id", "words", "width", needed.alias("needed"), signature.alias("signature")
-    )
+    needed = F.ceil(F.size("signature") * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
+    return sized.select("*", once(own).alias("signature")).withColumn("needed", needed).drop("hashes")
 
 
 def _document_signatures(docs: DataFrame, least_needed: dict[int, int], miss_rate: float) -> DataFrame:
-    """A row (``key``, ``hash``) for every value in the signature of every document."""
+    """A row (``key``, ``hash``) for every value in every document's signature, with the last as its ``reach``."""
 
     def signature(width: int, needed: int) -> Column:
         shingles = _shingle_hashes(F.col("hashes"), width)
         return let(shingles, lambda hashes: F.slice(hashes, 1, signature_length(F.size(hashes), needed, miss_rate)))
 
     hashed = docs.select(row_key().alias("key"), once(_word_hashes(plain_words("text"))).alias("hashes"))
-    signatures = F.concat(*(signature(width, needed) for width, needed in least_needed.items()))
-    return hashed.select("key", F.explode(signatures).alias("hash"))
+    signatures = F.array(*(signature(width, needed) for width, needed in least_needed.items()))
+    signed = hashed.select("key", F.explode(signatures).alias("signature"))
+    reach = F.try_element_at("signature", F.lit(-1)).alias("reach")
+    return signed.select("key", reach, "signature").select("key", "reach", F.explode("signature").alias("hash"))
 
 
 def signature_length(size: Column, needed: int, miss_rate: float) -> Column:
