@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from scanfold.functions.columns import once, total
 from scanfold.llm import warc_format
 from scanfold.llm.warc_format import BLANK_LINE, GZIP_MAGIC, PLAIN_MAGIC, Page, Reader
-from scanfold.operators.bloom import left_join_few
+from scanfold.operators.bloom import left_join_few, semi_join_few
 from scanfold.operators.skew import lookup
 from scanfold.session import materialize
 from scanfold.sources import storage
@@ -43,6 +43,7 @@ _RECORDS = pa.schema(
     }
 )
 _BYTES_PER_BATCH = 4 * 2**20
+_BYTES_PER_TASK = 128 * 2**20
 
 
 def write_archives(
@@ -91,7 +92,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 8 * 2**20
     splits_in_file = F.ceil(F.col("length") / split_bytes)
     n_splits, most_splits = files.agg(total(splits_in_file), F.max(splits_in_file)).first()
     splits = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
-    n_tasks = max(n_splits, 1)
+    n_tasks = max(min(n_splits, spark.sparkContext.defaultParallelism), n_splits * split_bytes // _BYTES_PER_TASK, 1)
     find_links = functools.partial(_links, split_bytes=split_bytes)
     links = splits.repartition(n_tasks).mapInArrow(find_links, "path string, start long, successor long")
     entries = _reachable(files.select("path", F.lit(0).cast("bigint").alias("start")), links, most_splits or 1)
@@ -117,6 +118,12 @@ def _write_file(batches: Iterable[pa.RecordBatch], folder: str, date: str, compr
 
 def _reachable(reached: DataFrame, links: DataFrame, most_splits: int) -> DataFrame:
     """The offset at which the true chain enters each split. Every step doubles how far the links reach."""
+    if most_splits == 1:
+        return reached
+    links = materialize(links)
+    arrivals = reached.union(links.select("path", "successor")).distinct()
+    # A chain enters a split only where another leaves off, so about one link per split remains.
+    links = semi_join_few(links, arrivals, ["path", "start"])
     for _ in range((most_splits - 1).bit_length()):
         links = materialize(links)
         onward = reached.join(links, ["path", "start"]).select("path", F.col("successor").alias("start"))
