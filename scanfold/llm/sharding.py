@@ -18,25 +18,26 @@ from scanfold.operators.skew import with_row_numbers
 _ROUNDS = 8
 
 
-def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
     """Return every row with its ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
     Shards differ by one row at most, and copies of a text scatter like any other rows. Rows are numbered by
-    ``doc_id``, nulls first, and then by their content, so the layout of the input doesn't matter. Repeated
+    their id, nulls first, and then by their content, so the layout of the input doesn't matter. Repeated
     rows each get a slot, and texts may be null, empty or of any length. Other columns pass through, except
     that those named like the two new ones are replaced. An empty table gives an empty one.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     content = F.xxhash64(F.struct("*").cast("string")).alias("content")
-    numbered = with_row_numbers(docs.select(F.struct("*").alias("row"), content), ["row.doc_id", "content"], "number")
+    boxed = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), content)
+    numbered = with_row_numbers(boxed, ["id", "content"], "number")
     placed = numbered.select("row", once(permuted(F.col("number"), max(numbered.count(), 1), seed)).alias("place"))
     return unboxed(placed, shard=(F.col("place") % n_shards).cast("int"), slot=_quotient(F.col("place"), n_shards))
 
 
-def write_shards(docs: DataFrame, folder: str, n_shards: int, seed: int = 0) -> None:
+def write_shards(docs: DataFrame, folder: str, n_shards: int, seed: int = 0, id_column: str = "doc_id") -> None:
     """Write the shuffled rows to a new folder, as ``shard=N`` folders whose files hold rising slots by name."""
-    assigned = assign_shards(docs, n_shards, seed)
+    assigned = assign_shards(docs, n_shards, seed, id_column)
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
