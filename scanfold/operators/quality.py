@@ -126,12 +126,16 @@ def review_queue(
 ) -> DataFrame:
     """For each label, the ``per_label`` least confident extractions below the threshold that no one has judged."""
     doubtful = extractions.where(F.col("label").isNotNull() & (F.col("confidence") < threshold))
-    # With a rank filter of up to 1,000, each task keeps only its own least confident rows before the shuffle.
-    least_confident = Window.partitionBy("label").orderBy("confidence", *archive.KEY)
+    unjudged = archive.with_verdicts(doubtful, reviews, ["page", "label", "confidence"], "left_anti")
+    order = ["confidence", *archive.KEY]
+    # Up to this rank, Spark lets each task keep only its own least confident rows before the shuffle.
+    if per_label <= int(extractions.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = unjudged.withColumn("queue_no", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
+    else:
+        ranked = with_running_sums(unjudged, ["label"], order, source=doubtful, queue_no=F.lit(1))
     return (
-        archive.with_verdicts(doubtful, reviews, ["page", "label", "confidence"], "left_anti")
-        .withColumn("queue_no", F.row_number().over(least_confident))
-        .where(F.col("queue_no") <= per_label)
+        ranked.where(F.col("queue_no") <= per_label)
+        .withColumn("queue_no", F.col("queue_no").cast("int"))
         .join(results.select("result_id", "document_path"), "result_id", "left")
         .select("label", "queue_no", *archive.KEY, "page", "confidence", "document_path")
     )

@@ -30,6 +30,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# In a single process, sessions need no class loaders of their own and Python workers no network sockets.
+_LOCAL_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false", "spark.python.unix.domain.socket.enabled": "true"}
+
+_LOCAL_MASTER = re.compile(r"local(\[.*])?")
 _FEW_ROWS_BYTES = 8 * 1024
 _NARROW_ROW_BYTES = 64
 
@@ -38,7 +42,8 @@ _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on any of them."""
-    builder = SparkSession.builder.appName("scanfold").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    defaults = RECOMMENDED_SETTINGS | (_LOCAL_SETTINGS if _LOCAL_MASTER.fullmatch(master or "") else {})
+    builder = SparkSession.builder.appName("scanfold").config(map=defaults | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
@@ -142,7 +147,7 @@ def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+    return _LOCAL_MASTER.fullmatch(spark.sparkContext.master) is not None
 
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:

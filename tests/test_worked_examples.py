@@ -16,6 +16,7 @@ from scanfold.queries.catalog import all_queries
 from scanfold.sources.tables import SCHEMAS
 from tests.builders import at, envelope, receipt, response
 from tests.comparing import assert_same_rows, tuples
+from tests.settings import changed_settings
 
 HOUR, DAY, NAN = 3600, 86400, math.nan
 
@@ -288,12 +289,14 @@ def test_drift_is_measured_against_the_last_month_that_has_rows(expect):
     expect("confidence_drift", expected, past_extractions=rows + rows[:1], past_results=results)
 
 
-def test_the_queue_holds_a_hundred_of_the_least_confident_unreviewed(expect):
+@pytest.mark.parametrize("cut_off_early_up_to", ["1000", "10"])
+def test_the_queue_holds_a_hundred_of_the_least_confident_unreviewed(spark, expect, cut_off_early_up_to):
     rows = [read(pos, confidence=0.5) for pos in range(103)] + [read(0, confidence=0.1, result_id=2)]
     rows += [read(200 + pos, label="b", confidence=value) for pos, value in enumerate([0.9, None, NAN])]
     expected = [("a", 1, 2, 0, 1, 0.1, None), *(("a", pos + 1, 1, pos, 1, 0.5, "/a.pdf") for pos in range(1, 100))]
     reviews = [review(1, 0, True), review(2, 1, None)]
-    expect("review_queue", expected, past_extractions=rows * 2, field_reviews=reviews, past_results=[past(1)])
+    with changed_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": cut_off_early_up_to}):
+        expect("review_queue", expected, past_extractions=rows * 2, field_reviews=reviews, past_results=[past(1)])
 
 
 def test_the_lowest_threshold_that_qualifies_is_learned(expect):
