@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import ColumnOrName
-from scanfold.llm.arrays import ranges, run_starts, scramble
+from scanfold.llm.arrays import run_starts, scramble
 from scanfold.llm.frames import unboxed
 
 # The step is the distance from the previous anchor, or from the start of the text.
@@ -51,13 +51,23 @@ class Syncmers:
 
     def passages(self, one: bytes, other: bytes) -> list[tuple[int, int, int]]:
         """The runs of anchors that follow each other in both fingerprints, as (start, other start, length)."""
-        _, mine, theirs = np.intersect1d(_occurrences(one), _occurrences(other), True, return_indices=True)
-        mine, theirs = np.sort(mine), theirs[np.argsort(mine)]
+        mine, theirs = _counterparts(one, other)
         starts, other_starts = anchor_places(one)[mine], anchor_places(other)[theirs]
         firsts = run_starts(mine - np.arange(len(mine)), starts - other_starts)
         lengths = np.maximum.reduceat(starts, firsts) + self.k - starts[firsts]
         return list(zip(starts[firsts].tolist(), other_starts[firsts].tolist(), lengths.tolist()))
 
+    def likeness(self, one: bytes, other: bytes) -> float:
+        """The share of both texts that their common anchors cover, from 0 to 1, which equal fingerprints have."""
+        if one == other:
+            return 1.0
+        places = anchor_places(one), anchor_places(other)
+        shared = (own[matched] for own, matched in zip(places, map(np.sort, _counterparts(one, other))))
+        return sum(map(self._covered, shared)) / sum(map(self._covered, places))
+
+    def _covered(self, places: np.ndarray) -> int:
+        return int(np.minimum(places[1:] - places[:-1], self.k).sum()) + self.k if len(places) else 0
+
     def _anchors(self, text: str, start: int) -> tuple[np.ndarray, np.ndarray]:
         points = _code_points(text[start : start + _CHARS_AT_ONCE + self.k - 1])
         inner = _over_windows(points * _ODD, self.s, _joined_hash)
@@ -75,16 +85,6 @@ def anchor_places(fingerprint: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(fingerprint, _ANCHOR)["step"], dtype=np.int64)
 
 
-def likeness(one: bytes, other: bytes) -> float:
-    """The share of both fingerprints' anchors that have a counterpart in the other: 1 if they are equal."""
-    if one == other:
-        return 1.0
-    mine, theirs = (np.sort(np.frombuffer(fingerprint, _ANCHOR)["hash"]) for fingerprint in (one, other))
-    counterparts = np.arange(len(mine)) - mine.searchsorted(mine) + theirs.searchsorted(mine)
-    within = counterparts < len(theirs)
-    return 2 * np.count_nonzero(theirs[counterparts[within]] == mine[within]) / (len(mine) + len(theirs))
-
-
 def fingerprint_texts(docs: DataFrame, versions: Sequence[str] = (), shape: Syncmers = Syncmers()) -> DataFrame:
     """Add the binary ``fingerprint`` of each whole ``text``.
 
@@ -102,7 +102,7 @@ def fingerprint_texts(docs: DataFrame, versions: Sequence[str] = (), shape: Sync
         own, *others = ([shape.fingerprint(text.as_py() or "") for text in column] for column in texts)
         fields = [pa.array(own, pa.binary())]
         for prints in others:
-            fields += [pa.array(prints, pa.binary()), pa.array(map(likeness, own, prints), pa.float64())]
+            fields += [pa.array(prints, pa.binary()), pa.array(map(shape.likeness, own, prints), pa.float64())]
         return pa.StructArray.from_arrays(fields, list(kinds))
 
     found = describe(*(F.make_valid_utf8(name) for name in ("text", *versions)))
@@ -142,10 +142,12 @@ def _over_windows(values: np.ndarray, width: int, combine: np.ufunc) -> np.ndarr
     return values
 
 
-def _occurrences(fingerprint: bytes) -> np.ndarray:
-    """Each anchor's hash together with how often it came before, which pairs repeated anchors off in order."""
-    hashes = np.frombuffer(fingerprint, _ANCHOR)["hash"].astype(np.int64)
-    order = np.argsort(hashes, kind="stable")
-    lengths = np.diff(run_starts(hashes[order]), append=len(order))
-    hashes[order] |= ranges(np.zeros_like(lengths), lengths) << 32
-    return hashes
+def _counterparts(one: bytes, other: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of the anchors that match, in the first fingerprint's order. Repeated ones pair off in turn."""
+    mine, theirs = (np.frombuffer(fingerprint, _ANCHOR)["hash"] for fingerprint in (one, other))
+    my_order, their_order = np.argsort(mine, kind="stable"), np.argsort(theirs, kind="stable")
+    mine, theirs = mine[my_order], theirs[their_order]
+    wanted = theirs.searchsorted(mine) + np.arange(len(mine)) - mine.searchsorted(mine)
+    found = wanted < theirs.searchsorted(mine, "right")
+    in_order = np.argsort(my_order[found])
+    return my_order[found][in_order], their_order[wanted[found]][in_order]

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from scanfold.llm import syncmers
-from scanfold.llm.syncmers import Syncmers, anchor_places, fingerprint_texts, likeness, shared_passages
+from scanfold.llm.syncmers import Syncmers, anchor_places, fingerprint_texts, shared_passages
 from tests.comparing import ordered, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
@@ -42,10 +42,17 @@ def test_a_passage_has_the_same_anchors_in_any_context(before, passage, after):
 
 
 @given(TEXTS, TEXTS)
-def test_likeness_is_the_share_of_paired_anchors(one, other):
+def test_likeness_is_the_share_of_text_that_paired_anchors_cover(one, other):
+    def covered(fingerprint, available):
+        points = set()
+        for place, value in zip(anchor_places(fingerprint), hashes(fingerprint)):
+            available[value] -= 1
+            points.update(range(place, place + 9) if available[value] >= 0 else ())
+        return len(points)
+
     prints = SMALL.fingerprint(one + one), SMALL.fingerprint(one + other)
-    mine, theirs = (Counter(hashes(fingerprint)) for fingerprint in prints)
-    assert likeness(*prints) == likeness(*prints[::-1]) == 2 * (mine & theirs).total() / (mine + theirs).total()
+    shared, whole = (sum(map(covered, prints, map(Counter, map(hashes, pool)))) for pool in (prints[::-1], prints))
+    assert SMALL.likeness(*prints) == SMALL.likeness(*prints[::-1]) == shared / whole
 
 
 def test_working_in_parts_changes_nothing(monkeypatch):
