@@ -55,7 +55,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     Of rows that tie for it, exactly one stays. Rows without words are like no other, so they all stay.
     """
     grouped = _members(docs, threshold, width).where(F.col("n_rows") > 1)
-    fates = grouped.select("key", (F.col("key") == F.col("first")).alias("stays")).distinct()
+    fates = materialize(grouped.select("key", (F.col("key") == F.col("first")).alias("stays")).distinct())
     marked = left_join_few(keyed(docs), fates, ["key"])
     content = F.xxhash64(F.col("row").cast("string"))
     firsts = marked.where("stays").groupBy("key").agg(F.min_by("row", content).alias("row"))

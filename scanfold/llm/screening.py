@@ -5,7 +5,7 @@ segments than that with the rest of the corpus is *closed*: nothing else can lin
 all documents without listing a single pair.
 
 There is a signature for about every other word of the corpus, too many to shuffle as rows. Each batch sends
-its signatures as one block per bucket instead, and each of them only once, so that no signature is hot.
+its signatures as one block per bucket instead, and each text and signature only once, so that none is hot.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -85,7 +86,8 @@ def open_sets(tallies: DataFrame) -> DataFrame:
 
 
 def _scatter(batches: Iterable[pa.RecordBatch], scheme: Scheme, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for copies in text_slices(batches):
+        batch = copies.take(pc.index_in(copies["digest"].unique(), copies["digest"]))
         hashes, sizes = shingle_sets(batch["text"], scheme.width)
         cuts = scheme.cut(hashes, sizes, sizes)
         nodes, groups, side = batch["node"].to_numpy(), batch["group"].to_numpy(), cuts.band & 1
