@@ -8,8 +8,9 @@ import hashlib
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 
-from scanfold.llm import queries
+from scanfold.llm import queries, warc_format
 from scanfold.llm.warc import read_archives, write_archives
 from scanfold.llm.warc_format import Page, build_record
 from tests.comparing import ordered, tuples
@@ -79,3 +80,15 @@ def test_small_payloads_are_not_revisited_and_nothing_is_overwritten(spark, tmp_
 def test_an_empty_table_makes_an_empty_archive(spark, tmp_path):
     assert write_archives(table(spark, [], "page_id", "url", "html"), f"{tmp_path}/out", WHEN) == 0
     assert read_archives(spark, f"{tmp_path}/out").count() == 0
+
+
+def test_a_task_that_dies_while_writing_leaves_each_record_once(spark, tmp_path, monkeypatch):
+    def die_at_first_attempt(whole):
+        if TaskContext.get().attemptNumber() == 0 and b"example.com/e" in whole:
+            raise ConnectionError("the executor was lost")
+        return gzip.compress(whole)
+
+    monkeypatch.setattr(warc_format, "as_member", die_at_first_attempt)
+    assert write_archives(table(spark, PAGES, "page_id", "url", "html"), f"{tmp_path}/out", WHEN) == len(PAGES)
+    assert all(file.name.endswith(".warc.gz") for file in (tmp_path / "out").iterdir())
+    assert read_archives(spark, f"{tmp_path}/out").count() == len(PAGES)
