@@ -21,8 +21,10 @@ from scanfold.sources import storage
 _ID = np.dtype("<u4")
 _MOST_REMEMBERED_BYTES = 128 * 2**20
 _BYTES_PER_CALL = 2**16
-# A tokenizer that gives this text the ids of its words, one after the other, is taken to ignore white space.
-_PROBE = " It's a  test,\tof 12\n\nWords .\r\n'll \x0bé ́x\x0c- - "
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ſ]+$"
+_CLOSING_MARKS = ".,;:!?)\"#$%&*"
+# Words are only remembered for a tokenizer to which that makes no difference on this text.
+_PROBE = " It's a  Test,\tof 12\n\nWORDS .\r\n'll \x0bCaf\xe9?! \u0301x\x0c- - "
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -53,20 +55,34 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = (self._ask(pa.array(texts)).values for texts in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.equals(by_word)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([f"{_PROBE} {added} {added.swapcase()}"])
+        self._by_word = self._ask(probe).equals(self._word_by_word(probe))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one text after the other, and where each text's ids start and the last end."""
-        if not self._by_word:
-            ids = self._ask(texts.fill_null(""))
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        return self._word_by_word(texts) if self._by_word else self._ask(texts.fill_null(""))
+
+    def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
         words, n_words = split_words(texts)
         ids = self._of_words(words.dictionary.cast(pa.string())).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets(n_words)]
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets(n_words)), ids.values)
 
     def _of_words(self, words: pa.Array) -> pa.ListArray:
+        """A capital or a closing comma makes no new word to ask about."""
+        stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        plain = pc.match_substring_regex(stems, _LATIN_WORD)
+        spelled = pc.if_else(plain, pc.ascii_lower(words), words)
+        # Each word's bytes are read as two parts, the second of which may be empty.
+        first, whole = pc.binary_length(pc.if_else(plain, stems, words)).to_numpy(), pc.binary_length(words).to_numpy()
+        bounds = offsets(np.column_stack([first, whole - first]).ravel()).astype(np.int32)
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), spelled.buffers()[2])
+        distinct = parts.dictionary_encode()
+        ids = self._of_parts(distinct.dictionary).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets[::2], ids.values)
+
+    def _of_parts(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._words, words)
         known = places.drop_null().to_numpy()
         new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
@@ -86,13 +102,16 @@ class Encoder:
         return pa.concat_arrays([pa.array(lists, pa.list_(pa.uint32())) for lists in itertools.chain([[]], ids)])
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], shared: Broadcast, end_id: int, max_length: int) -> Iterator[pa.RecordBatch]:
+def _pieces(
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, end_id: int, max_length: int
+) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
     if "encoder" not in shared.value:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         shared.value["encoder"] = Encoder(shared.value["definition"])
     for batch in text_slices(batches, 8 * 2**20):
-        ids, bounds = shared.value["encoder"].encode(batch["text"])
+        encoded = shared.value["encoder"].encode(batch["text"])
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         ids, sizes = np.insert(ids, bounds[1:], end_id).astype(_ID, copy=False), np.diff(bounds).astype(np.int64) + 1
         n_pieces = -(-sizes // max_length)
         row, piece = np.repeat(np.arange(len(batch)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)

@@ -19,7 +19,8 @@ from scanfold.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from tests.comparing import ordered, table_rows, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
-FRAGMENTS = [*" \t\n\x0b\x0c\r\x1c\x85\xa0́​.,'", "'s", "It", "e", "ΟΔΟΣ", "İ", "12", "<|endoftext|>", "語😀"]
+FRAGMENTS = [*" \t\n\x0b\x0c\r\x1c\x85\xa0\u0301\u200b.,'!", "'s", "It", "e", "ΟΔΟΣ", "İ", "12", "語😀"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "\u0958", "É"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_NAME):
@@ -57,7 +58,8 @@ def one_by_one(lengths, capacity):
             if sum(packed) + length <= capacity:
                 packed.append(length)
                 left.remove(length)
-        better = [pair for pair in itertools.combinations(left, 2) if packed[-1] < sum(pair) <= capacity - sum(packed[:-1])]
+        room = capacity - sum(packed[:-1])
+        better = [pair for pair in itertools.combinations(left, 2) if packed[-1] < sum(pair) <= room]
         if len(packed) > 1 and better:
             pair = max(better, key=lambda pair: (sum(pair), min(pair)))
             left = sorted((Counter([*left, packed.pop()]) - Counter(pair)).elements(), reverse=True)
@@ -68,14 +70,14 @@ def one_by_one(lengths, capacity):
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     tokenizer, encoder = encoders
-    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert [ids[start:end].tolist() for start, end in itertools.pairwise(bounds)] == expected
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 12)))
 def test_packing_the_histogram_is_packing_the_pieces(histogram):
-    by_pattern = [sorted(pattern.elements()) for pattern, repeats in best_two_fit(histogram, 30) for _ in range(repeats)]
+    patterns = best_two_fit(histogram, 30)
+    by_pattern = [sorted(pattern.elements()) for pattern, repeats in patterns for _ in range(repeats)]
     assert by_pattern == list(one_by_one(Counter(histogram).elements(), 30))
 
 
