@@ -7,7 +7,8 @@ The posterior of a language is the product of three things:
 - a prior from the other documents of the host, smoothed towards those of its domain, then towards those of its
   address suffix, then towards the whole corpus and the language of the suffix's country.
 
-So a long text speaks for itself, and a short one is read in the light of its neighbours.
+So a long text speaks for itself, and a short one is read in the light of its neighbours. A posterior is near 1
+even for a text that changes language halfway, so the *share* of the text in its language is measured as well.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import let, once, total
-from scanfold.llm.arrays import text_slices
+from scanfold.llm.arrays import offsets, ranges, text_slices
 from scanfold.llm.frames import bounded_sample, keyed, row_key, unboxed
 from scanfold.operators.bloom import left_join_few
 from scanfold.operators.skew import lookup
 from scanfold.session import materialize
 
-UNDETERMINED = "und"
+UNDETERMINED, MIXED = "und", "mul"
 
 _HASH_BITS = 17
 _BYTES_AT_ONCE = 2**18
@@ -36,6 +37,8 @@ _BYTES_AT_ONCE = 2**18
 _FOREIGN_SHARE = 0.05
 # Every byte is in three trigrams, so they say about a third as much as independent ones would.
 _OVERLAP = 3
+# A stretch of so many trigrams is clearly not in a language if another is so many times likelier.
+_TRIGRAMS_PER_STRETCH, _CLEAR_ODDS = 128, 100
 # How many documents of its own a host, domain or suffix needs to weigh as much as the level above.
 _SMOOTHING = 10.0
 # What is assumed before the corpus shows better: how often declarations, and country suffixes, are right.
@@ -86,40 +89,44 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", text.alias("text"), host.alias("host"), declared.alias("declared"))
 
 
-def identify_languages(rows: DataFrame, model: TextModel, min_confidence: float = 0.5) -> DataFrame:
-    """Return every row without its ``text`` but with its ``language`` and, as ``confidence``, that one's posterior.
+def identify_languages(
+    rows: DataFrame, model: TextModel, min_confidence: float = 0.5, min_share: float = 0.5
+) -> DataFrame:
+    """Return every row without its ``text``, but with its ``language`` and that one's ``confidence`` and ``share``.
 
     The columns ``host`` and ``declared`` are used if there are any, and either may be null. The language is
     ``und`` for a text that is null, empty, without letters or unlike all of the model's languages, and if no
-    posterior reaches ``min_confidence``. Texts are scored whole, and a tie goes to the first language by name.
-    Repeated rows are each returned and counted. Other columns pass through, except that those named like the
-    two new ones are replaced. An empty table gives an empty one.
+    posterior reaches ``min_confidence``. It is ``mul`` if the likeliest one has less than ``min_share`` of the text.
+
+    Texts are scored whole, and a tie goes to the first language by name. Repeated rows are each returned and
+    counted. Other columns pass through, except that those named like the new ones are replaced. An empty table
+    gives an empty one.
     """
     classes = [*model.languages, UNDETERMINED]
-    scored = materialize(_scored(rows, model))
-    fused = _fuse(scored, classes)
-    confidence = F.array_max("posterior")
-    best = F.lit(classes)[F.array_position("posterior", confidence) - 1]
-    language = F.when(confidence >= min_confidence, best).otherwise(UNDETERMINED)
-    return unboxed(fused, language=language, confidence=F.coalesce(confidence, F.lit(0.0))).drop("text")
+    fused = _fuse(materialize(_scored(rows, model)), classes)
+    best = F.array_position("posterior", F.array_max("posterior")) - 1
+    confidence, share = (F.coalesce(F.col(name)[best], F.lit(0.0)) for name in ("posterior", "shares"))
+    language = (
+        F.when(best.isNull() | (confidence < min_confidence), UNDETERMINED)
+        .when(share < min_share, MIXED)
+        .otherwise(F.lit(classes)[best])
+    )
+    return unboxed(fused, language=language, confidence=confidence, share=share).drop("text")
 
 
 def keep_languages(
-    docs: DataFrame,
-    model: TextModel,
-    wanted: Sequence[str] | None = None,
-    min_confidence: float = 0.5,
-    host: str = "source",
+    docs: DataFrame, model: TextModel, wanted: Sequence[str] | None = None, host: str = "source", **limits: float
 ) -> DataFrame:
     """The rows, with all their columns, that ``identify_languages`` gives a ``wanted`` language: by default any.
 
-    The column named by ``host`` says where a document comes from. A model that was fitted without any labelled
-    text has no grounds to reject a language, so by default it drops only the rows without letters.
+    The column named by ``host`` says where a document comes from, and the ``limits`` are passed on. A model that
+    was fitted without any labelled text has no grounds to reject a language, so by default it drops only the rows
+    without letters.
     """
     if wanted is None and not model.languages:
         return docs.where(_has_letters())
     evidence = docs.select(row_key().alias("key"), "text", F.col(host).alias("host"))
-    found = identify_languages(evidence, model, min_confidence)
+    found = identify_languages(evidence, model, **limits)
     rejected = found.where(~F.col("language").isin(list(model.languages if wanted is None else wanted)))
     verdicts = materialize(rejected.select(F.struct("key", "host").alias("key"), F.lit(True).alias("goes")).distinct())
     placed = keyed(docs).withColumn("key", F.struct("key", F.col("row")[host].alias("host")))
@@ -142,11 +149,10 @@ def _scored(rows: DataFrame, model: TextModel) -> DataFrame:
 
     shared = rows.sparkSession.sparkContext.broadcast(model.log_ratios)
 
-    @F.arrow_udf("array<double>")
-    def by_text(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("by_text array<double>, shares array<double>")
+    def read(texts: pa.Array) -> pa.Array:
         parts = text_slices([pa.record_batch({"text": texts})], _BYTES_AT_ONCE)
-        chances = np.concatenate([_text_posteriors(part["text"], shared.value) for part in parts])
-        return pa.FixedSizeListArray.from_arrays(chances.ravel(), chances.shape[1]).cast(pa.list_(pa.float64()))
+        return pa.concat_arrays([_text_evidence(part["text"], shared.value) for part in parts])
 
     host = F.coalesce(F.btrim(F.lower(optional("host")), F.lit(". ")), F.lit(""))
     declared = _primary_tag(optional("declared"))
@@ -161,7 +167,8 @@ def _scored(rows: DataFrame, model: TextModel) -> DataFrame:
         F.coalesce(_has_letters(), F.lit(False)).alias("has_letters"),
         F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"),
     )
-    return described.withColumn("by_text", F.when(F.col("has_letters"), by_text("text"))).drop("text", "has_letters")
+    evidence = F.when(F.col("has_letters"), read("text"))
+    return described.withColumns({name: evidence[name] for name in ("by_text", "shares")}).drop("text", "has_letters")
 
 
 def _fuse(scored: DataFrame, classes: list[str]) -> DataFrame:
@@ -182,7 +189,7 @@ def _fuse(scored: DataFrame, classes: list[str]) -> DataFrame:
     for level in ("suffix", "domain", "host"):
         prior = _smoothed(prior, level)
     posterior = _product(_product(prior, F.col("by_text")), _declaration_likelihoods(by_declaration, classes))
-    return placed.select("row", once(_normalized(posterior)).alias("posterior"))
+    return placed.select("row", "shares", once(_normalized(posterior)).alias("posterior"))
 
 
 def _suffix_prior(overall: np.ndarray, classes: list[str]) -> Column:
@@ -245,12 +252,24 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "trigram": seen, "n": counts[seen]})
 
 
-def _text_posteriors(texts: pa.Array, log_ratios: np.ndarray) -> np.ndarray:
-    """For each text the chance of each language, and last of an unknown one, if all were equally common."""
+def _text_evidence(texts: pa.Array, log_ratios: np.ndarray) -> pa.StructArray:
+    """For each text and language, the unknown one last: its chance if all were equally common, and its share.
+
+    The share counts the stretches of the text in which no other language is clearly likelier.
+    """
     trigrams, bounds = _trigrams(texts)
-    scores = np.zeros((len(texts), len(log_ratios) + 1))
-    filled = np.flatnonzero(np.diff(bounds))
+    sizes = np.diff(bounds)
+    n_stretches = np.maximum(sizes // _TRIGRAMS_PER_STRETCH, 1)
+    text = np.repeat(np.arange(len(texts)), n_stretches)
+    starts = bounds[text] + ranges(np.zeros_like(sizes), n_stretches) * sizes[text] // n_stretches[text]
+    scores, filled = np.zeros((len(text), len(log_ratios) + 1)), sizes[text] > 0
     for language, ratios in enumerate(log_ratios):
-        scores[filled, language] = np.add.reduceat(ratios.take(trigrams), bounds[filled]) / _OVERLAP
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+        scores[filled, language] = np.add.reduceat(ratios.take(trigrams), starts[filled]) / _OVERLAP
+
+    firsts = offsets(n_stretches)[:-1]
+    plausible = scores >= scores.max(axis=1, keepdims=True) - np.log(_CLEAR_ODDS)
+    whole = np.add.reduceat(scores, firsts)
+    odds = np.exp(whole - whole.max(axis=1, keepdims=True))
+    tables = odds / odds.sum(axis=1, keepdims=True), np.add.reduceat(plausible, firsts) / n_stretches[:, None]
+    lists = (pa.ListArray.from_arrays(np.arange(len(texts) + 1) * table.shape[1], table.ravel()) for table in tables)
+    return pa.StructArray.from_arrays(list(lists), ["by_text", "shares"])

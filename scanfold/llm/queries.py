@@ -139,8 +139,8 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = documents.select("doc_id", "text", F.col("source").alias("host"))
     both = plain.unionByName(pages, allowMissingColumns=True)
     found = languages.identify_languages(both, languages.fit_text_model(documents))
-    keep = F.col("language") != languages.UNDETERMINED
-    return found.select("doc_id", "page_id", "language", "confidence", keep.alias("keep"))
+    keep = ~F.col("language").isin(languages.UNDETERMINED, languages.MIXED)
+    return found.select("doc_id", "page_id", "language", "confidence", "share", keep.alias("keep"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,13 @@ def test_a_declaration_that_everyone_makes_counts_for_little(spark, model):
     assert found.where("doc_id = 1").first().confidence < 0.55
 
 
+def test_a_text_that_changes_language_has_its_share_measured(spark, model):
+    rows = [(n_words, f"{text_in('de', 1, 1000)} {text_in('fr', 2, n_words)}") for n_words in (0, 250, 900)]
+    found = tuples(identify_languages(table(spark, rows), model, min_share=0.6), "doc_id", "language", "share")
+    expected = [(0, "de", 1.0), (250, "de", 0.8), (900, "mul", 0.5)]
+    assert [(doc_id, language, round(share, 1)) for doc_id, language, share in found] == expected
+
+
 def test_pages_give_their_main_text_host_and_declaration(spark):
     cluttered = "<HTML dir=x LANG='de-AT'><script>'</p>'</script><nav>no</nav>ja&amp;<!-- no"
     rows = [
