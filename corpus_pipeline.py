@@ -18,7 +18,7 @@ from scanfold.session import materialize_only
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages with which a sample of them is labelled.
+    """Drop the documents that are mostly in none of the languages with which a sample of them is labelled.
 
     Null texts and those without letters go. A null ``lang`` or ``source`` is merely no evidence, and repeated
     rows share their fate.
