@@ -21,7 +21,8 @@ from scanfold.sources import storage
 _ID = np.dtype("<u4")
 _MOST_REMEMBERED_BYTES = 128 * 2**20
 _BYTES_PER_CALL = 2**16
-_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ſ]+$"
+# Some other letters turn into a letter and an accent, which then joins the marks after it.
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _CLOSING_MARKS = ".,;:!?)\"#$%&*"
 # Words are only remembered for a tokenizer to which that makes no difference on this text.
 _PROBE = " It's a  Test,\tof 12\n\nWORDS .\r\n'll \x0bCaf\xe9?! \u0301x\x0c- - "

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -67,6 +67,7 @@ def one_by_one(lengths, capacity):
         yield sorted(packed)
 
 
+@example([f"a{chr(point)}{mark}" for point in range(0x2000) for mark in (".", "?!")])
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     tokenizer, encoder = encoders
