@@ -2,15 +2,53 @@
 
 from __future__ import annotations
 
+import contextlib
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+Task = Callable[..., Iterator[pa.RecordBatch]]
 
-def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 4 * 2**20) -> Iterator[pa.RecordBatch]:
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextlib.contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, texts reach Python a few megabytes at a time. A batch is held several times over."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
+def map_batches(rows: DataFrame, task: Task, schema: StructType | str, **arguments: object) -> DataFrame:
+    """Run ``task(batches, **arguments)`` on every partition, and hand the memory it freed back to the system.
+
+    A worker outlives its tasks. Left alone, the allocators of Arrow and NumPy would each keep their peak for good,
+    so the task uses only one of them.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+        usual.release_unused()
+        pa.set_memory_pool(shared)
+        try:
+            yield from task(batches, **arguments)
+        finally:
+            pa.set_memory_pool(usual)
+            shared.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 2 * 2**20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``n_bytes`` of ``text``, to bound working memory."""
     for batch in batches:
         yield from slices_of(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), n_bytes)

@@ -7,7 +7,6 @@ What remains is indexed by each segment's subset and by that subset's one-deleti
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import total
-from scanfold.llm.arrays import offsets, slices_of, text_slices
+from scanfold.llm.arrays import map_batches, offsets, slices_of, text_slices
 from scanfold.llm.segments import Scheme, shingle_sets
 from scanfold.operators.skew import lookup
 from scanfold.session import materialize
@@ -30,9 +29,8 @@ def trimmed_sets(sets: DataFrame, scheme: Scheme) -> DataFrame:
 
     ``popularity`` sums, over these shingles, how many sets have them.
     """
-    shingles = sets.select("node", "group", "text").mapInArrow(
-        functools.partial(_shingle_rows, width=scheme.width), "node long, group long, size long, shingle long"
-    )
+    texts = sets.select("node", "group", "text")
+    shingles = map_batches(texts, _shingle_rows, "node long, group long, size long, shingle long", width=scheme.width)
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("shared"))
     kept = (
         lookup(shingles.drop("group"), counts.where("shared"), ["shingle"], "node", "inner")
@@ -96,10 +94,12 @@ def _shingle_rows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
 
 def _contested_entries(ranked: DataFrame, scheme: Scheme) -> DataFrame:
     """The index entries whose signature several groups have, with the length and top rank of its two lists."""
-    entries = ranked.select("node", "rank", "size", F.col("shingles.shingle").alias("hashes")).mapInArrow(
-        functools.partial(_index_entries, scheme=scheme),
+    entries = map_batches(
+        ranked.select("node", "rank", "size", F.col("shingles.shingle").alias("hashes")),
+        _index_entries,
         """node long, rank long, size long, n_trimmed long, band long, n_steps long, budget long, segment long,
         signature long, deleted boolean""",
+        scheme=scheme,
     )
     deleted = F.col("deleted")
     lists = entries.groupBy("signature").agg(

@@ -12,7 +12,6 @@ groups are probed. A million near copies thereby cost a few million comparisons,
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import once, total
+from scanfold.llm.arrays import map_batches, small_batches
 from scanfold.llm.candidates import candidate_pairs, hub_pairs, trimmed_sets
 from scanfold.llm.frames import keyed, row_key
 from scanfold.llm.screening import open_sets, tally_segments
@@ -68,6 +68,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Da
     The least id stands for all copies of a text. A large group of near copies has very many links.
     """
 
+    @small_batches(docs.sparkSession)
     def build() -> DataFrame:
         scheme, copies = _scheme(threshold, width), _copies(docs)
         sets = _first_pass(docs, copies, scheme)[1]
@@ -108,6 +109,7 @@ def _n_buckets(texts: DataFrame) -> int:
 def _members(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, with the ``first`` key and the ``n_rows`` of its group."""
 
+    @small_batches(docs.sparkSession)
     def build() -> DataFrame:
         scheme, copies = _scheme(threshold, width), _copies(docs)
         tallies, sets = _first_pass(docs, copies, scheme)
@@ -170,8 +172,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
     ends = distinct.select("pair", F.explode("pair").alias("node"))
     texts = sets.select("node", F.struct("digest", F.col("text").cast("binary").alias("text")).alias("set"))
     both = lookup(ends, texts, ["node"], "pair", "inner").groupBy("pair").agg(F.collect_list("set").alias("sets"))
-    compare = functools.partial(_compare, scheme=scheme)
-    return materialize(both.drop("pair").mapInArrow(compare, "one binary, other binary, similarity double"))
+    return materialize(map_batches(both, _compare, "one binary, other binary, similarity double", scheme=scheme))
 
 
 def _compare(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:

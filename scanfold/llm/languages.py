@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import let, once, total
-from scanfold.llm.arrays import offsets, ranges, text_slices
+from scanfold.llm.arrays import map_batches, offsets, ranges, small_batches, text_slices
 from scanfold.llm.frames import bounded_sample, keyed, row_key, unboxed
 from scanfold.operators.bloom import left_join_few
 from scanfold.operators.skew import lookup
@@ -66,7 +66,7 @@ def fit_text_model(docs: DataFrame, max_documents: int = 4000) -> TextModel:
     """Count the trigrams of a sample of at most ``max_documents`` rows that have a ``text`` and a ``lang``."""
     labelled = docs.select(_primary_tag(F.col("lang")).alias("lang"), "text").dropna()
     sample = bounded_sample(labelled.where(F.col("lang") != UNDETERMINED), max_documents)
-    seen = sample.withColumn("text", F.make_valid_utf8("text")).mapInArrow(_count, "lang string, trigram int, n long")
+    seen = map_batches(sample.withColumn("text", F.make_valid_utf8("text")), _count, "lang string, trigram int, n long")
     # At most one row for each language and hash.
     counts = seen.groupBy("lang", "trigram").agg(F.sum("n").alias("n")).toArrow()
     languages = pc.unique(counts["lang"]).sort()
@@ -103,7 +103,8 @@ def identify_languages(
     gives an empty one.
     """
     classes = [*model.languages, UNDETERMINED]
-    fused = _fuse(materialize(_scored(rows, model)), classes)
+    with small_batches(rows.sparkSession):
+        fused = _fuse(materialize(_scored(rows, model)), classes)
     best = F.array_position("posterior", F.array_max("posterior")) - 1
     confidence, share = (F.coalesce(F.col(name)[best], F.lit(0.0)) for name in ("posterior", "shares"))
     language = (

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanfold.llm.arrays import small_batches
 from scanfold.llm.frames import unboxed
 from scanfold.operators.skew import with_row_numbers
 from scanfold.session import materialize
@@ -34,7 +35,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     get a place. Other columns pass through, except that those named like the two new ones are replaced. An empty
     table gives an empty one.
     """
-    stored = materialize(pieces.select(F.struct("*").alias("row"), F.col("length").cast("bigint")))
+    with small_batches(pieces.sparkSession):
+        stored = materialize(pieces.select(F.struct("*").alias("row"), F.col("length").cast("bigint")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:

@@ -10,7 +10,6 @@ its signatures as one block per bucket instead, and each text and signature only
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Iterable, Iterator
 
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from scanfold.llm.arrays import run_starts, text_slices
+from scanfold.llm.arrays import map_batches, run_starts, text_slices
 from scanfold.llm.segments import Scheme, shingle_sets
 from scanfold.operators.skew import lookup
 
@@ -55,9 +54,9 @@ def tally_segments(sets: DataFrame, scheme: Scheme, n_buckets: int) -> DataFrame
     with which the set shares rare segments.
     """
     schema = from_arrow_schema(_ROWS)
-    scatter = functools.partial(_scatter, scheme=scheme, n_buckets=n_buckets)
-    scattered = sets.select("digest", "node", "group", "text").mapInArrow(scatter, schema)
-    counted = scattered.repartitionById(n_buckets, "bucket").mapInArrow(_gather, schema)
+    texts = sets.select("digest", "node", "group", "text")
+    scattered = map_batches(texts, _scatter, schema, scheme=scheme, n_buckets=n_buckets)
+    counted = map_batches(scattered.repartitionById(n_buckets, "bucket"), _gather, schema)
 
     def on_side(name: str, side: int) -> Column:
         return F.when(F.col("side") == side, F.col(name))

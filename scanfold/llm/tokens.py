@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scanfold.llm.arrays import offsets, ranges, split_words, text_slices
+from scanfold.llm.arrays import map_batches, offsets, ranges, split_words, text_slices
 from scanfold.sources import storage
 
 _ID = np.dtype("<u4")
-_MOST_REMEMBERED_BYTES = 128 * 2**20
-_BYTES_PER_CALL = 2**16
+_MOST_REMEMBERED_BYTES = 48 * 2**20
+_BYTES_PER_CALL = 2**13
 # Some other letters turn into a letter and an accent, which then joins the marks after it.
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _CLOSING_MARKS = ".,;:!?)\"#$%&*"
@@ -40,10 +40,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_lengt
     """
     definition = storage.read_file(*storage.locate(tokenizer_file)).decode()
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    return docs.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(
-        functools.partial(_pieces, shared=shared, end_id=end_id, max_length=max_length),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary",
-    )
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
+    return map_batches(texts, _pieces, schema, shared=shared, end_id=end_id, max_length=max_length)
 
 
 class Encoder:
@@ -56,7 +55,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.list_(pa.uint32()))
         added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([f"{_PROBE} {added} {added.swapcase()}"])
         self._by_word = self._ask(probe).equals(self._word_by_word(probe))
@@ -88,10 +87,10 @@ class Encoder:
         known = places.drop_null().to_numpy()
         new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
         fresh = self._ask(words.take(new))
-        found = pa.concat_arrays([self._ids.filter(places.is_valid()), fresh])
-        if self._words.nbytes + self._ids.nbytes < _MOST_REMEMBERED_BYTES:
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._ids = pa.concat_arrays([self._ids, fresh])
+        found = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, fresh])
+        if len(new) and self._words.nbytes + self._ids.nbytes < _MOST_REMEMBERED_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, words.take(new)])
+            self._ids = pa.chunked_array([*self._ids.chunks, fresh])
         order = np.empty(len(words), np.int64)
         order[np.concatenate([known, new])] = np.arange(len(words))
         return found.take(order)
@@ -110,7 +109,7 @@ def _pieces(
     if "encoder" not in shared.value:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         shared.value["encoder"] = Encoder(shared.value["definition"])
-    for batch in text_slices(batches, 8 * 2**20):
+    for batch in text_slices(batches, 4 * 2**20):
         encoded = shared.value["encoder"].encode(batch["text"])
         ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         ids, sizes = np.insert(ids, bounds[1:], end_id).astype(_ID, copy=False), np.diff(bounds).astype(np.int64) + 1
