@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import contextlib
+import ctypes
 import itertools
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 Task = Callable[..., Iterator[pa.RecordBatch]]
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_M_MMAP_THRESHOLD = -3
 
 
 @contextlib.contextmanager
@@ -39,6 +42,7 @@ def map_batches(rows: DataFrame, task: Task, schema: StructType | str, **argumen
         usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
         usual.release_unused()
         pa.set_memory_pool(shared)
+        _keep_large_blocks_off_the_heap()
         try:
             yield from task(batches, **arguments)
         finally:
@@ -92,3 +96,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))
+
+
+def _keep_large_blocks_off_the_heap() -> None:
+    """By default glibc soon carves large arrays out of its heap, where the holes they leave stay resident."""
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).mallopt(_M_MMAP_THRESHOLD, 2 * 2**20)
