@@ -42,7 +42,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     ranked = with_row_numbers(stored, ["length", F.xxhash64(F.col("row").cast("string"))], "number")
-    # Every pattern at least halves the stock of one length, so the plan's size is bounded by the capacity too.
+    # Every pattern all but uses up the stock of one length, so the plan's size is bounded by the capacity too.
     plan = F.broadcast(pieces.sparkSession.createDataFrame(_plan(histogram, capacity)))
     placed = ranked.join(plan, "length").where((F.col("first") <= F.col("number")) & (F.col("number") < F.col("end")))
     nth = F.col("number") - F.col("first")
@@ -69,10 +69,11 @@ def best_two_fit(histogram: dict[int, int], capacity: int) -> Iterator[tuple[Cou
     stock[list(histogram)] = list(histogram.values())
     lengths = sorted(histogram)
     while lengths:
-        pattern = _fill_greedily(stock, lengths, capacity)
-        if pattern.total() > 1:
-            pattern = _with_best_two(pattern, stock, capacity)
-        repeats = int(min(stock[length] // count for length, count in pattern.items()))
+        greedy = _fill_greedily(stock, lengths, capacity)
+        pattern = _with_best_two(greedy, stock, capacity) if greedy.total() > 1 else greedy
+        # The same choices recur only while the piece that was put back is still there to be picked.
+        put_back = greedy - pattern
+        repeats = int(min((stock[length] - put_back[length]) // count for length, count in pattern.items()))
         for length, count in pattern.items():
             stock[length] -= repeats * count
             if not stock[length]:

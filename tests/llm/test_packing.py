@@ -75,6 +75,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@example({1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 8: 4, 9: 1, 14: 5, 15: 1})
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 12)))
 def test_packing_the_histogram_is_packing_the_pieces(histogram):
     patterns = best_two_fit(histogram, 30)
