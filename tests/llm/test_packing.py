@@ -50,6 +50,11 @@ def count_gapless_sequences(packed, capacity):
     return len(filled)
 
 
+def by_patterns(histogram, capacity):
+    patterns = best_two_fit(histogram, capacity)
+    return [sorted(pattern.elements()) for pattern, repeats in patterns for _ in range(repeats)]
+
+
 def one_by_one(lengths, capacity):
     left = sorted(lengths, reverse=True)
     while left:
@@ -78,13 +83,11 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
 @example({1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 8: 4, 9: 1, 14: 5, 15: 1})
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 12)))
 def test_packing_the_histogram_is_packing_the_pieces(histogram):
-    patterns = best_two_fit(histogram, 30)
-    by_pattern = [sorted(pattern.elements()) for pattern, repeats in patterns for _ in range(repeats)]
-    assert by_pattern == list(one_by_one(Counter(histogram).elements(), 30))
+    assert by_patterns(histogram, 30) == list(one_by_one(Counter(histogram).elements(), 30))
 
 
 def test_two_short_pieces_save_a_sequence_that_greed_needs():
-    assert list(best_two_fit({4: 2, 3: 4}, 10)) == [(Counter({4: 1, 3: 2}), 2)]
+    assert by_patterns({4: 2, 3: 4}, 10) == [[3, 3, 4], [3, 3, 4]]
 
 
 def test_odd_rows_reach_their_sequences_whole(spark, as_at_scale):
