@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -31,6 +32,22 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def running(values: ColumnOrName, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Combine each element of an array with all before it; by default, the running sums.
+
+    The reach doubles with every pass, since appending result after result would take quadratic time.
+    """
+
+    def widen(so_far: Column, reach: Column) -> Column:
+        return F.transform(so_far, lambda own, at: F.when(at < reach, own).otherwise(combine(so_far[at - reach], own)))
+
+    def scan(own: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.length(F.bin(F.size(own))) - 1)
+        return F.aggregate(F.transform(powers, lambda power: F.pow(2, power).cast("int")), own, widen)
+
+    return let(column(values), scan)
+
+
 def strip(text: ColumnOrName) -> Column:
     """Remove spaces, tabs and line breaks from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
