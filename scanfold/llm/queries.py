@@ -19,6 +19,7 @@ from scanfold.llm import (
     lines,
     packing,
     pseudonyms,
+    secrets,
     sharding,
     tokens,
     warc,
@@ -30,6 +31,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 N_SHARDS = 24
 SEQUENCE_LENGTH, END_ID, TOKENIZER_NAME = 4096, 1, "word_bpe_49k.json"
@@ -166,3 +169,27 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         logging.getLogger(__name__).warning("%s is not set, so these pseudonyms protect nothing", KEY_SETTING)
     changed = pseudonyms.pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
     return changed.select("doc_id", "text", F.size("spans").alias("n_replaced"), "spans")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, as ``kind:start:end`` of their values, and how many of them look live.
+
+    The three base kinds are also counted and digested by themselves, as they depend on nothing but the text. A
+    document's source stands for its owner, and the document itself for a repository.
+    """
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("secrets", lambda secret: secret[field].isin(*values))
+
+    def spelled(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+    verdicts = secrets.LIVE, secrets.EXAMPLE, secrets.PLACEHOLDER
+    return secrets.scan_secrets(read_table(spark, data_dir, "documents")).documents.select(
+        "doc_id",
+        *(F.size(having("kind", kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spelled(having("kind", *kinds)), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+        *(F.size(having("verdict", verdict)).cast("bigint").alias(f"n_{verdict}") for verdict in verdicts),
+    )
