@@ -8,10 +8,13 @@ Operators take a DataFrame with ``doc_id`` and ``text`` unless they say otherwis
 - ``decontamination``: find test items inside documents.
 - ``licenses``: recognise licence notices.
 - ``pseudonyms``: replace personal data with keyed pseudonyms of the same format.
+- ``secrets``: find credentials, and tell live ones from copied examples.
 - ``syncmers``: fingerprint texts and locate the passages they share.
 - ``packing``: tokenize documents and pack them into sequences.
 - ``sharding``: shuffle reproducibly into shards.
 - ``warc``: write and read web archives.
+- ``prefix_trie``: find the opening turns that conversations share.
+- ``whitening``: decorrelate embeddings.
 
 ``queries`` binds them to a folder of tables. Nothing else in the library depends on this package.
 """
