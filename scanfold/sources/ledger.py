@@ -70,17 +70,22 @@ class Ledger:
         """The lines that are neither blank nor entries."""
         return parse_lines(self.lines()).where("rejected").select("line")
 
-    def batches(self) -> list[str]:
-        """The names of all batches appended so far."""
-        return self._table.batches()
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name was ever added."""
+        return self._table.has_batch(batch)
 
     def adopt(self, lines: DataFrame, batch: str = "adopted") -> None:
         """Take over the lines of another ledger as they are. A repeated ``batch`` adds nothing."""
-        self._table.append(lines.select("line"), batch)
+        if not self.has_batch(batch):
+            self._table.append(lines.select("line"), batch)
+            self._table.fold()
 
     def append(self, entries: DataFrame, batch: str = "") -> None:
-        """Track more jobs. A named ``batch`` is added only once, even after its jobs have been retired."""
-        self._table.append(entries.select(ledger_line().alias("line")), batch)
+        """Track more jobs. A named ``batch`` is added only once, even after its jobs have been retired.
+
+        An append looks at no earlier one, and small ones are folded together so that reading stays cheap too.
+        """
+        self.adopt(entries.select(ledger_line().alias("line")), batch)
 
     def replace(self, entries: DataFrame) -> None:
         """Keep exactly these jobs, which may be none."""

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import contextlib
+import json
 import os
 import posixpath
 import re
 import shutil
 import uuid
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyarrow import NativeFile, fs
 
+# A file system and a path within it.
+Place = tuple[fs.FileSystem, str]
+
 
 class Entry(NamedTuple):
     """A file or folder. Only a file that has been looked up has a time and a size."""
@@ -30,7 +34,7 @@ def as_uri(location: str) -> str:
     return f"file:{os.path.abspath(re.sub('^file:/*', '/', location))}"
 
 
-def locate(location: str) -> tuple[fs.FileSystem, str]:
+def locate(location: str) -> Place:
     """The file system that holds ``location`` and the path within it."""
     uri = as_uri(location)
     if uri.startswith("file:"):
@@ -38,9 +42,9 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def exists(location: str) -> bool:
+def exists(location: str | Place) -> bool:
     """Whether a file or folder is there."""
-    system, path = locate(location)
+    system, path = locate(location) if isinstance(location, str) else location
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
@@ -87,6 +91,18 @@ def write_file(system: fs.FileSystem, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_json(place: Place) -> Any:
+    """The value in a small JSON file; None if there is no such file."""
+    return json.loads(read_file(*place)) if exists(place) else None
+
+
+def write_json(place: Place, value: object) -> None:
+    """Store a small value as ``whole_file`` does, making its folder if need be."""
+    system, path = place
+    system.create_dir(posixpath.dirname(path))
+    write_file(system, path, json.dumps(value).encode())
+
+
 @contextlib.contextmanager
 def whole_file(system: fs.FileSystem, path: str) -> Iterator[NativeFile]:
     """Create or replace a file so that readers see either all of the old bytes or all of the new.

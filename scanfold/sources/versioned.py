@@ -6,21 +6,28 @@ Here every write goes to a new numbered folder and counts only once a marker fil
     commit=1/   1.replace.
     commit=2/   2.append.batch-17
     commit=3/                         no marker: an interrupted write, which readers ignore
+    checkpoint.json                   the write that was begun last, and what the markers before it come to
+    batches/batch-17.json             which marker this batch has, if it was written
 
-A table has one writer at a time. Nothing is ever deleted; ``obsolete`` names what may be expired.
+The last two only spare listing the markers, so a write costs the same however many came before it. A lost
+checkpoint is rebuilt. A table has one writer at a time. Nothing is ever deleted; ``obsolete`` names what may be
+expired.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import json
 import logging
+import posixpath
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,9 +35,14 @@ from scanfold.sources import storage
 
 log = logging.getLogger(__name__)
 
+FOLDED_AT_ONCE = 16
+
+_CHECKPOINT = "checkpoint.json"
+
 
 class _Commit(NamedTuple):
     number: int
+    # "append", "replace", or "fold" and the number from which on it replaces the earlier writes.
     kind: str
     batch: str
 
@@ -39,6 +51,26 @@ class _Commit(NamedTuple):
         return f"{self.number}.{self.kind}.{quote(self.batch, safe='')}"
 
 
+class _State(NamedTuple):
+    """The first and last number of each run of live folders, the latest marker and batch, and the last number used."""
+
+    runs: Sequence[Sequence[int]] = ()
+    marker: str = ""
+    batch: str = ""
+    taken: int = 0
+
+    @property
+    def live(self) -> list[int]:
+        return [number for first, last in self.runs for number in range(first, last + 1)]
+
+    def after(self, commit: _Commit) -> _State:
+        since = {"append": commit.number, "replace": 1}.get(commit.kind) or int(commit.kind.removeprefix("fold"))
+        runs = [(first, min(last, since - 1)) for first, last in self.runs if first < since]
+        first = runs.pop()[0] if runs and runs[-1][1] == commit.number - 1 else commit.number
+        taken = max(self.taken, commit.number)
+        return _State([*runs, (first, commit.number)], commit.marker, commit.batch or self.batch, taken)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table in the folder ``location``. With a ``schema`` it can be read, as empty, before any write."""
@@ -50,35 +82,48 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._commits())
+        return bool(self._state().runs)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name was ever appended."""
+        return self._find(batch) is not None
+
+    def last_batch(self) -> str | None:
+        """The name of the latest named batch."""
+        return self._state().batch or None
 
     def batches(self) -> list[str]:
-        """The names of all batches ever appended, oldest first."""
+        """The names of all batches ever appended, oldest first. This lists the whole history."""
         return [commit.batch for commit in self._commits() if commit.batch]
 
+    def folders(self) -> list[str]:
+        """The data folders that ``read`` needs."""
+        return list(map(self._folder, self._state().live))
+
+    def obsolete(self) -> list[str]:
+        """The data folders that ``read`` no longer needs."""
+        live = set(self._state().live)
+        newest = max(live, default=0)
+        return [self._folder(number) for number in self._numbers() if number < newest and number not in live]
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned DataFrame."""
-        return self._scan(self._live())
+        state = self._state()
+        return self._scan(state.live, state.marker)
 
     def read_batches(self, *batches: str) -> DataFrame:
         """The rows that were appended under these names."""
-        return self._scan([commit for commit in self._commits() if commit.batch in batches])
+        commits = sorted(filter(None, map(self._find, set(batches))))
+        return self._scan([commit.number for commit in commits], commits[-1].marker if commits else "")
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """Read appends as upserts: for each key, the row of the last write that has one.
 
         Keys must be non-null and unique within a write. Only the appended rows are grouped; those of the
-        last ``replace``, usually the bulk, just lose the keys that changed.
+        oldest live write, usually the bulk, just lose the keys that changed.
         """
-        live = self._live()
-        if len(live) < 2:
-            return self._scan(live)
-        base, changes = self._scan(live[:1]), self._scan(live[1:], numbered=True)
-        kept = base.join(changes.select(*keys), list(keys), "left_anti")
-        if len(live) > 2:
-            changes = changes.groupBy(*keys).agg(F.max_by(F.struct(*base.columns), "commit").alias("row"))
-            changes = changes.select("row.*")
-        return changes.select(*base.columns).unionByName(kept)
+        state = self._state()
+        return self._latest(state.live, state.marker, keys)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows``, which may be derived from the table itself, its content. Returns them as stored."""
@@ -86,53 +131,103 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add ``rows`` and return them as stored. A named batch is added once, however often it is replayed."""
-        return self.read_batches(batch) if batch in self.batches() else self._commit(rows, "append", batch)
+        return self.read_batches(batch) if self.has_batch(batch) else self._commit(rows, "append", batch)
 
     def compact(self, keys: Sequence[str] = ()) -> None:
         """Fold all appends into one write; by ``keys`` if they are upserts."""
-        self.replace(self.latest(keys) if keys else self.read())
+        self.replace(self.latest(keys))
 
-    def obsolete(self) -> list[str]:
-        """The data folders that ``read`` no longer needs."""
-        live = self._live()
-        return [self._folder(number) for number in self._numbers() if live and number < live[0].number]
+    def fold(self, keys: Sequence[str] = (), at_once: int = FOLDED_AT_ONCE) -> None:
+        """Fold the latest writes into one whenever ``at_once`` of them stand for about equally many appends.
+
+        Called after each of n appends, this rewrites a row log n times and leaves readers O(log n) folders.
+        """
+        while len(numbers := _youngest_tier((state := self._state()).live, at_once)) >= at_once:
+            self._commit(self._latest(numbers, state.marker, keys), f"fold{numbers[0]}", "")
 
     def _commit(self, rows: DataFrame, kind: str, batch: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        taken = [*self._numbers(), *(commit.number for commit in self._commits())]
-        commit = _Commit(max(taken, default=0) + 1, kind, batch)
-        rows.write.format(self.format).partitionBy(*partition_by).save(self._folder(commit.number))
-        system, path = storage.locate(self.location)
-        storage.write_file(system, f"{path}/{commit.marker}", rows.schema.json().encode())
+        before = self._state()
+        commit = _Commit(before.taken + 1, kind, batch)
+        for named in [commit] if storage.exists(self._path(_CHECKPOINT)) else [*self._commits(), commit]:
+            if named.batch:
+                storage.write_json(self._pointer(named.batch), named)
+        storage.write_json(self._path(_CHECKPOINT), [before, commit])
+        self._save(rows, self._folder(commit.number), partition_by)
+        storage.write_json(self._path(commit.marker), rows.schema.jsonValue())
         log.debug("committed %s in %s", commit.marker, self.location)
-        return self._scan([commit])
+        return self._scan([commit.number], commit.marker)
+
+    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        rows.write.format(self.format).partitionBy(*partition_by).save(folder)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.format).option("lineSep", "\n")
 
-    def _scan(self, commits: list[_Commit], numbered: bool = False) -> DataFrame:
-        if not commits:
+    def _scan(self, numbers: list[int], marker: str, numbered: bool = False) -> DataFrame:
+        if not numbers:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.location}")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        system, path = storage.locate(self.location)
-        schema = StructType.fromJson(json.loads(storage.read_file(system, f"{path}/{commits[-1].marker}")))
-        reader = self.spark.read.format(self.format).schema(schema).option("lineSep", "\n")
+        reader = self._reader().schema(StructType.fromJson(storage.read_json(self._path(marker))))
         if numbered:
             reader = reader.option("basePath", storage.as_uri(self.location))
-        return reader.load([self._folder(commit.number) for commit in commits])
+        return reader.load(list(map(self._folder, numbers)))
+
+    def _latest(self, numbers: list[int], marker: str, keys: Sequence[str]) -> DataFrame:
+        if len(numbers) < 2 or not keys:
+            return self._scan(numbers, marker)
+        base, changes = self._scan(numbers[:1], marker), self._scan(numbers[1:], marker, numbered=True)
+        kept = base.join(changes.select(*keys), list(keys), "left_anti")
+        if len(numbers) > 2:
+            changes = changes.groupBy(*keys).agg(F.max_by(F.struct(*base.columns), "commit").alias("row"))
+            changes = changes.select("row.*")
+        return changes.select(*base.columns).unionByName(kept)
+
+    def _state(self) -> _State:
+        if (stored := storage.read_json(self._path(_CHECKPOINT))) is None:
+            return functools.reduce(_State.after, self._commits(), _State(taken=max(self._numbers(), default=0)))
+        before, begun = _State(*stored[0]), _Commit(*stored[1])
+        return before.after(begun) if storage.exists(self._path(begun.marker)) else before._replace(taken=begun.number)
 
-    def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((at for at, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
+    def _find(self, batch: str) -> _Commit | None:
+        if not batch:
+            return None
+        if stored := storage.read_json(self._pointer(batch)):
+            return commit if storage.exists(self._path((commit := _Commit(*stored)).marker)) else None
+        unindexed = [] if storage.exists(self._path(_CHECKPOINT)) else self._commits()
+        return next((commit for commit in unindexed if commit.batch == batch), None)
 
     def _commits(self) -> list[_Commit]:
-        markers = self._matching(r"(\d+)\.(replace|append)\.(.*)")
+        markers = self._matching(r"(\d+)\.(replace|append|fold\d+)\.(.*)")
         return sorted(_Commit(int(found[1]), found[2], unquote(found[3])) for found in markers)
 
     def _numbers(self) -> list[int]:
         return sorted(int(found[1]) for found in self._matching(r"commit=(\d+)"))
 
     def _matching(self, pattern: str) -> list[re.Match]:
-        names = (entry.name for entry in storage.entries(*storage.locate(self.location)))
+        names = (entry.name for entry in storage.entries(*self._place))
         return [found for name in names if (found := re.fullmatch(pattern, name))]
 
+    def _pointer(self, batch: str) -> storage.Place:
+        return self._path(f"batches/{quote(batch, safe='')}.json")
+
+    def _path(self, name: str) -> storage.Place:
+        system, path = self._place
+        return system, posixpath.join(path, name)
+
+    @functools.cached_property
+    def _place(self) -> storage.Place:
+        return storage.locate(self.location)
+
     def _folder(self, number: int) -> str:
         return f"{storage.as_uri(self.location)}/commit={number}"
+
+
+def _youngest_tier(live: list[int], base: int) -> list[int]:
+    """The last folders that stand for no more writes than the very last, to the next power of ``base``."""
+
+    def tier(n_writes: int) -> int:
+        return 0 if n_writes < base else 1 + tier(n_writes // base)
+
+    tiers = [tier(number - previous) for previous, number in itertools.pairwise([0, *live])]
+    return live[max((at + 1 for at, own in enumerate(tiers) if own > tiers[-1]), default=0) :]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
+from scanfold.sources import storage
 from scanfold.sources.ledger import parse_lines, read_lines
+from scanfold.sources.versioned import VersionedTable
 from tests.comparing import tuples
 
 
@@ -53,6 +57,60 @@ def test_a_replayed_batch_doesnt_bring_retired_jobs_back(spark, workspace):
     assert tuples(ledger.lines()) == []
 
 
+def test_the_ten_thousandth_append_touches_no_more_files_than_the_tenth(spark, workspace, monkeypatch):
+    def counted(name, call):
+        return lambda *arguments: calls.update([name]) or call(*arguments)
+
+    # Only the bookkeeping is under test, so no rows are written or read.
+    rows, calls, costs = pairs(spark), Counter(), {}
+    monkeypatch.setattr(VersionedTable, "_save", lambda *_: None)
+    monkeypatch.setattr(VersionedTable, "_scan", lambda *_: rows)
+    for name in ("entries", "exists", "read_file", "write_file"):
+        monkeypatch.setattr(storage, name, counted(name, getattr(storage, name)))
+    for number in range(1, 10_002):
+        calls.clear()
+        workspace.table("jobs").append(rows, f"batch {number}")
+        costs[number] = dict(calls)
+        workspace.table("jobs").fold()
+    assert costs[10_000] == costs[10] and "entries" not in costs[10] and "entries" not in calls
+    assert len(workspace.table("jobs").folders()) == sum(int(digit, 16) for digit in f"{10_001:x}")
+    calls.clear()
+    workspace.table("jobs").append(rows, "batch 10")
+    assert set(calls) == {"exists", "read_file"}
+
+
+def test_many_small_appends_leave_a_ledger_of_few_files(spark, workspace):
+    for job in [*range(18), 3]:
+        workspace.ledger.append(spark.sql(f"SELECT '{job}' AS job_id, '/a.pdf' AS path"), f"batch {job}")
+    lines = workspace.ledger.lines()
+    assert tuples(lines) == sorted((f"{job} /a.pdf",) for job in range(18))
+    assert len({file.rpartition("/")[0] for file in lines.inputFiles()}) == 3
+
+
+def test_folding_keeps_the_latest_upserts_even_past_a_failed_write(spark, workspace):
+    table, expected = workspace.table("jobs"), {}
+    for number in range(9):
+        expected[number % 4] = number
+        table.append(spark.sql(f"SELECT {number % 4} AS key, {number} AS value"))
+        if number == 4:
+            with pytest.raises(Exception, match="lost"):
+                table.append(spark.sql("SELECT 0 AS key, int(raise_error('lost')) AS value"), "failed")
+        table.fold(["key"], at_once=3)
+    assert dict(tuples(table.latest(["key"]))) == expected and len(table.folders()) == 1
+    assert not table.has_batch("failed") and not set(table.obsolete()) & set(table.folders())
+
+
+def test_the_markers_alone_are_enough_to_go_on(spark, workspace, tmp_path):
+    table = workspace.table("jobs")
+    table.append(pairs(spark, ("1", "a")), "monday")
+    folder = tmp_path / "work space/jobs"
+    for shortcut in [folder / "checkpoint.json", *folder.glob("batches/*")]:
+        shortcut.unlink()
+    for batch in ("monday", "tuesday", "monday"):
+        table.append(pairs(spark, ("2", batch)), batch)
+    assert tuples(table.read()) == [("1", "a"), ("2", "tuesday")] and table.last_batch() == "tuesday"
+
+
 def test_a_text_ledger_with_torn_lines(spark, tmp_path):
     # The torn and padded lines are made up.
     (tmp_path / "pending.txt").write_bytes(b"7 /a b/c.pdf\r\n\n \t\n8\n9 \n 10 /x.pdf\n11   /y.pdf \t")
