@@ -10,6 +10,7 @@ from scanfold.operators import documents, planning
 from scanfold.plans.recovery import without_quarantined
 from scanfold.session import materialize, temporary_stages
 from scanfold.sources.corpus import Corpus, PackedCorpus
+from scanfold.sources.key_index import KeyIndex
 from scanfold.sources.versioned import VersionedTable
 from scanfold.sources.workspace import Workspace
 from scanfold.streaming import sinks
@@ -29,18 +30,25 @@ def watch_documents(
     A micro-batch looks for sidecars only in its own folders, and reads only the documents that it hands on: from
     its own ``content`` if it has that column, else from the corpus. One that can't be read is handed on with its
     ``read_error``. A path is handed on once; sending failed and edited documents again is left to the intake.
+
+    The paths handed on are kept in a ``KeyIndex``, of which a micro-batch reads only its own paths' buckets. Unlike
+    stream state, that needs no shuffle of the arriving contents.
     """
-    table = _table(workspace)
+    table, handed_on = _table(workspace), KeyIndex(workspace.spark, workspace.folder("new_documents_index"))
+    if table.exists() and not handed_on.exists():
+        handed_on.add(table.read(), "path")
     fingerprint = {name: documents.upload_columns()[name] for name in ("md5", "size_bytes")}
 
     @temporary_stages()
     def hand_on(batch: DataFrame, batch_id: int) -> None:
-        arrived = sinks.not_yet_in(table, batch.select("path").distinct(), "path")
+        arrived = handed_on.unseen(batch.select("path").distinct(), "path")
         beside = corpus.results_in(arrived.select(paths.folder("path").alias("folder")))
         work = planning.plan_work(arrived, without_quarantined(beside, workspace), workspace.ledger.entries())
         source = PackedCorpus(batch, beside, corpus.tree) if "content" in batch.columns else corpus
         described = source.load(materialize(work), derived=fingerprint).dropDuplicates(["path"])
-        sinks.into(table)(described.select("path", *fingerprint, "reason", "read_error"), batch_id)
+        stored = sinks.into(table)(described.select("path", *fingerprint, "reason", "read_error"), batch_id)
+        # A crash before this line replays the batch, which then indexes the rows that were stored the first time.
+        handed_on.add(stored, "path", sinks.batch_name(batch_id))
 
     return sinks.start(documents.select_documents(arrivals, types), workspace, "new_documents", hand_on, interval)
 

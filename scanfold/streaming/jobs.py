@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanfold.functions import utc
 from scanfold.operators import logs
-from scanfold.session import temporary_stages
 from scanfold.sources.versioned import VersionedTable
 from scanfold.sources.workspace import Workspace
 from scanfold.streaming import sinks
@@ -23,28 +22,31 @@ from scanfold.streaming import sinks
 PATIENCE_SECONDS = 240
 
 _FINISHED = "job_id string, path string, state string, seq bigint, finished_at timestamp"
+_JOB_STATE = """struct<
+    receipt: struct<attempt_id: bigint, path: string, submitted_at: timestamp>,
+    answer: struct<seq: bigint, state: string, ts: timestamp>>"""
 _ALERTS = "job_id string, path string, submitted_at timestamp, due_at timestamp, raised boolean"
 
 
 def track_jobs(
     receipts: DataFrame, responses: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each job to ``finished_jobs`` once, as soon as it is both accepted and answered as ended."""
+    """Append each job to ``finished_jobs`` once, as soon as it is both accepted and answered as ended.
+
+    Every later row about a job updates its aggregate again, so the stream's state also marks the jobs that it has
+    emitted. A micro-batch thus touches only its own jobs' state, and asks nothing of the table.
+    """
     finished = (
         _job_events(receipts, responses)
         .groupBy("job_id")
         .agg(F.min("receipt").alias("receipt"), F.min("answer").alias("answer"))
         .where(F.col("receipt").isNotNull() & F.col("answer").isNotNull())
+        # Spark 4.1 can't run a second stateful operator in an aggregation's task, so the marks get a key of their own.
+        .withColumn("emitted", F.col("job_id").cast("binary"))
+        .dropDuplicates(["emitted"])
         .select("job_id", "receipt.path", "answer.state", "answer.seq", F.col("answer.ts").alias("finished_at"))
     )
-    table = _finished(workspace)
-
-    @temporary_stages()
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        # Every later row about a finished job updates it again, so the table decides what is news.
-        sinks.into(table)(sinks.not_yet_in(table, batch, "job_id"), batch_id)
-
-    return sinks.start(finished, workspace, "finished_jobs", emit, interval)
+    return sinks.start(finished, workspace, "finished_jobs", sinks.into(_finished(workspace)), interval)
 
 
 def finished_jobs(workspace: Workspace) -> DataFrame:
@@ -52,6 +54,27 @@ def finished_jobs(workspace: Workspace) -> DataFrame:
     return _finished(workspace).read()
 
 
+def waiting_jobs(workspace: Workspace) -> DataFrame:
+    """The jobs that ``track_jobs`` is holding back, read from its state, whether or not it is running.
+
+    A job is ``waiting_for`` an ``answer``, and then has its ``path`` and ``submitted_at``. Or it has ended, with a
+    ``state`` and ``finished_at``, and is waiting for the ``receipt`` that says whose result this is.
+    """
+    stored = sinks.stored_state(workspace, "finished_jobs", "stateStoreSave")
+    if stored is None:
+        stored = workspace.spark.createDataFrame([], f"key struct<job_id: string>, value {_JOB_STATE}")
+    jobs = stored.select("key.job_id", F.col("value").cast(_JOB_STATE).alias("job")).select("job_id", "job.*")
+    lacking = F.when(F.col("answer").isNull(), "answer").when(F.col("receipt").isNull(), "receipt")
+    return jobs.where(lacking.isNotNull()).select(
+        "job_id",
+        lacking.alias("waiting_for"),
+        "receipt.path",
+        "receipt.submitted_at",
+        "answer.state",
+        F.col("answer.ts").alias("finished_at"),
+    )
+
+
 def watch_deadlines(
     receipts: DataFrame,
     responses: DataFrame,

@@ -33,7 +33,8 @@ def tabulate_results(result_files: DataFrame, workspace: Workspace, interval: st
     Each table remembers its batches, so a replay adds only what a crash between the writes left out.
     """
     extractions, audit, quarantine = (
-        sinks.into(_table(workspace, name)) for name in ("landed_extractions", "landed_audit", "landed_malformed")
+        sinks.into(_table(workspace, name), fold=name != "landed_extractions")
+        for name in ("landed_extractions", "landed_audit", "landed_malformed")
     )
 
     def tabulate(files: DataFrame, batch_id: int) -> None:

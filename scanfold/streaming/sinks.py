@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scanfold.operators.bloom import narrowed_to
-from scanfold.session import fits_broadcast, materialize
-from scanfold.sources.versioned import VersionedTable
+from scanfold.session import scratch_folder
+from scanfold.sources import storage
+from scanfold.sources.tree import FileTree
+from scanfold.sources.versioned import FOLDED_AT_ONCE, VersionedTable
 from scanfold.sources.workspace import Workspace
 
-COMPACT_EVERY = 200
+COMPACT_EVERY = FOLDED_AT_ONCE
 
 BatchWriter = Callable[[DataFrame, int], object]
 
@@ -22,37 +25,50 @@ def start(rows: DataFrame, workspace: Workspace, name: str, write: BatchWriter,
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", workspace.folder(f"checkpoints/{name}"))
+        .option("checkpointLocation", _checkpoint(workspace, name))
         .foreachBatch(write)
         .trigger(**trigger)
         .start()
     )
 
 
-def into(table: VersionedTable, keys: Sequence[str] = ()) -> Callable[[DataFrame, int], DataFrame]:
+def batch_name(batch_id: int) -> str:
+    """The name under which tables hold a micro-batch."""
+    return f"batch-{batch_id}"
+
+
+def into(table: VersionedTable, keys: Sequence[str] = (), fold: bool = True) -> Callable[[DataFrame, int], DataFrame]:
     """A writer that adds each micro-batch once, even if replayed, and returns it as stored.
 
-    With ``keys`` the rows are upserts, to be read with ``table.latest``. A batch costs only its own rows;
-    now and then the replaced rows are compacted away, so that reading stays cheap as well.
+    With ``keys`` the rows are upserts, to be read with ``table.latest``. A batch costs only its own rows. Now and
+    then the latest ones are folded into one write, so that reading stays cheap as well; turn ``fold`` off for
+    rows too bulky to be written again.
     """
 
     def write(rows: DataFrame, batch_id: int) -> DataFrame:
-        batch = f"batch-{batch_id}"
-        if batch in table.batches():
+        if table.has_batch(batch_name(batch_id)):
             # The rows are stored already, but the stream's state only advances if they are computed.
             rows.write.format("noop").mode("append").save()
-        stored = table.append(rows, batch)
-        if keys and (batch_id + 1) % COMPACT_EVERY == 0:
-            table.compact(keys)
+        stored = table.append(rows, batch_name(batch_id))
+        if fold:
+            table.fold(keys, COMPACT_EVERY)
         return stored
 
     return write
 
 
-def not_yet_in(table: VersionedTable, rows: DataFrame, key: str) -> DataFrame:
-    """The rows of a micro-batch whose ``key`` the table lacks. Only keys that may match are ever shuffled."""
-    stored = table.read().select(key)
-    if not fits_broadcast(stored):
-        rows = materialize(rows)
-        stored = narrowed_to(stored, rows, [key])
-    return rows.join(stored, key, "left_anti")
+def stored_state(workspace: Workspace, name: str, operator: str) -> DataFrame | None:
+    """The ``key`` and ``value`` rows that a stream's operator held after its last batch; None before the first."""
+    checkpoint, spark = _checkpoint(workspace, name), workspace.spark
+    if not any(entry.name.isdigit() for entry in storage.entries(*storage.locate(f"{checkpoint}/commits"))):
+        return None
+    if quote(checkpoint, safe="/:=@") != checkpoint:
+        # Spark's state reader escapes such a path twice, so it is given a copy that the executors make.
+        original, checkpoint = FileTree(spark, checkpoint), scratch_folder(spark, "state")
+        FileTree(spark, checkpoint).write(original.load(original.list()))
+    described = spark.read.format("state-metadata").load(checkpoint).where(F.col("operatorName") == operator).first()
+    return spark.read.format("statestore").option("operatorId", described.operatorId).load(checkpoint)
+
+
+def _checkpoint(workspace: Workspace, name: str) -> str:
+    return workspace.folder(f"checkpoints/{name}")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scanfold.operators import logs
+from scanfold.sources.key_index import KeyIndex
 from scanfold.sources.tables import read_tables, stream_table
 from scanfold.sources.versioned import VersionedTable
 from scanfold.streaming import documents, jobs, results, sinks, traffic
@@ -50,6 +51,13 @@ def arrive_and_crash(arrive, monkeypatch):
     return run
 
 
+def tables_read(patch) -> list[str]:
+    """From now on, the names of all tables that are read whole."""
+    names, read = [], VersionedTable.read
+    patch.setattr(VersionedTable, "read", lambda table: names.append(table.location.rpartition("/")[2]) or read(table))
+    return names
+
+
 def test_each_new_document_is_handed_on_once(spark, arrive, arrive_and_crash, corpus, root, workspace):
     def watch(files, workspace):
         return documents.watch_documents(files, corpus, workspace)
@@ -66,6 +74,43 @@ def test_each_new_document_is_handed_on_once(spark, arrive, arrive_and_crash, co
     assert handed_on == [("/.failed.jpg", "retry"), ("/new.pdf", "new")]
 
 
+def test_documents_are_handed_on_once_without_reading_the_earlier_ones(arrive, corpus, workspace, monkeypatch):
+    def deliver(*numbers):
+        files = [(f"/{number}.pdf", at(0), 0, b"") for number in numbers]
+        arrive(lambda stream, workspace: documents.watch_documents(stream, corpus, workspace), scan_files=files)
+
+    def crash(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        read = tables_read(patch)
+        deliver(0, 1)
+        with monkeypatch.context() as inner, pytest.raises(StreamingQueryException):
+            inner.setattr(KeyIndex, "add", crash)
+            deliver(1, 2)
+        for number in (3, 4, 5):
+            deliver(0, 2, number, number)
+    assert "new_documents" not in read and KeyIndex(workspace.spark, workspace.folder("new_documents_index")).obsolete()
+    assert tuples(documents.new_documents(workspace), "path") == [(f"/{number}.pdf",) for number in range(6)]
+
+
+def test_the_state_alone_knows_which_jobs_are_emitted_and_which_wait(arrive, workspace, monkeypatch):
+    assert tuples(jobs.waiting_jobs(workspace)) == []
+    with monkeypatch.context() as patch:
+        read = tables_read(patch)
+        receipts, answers = [receipt(1, "/a.pdf", 1), receipt(2, "/b.pdf", 2)], [response(1, 1), response(2, 3)]
+        arrive(jobs.track_jobs, submit_receipts=receipts, poll_responses=answers)
+        assert tuples(jobs.waiting_jobs(workspace)) == [
+            ("2", "answer", "/b.pdf", at(0), None, None),
+            ("3", "receipt", None, None, "completed", at(0)),
+        ]
+        flood = [response(seq, 1, "error") for seq in range(3, 3000)]
+        query = arrive(jobs.track_jobs, submit_receipts=[receipt(3, "/c.pdf", 3)], poll_responses=flood)
+    assert not read and sum(step.numRowsUpdated for step in query.lastProgress.stateOperators) == 3
+    assert tuples(jobs.finished_jobs(workspace), "job_id", "state") == [("1", "completed"), ("3", "completed")]
+    assert tuples(jobs.waiting_jobs(workspace), "job_id") == [("2",)]
+
+
 def test_a_job_is_emitted_once_whichever_log_is_ahead(arrive, arrive_and_crash, workspace):
     arrive(jobs.track_jobs, submit_receipts=[receipt(1, "/a.pdf", 1)], poll_responses=[response(1, 2, "error")])
     assert tuples(jobs.finished_jobs(workspace)) == []
