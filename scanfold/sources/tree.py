@@ -24,6 +24,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from scanfold.session import materialize, task_count
 from scanfold.sources import storage
+from scanfold.sources.object_store import Lister, NameRange, default_lister, list_range
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +42,11 @@ _LISTING = pa.schema(
         "modified_micros": pa.int64(),
         "listed_size": pa.int64(),
         "list_error": pa.string(),
+        "after": pa.string(),
+        "until": pa.string(),
     }
 )
+_COLUMNS = _LISTING.names
 # Faults of one path, which a retry can't cure. Any other fault, such as a full disk, fails the task.
 _PATH_FAULTS = frozenset(
     {errno.ENOENT, errno.EACCES, errno.EPERM, errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG}
@@ -51,6 +55,7 @@ _ABSENCES = frozenset({errno.ENOENT, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOO
 MISSING = errno.errorcode[errno.ENOENT]
 
 Opener = Callable[[], tuple[fs.FileSystem, str]]
+Pager = Callable[[], Lister | None]
 
 
 @dataclass(frozen=True)
@@ -58,11 +63,14 @@ class FileTree:
     """The files below ``root``. In DataFrames their paths start at the root: ``/inbox/scan.pdf``.
 
     ``locate`` is how each task opens the root; pass your own to give its file system credentials or options.
+    ``lister`` is how each task gets a ``Lister`` for the root, with which folders are listed in pages and ranges of
+    names. By default, S3 roots that are opened the usual way have one.
     """
 
     spark: SparkSession
     root: str
     locate: Callable[[str], tuple[fs.FileSystem, str]] = storage.locate
+    lister: Callable[[str], Lister | None] | None = None
 
     def exists(self, path: str = "/") -> bool:
         """Whether a file or folder of the tree is there."""
@@ -84,15 +92,17 @@ class FileTree:
 
         The walk goes in waves: each spreads what the previous one left unexamined across the cluster.
         """
-        walk = functools.partial(_walk, self._opener, FOLDERS_PER_TASK if recursive else 0, FILES_PER_FOLDER)
+        n_folders = FOLDERS_PER_TASK if recursive else 0
+        walk = functools.partial(_walk, self._opener, self._pager, n_folders, FILES_PER_FOLDER)
         examined = F.col("listed_size").isNotNull() | F.col("list_error").isNotNull()
+        is_subfolder = F.col("is_folder") & F.col("after").isNull()
         waiting, waves = folders.select("path", F.lit(True).alias("is_folder")), []
         while True:
             waves.append(materialize(waiting.mapInArrow(walk, from_arrow_schema(_LISTING))))
-            left_over = waves[-1].where(~examined & (F.lit(recursive) | ~F.col("is_folder")))
+            left_over = waves[-1].where(~examined & (F.lit(recursive) | ~is_subfolder))
             if left_over.isEmpty():
                 break
-            waiting = left_over.select("path", "is_folder").repartition(task_count(left_over), "path")
+            waiting = left_over.repartition(task_count(left_over), "path", "after")
         files = functools.reduce(DataFrame.unionByName, waves).where(examined)
         modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
         return files.select("path", modified_at, "listed_size", "list_error")
@@ -144,6 +154,11 @@ class FileTree:
     def _opener(self) -> Opener:
         return functools.partial(self.locate, storage.as_uri(self.root))
 
+    @property
+    def _pager(self) -> Pager:
+        usual = default_lister if self.locate is storage.locate else lambda _: None
+        return functools.partial(self.lister or usual, storage.as_uri(self.root))
+
 
 def locked_folders(listed: DataFrame) -> DataFrame:
     """The ``path`` and ``problem`` of each folder that a listing couldn't open."""
@@ -168,30 +183,44 @@ def _fault_name(fault: OSError) -> str:
     return errno.errorcode[fault.errno]
 
 
-def _walk(opener: Opener, n_folders: int, n_files: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, top = opener()
+def _walk(
+    opener: Opener, pager: Pager, n_folders: int, n_files: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    (system, top), lister = opener(), pager()
+
+    def contents(folder: str, names: NameRange) -> Iterator[storage.Entry | NameRange]:
+        if lister:
+            return list_range(lister, _inside(top, folder), names, n_files)
+        return storage.entries(system, _inside(top, folder), n_described=n_files)
 
     def examine(given: list[dict]) -> Iterator[tuple]:
+        folders, spare = deque(), n_folders
         for row in given:
-            if not row["is_folder"] and (entry := storage.describe(system, _inside(top, row["path"]))):
-                yield row["path"], *entry[1:], None
-        folders, spare = deque(_join("", row["path"]) for row in given if row["is_folder"]), n_folders
+            if row["is_folder"]:
+                folders.append((_join("", row["path"]), NameRange(row.get("after") or "", row.get("until"))))
+            elif entry := storage.describe(system, _inside(top, row["path"])):
+                yield row["path"], *entry[1:]
         while folders:
-            folder = folders.popleft()
+            folder, names = folders.popleft()
             try:
-                for entry in storage.entries(system, _inside(top, folder), n_described=n_files):
-                    if entry.is_folder and spare:
+                for found in contents(folder, names):
+                    if isinstance(found, NameRange):
+                        yield folder, True, None, None, None, *found
+                    elif found.name == "/":
+                        # Keys may hold two slashes in a row, but no path can name what lies below them.
+                        yield f"{_join(folder, '')}/", True, None, None, errno.errorcode[errno.EINVAL]
+                    elif found.is_folder and spare:
                         spare -= 1
-                        folders.append(_join(folder, entry.name))
+                        folders.append((_join(folder, found.name), NameRange()))
                     else:
-                        yield _join(folder, entry.name), *entry[1:], None
+                        yield _join(folder, found.name), *found[1:]
             except OSError as fault:
                 yield _join(folder, ""), True, None, None, _fault_name(fault)
 
     for batch in batches:
-        found = examine(batch.to_pylist())
-        while rows := list(itertools.islice(found, _BATCH_ROWS)):
-            yield pa.record_batch([list(values) for values in zip(*rows)], schema=_LISTING)
+        examined = examine(batch.to_pylist())
+        while rows := list(itertools.islice(examined, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist([dict(zip(_COLUMNS, row)) for row in rows], _LISTING)
 
 
 def _read(opener: Opener, column: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
