@@ -8,27 +8,19 @@ characters; every other byte stays as the service sent it.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from scanfold.functions import json_spans
 from scanfold.functions.columns import ColumnOrName, column
 
 # What a fully masked key reads as, and how many characters a shortened one keeps.
 HIDDEN = "hidden"
 VISIBLE_PREFIX = 15
 
-_SPACE = r"[ \t\r\n]*"
-_OPENING = re.compile(rf'{_SPACE}\{{{_SPACE}(?=")')
-_COLON = re.compile(rf"{_SPACE}:{_SPACE}")
-_COMMA_OR_CLOSING = re.compile(rf'{_SPACE}(,{_SPACE}(?=")|\}}{_SPACE}\Z)')
-_STRING = r'"(?:[^"\\]|\\.)*+"'
-_STRING_WITH_VALUE = re.compile(rf"({_STRING})(?:({_COLON.pattern})(?:{_STRING}|[-+.\deE]+))?")
-
 
 def hide_api_key(text: ColumnOrName) -> Column:
     """Replace the key by ``hidden``, as is done in receipts."""
@@ -49,34 +41,16 @@ def is_masked(key: ColumnOrName) -> Column:
 
 
 def mask_api_key(text: str | None, visible: int) -> str | None:
-    """Mask one JSON text. Anything that isn't a valid object with a non-null key is returned as it is.
-
-    Of a text nested too deeply to be parsed, every ``apiKey`` is hidden, wherever it stands.
-    """
+    """Mask one JSON text. Anything that isn't a valid object with a non-null key is returned as it is."""
     if not text or ("apiKey" not in text and "\\u" not in text):
         return text
-    try:
-        keys = [
-            (key, offset + start, offset + end)
-            for metadata, offset, limit in _members_named("metadata", text)
-            if isinstance(metadata, dict) and metadata
-            for key, start, end in _members_named("apiKey", text[offset:limit])
-            if key is not None
-        ]
-    except ValueError:
-        return text
-    except RecursionError:
-        return _STRING_WITH_VALUE.sub(_hide_if_key, text)
-    for key, start, end in reversed(keys):
-        secret = key if isinstance(key, str) else text[start:end]
-        mask = f"{secret[:visible]}..." if 0 < visible < len(secret) else HIDDEN
-        text = text[:start] + json.dumps(mask) + text[end:]
-    return text
-
-
-def _hide_if_key(member: re.Match) -> str:
-    name = re.sub(r"\\u([0-9a-fA-F]{4})", lambda escape: chr(int(escape[1], 16)), member[1])
-    return f'{member[1]}{member[2]}"{HIDDEN}"' if name == '"apiKey"' and member[2] else member[0]
+    pieces, done = [], 0
+    for start, end in json_spans.member_spans(text, "metadata", "apiKey"):
+        if (key := text[start:end]) != "null":
+            secret = json.loads(key) if key.startswith('"') else key
+            pieces += text[done:start], json.dumps(f"{secret[:visible]}..." if 0 < visible < len(secret) else HIDDEN)
+            done = end
+    return "".join([*pieces, text[done:]])
 
 
 def _masked(text: ColumnOrName, visible: int) -> Column:
@@ -85,27 +59,3 @@ def _masked(text: ColumnOrName, visible: int) -> Column:
         return pa.array([mask_api_key(one, visible) for one in texts.to_pylist()], texts.type)
 
     return mask(text)
-
-
-def _members_named(wanted: str, text: str) -> Iterator[tuple[object, int, int]]:
-    """Yield value, start and end of the members so named; raise unless ``text`` is a non-empty object."""
-    # The values of numbers don't matter here, and int() would refuse a very long one.
-    decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse).raw_decode
-    gap = _expect(_OPENING, text, 0)
-    while gap.end() < len(text):
-        name, after_name = decode(text, gap.end())
-        start = _expect(_COLON, text, after_name).end()
-        value, end = decode(text, start)
-        if name == wanted:
-            yield value, start, end
-        gap = _expect(_COMMA_OR_CLOSING, text, end)
-
-
-def _expect(pattern: re.Pattern, text: str, at: int) -> re.Match:
-    if found := pattern.match(text, at):
-        return found
-    raise ValueError(f"unexpected text at position {at}")
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")

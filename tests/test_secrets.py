@@ -102,6 +102,19 @@ def test_the_reader_and_the_masker_agree_on_which_spliced_texts_are_valid(spark)
     assert tuple(verdicts.tail(1)[0]) == (True, True)
 
 
-def test_a_key_is_hidden_in_a_text_too_deep_to_parse():
-    text = f'{{"x":{"[" * 200_000}{"]" * 200_000},"metadata":{{"\\u0061piKey":"{MADE_UP_KEY}"}}}}'
-    assert mask_api_key(text, 15) == text.replace(MADE_UP_KEY, "hidden")
+@pytest.mark.parametrize("depth", [0, 3, 1100, 100_000])
+def test_at_any_depth_only_the_key_in_the_metadata_changes(depth):
+    def spelled(key):
+        nested = '[{"metadata":' * depth + '{"apiKey": "elsewhere"}' + "}]" * depth
+        return f'{{"x":{nested},"metadata":{{"y":{nested},"\\u0061piKey":"{key}"}},"apiKey":"top"}}'
+
+    assert mask_api_key(spelled(MADE_UP_KEY), 15) == spelled(f"{MADE_UP_KEY[:15]}...")
+    broken = spelled(MADE_UP_KEY).replace('"elsewhere"}', '"elsewhere"]', 1)
+    assert mask_api_key(broken, 15) == broken
+
+
+@given(st.lists(st.sampled_from([*"{}[],: 0-1.e", '"a"', '"a":', "[" * 6, "]" * 6, "null", '"\\x"', '"\n"'])))
+def test_the_scanner_accepts_exactly_what_a_strict_parser_does(fragments):
+    for before, after in [("", ""), ('[[{"a":[[[', "]]]}]]")]:
+        text = f'{{"metadata":{{"apiKey":"k"}},"x":{before}{"".join(fragments)}{after}}}'
+        assert (mask_api_key(text, 0) != text) == (strict_object(text) is not None)
