@@ -27,7 +27,7 @@ def sorted_lines(records: ColumnOrName, columns: ColumnOrName, document_name: Co
     def render(record: Column, position: Column) -> Column:
         parsed = F.struct(
             envelopes.extraction(record).alias("fields"),
-            F.from_json(record, "map<string, string>", json_text.STRICT).alias("members"),
+            json_text.members(record).alias("members"),
         )
         return let(
             parsed,

@@ -14,6 +14,8 @@ patient *encounter* that the service assigned it to.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +35,6 @@ _ENVELOPE = """
         result: struct<METADATA: struct<pagesProcessed: double>, RESULT: array<string>>>
 """
 _PAGE_COUNT = "response: struct<result: struct<METADATA: struct<pagesProcessed: double>>>"
-_TYPED_ELEMENTS = "response struct<result: struct<RESULT: array<variant>>>"
 _EXTRACTION = f"{PAGE_MEMBER} double, label string, confidence double, pid string"
 
 
@@ -41,29 +42,31 @@ def envelope(body: ColumnOrName) -> Column:
     """Read an envelope in one pass; null unless ``body`` is one valid JSON object.
 
     The struct has ``job_id``, ``state``, ``api_key``, ``document_name``, ``pages_processed`` and
-    ``records``, which is null unless ``RESULT`` is an array.
+    ``records``, which is null unless ``RESULT`` is an array. Numbers stay as they were written, and values may be
+    nested to any depth. An envelope that needs care for either, or that has a mistyped member, is read again.
     """
+    again = F.from_json(json_text.protected(body), f"struct<{_ENVELOPE}>", json_text.STRICT)
+    counted = F.from_json(body, f"struct<{_PAGE_COUNT}>", json_text.STRICT)
+
+    def with_care(parsed: Column) -> Column:
+        records = F.transform(parsed["response"]["result"]["RESULT"], json_text.restored_element)
+        return _described(parsed, json_text.restored, counted, records)
 
-    def describe(parsed: Column) -> Column:
-        response = parsed["response"]
-        return F.when(
-            parsed.isNotNull(),
-            F.struct(
-                parsed["id"].alias("job_id"),
-                parsed["state"].alias("state"),
-                parsed["metadata"]["apiKey"].alias("api_key"),
-                paths.name(response["processedDocument"]["name"]).alias("document_name"),
-                page_number(response["result"]["METADATA"]["pagesProcessed"]).alias("pages_processed"),
-                _records(response["result"]["RESULT"], body).alias("records"),
-            ),
-        )
+    def at_once(parsed: Column) -> Column:
+        records = parsed["response"]["result"]["RESULT"]
+        # A string element comes without its quotes, so one that starts with a brace would pass for an object.
+        hides_string = column(body).contains('"{') | column(body).contains('"\\u007')
+        only_objects = records.isNull() | (~hides_string & F.forall(records, lambda text: text.startswith("{")))
+        is_plain = parsed.isNotNull() & only_objects & ~json_text.may_be_respelled(body)
+        is_valid = parsed.isNotNull() | json_text.is_object(body)
+        return F.when(is_plain, _described(parsed, column, parsed, records)).when(is_valid, let(again, with_care))
 
-    return let(json_text.parse_object(body, _ENVELOPE), describe)
+    return let(json_text.parse_faultless(body, _ENVELOPE), at_once)
 
 
 def api_key(text: ColumnOrName) -> Column:
     """``metadata.apiKey`` of an envelope or a receipt's reply."""
-    return json_text.parse_object(text, "metadata: struct<apiKey: string>")["metadata"]["apiKey"]
+    return json_text.text_member(text, "metadata", "apiKey")
 
 
 def pages_processed(body: ColumnOrName) -> Column:
@@ -89,9 +92,9 @@ def extraction(record: ColumnOrName) -> Column:
         F.from_json(record, _EXTRACTION, json_text.STRICT),
         lambda parsed: F.struct(
             page_number(parsed[PAGE_MEMBER]).alias("page"),
-            parsed["label"].alias("label"),
+            json_text.as_written(parsed["label"], record, "label").alias("label"),
             parsed["confidence"].alias("confidence"),
-            parsed["pid"].alias("pid"),
+            json_text.as_written(parsed["pid"], record, "pid").alias("pid"),
         ),
     )
 
@@ -119,18 +122,13 @@ def reading_order(fields: Column, position: Column) -> Column:
     )
 
 
-def _records(elements: Column, body: ColumnOrName) -> Column:
-    """The elements of ``RESULT`` as JSON text.
-
-    The parser hands over a string element without its quotes. The rare envelope that may hold one is read
-    again with types, to put them back.
-    """
-    only_objects = ~column(body).contains('"{') & F.forall(elements, lambda text: text.startswith("{"))
-    typed = F.from_json(body, _TYPED_ELEMENTS, json_text.STRICT)["response"]["result"]["RESULT"]
-
-    def requote(text: Column, value: Column) -> Column:
-        return F.coalesce(F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)), text, F.lit("null"))
-
-    return F.when(only_objects, elements).otherwise(
-        let(typed, lambda values: F.transform(elements, lambda text, at: requote(text, F.get(values, at))))
-    )
+def _described(parsed: Column, as_text: Callable[[Column], Column], counted: Column, records: Column) -> Column:
+    fields = {
+        "job_id": as_text(parsed["id"]),
+        "state": as_text(parsed["state"]),
+        "api_key": as_text(parsed["metadata"]["apiKey"]),
+        "document_name": paths.name(as_text(parsed["response"]["processedDocument"]["name"])),
+        "pages_processed": let(counted["response"]["result"]["METADATA"]["pagesProcessed"], page_number),
+        "records": records,
+    }
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -3,34 +3,52 @@
 ``from_json`` on its own accepts single quotes, ``NaN`` and anything that follows the first value. Here a
 text counts only if it is exactly one valid JSON object, because a cut or doubled file must not pass for a
 result.
+
+The parser also writes anew every value that it hands over as JSON text. It respells decimals as doubles, drops the
+quotes of a string, and fails below 1,000 levels of nesting. Texts that may suffer from this are read a second time,
+``protected``: whatever is at risk travels inside a marked string, and is ``restored`` afterwards.
 """
 
 from __future__ import annotations
 
+import functools
 import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanfold.functions.columns import ColumnOrName, let
+from scanfold.functions.columns import ColumnOrName, column, let, running
 
 STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "fault",
 }
 
 # The names in the JSON around a text. No text can know them, so none can close that JSON and open it again.
 _ITEMS, _END = (f"n{secrets.token_hex(8)}" for _ in range(2))
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# The marks around protected text, and for the quotes and backslashes within it. No text can know these either.
+_OPEN, _CLOSE, _QUOTE, _BACKSLASH = (f"~{secrets.token_hex(8)}" for _ in range(4))
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_CONTENT}"'
+_STRING_LITERAL = f'"({_CONTENT})"'
+# Skips names, the strings of members, and integers; then takes a string of an array or a number that is no integer.
+_NEXT_AT_RISK = (
+    rf'\G((?:[^":\d-]++|:(?:\s*+{_STRING})?+|{_STRING}(?=\s*+:)|-?\d++(?![.eE]))*+)'
+    rf"(?:{_STRING_LITERAL}|(-?\d[-+.\deE]*+))"
+)
+# A double prints a decimal as it was written, unless that has an exponent, is long or tiny, or ends in a spare zero.
+_RESPELLED = r"\d(?:[eE][-+]?\d++[\s,\]}]|\.(?:(?<=\d{8}\.)|\d{9}|000|\d++(?<=\d0)))"
+_LEVELS_KEPT = 500
 
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """Read the members named in ``fields`` (struct DDL); null unless ``text`` is one valid object.
 
-    A ``string`` field takes any non-null value, as its JSON text. Another field is null if its member has
+    A ``string`` field takes any non-null value, as the parser writes it. Another field is null if its member has
     the wrong type, which spoils no other member.
     """
 
@@ -42,37 +60,118 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     return let(_parse_enclosed(text, fields), unwrap)
 
 
+def parse_faultless(text: ColumnOrName, fields: str) -> Column:
+    """Like ``parse_object``, but also null if any of the members is mistyped or nested too deeply to be handed over."""
+    return let(
+        _parse_enclosed(text, fields),
+        lambda parsed: F.when(_is_single(parsed) & parsed["fault"].isNull(), parsed[_ITEMS][0]),
+    )
+
+
 def is_object(text: ColumnOrName) -> Column:
     """Whether ``text`` is one valid JSON object. Never null."""
     return let(_parse_enclosed(text, ""), lambda parsed: _is_single(parsed) & parsed["fault"].isNull())
 
 
-def text_member(text: ColumnOrName, member: str) -> Column:
-    """One top-level member as text; null if it is absent or ``text`` is not an object."""
-    return parse_object(text, f"`{member}`: string")[member]
+def text_member(text: ColumnOrName, *path: str) -> Column:
+    """The member at the end of ``path`` as text, numbers as written; null if it is absent or ``text`` is no object."""
+    return let(_follow(parse_object(text, _schema_of(path)), path), lambda value: as_written(value, text, *path))
+
+
+def as_written(value: Column, text: ColumnOrName, *path: str) -> Column:
+    """A member that was read from valid JSON as the text ``value``, with its numbers as they were written."""
+    again = _follow(F.from_json(_marked(text), f"struct<{_schema_of(path)}>", STRICT), path)
+    return F.when(value.contains(".") | value.contains("Infinity"), _unmarked(again)).otherwise(value)
+
+
+def members(text: ColumnOrName) -> Column:
+    """A map of the top-level members of valid JSON as text, numbers as written. Only objects have one."""
+    kind = "map<string, string>"
+    exact = F.transform_values(F.from_json(protected(text), kind, STRICT), lambda _, value: restored(value))
+    return F.coalesce(F.when(~may_be_respelled(text), F.from_json(text, kind, STRICT)), exact)
 
 
 def member_names(text: ColumnOrName) -> Column:
     """The distinct top-level member names of valid JSON, in order. Only objects have any."""
-    return F.coalesce(F.array_distinct(F.json_object_keys(text)), F.array())
+    return F.array_distinct(F.coalesce(F.json_object_keys(text), F.json_object_keys(_cut_short(text)), F.array()))
 
 
 def member_types(text: ColumnOrName) -> Column:
     """The ``(member, json_type)`` pairs of a valid JSON object, one for each distinct name."""
     # Read as text, "7" and 7 look alike, so every string and name first gets a leading "s".
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+    marked = _shallow(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'))
 
-    def describe(members: Column) -> Column:
+    def describe(found: Column) -> Column:
         return F.transform(
-            F.array_distinct(F.map_keys(members)),
-            lambda key: F.struct(
-                F.substr(key, F.lit(2)).alias("member"), _marked_type(members[key]).alias("json_type")
-            ),
+            F.array_distinct(F.map_keys(found)),
+            lambda key: F.struct(F.substr(key, F.lit(2)).alias("member"), _marked_type(found[key]).alias("json_type")),
         )
 
     return let(F.from_json(marked, "map<string, string>", STRICT), describe)
 
 
+def may_be_respelled(text: ColumnOrName) -> Column:
+    """False only if the parser would write every number of an object or array just as it stands."""
+    return column(text).rlike(_RESPELLED)
+
+
+def protected(text: ColumnOrName) -> Column:
+    """Valid JSON in a form of which the parser changes nothing that ``restored`` can't put right."""
+    return _shallow(_marked(text))
+
+
+def restored(value: Column) -> Column:
+    """A member of ``protected`` JSON as text."""
+    return _unmarked(F.replace(F.replace(value, F.lit(_QUOTE), F.lit('"')), F.lit(_BACKSLASH), F.lit("\\")))
+
+
+def restored_element(value: Column) -> Column:
+    """An array element of ``protected`` JSON as JSON text, so with quotes if it is a string."""
+    quoted = F.regexp_extract(F.to_json(F.array(restored(value))), r"(?s)\[(.*)]", 1)
+    return F.when(value.isNull(), "null").when(value.startswith(_OPEN + _CLOSE), quoted).otherwise(restored(value))
+
+
+def _marked(text: ColumnOrName) -> Column:
+    """Put every decimal between marks in a string, and an empty pair of marks at the start of an array's strings."""
+    return F.regexp_replace(text, _NEXT_AT_RISK, f'$1"{_OPEN}$3{_CLOSE}$2"')
+
+
+def _unmarked(value: Column) -> Column:
+    return F.regexp_replace(value, f'{_OPEN}{_CLOSE}|"?{_OPEN}(?!{_CLOSE})|{_CLOSE}"?', "")
+
+
+def _shallow(text: Column) -> Column:
+    """``json_object_keys`` gives up at the same depth as the parser's writer, and so finds the texts to cut."""
+    return let(text, lambda whole: F.when(F.json_object_keys(whole).isNull(), _cut_short(whole)).otherwise(whole))
+
+
+def _cut_short(text: ColumnOrName) -> Column:
+    """Turn every array or object below ``_LEVELS_KEPT`` into one marked string, by counting brackets."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def spelled(token: Column, depth: Column) -> Column:
+        bare = F.replace(F.replace(token, F.lit('"'), F.lit(_QUOTE)), F.lit("\\"), F.lit(_BACKSLASH))
+        return (
+            F.when((depth == _LEVELS_KEPT + 1) & token.isin("[", "{"), F.concat(F.lit(f'"{_OPEN}'), token))
+            .when((depth == _LEVELS_KEPT) & token.isin("]", "}"), F.concat(token, F.lit(f'{_CLOSE}"')))
+            .when(depth > _LEVELS_KEPT, F.translate(bare, "\t\r\n", "   "))
+            .otherwise(token)
+        )
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'), 0)
+    return F.array_join(F.zip_with(tokens, running(F.transform(tokens, step)), spelled), "")
+
+
+def _schema_of(path: tuple[str, ...]) -> str:
+    return f"`{path[0]}`: struct<{_schema_of(path[1:])}>" if path[1:] else f"`{path[0]}`: string"
+
+
+def _follow(parsed: Column, path: tuple[str, ...]) -> Column:
+    return functools.reduce(lambda value, name: value[name], path, parsed)
+
+
 def _marked_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")

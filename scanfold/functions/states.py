@@ -31,7 +31,7 @@ def response_state(http_status: ColumnOrName = "http_status", body: ColumnOrName
         endings = (F.when(stated.rlike(rf"(?i)^{ending}\z"), ending) for ending in (COMPLETED, ERROR))
         return F.coalesce(*endings, F.lit(IN_PROGRESS))
 
-    stated = json_text.text_member(body, "state")
+    stated = json_text.parse_object(body, "state: string")["state"]
     return F.when(column(http_status) == 404, NOT_FOUND).otherwise(let(stated, classify))
 
 

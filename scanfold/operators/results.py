@@ -5,6 +5,8 @@ A result file is one row, so it is parsed, flattened and audited where it is rea
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ _PAGES_AT_ONCE = 100_000
 
 def read_envelopes(rows: DataFrame) -> DataFrame:
     """Add ``envelope``, the parsed ``body``, and its ``parse_status``."""
-    parsed = rows.withColumn("envelope", once(envelopes.envelope("body")))
+    parsed = rows.withColumn("envelope", _parsed_body())
     return parsed.withColumn("parse_status", envelopes.parse_status("envelope"))
 
 
@@ -185,6 +187,12 @@ def match_results_to_pdfs(result_files: DataFrame, scan_files: DataFrame) -> Dat
     )
 
 
+@functools.cache
+def _parsed_body() -> Column:
+    """Building this expression takes over a thousand calls to the JVM, so plans and micro-batches share it."""
+    return once(envelopes.envelope("body"))
+
+
 def _run(first: Column, last: Column) -> Column:
     return F.named_struct(F.lit("first"), first, F.lit("last"), last)
 

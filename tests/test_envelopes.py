@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from scanfold.functions import envelopes, json_text, states
-from tests.builders import corrupted_envelopes
-from tests.comparing import strict_object
+from scanfold.operators import results
+from tests.builders import at, corrupted_envelopes, table
+from tests.comparing import strict_object, tuples
 
 HAND_PICKED = [
     None,
@@ -61,6 +66,51 @@ def test_envelopes_agree_with_a_strict_parser(spark):
             assert parsed.pages_processed == (pages if isinstance(pages, int) else None), body
 
 
+def parsed_results(spark, *records, members=""):
+    """One result for each of the given JSON texts, which is what its ``RESULT`` array holds."""
+    frame = '{%s"response": {"result": {"METADATA": {"pagesProcessed": 2.0}, "RESULT": [\n%s]}}}'
+    files = [(f"/{number:05d}.json", at(0), frame % (members, record)) for number, record in enumerate(records)]
+    return results.parse_results(table(spark, "result_files", files))
+
+
+def csv_rows(parsed):
+    csv.field_size_limit(2**30)
+    files = tuples(results.csv_files(parsed), "result_path", "content")
+    return [row for _, content in files for row in csv.DictReader(io.StringIO(content.decode()))]
+
+
+def test_numbers_stay_as_they_were_written_in_records_fields_and_cells(spark):
+    def digits(most):
+        return "".join(chance.choices("0001234599", k=chance.randint(1, most)))
+
+    chance = random.Random(1)
+    numbers = ["1e400", "-1E-400", "0.12345678901234567890123", "12345678.50", "1.0e+2", "-0.0", "9" * 40, "2e23"]
+    numbers += [f"{chance.choice(['', '-'])}{int(digits(9))}.{digits(10)}" for _ in range(3000)]
+    records = [f'{{"value":{number},"pid":{number},"box":[{number},"x",{{"1.5":"\\""}}]}}' for number in numbers]
+    plain = parsed_results(spark, *records)
+    flat = tuples(results.flatten_extractions(plain), "result_path", "record", "pid")
+    assert [row[1:] for row in flat] == list(zip(records, numbers))
+    cells = [(row["value"], row["box"].partition(",")[0]) for row in csv_rows(plain)]
+    assert cells == [(number, f"[{number}") for number in numbers]
+
+
+def test_elements_of_every_type_are_kept_beside_such_numbers(spark):
+    elements = ["1.50", '"1.50"', '"a\\"\\\\\\n"', '""', "null", "true", '["",1e5]', '{"a":"[1.50,\\"x"}', '"{}"']
+    parsed = parsed_results(spark, ",\n ".join(elements), '"\\u007b}"', members='"id": 7.10, ')
+    assert tuples(parsed, "job_id", "pages_processed", "records") == [("7.10", 2, ['"{}"']), ("7.10", 2, elements)]
+
+
+@pytest.mark.parametrize("depth", [249, 498, 550, 3_000])
+def test_values_may_be_nested_to_any_depth(spark, depth):
+    nested = '[{"k\\\\":' * depth + '[1.50,"]\\""]' + "}]" * depth
+    record = f'{{"deep":{nested},"label":"x"}}'
+    for parsed in parsed_results(spark, record), parsed_results(spark, record, members=f'"other": {nested}, '):
+        assert tuples(parsed, "parse_status", "pages_processed", "records") == [("ok", 2, [record])]
+    assert tuples(results.flatten_extractions(parsed), "label", "member_names") == [("x", "deep,label")]
+    profile = tuples(results.extraction_key_profile(parsed), "member", "json_type")
+    assert profile == [("deep", "array"), ("label", "string")] and csv_rows(parsed)[0]["deep"] == nested
+
+
 def test_a_mistyped_member_spoils_no_other(spark):
     records = {
         '{"OriginDocumentPage": "3", "label": 5, "confidence": 1, "pid": 7}': (None, "5", 1.0, "7"),
