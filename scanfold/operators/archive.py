@@ -106,4 +106,5 @@ def from_results(results: DataFrame) -> DataFrame:
         "confidence",
         "pid",
         json_text.text_member("record", "value").alias("field_value"),
+        F.from_json("record", "box array<int>", json_text.STRICT)["box"].alias("box"),
     )

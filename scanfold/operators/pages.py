@@ -1,10 +1,11 @@
-"""Page coverage of archived results: which pages yielded nothing, and whose pages they are."""
+"""The pages of archived results: which yielded nothing, whose they are, and what they say."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanfold.functions.columns import let, once, running, stripped_or_null
 from scanfold.operators import archive
 from scanfold.operators.skew import lookup, with_running_max
 
@@ -80,3 +81,51 @@ def fill_missing_pids(extractions: DataFrame) -> DataFrame:
     unassigned = archive.distinct_extractions(extractions.where(F.col("pid").isNull()), "page")
     suggested = lookup(unassigned, nearest, ["result_id", "page"], archive.position_block())
     return suggested.select(*archive.KEY, "page", "owner.*")
+
+
+def page_transcripts(extractions: DataFrame) -> DataFrame:
+    """Each page's extracted text as a ``transcript``, line by line as the values' boxes lie on the page.
+
+    Boxes that overlap in height share a line, also through chains of others. Lines go from the top down, and a line's
+    stripped values from the left, then by position. A value without a whole box of some height is *unplaced* and
+    follows on a line of its own. Blank values and those without a page are left out, and repeated rows count once.
+
+    One shuffle by page is all it takes, so a bulk scan spreads like any other result. Tasks drop copies before it.
+    """
+    left, top, _, bottom = (F.get("box", side) for side in range(4))
+    is_placed = (F.array_size("box") == 4) & ~F.exists("box", F.isnull) & (top < bottom)
+    readings = extractions.withColumn("text", stripped_or_null("field_value")).dropna(subset=["page", "text"])
+    boxed = F.struct(top.alias("top"), bottom.alias("bottom"), left.alias("left"), "pos", "text")
+    pages = readings.groupBy("result_id", "page").agg(
+        F.sort_array(F.collect_set(F.when(is_placed, boxed))).alias("placed"),
+        F.sort_array(F.collect_set(F.when(~is_placed.eqNullSafe(True), F.struct("pos", "text")))).alias("unplaced"),
+    )
+    placed, unplaced, in_lines = F.col("placed"), F.col("unplaced"), F.col("in_lines")
+
+    def spaced(value: Column, at: Column) -> Column:
+        gap = F.when(F.get(in_lines, at - 1)["line"] == value["line"], " ").otherwise("\n")
+        return F.concat(gap, value["text"])
+
+    pieces = F.transform(in_lines, spaced), F.transform(unplaced["text"], lambda text: F.concat(F.lit("\n"), text))
+    return pages.withColumn("in_lines", once(_in_lines(placed))).select(
+        "result_id",
+        "page",
+        (F.size(placed) + F.size(unplaced)).cast("bigint").alias("n_values"),
+        F.size(unplaced).cast("bigint").alias("n_unplaced"),
+        (F.size(F.array_distinct(in_lines["line"])) + F.size(unplaced)).cast("bigint").alias("n_lines"),
+        F.substr(F.concat_ws("", *pieces), F.lit(2)).alias("transcript"),
+    )
+
+
+def _in_lines(boxes: Column) -> Column:
+    """Take boxes sorted by their tops into reading order, each with the top of its ``line``."""
+
+    def openings(reach: Column) -> Column:
+        return F.transform(boxes, lambda box, at: F.when((at == 0) | (box["top"] >= F.get(reach, at - 1)), box["top"]))
+
+    def in_line(box: Column, line: Column) -> Column:
+        return F.struct(line, box["left"], box["pos"], box["text"])
+
+    lines = running(let(running(boxes["bottom"], F.greatest), openings), F.greatest)
+    kind = "array<struct<line: int, left: int, pos: bigint, text: string>>"
+    return F.sort_array(F.zip_with(boxes, lines, in_line)).cast(kind)

@@ -1,4 +1,4 @@
-"""Page coverage in the archive."""
+"""The pages of the archive."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scanfold.operators import pages
 from scanfold.queries import sql_terms as sql
 from scanfold.sources.tables import read_table, read_tables
+from scanfold.sources.workspace import Workspace
 
 _OWNERS = f"""{sql.EXTRACTIONS},
 owners AS (
@@ -59,3 +60,32 @@ SELECT extractions.result_id, pos, extractions.page, owners.page AS source_page,
 FROM extractions ASOF LEFT JOIN owners ON extractions.result_id = owners.result_id AND extractions.page >= owners.page
 WHERE pid IS NULL
 """
+
+
+def page_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and store every page's text from its values' boxes, to read and search the archive without the scans."""
+    transcripts = pages.page_transcripts(read_table(spark, data_dir, "past_extractions"))
+    return Workspace.in_scratch(spark, "transcripts").table("page_transcripts").replace(transcripts)
+
+
+PAGE_TRANSCRIPTS_SQL = f"""
+WITH {sql.EXTRACTIONS},
+readings AS (
+    SELECT result_id, page, pos, box, {sql.strip("field_value")} AS text,
+           coalesce(len(box) = 4 AND list_count(box) = 4 AND box[2] < box[4], false) AS is_placed
+    FROM extractions WHERE page IS NOT NULL AND text <> ''),
+reached AS (
+    SELECT *, NOT is_placed OR coalesce(box[2] >= max(box[4]) OVER above, true) AS opens FROM readings
+    WINDOW above AS (
+        PARTITION BY result_id, page, is_placed ORDER BY box[2], pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (
+        PARTITION BY result_id, page ORDER BY NOT is_placed, if(is_placed, box[2], 0), pos) AS line_no
+    FROM reached),
+lines AS (
+    SELECT result_id, page, line_no, is_placed, count(*) AS n, string_agg(text, ' ' ORDER BY box[1], pos) AS line
+    FROM numbered GROUP BY ALL)
+SELECT result_id, page, sum(n)::BIGINT AS n_values, count(*) FILTER (NOT is_placed) AS n_unplaced,
+       count(*) AS n_lines, string_agg(line, chr(10) ORDER BY line_no) AS transcript
+FROM lines GROUP BY result_id, page
+"""

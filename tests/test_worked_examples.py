@@ -336,3 +336,15 @@ def test_verification_names_every_failed_check_in_order(expect):
     files += [result("/c_3.completed.json", "{"), result("/a_1.error.json", unsure)]
     scans = [scan("/a.png"), scan("/b.pdf")]
     expect("verify_results", expected, result_files=files, submit_receipts=receipts * 2, scan_files=scans)
+
+
+def test_page_transcripts(expect):
+    def boxed(pos, value, *box, page=1):
+        return read(pos, page, value=value) | {"box": list(box) or None}
+
+    chain = [boxed(1, " c ", 30, 0, 40, 10), boxed(2, "a", 10, 9, 5, 20), boxed(3, "b", 10, 19, 20, 30)]
+    below = [boxed(4, "tall", 5, 30, 9, 90), boxed(5, "x", 0, 40, 4, 45), boxed(6, "x", 7, 50, 9, 55)]
+    unplaced = [boxed(9, "flat", 0, 5, 1, 5), boxed(8, "two\nlines"), boxed(0, "gap", 0, 1, None, 2)]
+    others = [boxed(10, " \t", 0, 0, 9, 99), boxed(11, None), boxed(12, "y", page=None), boxed(13, "z", 1, 2, page=2)]
+    expected = [(1, 1, 9, 3, 5, "a b c\nx tall x\ngap\ntwo\nlines\nflat"), (1, 2, 1, 1, 1, "z")]
+    expect("page_transcripts", expected, past_extractions=[*chain, *chain, *below, *unplaced, *others])
