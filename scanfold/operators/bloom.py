@@ -14,10 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.session import fits_broadcast
+from scanfold.session import estimated_bytes, fits_broadcast
 
 _WORD_BITS = 21
 _BITS_PER_KEY = 4
+# About what 100 million stored keys take, at which the filter passes nearly every row.
+_SATURATING_BYTES = 2 * 2**30
 
 
 def maybe_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -46,7 +48,12 @@ def semi_join_few(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFr
 
 
 def left_join_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join that reads ``rows`` twice in order to shuffle only those that may have a match."""
+    """A left join that reads ``rows`` twice in order to shuffle only those that may have a match.
+
+    If the stored ``table`` is too large for the filter to hold anything back, it is one plain join.
+    """
+    if estimated_bytes(table) > _SATURATING_BYTES:
+        return rows.join(table, list(on), "left")
     joined = maybe_among(rows, table, on).join(table, list(on), "left")
     return joined.unionByName(surely_not_among(rows, table, on), allowMissingColumns=True)
 
