@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import pkgutil
 import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from scanfold.functions import states
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.functions.requests import DEFAULT_JOB_NAME, DEFAULT_MODEL, RequestSettings
 from scanfold.operators import attention, documents, pdfs, planning
-from scanfold.plans import embed, inspection, intake, packing, publish, recovery, tabulate
+from scanfold.plans import embed, extract, inspection, intake, packing, publish, recovery, tabulate
 from scanfold.plans.collect import Polling
 from scanfold.queries.catalog import all_queries
 from scanfold.service.http import Endpoint, HttpService
@@ -71,9 +72,20 @@ def _intake(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return report.failures()
 
 
+def _extract(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Run an extractor of your own over the documents that are new or have changed."""
+    corpus, workspace = _places(spark, arguments)
+    names = "types", "model", "threshold", "retry_errors", "batch_size", "verify_contents"
+    options = {name: getattr(arguments, name) for name in names}
+    answers = extract.apply_extractor(corpus, arguments.extractor, workspace.table("extractor_responses"), **options)
+    _show_counts(answers, "action", "status")
+    return answers.where(F.col("action") == states.UNREADABLE).select("path", "error")
+
+
 def _publish(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Collect the pending jobs and write their sidecars, CSV files and annotated PDFs."""
     corpus, workspace = _places(spark, arguments)
+    intake.recover_submissions(workspace)
     polling = Polling(arguments.polls, arguments.wait)
     manifest = publish.collect_and_publish(corpus, _service(arguments, workspace), workspace, polling)
     _show_counts(manifest, "pdf_status")
@@ -83,6 +95,7 @@ def _publish(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def _recover(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild the ledger so that jobs with a missing or damaged result are polled again."""
     corpus, workspace = _places(spark, arguments)
+    intake.recover_submissions(workspace)
     _show_counts(recovery.resume_after_stop(workspace, _receipts(workspace), corpus.results()), "status")
 
 
@@ -189,7 +202,8 @@ def _parser() -> ArgumentParser:
         for add_options in option_groups:
             add_options(command)
 
-    add("intake", _intake, _place_options, _service_options, _intake_options)
+    add("intake", _intake, _place_options, _service_options, _request_options, _intake_options)
+    add("extract", _extract, _place_options, _request_options, _extract_options)
     add("publish", _publish, _place_options, _service_options)
     add("recover", _recover, _place_options)
     add("tabulate", _tabulate, _place_options, _scope_options, _tabulate_options)
@@ -217,20 +231,31 @@ def _service_options(command: ArgumentParser) -> None:
     add("--wait", type=float, default=Polling.wait_seconds, help="seconds between polls")
 
 
+def _request_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("--types", default=",".join(documents.DEFAULT_TYPES), help="extensions, separated by commas")
+    add("--model", default=DEFAULT_MODEL, help="the model that should read the documents")
+    add("--threshold", type=float, default=DEFAULT_THRESHOLD, help="the least confidence of a returned field")
+    add("--batch-size", type=int, default=intake.IntakeOptions.batch_size, help="answers that a task stores at once")
+
+
+def _extract_options(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("extractor", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="executors must be able to import it")
+    add("--retry-errors", action="store_true", help="call it again for the documents on which it has failed")
+    add("--verify-contents", action="store_true", help="read even the files whose size and time haven't changed")
+
+
 def _intake_options(command: ArgumentParser) -> None:
     add = command.add_argument
     add("--service", required=True, help="the name of your service at the provider")
     add("--mode", choices=intake.MODES, default="both")
     add("--folder", default="/", help="take only the documents below this path from the root")
-    add("--types", default=",".join(documents.DEFAULT_TYPES), help="extensions, separated by commas")
     add("--exclude", help="leave out documents whose path matches this regular expression")
-    add("--model", default=DEFAULT_MODEL, help="the model that the service should use")
-    add("--threshold", type=float, default=DEFAULT_THRESHOLD, help="the least confidence of a returned field")
     add("--job-name", default=DEFAULT_JOB_NAME, help="the name under which the service files the jobs")
     add("--rule", choices=planning.COMPLETION_RULES, default="exact", help="how results are matched to documents")
     add("--reprocess", action="store_true", help="send completed and pending documents too")
     add("--resend-pending", action="store_true", help="send pending documents too")
-    add("--batch-size", type=int, default=intake.IntakeOptions.batch_size, help="documents between ledger writes")
     add("--adopt-ledger", metavar="FILE", help="take over an existing text ledger, once per workspace")
 
 

@@ -9,22 +9,28 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scanfold.functions.envelopes import DEFAULT_THRESHOLD
 from scanfold.functions.requests import DEFAULT_MODEL
 from scanfold.functions.states import UNREADABLE
 from scanfold.operators import documents
-from scanfold.plans.instalments import in_instalments
 from scanfold.session import materialize
 from scanfold.sources.corpus import Corpus
+from scanfold.sources.progress import DEFAULT_CALLS, Call, Progress, append_resumably, salvage
 from scanfold.sources.versioned import VersionedTable
 
 # The bytes with which each supported format starts.
 SIGNATURES = {"pdf": b"%PDF-", "png": b"\x89PNG", "jpg": b"\xff\xd8\xff"}
 
+CALLED, COMPARED, UNOPENED = "called", "compared", "unopened"
+
+_ANSWER = ("request_key", "status", "response", "error")
+_STORED = StructType([StructField(name, StringType()) for name in ("path", *_ANSWER, "action", "stamp")])
+
 
 class Request(NamedTuple):
-    """One document for an extractor. A lost task repeats its calls, and ``key`` is then the same."""
+    """One document for an extractor. A call whose answer was lost is made again, and ``key`` is then the same."""
 
     path: str
     content: bytes
@@ -52,58 +58,88 @@ def apply_extractor(
     model: str = DEFAULT_MODEL,
     threshold: float = DEFAULT_THRESHOLD,
     retry_errors: bool = False,
-    batch_size: int | None = None,
+    batch_size: int | None = DEFAULT_CALLS,
+    verify_contents: bool = False,
 ) -> DataFrame:
-    """Call ``extractor`` on every document and append what it says to ``responses``.
+    """Give every document its answer from ``extractor``, calling it only for those that ``responses`` lacks.
+
+    Returns ``path``, ``request_key``, ``status``, ``response``, ``error`` and the ``action`` that it took:
 
-    Returns ``path``, ``request_key``, ``status``, ``response`` and ``error`` for all of them. An exception
-    becomes an error row, and so does a file or folder that can't be opened. A call whose row is stored isn't made
-    again, unless it failed and ``retry_errors``. Give a slow extractor a ``batch_size``, so that its answers are
-    stored along the way.
+    - ``unopened``: size, time and settings are those of a stored answer. Where files are edited without a change of
+      either, ``verify_contents`` turns this off.
+    - ``compared``: the file was read, and a stored answer has its content.
+    - ``called``: the answer is new. An exception becomes an error row, which stands unless ``retry_errors``.
+    - ``unreadable``: a file or folder couldn't be opened. That is an error row too, and is always tried again.
+
+    All calls are one Spark job. Each task stores its answers after ``batch_size`` documents or half a minute, so a
+    lost executor or driver repeats no more than these. With None, nothing is stored before the end.
     """
-    key, is_wanted = _request_key(model, threshold), documents.is_document(types)
-    requests = corpus.scan(is_wanted).withColumn("request_key", key)
-    if not responses.exists() and not batch_size:
-        return responses.append(_call(requests, extractor, model, threshold))
-
-    unanswered = wanted = materialize(requests.withColumn("content", F.lit(None).cast("binary")))
-    if responses.exists():
-        settled = responses.read().where(F.col("status") == "ok") if retry_errors else responses.read()
-        unanswered = materialize(wanted.join(settled, "request_key", "left_anti"))
-    batches: list[str] = []
-
-    def answer(calls: DataFrame) -> None:
-        batches.append(uuid.uuid4().hex)
-        responses.append(_call(calls, extractor, model, threshold), batches[-1])
-
-    readable = F.col("read_error").isNull()
-    answer(unanswered.where(~readable))
-    for source, part in in_instalments(corpus.only(is_wanted), unanswered.where(readable), batch_size):
-        answer(source.load(part).withColumn("request_key", key))
-    earlier = wanted.join(unanswered, "request_key", "left_anti")
-    reused = responses.latest(["request_key"]).join(earlier, "request_key", "left_semi")
-    return responses.read_batches(*batches).unionByName(reused)
-
-
-def _request_key(model: str, threshold: float) -> Column:
-    """A text by which a repeated call can be recognised: same path, same content, same settings."""
-    parts = F.array("path", F.sha2("content", 256), F.lit(model), F.lit(repr(float(threshold))))
-    return F.sha2(F.to_json(parts), 256)
-
-
-def _call(requests: DataFrame, extractor: Extractor, model: str, threshold: float) -> DataFrame:
-    def attempt(path: str, content: bytes, key: str, read_error: str | None) -> tuple[str, str | None, str | None]:
-        if read_error:
-            return "error", None, f"{UNREADABLE}: {read_error}"
+    salvage(responses)
+    is_wanted, settings = documents.is_document(types), (F.lit(model), F.lit(repr(float(threshold))))
+    stamp = _digest(F.unix_micros("modified_at"), F.col("listed_size"), *settings)
+    marks = {
+        "request_key": _digest(F.col("path"), F.sha2("content", 256), *settings),
+        "stamp": F.when(F.col("read_error").isNull() & F.col("modified_at").isNotNull(), stamp),
+    }
+
+    def answer(files: DataFrame) -> DataFrame:
+        requests = files.withColumns(marks)
+
+        def work(progress: Progress) -> DataFrame:
+            return progress.call_for_each(requests, lambda: _call(extractor, model, threshold), _STORED)
+
+        return append_resumably(responses, work, batch_size, uuid.uuid4().hex).drop("stamp")
+
+    if not responses.exists():
+        return answer(corpus.scan(is_wanted))
+
+    listing = corpus.listing()
+    known = listing.scan_files.where(is_wanted).join(_history(responses), "path", "left")
+    planned = materialize(_with_standing_answers(known, F.when(F.lit(not verify_contents), stamp), retry_errors))
+    stands = F.col("standing").isNotNull()
+    requests = corpus.only(is_wanted).load(planned.where(~stands).drop("standing"))
+    if listing.locked_folders is not None:
+        requests = requests.unionByName(listing.locked_folders.toDF("path", "read_error"), allowMissingColumns=True)
+    unopened = planned.where(stands).select("path", "standing.*", F.lit(UNOPENED).alias("action")).drop("stamp")
+    return answer(requests).unionByName(unopened)
+
+
+def _digest(*parts: Column) -> Column:
+    return F.sha2(F.to_json(F.array(*(part.cast("string") for part in parts))), 256)
+
+
+def _history(responses: VersionedTable) -> DataFrame:
+    """Each path's ``earlier`` answers: one for every content and settings that a run has met it with."""
+    stored = responses.latest(["request_key"])
+    stamp = F.col("stamp") if "stamp" in stored.columns else F.lit(None).cast("string").alias("stamp")
+    return stored.groupBy("path").agg(F.collect_list(F.struct(*_ANSWER, stamp)).alias("earlier"))
+
+
+def _with_standing_answers(files: DataFrame, stamp: Column, retry_errors: bool) -> DataFrame:
+    """Add the ``standing`` answer of each unchanged file. The others keep the ``earlier`` ones that may be reused."""
+
+    def is_settled(answer: Column) -> Column:
+        return (answer["status"] == "ok") | F.lit(not retry_errors)
+
+    # If two contents have had one stamp, only reading the file can tell which it has now.
+    alike = F.filter("earlier", lambda answer: answer["stamp"] == stamp)
+    standing = F.when((F.array_size(alike) == 1) & is_settled(F.get(alike, 0)), F.get(alike, 0))
+    reusable = F.when(standing.isNull(), F.filter("earlier", is_settled))
+    return files.withColumns({"standing": standing, "earlier": reusable})
+
+
+def _call(extractor: Extractor, model: str, threshold: float) -> Call:
+    def answer(row: dict) -> dict:
+        if row["read_error"]:
+            return {"action": UNREADABLE, "status": "error", "error": f"{UNREADABLE}: {row['read_error']}"}
+        for earlier in row.get("earlier") or ():
+            if earlier["request_key"] == row["request_key"]:
+                return earlier | {"action": COMPARED, "stamp": row["stamp"]}
         try:
-            return "ok", extractor(Request(path, content, model, threshold, key)), None
+            response = extractor(Request(row["path"], row["content"], model, threshold, row["request_key"]))
+            return {"action": CALLED, "status": "ok", "response": pa.scalar(response, pa.string()).as_py()}
         except Exception as fault:
-            return "error", None, f"{type(fault).__name__}: {fault}"
-
-    @F.arrow_udf("status string, response string, error string")
-    def attempt_all(*columns: pa.Array) -> pa.Array:
-        rows = [attempt(*(value.as_py() for value in row)) for row in zip(*columns)]
-        return pa.array(rows, pa.struct(dict.fromkeys(["status", "response", "error"], pa.string())))
+            error = f"{type(fault).__name__}: {fault}".encode(errors="replace").decode()
+            return {"action": CALLED, "status": "error", "error": error}
 
-    outcome = attempt_all.asNondeterministic()("path", "content", "request_key", "read_error")
-    return requests.select("path", "request_key", outcome.alias("outcome")).select("path", "request_key", "outcome.*")
+    return answer

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from scanfold.functions.requests import RequestSettings, request_json
 from scanfold.operators import documents, logs, planning
 from scanfold.plans import recovery
 from scanfold.plans.collect import POLL_ONCE, Polling, collect_results
-from scanfold.plans.instalments import in_instalments
 from scanfold.service import ExtractionService
 from scanfold.sources.corpus import Corpus, Listing
+from scanfold.sources.progress import DEFAULT_CALLS, Progress, append_resumably, salvage, salvaged_parts
 from scanfold.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -33,8 +33,8 @@ class IntakeOptions:
     """Which documents a run takes and how.
 
     ``rule`` says when a document counts as completed (see ``planning``). ``reprocess`` skips no document at
-    all; ``resend_pending`` skips only the completed ones. Documents go out in instalments of
-    ``batch_size``, and a crash can cause only the current one to be sent twice.
+    all; ``resend_pending`` skips only the completed ones. Each connection stores its receipts after
+    ``batch_size`` documents or half a minute, and a crash can cause only those since to be sent twice.
     """
 
     request: RequestSettings
@@ -44,7 +44,7 @@ class IntakeOptions:
     rule: str = "exact"
     reprocess: bool = False
     resend_pending: bool = False
-    batch_size: int | None = 1_000
+    batch_size: int | None = DEFAULT_CALLS
     polling: Polling = Polling()
 
 
@@ -111,7 +111,7 @@ def run_intake(
     """
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {MODES}, not {mode!r}")
-    _track_receipts(workspace)
+    recover_submissions(workspace)
     by_type = plan = receipts = polls = locked = None
     if mode == "both" and not options.reprocess:
         collect_results(workspace, service, corpus.tree, POLL_ONCE)
@@ -122,11 +122,8 @@ def run_intake(
         if listing.locked_folders is not None:
             locked = workspace.table("locked_folders").replace(listing.locked_folders)
         work, wanted = plan.where(F.col("action") == "submit"), corpus.only(documents.is_document(options.types))
-        batches = [
-            submit_batch(part, source, service, workspace, options.request)
-            for source, part in in_instalments(wanted, work, options.batch_size)
-        ]
-        receipts = workspace.table(RECEIPTS_TABLE).read_batches(*batches)
+        batch = submit_batch(work, wanted, service, workspace, options.request, batch_size=options.batch_size)
+        receipts = workspace.table(RECEIPTS_TABLE).read_batches(batch)
     if mode != "submit":
         polls = collect_results(workspace, service, corpus.tree, options.polling)
     return IntakeReport(workspace.ledger.entries(), by_type, plan, receipts, polls, locked)
@@ -151,16 +148,38 @@ def submit_batch(
     workspace: Workspace,
     settings: RequestSettings,
     batch: str | None = None,
+    batch_size: int | None = DEFAULT_CALLS,
 ) -> str:
     """Load and send the documents at ``work.path``, store their receipts and track the accepted jobs.
 
     The receipts have the columns of the ``submit_receipts`` log, key hidden, and also each document's
     fingerprint, request, ``job_id`` and ``outcome``. A document that can't be read isn't sent; its outcome is
-    ``unreadable`` and its ``read_error`` says why. Returns the name of the batch; replaying it sends and appends
-    nothing.
+    ``unreadable`` and its ``read_error`` says why. Returns the name of the batch. Replaying it sends and appends
+    nothing, or, if it was cut off, only the documents whose receipts its tasks hadn't stored yet.
     """
-    uploads = corpus.load(work.select("path"), derived=documents.upload_columns(), tasks=service.connections)
-    receipts = logs.with_outcome(service.submit(uploads, settings)).withColumns(
+    recover_submissions(workspace)
+    table, batch, work = workspace.table(RECEIPTS_TABLE), batch or uuid.uuid4().hex, work.select("path")
+    if earlier := salvaged_parts(table, batch):
+        work = work.join(table.read_batches(*earlier), "path", "left_anti")
+    uploads = corpus.load(work, derived=documents.upload_columns(), tasks=service.connections)
+
+    def send(progress: Progress) -> DataFrame:
+        return _described(service.submit(uploads, settings, progress), settings)
+
+    append_resumably(table, send, batch_size, batch, asdict(settings))
+    _track_last_receipts(workspace)
+    return batch
+
+
+def recover_submissions(workspace: Workspace) -> None:
+    """Store the receipts that a crash left with the tasks, and track the accepted jobs that the ledger lacks."""
+    _track_last_receipts(workspace)
+    salvage(workspace.table(RECEIPTS_TABLE), lambda rows, settings: _described(rows, RequestSettings(**settings)))
+    _track_last_receipts(workspace)
+
+
+def _described(receipts: DataFrame, settings: RequestSettings) -> DataFrame:
+    return logs.with_outcome(receipts).withColumns(
         {
             "outcome": F.when(F.col("read_error").isNotNull(), states.UNREADABLE).otherwise(F.col("outcome")),
             "service": F.lit(settings.service),
@@ -170,17 +189,11 @@ def submit_batch(
             "reply": hide_api_key("reply"),
         }
     )
-    batch = batch or uuid.uuid4().hex
-    workspace.table(RECEIPTS_TABLE).append(receipts, batch)
-    _track_receipts(workspace)
-    return batch
 
 
-def _track_receipts(workspace: Workspace) -> None:
-    """Add to the ledger every stored batch of receipts that it lacks, such as one that a crash cut off."""
+def _track_last_receipts(workspace: Workspace) -> None:
+    """Every batch of receipts is tracked before the next is stored, so the ledger can lack only the last."""
     receipts, ledger = workspace.table(RECEIPTS_TABLE), workspace.ledger
-    tracked = set(ledger.batches())
-    for batch in receipts.batches():
-        if batch not in tracked:
-            ledger.append(receipts.read_batches(batch).where(F.col("outcome") == states.ACCEPTED), batch)
-            log.info("the accepted jobs of batch %s are in the ledger", batch)
+    if (batch := receipts.last_batch()) and not ledger.has_batch(batch):
+        ledger.append(receipts.read_batches(batch).where(F.col("outcome") == states.ACCEPTED), batch)
+        log.info("the accepted jobs of batch %s are in the ledger", batch)

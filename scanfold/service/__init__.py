@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from scanfold.functions.requests import RequestSettings
+from scanfold.sources.progress import Progress
 
 RECEIPT_COLUMNS = ("attempt_id", "submitted_at", "upload_location", "upload_status", "submit_status", "reply")
 
@@ -17,11 +18,12 @@ class ExtractionService(Protocol):
     # In how many tasks the payloads are needed; None if they aren't needed at all.
     connections: int | None
 
-    def submit(self, uploads: DataFrame, settings: RequestSettings) -> DataFrame:
+    def submit(self, uploads: DataFrame, settings: RequestSettings, progress: Progress = Progress()) -> DataFrame:
         """Send fingerprinted documents; each row comes back with ``RECEIPT_COLUMNS`` instead of its payload.
 
         A step that failed or wasn't reached leaves nulls, and a row without an ``md5`` reaches none. Nothing is
-        sent until the result is stored, and the caller stores it exactly once.
+        sent until the result is stored, and the caller stores it exactly once. A service whose calls have effects
+        makes them through ``progress``.
         """
 
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:

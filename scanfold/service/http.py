@@ -6,6 +6,7 @@ posted there as a form, and ``POST tasks/`` starts the job. ``GET tasks/ID`` pol
 
 from __future__ import annotations
 
+import functools
 import http.client
 import json
 import math
@@ -13,23 +14,22 @@ import time
 import urllib.error
 import urllib.request
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scanfold.functions.credentials import shorten_api_key
+from scanfold.functions.credentials import mask_api_key, shorten_api_key
 from scanfold.functions.requests import RequestSettings, request_json
 from scanfold.operators import logs
 from scanfold.service import RECEIPT_COLUMNS
 from scanfold.session import materialize
+from scanfold.sources.progress import Progress
 from scanfold.sources.tables import SCHEMAS
 
 MAX_CONNECTIONS = 1024
@@ -105,7 +105,7 @@ class Endpoint:
 class HttpService:
     """An ``ExtractionService`` over HTTP. A call that fails gives a row, never a failed task.
 
-    A task that is lost repeats its calls, so each submission carries an ``Idempotency-Key``. It is the same
+    A lost task repeats its latest calls, so each submission carries an ``Idempotency-Key``. It is the same
     for such repeats but not across batches, where sending a document again is deliberate. ``store`` keeps
     each poll's responses, key masked, in the shape of the ``poll_responses`` log.
     """
@@ -115,7 +115,7 @@ class HttpService:
         self._store = store
         self.connections = endpoint.connections
 
-    def submit(self, uploads: DataFrame, settings: RequestSettings) -> DataFrame:
+    def submit(self, uploads: DataFrame, settings: RequestSettings, progress: Progress = Progress()) -> DataFrame:
         requests = uploads.withColumns(
             {
                 "request_json": request_json(settings, F.lit(None).cast("string")),
@@ -125,28 +125,19 @@ class HttpService:
         receipt = StructType.fromDDL(SCHEMAS["submit_receipts"])
         schema = StructType([*uploads.drop("payload_b64").schema, *(receipt[name] for name in RECEIPT_COLUMNS)])
         # Payloads are sent by the task that made them. Merging tasks keeps to the limit without a shuffle.
-        return self._call_for_each(requests.coalesce(self.connections), _Connection.submit, schema)
+        return progress.call_for_each(requests.coalesce(self.connections), self._connecting(_Connection.submit), schema)
 
     def poll(self, jobs: DataFrame, round_no: int) -> DataFrame:
         schema = StructType.fromDDL(SCHEMAS["poll_responses"])
         # Given the bare key, Spark could reuse an earlier shuffle by it and then merge its partitions.
         shares = jobs.repartition(self.connections, F.xxhash64("job_id"))
-        responses = self._call_for_each(shares, _Connection.poll, schema)
+        responses = Progress(calls=1).call_for_each(shares, self._connecting(_Connection.poll), schema)
         stored = self._store(responses.withColumn("body", shorten_api_key("body")))
         return logs.with_state(stored).select("job_id", "seq", "state", "body")
 
-    def _call_for_each(
-        self, rows: DataFrame, call: Callable[[_Connection, dict], dict], schema: StructType
-    ) -> DataFrame:
-        endpoint, arrow_schema = self._endpoint, to_arrow_schema(schema)
-
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            connection = _Connection(endpoint, TaskContext.get().partitionId())
-            for batch in batches:
-                for row in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist([row | call(connection, row)], arrow_schema)
-
-        return rows.mapInArrow(run, schema)
+    def _connecting(self, call: Callable[[_Connection, dict], dict]) -> Callable[[], Callable[[dict], dict]]:
+        endpoint = self._endpoint
+        return lambda: functools.partial(call, _Connection(endpoint, TaskContext.get().partitionId()))
 
 
 class _Connection:
@@ -182,7 +173,7 @@ class _Connection:
         request["request"]["document"]["dataKey"] = key
         headers = {"Content-Type": "application/json", "Idempotency-Key": document["idempotency_key"]}
         reply = self._call("POST", "tasks/", timeouts.submit, headers, json.dumps(request).encode())
-        return receipt | {"submit_status": reply.status, "reply": reply.text}
+        return receipt | {"submit_status": reply.status, "reply": mask_api_key(reply.text, visible=0)}
 
     def poll(self, job: dict) -> dict:
         """Ask about one job and return the response."""

@@ -11,6 +11,7 @@ from scanfold.operators import logs
 from scanfold.operators.bloom import narrowed_to
 from scanfold.service import RECEIPT_COLUMNS
 from scanfold.session import materialize
+from scanfold.sources.progress import Progress
 
 
 class RecordedService:
@@ -22,7 +23,7 @@ class RecordedService:
         self._receipts = receipts
         self._responses = responses
 
-    def submit(self, uploads: DataFrame, settings: RequestSettings) -> DataFrame:
+    def submit(self, uploads: DataFrame, settings: RequestSettings, progress: Progress = Progress()) -> DataFrame:
         answers = logs.latest_receipts(self._receipts.select("path", *RECEIPT_COLUMNS))
         if_sent = {name: F.when(F.col("md5").isNotNull(), F.col(name)) for name in RECEIPT_COLUMNS}
         return uploads.drop("payload_b64").join(answers, "path", "left").withColumns(if_sent)

@@ -66,11 +66,8 @@ class Corpus(Protocol):
     def only(self, wanted: Column) -> Corpus:
         """This corpus for loads that ask only for paths that meet a condition, so that it may skip the others."""
 
-    def staged(self, work: DataFrame) -> Corpus:
-        """This corpus for many loads, each of a narrow range of the paths in ``work``."""
-
     def scan(self, wanted: Column) -> DataFrame:
-        """``path``, ``content`` and ``read_error`` of all scan files whose path meets a condition.
+        """All scan files whose path meets a condition, as listed and with their ``content`` or ``read_error``.
 
         A folder that can't be opened is given like a file that can't be read.
         """
@@ -108,13 +105,10 @@ class FolderCorpus:
     def only(self, wanted: Column) -> FolderCorpus:
         return self
 
-    def staged(self, work: DataFrame) -> FolderCorpus:
-        return self
-
     def scan(self, wanted: Column) -> DataFrame:
         listed = self.tree.list()
         locked = locked_folders(listed).withColumnRenamed("problem", "read_error")
-        files = self.load(listed.where(wanted & ~_is_locked()).select("path"))
+        files = self.load(listed.where(wanted & ~_is_locked()).drop("list_error"))
         return files.unionByName(locked, allowMissingColumns=True)
 
     def load(
@@ -157,13 +151,8 @@ class PackedCorpus:
     def only(self, wanted: Column) -> PackedCorpus:
         return replace(self, scan_files=self.scan_files.where(wanted))
 
-    def staged(self, work: DataFrame) -> PackedCorpus:
-        """The wanted files are stored sorted by path, so that Parquet's statistics spare each load the others."""
-        wanted = narrowed_to(self.scan_files, work, ["path"])
-        return replace(self, scan_files=materialize(wanted.orderBy("path")))
-
     def scan(self, wanted: Column) -> DataFrame:
-        return self.scan_files.where(wanted).select("path", "content", _packing_error())
+        return self.scan_files.where(wanted).select("path", "modified_at", "listed_size", "content", _packing_error())
 
     def load(
         self, rows: DataFrame, path: str = "path", derived: Derived = None, tasks: int | None = None

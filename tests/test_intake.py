@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from scanfold.functions.requests import RequestSettings
 from scanfold.operators import monitoring, planning
@@ -120,15 +123,36 @@ def test_a_crash_before_the_ledger_is_written_loses_no_job(run, root, http, monk
     assert http.submitted() == ["1.pdf"]
 
 
-def test_a_crash_between_batches_sends_no_document_twice(run, root, http, monkeypatch):
+def dying_after(http, n_documents, attempts):
+    """A service with one connection, whose process dies in its first attempts once it has sent so many documents."""
+
+    def transport(call):
+        if len(http.submitted()) == n_documents and TaskContext.get().attemptNumber() < attempts:
+            os._exit(1)
+        return http(call)
+
+    return HttpService(http.endpoint(connections=1, transport=transport))
+
+
+def test_a_crash_between_batches_sends_no_document_twice(run, corpus, root, workspace, http, tmp_path):
     names = [f"{number}.pdf" for number in range(1, 9)]
-    submit = HttpService.submit
     lay_out(root, dict.fromkeys(names, "x"))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(HttpService, "submit", lambda *arguments: crash() if http.submitted() else submit(*arguments))
-        run("submit", batch_size=4)
-    assert http.submitted() == names[:4]
+    options = IntakeOptions(RequestSettings("records", model="before the crash"), batch_size=2)
+    with pytest.raises(Exception, match="crashed"):
+        run_intake(corpus, dying_after(http, 4, attempts=9), workspace, options, "submit")
+    stored = [pq.read_table(part).to_pylist() for part in tmp_path.glob("work space/*/progress/*/*/*.parquet")]
+    assert len(http.submitted()) == 4 and list(map(len, stored)) == [2, 2] and MADE_UP_KEY not in str(stored)
     assert len(tuples(run("submit", batch_size=2).pending)) == len(names) and http.submitted() == names
+    receipts = workspace.table("submit_receipts").read()
+    assert receipts.count() == 8 and receipts.where("model = 'before the crash'").count() == 4
+
+
+def test_a_lost_task_goes_on_from_its_stored_receipts(corpus, root, workspace, http):
+    names = [f"{number}.pdf" for number in range(1, 9)]
+    lay_out(root, dict.fromkeys(names, "x"))
+    options = IntakeOptions(SETTINGS, batch_size=3)
+    report = run_intake(corpus, dying_after(http, 6, attempts=1), workspace, options, "submit")
+    assert http.submitted() == names and tuples(report.receipts, "path") == [(f"/{name}",) for name in names]
 
 
 def test_a_job_is_retired_only_after_its_result_is_stored(run, root, workspace, monkeypatch):
@@ -148,6 +172,15 @@ def test_a_replayed_batch_sends_nothing(spark, corpus, root, workspace, http):
     assert http.submitted() == ["1.pdf"] and tuples(workspace.ledger.lines()) == [("1 /1.pdf",)]
 
 
+def test_replaying_a_batch_that_was_cut_off_sends_only_the_rest(corpus, root, workspace, http):
+    lay_out(root, dict.fromkeys(["/1.pdf", "/2.pdf", "/3.pdf"], "x"))
+    work, rest = corpus.tree.list(), (workspace, SETTINGS, "monday", 1)
+    with pytest.raises(Exception, match="crashed"):
+        submit_batch(work, corpus, dying_after(http, 2, attempts=9), *rest)
+    submit_batch(work, corpus, HttpService(http.endpoint()), *rest)
+    assert http.submitted() == ["1.pdf", "2.pdf", "3.pdf"] and len(tuples(workspace.ledger.lines())) == 3
+
+
 def test_recovery_polls_lost_and_damaged_jobs_again(spark, run, corpus, root, workspace):
     # The half-written sidecar is made up.
     lay_out(root, {"/a.pdf": "x", "/a_1.completed.json": '{"id": 1, "sta', "/b.pdf": "x", "/b_2.completed.json": "{}"})

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from scanfold.functions.requests import RequestSettings
 from scanfold.operators import bloom, documents
-from scanfold.plans.instalments import in_instalments
 from scanfold.service.http import HttpService
 from scanfold.service.recorded import RecordedService
 from scanfold.session import materialize
 from scanfold.sources.corpus import PackedCorpus
 from scanfold.sources.tables import read_tables
-from tests.builders import at, table
 from tests.comparing import physical_plan, tuples
 from tests.scripted_http import ScriptedHttp
 
@@ -61,12 +59,7 @@ def test_answers_about_other_jobs_are_dropped_before_the_shuffle(spark, sample_d
     assert 0 < answers.count() <= 5
 
 
-def test_more_than_200_instalments_all_have_the_size_asked_for(spark, workspace):
-    names = [f"/{number:03d}.pdf" for number in range(405)]
-    files = materialize(table(spark, "scan_files", [(name, at(0), 1, b"x") for name in [*names, "/other.pdf"]]))
-    work = files.where("path != '/other.pdf'")
-    parts = list(in_instalments(PackedCorpus(files, files.limit(0), workspace.files), work, 2))
-    assert len(parts) == 203
-    for number in (0, 101, 202):
-        source, part = parts[number]
-        assert tuples(part) == tuples(source.scan_files, "path") == list(zip(names[2 * number : 2 * number + 2]))
+def test_a_table_that_would_saturate_the_filter_is_joined_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "_SATURATING_BYTES", 10)
+    joined = bloom.left_join_few(spark.range(3), spark.range(2, 9).withColumn("mark", F.lit("x")), ["id"])
+    assert tuples(joined) == [(0, None), (1, None), (2, "x")] and "Union" not in physical_plan(joined)
