@@ -10,29 +10,44 @@ a chance of one in the number of values of its format.
 from __future__ import annotations
 
 import functools
-import string
+import itertools
+import math
+import unicodedata
 from collections.abc import Callable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.functions.columns import let
-from scanfold.llm.frames import record, unboxed
+from scanfold.functions.columns import let, once, running
+from scanfold.llm.frames import constant, record, unboxed
 
 # Takes digits and their radices, both arrays, to other digits below the same radices.
 Cipher = Callable[[Column, Column], Column]
 
 _ROUNDS = 10
-# Dates are permuted within these many days, which reach from 1900 into 2100.
-_FIRST_DAY, _DAY_RADICES = "1900-01-01", (270, 271)
-# The layouts of dates, each with its pattern.
+# Dates are permuted within eras of about two centuries, one of which begins on this day.
+_ERA_START, _ERA_DAYS = date(1900, 1, 1), 270 * 271
+# The layouts of dates, each with its pattern, in the order in which they are tried.
 _DATE_FORMATS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
     "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
-    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "MM/dd/yyyy": r"(?:0\d|1[0-2])/\d\d/\d{4}",
+    "dd/MM/yyyy": r"(?:1[3-9]|[23]\d)/\d\d/\d{4}",
 }
+# The lengths of IBANs, with the countries that use them.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC",
+}
+# The digits of a phone number after its country code, with the codes of countries where that number is fixed.
+_PHONE_LENGTHS = {8: "45 47 65", 9: "27 31 33 34 41 48 61 351 420", 10: "1 7 30 44 52 90 91"}
+# Country codes of one digit, of two, and of three.
+_COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 
 
 class _Kind(NamedTuple):
@@ -48,61 +63,74 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     check digit and impossible dates or addresses stay. A pseudonym is as long as its value, and ``start`` counts
     code points from 0. The ``key`` is part of the query's plan, so guard event logs as you guard the key.
 
+    Of candidates that overlap, the leftmost valid one is taken, at its longest. So a value is found, and has the same
+    pseudonym, whatever stands beside it. Only a phone number of a country without a fixed length takes in the digits
+    that follow it. A date with slashes is read month first if it can be.
+
     A null or empty text stays as it is and has no spans; a text of any length is searched whole. Rows don't
     affect each other, so null ids, repeated rows and empty tables need no care. Other columns pass through,
     except that one named ``spans`` is replaced.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    found = docs.select(F.struct("*").alias("row"), "text", _values(F.coalesce("text", F.lit(""))).alias("values"))
-    parts = found.select(
-        "row",
-        F.transform("values", lambda value: _replacement(value, key)).alias("new"),
-        F.when(F.size("values") > 0, F.split("text", _ANY_VALUE)).alias("between"),
+    candidates = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_CANDIDATE), 1)
+    # The pattern takes up only a candidate's first character, so each gap runs on from there to the next candidate.
+    gaps, values = F.col("gaps"), F.col("values")
+    ends = running(F.transform("candidates", lambda _, at: F.length(gaps[at]) + 1))
+    found = (
+        docs.select(F.struct("*").alias("row"), once(candidates).alias("candidates"))
+        .withColumn("gaps", once(F.when(F.size("candidates") > 0, F.split("row.text", _CANDIDATE))))
+        .withColumn("values", once(F.zip_with("candidates", ends, lambda text, end: _longest(text, end - 1, key))))
+        .withColumn("taken", once(_taken(values)))
     )
-    text = F.concat_ws("", F.zip_with("between", "new", lambda before, new: F.concat_ws("", before, new["text"])))
-    text = F.when(F.col("between").isNull(), F.col("row.text")).otherwise(text)
-    return unboxed(parts, text=text, spans=_spans(F.col("new"), F.col("between")))
 
+    def rewritten(latest: Column, at: Column) -> Column:
+        piece, over = F.concat(F.substring(F.col("candidates")[at], 1, 1), gaps[at + 1]), F.get(values, latest)
+        new = F.substr(over["text"], values[at]["start"] - over["start"] + 1, F.length(piece))
+        return F.coalesce(F.overlay(piece, new, 1), piece)
 
-def _values(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_ANY_VALUE), 0)
+    def span(at: Column) -> Column:
+        return record(kind=values[at]["kind"], start=values[at]["start"], length=F.length(values[at]["text"]))
 
+    text = F.concat_ws("", gaps[0], F.transform(running("taken", F.greatest), rewritten))
+    text = F.when(gaps.isNull(), F.col("row.text")).otherwise(text)
+    changed = found.select("row", text.alias("text"), F.transform(F.array_compact("taken"), span).alias("spans"))
+    return unboxed(changed, text=F.col("text"), spans=F.col("spans"))
 
-def _replacement(value: Column, key: str) -> Column:
-    """The first ``kind`` as which the value is valid and its new ``text``; the value itself if there is none."""
-
-    def as_kind(name: str, kind: _Kind) -> Column:
-        pseudonym = kind.pseudonym(value, functools.partial(_feistel, key=key, tweak=name))
-        named = let(pseudonym, lambda new: F.when(new.isNotNull(), _named(name, new)))
-        return F.when(value.rlike(f"^(?:{kind.pattern})$"), named)
 
-    return F.coalesce(*(as_kind(name, kind) for name, kind in _KINDS.items()), _named(None, value))
+def _longest(candidate: Column, start: Column, key: str) -> Column:
+    """The ``kind``, new ``text`` and ``start`` of the longest valid value that a candidate's leading groups make."""
 
+    def shorten(best: Column, n_groups: Column) -> Column:
+        leading = F.call_function("substring_index", candidate, F.lit(" "), n_groups)
+        return F.coalesce(best, let(leading, lambda value: _replacement(value, key)))
 
-def _named(kind: str | None, text: Column) -> Column:
-    return record(kind=F.lit(kind).cast("string"), text=text)
+    nothing = F.lit(None).cast("struct<kind: string, text: string>")
+    longest = F.aggregate(F.sequence(F.size(F.split(candidate, " ")), F.lit(1)), nothing, shorten)
+    return let(longest, lambda best: record(kind=best["kind"], text=best["text"], start=start))
 
 
-def _spans(new: Column, between: Column) -> Column:
-    def locate(ends: Column) -> Column:
-        def span(value: Column, end: Column) -> Column:
-            length = F.length(value["text"])
-            return record(kind=value["kind"], start=end - length, length=length)
+def _taken(values: Column) -> Column:
+    """For each value its index if it is valid and no value taken before it reaches into it, else null."""
 
-        return F.filter(F.zip_with(new, ends, span), lambda span: span["kind"].isNotNull())
+    def consider(so_far: Column, value: Column) -> Column:
+        is_free = value["kind"].isNotNull() & (value["start"] >= so_far["reach"])
+        reach = F.when(is_free, value["start"] + F.length(value["text"])).otherwise(so_far["reach"])
+        return record(reach=reach, marks=F.concat(so_far["marks"], F.when(is_free, "+").otherwise("-")))
 
-    return let(_running_sums(F.transform(new, lambda value, i: F.length(between[i]) + F.length(value["text"]))), locate)
+    marks = F.aggregate(values, record(reach=F.lit(0), marks=F.lit("")), consider)["marks"]
+    return F.transform(F.regexp_extract_all(marks, F.lit("."), 0), lambda mark, at: F.when(mark == "+", at))
 
 
-def _running_sums(values: Column) -> Column:
-    """By doubling, since appending sum after sum would take quadratic time on a text full of numbers."""
+def _replacement(value: Column, key: str) -> Column:
+    """The first ``kind`` as which the value is valid, and its new ``text``; null if there is none."""
 
-    def widen(sums: Column, reach: Column) -> Column:
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+    def as_kind(name: str, kind: _Kind) -> Column:
+        pseudonym = kind.pseudonym(value, functools.partial(_feistel, key=key, tweak=name))
+        named = let(pseudonym, lambda new: F.when(new.isNotNull(), record(kind=F.lit(name), text=new)))
+        return F.when(value.rlike(f"^(?:{kind.pattern})$"), named)
 
-    reaches = F.lit([2**power for power in range(31)])
-    return let(values, lambda own: F.aggregate(F.filter(reaches, lambda reach: reach < F.size(own)), own, widen))
+    return F.coalesce(*(as_kind(name, kind) for name, kind in _KINDS.items()))
 
 
 def _feistel(digits: Column, radices: Column, key: str, tweak: str) -> Column:
@@ -127,24 +155,44 @@ def _feistel(digits: Column, radices: Column, key: str, tweak: str) -> Column:
     return let(radices, network)
 
 
-def _scrambled(text: Column, cipher: Cipher) -> Column:
-    """Digits become digits and ASCII letters become letters of the same case. Anything else stays."""
+def _scrambled(text: Column, cipher: Cipher, alphabet_of: Callable[[Column], Column] | None = None) -> Column:
+    """Every digit or letter becomes one of its own alphabet, by default of ASCII. Anything else stays."""
 
-    def zero(char: Column) -> Column:
-        firsts = (F.when(char.between(first, last), ord(first)) for first, last in ("09", "az", "AZ"))
-        return F.coalesce(*firsts, F.ascii(char))
+    def described(char: Column) -> Column:
+        usual = (F.when(char.between(a, z), F.lit([ord(a), ord(z) + 1])) for a, z in ("09", "az", "AZ"))
+        itself = F.array(F.ascii(char), F.ascii(char) + 1)
+        bounds = F.coalesce(*usual, *([alphabet_of(char)] if alphabet_of else []), itself)
+        return let(bounds, lambda own: record(zero=own[0], radix=own[1] - own[0], digit=F.ascii(char) - own[0]))
 
-    def radix(char: Column) -> Column:
-        return F.when(char.between("0", "9"), 10).when(char.isin(*string.ascii_letters), 26).otherwise(1)
+    def permute(chars: Column) -> Column:
+        digits = cipher(chars["digit"], chars["radix"])
+        codes = F.zip_with(chars["zero"], digits, lambda zero, digit: F.lpad(F.hex(zero + digit), 8, "0"))
+        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
-    def spelled(char: Column, digit: Column) -> Column:
-        return F.when(radix(char) > 1, F.char(zero(char) + digit)).otherwise(char)
+    return let(F.transform(F.split(text, ""), described), permute)
 
-    def permute(chars: Column) -> Column:
-        digits = cipher(F.transform(chars, lambda char: F.ascii(char) - zero(char)), F.transform(chars, radix))
-        return F.array_join(F.zip_with(chars, digits, spelled), "")
 
-    return let(F.split(text, ""), permute)
+@functools.cache
+def alphabet_starts() -> list[int]:
+    """Where each alphabet begins: a run of code points of one category, or of letters whose case alternates.
+
+    The categories are those of Unicode 3.2, which never change, so neither do the pseudonyms.
+    """
+    categories = [unicodedata.ucd_3_2_0.category(chr(code)) for code in range(0x40000)]
+    trios = zip([None, *categories], categories, [*categories[1:], None])
+    kinds = ["L" if own in ("Lu", "Ll") and own not in (before, after) else own for before, own, after in trios]
+    return [0, *itertools.accumulate(len(list(run)) for _, run in itertools.groupby(kinds))]
+
+
+def _alphabet_of_letter(char: Column) -> Column:
+    """The first code point of a letter's alphabet and the first beyond it, by binary search."""
+    starts = constant(alphabet_starts(), "array<int>")
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(starts, at + step) <= F.ascii(char), at + step).otherwise(at)
+
+    steps = constant([2**power for power in reversed(range(len(alphabet_starts()).bit_length()))], "array<int>")
+    return F.when(char.rlike(r"\p{L}"), F.slice(starts, F.aggregate(steps, F.lit(0), advance) + 1, 2))
 
 
 def _bare(value: Column) -> Column:
@@ -164,9 +212,10 @@ def _laid_out(value: Column, rewrite: Callable[[Column], Column]) -> Column:
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
-    """All ASCII letters and digits before the top-level domain change. Addresses of one domain keep sharing one."""
-    name, domain, suffix = (F.regexp_extract(value, r"(.*)@(.*)(\..*)", part) for part in (1, 2, 3))
-    return F.concat(_scrambled(name, cipher), F.lit("@"), _scrambled(domain, cipher), suffix)
+    """All letters and digits before the top-level domain change. Addresses of one domain keep sharing one."""
+    body, suffix = (F.regexp_extract(value, r"(.*)(\..*)", part) for part in (1, 2))
+    parts = F.transform(F.split(body, "@"), lambda part: _scrambled(part, cipher, _alphabet_of_letter))
+    return F.concat(F.array_join(parts, "@"), suffix)
 
 
 def _luhn_sum(digits: Column) -> Column:
@@ -205,7 +254,9 @@ def _iban(value: Column, cipher: Cipher) -> Column:
         def checked(new: Column) -> Column:
             return F.format_string("%s%02d%s", country, 98 - _modulo_97(F.concat(new, country, F.lit("00"))), new)
 
-        valid = _modulo_97(F.concat(account, F.substring(chars, 1, 4))) == 1
+        lengths = {code: length for length, codes in _IBAN_LENGTHS.items() for code in codes.split()}
+        is_whole = F.coalesce(constant(lengths, "map<string, int>")[country] == F.length(chars), F.lit(True))
+        valid = is_whole & (_modulo_97(F.concat(account, F.substring(chars, 1, 4))) == 1)
         return F.when(valid, let(_scrambled(account, cipher), checked))
 
     return _laid_out(value, rewrite)
@@ -223,21 +274,36 @@ def _ssn(value: Column, cipher: Cipher) -> Column:
     return F.when(valid, let(cipher(digits, F.lit([898, 99, 9999])), written))
 
 
+def eras() -> list[dict[str, int]]:
+    """The years 1 to 9999 in eras, each with its ``first`` day and its days as a grid of ``height`` by ``width``."""
+    start, end = (date.min - _ERA_START).days, (date.max - _ERA_START).days + 1
+    listed = []
+    for first, following in itertools.pairwise([start, *range(start + -start % _ERA_DAYS, end, _ERA_DAYS), end]):
+        n_days = following - first
+        height = next(divisor for divisor in range(math.isqrt(n_days), 0, -1) if n_days % divisor == 0)
+        listed.append({"first": first, "height": height, "width": n_days // height})
+    return listed
+
+
 def _date(value: Column, cipher: Cipher) -> Column:
-    """A day has the same pseudonym in every layout."""
-    first_day, (height, width) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
+    """A day stays within its era, and has the same pseudonym in every layout."""
+    zero, all_eras = F.lit(_ERA_START), constant(eras(), "array<struct<first: int, height: int, width: int>>")
 
     def by_layout(use: Callable[[str], Column]) -> Column:
         return F.coalesce(*(F.when(value.rlike(pattern), use(layout)) for layout, pattern in _DATE_FORMATS.items()))
 
-    def written(new: Column) -> Column:
-        return by_layout(lambda layout: F.date_format(F.date_add(first_day, new[0] * width + new[1]), layout))
-
     def permute(day: Column) -> Column:
-        digits = F.array(F.floor(day / width), day % width)
-        return F.when(day.between(0, height * width - 1), let(cipher(digits, F.lit([height, width])), written))
+        era = F.get(all_eras, (F.floor(day / _ERA_DAYS) - eras()[0]["first"] // _ERA_DAYS).cast("int"))
+        offset, width = day - era["first"], era["width"]
+
+        def written(new: Column) -> Column:
+            moved = F.date_add(zero, era["first"] + new[0] * width + new[1])
+            return by_layout(lambda layout: F.date_format(moved, layout))
+
+        digits = F.array(F.floor(offset / width), offset % width)
+        return F.when(offset >= 0, let(cipher(digits, F.array(era["height"], width)), written))
 
-    return let(F.datediff(by_layout(lambda layout: F.try_to_date(value, layout)), first_day), permute)
+    return let(F.datediff(by_layout(lambda layout: F.try_to_date(value, layout)), zero), permute)
 
 
 def _ipv4(value: Column, cipher: Cipher) -> Column:
@@ -256,28 +322,33 @@ def _ipv4(value: Column, cipher: Cipher) -> Column:
 
 
 def _phone(value: Column, cipher: Cipher) -> Column:
-    """Up to ten digits at the end change, so a number stays linked whether or not its country code is given."""
+    """Only the country code stays, and a zero after it, so a number is linked whether or not they are given."""
 
     def rewrite(digits: Column) -> Column:
-        n_kept = F.greatest(F.length(digits) - 10, value.startswith("+").cast("int"))
-        new = F.concat(F.left(digits, n_kept), _scrambled(F.substr(digits, n_kept + 1), cipher))
+        kept = F.when(value.startswith("+"), F.regexp_extract(digits, f"^(?:{_COUNTRY_CODE})0?", 0)).otherwise("")
+        new = F.concat(kept, _scrambled(F.substr(digits, F.length(kept) + 1), cipher))
         return F.when(F.length(digits).between(8, 15), new)
 
     return _laid_out(value, rewrite)
 
 
-# The written forms of each kind of value, in the order in which they are tried.
+_GAP = r"(?:[ .-]| ?\(|\) ?)?"
+_PHONE_FORMS = (
+    r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    *(rf"\+(?:{codes.replace(' ', '|')})(?:{_GAP}0)?(?:{_GAP}\d){{{n}}}" for n, codes in _PHONE_LENGTHS.items()),
+    rf"\+[1-9](?:{_GAP}\d){{7,14}}",
+)
+# The written forms of each kind of value, in the order in which they are tried. No card number opens like a year.
 _KINDS = {
-    "email": _Kind(r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": _Kind(r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}(?:[A-Za-z]{2,24}|\p{L}{2,24})", _email),
     "iban": _Kind(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
-    "card": _Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "card": _Kind(r"\d{13,19}|(?!19|20)\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": _Kind(r"\d{3}-\d\d-\d{4}", _ssn),
     "date": _Kind("|".join(_DATE_FORMATS.values()), _date),
     "ipv4": _Kind(r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ipv4),
-    "phone": _Kind(
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}", _phone
-    ),
+    "phone": _Kind("|".join(_PHONE_FORMS), _phone),
 }
 # A value is no part of a longer word or number, except that a time may follow a date.
 _BEFORE, _AFTER = r"(?<![A-Za-z\d])(?<!\d\.)", r"(?:(?=T\d\d:)|(?![A-Za-z\d]|\.\d))"
-_ANY_VALUE = f"{_BEFORE}(?:{'|'.join(kind.pattern for kind in _KINDS.values())}){_AFTER}"
+_NUMBERS = "|".join(kind.pattern for name, kind in _KINDS.items() if name != "email")
+_CANDIDATE = rf"{_BEFORE}(?=({_KINDS['email'].pattern}|(?=[A-Z\d(+])(?:{_NUMBERS})){_AFTER})."

@@ -13,6 +13,7 @@ from scanfold.llm import queries
 from scanfold.llm.pseudonyms import pseudonymize
 from tests.comparing import ordered, table_rows, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
+from tests.llm.plain_cipher import enciphered, scrambled
 
 # All personal data and keys in this file are made up for the test.
 KEY = "made-up key"
@@ -21,27 +22,40 @@ VALUES = {
     "DE89370400440532013000": "iban",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "AT61 1904 3002 3457 3201": "iban",
     "4111111111111111": "card",
+    "4111 1111 1111 1111": "card",
+    "5500 0000 0000 0004": "card",
     "4111-1111-1111-1111": "card",
     "3782 822463 10005": "card",
     "123-45-6789": "ssn",
     "2024-02-29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
+    "25/12/1980": "date",
+    "1899-12-31": "date",
+    "0001-01-01": "date",
+    "31.12.9999": "date",
     "192.0.2.17": "ipv4",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
 }
 INVALID = "4111111111111112, DE88370400440532013000, 666-45-6789, 2023-02-29, 256.1.1.1, 1.2.3.4.5, x4111111111111111"
+NEIGHBOURS = ("{} BIC GKCCBEBB", "{} EUR 50", "paid 2024 {}", "{} 24 hours", "7 {} 0000 0000", "{0} {0} {0}")
+OTHER_SCRIPTS = ("иван@почта.ru", "Søren.Dvořák@例子.рф", "𠀀𠀁@x.org")
+LONG_PHONE = "+49 1511 2345 67890"
 SMALL_ADDRESSES = [".".join(f"{i:04d}") for i in range(10_000)]
 DAYS = [str(date(1900, 1, 1) + timedelta(i)) for i in range(0, 73_170, 61)]
+DAYS += [str(date(year, month, 15)) for year in (1, 2, 96, 97, 1582, 2101, 9912, 9999) for month in range(1, 13)]
 SHAPE = str.maketrans(string.digits + string.ascii_letters, "9" * 10 + "a" * 26 + "A" * 26)
 
 
 @pytest.fixture(scope="module")
 def changed(spark):
     texts = [*VALUES, INVALID, "😀 " + ", é ".join(VALUES) + ".", " ".join(SMALL_ADDRESSES), ", ".join(DAYS)]
+    texts += [*(frame.format(value) for frame in NEIGHBOURS for value in VALUES), *OTHER_SCRIPTS, LONG_PHONE]
     rows = pseudonymize(table(spark, enumerate(texts)), KEY).collect()
     return {texts[row.doc_id]: row for row in rows}
 
@@ -79,6 +93,20 @@ def test_values_within_a_text_are_replaced_in_place(changed):
     assert [row.text[span.start :][: span.length] for span in row.spans] == [changed[value].text for value in VALUES]
 
 
+@pytest.mark.parametrize("frame", NEIGHBOURS)
+def test_a_value_has_one_pseudonym_whatever_its_neighbours(changed, frame):
+    found = [changed[frame.format(value)].text for value in VALUES]
+    assert found == [frame.format(changed[value].text) for value in VALUES]
+
+
+def test_letters_of_every_script_and_all_digits_after_the_country_code_change(changed):
+    russian, mixed, rare = (changed[value].text for value in OTHER_SCRIPTS)
+    assert re.fullmatch(r"(?!иван)[а-џ]{4}@(?!почта)[а-џ]{5}\.ru", russian)
+    assert re.fullmatch(r"\w{5}\.\w{6}@(?!例子)[一-鿿]{2}\.рф", mixed) and "řá" not in mixed
+    assert re.fullmatch(r"(?!𠀀𠀁)[𠀀-𪛖]{2}@[a-z]\.org", rare)
+    assert re.fullmatch(r"\+49 (?!151)\d{4} \d{4} \d{5}", changed[LONG_PHONE].text)
+
+
 def test_invalid_values_stay(changed):
     assert (changed[INVALID].text, changed[INVALID].spans) == (INVALID, [])
 
@@ -100,11 +128,27 @@ def test_odd_rows_clashing_columns_and_another_key(spark, changed):
     assert pseudonymize(table(spark, []), KEY).collect() == []
 
 
-def test_the_query_changes_personal_data_and_nothing_else(spark, sample_dir):
+def in_plain_python(found: re.Match) -> str:
+    value = found[0]
+    if "@" in value:
+        body, _, suffix = value.rpartition(".")
+        return "@".join(scrambled(part, KEY, "email") for part in body.split("@")) + f".{suffix}"
+    if value.startswith("+"):
+        return "+1 ({}{}{}) {}{}{}-{}{}{}{}".format(*scrambled(bare(value)[1:], KEY, "phone"))
+    if value.isdigit():
+        body = value[0] + scrambled(value[1:-1], KEY, "card")
+        return next(filter(passes_luhn, (body + digit for digit in string.digits))) if passes_luhn(value) else value
+    spans = [[range(10), range(10, 100), range(100, 256)][len(octet) - 1] for octet in value.split(".")]
+    digits = enciphered(list(map(range.index, spans, map(int, value.split(".")))), list(map(len, spans)), KEY, "ipv4")
+    return ".".join(str(span[digit]) for span, digit in zip(spans, digits))
+
+
+def test_the_query_equals_a_plain_version_of_the_cipher(spark, sample_dir):
     personal = re.compile(r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+(?:\.\d+){3}\b")
+    spark.conf.set(queries.KEY_SETTING, KEY)
     after = dict(tuples(queries.pseudonymized_documents(spark, sample_dir), "doc_id", "text"))
+    spark.conf.unset(queries.KEY_SETTING)
     for row in table_rows(sample_dir, "documents"):
-        new = after[row["doc_id"]]
-        assert personal.sub("", new) == personal.sub("", row["text"])
+        assert after[row["doc_id"]] == personal.sub(in_plain_python, row["text"])
         for value in personal.findall(row["text"]):
-            assert (value in new) == (value.isdigit() and not passes_luhn(value))
+            assert (value in after[row["doc_id"]]) == (value.isdigit() and not passes_luhn(value))
