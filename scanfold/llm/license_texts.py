@@ -14,12 +14,12 @@ class Family(NamedTuple):
 
 def _creative_commons(code: str, *terms: str) -> Family:
     spelled = ("Creative Commons " + "-".join(("Attribution", *terms)), f"CC {code}")
-    endings = ("license", "3.0", "4.0", "4.0 International License")
+    endings = ("license", "2.0", "3.0", "4.0", "4.0 International License")
     return Family(tuple(f"{name} {ending}" for name in spelled for ending in endings))
 
 
 def _gnu(short: str, title: str) -> Family:
-    abbreviated = (f"GNU {short}", f"{short} v3", f"{short}v3", f"{short}-3.0")
+    abbreviated = (short, f"GNU {short}", f"{short} v3", f"{short}v2", f"{short}v3", f"{short}-2.0", f"{short}-3.0")
     return Family(
         (title, f"{title}, version 2", f"{title} version 3 or later", *abbreviated),
         (
@@ -118,16 +118,45 @@ FRAMES = (
     "Use of this source code is governed by the {}.",
 )
 
+# The ways in which a text denies a licence.
+DENIALS = (
+    "It is no longer available under the {}.",
+    "The data is not distributed under the terms of the {}.",
+    "This folder is not licensed under {}.",
+    "This part was never published under a {}.",
+    "This tool is not released under the {}.",
+)
+
 # Licences of no family above, which teach the classifier that the frame alone names none.
 OTHER_LICENSES = (
+    "Academic Free License 3.0",
+    "Aladdin Free Public License",
     "Artistic License 2.0",
+    "Beerware License",
     "Boost Software License, Version 1.0",
+    "CDDL-1.0",
+    "CeCILL-2.1",
     "Eclipse Public License 2.0",
+    "EPL-2.0",
     "European Union Public License",
+    "Fair License",
+    "FreeType licence",
     "GNU Free Documentation License",
+    "ICU",
+    "Intel Open Source License",
+    "LaTeX Project Public License v3",
+    "libpng license",
+    "Microsoft Reciprocal License",
+    "NCSA",
     "Open Database License",
     "Open Font License, version 1.1",
+    "Open Government Licence 3.0",
+    "PHP-style license",
+    "Ruby License",
     "same terms as the original",
+    "Sleepycat License",
+    "Vim License",
+    "W3C",
 )
 
 # Everyday sentences with the words of notices.

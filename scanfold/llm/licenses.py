@@ -1,8 +1,10 @@
 """Recognising licence notices, paragraph by paragraph.
 
-A multinomial logistic regression over words and word pairs gives each paragraph a family or ``unknown``. It is
-trained on the notices of ``license_texts``, set into the corpus's own prose, and calibrated on held-out ones.
-A prediction is *confirmed* if the paragraph also has the wording of one of that family's templates.
+A multinomial logistic regression over words and word pairs weighs each family against ``unknown``. It is trained on
+the notices of ``license_texts``, set into the corpus's own prose, and on denials of them. It is calibrated on held-out
+wordings and on licences whose names it has never seen. A prediction is *confirmed* if the paragraph also has the
+wording of one of that family's templates. Where a template names its licence, the paragraph must name it too, in full
+and without denying it, since the words around a name are the same for all licences.
 
 The model is a few thousand weights. It travels as a literal, so scanning is one pass without a shuffle.
 """
@@ -10,6 +12,7 @@ The model is a few thousand weights. It travels as a literal, so scanning is one
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -21,40 +24,47 @@ from pyspark.sql import functions as F
 
 from scanfold.functions.columns import UNKNOWN, let, once
 from scanfold.llm.frames import bounded_sample, constant, plain_words, record, unboxed
-from scanfold.llm.license_texts import FAMILIES, FRAMES, LOOKALIKES, OTHER_LICENSES, Family
+from scanfold.llm.license_texts import DENIALS, FAMILIES, FRAMES, LOOKALIKES, OTHER_LICENSES, Family
 from scanfold.session import materialize
 
 _HASH_BUCKETS = 2048
 # Words that more than this share of ordinary paragraphs have say nothing by themselves.
 _COMMON_SHARE = 0.02
-_LINE_WORDS = 12
+# What stands for a family's name while wordings are compared. It is no word, so no text has it.
+_NAME = "@"
+_DENIED = rf"\b(?:not|never|no longer|neither|nor|\w+n t) (?:\S+ ){{0,2}}(?:under|by) (?:\S+ ){{0,4}}?{_NAME}"
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_OFFSETS = (-2.0, -1.0, 0.0, 1.0, 2.0)
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """The ``classes``, ``unknown`` first, with their calibrated weights and the word pairs of their templates."""
+    """The ``classes``, ``unknown`` first, with calibrated weights, their templates' word pairs and their names."""
 
     classes: list[str]
     intercepts: list[float]
     # A hash table: for each bucket, its terms with their weight for every class.
     weights: list[dict[str, list[float]]]
     templates: dict[str, list[list[str]]]
+    name_patterns: dict[str, str]
 
 
 def fit_license_model(
-    docs: DataFrame, families: Mapping[str, Family] = FAMILIES, max_documents: int = 1000
+    docs: DataFrame, families: Mapping[str, Family] = FAMILIES, max_documents: int = 1000, max_line_chars: int = 400
 ) -> LicenseModel:
     """Train on the notices of ``families`` and on one line each of at most ``max_documents`` rows of ``docs``.
 
-    Those lines show what ordinary prose is like here. With none, as from an empty table, the notices alone do.
+    Those lines show what ordinary prose is like here; to bound the sample, one of over ``max_line_chars`` counts as
+    several. With none, as from an empty table, the notices alone do.
     """
     spark, classes = docs.sparkSession, [UNKNOWN, *families]
     notices = materialize(_notices(spark, families))
-    templates = notices.where("is_template").groupBy("label").agg(F.collect_set(_word_pairs(F.col("words"))))
-    templates = {classes[label]: sorted(pairs) for label, pairs in templates.collect()}
-    prose = _prose(docs, max_documents, templates)
+    patterns = {name: _name_pattern(family) for name, family in families.items()}
+    wording = _wording(F.col("text"), F.lit(list(patterns.values()))[F.col("label") - 1])
+    genuine = notices.where(F.col("label") > 0).groupBy("label")
+    worded = genuine.agg(F.collect_set(wording), F.flatten(F.collect_set(_word_pairs(F.col("words"))))).collect()
+    templates = {classes[label]: sorted(wordings) for label, wordings, _ in worded}
+    prose = _prose(docs, max_documents, max_line_chars, {pair for *_, pairs in worded for pair in pairs})
     examples = materialize(_examples(notices, prose).coalesce(1))
 
     terms = examples.select("origin", F.explode("terms").alias("term")).groupBy("term")
@@ -71,7 +81,7 @@ def fit_license_model(
     for (term, bucket), row in zip(vocabulary, fitted.coefficientMatrix.toArray().T / temperature):
         weights[bucket][term] = row.round(3).tolist()
     intercepts = [value / temperature + offset * (label == 0) for label, value in enumerate(fitted.interceptVector)]
-    return LicenseModel(classes, [round(float(value), 3) for value in intercepts], weights, templates)
+    return LicenseModel(classes, [round(float(value), 3) for value in intercepts], weights, templates, patterns)
 
 
 def scan_licenses(
@@ -83,32 +93,43 @@ def scan_licenses(
 ) -> DataFrame:
     """Return every row with its ``findings`` and the sorted families of the confirmed ones, ``licenses``.
 
-    A finding is a paragraph to which the model gives a family with at least ``min_probability``; a tie goes to
-    the earlier class. It has the ``paragraph``'s number from 0, the ``family``, its ``probability``, the
-    ``similarity`` to the closest template of that family, and whether that is enough to have ``confirmed`` it.
+    A finding has the ``paragraph``'s number from 0, the ``family``, its ``probability`` as against ``unknown``, the
+    ``similarity`` to the closest template of that family, and whether that is enough to have ``confirmed`` it. The
+    likeliest family that reaches ``min_probability`` is a finding, and of equals the earlier class. Other such
+    families are findings only if they are confirmed, as both of a dual licence are.
     Paragraphs end at the pattern ``paragraph_break``; for hard-wrapped texts, pass one for a blank line.
 
     Every paragraph of a text of any length is scored. Null and empty texts have no findings. Rows don't affect
     each other, so null ids, repeated rows and empty tables need no care. Other columns pass through, except that
     those named like the two new ones are replaced.
     """
-    templates = constant(model.templates, "map<string, array<array<string>>>")
-
-    def finding(paragraph: Column, number: Column) -> Column:
-        def described(family: Column, probability: Column, similarity: Column) -> Column:
-            judgement = {"similarity": similarity, "confirmed": similarity >= min_similarity}
-            return record(paragraph=number, family=family, probability=probability, **judgement)
+    families = model.classes[1:]
+    templates = constant([model.templates[family] for family in families], "array<array<array<string>>>")
+    patterns = constant([model.name_patterns[family] for family in families], "array<string>")
 
+    def findings_in(paragraph: Column, number: Column) -> Column:
         def judged(words: Column, logits: Column) -> Column:
-            family = F.lit(model.classes)[F.array_position(logits, F.array_max(logits)) - 1]
-            probability = F.exp(-_surprise(logits, F.array_max(logits)))
-            found = let(_similarity(words, templates[family]), lambda value: described(family, probability, value))
-            return F.when((family != UNKNOWN) & (probability >= min_probability), found)
+            scores = F.slice(logits, 2, len(families))
+
+            def probability(score: Column) -> Column:
+                return 1 / (1 + F.exp(logits[0] - score))
+
+            def finding(score: Column, at: Column) -> Column:
+                def described(similarity: Column) -> Column:
+                    judgement = {"similarity": similarity, "confirmed": similarity >= min_similarity}
+                    about = {"paragraph": number, "family": F.lit(families)[at], "probability": probability(score)}
+                    is_likeliest = at + 1 == F.array_position(scores, F.array_max(scores))
+                    return F.when(judgement["confirmed"] | is_likeliest, record(**about, **judgement))
+
+                similarity = _similarity(_wording(paragraph, patterns[at]), templates[at])
+                return F.when(probability(score) >= min_probability, let(similarity, described))
+
+            return F.when(probability(F.array_max(scores)) >= min_probability, F.transform(scores, finding))
 
         return let(plain_words(paragraph), lambda words: let(_logits(words, model), lambda own: judged(words, own)))
 
     paragraphs = F.split(F.coalesce("text", F.lit("")), paragraph_break)
-    findings = F.filter(F.transform(paragraphs, finding), lambda found: found.isNotNull())
+    findings = F.filter(F.flatten(F.filter(F.transform(paragraphs, findings_in), F.isnotnull)), F.isnotnull)
     confirmed = F.filter("findings", lambda found: found["confirmed"])["family"]
     scanned = docs.select(F.struct("*").alias("row"), once(findings).alias("findings"))
     return unboxed(scanned, licenses=F.sort_array(F.array_distinct(confirmed)), findings=F.col("findings"))
@@ -146,40 +167,65 @@ def _surprise(logits: Column, chosen: Column) -> Column:
     return let(chosen, against)
 
 
-def _similarity(words: Column, templates: Column) -> Column:
-    """The greatest share of a template's word pairs that the words have. A line's worth of a long one is enough."""
+def _name_pattern(family: Family) -> str:
+    """Matches the family's names within a clause, the longest first."""
+    names = {" +".join(re.findall(r"[^\W_]+", name.lower())) for name in family.names}
+    return rf"(?<=\S )(?:{'|'.join(sorted(names, reverse=True))})(?!\S)"
+
+
+def _wording(text: Column, name_pattern: Column) -> Column:
+    """The distinct word pairs. Each of a family's names that isn't denied is ``_NAME``, which counts by itself too."""
+    # One space parts words, and two part clauses.
+    spaced = F.regexp_replace(F.lower(text), r"(?=[.,;!?]( )|)[^\p{L}\p{N}\p{M}]+", " $1")
+    named = F.regexp_replace(F.regexp_replace(spaced, name_pattern, F.lit(_NAME)), f" an? {_NAME}", f" the {_NAME}")
+    words = F.regexp_extract_all(F.regexp_replace(named, _DENIED, ""), F.lit(r"\S+"), 0)
+    return let(words, lambda own: F.array_union(_word_pairs(own), F.array_intersect(own, F.lit([_NAME]))))
+
+
+def _similarity(wording: Column, templates: Column) -> Column:
+    """The greatest share of a template's word pairs that a wording has; none if it lacks the template's name."""
 
     def best(pairs: Column) -> Column:
+        def is_there(pair: Column) -> Column:
+            # In "X or Y", Y is introduced by what introduces X.
+            is_listed = F.arrays_overlap(pairs, F.lit([f"or {_NAME}", f"and {_NAME}"]))
+            return F.array_contains(pairs, pair) | (pair.endswith(_NAME) & is_listed)
+
         def share(template: Column) -> Column:
-            shared = F.size(F.filter(template, lambda pair: F.array_contains(pairs, pair)))
-            return F.least(F.try_divide(shared, F.least(F.size(template), F.lit(_LINE_WORDS))), F.lit(1.0))
+            is_named = F.forall(template, lambda pair: ~pair.endswith(_NAME) | is_there(pair))
+            return F.when(is_named, F.try_divide(F.size(F.filter(template, is_there)), F.size(template))).otherwise(0.0)
 
         return F.array_max(F.transform(templates, share))
 
-    return let(F.array_intersect(_word_pairs(words), F.flatten(templates)), best)
+    telling = F.concat(F.flatten(templates), F.lit([f"or {_NAME}", f"and {_NAME}"]))
+    return let(F.array_intersect(wording, telling), best)
 
 
 def _notices(spark: SparkSession, families: Mapping[str, Family]) -> DataFrame:
-    """The ``words`` and ``label`` of all framed names, whole notices and counterexamples."""
-    others = [frame.format(name) for frame, name in itertools.product(FRAMES, OTHER_LICENSES)]
-    rows = [(0, text, False) for text in (*others, *LOOKALIKES * 3)]
+    """The ``text``, ``words`` and ``label`` of all framed names, whole notices and counterexamples.
+
+    Of a family's names a few wordings each are ``held_out``, and of the other licences some names altogether.
+    """
+    rows = [(0, text, False) for text in LOOKALIKES * 3]
+    rows += [(0, frame.format(name), at % 4 == 0) for frame in FRAMES for at, name in enumerate(OTHER_LICENSES)]
+    denials = itertools.cycle(DENIALS)
     for label, family in enumerate(families.values(), start=1):
-        rows += [(label, frame.format(name), True) for frame, name in itertools.product(FRAMES, family.names)]
-        for notice in family.notices:
-            # A name is seen in every frame, so a notice is repeated as often.
-            rows += [(label, notice, True)] * len(FRAMES)
-    listed = [{"label": label, "text": text, "is_template": is_template} for label, text, is_template in rows]
-    table = constant(listed, "array<struct<label: int, text: string, is_template: boolean>>")
+        framed = [frame.format(name) for name, frame in itertools.product(family.names, FRAMES)]
+        rows += [(label, text, at % 5 == 4) for at, text in enumerate(framed)]
+        rows += [(0, next(denials).format(name), False) for name in family.names]
+        # A name is seen in every frame, so a notice is repeated as often.
+        rows += [(label, notice, False) for notice in family.notices] * len(FRAMES)
+    listed = [{"label": label, "text": text, "held_out": held_out} for label, text, held_out in rows]
+    table = constant(listed, "array<struct<label: int, text: string, held_out: boolean>>")
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(table).alias("number", "notice"))
-    return numbered.select("number", "notice.label", "notice.is_template", plain_words("notice.text").alias("words"))
+    return numbered.select("number", "notice.*", plain_words("notice.text").alias("words"))
 
 
-def _prose(docs: DataFrame, max_documents: int, templates: dict[str, list[list[str]]]) -> list[list[str]]:
-    """The words of a line of each sampled document, unless it has the wording of a notice."""
-    lines = F.regexp_extract_all("text", F.lit(r"[^\n]{1,400}"), 0)
+def _prose(docs: DataFrame, max_documents: int, max_line_chars: int, known: set[str]) -> list[list[str]]:
+    """The words of a line of each sampled document, unless it has the ``known`` word pairs of a notice."""
+    lines = F.regexp_extract_all("text", F.lit(rf"[^\n]{{1,{max_line_chars}}}"), 0)
     line = let(lines, lambda own: F.get(own, F.pmod(F.hash("text"), F.greatest(F.size(own), F.lit(1)))))
     sample = bounded_sample(docs.select("text"), max_documents).select(once(plain_words(line)).alias("words"))
-    known = {pair for family in templates.values() for template in family for pair in template}
     wordings = constant(sorted(known), "array<string>")
     pairs = _word_pairs(F.col("words"))
     ordinary = 2 * F.size(F.array_intersect(pairs, wordings)) < F.size(pairs)
@@ -187,18 +233,16 @@ def _prose(docs: DataFrame, max_documents: int, templates: dict[str, list[list[s
 
 
 def _examples(notices: DataFrame, prose: list[list[str]]) -> DataFrame:
-    """Every notice by itself and amid prose, and the prose by itself. A fifth of them is ``held_out``."""
+    """Every notice by itself and amid prose, and the prose by itself, of which a fifth is ``held_out`` too."""
     lines = constant(prose or [[]], "array<array<string>>")
     amid = let(lines, lambda own: F.concat(own[F.pmod(F.hash("number"), F.size(own))], "words"))
     plain = notices.sparkSession.range(1, numPartitions=1).select(F.posexplode(lines).alias("number", "words"))
     rows = (
-        notices.select("number", "label", "words", F.lit("notice").alias("origin"))
-        .union(notices.select("number", "label", amid, F.lit("both")))
-        .union(plain.select("number", F.lit(0), "words", F.lit("prose")))
+        notices.select("label", "held_out", "words", F.lit("notice").alias("origin"))
+        .union(notices.select("label", "held_out", amid, F.lit("both")))
+        .union(plain.select(F.lit(0), F.col("number") % 5 == 4, "words", F.lit("prose")))
     )
-    held_out = F.pmod(F.xxhash64("number"), F.lit(5)) == 0
-    terms = F.array_distinct(_terms(F.col("words")))
-    return rows.select("label", "origin", held_out.alias("held_out"), terms.alias("terms"))
+    return rows.select("label", "origin", "held_out", F.array_distinct(_terms(F.col("words"))).alias("terms"))
 
 
 def _calibrate(predictions: DataFrame) -> tuple[float, float]:

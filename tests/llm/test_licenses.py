@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import dataclasses
+import itertools
+import re
+
+import numpy as np
 import pytest
 
 from scanfold.llm import queries
+from scanfold.llm.license_texts import FAMILIES, FRAMES, OTHER_LICENSES
 from scanfold.llm.licenses import fit_license_model, scan_licenses
 from tests.comparing import physical_plan, table_rows
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
@@ -20,7 +26,10 @@ UNSEEN = {
     "The server is licensed under the GNU Affero General Public License v3.": "AGPL",
     "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL",
     "Copyright 2031 Example Widgets Ltd. All Rights Reserved.": "proprietary",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy": "MIT",
+    FAMILIES["MIT"].notices[0].removesuffix(" without restriction"): "MIT",
+    "This file is not released under the MIT License.": None,
+    "Widgets aren't licensed under the terms of the GNU General Public License.": None,
+    "Licensed under the Example License, mit Gruss. The author studied at MIT.": None,
     "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "BSD",
     "Licensed under the Example Widgets Community License, Version 7.": None,
     "She renewed her fishing license and released the trout.": None,
@@ -28,6 +37,14 @@ UNSEEN = {
     "The general public may use the library free of charge.": None,
     "We run Apache on version 2.0 of the cluster.": None,
 }
+NEVER_SEEN = (
+    "Apple Public Source License 2.0", "Blue Oak Model License 1.0.0", "Business Source License", "BUSL-1.1",
+    "Common Public License Version 1.0", "Creative Commons Sampling Plus 1.0", "curl license", "Elastic License 2.0",
+    "Educational Community License, Version 2.0", "Functional Source License", "GNU All-permissive License",
+    "Hippocratic License 3.0", "IBM Public License", "ISC License", "JSON License", "Lucent Public License",
+    "Netscape Public License", "Open Software License 3.0", "PolyForm Noncommercial License", "PostgreSQL License",
+    "Python Software Foundation License", "Server Side Public License", "WTFPL", "zlib License",
+)
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +67,40 @@ def test_unseen_wordings(spark, model):
     assert {row.text: row.licenses for row in found} == {text: [name] if name else [] for text, name in UNSEEN.items()}
 
 
+def test_no_licence_that_the_model_never_saw_is_confirmed(spark, model):
+    assert not set(NEVER_SEEN) & set(OTHER_LICENSES)
+    texts = [frame.format(name) for frame in FRAMES for name in NEVER_SEEN]
+    found = scan_licenses(table(spark, enumerate(texts)), model).collect()
+    assert [row.text for row in found if row.licenses] == []
+    assert sum(not row.findings for row in found) > 0.9 * len(texts)
+
+
+def test_dual_and_partial_notices(spark, model):
+    texts = ["SPDX-License-Identifier: MIT OR Apache-2.0", "SPDX-License-Identifier: ISC OR Apache-2.0 OR MIT"]
+    dual = scan_licenses(table(spark, enumerate(texts)), model).collect()
+    assert [row.licenses for row in dual] == [["Apache", "MIT"]] * 2
+    # Several other licences open with the same words.
+    opening = table(spark, [(1, "Permission is hereby granted, free of charge, to any person obtaining a copy")])
+    (finding,) = scan_licenses(opening, model, min_probability=0).first().findings
+    assert (finding.family, finding.similarity, finding.confirmed) == ("MIT", 12 / 27, False)
+
+
+def test_the_scores_equal_those_of_numpy(spark, model):
+    weights = {term: row for bucket in model.weights for term, row in bucket.items()}
+    for row in scan_licenses(table(spark, enumerate(UNSEEN)), model, min_probability=0, min_similarity=2).collect():
+        words = re.findall(r"[^\W_]+", row.text.lower())
+        terms = {*words, *map(" ".join, itertools.pairwise(words))} & set(weights)
+        unknown, *odds = np.exp(np.sum([model.intercepts, *map(weights.get, terms)], axis=0))
+        expected = model.classes[1 + np.argmax(odds)], pytest.approx(max(odds) / (max(odds) + unknown))
+        assert [(one.family, one.probability) for one in row.findings] == [expected]
+
+
+def test_of_equally_likely_families_the_earlier_is_found(spark, model):
+    blank = dataclasses.replace(model, intercepts=[0.0] * len(model.classes), weights=[{} for _ in model.weights])
+    (finding,) = scan_licenses(table(spark, [(1, "anything")]), blank).first().findings
+    assert (finding.family, finding.probability, finding.confirmed) == (model.classes[1], 0.5, False)
+
+
 def test_a_wrapped_notice_is_one_paragraph_between_blank_lines(spark, model):
     text = "Hello.\n\nThis work is licensed\nunder the Mozilla\nPublic License.\n\nBye."
     (finding,) = scan_licenses(table(spark, [(1, text)]), model, paragraph_break=r"\n\s*\n").first().findings
