@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import ColumnOrName, once
@@ -46,3 +46,16 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     draw = F.xxhash64(*rows.columns)
     drawn = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * size)
     return drawn.distinct().orderBy(draw).limit(size)
+
+
+def bounded_sample_per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """Like ``bounded_sample``, in equal shares for the few values of ``label``. What rare ones leave is shared out."""
+    counts, quotas = rows.groupBy(label).count().orderBy("count", label).collect(), {}
+    for at, (value, count) in enumerate(counts):
+        quotas[value] = {"count": count, "quota": max(min(count, size // (len(counts) - at)), 1)}
+        size -= quotas[value]["quota"]
+    own = constant(quotas, "map<string, struct<count: bigint, quota: int>>")[F.col(label)]
+    draw = F.xxhash64(*rows.columns)
+    drawn = rows.where(F.pmod(draw, own["count"]) < 2 * own["quota"]).distinct()
+    ranked = drawn.withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy(draw)))
+    return ranked.where(F.col("_rank") <= own["quota"]).drop("_rank")

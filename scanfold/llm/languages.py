@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from scanfold.functions.columns import let, once, total
 from scanfold.llm.arrays import map_batches, offsets, ranges, small_batches, text_slices
-from scanfold.llm.frames import bounded_sample, keyed, row_key, unboxed
+from scanfold.llm.frames import bounded_sample_per_label, keyed, row_key, unboxed
 from scanfold.operators.bloom import left_join_few
 from scanfold.operators.skew import lookup
 from scanfold.session import materialize
@@ -63,9 +63,12 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, max_documents: int = 4000) -> TextModel:
-    """Count the trigrams of a sample of at most ``max_documents`` rows that have a ``text`` and a ``lang``."""
+    """Count the trigrams of a sample of at most ``max_documents`` rows that have a ``text`` and a ``lang``.
+
+    The sample is drawn language by language, so even one with a single row is learnt.
+    """
     labelled = docs.select(_primary_tag(F.col("lang")).alias("lang"), "text").dropna()
-    sample = bounded_sample(labelled.where(F.col("lang") != UNDETERMINED), max_documents)
+    sample = bounded_sample_per_label(labelled.where(F.col("lang") != UNDETERMINED), "lang", max_documents)
     seen = map_batches(sample.withColumn("text", F.make_valid_utf8("text")), _count, "lang string, trigram int, n long")
     # At most one row for each language and hash.
     counts = seen.groupBy("lang", "trigram").agg(F.sum("n").alias("n")).toArrow()
@@ -77,7 +80,11 @@ def fit_text_model(docs: DataFrame, max_documents: int = 4000) -> TextModel:
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """From ``page_id``, ``url`` and ``html``: the id, the main ``text``, the ``host`` and the language ``declared``."""
+    """From ``page_id``, ``url`` and ``html``: the id, the main ``text``, the ``host`` and the language ``declared``.
+
+    Every row is described by itself. Null html has a null text and declares nothing, and an address without a host
+    has an empty one. Other columns are ignored.
+    """
     hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w++;"
     declarations = (
         r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([\w-]+)""",

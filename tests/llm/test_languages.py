@@ -101,3 +101,11 @@ def test_without_labels_nothing_is_identified_and_only_letterless_rows_go(spark)
     blank = fit_text_model(docs)
     assert tuples(identify_languages(docs, blank), "language") == [("und",), ("und",)]
     assert tuples(keep_languages(docs, blank), "doc_id") == [(1,)]
+
+
+def test_a_language_with_five_labelled_rows_among_many_is_learnt_and_kept(spark):
+    rows = [(i, text_in("de", i, 8), "de", "web") for i in range(40_000)]
+    rows += [(-i, prose(i, 30, "абвгдежз"), "ru", "web") for i in range(1, 6)]
+    docs = table(spark, rows, "doc_id", "text", "lang", "source")
+    learned = fit_text_model(docs)
+    assert learned.languages == ("de", "ru") and keep_languages(docs, learned).count() == len(rows)
