@@ -29,6 +29,7 @@ from scanfold.operators.bloom import left_join_few, semi_join_few
 from scanfold.operators.skew import lookup
 from scanfold.session import materialize
 from scanfold.sources import storage
+from scanfold.sources.tree import FileTree
 
 DAMAGED = "damaged"
 
@@ -84,11 +85,13 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 8 * 2**20
 
     A row has the file's ``path``, the record's ``offset`` there, its ``record_type``, its ``headers`` by their
     lower-case names, its ``http_header`` if it has one, and its ``payload``. Where a chain breaks before the end
-    of its file, there is a row of the type ``damaged``, and nothing after it is trusted. Empty files and an
-    empty folder give no rows.
+    of its file, there is a row of the type ``damaged``, and nothing after it is trusted. A subfolder that
+    can't be opened has such a row too. Hidden files and folders count. Empty files and an empty folder give no rows.
     """
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    files = listing.load(storage.as_uri(folder)).select("path", "length")
+    listed = FileTree(spark, folder).list().withColumn("path", F.concat(F.lit(storage.as_uri(folder)), "path"))
+    locked = listed.where(F.col("list_error").isNotNull()).select("path", F.lit(DAMAGED).alias("record_type"))
+    archives = listed.where(F.col("path").rlike(r"\.warc(\.gz)?\z") & (F.col("listed_size") > 0))
+    files = archives.select("path", F.col("listed_size").alias("length"))
     splits_in_file = F.ceil(F.col("length") / split_bytes)
     n_splits, most_splits = files.agg(total(splits_in_file), F.max(splits_in_file)).first()
     splits = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
@@ -97,7 +100,8 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 8 * 2**20
     links = splits.repartition(n_tasks).mapInArrow(find_links, "path string, start long, successor long")
     entries = _reachable(files.select("path", F.lit(0).cast("bigint").alias("start")), links, most_splits or 1)
     read = functools.partial(_read_splits, split_bytes=split_bytes)
-    return entries.repartition(n_tasks).mapInArrow(read, from_arrow_schema(_RECORDS))
+    records = entries.repartition(n_tasks).mapInArrow(read, from_arrow_schema(_RECORDS))
+    return records.unionByName(locked, allowMissingColumns=True)
 
 
 def _write_file(batches: Iterable[pa.RecordBatch], folder: str, date: str, compress: bool) -> Iterator[pa.RecordBatch]:
@@ -209,13 +213,15 @@ def _plain_records(read: Reader, start: int | None, end: int) -> Iterator[tuple[
 
 
 def _packed_records(read: Reader, start: int | None, end: int) -> Iterator[tuple[int, bytes]]:
-    """The same for gzip members. Records that share a member share its offset."""
+    """The same for gzip members. Records that share a member share its offset, and only one is held at a time."""
     while start is not None and start < end:
-        content, successor = warc_format.read_member(read, start)
-        records = _plain_records(functools.partial(_part, content), 0, len(content)) if successor else [(0, b"")]
-        yield from ((start, record) for _, record in records)
+        member, at = warc_format.Member(read, start), 0
+        # No record counts until its member's checksum does, so a member too large to hold is unpacked twice.
+        is_large = len(member.read(0, _BYTES_PER_BATCH)) == _BYTES_PER_BATCH
+        successor = warc_format.member_end(read, start) if is_large else member.end
+        while successor and (following := warc_format.plain_record_end(member.read, at)):
+            yield start, member.read(at, following - at)
+            member.release(at := following)
+        if not successor or member.read(at, 1):
+            yield start, b""
         start = successor
-
-
-def _part(content: bytes, offset: int, size: int) -> bytes:
-    return content[offset : offset + size]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import base64
+import collections
+import contextlib
 import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -18,6 +20,7 @@ Reader = Callable[[int, int], bytes]
 PLAIN_MAGIC, GZIP_MAGIC, BLANK_LINE = b"WARC/", b"\x1f\x8b\x08", b"\r\n\r\n"
 
 _GZIP_BITS = 31
+_BYTES_AT_ONCE = 2**20
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r\n")
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -80,21 +83,45 @@ def plain_record_end(read: Reader, start: int) -> int | None:
     return end + len(BLANK_LINE) if read(end, len(BLANK_LINE)) == BLANK_LINE else None
 
 
-def read_member(read: Reader, start: int) -> tuple[bytes, int | None]:
-    """The content of the gzip member at ``start`` and where it ends; None for that if none starts there."""
-    inflater, parts, end, size = zlib.decompressobj(_GZIP_BITS), [], start, 4096
-    try:
-        while not inflater.eof and (chunk := read(end, size)):
-            parts.append(inflater.decompress(chunk))
-            end, size = end + len(chunk), size * 2
-    except zlib.error:
-        return b"", None
-    return b"".join(parts), end - len(inflater.unused_data) if inflater.eof else None
+class Member:
+    """The gzip member at ``start``, unpacked only as far as it is read. Once it has ended well, ``end`` says where."""
+
+    def __init__(self, read: Reader, start: int) -> None:
+        self.end: int | None = None
+        self._parts, self._held, self._offset = self._unpack(read, start), bytearray(), 0
+
+    def read(self, offset: int, size: int) -> bytes:
+        """A ``Reader`` of the content, from where it was last released."""
+        while self._offset + len(self._held) < offset + size and (part := next(self._parts, None)) is not None:
+            self._held += part
+        return bytes(self._held[offset - self._offset : offset - self._offset + size])
+
+    def release(self, offset: int) -> None:
+        """Forget the content before an offset up to which it has been read."""
+        del self._held[: offset - self._offset]
+        self._offset = offset
+
+    def skip(self) -> int | None:
+        """Unpack all the rest without keeping it, and give ``end``."""
+        collections.deque(self._parts, maxlen=0)
+        return self.end
+
+    def _unpack(self, read: Reader, at: int) -> Iterator[bytes]:
+        inflater, size = zlib.decompressobj(_GZIP_BITS), 4096
+        with contextlib.suppress(zlib.error):
+            while not inflater.eof:
+                fresh = b"" if inflater.unconsumed_tail else read(at, size)
+                part = inflater.decompress(inflater.unconsumed_tail or fresh, _BYTES_AT_ONCE)
+                if not (fresh or part or inflater.eof):
+                    return
+                at, size = at + len(fresh), min(2 * size, _BYTES_AT_ONCE)
+                yield part
+            self.end = at - len(inflater.unused_data)
 
 
 def member_end(read: Reader, start: int) -> int | None:
     """Where the gzip member at ``start`` ends, which only unpacking it can tell; None if none starts there."""
-    return read_member(read, start)[1]
+    return Member(read, start).skip()
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes | None, bytes]:

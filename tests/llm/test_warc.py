@@ -5,14 +5,16 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
 from pyspark import TaskContext
 
-from scanfold.llm import queries, warc_format
+from scanfold.llm import queries, warc, warc_format
 from scanfold.llm.warc import read_archives, write_archives
 from scanfold.llm.warc_format import Page, build_record
+from tests.builders import lay_out
 from tests.comparing import ordered, tuples
 from tests.llm.corpus import prose, table, with_clashes
 
@@ -59,6 +61,26 @@ def test_records_inside_payloads_are_rejected_at_any_split(spark, tmp_path, spli
     assert tuples(read_archives(spark, str(tmp_path), split_bytes), "payload") == sorted(zip(payloads * 3))
 
 
+def test_hidden_archives_and_folders_are_read(spark, tmp_path):
+    names = ["a.warc", "_b.warc", "_old/c.warc", ".d/.e.warc"]
+    lay_out(tmp_path, {name: record(name.encode()) for name in [*names, "f.warc.txt"]})
+    expected = sorted((f"file:{tmp_path}/{name}", name.encode()) for name in names)
+    assert tuples(read_archives(spark, str(tmp_path)), "path", "payload") == expected
+
+
+def test_a_large_gzip_member_is_streamed():
+    def sizes(packed):
+        return [len(found) for _, found in warc._packed_records(lambda at, size: packed[at : at + size], 0, 1)]
+
+    one = record(b"x" * 100_000)
+    packed = gzip.compress(one * 1000 + b"rest", 1)
+    tracemalloc.start()
+    assert sizes(packed) == [len(one)] * 1000 + [0] and sizes(packed[:-1]) == [0]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * 2**20
+
+
 def test_a_broken_chain_is_reported(spark, tmp_path):
     whole = record(b"whole")
     (tmp_path / "cut.warc").write_bytes(whole + record(NESTED)[:-9])
@@ -80,6 +102,8 @@ def test_small_payloads_are_not_revisited_and_nothing_is_overwritten(spark, tmp_
 def test_an_empty_table_makes_an_empty_archive(spark, tmp_path):
     assert write_archives(table(spark, [], "page_id", "url", "html"), f"{tmp_path}/out", WHEN) == 0
     assert read_archives(spark, f"{tmp_path}/out").count() == 0
+    table(spark, [], "page_id", "url", "html").write.parquet(f"{tmp_path}/pages.parquet")
+    assert queries.archived_pages(spark, str(tmp_path)).count() == 0
 
 
 def test_a_task_that_dies_while_writing_leaves_each_record_once(spark, tmp_path, monkeypatch):
