@@ -4,6 +4,9 @@ A run of ``k`` code points is an *anchor* if, of its substrings of length ``s``,
 the first or the last. That depends on the run alone, so a passage has the same anchors wherever it stands, and
 any ``k - s`` consecutive runs hold at least one. A fingerprint lists the anchors' hashes and places, from
 which the passages that two texts share can be located without the texts.
+
+Every text is padded at both ends with a sentinel whose hash is the least. Its first and last few code points are
+thereby anchors too, so a text shorter than ``k`` is compared like any other.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ from scanfold.functions.columns import ColumnOrName
 from scanfold.llm.arrays import run_starts, scramble
 from scanfold.llm.frames import unboxed
 
-# The step is the distance from the previous anchor, or from the start of the text.
+# The step is the distance from the previous anchor, or from the start of the padding.
 _ANCHOR = np.dtype([("hash", "<u4"), ("step", "u1")])
 _ODD = np.uint32(0x9E3779B1)
+_SENTINEL = "\0"
 _CHARS_AT_ONCE = 2**20
 _PASSAGE = pa.struct({"start": pa.int64(), "other_start": pa.int64(), "length": pa.int64()})
 
@@ -38,35 +42,51 @@ class Syncmers:
         if not 0 < self.s < self.k <= self.s + 255:
             raise ValueError("s must be positive and 1 to 255 less than k")
 
+    @property
+    def padding(self) -> int:
+        """How many sentinels stand at each end. The outermost anchors hold about ``s / 2`` code points of the text."""
+        return max(self.k - (self.s + 1) // 2, self.s)
+
     def fingerprint(self, text: str) -> bytes:
-        """Five bytes for each anchor. A text too short to have one is its own anchor; an empty one has none."""
-        found = [self._anchors(text, start) for start in range(0, len(text) - self.k + 1, _CHARS_AT_ONCE)]
-        places, hashes = map(np.concatenate, zip(*found)) if found else ([], [])
-        if not len(places):
-            points = _code_points(text).astype(np.uint64) << np.uint64(32) | np.arange(len(text), dtype=np.uint64)
-            return np.array([(scramble(points).sum() >> np.uint64(32), 0)] if text else [], _ANCHOR).tobytes()
+        """Five bytes for each anchor. Only an empty text has none."""
+        if not text:
+            return b""
+        padded = f"{_SENTINEL * self.padding}{text}{_SENTINEL * self.padding}"
+        found = [self._anchors(padded, start) for start in range(0, len(padded) - self.k + 1, _CHARS_AT_ONCE)]
+        places, hashes = map(np.concatenate, zip(*found))
         anchors = np.empty(len(places), _ANCHOR)
         anchors["hash"], anchors["step"][0], anchors["step"][1:] = hashes, places[0], places[1:] - places[:-1]
         return anchors.tobytes()
 
+    def places(self, fingerprint: bytes) -> np.ndarray:
+        """The code point, from 0, at which each anchor starts. Those that start in the padding are negative."""
+        return np.cumsum(np.frombuffer(fingerprint, _ANCHOR)["step"], dtype=np.int64) - self.padding
+
     def passages(self, one: bytes, other: bytes) -> list[tuple[int, int, int]]:
         """The runs of anchors that follow each other in both fingerprints, as (start, other start, length)."""
-        mine, theirs = _counterparts(one, other)
-        starts, other_starts = anchor_places(one)[mine], anchor_places(other)[theirs]
-        firsts = run_starts(mine - np.arange(len(mine)), starts - other_starts)
-        lengths = np.maximum.reduceat(starts, firsts) + self.k - starts[firsts]
-        return list(zip(starts[firsts].tolist(), other_starts[firsts].tolist(), lengths.tolist()))
+        (mine, theirs), places = _counterparts(one, other), self.places(one)
+        if not len(mine):
+            return []
+        starts, shifts = places[mine], self.places(other)[theirs] - places[mine]
+        firsts = run_starts(mine - np.arange(len(mine)), shifts)
+        begins = np.maximum(starts[firsts], 0)
+        ends = np.minimum(np.maximum.reduceat(starts, firsts) + self.k, self._length(places))
+        return list(zip(begins.tolist(), (begins + shifts[firsts]).tolist(), (ends - begins).tolist()))
 
     def likeness(self, one: bytes, other: bytes) -> float:
         """The share of both texts that their common anchors cover, from 0 to 1, which equal fingerprints have."""
         if one == other:
             return 1.0
-        places = anchor_places(one), anchor_places(other)
-        shared = (own[matched] for own, matched in zip(places, map(np.sort, _counterparts(one, other))))
-        return sum(map(self._covered, shared)) / sum(map(self._covered, places))
+        places = self.places(one), self.places(other)
+        return sum(map(self._covered, places, map(np.sort, _counterparts(one, other)))) / sum(map(self._length, places))
 
-    def _covered(self, places: np.ndarray) -> int:
-        return int(np.minimum(places[1:] - places[:-1], self.k).sum()) + self.k if len(places) else 0
+    def _length(self, places: np.ndarray) -> int:
+        """The last run of a padded text is always an anchor, so it tells how long the text is."""
+        return int(places[-1]) + self.k - self.padding if len(places) else 0
+
+    def _covered(self, places: np.ndarray, chosen: np.ndarray) -> int:
+        ends = np.minimum(places[chosen] + self.k, self._length(places))
+        return int((ends - np.maximum(places[chosen], np.append(0, ends)[:-1])).sum())
 
     def _anchors(self, text: str, start: int) -> tuple[np.ndarray, np.ndarray]:
         points = _code_points(text[start : start + _CHARS_AT_ONCE + self.k - 1])
@@ -80,11 +100,6 @@ class Syncmers:
         return places + start, hashes
 
 
-def anchor_places(fingerprint: bytes) -> np.ndarray:
-    """The code point, from 0, at which each anchor starts."""
-    return np.cumsum(np.frombuffer(fingerprint, _ANCHOR)["step"], dtype=np.int64)
-
-
 def fingerprint_texts(docs: DataFrame, versions: Sequence[str] = (), shape: Syncmers = Syncmers()) -> DataFrame:
     """Add the binary ``fingerprint`` of each whole ``text``.
 
@@ -113,8 +128,8 @@ def fingerprint_texts(docs: DataFrame, versions: Sequence[str] = (), shape: Sync
 def shared_passages(one: ColumnOrName, other: ColumnOrName, shape: Syncmers = Syncmers()) -> Column:
     """From two fingerprints, the passages of both texts as ``start``, ``other_start`` and ``length``.
 
-    Places count code points from 0. A passage may reach up to ``k - s`` further at either end, or, for a text
-    that is its own anchor, end sooner. A null fingerprint shares nothing.
+    Places count code points from 0. A passage may reach up to ``k - s`` further at either end. A null fingerprint
+    shares nothing.
     """
 
     @F.arrow_udf("array<struct<start: bigint, other_start: bigint, length: bigint>>")

@@ -9,12 +9,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from scanfold.llm import syncmers
-from scanfold.llm.syncmers import Syncmers, anchor_places, fingerprint_texts, shared_passages
+from scanfold.llm.syncmers import Syncmers, fingerprint_texts, shared_passages
 from tests.comparing import ordered, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
 SMALL = Syncmers(k=9, s=3)
-TEXTS = st.text("abé 😀", min_size=20, max_size=120)
+TEXTS = st.text("abé 😀", min_size=1, max_size=120)
 
 
 def inner_hash(text):
@@ -27,32 +27,40 @@ def hashes(fingerprint):
 
 @given(TEXTS)
 def test_anchors_are_the_runs_whose_least_substring_is_at_an_edge(text):
-    inner = [inner_hash(text[i : i + 3]) for i in range(len(text) - 2)]
-    expected = [i for i in range(len(text) - 8) if min(inner[i : i + 7]) in (inner[i], inner[i + 6])]
-    assert anchor_places(SMALL.fingerprint(text)).tolist() == expected
-    assert np.diff([-1, *expected, len(text) - 8]).max() <= 6
+    padded = text.center(len(text) + 2 * SMALL.padding, "\0")
+    inner = [inner_hash(padded[i : i + 3]) for i in range(len(padded) - 2)]
+    expected = [i for i in range(len(padded) - 8) if min(inner[i : i + 7]) in (inner[i], inner[i + 6])]
+    assert (SMALL.places(SMALL.fingerprint(text)) + SMALL.padding).tolist() == expected
+    assert np.diff([-1, *expected, len(padded) - 8]).max() <= 6
 
 
 @given(TEXTS, TEXTS, TEXTS)
 def test_a_passage_has_the_same_anchors_in_any_context(before, passage, after):
-    alone, within = SMALL.fingerprint(passage), SMALL.fingerprint(before + passage + after)
-    inside = zip(anchor_places(within) - len(before), hashes(within))
-    expected = list(zip(anchor_places(alone), hashes(alone)))
-    assert [anchor for anchor in inside if 0 <= anchor[0] <= len(passage) - 9] == expected
+    def inside(fingerprint, start):
+        anchors = zip(SMALL.places(fingerprint) - start, hashes(fingerprint))
+        return [anchor for anchor in anchors if 0 <= anchor[0] <= len(passage) - 9]
+
+    assert inside(SMALL.fingerprint(before + passage + after), len(before)) == inside(SMALL.fingerprint(passage), 0)
 
 
 @given(TEXTS, TEXTS)
 def test_likeness_is_the_share_of_text_that_paired_anchors_cover(one, other):
-    def covered(fingerprint, available):
+    def covered(text, fingerprint, available):
         points = set()
-        for place, value in zip(anchor_places(fingerprint), hashes(fingerprint)):
+        for place, value in zip(SMALL.places(fingerprint), hashes(fingerprint)):
             available[value] -= 1
             points.update(range(place, place + 9) if available[value] >= 0 else ())
-        return len(points)
+        return len(points & set(range(len(text))))
+
+    texts = one + one, one + other
+    prints = list(map(SMALL.fingerprint, texts))
+    shared = sum(map(covered, texts, prints, map(Counter, map(hashes, prints[::-1]))))
+    assert SMALL.likeness(*prints) == SMALL.likeness(*prints[::-1]) == shared / len("".join(texts))
+
 
-    prints = SMALL.fingerprint(one + one), SMALL.fingerprint(one + other)
-    shared, whole = (sum(map(covered, prints, map(Counter, map(hashes, pool)))) for pool in (prints[::-1], prints))
-    assert SMALL.likeness(*prints) == SMALL.likeness(*prints[::-1]) == shared / whole
+def test_texts_shorter_than_an_anchor_can_be_partly_alike():
+    one, other = map(Syncmers().fingerprint, ["the red door", "the blue door"])
+    assert Syncmers().likeness(one, other) == 18 / 25 and Syncmers().passages(one, other) == [(0, 0, 4), (7, 8, 5)]
 
 
 def test_working_in_parts_changes_nothing(monkeypatch):
