@@ -13,7 +13,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from scanfold.llm.arrays import map_batches, offsets, ranges, split_words, text_slices
 from scanfold.sources import storage
@@ -52,6 +51,9 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Only packing needs this optional library, so the other operators load without it.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
