@@ -12,6 +12,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanfold.functions.columns import once
 from scanfold.llm import decontamination, jaccard, languages, lines
 from scanfold.llm.queries import packing_manifest, read_table
 from scanfold.session import materialize_only
@@ -21,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are mostly in none of the languages with which a sample of them is labelled.
 
     Null texts and those without letters go. A null ``lang`` or ``source`` is merely no evidence, and repeated
-    rows share their fate.
+    rows share their fate. Of languages that tie, the first by name is taken.
     """
     return languages.keep_languages(docs, languages.fit_text_model(docs))
 
@@ -29,12 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate lines out of the texts, and count ``n_chars`` anew where any went.
 
-    Every row stays, also a repeated one and one whose text is null or ends up empty.
+    A document of which that leaves only white space goes. All others stay, also repeated rows and texts that were null
+    or empty before. Rows that tie for the greatest id all keep the line.
     """
     cleaned = lines.drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    cleaned = cleaned.withColumn("text", once(F.col("text")))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
-    return cleaned.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
+    kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return kept.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +58,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeated or without an id, in a sequence. A null text is an empty one."""
+    """Place every piece of every row, repeated or without an id, in a sequence.
+
+    A null text is an empty one. Pieces of equal length are interchangeable, so ties change no sequence's fill.
+    """
     return packing_manifest(docs)
 
 

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import string
+import zlib
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from scanfold.llm.queries import read_table
 from scanfold.session import materialize
-from tests.comparing import ordered, tuples
+from tests.comparing import ordered, table_rows, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
+from tests.llm.test_decontamination import by_brute_force
+from tests.llm.test_jaccard import LOWER, groups_by_brute_force
+from tests.llm.test_packing import expected_pieces
 
 FOOTER, QUESTION = prose("footer", 12), prose("question", 30)
 CLEAN = [(i, prose(i, 60)) for i in range(10)] + [(None, prose("no id", 60)), (10, prose("long", 50_000))]
 CASES = [
     *((i, f"{prose(i, 60)}\n{FOOTER}") for i in range(20, 25)),
+    (19, f"{FOOTER}\n "),
     (30, None),
     (31, ""),
     (32, "12 34"),
@@ -42,7 +51,7 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, folder):
         docs = materialize(stage(spark, docs, folder))
         counts.append(docs.count())
         assert docs.dtypes == columns
-    assert counts == [20, 20, 18, 17]
+    assert counts == [21, 20, 18, 17]
     expected = [*CLEAN, *((i, prose(i, 60)) for i in range(20, 24)), CASES[4]]
     assert tuples(docs, "doc_id", "text", "n_chars") == ordered((*row, len(row[1])) for row in expected)
     assert_clashes_kept(docs)
@@ -50,6 +59,31 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, folder):
     assert tuples(packed.where("piece = 0"), "doc_id") == tuples(docs, "doc_id")
 
 
+def without_repeated_lines(rows):
+    def key(line):
+        return line.strip(string.whitespace).translate(LOWER)
+
+    holders = defaultdict(set)
+    for doc_id, text in rows:
+        for line in text.split("\n"):
+            holders[key(line)].add(doc_id)
+    keepers = {line: max(ids) for line, ids in holders.items() if len(line) >= 40 and len(ids) >= 5}
+    for doc_id, text in rows:
+        if (rest := "\n".join(line for line in text.split("\n") if keepers.get(key(line), doc_id) == doc_id)).strip():
+            yield doc_id, rest
+
+
+def test_a_whole_run_equals_plain_versions_of_the_exact_stages(spark, sample_dir):
+    known = corpus_pipeline.keep_known_languages(spark, read_table(spark, sample_dir, "documents"), sample_dir)
+    rows = list(without_repeated_lines(tuples(known, "doc_id", "text")))
+    rows = [row for row, (doc_id, _, first) in zip(rows, groups_by_brute_force(rows)) if doc_id == first]
+    items = [(row["item_id"], row["text"]) for row in table_rows(sample_dir, "benchmark")]
+    leaking = {doc_id for doc_id, *_ in by_brute_force(rows, items)}
+    expected = expected_pieces([row for row in rows if row[0] not in leaking], 4096)
+    packed = tuples(corpus_pipeline.run(spark, sample_dir), "doc_id", "piece", "start", "length", "ids_crc32")
+    assert leaking and packed == ordered((*piece, zlib.crc32(ids)) for *piece, ids in expected)
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
