@@ -124,7 +124,7 @@ def test_odd_rows_and_clashing_columns(spark):
     long = "".join(f'{filler} token = "{key}"\n' for key in keys)
     short = f"{keys[0]} password=changeme"
     rows = [(None, short, None), (1, None, "a"), (2, "", "a"), (3, short, None), (3, short, None), (3, long, None)]
-    docs = with_clashes(table(spark, rows, "doc_id", "text", "source"), "owner", "secrets", "cuts", "n_masked")
+    docs = with_clashes(table(spark, rows, "doc_id", "text", "source"), "owner", "pieces", "cuts", "n_masked")
     found = scan_secrets(docs)
     assert listed(found, "kind", "start", "end") == ordered((row[0], plain_spans(row[1])) for row in rows)
     masked = redact_secrets(docs, found, mask="*")
