@@ -53,12 +53,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of equally many rows, with its stored size and checksum."""
-    assigned = sharding.assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), N_SHARDS)
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return assigned.select(
-        "doc_id",
-        (F.length(content).cast("bigint") + 8).alias("size"),
-        F.crc32(content).alias("text_crc32"),
+    digests = (F.length(content).cast("bigint") + 8).alias("size"), F.crc32(content).alias("text_crc32")
+    described = materialize(read_table(spark, data_dir, "documents").select("doc_id", *digests))
+    return sharding.assign_shards(described, N_SHARDS).select(
+        *described.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

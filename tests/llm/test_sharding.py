@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scanfold.llm import queries
 from scanfold.llm.sharding import assign_shards, permuted, write_shards
 from tests.comparing import ordered, table_rows, tuples
+from tests.llm import plain_cipher
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
 ROWS = [(i, "a copy") for i in range(200)] + [(None, None), (None, ""), (7, "a copy"), (7, prose(0, 100_000))]
@@ -56,6 +57,8 @@ def test_the_query_describes_every_document(spark, sample_dir):
     expected = sorted((doc_id, len(text) + 8, zlib.crc32(text), "rows") for doc_id, text in texts.items())
     assert [row[:4] for row in found] == expected
     assert sorted(row[5] * 24 + row[4] for row in found) == list(range(len(texts)))
+    places = (plain_cipher.permuted(number, len(texts), seed=0) for number in range(len(texts)))
+    assert [(row[5], row[4]) for row in found] == [divmod(place, 24) for place in places]
 
 
 def test_an_empty_table_stays_empty(spark):
