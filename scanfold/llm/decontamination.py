@@ -1,25 +1,38 @@
 """Finding the items of a test set inside training documents.
 
-An item is *contained* in a document that has a given share of the item's word shingles. Their Jaccard
-similarity is then the smaller the longer the document is, so no single MinHash signature length serves all
-documents. As in LSH Ensemble (Zhu et al., 2016), documents are therefore partitioned by size, and each
-partition gets the signature length that its largest document needs. A signature is the least hashes of a
-shingle set, so it shows for each of an item's hashes up to its own last whether the document has it. Items that
-this sample doesn't rule out are then compared with the document on the shingles themselves.
+An item is *contained* in a document that has a given share of the item's word shingles. Their Jaccard similarity
+says nothing about that, as it vanishes in a long document. But an item's MinHash signature, the least hashes of its
+shingles, is a random sample of them, and a document's hashes up to the same value show which of these it has.
+
+As in LSH Ensemble (Zhu et al., 2016), items are partitioned by size. Each partition has the signature length that
+its largest item needs, and the number of hits below which a document is ruled out. Items that pass are then compared
+with the document on the shingles themselves.
+
+Test sets are full of stock phrases, and so are documents. A hash that many items hold is therefore never joined to
+each of them. It is counted as a hit unseen, and looked up only for items that such hashes alone could give away,
+once for all items that share them.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import let, once
-from scanfold.llm.frames import keyed, plain_words, record, row_key
+from scanfold.llm.frames import constant, keyed, plain_words, record, row_key
 from scanfold.operators.bloom import left_join_few, maybe_among
 from scanfold.operators.skew import lookup
 from scanfold.session import materialize
 
 _PARTITION_RATIO = 1.25
+# A hash that more items than this hold is a stock phrase.
+_MOST_HOLDERS = 8
+# A signature is long enough once a match is sure to show this share of the hits that it has on average.
+_SURE_SHARE = 0.6
 
 
 def find_test_items(
@@ -29,8 +42,8 @@ def find_test_items(
 
     ``containment`` is ``n_shared`` over ``n_item_shingles`` and at least ``threshold``. Shingles are ``width``
     runs of letters and digits, whatever their case and punctuation; a shorter item must occur whole.
-    ``miss_rate`` bounds the chance of overlooking the shortest item when it only just meets the threshold.
-    That chance falls exponentially with every further shared shingle, and 0 makes the search exhaustive.
+    ``miss_rate`` bounds the chance of overlooking an item that only just meets the threshold. That chance falls with
+    every further shared shingle, a whole item is always found, and 0 makes the search exhaustive.
 
     Texts of any length are searched whole. Null texts and those without words contain, and are contained in,
     nothing. Ids may be null or repeated: every document row is reported by itself and repeated item rows count
@@ -48,28 +61,56 @@ def drop_contaminated(
     return checked.where(F.col("candidates").isNull() | (F.size("matches") == 0)).select("row.*")
 
 
+def size_partitions(largest: int, threshold: float, miss_rate: float) -> list[dict[str, int]]:
+    """The partitions of items with up to ``largest`` shingles, by the ``most`` shingles that each has.
+
+    Its items keep a signature of ``length`` hashes, and a document that contains one has at least ``hits`` of these,
+    but for a chance of ``miss_rate``.
+    """
+    partitions, most, length = [], 0, 1
+    while most < largest:
+        most = math.ceil(_PARTITION_RATIO * most) or 1
+        n_shared = max(math.floor(Fraction(str(threshold)) * most), 1)
+        while (hits := _sure_hits(most, n_shared, length, miss_rate)) < _SURE_SHARE * length * n_shared / most:
+            length = min(math.ceil(1.1 * length), most)
+        partitions.append({"most": most, "length": length, "hits": hits})
+    return partitions
+
+
+def _sure_hits(size: int, n_shared: int, length: int, miss_rate: float) -> int:
+    """The lower quantile of the shared shingles in a sample of ``length``, which is hypergeometric."""
+
+    def log_ways(n: int, k: int) -> float:
+        return math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+
+    def chance(hits: int) -> float:
+        return math.exp(log_ways(n_shared, hits) + log_ways(size - n_shared, length - hits) - log_ways(size, length))
+
+    fewest = max(length - (size - n_shared), 0)
+    at_most = itertools.accumulate(map(chance, range(fewest, min(length, n_shared)))) if miss_rate else ()
+    return fewest + sum(1 for _ in itertools.takewhile(lambda so_far: so_far <= miss_rate, at_most))
+
+
 def _with_matches(docs: DataFrame, items: DataFrame, threshold: float, width: int, miss_rate: float) -> DataFrame:
     if not (0 < threshold <= 1 and 0 <= miss_rate < 1 and width >= 1):
         raise ValueError("threshold must be in (0, 1], miss_rate in [0, 1) and width positive")
-    known = materialize(_signed_items(items, threshold, width))
+    known = materialize(_shingled_items(items, threshold, width))
+    probes = materialize(_probes(_signed(known, threshold, miss_rate)))
     # At most one row for each width of shingle, and nearly always just one.
-    least_needed = dict(known.groupBy("width").agg(F.min("needed")).collect()) or {width: 1}
-    index = known.select(F.explode("signature").alias("hash"), "item_key")
-    hits = materialize(maybe_among(_document_signatures(docs, least_needed, miss_rate), index, ["hash"]).distinct())
-    met = lookup(hits, index, ["hash"], "key", "inner").groupBy("key", "reach", "item_key").count()
-    n_absent = F.size(F.filter("signature", lambda value: value <= F.col("reach"))) - F.col("count")
+    reaches = dict(probes.groupBy("width").agg(F.max(F.array_max("hashes"))).collect()) or {width: -(2**63)}
+    met = _meetings(_document_signatures(docs, reaches), probes).groupBy("key", "probe", "hits").count()
+    asked = probes.select("probe", "item_key").join(known.drop("hashes"), "item_key")
     candidates = materialize(
-        lookup(met, known, ["item_key"], "key", "inner")
-        .where(F.size("signature") - n_absent >= F.col("needed"))
+        lookup(materialize(met.where(F.col("count") >= F.col("hits"))), materialize(asked), ["probe"], "key", "inner")
         .groupBy("key")
         .agg(F.collect_set(F.struct("item_id", "words", "width", "needed")).alias("candidates"))
     )
-    matches = let(plain_words("row.text"), lambda words: _verified(words, F.col("candidates"), list(least_needed)))
+    matches = let(plain_words("row.text"), lambda words: _verified(words, F.col("candidates"), list(reaches)))
     return left_join_few(keyed(docs), candidates, ["key"]).withColumn("matches", matches)
 
 
-def _signed_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Each item with how many shingles a document has ``needed`` to share. Being short, it keeps all its hashes."""
+def _shingled_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Each item with the rising ``hashes`` of its shingles, and how many a document has ``needed`` to share."""
     worded = items.select("item_id", plain_words("text").alias("words")).where(F.size("words") > 0).distinct()
     sized = worded.select(
         "*",
@@ -78,31 +119,56 @@ def _signed_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
         once(_word_hashes(F.col("words"))).alias("hashes"),
     )
     own = F.coalesce(*(F.when(F.col("width") == n, _shingle_hashes(F.col("hashes"), n)) for n in range(1, width + 1)))
-    needed = F.ceil(F.size("signature") * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
-    return sized.select("*", once(own).alias("signature")).withColumn("needed", needed).drop("hashes")
+    needed = F.ceil(F.size("hashes") * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
+    return sized.withColumn("hashes", once(F.sort_array(F.array_distinct(own)))).withColumn("needed", needed)
 
 
-def _document_signatures(docs: DataFrame, least_needed: dict[int, int], miss_rate: float) -> DataFrame:
-    """A row (``key``, ``hash``) for every value in every document's signature, with the last as its ``reach``."""
+def _signed(items: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """A row for every ``hash`` of every item's signature, with the ``hits`` that its size partition asks for."""
+    size = F.size("hashes")
+    listed = size_partitions(items.agg(F.max(size)).first()[0] or 1, threshold, miss_rate)
+    partitions = constant(listed, "array<struct<most: bigint, length: int, hits: int>>")
+    placed = items.withColumn("partition", once(F.filter(partitions, lambda one: one["most"] >= size)[0]))
+    length = F.least("partition.length", size)
+    hits = F.greatest(F.least("partition.hits", "needed"), F.col("needed") - (size - length)).alias("hits")
+    return placed.select("item_key", "width", hits, F.explode(F.slice("hashes", 1, length)).alias("hash"))
 
-    def signature(width: int, needed: int) -> Column:
-        shingles = _shingle_hashes(F.col("hashes"), width)
-        return let(shingles, lambda hashes: F.slice(hashes, 1, signature_length(F.size(hashes), needed, miss_rate)))
 
-    hashed = docs.select(row_key().alias("key"), once(_word_hashes(plain_words("text"))).alias("hashes"))
-    signatures = F.array(*(signature(width, needed) for width, needed in least_needed.items()))
-    signed = hashed.select("key", F.explode(signatures).alias("signature"))
-    reach = F.try_element_at("signature", F.lit(-1)).alias("reach")
-    return signed.select("key", reach, "signature").select("key", "reach", F.explode("signature").alias("hash"))
+def _probes(signed: DataFrame) -> DataFrame:
+    """Sets of ``hashes``, of which a document needs so many ``hits`` to be compared with an item.
 
+    An item has one of its own hashes, and one of its stock phrases if these alone would do. Equal sets are one
+    ``probe``.
+    """
+    stock = materialize(signed.groupBy("hash").count().where(F.col("count") > _MOST_HOLDERS))
+    is_own = F.col("count").isNull()
+    split = lookup(signed, stock, ["hash"], "item_key").groupBy("item_key", "width", "hits")
+    split = split.agg(
+        F.sort_array(F.collect_list(F.when(is_own, F.col("hash")))).alias("own"),
+        F.sort_array(F.collect_list(F.when(~is_own, F.col("hash")))).alias("stock"),
+    )
+    by_own = record(hashes=F.col("own"), hits=F.greatest(F.col("hits") - F.size("stock"), F.lit(1)))
+    by_stock = record(hashes=F.col("stock"), hits=F.col("hits"))
+    both = split.select("item_key", "width", F.inline(F.array(by_own, by_stock)))
+    return both.where(F.size("hashes") >= F.col("hits")).withColumn("probe", F.xxhash64("hashes", "hits"))
 
-def signature_length(size: Column, needed: int, miss_rate: float) -> Column:
-    """How many least hashes the documents keep that are in one partition with one of ``size`` shingles.
 
-    Of ``needed`` shared shingles, none is among the least ``k`` of ``n`` with a chance below ``(1 - k/n) ** needed``.
-    """
-    partition = F.ceil(F.log(_PARTITION_RATIO, F.greatest(size, F.lit(1))))
-    return F.ceil(F.pow(_PARTITION_RATIO, partition) * (1 - miss_rate ** (1 / needed))).cast("int")
+def _document_signatures(docs: DataFrame, reaches: dict[int, int]) -> DataFrame:
+    """A row (``key``, ``hash``) for every shingle of every document up to the greatest hash that is sought."""
+    hashed = docs.select(row_key().alias("key"), once(_word_hashes(plain_words("text"))).alias("hashes"))
+    by_width = [
+        record(reach=F.lit(reach).cast("bigint"), shingles=_shingle_hashes(F.col("hashes"), width))
+        for width, reach in reaches.items()
+    ]
+    shingles = hashed.select("key", F.inline(F.array(*by_width))).withColumn("hash", F.explode("shingles"))
+    return shingles.where(F.col("hash") <= F.col("reach")).select("key", "hash")
+
+
+def _meetings(signatures: DataFrame, probes: DataFrame) -> DataFrame:
+    """A row for each hash that a document shares with a probe. Hashes that no probe has are never shuffled."""
+    index = probes.select("probe", "hits", F.explode("hashes").alias("hash")).distinct()
+    found = materialize(maybe_among(signatures, index, ["hash"]).distinct())
+    return lookup(found, index, ["hash"], "key", "inner")
 
 
 def _word_hashes(words: Column) -> Column:
@@ -115,11 +181,9 @@ def _starts(values: Column, width: Column | int) -> Column:
 
 
 def _shingle_hashes(hashes: Column, width: int) -> Column:
-    """The hashes of the different shingles, ascending."""
-    shingles = F.transform(
+    return F.transform(
         _starts(hashes, width), lambda first, at: F.xxhash64(first, *(hashes[at + i] for i in range(1, width)))
     )
-    return F.sort_array(F.array_distinct(shingles))
 
 
 def _shingles(words: Column, width: Column | int) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 
-from pyspark.sql import functions as F
+import pytest
 
-from scanfold.llm import queries
-from scanfold.llm.decontamination import drop_contaminated, find_test_items, signature_length
+from scanfold.llm import decontamination, queries
+from scanfold.llm.decontamination import drop_contaminated, find_test_items, size_partitions
 from tests.comparing import assert_same_rows, ordered, table_rows, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
@@ -59,11 +60,42 @@ def test_the_query_equals_brute_force(spark, sample_dir):
 def test_short_signatures_find_long_items_in_documents_of_every_size(spark):
     items = [(i, prose(("item", i), 200)) for i in range(40)]
     docs = [(i, f"{prose(i, int(1.25**i))} {item}") for i, item in items]
-    assert spark.range(1).select(signature_length(F.lit(5000), 98, 1e-3)).first()[0] < 500
+    assert size_partitions(196, 0.5, 1e-3)[-1]["length"] <= size_partitions(10**6, 0.5, 1e-3)[-1]["length"] < 80
     found = find_test_items(table(spark, docs), table(spark, items, "item_id", "text"))
     assert tuples(found, "doc_id", "item_id") == [(i, i) for i in range(40)]
 
 
+@pytest.mark.parametrize(("threshold", "miss_rate"), [(0.5, 1e-3), (0.8, 1e-3), (0.1, 0.05), (0.5, 0), (1, 1e-3)])
+def test_no_size_of_item_is_missed_more_often_than_allowed(threshold, miss_rate):
+    partitions = size_partitions(600, threshold, miss_rate)
+    for size in range(1, 601):
+        length, hits = next((one["length"], one["hits"]) for one in partitions if one["most"] >= size)
+        needed, length = math.ceil(round(threshold * size, 9)), min(length, size)
+        misses = sum(math.comb(needed, k) * math.comb(size - needed, length - k) for k in range(min(hits, needed)))
+        assert hits >= 1 and misses <= miss_rate * math.comb(size, length)
+
+
+def test_recall_at_the_very_threshold(spark):
+    items = [(i, prose(("item", i), 24 + 2 * (i % 90))) for i in range(1000)]
+    docs = table(spark, [(i, " ".join(text.split()[: 14 + i % 90])) for i, text in items])
+    found = find_test_items(docs, table(spark, items, "item_id", "text"))
+    assert tuples(found.groupBy("containment").count())[0] >= (0.5, 995)
+    assert find_test_items(docs, table(spark, items, "item_id", "text"), miss_rate=0).count() == 1000
+
+
+def test_stock_phrases_dont_join_every_document_with_every_item(spark, monkeypatch):
+    phrase, preamble = "which of the following is", prose("preamble", 12)
+    items = [(i, f"{phrase} {prose(('item', i), 20)}") for i in range(300)]
+    items += [(i, f"{preamble} {prose(('item', i), 2)}") for i in range(300, 400)]
+    docs = [(i, f"{prose(i, 30)} {phrase} {' '.join(preamble.split()[:5])}") for i in range(500)]
+    docs += [(500, items[7][1]), (501, preamble)]
+    joins, meetings = [], decontamination._meetings
+    monkeypatch.setattr(decontamination, "_meetings", lambda *sides: joins.append(meetings(*sides)) or joins[0])
+    found = find_test_items(table(spark, docs), table(spark, items, "item_id", "text"))
+    assert_same_rows(tuples(found), by_brute_force(docs, items))
+    assert joins[0].count() < 4 * len(docs)
+
+
 def test_clean_rows_stay_with_all_their_columns(spark):
     kept = drop_contaminated(with_clashes(table(spark, DOCS), "candidates"), table(spark, ITEMS, "item_id", "text"))
     assert tuples(kept, "doc_id", "text") == ordered(DOCS[i] for i in (3, 6, 8, 9))
