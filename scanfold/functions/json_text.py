@@ -41,7 +41,7 @@ _NEXT_AT_RISK = (
     rf"(?:{_STRING_LITERAL}|(-?\d[-+.\deE]*+))"
 )
 # A double prints a decimal as it was written, unless that has an exponent, is long or tiny, or ends in a spare zero.
-_RESPELLED = r"\d(?:[eE][-+]?\d++[\s,\]}]|\.(?:(?<=\d{8}\.)|\d{9}|000|\d++(?<=\d0)))"
+_RESPELLED = r"\d(?:[eE](?<!\\u\w{2,4})[-+]?\d++\s*+[,\]}]|\.(?:(?<=\d{8}\.)|\d{9}|000|\d++(?<=\d0)))"
 _LEVELS_KEPT = 500
 
 
