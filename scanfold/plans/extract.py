@@ -97,7 +97,8 @@ def apply_extractor(
     known = listing.scan_files.where(is_wanted).join(_history(responses), "path", "left")
     planned = materialize(_with_standing_answers(known, F.when(F.lit(not verify_contents), stamp), retry_errors))
     stands = F.col("standing").isNotNull()
-    requests = corpus.only(is_wanted).load(planned.where(~stands).drop("standing"))
+    changed = planned.where(~stands).drop("standing")
+    requests = corpus.only(is_wanted & _within_bounds_of(changed)).load(changed)
     if listing.locked_folders is not None:
         requests = requests.unionByName(listing.locked_folders.toDF("path", "read_error"), allowMissingColumns=True)
     unopened = planned.where(stands).select("path", "standing.*", F.lit(UNOPENED).alias("action")).drop("stamp")
@@ -128,6 +129,14 @@ def _with_standing_answers(files: DataFrame, stamp: Column, retry_errors: bool)
     return files.withColumns({"standing": standing, "earlier": reusable})
 
 
+def _within_bounds_of(files: DataFrame) -> Column:
+    """A filter that these files pass, by which a packed corpus can skip the row groups of older files and others."""
+    micros = F.unix_micros("modified_at")
+    first, last, since = files.agg(F.min("path"), F.max("path"), F.min(micros)).first()
+    is_recent = F.col("modified_at").isNull() | (F.col("modified_at") >= F.timestamp_micros(F.lit(since or 0)))
+    return F.col("path").between(first, last) & is_recent
+
+
 def _call(extractor: Extractor, model: str, threshold: float) -> Call:
     def answer(row: dict) -> dict:
         if row["read_error"]:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from scanfold import cli
 from scanfold.plans.extract import Request, apply_extractor
-from scanfold.sources.corpus import FolderCorpus
+from scanfold.session import materialize
+from scanfold.sources.corpus import FolderCorpus, PackedCorpus
 from scanfold.sources.tree import FileTree
-from tests.builders import lay_out
-from tests.comparing import tuples
+from tests.builders import at, lay_out, table
+from tests.comparing import physical_plan, tuples
 from tests.locks import Locks
 
 FILES = {f"/{number:02d}.pdf": str(number) for number in range(60)}
@@ -73,6 +74,19 @@ def test_a_restart_opens_no_unchanged_answered_file(spark, root, responses, tmp_
     assert run()[:2] == ["A compared", "b unopened"] and echo.calls().total() == 8
 
 
+def test_a_restart_lets_a_packed_corpus_skip_its_older_files(spark, workspace, responses, tmp_path, monkeypatch):
+    def run(n_files):
+        rows = [(f"/{day}.pdf", at(86_400 * day), 1, b"x") for day in range(n_files)]
+        files = materialize(table(spark, "scan_files", rows))
+        packed = PackedCorpus(files, files.limit(0), workspace.files)
+        return tuples(apply_extractor(packed, Echo(tmp_path / "calls"), responses), "action")
+
+    plans, load = [], PackedCorpus.load
+    monkeypatch.setattr(PackedCorpus, "load", lambda *given: plans.append(physical_plan(load(*given))) or load(*given))
+    assert [run(1), run(2), run(2)] == [[("called",)], [("called",), ("unopened",)], [("unopened",)] * 2]
+    assert "GreaterThanOrEqual(modified_at,2025-03-0" in plans[0] and "content:binary" not in plans[1]
+
+
 def test_a_lost_task_repeats_only_the_calls_since_it_last_stored(corpus, root, responses, tmp_path):
     lay_out(root, FILES)
     echo = Echo(tmp_path / "calls", fatal="/40.pdf", attempts=1)
@@ -92,11 +106,11 @@ def test_after_a_crash_the_next_run_takes_over_what_the_tasks_stored(corpus, roo
 
 def test_the_number_of_spark_jobs_and_writes_doesnt_follow_the_batch_size(spark, corpus, root, workspace, tmp_path):
     def n_jobs(batch_size):
-        group, table = f"batches of {batch_size}", workspace.table(f"responses {batch_size}")
+        group, stored = f"batches of {batch_size}", workspace.table(f"responses {batch_size}")
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-        apply_extractor(corpus, Echo(tmp_path / "calls"), table, batch_size=batch_size)
+        apply_extractor(corpus, Echo(tmp_path / "calls"), stored, batch_size=batch_size)
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        assert len(table.batches()) == 1
+        assert len(stored.batches()) == 1
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     lay_out(root, FILES)
