@@ -110,16 +110,18 @@ class FileTree:
     def arrivals(self, journal: str, wanted: Column) -> DataFrame:
         """Note the files that are new to ``journal``, and stream all that it holds, without reading any.
 
-        The journal is a folder of ``list`` rows that meet ``wanted``; call this again to look for more.
+        The journal is a folder of ``list`` rows that meet ``wanted``; call this again to look for more. A look that
+        finds nothing adds no file, and so starts no micro-batch.
         Spark's own file stream would miss hidden files and keep every path of the tree in one process.
         """
         listed = self.list()
         if example := locked_folders(listed).first():
             log.warning("some folders can't be opened and are passed over for now, such as %s (%s)", *example)
         journal, found = storage.as_uri(journal), listed.where(wanted).drop("list_error")
-        if storage.exists(journal):
-            found = found.join(self.spark.read.schema(found.schema).parquet(journal), "path", "left_anti")
-        found.write.mode("append").parquet(journal)
+        if is_known := storage.exists(journal):
+            found = materialize(found.join(self.spark.read.schema(found.schema).parquet(journal), "path", "left_anti"))
+        if not (is_known and found.isEmpty()):
+            found.write.mode("append").parquet(journal)
         return self.spark.readStream.schema(found.schema).parquet(journal)
 
     def load(self, rows: DataFrame, path: str = "path") -> DataFrame:
