@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job of many steps generates more classes than the 100 that Spark keeps, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -31,7 +33,15 @@ RECOMMENDED_SETTINGS = {
 }
 
 # In a single process, sessions need no class loaders of their own and Python workers no network sockets.
-_LOCAL_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false", "spark.python.unix.domain.socket.enabled": "true"}
+_LOCAL_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Without Hadoop's native library, the default manager starts several processes for each file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
 
 _LOCAL_MASTER = re.compile(r"local(\[.*])?")
 _FEW_ROWS_BYTES = 8 * 1024
