@@ -54,7 +54,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: all its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
+    """One row per sequence: all its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks.
+
+    Null and repeated ids are listed like any others. Other columns are ignored, and no pieces give no sequences.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda whole, part: F.concat(whole, part))
     sequences = packed.groupBy("sequence_id").agg(parts)

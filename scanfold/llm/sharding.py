@@ -36,7 +36,10 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, id_column: str
 
 
 def write_shards(docs: DataFrame, folder: str, n_shards: int, seed: int = 0, id_column: str = "doc_id") -> None:
-    """Write the shuffled rows to a new folder, as ``shard=N`` folders whose files hold rising slots by name."""
+    """Write the shuffled rows to a new folder, as ``shard=N`` folders whose files hold rising slots by name.
+
+    Rows are treated as by ``assign_shards``. A shard without rows gets no folder.
+    """
     assigned = assign_shards(docs, n_shards, seed, id_column)
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)

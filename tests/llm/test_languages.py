@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scanfold.llm import queries
+from scanfold.llm import languages, queries
 from scanfold.llm.languages import fit_text_model, identify_languages, keep_languages, page_evidence
-from tests.comparing import ordered, table_rows, tuples
+from tests.comparing import assert_same_rows, ordered, table_rows, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
 # Two made-up languages that mirror each other and have one word in common.
@@ -109,3 +113,35 @@ def test_a_language_with_five_labelled_rows_among_many_is_learnt_and_kept(spark)
     docs = table(spark, rows, "doc_id", "text", "lang", "source")
     learned = fit_text_model(docs)
     assert learned.languages == ("de", "ru") and keep_languages(docs, learned).count() == len(rows)
+
+
+def test_the_posterior_equals_one_worked_out_row_by_row(spark, model):
+    def normalized(weights):
+        return weights / weights.sum()
+
+    chance = random.Random(2)
+    texts = [EITHER, "ab", "gh", "ab gh", "abc ghij", text_in("de"), text_in("fr")]
+    hosts = ["a.one.com", "b.one.com", "a.two.com", "a.one.fr"]
+    rows = [(i, chance.choice(texts), chance.choice(hosts), chance.choice([None, "de", "fr"])) for i in range(60)]
+    evidence = languages._text_evidence(pa.array([row[1] for row in rows]), model.log_ratios)
+    by_text, expected = np.array(evidence.field("by_text").to_pylist()), []
+    for i, _, host, declared in rows:
+        others = [(row, by_text[row[0]]) for row in rows if row[0] != i]
+        prior = normalized(by_text.sum(axis=0) + 1)
+        prior = 0.4 * prior + [0, 0.6, 0] if host.endswith(".fr") else prior
+        for ending in (host[5:], host[1:], host):
+            prior = normalized(10 * prior + sum(own for row, own in others if row[2].endswith(ending)))
+        if declared:
+            assumed = 0.8 * (np.array(["de", "fr", "und"]) == declared) + 0.2 / 3
+            alike = 10 * assumed + sum(own for row, own in others if row[3] == declared)
+            prior = prior * alike / (10 + sum(own for row, own in others if row[3]))
+        posterior = normalized(prior * by_text[i])
+        expected.append((i, ["de", "fr", "und"][posterior.argmax()], float(posterior.max())))
+    found = identify_languages(table(spark, rows, "doc_id", "text", "host", "declared"), model, 0, 0)
+    assert_same_rows(tuples(found, "doc_id", "language", "confidence"), expected)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    twins = languages.TextModel(("da", "no"), model.log_ratios[[0, 0]])
+    found = identify_languages(table(spark, [(1, text_in("de"))]), twins, min_confidence=0.4).first()
+    assert (found.language, found.confidence) == ("da", pytest.approx(0.5))
