@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import ColumnOrName
-from scanfold.llm.arrays import run_starts, scramble
+from scanfold.llm.arrays import run_starts
 from scanfold.llm.frames import unboxed
 
 # The step is the distance from the previous anchor, or from the start of the padding.
