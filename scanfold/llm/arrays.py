@@ -60,7 +60,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 2 * 2**20) ->
 
 def slices_of(batch: pa.RecordBatch, weights: np.ndarray, per_slice: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows whose ``weights`` sum to about ``per_slice``."""
-    for first, end in itertools.pairwise([*run_starts(offsets(weights)[:-1] // per_slice), len(batch)]):
+    return runs_of(batch, offsets(weights)[:-1] // per_slice)
+
+
+def runs_of(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with equal ``labels``."""
+    for first, end in itertools.pairwise([*run_starts(labels), len(batch)]):
         yield batch.slice(first, end - first)
 
 

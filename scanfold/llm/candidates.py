@@ -1,73 +1,95 @@
 """The candidate pairs of the similarity join: an index of segments, probed where that is cheapest.
 
-A shingle that no other group has is a certain difference from every possible partner. It is therefore trimmed
-off and charged to the set's budget, which spares the long lists of a template that many documents nearly copy.
-What remains is indexed by each segment's subset and by that subset's one-deletion neighbourhood.
+Every set is indexed by each segment's subset and by that subset's one-deletion neighbourhood. It then probes the
+shortest lists that the pigeonhole principle allows, and looks there only for sets of a higher rank. Sets of one rank
+are a *group*, whose members needn't find each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.functions.columns import total
-from scanfold.llm.arrays import map_batches, offsets, slices_of, text_slices
-from scanfold.llm.segments import Scheme, shingle_sets
-from scanfold.operators.skew import lookup
-from scanfold.session import materialize
+from scanfold.llm.arrays import offsets
+from scanfold.llm.segments import Cuts, Scheme
+from scanfold.llm.set_blocks import Block, Entries, Lists, map_with_lists, node_of
+from scanfold.operators.bloom import maybe_among
+from scanfold.session import materialize_only
 
 _ENTRIES_PER_LANE = 1000
-_SHINGLES_AT_ONCE = 100_000
+# A head that is met less often than this, against the most frequent one, is taken for a chance acquaintance.
+_SHARE_OF_LISTS = 0.2
 
 
-def trimmed_sets(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """The sets that have enough ``shingles`` in common with other groups to link, with those, rarest first.
+class _Probes(NamedTuple):
+    """Each seeks the key of an ``entry`` in one of its lists, after cheaper ones have proven so many differences."""
 
-    ``popularity`` sums, over these shingles, how many sets have them.
-    """
-    texts = sets.select("node", "group", "text")
-    shingles = map_batches(texts, _shingle_rows, "node long, group long, size long, shingle long", width=scheme.width)
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("shared"))
-    kept = (
-        lookup(shingles.drop("group"), counts.where("shared"), ["shingle"], "node", "inner")
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shingles"), F.sum("n").alias("popularity"))
-    )
-    return materialize(kept.where(F.size("shingles") >= _least_overlap(scheme)))
+    entry: np.ndarray
+    in_deleted: np.ndarray
+    n_proven: np.ndarray
 
 
-def hub_pairs(trimmed: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each ``node`` with the most typical of the sets that resemble it, as its ``partner``.
+def head_pairs(sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """Each ``node`` with a ``partner`` or two from the *heads* of the lists that it probes, their top sets.
 
-    Edited copies of one text may be unlike each other, yet each like the original, which is the most typical.
+    These are the highest of those that head many of the lists, and the one that heads the shortest. However large a
+    family of near copies is, that takes two pairs a member, and usually connects it.
     """
-    telling = F.slice("shingles", 1, (F.size("shingles") - _least_overlap(scheme) + 1).cast("int"))
-    # Up to a constant, this is minus the summed distance to the n sets that have the shingle.
-    typicality = F.struct(2 * F.col("popularity") - F.col("size") * F.col("n"), "node")
-    hubs = trimmed.select("*", F.inline(telling)).groupBy("shingle").agg(F.max(typicality)["node"].alias("partner"))
-    seekers = trimmed.select("node", F.element_at(telling, -1)["shingle"].alias("shingle"))
-    return lookup(seekers, hubs, ["shingle"], "node").where(F.col("node") != F.col("partner"))
-
 
-def candidate_pairs(trimmed: DataFrame, groups: DataFrame, scheme: Scheme) -> DataFrame:
-    """Pairs (``node``, ``partner``) that include every link between two of the ``groups``.
+    def heads(block: Block, entries: Entries, lists: Lists, probes: _Probes) -> pa.Table:
+        def probed(whole: np.ndarray, deleted: np.ndarray) -> np.ndarray:
+            return np.where(probes.in_deleted, deleted[probes.entry], whole[probes.entry])
+
+        met = {
+            "node": block.nodes[entries.row[probes.entry]],
+            "head": probed(lists.top_whole, lists.top_deleted),
+            "rarity": 1 / probed(lists.n_whole, lists.n_deleted),
+        }
+        votes = pd.DataFrame(met).groupby(["node", "head"])["rarity"].agg(["count", "sum"]).reset_index()
+        frequent = votes[votes["count"] >= _SHARE_OF_LISTS * votes.groupby("node")["count"].transform("max")]
+        best = pd.concat(rising.drop_duplicates("node", keep="last") for rising in (frequent, votes.sort_values("sum")))
+        return pa.table({"node": best["node"].to_numpy(np.int64), "partner": node_of(best["head"].to_numpy(np.int64))})
+
+    return _probed(sets, scheme, heads, "node long, partner long")
+
+
+def candidate_pairs(sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """Pairs (``node``, ``partner``) that include every link between sets of different ranks."""
+
+    def probes_and_entries(block: Block, entries: Entries, lists: Lists, probes: _Probes) -> pa.Table:
+        listed = np.flatnonzero((lists.bottom < block.ranks[entries.row]) & (lists.n_whole > 0))
+        entry = np.concatenate([probes.entry, listed])
+        row = entries.row[entry]
+        return pa.table(
+            {
+                "signature": entries.key[entry],
+                "deleted": np.concatenate([probes.in_deleted, entries.deleted[listed]]),
+                "length": (lists.n_whole + lists.n_deleted)[entry],
+                "node": block.nodes[row],
+                "rank": block.ranks[row],
+                "size": block.sizes[row],
+                "n_trimmed": (block.sizes - block.counts)[row],
+                "n_proven": pa.concat_arrays([pa.array(probes.n_proven), pa.nulls(len(listed), pa.int64())]),
+            }
+        )
 
-    These give each ``node`` its ``group`` and ``group_size``.
-    """
-    # Of two groups only that of the lower rank looks for the other, and large groups rank high.
-    rank = F.shiftleft(F.floor(F.log2("group_size")), 57) + F.shiftrightunsigned("group", 7)
-    entries = _contested_entries(trimmed.join(groups.select("node", rank.alias("rank")), "node"), scheme)
+    schema = "signature long, deleted boolean, length long, node long, rank long, size long, n_trimmed long"
+    rows = _probed(_trimmed(sets, scheme), scheme, probes_and_entries, f"{schema}, n_proven long")
+    key, about = ["signature", "deleted"], ["node", "rank", "size", "n_trimmed"]
+    probes = rows.where(F.col("n_proven").isNotNull())
+    listed = maybe_among(rows.where(F.col("n_proven").isNull()), probes, key)
 
     # A long list is cut into a grid of lanes, so that neither its entries nor its probes meet in one task.
-    n_lanes = F.ceil(F.sqrt((F.col("n_whole") + F.col("n_deleted")) / _ENTRIES_PER_LANE))
+    n_lanes = F.ceil(F.sqrt(F.col("length") / _ENTRIES_PER_LANE))
     own_lane, all_lanes = F.pmod("node", n_lanes), F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1))
-    key, about = ["signature", "deleted"], ["node", "rank", "size", "n_trimmed"]
-    probes = _allocate(entries).select(*key, own_lane.alias("across"), all_lanes.alias("down"), *about, "n_proven")
-    listed = entries.select(*key, all_lanes.alias("across"), own_lane.alias("down"), F.struct(*about).alias("to"))
+    probes = probes.select(*key, own_lane.alias("across"), all_lanes.alias("down"), *about, "n_proven")
+    listed = listed.select(*key, all_lanes.alias("across"), own_lane.alias("down"), F.struct(*about).alias("to"))
 
     least, most = scheme.threshold.as_integer_ratio()
     both_sizes = F.col("size") + F.col("to.size")
@@ -75,102 +97,76 @@ def candidate_pairs(trimmed: DataFrame, groups: DataFrame, scheme: Scheme) -> Da
     certain = F.col("n_proven") + F.col("n_trimmed") + F.col("to.n_trimmed")
     differences = F.greatest(certain, both_sizes - 2 * most_common)
     may_link = (F.col("rank") < F.col("to.rank")) & (differences * (most + least) <= both_sizes * (most - least))
-    met = probes.join(listed, [*key, "across", "down"]).where(may_link)
+    # The stored size of these rows says little about them once they are unpacked and copied to their lanes.
+    met = probes.join(listed.hint("merge"), [*key, "across", "down"]).where(may_link)
     return met.select("node", F.col("to.node").alias("partner"))
 
 
-def _least_overlap(scheme: Scheme) -> Column:
-    least, most = scheme.threshold.as_integer_ratio()
-    return F.call_function("div", F.col("size") * least + most - 1, F.lit(most))
-
-
-def _shingle_rows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 2**20):
-        hashes, sizes = shingle_sets(batch["text"], width)
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        own = {name: batch[name].take(row) for name in ("node", "group")}
-        yield pa.record_batch(own | {"size": sizes[row], "shingle": hashes.view(np.int64)})
-
-
-def _contested_entries(ranked: DataFrame, scheme: Scheme) -> DataFrame:
-    """The index entries whose signature several groups have, with the length and top rank of its two lists."""
-    entries = map_batches(
-        ranked.select("node", "rank", "size", F.col("shingles.shingle").alias("hashes")),
-        _index_entries,
-        """node long, rank long, size long, n_trimmed long, band long, n_steps long, budget long, segment long,
-        signature long, deleted boolean""",
-        scheme=scheme,
-    )
-    deleted = F.col("deleted")
-    lists = entries.groupBy("signature").agg(
-        F.count_if(~deleted).alias("n_whole"),
-        F.count_if(deleted).alias("n_deleted"),
-        F.max(F.when(~deleted, F.col("rank"))).alias("top_whole"),
-        F.max(F.when(deleted, F.col("rank"))).alias("top_deleted"),
-        (F.min("rank") < F.max("rank")).alias("contested"),
-    )
-    contested = lists.where(F.col("contested") & (F.col("n_whole") > 0)).drop("contested")
-    return materialize(lookup(entries, contested, ["signature"], "node", "inner"))
-
-
-def _index_entries(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in slices_of(whole, whole["size"].to_numpy(), _SHINGLES_AT_ONCE):
-            sizes, counts = batch["size"].to_numpy(), batch["hashes"].value_lengths().to_numpy()
-            cuts = scheme.cut(batch["hashes"].flatten().to_numpy().view(np.uint64), counts, sizes)
-            segment = np.concatenate([np.arange(len(cuts.cut)), cuts.segment])
-            cut = cuts.cut[segment]
-            row = cuts.row[cut]
-            yield pa.record_batch(
-                {
-                    "node": batch["node"].take(row),
-                    "rank": batch["rank"].take(row),
-                    "size": sizes[row],
-                    "n_trimmed": (sizes - counts)[row],
-                    "band": cuts.band[cut],
-                    "n_steps": 2 * cuts.n_segments[cut],
-                    "budget": cuts.budget[cut],
-                    "segment": segment - offsets(cuts.n_segments)[cut],
-                    "signature": np.concatenate([cuts.signature, cuts.deletions()]),
-                    "deleted": np.arange(len(segment)) >= len(cuts.cut),
-                }
-            )
-
-
-def _allocate(entries: DataFrame) -> DataFrame:
-    """Choose the lists that each set probes, with the differences that all its cheaper probes have ``n_proven``.
+def _trimmed(sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """The sets that have enough shingles in common with other groups to link, with only those.
 
-    A segment offers two steps: finding the sets that agree in it, and then also those that differ by one
-    shingle. Every step proves one more difference from the sets it doesn't find, so one step more than the
-    budget finds all similar sets. A step costs the length of its lists, and the cheapest are taken. Steps that
-    can find nothing are free and have no row.
+    A shingle that no other group has is a certain difference from every possible partner. Charging it to the set's
+    budget spares the long lists of a template that many documents nearly copy.
     """
+    least, most = scheme.threshold.as_integer_ratio()
+
+    def shingles_of(block: Block) -> Entries:
+        return Entries(block.hashes, block.rows, np.zeros(len(block.hashes), bool))
+
+    def trim(batch: pa.RecordBatch, shingles: Entries, lists: Lists) -> pa.Table:
+        is_shared = lists.bottom < lists.top_whole
+        counts = np.bincount(shingles.row[is_shared], minlength=len(batch))
+        kept = pa.ListArray.from_arrays(offsets(counts).astype(np.int32), shingles.key[is_shared])
+        own = {name: batch[name] for name in ("block", "node", "rank", "size")}
+        return pa.table(own | {"shingles": kept}).filter(counts * most >= batch["size"].to_numpy() * least)
 
-    def probe(step: Column, kind: str) -> Column:
-        target = F.lit(kind == "deleted").alias("deleted"), F.col(f"n_{kind}").alias("cost")
-        described = F.struct(step.alias("step"), "signature", "n_whole", "n_deleted", *target)
-        return F.when(F.col(f"top_{kind}") > F.col("rank"), described)
+    schema = "block long, node long, rank long, size long, shingles array<long>"
+    return materialize_only(lambda: map_with_lists(sets, shingles_of, trim, schema))
 
-    def cost_of(step: int) -> Column:
-        return total(F.when(F.col("probe.step") == step, F.col("probe.cost")))
 
-    deleted = F.col("deleted")
-    probes = F.array(probe(deleted.cast("int"), "whole"), F.when(~deleted, probe(F.lit(1), "deleted")))
-    about = ["node", "rank", "size", "n_trimmed", "band", "n_steps", "budget", "segment"]
+def _probed(
+    sets: DataFrame, scheme: Scheme, task: Callable[[Block, Entries, Lists, _Probes], pa.Table], schema: str
+) -> DataFrame:
+    """Index all sets, allocate their probes, and store what ``task`` makes of each block's."""
+
+    def cut(block: Block) -> Cuts:
+        return scheme.cut(block.hashes.view(np.uint64), block.counts, block.sizes)
+
+    def index_entries(block: Block) -> Entries:
+        cuts = cut(block)
+        segment = np.concatenate([np.arange(len(cuts.cut)), cuts.segment])
+        signatures = np.concatenate([cuts.signature, cuts.deletions()])
+        return Entries(signatures, cuts.row[cuts.cut[segment]], np.arange(len(segment)) >= len(cuts.cut))
+
+    def probe(batch: pa.RecordBatch, entries: Entries, lists: Lists) -> pa.Table:
+        block = Block.of(batch)
+        return task(block, entries, lists, _allocate(block, cut(block), entries, lists))
+
+    return materialize_only(lambda: map_with_lists(sets, index_entries, probe, schema))
+
+
+def _allocate(block: Block, cuts: Cuts, entries: Entries, lists: Lists) -> _Probes:
+    """Choose the lists that each set probes. The entries are those of all segments, and then of all deletions.
+
+    A segment offers two steps: finding the sets that agree in it, and then also those that differ by one
+    shingle. Every step proves one more difference from the sets it doesn't find, so one step more than the
+    budget finds all similar sets. A step costs the length of its lists, and the cheapest are taken. Lists without
+    a higher rank can give nothing, so they are free and aren't probed.
+    """
+    ranks, n_segments = block.ranks[entries.row], len(cuts.cut)
+    in_whole = np.flatnonzero(lists.top_whole > ranks)
+    in_deleted = np.flatnonzero((lists.top_deleted > ranks)[:n_segments])
+    segment = np.concatenate([np.arange(n_segments), cuts.segment])
+    step = np.concatenate([2 * segment[in_whole] + entries.deleted[in_whole], 2 * in_deleted + 1])
+    lengths = np.concatenate([lists.n_whole[in_whole], lists.n_deleted[in_deleted]])
+
+    first, second = np.bincount(step, lengths, minlength=2 * n_segments).reshape(-1, 2).T
     # The second step needs the first, so where it is the cheaper one they share their cost.
-    mean = (cost_of(0) + cost_of(1)) / 2
-    segments = (
-        entries.select(*about, F.explode(probes).alias("probe"))
-        .where(F.col("probe").isNotNull())
-        .repartition("node")
-        .groupBy(*about)
-        .agg(
-            F.array(F.least(cost_of(0), mean), F.greatest(cost_of(1), mean)).alias("costs"),
-            F.collect_list("probe").alias("probes"),
-        )
-    )
-    costliest_first = Window.partitionBy("node", "band").orderBy(F.desc("cost"), "segment", F.desc("place"))
-    steps = segments.select("*", F.posexplode("costs").alias("place", "cost"))
-    counted = steps.withColumn("n_proven", F.col("n_steps") - F.row_number().over(costliest_first))
-    taken = counted.where(F.col("n_proven") + F.col("n_trimmed") <= F.col("budget"))
-    return taken.select(*about, "n_proven", F.inline(F.filter("probes", lambda one: one["step"] == F.col("place"))))
+    mean = (first + second) / 2
+    costs, cut = np.column_stack([np.minimum(first, mean), np.maximum(second, mean)]).ravel(), np.repeat(cuts.cut, 2)
+    n_proven = np.empty(len(costs), np.int64)
+    n_proven[np.lexsort((costs, cut))] = np.arange(len(costs)) - 2 * offsets(cuts.n_segments)[cut]
+
+    allowed = cuts.budget - (block.sizes - block.counts)[cuts.row]
+    taken = np.flatnonzero(n_proven[step] <= allowed[cut[step]])
+    return _Probes(np.concatenate([in_whole, in_deleted])[taken], taken >= len(in_whole), n_proven[step[taken]])

@@ -2,36 +2,42 @@
 
 Equal texts are one *set*. Sets are cut into segments (``segments``), and those that share too few segments to
 have a partner are set aside (``screening``). The others index each segment's subset and its one-deletion
-neighbourhood, and probe the cheapest lists that the pigeonhole principle allows (``candidates``). Every
-candidate pair is then compared on the shingles themselves.
+neighbourhood, and probe the cheapest lists that the pigeonhole principle allows (``candidates``). Every pair comes
+from these probes, and is then verified by intersecting its two whole sets. A shingle is held as a 64-bit hash.
 
-Grouping needs no pair within a group that is already connected. So each set is first compared with the few
-that share its rarest segments, then with the most typical of its kind, and only lists that reach into other
-groups are probed. A million near copies thereby cost a few million comparisons, not half a trillion.
+Grouping needs no pair within a group that is already connected. So each set is first compared only with the heads
+of its lists, and then only lists that still reach into other groups are read to their ends. A million near copies
+thereby cost a few million comparisons, not half a trillion.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import once, total
-from scanfold.llm.arrays import map_batches, small_batches
-from scanfold.llm.candidates import candidate_pairs, hub_pairs, trimmed_sets
+from scanfold.llm.arrays import small_batches
+from scanfold.llm.candidates import candidate_pairs, head_pairs
 from scanfold.llm.frames import keyed, row_key
-from scanfold.llm.screening import open_sets, tally_segments
+from scanfold.llm.screening import screen_texts
 from scanfold.llm.segments import Scheme
+from scanfold.llm.set_blocks import numbered, rank_of, shingled
 from scanfold.operators.bloom import left_join_few, maybe_among
 from scanfold.operators.linking import link_pairs
 from scanfold.operators.skew import lookup, with_group_aggregates
 from scanfold.session import materialize, materialize_only
 
-_TEXT_BYTES_PER_BUCKET = 16 * 2**20
+
+class _Corpus(NamedTuple):
+    """Stored tables: the ``digest`` of every row, the ``size`` of every digest, and the open ones' nodes and sets."""
+
+    copies: DataFrame
+    sizes: DataFrame
+    nodes: DataFrame
+    sets: DataFrame
 
 
 def similar_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -70,10 +76,11 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Da
 
     @small_batches(docs.sparkSession)
     def build() -> DataFrame:
-        scheme, copies = _scheme(threshold, width), _copies(docs)
-        sets = _first_pass(docs, copies, scheme)[1]
-        links = _verified(candidate_pairs(trimmed_sets(sets, scheme), sets, scheme), sets, scheme)
-        ids = copies.groupBy("digest").agg(F.min("key.doc_id"))
+        scheme = _scheme(threshold, width)
+        corpus = _screened(docs, scheme)
+        links = _verified(candidate_pairs(corpus.sets, scheme), corpus.sets, scheme)
+        ids = corpus.copies.groupBy("digest").agg(F.min("key.doc_id").alias("id")).join(corpus.nodes, "digest")
+        ids = materialize(ids.select("node", "id"))
         links = lookup(links, ids.toDF("one", "one_id"), ["one"], "other")
         ends = F.sort_array(F.array("one_id", "other_id"))
         named = lookup(links, ids.toDF("other", "other_id"), ["other"], "one")
@@ -89,104 +96,76 @@ def _scheme(threshold: float, width: int) -> Scheme:
 
 
 def _digest() -> Column:
-    """Names a set. Its 64-bit hash, the ``node``, only ever proposes candidates, so a collision does no harm."""
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
 
 
-def _copies(docs: DataFrame) -> DataFrame:
-    return materialize(docs.select(row_key().alias("key"), _digest().alias("digest"), _n_bytes()))
-
-
-def _n_bytes() -> Column:
-    return F.octet_length("text").alias("n_bytes")
-
-
-def _n_buckets(texts: DataFrame) -> int:
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return max(cores, texts.agg(total("n_bytes")).first()[0] // _TEXT_BYTES_PER_BUCKET)
-
-
 def _members(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, with the ``first`` key and the ``n_rows`` of its group."""
 
     @small_batches(docs.sparkSession)
     def build() -> DataFrame:
-        scheme, copies = _scheme(threshold, width), _copies(docs)
-        tallies, sets = _first_pass(docs, copies, scheme)
+        scheme = _scheme(threshold, width)
+        corpus = _screened(docs, scheme)
         seniority = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-        texts = copies.groupBy("digest").agg(F.min(seniority).alias("senior"), F.count("*").alias("n_copies"))
-        led = _with_leaders(texts.join(tallies.select("digest", "size"), "digest"), _connect(sets, scheme))
-        groups = with_group_aggregates(
-            materialize(led), ["leader"], "digest", first=F.min("senior")["key"], n_rows=F.sum("n_copies")
-        )
+        texts = corpus.copies.groupBy("digest").agg(F.min(seniority).alias("senior"), F.count("*").alias("n_copies"))
+        leaders = _with_leaders(corpus.nodes, _connect(corpus, scheme)).select("digest", "leader")
+        led = materialize(texts.join(corpus.sizes, "digest").join(leaders, "digest", "left"))
+        groups = with_group_aggregates(led, ["leader"], "digest", first=F.min("senior"), n_rows=F.sum("n_copies"))
         alone = F.col("size") == 0
-        return lookup(copies, groups, ["digest"], "key").select(
+        return lookup(corpus.copies, groups, ["digest"], "key").select(
             "key",
             F.col("size").alias("n_shingles"),
-            F.when(alone, F.col("key")).otherwise(F.col("first")).alias("first"),
-            F.when(alone, 1).otherwise(F.col("n_rows")).alias("n_rows"),
+            F.when(alone, F.col("key")).otherwise(F.coalesce("first", "senior")["key"]).alias("first"),
+            F.when(alone, 1).otherwise(F.coalesce("n_rows", "n_copies")).alias("n_rows"),
         )
 
     return materialize_only(build)
 
 
-def _with_leaders(sets: DataFrame, leaders: DataFrame) -> DataFrame:
-    led = sets.join(leaders.withColumnRenamed("member", "digest"), "digest", "left")
-    return led.withColumn("leader", F.coalesce("leader", "digest"))
-
-
-def _first_pass(docs: DataFrame, copies: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame]:
-    texts = docs.select(once(_digest()).alias("digest"), "text")
-    return _screen(texts, texts.withColumn("leader", F.col("digest")), scheme, _n_buckets(copies))
-
+def _screened(docs: DataFrame, scheme: Scheme) -> _Corpus:
+    described = row_key().alias("key"), _digest().alias("digest"), F.octet_length("text").alias("n_bytes")
+    copies, texts = materialize(docs.select(*described)), docs.select(once(_digest()).alias("digest"), "text")
+    screened = materialize(screen_texts(texts, scheme, copies.agg(total("n_bytes")).first()[0]))
+    nodes = materialize(numbered(screened.where("is_open")))
+    wanted = maybe_among(texts, nodes, ["digest"]).dropDuplicates(["digest"]).join(nodes, "digest")
+    return _Corpus(copies, screened.select("digest", "size"), nodes, materialize(shingled(wanted, scheme.width)))
 
-def _screen(texts: DataFrame, led: DataFrame, scheme: Scheme, n_buckets: int) -> tuple[DataFrame, DataFrame]:
-    """The tallies of all ``texts``, grouped as in ``led``, and the open sets with their texts."""
-    named = led.withColumns({"node": F.xxhash64("digest"), "group": F.xxhash64("leader")})
-    tallies = materialize(tally_segments(named, scheme, n_buckets))
-    still_open = open_sets(tallies).select("digest", "node", "group", "group_size", "partners")
-    wanted = maybe_among(texts, still_open, ["digest"]).dropDuplicates(["digest"])
-    return tallies, materialize(wanted.join(still_open, "digest").select("*", _n_bytes()))
 
+def _connect(corpus: _Corpus, scheme: Scheme) -> DataFrame:
+    """The ``leader`` of every other ``member`` of a group, as nodes."""
+    sets = corpus.sets
+    leaders = link_pairs(_verified(head_pairs(sets, scheme), sets, scheme).select("one", "other"))
+    rest = _verified(candidate_pairs(_ranked_by_group(corpus, leaders), scheme), sets, scheme)
+    return link_pairs(leaders.union(rest.select("one", "other")))
 
-def _connect(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """The ``leader`` of every ``member`` of a group, as digests, given the sets that may have a link."""
-    links = _verified(sets.select("node", F.explode("partners").alias("partner")), sets, scheme)
-    texts = sets.select("digest", "text")
-    sets = _screen(texts, _with_leaders(texts, _leaders(links)), scheme, _n_buckets(sets))[1]
 
-    trimmed = trimmed_sets(sets, scheme)
-    links = links.union(_verified(hub_pairs(trimmed, scheme), sets, scheme))
-    led = _with_leaders(sets.select("digest", "node"), _leaders(links)).withColumn("group", F.xxhash64("leader"))
-    groups = with_group_aggregates(led, ["group"], "node", group_size=F.count("*"))
-    return _leaders(links.union(_verified(candidate_pairs(trimmed, groups, scheme), sets, scheme)))
+def _ranked_by_group(corpus: _Corpus, leaders: DataFrame) -> DataFrame:
+    """Of two groups only that of the lower rank looks for the other, so large groups rank high."""
+    groups = with_group_aggregates(_with_leaders(corpus.nodes, leaders), ["leader"], "node", n_sets=F.count("*"))
+    own = F.struct("node", rank_of(F.log2("n_sets"), F.col("leader")))
+    # Joined by block, the sets of a block stay together.
+    ranks = materialize(groups.groupBy("block").agg(F.map_from_entries(F.collect_list(own)).alias("ranks")))
+    return corpus.sets.join(ranks, "block").withColumn("rank", F.col("ranks")[F.col("node")]).drop("ranks")
 
 
-def _leaders(links: DataFrame) -> DataFrame:
-    return link_pairs(links.select("one", "other"))
+def _with_leaders(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = nodes.join(leaders.withColumnRenamed("member", "node"), "node", "left")
+    return led.withColumn("leader", F.coalesce("leader", "node"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """The pairs of nodes that do link, as the digests ``one`` and ``other`` with their ``similarity``."""
+    """The pairs of nodes that do link, as ``one`` and ``other`` with their ``similarity``."""
     distinct = materialize(pairs.select(F.sort_array(F.array("node", "partner")).alias("pair")).distinct())
     ends = distinct.select("pair", F.explode("pair").alias("node"))
-    texts = sets.select("node", F.struct("digest", F.col("text").cast("binary").alias("text")).alias("set"))
-    both = lookup(ends, texts, ["node"], "pair", "inner").groupBy("pair").agg(F.collect_list("set").alias("sets"))
-    return materialize(map_batches(both, _compare, "one binary, other binary, similarity double", scheme=scheme))
-
-
-def _compare(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[i:] for i in range(min(scheme.width, len(words))))))
-
-    def links(sets: pa.ListScalar) -> Iterator[dict]:
-        for one, other in itertools.combinations(sets.as_py(), 2):
-            left, right = shingles(one["text"]), shingles(other["text"])
-            n_common = len(left & right)
-            if (similarity := Fraction(n_common, len(left) + len(right) - n_common)) >= scheme.threshold:
-                yield {"one": one["digest"], "other": other["digest"], "similarity": float(similarity)}
-
-    for batch in batches:
-        if found := [link for sets in batch["sets"] for link in links(sets)]:
-            yield pa.RecordBatch.from_pylist(found)
+    fetched = lookup(ends, sets.select("node", "shingles"), ["node"], "pair", "inner")
+    both = fetched.groupBy("pair").agg(F.collect_list("shingles").alias("sets"))
+    (one, other), n_common = (F.col("sets")[end] for end in (0, 1)), F.col("n_common")
+    measured = both.select(
+        F.col("pair")[0].alias("one"),
+        F.col("pair")[1].alias("other"),
+        (F.size(one).cast("bigint") + F.size(other)).alias("both_sizes"),
+        once(F.size(F.array_intersect(one, other)).cast("bigint")).alias("n_common"),
+    )
+    (least, most), n_either = scheme.threshold.as_integer_ratio(), F.col("both_sizes") - n_common
+    links = measured.where(n_common * most >= n_either * least)
+    return materialize(links.select("one", "other", (n_common / n_either).alias("similarity")))

@@ -1,16 +1,18 @@
-"""Counting how many of each set's segments other groups of sets share.
+"""Counting how many of each set's segments other sets share.
 
-A set agrees with a similar one in all of its filled segments but for its budget. So a group that shares fewer
-segments than that with the rest of the corpus is *closed*: nothing else can link to it. That settles nearly
-all documents without listing a single pair.
+A set agrees with a similar one in all of its filled segments but for its budget. So a set that shares fewer
+segments than that with the rest of the corpus is *closed*: nothing can link to it. That settles nearly all
+documents without listing a single pair.
 
-There is a signature for about every other word of the corpus, too many to shuffle as rows. Each batch sends
-its signatures as one block per bucket instead, and each text and signature only once, so that none is hot.
+There is a signature for about every other word of the corpus, too many to shuffle as rows. A task gathers a million
+at a time, keeps one of each so that none is hot, and sends them as one *parcel* per bucket. The shuffle has no more
+buckets than the session has partitions. A task whose bucket wouldn't fit in memory deals it into finer ones, which
+Spark sorts on that task's own disk.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,146 +22,165 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from scanfold.llm.arrays import map_batches, run_starts, text_slices
+from scanfold.llm.arrays import map_batches, offsets, run_starts, runs_of, text_slices
 from scanfold.llm.segments import Scheme, shingle_sets
-from scanfold.operators.skew import lookup
 
-# A row is a block of ``entries``, a set with the shared segments that a link has ``needed``, or a count of
-# ``shared`` ones with a likely ``partner``. The ``side``, a band's parity, tells a set's two bands apart.
+# A row is a parcel of ``signatures`` with their ``holders``, a set, the shared segments that a link has ``needed``,
+# or a count of ``shared`` ones. The ``side``, a band's parity, tells a set's two bands apart.
 _ROWS = pa.schema(
     {
-        "bucket": pa.int32(),
-        "entries": pa.binary(),
-        "group": pa.int64(),
-        "node": pa.int64(),
-        "side": pa.int8(),
+        "bucket": pa.int64(),
+        "signatures": pa.list_(pa.int64()),
+        "holders": pa.list_(pa.int64()),
+        "holder": pa.int64(),
         "digest": pa.binary(),
         "size": pa.int64(),
+        "min_hash": pa.int64(),
+        "side": pa.int8(),
         "needed": pa.int64(),
         "shared": pa.int64(),
-        "partner": pa.int64(),
-        "weight": pa.float64(),
     }
 )
-# Stands for the group of a signature that several groups are known to have.
+# Stands for the holder of a signature that several sets are known to have.
 _SEVERAL = 0
-_SIDES = (0, 1)
-_PARTNERS = 3
+_TEXT_BYTES_PER_BUCKET = 16 * 2**20
+_SIGNATURES_AT_ONCE = 1_000_000
+_FAN_OUT = 256
 
 
-def tally_segments(sets: DataFrame, scheme: Scheme, n_buckets: int) -> DataFrame:
-    """One row for each ``digest`` among ``sets``, which also have a ``text``, a ``node`` and a ``group``.
+def screen_texts(texts: DataFrame, scheme: Scheme, n_bytes: int) -> DataFrame:
+    """One row for each ``digest`` among the rows, whose ``text`` takes about ``n_bytes`` in all.
 
-    It has the ``size`` of the set, counts for ``open_sets``, and as ``partners`` a few nodes of other groups
-    with which the set shares rare segments.
+    It has the ``size`` of the text's set, its ``min_hash``, and whether it ``is_open``, which every set with a link is.
     """
-    schema = from_arrow_schema(_ROWS)
-    texts = sets.select("digest", "node", "group", "text")
-    scattered = map_batches(texts, _scatter, schema, scheme=scheme, n_buckets=n_buckets)
-    counted = map_batches(scattered.repartitionById(n_buckets, "bucket"), _gather, schema)
-
-    def on_side(name: str, side: int) -> Column:
-        return F.when(F.col("side") == side, F.col(name))
-
-    def best_partner(lane: int) -> Column:
-        return F.max_by("partner", F.when(F.pmod("partner", F.lit(_PARTNERS)) == lane, F.col("weight")))
-
-    shared = (
-        counted.groupBy("group", "node")
-        .agg(
-            F.collect_set(F.when(F.col("digest").isNotNull(), F.struct("digest", "size"))).alias("sets"),
-            *(F.min(on_side("needed", side)).alias(f"needed_{side}") for side in _SIDES),
-            *(F.sum(on_side("shared", side)).alias(f"shared_{side}") for side in _SIDES),
-            F.array_compact(F.array(*map(best_partner, range(_PARTNERS)))).alias("partners"),
-        )
-        .select("*", F.inline("sets"))
-    )
-    return shared.drop("sets")
-
-
-def open_sets(tallies: DataFrame) -> DataFrame:
-    """The tallies of the sets whose group may still link to another, with the number of sets in that group."""
-    reached = (F.coalesce(F.sum(f"shared_{side}"), F.lit(0)) >= F.min(f"needed_{side}") for side in _SIDES)
-    groups = tallies.groupBy("group").agg(F.count("*").alias("group_size"), F.greatest(*reached).alias("is_open"))
-    return lookup(tallies, groups.where("is_open"), ["group"], "node", "inner")
+    spark, schema = texts.sparkSession, from_arrow_schema(_ROWS)
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks, *finer = bucket_counts(n_bytes, cores, partitions)
+    held = texts.select("digest", F.xxhash64("digest").alias("holder"), "text")
+    scattered = map_batches(held, _scatter, schema, scheme=scheme, n_buckets=n_tasks)
+    rows = scattered.repartitionById(n_tasks, F.col("bucket").cast("int"))
+    for n_buckets in finer:
+        rows = map_batches(rows, _deal, schema, n_buckets=n_buckets).sortWithinPartitions("bucket")
+
+    def shares_enough(side: int) -> Column:
+        shared, needed = (F.when(F.col("side") == side, F.col(name)) for name in ("shared", "needed"))
+        return (F.coalesce(F.sum(shared), F.lit(0)) >= F.min(needed)).eqNullSafe(True)
+
+    described = F.when(F.col("digest").isNotNull(), F.struct("digest", "size", "min_hash"))
+    tallies = map_batches(rows, _gather, schema).groupBy("holder")
+    judged = tallies.agg(F.collect_set(described).alias("sets"), (shares_enough(0) | shares_enough(1)).alias("is_open"))
+    return judged.select(F.inline("sets"), "is_open")
+
+
+def bucket_counts(n_bytes: int, cores: int, partitions: int) -> list[int]:
+    """The number of buckets in the shuffle, and after each further dealing within its tasks."""
+    needed = max(cores, n_bytes // _TEXT_BYTES_PER_BUCKET)
+    counts = [min(needed, max(cores, partitions))]
+    while counts[-1] < needed:
+        counts.append(counts[-1] * min(math.ceil(needed / counts[-1]), _FAN_OUT))
+    return counts
 
 
 def _scatter(batches: Iterable[pa.RecordBatch], scheme: Scheme, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    for copies in text_slices(batches):
-        batch = copies.take(pc.index_in(copies["digest"].unique(), copies["digest"]))
-        hashes, sizes = shingle_sets(batch["text"], scheme.width)
-        cuts = scheme.cut(hashes, sizes, sizes)
-        nodes, groups, side = batch["node"].to_numpy(), batch["group"].to_numpy(), cuts.band & 1
-        yield _rows(bucket=nodes % n_buckets, group=groups, node=nodes, digest=batch["digest"], size=sizes)
-
-        owner = cuts.cut[cuts.filled]
-        nodes, groups = nodes[cuts.row], groups[cuts.row]
-        needed = np.bincount(owner, minlength=len(side)) - cuts.budget
-        yield _rows(bucket=nodes % n_buckets, group=groups, node=nodes, side=side, needed=needed)
-
-        entries = np.stack([cuts.signature[cuts.filled] << 1 | side[owner], nodes[owner], groups[owner]])
-        counts, entries = _compare(entries)
-        yield _rows(bucket=counts["node"] % n_buckets, **counts)
-
-        buckets = ((entries[0] >> 1) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    def signed() -> Iterator[pa.RecordBatch]:
+        for copies in text_slices(batches):
+            batch = copies.take(pc.index_in(copies["digest"].unique(), copies["digest"]))
+            (hashes, sizes), holders = shingle_sets(batch["text"], scheme.width), batch["holder"].to_numpy()
+            least = np.append(hashes.view(np.int64), 0)[offsets(sizes)[:-1]]
+            yield _rows(
+                bucket=holders % n_buckets,
+                holder=holders,
+                digest=batch["digest"],
+                size=sizes,
+                min_hash=np.where(sizes > 0, least, 0),
+            )
+            cuts = scheme.cut(hashes, sizes, sizes)
+            cut, holders, side = cuts.cut[cuts.filled], holders[cuts.row], cuts.band & 1
+            needed = np.bincount(cut, minlength=len(side)) - cuts.budget
+            yield _rows(bucket=holders % n_buckets, holder=holders, side=side, needed=needed)
+            yield _parcels(np.zeros(len(cut), np.int8), cuts.signature[cuts.filled] << 1 | side[cut], holders[cut])
+
+    return _deal(signed(), n_buckets)
+
+
+def _deal(batches: Iterable[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Compare as many parcels as fit in memory, and pack what is left of them by bucket."""
+
+    def dealt(parcels: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, signatures, holders = _compare(parcels)
+        yield _rows(bucket=counts["holder"] % n_buckets, **counts)
+        buckets = ((signatures >> 1) % n_buckets).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
-        starts = run_starts(buckets[order])
-        # A set by itself is its own group, so this is mostly zeros, which take no room in a shuffle.
-        entries[2] ^= entries[1]
-        blocks = [entries[:, order[start:end]].tobytes() for start, end in itertools.pairwise([*starts, len(order)])]
-        yield _rows(bucket=buckets[order[starts]], entries=blocks)
+        yield _parcels(buckets[order], signatures[order], holders[order])
+
+    held, n_held = [], 0
+    for batch in batches:
+        parcels, others = _sorted_out(batch)
+        yield others
+        if len(parcels):
+            held.append(parcels)
+            n_held += len(parcels["signatures"].flatten())
+        if n_held >= _SIGNATURES_AT_ONCE:
+            yield from dealt(held)
+            n_held = 0
+    if held:
+        yield from dealt(held)
 
 
 def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = [np.empty((3, 0), np.int64)]
+    """Compare all parcels of one bucket after the other."""
+    held = []
     for batch in batches:
-        blocks += [np.frombuffer(block, np.int64).reshape(3, -1) for block in batch["entries"].drop_null().to_pylist()]
-        yield batch.filter(batch["entries"].is_null()).cast(_ROWS)
-    entries = np.concatenate(blocks, axis=1)
-    blocks.clear()
-    entries[2] ^= entries[1]
-    yield _rows(**_compare(entries)[0])
-
-
-def _compare(entries: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Count the signatures that groups share among (signature, node, group) entries, and keep one entry of each."""
-    order = np.argsort(entries[0])
-    lengths = np.diff(run_starts(entries[0][order]), append=len(order))
+        parcels, others = _sorted_out(batch)
+        yield others
+        for run in runs_of(parcels, parcels["bucket"].to_numpy()):
+            if held and held[0]["bucket"][0] != run["bucket"][0]:
+                yield _rows(**_compare(held)[0])
+            held.append(run)
+    if held:
+        yield _rows(**_compare(held)[0])
+
+
+def _compare(parcels: list[pa.RecordBatch]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Count the signatures that each holder shares, and keep each signature once. Empties the list, to free it."""
+    signatures, holders = (
+        np.concatenate([parcel[name].flatten().to_numpy() for parcel in parcels]) for name in ("signatures", "holders")
+    )
+    parcels.clear()
+    order = np.argsort(signatures)
+    lengths = np.diff(run_starts(signatures[order]), append=len(order))
     repeated, lengths = order[np.repeat(lengths > 1, lengths)], lengths[lengths > 1]
     run = np.repeat(np.arange(len(lengths)), lengths)
-    repeated = repeated[np.lexsort((entries[2][repeated], run))]
-
-    holders = run_starts(run, entries[2][repeated])
-    n_groups = np.bincount(run[holders], minlength=len(lengths))
-    holders = holders[n_groups[run[holders]] > 1]
-    (signature, node, group), run = entries[:, repeated[holders]], run[holders]
-    partner = np.roll(node, 1)
-    partner[run_starts(run)] = node[run_starts(run) + 1]
-    known = group != _SEVERAL
-    counts = _sum_by_node(group[known], node[known], signature[known] & 1, partner[known], 1 / n_groups[run[known]])
-
-    firsts = repeated[np.cumsum(lengths) - lengths]
-    entries[2][firsts[n_groups > 1]] = _SEVERAL
-    kept = np.ones(entries.shape[1], bool)
+    repeated = repeated[np.lexsort((holders[repeated], run))]
+
+    distinct = run_starts(run, holders[repeated])
+    is_shared = np.bincount(run[distinct], minlength=len(lengths)) > 1
+    counted = repeated[distinct[is_shared[run[distinct]]]]
+    counted = counted[holders[counted] != _SEVERAL]
+    shares = pa.table({"holder": holders[counted], "side": signatures[counted] & 1})
+    sums = shares.group_by(["holder", "side"], use_threads=False).aggregate([([], "count_all")])
+    counts = {name: sums[name].to_numpy() for name in ("holder", "side")} | {"shared": sums["count_all"].to_numpy()}
+
+    firsts = repeated[offsets(lengths)[:-1]]
+    holders[firsts[is_shared]] = _SEVERAL
+    kept = np.ones(len(signatures), bool)
     kept[repeated], kept[firsts] = False, True
-    return counts, entries.compress(kept, axis=1)
+    return counts, signatures[kept], holders[kept]
 
 
-def _sum_by_node(
-    group: np.ndarray, node: np.ndarray, side: np.ndarray, partner: np.ndarray, weight: np.ndarray
-) -> dict[str, np.ndarray]:
-    """For each node and side, the number of shared signatures and the partner whose weights sum highest."""
-    shares = pa.table({"group": group, "node": node, "side": side, "partner": partner, "weight": weight})
-    pairs = shares.group_by(["group", "node", "side", "partner"], use_threads=False).aggregate(
-        [("weight", "sum"), ("weight", "count")]
-    )
-    nodes = pairs.sort_by("weight_sum").group_by(["group", "node", "side"], use_threads=False)
-    totals = nodes.aggregate([("weight_count", "sum"), ("partner", "last"), ("weight_sum", "max")])
-    names = {"weight_count_sum": "shared", "partner_last": "partner", "weight_sum_max": "weight"}
-    return {names.get(name, name): totals[name].to_numpy() for name in totals.column_names}
+def _sorted_out(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The parcels, and all other rows."""
+    return batch.filter(batch["signatures"].is_valid()), batch.filter(batch["signatures"].is_null()).cast(_ROWS)
+
+
+def _parcels(buckets: np.ndarray, signatures: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+    starts = run_starts(buckets)
+    bounds = np.append(starts, len(buckets)).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(bounds, values) for values in (signatures, holders))
+    return _rows(bucket=buckets[starts], **dict(zip(("signatures", "holders"), lists)))
 
 
-def _rows(**columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
+def _rows(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     n_rows = len(next(iter(columns.values())))
-    filled = [pa.array(columns.get(field.name, pa.nulls(n_rows))).cast(field.type) for field in _ROWS]
+    filled = [pa.array(columns.get(field.name, pa.nulls(n_rows, field.type))).cast(field.type) for field in _ROWS]
     return pa.record_batch(filled, schema=_ROWS)

@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 import string
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from scanfold.llm import candidates, jaccard, queries
+from scanfold.llm import candidates, jaccard, queries, screening, set_blocks
 from scanfold.llm.segments import Scheme, shingle_sets
 from tests.comparing import assert_same_rows, ordered, table_rows, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
@@ -87,7 +88,10 @@ ODD_ROWS = [
 ]
 
 
-def test_groups_equal_brute_force(spark, as_at_scale):
+def test_groups_equal_brute_force(spark, as_at_scale, monkeypatch):
+    monkeypatch.setattr(screening, "_TEXT_BYTES_PER_BUCKET", 20_000)
+    monkeypatch.setattr(screening, "_FAN_OUT", 4)
+    monkeypatch.setattr(set_blocks, "_SETS_PER_BLOCK", 7)
     rows = edited_families(1) + ODD_ROWS
     groups = jaccard.similar_groups(with_clashes(table(spark, rows), "component_id"))
     assert tuples(groups) == ordered(groups_by_brute_force(rows))
@@ -130,6 +134,27 @@ def test_copies_on_both_sides_of_the_threshold_need_few_comparisons(spark, monke
     assert sum(compared) < 20 * len(rows)
 
 
+def test_the_heads_of_the_probed_lists_connect_copies_that_are_only_like_their_original(spark):
+    chance, words = random.Random(4), prose("original", 200).split()
+
+    def copy(number):
+        places = chance.sample(range(200), 4)
+        return " ".join(f"typo{number}" if place in places else word for place, word in enumerate(words))
+
+    scheme, rows = Scheme(Fraction(4, 5), 5), [*enumerate(map(copy, range(1000))), (1000, " ".join(words))]
+    sets = jaccard._screened(table(spark, rows), scheme).sets
+    pairs = set(tuples(candidates.head_pairs(sets, scheme)))
+    ((_, n_seekers),) = Counter(partner for _, partner in pairs).most_common(1)
+    assert n_seekers == 1000 and len(pairs) <= 2000
+
+
+@pytest.mark.parametrize("n_bytes", [0, 10**9, 10**11, 10**14])
+def test_the_screen_shuffles_into_a_bounded_number_of_buckets_and_compares_in_small_ones(n_bytes):
+    counts = screening.bucket_counts(n_bytes, cores=8, partitions=2000)
+    assert 8 <= counts[0] <= 2000 and n_bytes / counts[-1] < 2**25
+    assert all(finer % coarser == 0 and finer <= 256 * coarser for coarser, finer in itertools.pairwise(counts))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.similar_groups(table(spark, [])).count() == 0
 
