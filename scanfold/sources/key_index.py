@@ -25,7 +25,8 @@ class KeyIndex:
 
     Each write is split by hash into as many buckets as keep them under about ``keys_per_bucket``, and writes are
     folded into ever larger ones. After n batches a key can thus lie in only one bucket of each of O(log n) writes,
-    and a lookup reads just those.
+    and a lookup opens just those. Their keys are sorted, so it reads only the pages between its least and its greatest
+    key. For the paths of a new folder that is next to none.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys_per_bucket: int = KEYS_PER_BUCKET) -> None:
@@ -47,16 +48,16 @@ class KeyIndex:
         return rows.join(known if fits_broadcast(known) else narrowed_to(known, rows, [key]), key, "left_anti")
 
     def buckets_of(self, rows: DataFrame, key: str) -> DataFrame:
-        """All keys of the buckets in which those of ``rows`` would lie."""
+        """Of the buckets in which the keys of ``rows`` would lie, the stretch that these keys span."""
         writes = [(f"{folder}/{name}", n) for folder in self._table.folders() for name, n in _parts(folder).items()]
         most = max((n_buckets for _, n_buckets in writes), default=1)
         # At most one number per bucket is collected. Counts are powers of two, so these give the coarser ones too.
-        finest = [number for (number,) in rows.select(_bucket(key, most)).distinct().collect()] if most > 1 else [0]
+        finest, first, last = rows.agg(F.collect_set(_bucket(key, most)), F.min(key), F.max(key)).first()
         buckets = []
         for folder, n_buckets in writes:
             wanted = {number % n_buckets for number in finest}
             buckets += [f"{folder}/{name}" for name, number in _parts(folder).items() if number in wanted]
-        return self._table.spark.read.schema(_SCHEMA).parquet(*buckets)
+        return self._table.spark.read.schema(_SCHEMA).parquet(*buckets).where(F.col("key").between(first, last))
 
     def obsolete(self) -> list[str]:
         """The folders that have been folded into others."""

@@ -25,6 +25,16 @@ def test_a_single_key_is_sought_in_one_small_bucket_of_a_few_writes(spark, works
     assert tuples(index.unseen(paths(spark, 0, 2000, 3), "path")) == tuples(paths(spark, 1701, 2000, 3))
 
 
+def test_the_paths_of_a_new_folder_are_compared_with_no_older_key(spark, workspace, capsys):
+    index = KeyIndex(spark, workspace.folder("index"), keys_per_bucket=500)
+    index.add(paths(spark, 0, 2000), "path")
+    arrived = spark.range(100).selectExpr("concat('/é 5/', id) AS path")
+    read = index.buckets_of(arrived, "path")
+    read.explain("formatted")
+    assert "GreaterThanOrEqual(key,/é 5/0), LessThanOrEqual(key,/é 5/99)" in capsys.readouterr().out
+    assert read.isEmpty() and index.unseen(arrived, "path").count() == 100
+
+
 def test_replays_nulls_repeats_and_empty_batches(spark, workspace, as_at_scale):
     index = KeyIndex(spark, workspace.folder("index"))
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("", 3), (None, 4), ("b", 5)], "path string, key int")
