@@ -35,6 +35,11 @@ _ENVELOPE = """
         result: struct<METADATA: struct<pagesProcessed: double>, RESULT: array<string>>>
 """
 _PAGE_COUNT = "response: struct<result: struct<METADATA: struct<pagesProcessed: double>>>"
+_OUTLINE = f"""
+    state: string,
+    response: struct<result: struct<
+        METADATA: struct<pagesProcessed: double>, RESULT: array<struct<{PAGE_MEMBER}: double, pid: string>>>>
+"""
 _EXTRACTION = f"{PAGE_MEMBER} double, label string, confidence double, pid string"
 
 
@@ -64,6 +69,34 @@ def envelope(body: ColumnOrName) -> Column:
     return let(json_text.parse_faultless(body, _ENVELOPE), at_once)
 
 
+def outline(body: ColumnOrName) -> Column:
+    """What ``envelope`` and ``extraction`` would say of the pages and encounters, at a fraction of their cost.
+
+    The struct has ``state``, ``pages_processed`` and ``records``, each only as its ``page`` and ``pid``. No record is
+    written out as text and parsed again, unless a member is mistyped or may be a respelled number.
+    """
+
+    def described(state: Column, n_pages: Column, records: Column) -> Column:
+        return F.struct(state.alias("state"), n_pages.alias("pages_processed"), records.alias("records"))
+
+    def placed(page: Column, pid: Column) -> Column:
+        return F.named_struct(F.lit("page"), page, F.lit("pid"), pid)
+
+    def with_care(whole: Column) -> Column:
+        fields = F.transform(whole["records"], extraction)
+        records = F.transform(fields, lambda field: placed(field["page"], field["pid"]))
+        return F.when(whole.isNotNull(), described(whole["state"], whole["pages_processed"], records))
+
+    def at_once(parsed: Column) -> Column:
+        result = parsed["response"]["result"]
+        records = F.transform(result["RESULT"], lambda field: placed(page_number(field[PAGE_MEMBER]), field["pid"]))
+        in_doubt = let(F.concat_ws(" ", parsed["state"], result["RESULT"]["pid"]), json_text.may_hold_a_decimal)
+        n_pages = page_number(result["METADATA"]["pagesProcessed"])
+        return F.when(parsed.isNotNull() & ~in_doubt, described(parsed["state"], n_pages, records))
+
+    return F.coalesce(let(json_text.parse_faultless(body, _OUTLINE), at_once), let(envelope(body), with_care))
+
+
 def api_key(text: ColumnOrName) -> Column:
     """``metadata.apiKey`` of an envelope or a receipt's reply."""
     return json_text.text_member(text, "metadata", "apiKey")

@@ -81,7 +81,12 @@ def text_member(text: ColumnOrName, *path: str) -> Column:
 def as_written(value: Column, text: ColumnOrName, *path: str) -> Column:
     """A member that was read from valid JSON as the text ``value``, with its numbers as they were written."""
     again = _follow(F.from_json(_marked(text), f"struct<{_schema_of(path)}>", STRICT), path)
-    return F.when(value.contains(".") | value.contains("Infinity"), _unmarked(again)).otherwise(value)
+    return F.when(may_hold_a_decimal(value), _unmarked(again)).otherwise(value)
+
+
+def may_hold_a_decimal(value: Column) -> Column:
+    """False only if a member that was read as the text ``value`` holds no number that the parser respells."""
+    return value.contains(".") | value.contains("Infinity")
 
 
 def members(text: ColumnOrName) -> Column:

@@ -37,7 +37,7 @@ def parse_results(result_files: DataFrame) -> DataFrame:
     """
     return read_envelopes(on_all_cores(result_files, "path")).select(
         F.col("path").alias("result_path"),
-        F.when(F.col("body").isNull(), states.UNREADABLE).otherwise(F.col("parse_status")).alias("parse_status"),
+        _file_status(),
         "envelope.job_id",
         F.lower("envelope.state").alias("state"),
         "envelope.document_name",
@@ -76,11 +76,37 @@ def audit_pages(results: DataFrame) -> DataFrame:
     count costs nothing. The last page is reported by itself, since a blank back or closing sheet is common. A
     file without a ``RESULT`` array can't be audited; it keeps its row, with null runs and zero counts.
     """
+    return _audited(results.withColumn("fields", once(F.transform("records", envelopes.extraction))))
+
+
+def audit_files(result_files: DataFrame) -> DataFrame:
+    """The rows of ``audit_pages`` straight from the files, for jobs that need nothing else of them.
+
+    Only the pages and pids of the extractions are read, in one pass over each body.
+    """
+    outlined = on_all_cores(result_files, "path").withColumn("envelope", _outlined_body())
+    return _audited(
+        outlined.select(
+            F.col("path").alias("result_path"),
+            _file_status(),
+            F.lower("envelope.state").alias("state"),
+            "envelope.pages_processed",
+            F.col("envelope.records").alias("fields"),
+        )
+    )
+
+
+def _file_status() -> Column:
+    status = F.when(F.col("body").isNull(), states.UNREADABLE).otherwise(envelopes.parse_status("envelope"))
+    return status.alias("parse_status")
+
+
+def _audited(results: DataFrame) -> DataFrame:
     last_page = F.greatest("pages_processed", F.lit(0))
     covered = F.sort_array(F.filter(_pages("fields"), lambda page: (page >= 1) & (page < last_page)))
     lacks_last = (last_page >= 1) & ~F.array_contains(_pages("fields"), last_page)
     unassigned = F.filter("fields", lambda field: field["pid"].isNull())
-    findings = results.withColumn("fields", once(F.transform("records", envelopes.extraction))).select(
+    findings = results.select(
         "result_path",
         "parse_status",
         "state",
@@ -193,6 +219,11 @@ def _parsed_body() -> Column:
     return once(envelopes.envelope("body"))
 
 
+@functools.cache
+def _outlined_body() -> Column:
+    return once(envelopes.outline("body"))
+
+
 def _run(first: Column, last: Column) -> Column:
     return F.named_struct(F.lit("first"), first, F.lit("last"), last)
 

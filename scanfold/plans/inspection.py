@@ -31,7 +31,7 @@ class AttentionReport(NamedTuple):
 
 def report_attention(corpus: Corpus, workspace: Workspace) -> AttentionReport:
     """Replace the table ``attention``, which names every pending job, unusable result and run of faulty pages."""
-    audit, table = results.audit_pages(results.parse_results(corpus.results())), workspace.table("attention")
+    audit, table = results.audit_files(corpus.results()), workspace.table("attention")
     stored = table.replace(attention.findings(workspace.ledger.entries(), audit))
     counts = stored.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in attention.KINDS)).first()
     report = AttentionReport(stored, counts.asDict(), table.location)

@@ -22,7 +22,7 @@ def export_csv(result_files: DataFrame, tree: FileTree, workspace: Workspace, sp
 
 def audit_results(result_files: DataFrame, workspace: Workspace) -> DataFrame:
     """Write and return the table ``page_audit``, which also lists the files that can't be audited."""
-    return workspace.table("page_audit").replace(results.audit_pages(results.parse_results(result_files)))
+    return workspace.table("page_audit").replace(results.audit_files(result_files))
 
 
 def load_results(result_files: DataFrame, workspace: Workspace) -> DataFrame:

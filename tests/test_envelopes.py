@@ -66,6 +66,19 @@ def test_envelopes_agree_with_a_strict_parser(spark):
             assert parsed.pages_processed == (pages if isinstance(pages, int) else None), body
 
 
+def test_the_audit_of_outlines_equals_that_of_whole_records(spark):
+    frame = '{"state": %s, "response": {"result": {"METADATA": {"pagesProcessed": 5}, "RESULT": [%s]}}}'
+    values = ["null", '""', '"7"', "7", "3.0", "1.5", "1.50", "1e400", '"NaN"', "true", "[2]", "[" * 1100 + "]" * 1100]
+    records = [f'{{"OriginDocumentPage": {page}, "pid": {pid}}}' for page in values for pid in values]
+    records += [*values, f'{{"OriginDocumentPage": 2, "deep": {values[-1]}}}']
+    bodies = [frame % ('"Completed"', f'{record}, {{"OriginDocumentPage": 1, "pid": 15}}') for record in records]
+    bodies += [frame % (state, "") for state in values] + [frame % ("null", '{"pid": 1.5}, {"pid": 1.50}')]
+    files = [(f"/{number}.json", body) for number, body in enumerate(bodies + HAND_PICKED + corrupted_envelopes(2000))]
+    files = spark.createDataFrame(files, "path string, body string")
+    direct, whole = results.audit_files(files), results.audit_pages(results.parse_results(files))
+    assert direct.orderBy("result_path").collect() == whole.orderBy("result_path").collect()
+
+
 def parsed_results(spark, *records, members=""):
     """One result for each of the given JSON texts, which is what its ``RESULT`` array holds."""
     frame = '{%s"response": {"result": {"METADATA": {"pagesProcessed": 2.0}, "RESULT": [\n%s]}}}'
