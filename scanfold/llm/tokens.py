@@ -61,9 +61,6 @@ class Encoder:
         added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([f"{_PROBE} {added} {added.swapcase()}"])
         self._by_word = self._ask(probe).equals(self._word_by_word(probe))
-        if self._by_word and hasattr(self._tokenizer.model, "_resize_cache"):
-            # No word is asked about twice, so the model's own cache would only take time.
-            self._tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
