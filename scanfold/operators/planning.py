@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanfold.functions import paths, states
 from scanfold.functions.columns import total
+from scanfold.operators.bloom import narrowed_to
 from scanfold.operators.skew import lookup
 
 COMPLETION_RULES = ("exact", "prefix")
@@ -102,6 +103,16 @@ def plan_work(
     return work if reprocess else work.where(F.col("reason") != "reprocess")
 
 
+def plan_few(documents: DataFrame, result_files: DataFrame, entries: DataFrame) -> DataFrame:
+    """Like ``plan_work`` under the exact rule, for stored ``documents`` that are few beside the results and the ledger.
+
+    These two are sifted where they are read, so only their rows about the documents reach a shuffle.
+    """
+    bases = documents.select(paths.base("path").alias("base"))
+    beside = narrowed_to(result_files.select("path", paths.sidecar_base("path").alias("base")), bases, ["base"])
+    return plan_work(documents, beside, narrowed_to(entries, documents, ["path"]))
+
+
 def folder_progress(documents: DataFrame, result_files: DataFrame, entries: DataFrame) -> DataFrame:
     """For each folder but the root, the documents in and below it by status, and the bytes left to send."""
     status = F.col("status")

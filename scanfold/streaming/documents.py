@@ -32,7 +32,8 @@ def watch_documents(
     ``read_error``. A path is handed on once; sending failed and edited documents again is left to the intake.
 
     The paths handed on are kept in a ``KeyIndex``, of which a micro-batch reads only its own paths' buckets. Unlike
-    stream state, that needs no shuffle of the arriving contents.
+    stream state, that needs no shuffle of the arriving contents. Of the ledger and of those folders' sidecars it
+    shuffles only what concerns its own documents, however long the backlog and however full the folders.
     """
     table, handed_on = _table(workspace), KeyIndex(workspace.spark, workspace.folder("new_documents_index"))
     if table.exists() and not handed_on.exists():
@@ -41,9 +42,9 @@ def watch_documents(
 
     @temporary_stages()
     def hand_on(batch: DataFrame, batch_id: int) -> None:
-        arrived = handed_on.unseen(batch.select("path").distinct(), "path")
+        arrived = materialize(handed_on.unseen(batch.select("path").distinct(), "path"))
         beside = corpus.results_in(arrived.select(paths.folder("path").alias("folder")))
-        work = planning.plan_work(arrived, without_quarantined(beside, workspace), workspace.ledger.entries())
+        work = planning.plan_few(arrived, without_quarantined(beside, workspace), workspace.ledger.entries())
         source = PackedCorpus(batch, beside, corpus.tree) if "content" in batch.columns else corpus
         described = source.load(materialize(work), derived=fingerprint).dropDuplicates(["path"])
         stored = sinks.into(table)(described.select("path", *fingerprint, "reason", "read_error"), batch_id)
