@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import errno
 import importlib
-import importlib.util
 import itertools
 import logging
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
+from http import HTTPStatus
 from typing import Any, NamedTuple
 
 from scanfold.sources.storage import Entry
@@ -55,11 +55,9 @@ class S3Lister:
         position = {"StartAfter": prefix + after} if after else {}
         while position is not None:
             page = self._fetch(request | position)
-            entries = [Entry(item["Prefix"][len(prefix) :], is_folder=True) for item in page.get("CommonPrefixes", ())]
-            for item in page.get("Contents", ()):
-                micros = round(item["LastModified"].timestamp() * 1e6)
-                entries.append(Entry(item["Key"][len(prefix) :], False, micros, item["Size"]))
-            yield from (entry for entry in sorted(entries) if entry.name > after)
+            folders = (item["Prefix"] for item in page.get("CommonPrefixes", ()))
+            files = ((item["Key"], item["LastModified"], item["Size"]) for item in page.get("Contents", ()))
+            yield from _page_entries(folders, files, prefix, after)
             position = {"ContinuationToken": page["NextContinuationToken"]} if page.get("IsTruncated") else None
 
     def _fetch(self, request: dict) -> dict:
@@ -71,14 +69,43 @@ class S3Lister:
             raise PermissionError(errno.EACCES, str(fault)) from fault
 
 
+@dataclass(frozen=True)
+class GcsLister:
+    """A ``Lister`` for folders named ``BUCKET/PREFIX``, through a ``client`` of Google Cloud Storage."""
+
+    client: Any
+
+    def __call__(self, folder: str, after: str, page_size: int) -> Iterator[Entry]:
+        bucket, _, prefix = f"{folder.strip('/')}/".partition("/")
+        request = {"prefix": prefix, "delimiter": "/", "start_offset": prefix + after, "page_size": page_size}
+        try:
+            for page in self.client.list_blobs(bucket, **request).pages:
+                files = ((blob.name, blob.updated, blob.size) for blob in page)
+                yield from _page_entries(page.prefixes, files, prefix, after)
+        except Exception as fault:
+            if getattr(fault, "code", None) != HTTPStatus.FORBIDDEN:
+                raise
+            raise PermissionError(errno.EACCES, str(fault)) from fault
+
+
+# For each scheme, the optional library that pages its listings, and how a lister is made with it.
+_LIBRARIES = {
+    **dict.fromkeys(["s3", "s3a", "s3n"], ("boto3", lambda library: S3Lister(library.client("s3")))),
+    **dict.fromkeys(["gs", "gcs"], ("google.cloud.storage", lambda library: GcsLister(library.Client()))),
+}
+
+
 def default_lister(root: str) -> Lister | None:
-    """A lister for an S3 root, with boto3's usual credentials. Other roots have none."""
-    if not re.match("s3[an]?:", root):
+    """A lister for a root on S3 or Google Cloud Storage, with its library's usual credentials. Others have none."""
+    if (scheme := root.partition(":")[0]) not in _LIBRARIES:
         return None
-    if importlib.util.find_spec("boto3") is None:
-        log.warning("boto3 isn't installed, so each folder of %s is listed whole by one task", root)
+    name, make = _LIBRARIES[scheme]
+    try:
+        library = importlib.import_module(name)
+    except ModuleNotFoundError:
+        log.warning("%s isn't installed, so each folder of %s is listed whole by one task", name, root)
         return None
-    return S3Lister(importlib.import_module("boto3").client("s3"))
+    return make(library)
 
 
 def list_range(lister: Lister, folder: str, names: NameRange, n_entries: int) -> Iterator[Entry | NameRange]:
@@ -93,6 +120,15 @@ def list_range(lister: Lister, folder: str, names: NameRange, n_entries: int) ->
         yield from itertools.starmap(NameRange, itertools.pairwise([last, *cuts, names.until]))
 
 
+def _page_entries(
+    folders: Iterable[str], files: Iterable[tuple[str, datetime, int]], prefix: str, after: str
+) -> list[Entry]:
+    """A page's subfolders and files in one order. A store may repeat the name or the subfolder that it starts from."""
+    entries = [Entry(key.removeprefix(prefix), is_folder=True) for key in folders]
+    entries += [Entry(key.removeprefix(prefix), False, round(at.timestamp() * 1e6), size) for key, at, size in files]
+    return sorted(entry for entry in entries if entry.name > after)
+
+
 def _cuts(lister: Lister, folder: str, first: str, rest: NameRange) -> Iterator[str]:
     """Rising names within ``rest``, found by leaping past all that begin like the last one.
 

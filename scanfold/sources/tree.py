@@ -64,7 +64,7 @@ class FileTree:
 
     ``locate`` is how each task opens the root; pass your own to give its file system credentials or options.
     ``lister`` is how each task gets a ``Lister`` for the root, with which folders are listed in pages and ranges of
-    names. By default, S3 roots that are opened the usual way have one.
+    names. By default, roots on S3 and Google Cloud Storage that are opened the usual way have one.
     """
 
     spark: SparkSession

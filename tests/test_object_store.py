@@ -19,13 +19,13 @@ from pyspark import TaskContext
 
 from scanfold.operators.documents import scan_documents
 from scanfold.sources import object_store, tree
-from scanfold.sources.object_store import NameRange, S3Lister, default_lister, list_range
+from scanfold.sources.object_store import GcsLister, Lister, NameRange, S3Lister, default_lister, list_range
 from tests.builders import at, lay_out
 from tests.comparing import tuples
 
 
 class ClientError(Exception):
-    response = {"Error": {"Code": "AccessDenied"}}
+    response, code = {"Error": {"Code": "AccessDenied"}}, 403
 
 
 @dataclass
@@ -57,10 +57,28 @@ class ScriptedBucket:
         page = {"Contents": files, "CommonPrefixes": list(folders.values())}
         return page | {"IsTruncated": more, "NextContinuationToken": place}
 
+    def list_blobs(self, bucket, prefix, delimiter, start_offset, page_size):
+        """The same pages as Google's client gives them: lazily, and from the offset itself on."""
 
-def in_waves(keys: list[str], n_entries: int) -> tuple[list[str], int]:
+        def pages():
+            answer = {"IsTruncated": True, "NextContinuationToken": bisect.bisect_left(self.keys, start_offset)}
+            while answer["IsTruncated"]:
+                answer = self.list_objects_v2(bucket, prefix, delimiter, page_size, "", answer["NextContinuationToken"])
+                blobs = (dict(zip(("name", "size", "updated"), file.values())) for file in answer["Contents"])
+                page = BlobPage(SimpleNamespace(**blob) for blob in blobs)
+                page.prefixes = tuple(folder["Prefix"] for folder in answer["CommonPrefixes"])
+                yield page
+
+        return SimpleNamespace(pages=pages())
+
+
+class BlobPage(list):
+    prefixes: tuple[str, ...]
+
+
+def in_waves(keys: list[str], n_entries: int, store: type[Lister] = S3Lister) -> tuple[list[str], int]:
     """All names of the bucket's top folder, and how many waves of ranges it took to list them."""
-    lister, ranges, names, n_waves = S3Lister(ScriptedBucket(sorted(keys))), [NameRange()], [], 0
+    lister, ranges, names, n_waves = store(ScriptedBucket(sorted(keys))), [NameRange()], [], 0
     while ranges:
         found = [item for names_in in ranges for item in list_range(lister, "bucket", names_in, n_entries)]
         names += [item.name for item in found if not isinstance(item, NameRange)]
@@ -68,9 +86,10 @@ def in_waves(keys: list[str], n_entries: int) -> tuple[list[str], int]:
     return sorted(names), n_waves
 
 
+@pytest.mark.parametrize("store", [S3Lister, GcsLister])
 @given(st.sets(st.text("a/.0é\U0010ffff", min_size=1, max_size=5), max_size=120), st.integers(1, 5))
-def test_the_ranges_hold_every_name_once(keys, n_entries):
-    assert in_waves(list(keys), n_entries)[0] == sorted({"".join(key.partition("/")[:2]) for key in keys})
+def test_the_ranges_hold_every_name_once(store, keys, n_entries):
+    assert in_waves(list(keys), n_entries, store)[0] == sorted({"".join(key.partition("/")[:2]) for key in keys})
 
 
 @pytest.mark.parametrize(
@@ -82,7 +101,8 @@ def test_the_number_of_waves_is_logarithmic(name):
     assert names == sorted(keys) and n_waves <= 5
 
 
-def test_no_task_sees_the_whole_of_a_huge_folder(spark, root, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("scheme", "store"), [("s3", S3Lister), ("gs", GcsLister)])
+def test_no_task_sees_the_whole_of_a_huge_folder(spark, root, tmp_path, monkeypatch, scheme, store):
     class Unlistable(fs.SubTreeFileSystem):
         def get_file_info(self, wanted):
             assert not isinstance(wanted, fs.FileSelector), "a folder was listed whole"
@@ -97,9 +117,9 @@ def test_no_task_sees_the_whole_of_a_huge_folder(spark, root, tmp_path, monkeypa
     bucket = ScriptedBucket(sorted(f"top{path}" for path in paths + others), tmp_path / "sent")
     files = tree.FileTree(
         spark,
-        "s3://bucket/top",
+        f"{scheme}://bucket/top",
         locate=lambda _: (Unlistable(str(root), fs.LocalFileSystem()), "bucket/top"),
-        lister=lambda _: S3Lister(bucket),
+        lister=lambda _: store(bucket),
     )
     expected = [(path, at(len(path) + 3), len(path) + 3, None) for path in paths]
     expected += [("/held/", None, None, "EACCES"), ("/inbox//", None, None, "EINVAL")]
@@ -109,6 +129,13 @@ def test_no_task_sees_the_whole_of_a_huge_folder(spark, root, tmp_path, monkeypa
     assert dict(tuples(scan_documents(files), "path", "content")) == documents
 
 
-def test_only_s3_roots_have_a_lister_by_default(monkeypatch):
+def test_s3_roots_have_a_lister_by_default(monkeypatch):
     monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=str.upper, __spec__=ModuleSpec("boto3", None)))
     assert default_lister("s3a://bucket/top") == S3Lister("S3") and default_lister("file:/top") is None
+
+
+def test_google_roots_have_one_if_the_library_is_there_and_else_a_warning(monkeypatch, caplog):
+    monkeypatch.setitem(sys.modules, "google.cloud.storage", None)
+    assert default_lister("gs://bucket/top") is None and "listed whole" in caplog.text
+    monkeypatch.setitem(sys.modules, "google.cloud.storage", SimpleNamespace(Client=lambda: "client"))
+    assert default_lister("gs://bucket/top") == GcsLister("client")
