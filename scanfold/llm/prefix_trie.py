@@ -50,10 +50,13 @@ class Trie(NamedTuple):
     ``conversations`` has every ``conv_id`` with its last ``node``, ``n_turns``, ``n_tokens``, the ``shared_turns``
     and ``shared_tokens`` that a lesser one opens with too, and ``is_redundant``: another conversation continues it,
     or a lesser one equals it.
+
+    A node's key follows from its turns, their tokens and ``block_turns`` alone, so it is the same in every such trie.
     """
 
     nodes: DataFrame
     conversations: DataFrame
+    block_turns: int = BLOCK_TURNS
 
 
 def build_trie(
@@ -66,7 +69,7 @@ def build_trie(
 
     Two turns are equal if role and text are, a null counting as empty. ``tokens`` gives a turn's size, by default its
     code points, and must be equal for equal turns. The ids in ``conversations`` are members of the root even if they
-    have no turn. ``block_turns`` changes only the speed.
+    have no turn. ``block_turns`` changes only the speed and the keys.
 
     Turns are taken by ``turn``, nulls first and ties in the order of their digests. A repeated row is a further
     turn, and a row without a ``conv_id`` is none. Texts and conversations may have any length. Other columns are
@@ -94,7 +97,35 @@ def build_trie(
     ends = members.where(F.element_at("steps", -1)["depth"] == F.col("n_turns"))
     sizes = "n_turns", "n_tokens", "shared_turns", "shared_tokens"
     ends = ends.select("conv_id", F.col("tip").alias("node"), *sizes, (F.col("n_leaves") == 0).alias("is_redundant"))
-    return Trie(_with_relatives(nodes), ends)
+    return Trie(_with_relatives(nodes), ends, block_turns)
+
+
+def longest_prefixes(trie: Trie, turns: DataFrame, tokens: ColumnOrName | None = None) -> DataFrame:
+    """How far other conversations follow a trie: what a prefix cache would spare them, or how little of them is new.
+
+    Each ``conv_id`` gets its ``n_turns`` and ``n_tokens``, the deepest ``node`` that it opens with, and the
+    ``shared_turns`` and ``shared_tokens`` up to there. Whole blocks are looked up first, and then the turns of the one
+    block in which a conversation leaves the trie. ``tokens`` must be counted as it was for the trie.
+
+    Rows are taken as by ``build_trie``, and ids needn't differ from the trie's. In an empty trie ``node`` is null.
+    """
+    known = materialize(trie.nodes.select("node")).withColumn("is_known", F.lit(True))
+    own, is_known = ["conv_id", "n_turns", "n_tokens"], F.col("is_known").isNotNull()
+
+    def frontier(rows: DataFrame, key: str, place: Column) -> DataFrame:
+        """Each conversation's first row whose key the trie lacks, or else its last."""
+        marked = lookup(rows, known.withColumnRenamed("node", key), [key], "conv_id")
+        order = F.struct(is_known, F.when(is_known, -place).otherwise(place))
+        return materialize(marked.groupBy("conv_id").agg(F.min_by(F.struct("*"), order).alias("row")).select("row.*"))
+
+    block = frontier(materialize(_blocks(_steps(turns, None, tokens), trie.block_turns)), "tip", F.col("block"))
+    turn = frontier(block.select(*own, F.inline(_nodes_of_block())), "node", F.col("depth"))
+    return turn.select(
+        *own,
+        F.when(is_known, F.col("node")).when(F.col("depth") > 0, F.col("parent")).alias("node"),
+        F.greatest(F.col("depth") - (~is_known).cast("int"), F.lit(0)).alias("shared_turns"),
+        (F.col("tokens_before") + F.col("tokens") * is_known.cast("int")).alias("shared_tokens"),
+    )
 
 
 def with_texts(trie: Trie, turns: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanfold.llm import prefix_trie
-from scanfold.llm.prefix_trie import build_trie, drop_redundant, with_end_digests, with_texts
+from scanfold.llm.prefix_trie import build_trie, drop_redundant, longest_prefixes, with_end_digests, with_texts
 from tests.comparing import ordered, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, with_clashes
 
@@ -114,3 +114,28 @@ def test_no_conversation_has_no_root_and_one_without_turns_has_nothing_else(spar
     nothing = turn_table(spark, [])
     assert nodes_of(build_trie(nothing)) == []
     assert nodes_of(build_trie(nothing, spark.range(5, 6).toDF("conv_id"))) == by_brute_force({5: []})
+
+
+def test_other_conversations_follow_a_trie_as_far_as_by_brute_force(spark, as_at_scale):
+    listed = list(branching(3, 400).items())
+    stored, others = dict(listed[::2]), {conv_id: turns for conv_id, turns in listed[::3] if turns}
+    owners = {}
+    for conv_id, turns in sorted(stored.items(), reverse=True):
+        owners |= {tuple(turns[:depth]): conv_id for depth in range(len(turns) + 1) if turns}
+    expected = []
+    for conv_id, turns in others.items():
+        shared = max((tuple(turns[:n]) for n in range(len(turns) + 1) if tuple(turns[:n]) in owners), key=len)
+        expected.append((conv_id, len(turns), len(shared), sum(len(text) for _, text in shared), owners[shared]))
+
+    trie = build_trie(spoken(spark, stored), block_turns=3)
+    found = longest_prefixes(trie, spoken(spark, others).withColumn("is_known", F.lit("clash")))
+    nodes = {(bytes(node), depth): owner for node, depth, owner in trie.nodes["node", "depth", "conv_id"].collect()}
+    figures = found.select("conv_id", "n_turns", "shared_turns", "shared_tokens", "node").collect()
+    assert ordered((*row[:4], nodes[bytes(row.node), row.shared_turns]) for row in figures) == ordered(expected)
+
+
+def test_nothing_is_shared_with_an_empty_trie(spark):
+    nothing = turn_table(spark, [])
+    odd = turn_table(spark, [(1, None, None, None), (1, 2, "user", "né"), (1, 2, "user", "né"), (None, 1, "user", "a")])
+    assert tuples(longest_prefixes(trie := build_trie(nothing), odd)) == [(1, 3, 4, None, 0, 0)]
+    assert tuples(longest_prefixes(trie, nothing)) == []
