@@ -78,6 +78,7 @@ _MIXED = "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{24}"
 # Bits of entropy per character from which a value may be real, and from which no person chose it.
 _PLAUSIBLE_BITS, _GENERATED_BITS = 2.5, 4.2
 _PLACE = ("start", "end", "byte_start", "byte_end")
+_HOLDING = ("digest", "owner", "repository")
 
 
 class SecretScan(NamedTuple):
@@ -89,11 +90,14 @@ class SecretScan(NamedTuple):
 
     ``credentials`` has every reported ``digest`` with its ``verdict``, ``n_occurrences``, ``n_repositories``,
     ``n_owners``, the ``main_owner`` that has most of these repositories (the least of equals), and ``main_share``.
-    A weak password can be guessed from its digest, so guard both tables.
+
+    ``holdings`` has a row for each candidate's ``digest``, ``owner`` and ``repository``, reported or not. It is all
+    that a later scan needs to know of this one. A weak password can be guessed from its digest, so guard these tables.
     """
 
     documents: DataFrame
     credentials: DataFrame
+    holdings: DataFrame
 
 
 def scan_secrets(
@@ -103,6 +107,7 @@ def scan_secrets(
     rules: Sequence[Rule] = RULES,
     min_owners: int = 3,
     max_main_share: float = 0.6,
+    earlier: DataFrame | None = None,
 ) -> SecretScan:
     """Search every whole ``text`` once, and judge each value by who holds it.
 
@@ -112,6 +117,9 @@ def scan_secrets(
     The others are reported if they touch no firm match, are live, and either look generated or are matched by a firm
     rule somewhere in the corpus.
 
+    A corpus that arrives in parts needn't be read again: pass the ``holdings`` of the last scan as ``earlier``. The new
+    documents are then judged, and all credentials counted, exactly as by one scan of all parts so far.
+
     A null or empty text has no secrets. Repeated rows are each returned and add no repository. Null is one owner
     and one repository like any other, and repositories are told apart within their owner. Other columns are
     ignored. An empty table gives empty ones.
@@ -125,14 +133,33 @@ def scan_secrets(
     found = texts.withColumns({"row": F.monotonically_increasing_id(), "found": _candidates(F.col("text"), rules)})
     found = materialize(found.drop("text"))
     candidates = found.select("row", "key", "owner", "repository", F.inline("found"))
-    credentials = materialize(_judged(_ownership(candidates), min_owners, max_main_share))
+    holdings = _holdings(candidates, earlier)
+    credentials = materialize(_judged(_ownership(holdings), min_owners, max_main_share))
 
     verdicts = lookup(candidates.drop("owner", "repository"), credentials["digest", "verdict"], ["digest"], "row")
     secret = F.struct("kind", *_PLACE, "digest", "verdict").alias("secret")
     reported = F.when(F.col("firm") | (F.col("verdict") == LIVE), F.struct("start", "rank", secret))
     listed = verdicts.groupBy("row", "key").agg(F.sort_array(F.collect_list(reported))["secret"].alias("secrets"))
     clean = found.where(F.size("found") == 0).select("row", "key", F.array().alias("secrets"))
-    return SecretScan(listed.union(clean).select("key.*", "secrets"), credentials)
+    return SecretScan(listed.union(clean).select("key.*", "secrets"), credentials, holdings)
+
+
+def exposed_owners(scan: SecretScan) -> DataFrame:
+    """Whom to tell: every ``owner`` that holds a live credential, null being one.
+
+    It has ``n_credentials`` in ``n_repositories``. Other owners hold ``n_spread`` of them too, so those should be
+    revoked first. Without live credentials the table is empty.
+    """
+    live = scan.credentials.where(F.col("verdict") == LIVE).select("digest", "n_owners")
+    return (
+        lookup(scan.holdings, live, ["digest"], "repository", "inner")
+        .groupBy("owner")
+        .agg(
+            F.count_distinct("digest").alias("n_credentials"),
+            F.count_distinct(F.struct("repository")).alias("n_repositories"),
+            F.count_distinct(F.when(F.col("n_owners") > 1, F.col("digest"))).alias("n_spread"),
+        )
+    )
 
 
 def redact_secrets(
@@ -230,14 +257,22 @@ def _entropy(value: Column) -> Column:
     return F.round(F.aggregate(F.sequence(F.lit(ord("!")), F.lit(ord("~"))), F.lit(0.0), add), 9)
 
 
-def _ownership(candidates: DataFrame) -> DataFrame:
+def _traits() -> list[Column]:
+    return [F.bool_or(name).alias(name) for name in ("firm", "plausible", "generated")]
+
+
+def _holdings(candidates: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    holdings = candidates.groupBy(*_HOLDING).agg(F.count("*").alias("n_occurrences"), *_traits())
+    if earlier is None:
+        return holdings
+    both = holdings.union(earlier.select(*holdings.columns))
+    return materialize(both.groupBy(*_HOLDING).agg(F.sum("n_occurrences").alias("n_occurrences"), *_traits()))
+
+
+def _ownership(holdings: DataFrame) -> DataFrame:
     """Count level by level, so that tasks combine the rows of a value that stands everywhere before each shuffle."""
-    traits = [F.bool_or(name).alias(name) for name in ("firm", "plausible", "generated")]
-    occurrences = F.sum("n_occurrences").alias("n_occurrences")
-    by_repository = candidates.groupBy("digest", "owner", "repository").agg(
-        F.count("*").alias("n_occurrences"), *traits
-    )
-    by_owner = by_repository.groupBy("digest", "owner").agg(occurrences, F.count("*").alias("held"), *traits)
+    occurrences, traits = F.sum("n_occurrences").alias("n_occurrences"), _traits()
+    by_owner = holdings.groupBy("digest", "owner").agg(occurrences, F.count("*").alias("held"), *traits)
     return by_owner.groupBy("digest").agg(
         occurrences,
         F.sum("held").alias("n_repositories"),

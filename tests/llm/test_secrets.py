@@ -9,7 +9,7 @@ import string
 from collections import Counter, defaultdict
 
 from scanfold.llm import queries
-from scanfold.llm.secrets import BASE_RULES, redact_secrets, scan_secrets
+from scanfold.llm.secrets import BASE_RULES, exposed_owners, redact_secrets, scan_secrets
 from tests.comparing import ordered, physical_plan, table_rows, tuples
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
@@ -104,6 +104,24 @@ def test_ownership_decides_about_values_without_a_label(spark):
     }
 
 
+def test_a_corpus_scanned_in_parts_is_judged_as_a_whole(spark, tmp_path):
+    copied, chosen = made_up("copied", 40), "winter2031garden"
+    old = [(1, f"token={copied}", owner, None) for owner in ("a", None)] + [(2, f"password={chosen}", "a", "repo")]
+    new = [(3, f"token={copied}", "b", None), (4, f"try {chosen}", "a", "repo"), (5, None, None, None)]
+    scan(spark, old).holdings.write.parquet(str(tmp_path / "holdings"))
+    continued, whole = scan(spark, new, earlier=spark.read.parquet(str(tmp_path / "holdings"))), scan(spark, old + new)
+    assert listed(continued, "kind", "verdict") == [(3, [("assign", "example")]), (4, [("bare", "live")]), (5, [])]
+    assert tuples(continued.credentials) == tuples(whole.credentials)
+    assert tuples(continued.holdings) == tuples(whole.holdings)
+
+
+def test_owners_are_told_of_their_live_credentials_only(spark, as_at_scale):
+    copied, forked, own = (f"token={made_up(name, 20)}" for name in ("copied", "forked", "own"))
+    rows = [(1, copied, owner, "repo") for owner in "abc"] + [(2, forked, None, None)]
+    rows += [(3, f"{forked} {own}", "a", repo) for repo in ("one", "one", "two", None)]
+    assert tuples(exposed_owners(scan(spark, rows))) == ordered([(None, 1, 1, 1), ("a", 2, 3, 1)])
+
+
 def test_published_formats_are_found_and_masked(spark):
     armour = "-----%s RSA PRIVATE KEY-----"
     frames = {
@@ -137,3 +155,4 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_an_empty_table_stays_empty(spark):
     found = scan(spark, [])
     assert tuples(found.documents) == tuples(found.credentials) == tuples(redact_secrets(table(spark, []), found)) == []
+    assert tuples(found.holdings) == tuples(exposed_owners(found)) == []
