@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from scanfold.llm.arrays import map_batches, offsets, small_batches
 from scanfold.llm.frames import unboxed
 from scanfold.llm.spectra import EPSILON, Scatter, Spectrum
 from scanfold.session import materialize
+from scanfold.sources import storage
 
 MERGED_AT_ONCE = 8
 
@@ -61,6 +62,19 @@ class Whitening:
         """Whiten the rows of a matrix."""
         return (_relative(vectors, self.origin) - self.offset) @ self.components.T / np.sqrt(self.eigenvalues)
 
+    def save(self, location: str) -> None:
+        """Store the model as one JSON file, to the last bit, so that later vectors are whitened exactly alike."""
+        fields = {name: np.asarray(value).tolist() for name, value in asdict(self).items()}
+        storage.write_json(storage.locate(location), fields)
+
+    @classmethod
+    def load(cls, location: str) -> Whitening:
+        """The model that ``save`` stored."""
+        if (stored := storage.read_json(storage.locate(location))) is None:
+            raise FileNotFoundError(f"there is no model at {location}")
+        model = cls(**{name: np.array(value) if isinstance(value, list) else value for name, value in stored.items()})
+        return replace(model, components=model.components.reshape(len(model.eigenvalues), len(model.origin)))
+
 
 def is_usable(vector: Column, width: int | None = None) -> Column:
     """Whether a vector has entries, ``width`` of them if that is given, and all are finite numbers."""

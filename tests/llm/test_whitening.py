@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from scanfold.llm import whitening
 from scanfold.llm.queries import read_table
 from scanfold.llm.spectra import Scatter, Spectrum, rank_one_update
-from scanfold.llm.whitening import distinct_vectors, fit_whitening, whiten
+from scanfold.llm.whitening import Whitening, distinct_vectors, fit_whitening, whiten
 from tests.comparing import table_rows, tuples
 from tests.llm.corpus import assert_clashes_kept, with_clashes
 
@@ -100,3 +100,13 @@ def test_without_variance_there_is_no_component(spark, vectors):
     model = fit_whitening(rows, 2)
     assert len(model.eigenvalues) == 0 and model.identity_error == 0
     assert tuples(whiten(rows, model), "whitened") == [(vector and [],) for vector in vectors]
+
+
+@pytest.mark.parametrize("vectors", [[], [[1.0, 2.0]], list(1e9 + np.random.default_rng(3).normal(size=(40, 5)))])
+def test_a_stored_model_is_the_same_to_the_last_bit(spark, tmp_path, vectors):
+    model, location = fit_whitening(vector_table(spark, vectors), 3), str(tmp_path / "models" / "whitening.json")
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(location)
+    model.save(location)
+    loaded = vars(Whitening.load(location))
+    assert all(np.array_equal(loaded[name], value) for name, value in vars(model).items())
