@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from scanfold.llm.arrays import map_batches, offsets, runs_of
 from scanfold.llm.segments import shingle_sets
-from scanfold.operators.bloom import maybe_among
-from scanfold.operators.skew import lookup, with_row_numbers
-from scanfold.session import fits_broadcast, materialize
+from scanfold.operators.skew import with_row_numbers
+from scanfold.session import materialize
 
 # A rank is a weight above the bits of a set's number, so no two are equal and each names its set.
 _NODE_BITS = 44
@@ -135,13 +134,12 @@ def map_with_lists(
         figures[:, answered] = [answers[name].to_numpy() for name in Lists._fields]
         return task(batch, entries, Lists(*figures[:, places]))
 
-    reports = materialize(map_batches(sets, report, ", ".join(f"{name} long" for name in ("block", "key", *_TOTALS))))
-    combined = (aggregate(name).alias(name) for name, aggregate in _TOTALS.items())
-    totals = reports.groupBy("key").agg(F.count("*").alias("n"), *combined)
-    widespread, asked = materialize(totals.where(F.col("n") > 1).drop("n")), reports.select("block", "key")
-    if not fits_broadcast(widespread):
-        asked = maybe_among(asked, widespread, ["key"])
-    answers = lookup(asked, widespread, ["key"], "block", "inner")
+    reports = map_batches(sets, report, ", ".join(f"{name} long" for name in ("block", "key", *_TOTALS)))
+    # Even a key that every set has is one row among each block's many, so its share of this shuffle stays small.
+    of_key = Window.partitionBy("key")
+    combined = (aggregate(name).over(of_key).alias(name) for name, aggregate in _TOTALS.items())
+    totals = reports.select("block", "key", F.count("*").over(of_key).alias("n"), *combined)
+    answers = materialize(totals.where(F.col("n") > 1).drop("n"))
     return sets.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
 
