@@ -24,6 +24,7 @@ from scanfold.llm import (
     tokens,
     warc,
 )
+from scanfold.llm.frames import record
 from scanfold.operators.skew import lookup
 from scanfold.session import materialize, scratch_folder
 
@@ -171,17 +172,24 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document holds secrets, as ``kind:start:end`` of their values, and how many of them look live.
+    """Where every document holds secrets, as ``kind:start:end``, and how many of them look live.
 
-    The three base kinds are also counted and digested by themselves, as they depend on nothing but the text. A
-    document's source stands for its owner, and the document itself for a repository.
+    The three base kinds span their whole matches, an assignment's label included; the others span their values. The
+    base kinds are also counted and digested by themselves, as they depend on nothing but the text. A document's source
+    stands for its owner, and the document itself for a repository.
     """
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
+    def span(secret: Column) -> Column:
+        start = F.when(secret.kind.isin(*kinds), secret.match_start).otherwise(secret.start)
+        rank = F.array_position(F.lit([rule.kind for rule in secrets.RULES]), secret.kind)
+        return record(start=start, rank=rank, end=secret.end, kind=secret.kind)
+
     def spelled(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        spans = F.sort_array(F.transform(found, span))
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     kinds = [rule.kind for rule in secrets.BASE_RULES]
     verdicts = secrets.LIVE, secrets.EXAMPLE, secrets.PLACEHOLDER

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -77,7 +77,7 @@ _STAND_IN = (
 _MIXED = "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{24}"
 # Bits of entropy per character from which a value may be real, and from which no person chose it.
 _PLAUSIBLE_BITS, _GENERATED_BITS = 2.5, 4.2
-_PLACE = ("start", "end", "byte_start", "byte_end")
+_PLACE = ("start", "end", "byte_start", "byte_end", "match_start")
 _HOLDING = ("digest", "owner", "repository")
 
 
@@ -85,8 +85,9 @@ class SecretScan(NamedTuple):
     """What a corpus holds, by document and by value.
 
     ``documents`` has every row's ``doc_id``, the ``text_hash`` that tells rows of one id apart, and its ``secrets``
-    by start and then in the order of the rules. Each has its ``kind``, its ``start`` and exclusive ``end`` in code
-    points from 0, the same in UTF-8 bytes, and its value's ``digest`` and ``verdict``.
+    by start and then in the order of the rules. Each has its ``kind``, its value's ``start`` and exclusive ``end`` in
+    code points from 0, the same in UTF-8 bytes, and its value's ``digest`` and ``verdict``. ``match_start`` is the code
+    point at which the whole match begins, with a label such as ``password=``.
 
     ``credentials`` has every reported ``digest`` with its ``verdict``, ``n_occurrences``, ``n_repositories``,
     ``n_owners``, the ``main_owner`` that has most of these repositories (the least of equals), and ``main_share``.
@@ -217,17 +218,20 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
                 end=end,
                 byte_start=byte_end - F.octet_length(value),
                 byte_end=byte_end,
+                match_start=end - F.length(cut["wholes"][at]),
                 kind=F.lit(rule.kind),
                 firm=F.lit(rule.firm),
                 value=value,
             )
 
-        sizes = {"chars": F.length, "bytes": F.octet_length}
-        sums = record(**{unit: running(F.transform(cut["steps"], size)) for unit, size in sizes.items()})
+        def summed(size: Callable[[Column], Column]) -> Column:
+            return running(F.zip_with(cut["gaps"], cut["wholes"], lambda gap, whole: size(gap) + size(whole)))
+
+        sums = record(chars=summed(F.length), bytes=summed(F.octet_length))
         return let(sums, lambda ends: F.transform(cut["values"], functools.partial(match, ends)))
 
-    steps = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, pattern, 0), lambda a, b: F.concat(a, b))
-    located = let(record(steps=steps, values=F.regexp_extract_all(text, pattern, 1)), locate)
+    wholes, values = (F.regexp_extract_all(text, pattern, group) for group in (0, 1))
+    located = let(record(gaps=F.split(text, pattern), wholes=wholes, values=values), locate)
     has_clue = functools.reduce(operator.or_, map(text.contains, rule.clues or [""]))
     long_enough = F.filter(located, lambda match: match["end"] - match["start"] >= rule.min_chars)
     return F.when(has_clue & text.rlike(rule.pattern), long_enough).otherwise(F.array())

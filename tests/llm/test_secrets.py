@@ -20,9 +20,9 @@ PLAIN_RULES = {
 }
 
 
-def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
+def plain_spans(text: str | None, group: int = 1) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -46,7 +46,7 @@ def listed(found, *fields):
 def test_the_query_finds_what_plain_patterns_find_without_python(spark, sample_dir):
     expected = []
     for row in table_rows(sample_dir, "documents"):
-        spans = plain_spans(row["text"])
+        spans = plain_spans(row["text"], group=0)
         counts, spelled = Counter(kind for kind, _, _ in spans), ",".join("%s:%d:%d" % span for span in spans)
         digest = hashlib.sha256(spelled.encode()).hexdigest()
         expected.append((row["doc_id"], *(counts[kind] for kind in PLAIN_RULES), digest, spelled))
@@ -55,6 +55,19 @@ def test_the_query_finds_what_plain_patterns_find_without_python(spark, sample_d
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 
 
+def test_the_query_spans_an_assignment_from_its_label(spark, tmp_path):
+    spans = {
+        "😀 Token = 'abcd1234'": "assign:2:19",
+        f"secret={'0af3' * 8} AKIA{'Z9' * 6} passwd=short": "assign:0:39,hex:7:39,access:40:56",
+        f"AKIA{'Z9' * 6}TOKEN:abcd1234": "access:0:21,assign:16:30",
+        None: "",
+    }
+    rows = [(doc_id, text, "a") for doc_id, text in enumerate(spans)]
+    table(spark, rows, "doc_id", "text", "source").write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(doc_id, own, hashlib.sha256(own.encode()).hexdigest()) for doc_id, own in enumerate(spans.values())]
+    assert tuples(queries.document_secrets(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == expected
+
+
 def test_spans_and_ownership_agree_with_brute_force_on_spliced_texts(spark, as_at_scale):
     chance = random.Random(1)
     fragments = ["password", "PASSWD", "Secret", "token", "api_key", "ApiKey", "toKen", *"==:: \"'\né😀.", "AKIA"]
