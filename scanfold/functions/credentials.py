@@ -56,6 +56,6 @@ def mask_api_key(text: str | None, visible: int) -> str | None:
 def _masked(text: ColumnOrName, visible: int) -> Column:
     @F.arrow_udf(StringType())
     def mask(texts: pa.Array) -> pa.Array:
-        return pa.array([mask_api_key(one, visible) for one in texts.to_pylist()], texts.type)
+        return pa.array([mask_api_key(one.as_py(), visible) for one in texts], texts.type)
 
     return mask(text)

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import once, total
-from scanfold.llm.arrays import small_batches
 from scanfold.llm.candidates import candidate_pairs, head_pairs
 from scanfold.llm.frames import keyed, row_key
 from scanfold.llm.screening import screen_texts
@@ -28,7 +27,7 @@ from scanfold.llm.set_blocks import numbered, rank_of, shingled
 from scanfold.operators.bloom import left_join_few, maybe_among
 from scanfold.operators.linking import link_pairs
 from scanfold.operators.skew import lookup, with_group_aggregates
-from scanfold.session import materialize, materialize_only
+from scanfold.session import materialize, materialize_only, small_batches
 
 
 class _Corpus(NamedTuple):

@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import let, once, total
-from scanfold.llm.arrays import map_batches, offsets, ranges, small_batches, text_slices
+from scanfold.llm.arrays import map_batches, offsets, ranges, text_slices
 from scanfold.llm.frames import bounded_sample_per_label, keyed, row_key, unboxed
 from scanfold.operators.bloom import left_join_few
 from scanfold.operators.skew import lookup
-from scanfold.session import materialize
+from scanfold.session import materialize, small_batches
 
 UNDETERMINED, MIXED = "und", "mul"
 

@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.llm.arrays import small_batches
 from scanfold.llm.frames import unboxed
 from scanfold.operators.skew import with_row_numbers
-from scanfold.session import materialize
+from scanfold.session import materialize, small_batches
 
 _PLAN = pa.schema((name, pa.int64()) for name in ("length", "first", "end", "per_sequence", "sequence", "offset"))
 

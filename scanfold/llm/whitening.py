@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.llm.arrays import map_batches, offsets, small_batches
+from scanfold.llm.arrays import map_batches, offsets
 from scanfold.llm.frames import unboxed
 from scanfold.llm.spectra import EPSILON, Scatter, Spectrum
-from scanfold.session import materialize
+from scanfold.session import materialize, small_batches
 from scanfold.sources import storage
 
 MERGED_AT_ONCE = 8
