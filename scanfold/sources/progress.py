@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scanfold.session import small_batches
 from scanfold.sources import storage
 from scanfold.sources.versioned import VersionedTable
 
@@ -75,14 +76,20 @@ def append_resumably(
 
     Call ``salvage`` first. It gets the ``settings``, which must fit into JSON, should this run be cut off.
     """
+
+    def append(progress: Progress) -> DataFrame:
+        rows = work(progress)
+        with small_batches(rows.sparkSession):
+            return table.append(rows, batch)
+
     if not calls or table.has_batch(batch):
-        return table.append(work(Progress()), batch)
+        return append(Progress())
     run = uuid.uuid4().hex
     system, folder = storage.locate(_inside(table, run))
     system.create_dir(folder)
     names = {"run": run, "batch": batch, "salvaged_as": f"{batch}+{len(salvaged_parts(table, batch))}"}
     storage.write_json(storage.locate(_inside(table, "current.json")), names | {"settings": settings})
-    stored = table.append(work(Progress(_inside(table, run), calls)), batch)
+    stored = append(Progress(_inside(table, run), calls))
     system.delete_dir(folder)
     return stored
 

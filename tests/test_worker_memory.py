@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from scanfold.plans import collect
+from scanfold.sources.progress import append_resumably
 
 N_FILES, FILE_BYTES, FEW_BYTES = 96, 2**18, 5 * 2**20
 
@@ -32,3 +33,9 @@ def test_sidecars_are_masked_and_written_in_small_batches(spark, corpus, root):
     assert_all_came_in_small_batches(collect.write_sidecars(collect.with_sidecar(answers), corpus.tree))
     assert [file.stat().st_size for file in root.iterdir()] == [FILE_BYTES] * N_FILES
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_documents_are_sent_in_small_batches(spark, workspace):
+    for name, calls in {"at once": None, "resumably": 10}.items():
+        sent = append_resumably(workspace.table(name), lambda _: bulky(spark), calls, "first")
+        assert_all_came_in_small_batches(sent)
