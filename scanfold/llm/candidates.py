@@ -3,6 +3,9 @@
 Every set is indexed by each segment's subset and by that subset's one-deletion neighbourhood. It then probes the
 shortest lists that the pigeonhole principle allows, and looks there only for sets of a higher rank. Sets of one rank
 are a *group*, whose members needn't find each other.
+
+Sets that meet on a list are first compared by their *sketches*, in which each shingle flips one bit. Two sets differ
+in at least as many shingles as their sketches do in bits, so near misses are told without becoming a pair.
 """
 
 from __future__ import annotations
@@ -20,9 +23,11 @@ from scanfold.llm.arrays import offsets
 from scanfold.llm.segments import Cuts, Scheme
 from scanfold.llm.set_blocks import Block, Entries, Lists, map_with_lists, node_of
 from scanfold.operators.bloom import maybe_among
+from scanfold.operators.skew import lookup
 from scanfold.session import materialize_only
 
 _ENTRIES_PER_LANE = 1000
+_SKETCH_WORDS = 16
 # A head that is met less often than this, against the most frequent one, is taken for a chance acquaintance.
 _SHARE_OF_LISTS = 0.2
 
@@ -61,6 +66,12 @@ def head_pairs(sets: DataFrame, scheme: Scheme) -> DataFrame:
 
 def candidate_pairs(sets: DataFrame, scheme: Scheme) -> DataFrame:
     """Pairs (``node``, ``partner``) that include every link between sets of different ranks."""
+    kept = trimmed(sets, scheme)
+    return met_pairs(probed_lists(kept, scheme), kept, scheme)
+
+
+def probed_lists(sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """Store the probes of the ``trimmed`` sets, and the entries that these may meet, which have no ``n_proven``."""
 
     def probes_and_entries(block: Block, entries: Entries, lists: Lists, probes: _Probes) -> pa.Table:
         listed = np.flatnonzero((lists.bottom < block.ranks[entries.row]) & (lists.n_whole > 0))
@@ -80,33 +91,54 @@ def candidate_pairs(sets: DataFrame, scheme: Scheme) -> DataFrame:
         )
 
     schema = "signature long, deleted boolean, length long, node long, rank long, size long, n_trimmed long"
-    rows = _probed(_trimmed(sets, scheme), scheme, probes_and_entries, f"{schema}, n_proven long")
-    key, about = ["signature", "deleted"], ["node", "rank", "size", "n_trimmed"]
-    probes = rows.where(F.col("n_proven").isNotNull())
-    listed = maybe_among(rows.where(F.col("n_proven").isNull()), probes, key)
+    return _probed(sets, scheme, probes_and_entries, f"{schema}, n_proven long")
+
+
+def mean_length(lists: DataFrame) -> float:
+    """About how many entries a probe of the ``probed_lists`` meets if these are read to their ends."""
+    return lists.where(F.col("n_proven").isNotNull()).agg(F.avg("length")).first()[0] or 0.0
+
+
+def met_pairs(lists: DataFrame, sets: DataFrame, scheme: Scheme, reach: int | None = None) -> DataFrame:
+    """The pairs (``node``, ``partner``) that meet on the ``probed_lists`` of the ``trimmed`` sets and may link.
+
+    With a ``reach``, lists are dealt into parts of about so many entries, and a probe reads only one of them.
+    """
+    key, about = ["signature", "deleted"], ["node", "rank", "size", "n_trimmed", "sketch"]
+    n_parts = F.ceil(F.col("length") / reach) if reach else F.lit(1)
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        dealt = rows.withColumn("part", F.pmod(F.xxhash64("node", "signature"), n_parts))
+        return lookup(dealt, sets.select("node", "sketch"), ["node"], "signature", "inner")
+
+    probes = lists.where(F.col("n_proven").isNotNull())
+    probes, listed = sketched(probes), sketched(maybe_among(lists.where(F.col("n_proven").isNull()), probes, key))
 
     # A long list is cut into a grid of lanes, so that neither its entries nor its probes meet in one task.
-    n_lanes = F.ceil(F.sqrt(F.col("length") / _ENTRIES_PER_LANE))
+    n_lanes = F.ceil(F.sqrt(F.col("length") / n_parts / _ENTRIES_PER_LANE))
     own_lane, all_lanes = F.pmod("node", n_lanes), F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1))
-    probes = probes.select(*key, own_lane.alias("across"), all_lanes.alias("down"), *about, "n_proven")
-    listed = listed.select(*key, all_lanes.alias("across"), own_lane.alias("down"), F.struct(*about).alias("to"))
+    part = [*key, "part"]
+    probes = probes.select(*part, own_lane.alias("across"), all_lanes.alias("down"), *about, "n_proven")
+    listed = listed.select(*part, all_lanes.alias("across"), own_lane.alias("down"), F.struct(*about).alias("to"))
 
     least, most = scheme.threshold.as_integer_ratio()
     both_sizes = F.col("size") + F.col("to.size")
     most_common = F.least(F.col("size") - F.col("n_trimmed"), F.col("to.size") - F.col("to.n_trimmed"))
-    certain = F.col("n_proven") + F.col("n_trimmed") + F.col("to.n_trimmed")
+    n_flipped = sum(F.bit_count(F.col("sketch")[at].bitwiseXOR(F.col("to.sketch")[at])) for at in range(_SKETCH_WORDS))
+    certain = F.greatest("n_proven", n_flipped) + F.col("n_trimmed") + F.col("to.n_trimmed")
     differences = F.greatest(certain, both_sizes - 2 * most_common)
     may_link = (F.col("rank") < F.col("to.rank")) & (differences * (most + least) <= both_sizes * (most - least))
     # The stored size of these rows says little about them once they are unpacked and copied to their lanes.
-    met = probes.join(listed.hint("merge"), [*key, "across", "down"]).where(may_link)
+    met = probes.join(listed.hint("merge"), [*part, "across", "down"]).where(may_link)
     return met.select("node", F.col("to.node").alias("partner"))
 
 
-def _trimmed(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """The sets that have enough shingles in common with other groups to link, with only those.
+def trimmed(sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """The sets that have enough shingles in common with other groups to link, with only those and their ``sketch``.
 
     A shingle that no other group has is a certain difference from every possible partner. Charging it to the set's
-    budget spares the long lists of a template that many documents nearly copy.
+    budget spares the long lists of a template that many documents nearly copy. Once groups have merged, the result may
+    be trimmed again.
     """
     least, most = scheme.threshold.as_integer_ratio()
 
@@ -118,12 +150,19 @@ def _trimmed(sets: DataFrame, scheme: Scheme) -> DataFrame:
         counts = np.bincount(shingles.row[is_shared], minlength=len(batch))
         kept = pa.ListArray.from_arrays(offsets(counts).astype(np.int32), shingles.key[is_shared])
         own = {name: batch[name] for name in ("block", "node", "rank", "size")}
-        return pa.table(own | {"shingles": kept}).filter(counts * most >= batch["size"].to_numpy() * least)
+        shared = {"shingles": kept, "sketch": _sketches(shingles.key[is_shared], shingles.row[is_shared], len(batch))}
+        return pa.table(own | shared).filter(counts * most >= batch["size"].to_numpy() * least)
 
-    schema = "block long, node long, rank long, size long, shingles array<long>"
+    schema = "block long, node long, rank long, size long, shingles array<long>, sketch array<long>"
     return materialize_only(lambda: map_with_lists(sets, shingles_of, trim, schema))
 
 
+def _sketches(hashes: np.ndarray, rows: np.ndarray, n_sets: int) -> pa.ListArray:
+    words = np.zeros(n_sets * _SKETCH_WORDS, np.int64)
+    np.bitwise_xor.at(words, rows * _SKETCH_WORDS + (hashes >> 6) % _SKETCH_WORDS, 1 << (hashes & 63))
+    return pa.ListArray.from_arrays(np.arange(n_sets + 1, dtype=np.int32) * _SKETCH_WORDS, words)
+
+
 def _probed(
     sets: DataFrame, scheme: Scheme, task: Callable[[Block, Entries, Lists, _Probes], pa.Table], schema: str
 ) -> DataFrame:

@@ -6,8 +6,8 @@ neighbourhood, and probe the cheapest lists that the pigeonhole principle allows
 from these probes, and is then verified by intersecting its two whole sets. A shingle is held as a 64-bit hash.
 
 Grouping needs no pair within a group that is already connected. So each set is first compared only with the heads
-of its lists, and then only lists that still reach into other groups are read to their ends. A million near copies
-thereby cost a few million comparisons, not half a trillion.
+of its lists. Lists that still reach into other groups are then read in ever larger parts, with groups merging in
+between, and at last to their ends. A million near copies thereby cost a few million comparisons, not half a trillion.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.columns import once, total
-from scanfold.llm.candidates import candidate_pairs, head_pairs
+from scanfold.llm.candidates import candidate_pairs, head_pairs, mean_length, met_pairs, probed_lists, trimmed
 from scanfold.llm.frames import keyed, row_key
 from scanfold.llm.screening import screen_texts
 from scanfold.llm.segments import Scheme
@@ -29,6 +29,9 @@ from scanfold.operators.linking import link_pairs
 from scanfold.operators.skew import lookup, with_group_aggregates
 from scanfold.session import materialize, materialize_only, small_batches
 
+# How many entries of a long list a probe reads at first, and how many times more in each further pass.
+_REACH = 64
+
 
 class _Corpus(NamedTuple):
     """Stored tables: the ``digest`` of every row, the ``size`` of every digest, and the open ones' nodes and sets."""
@@ -131,20 +134,29 @@ def _screened(docs: DataFrame, scheme: Scheme) -> _Corpus:
 
 
 def _connect(corpus: _Corpus, scheme: Scheme) -> DataFrame:
-    """The ``leader`` of every other ``member`` of a group, as nodes."""
-    sets = corpus.sets
+    """The ``leader`` of every other ``member`` of a group, as nodes.
+
+    A set with many links into a group finds one of them early, and so never lists the others. The last pass reads
+    whole lists, so no link between groups is missed.
+    """
+    sets, reach = corpus.sets, _REACH
     leaders = link_pairs(_verified(head_pairs(sets, scheme), sets, scheme).select("one", "other"))
-    rest = _verified(candidate_pairs(_ranked_by_group(corpus, leaders), scheme), sets, scheme)
-    return link_pairs(leaders.union(rest.select("one", "other")))
+    while reach:
+        sets = trimmed(_ranked_by_group(sets, corpus.nodes, leaders), scheme)
+        lists = probed_lists(sets, scheme)
+        reach = reach if mean_length(lists) > reach else None
+        links = _verified(met_pairs(lists, sets, scheme, reach), corpus.sets, scheme)
+        leaders, reach = link_pairs(leaders.union(links.select("one", "other"))), reach and reach * _REACH
+    return leaders
 
 
-def _ranked_by_group(corpus: _Corpus, leaders: DataFrame) -> DataFrame:
+def _ranked_by_group(sets: DataFrame, nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     """Of two groups only that of the lower rank looks for the other, so large groups rank high."""
-    groups = with_group_aggregates(_with_leaders(corpus.nodes, leaders), ["leader"], "node", n_sets=F.count("*"))
+    groups = with_group_aggregates(_with_leaders(nodes, leaders), ["leader"], "node", n_sets=F.count("*"))
     own = F.struct("node", rank_of(F.log2("n_sets"), F.col("leader")))
     # Joined by block, the sets of a block stay together.
     ranks = materialize(groups.groupBy("block").agg(F.map_from_entries(F.collect_list(own)).alias("ranks")))
-    return corpus.sets.join(ranks, "block").withColumn("rank", F.col("ranks")[F.col("node")]).drop("ranks")
+    return sets.join(ranks, "block").withColumn("rank", F.col("ranks")[F.col("node")]).drop("ranks")
 
 
 def _with_leaders(nodes: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -134,6 +134,22 @@ def test_copies_on_both_sides_of_the_threshold_need_few_comparisons(spark, monke
     assert sum(compared) < 20 * len(rows)
 
 
+@pytest.mark.parametrize("reach", [64, 4])
+def test_copies_that_share_their_additions_need_few_comparisons(spark, monkeypatch, reach):
+    chance, compared, verified = random.Random(5), [], jaccard._verified
+    stock = [prose(("stock line", number), 12) for number in range(14)]
+
+    def counted(pairs, *rest):
+        compared.append(pairs.select("node", "partner").distinct().count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counted)
+    monkeypatch.setattr(jaccard, "_REACH", reach, raising=False)
+    rows = [(number, "\n".join([prose("form", 100), *chance.sample(stock, 4)])) for number in range(800)]
+    assert tuples(jaccard.similar_groups(table(spark, rows))) == groups_by_brute_force(rows)
+    assert sum(compared) < 8 * len(rows)
+
+
 def test_the_heads_of_the_probed_lists_connect_copies_that_are_only_like_their_original(spark):
     chance, words = random.Random(4), prose("original", 200).split()
 
