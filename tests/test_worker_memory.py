@@ -5,7 +5,9 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from scanfold.operators import pdfs
 from scanfold.plans import collect
+from scanfold.sources import tree
 from scanfold.sources.progress import append_resumably
 
 N_FILES, FILE_BYTES, FEW_BYTES = 96, 2**18, 5 * 2**20
@@ -35,6 +37,19 @@ def test_sidecars_are_masked_and_written_in_small_batches(spark, corpus, root):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
 
 
+def test_files_are_read_in_small_batches(corpus, root):
+    for number in range(N_FILES):
+        (root / str(number)).write_bytes(bytes(FILE_BYTES))
+    paths = pa.record_batch({"path": [f"/{number}" for number in range(N_FILES)]})
+    sizes = [batch["content"].nbytes for batch in tree._read(corpus.tree._opener, "path", [paths])]
+    assert sum(sizes) >= N_FILES * FILE_BYTES and max(sizes) < FEW_BYTES
+
+
+def test_pdfs_are_inspected_in_small_batches(spark):
+    files = bulky(spark).select("held", F.col("body").cast("binary").alias("content"))
+    assert_all_came_in_small_batches(pdfs.read_annotations(files))
+
+
 def test_documents_are_sent_in_small_batches(spark, workspace):
     for name, calls in {"at once": None, "resumably": 10}.items():
         sent = append_resumably(workspace.table(name), lambda _: bulky(spark), calls, "first")
