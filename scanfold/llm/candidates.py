@@ -4,6 +4,10 @@ Every set is indexed by each segment's subset and by that subset's one-deletion
 shortest lists that the pigeonhole principle allows, and looks there only for sets of a higher rank. Sets of one rank
 are a *group*, whose members needn't find each other.
 
+A long list is cut into *shelves* of sets that are alike in size and in how many shingles they share with other groups.
+These two numbers bound a pair's similarity, so a probe visits only the shelves on which it could find a link. Copies
+that are edited too much to link with most of their family thereby never meet most of it.
+
 Sets that meet on a list are first compared by their *sketches*, in which each shingle flips one bit. Two sets differ
 in at least as many shingles as their sketches do in bits, so near misses are told without becoming a pair.
 """
@@ -16,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.llm.arrays import offsets
@@ -24,10 +28,14 @@ from scanfold.llm.segments import Cuts, Scheme
 from scanfold.llm.set_blocks import Block, Entries, Lists, map_with_lists, node_of
 from scanfold.operators.bloom import maybe_among
 from scanfold.operators.skew import lookup
-from scanfold.session import materialize_only
+from scanfold.session import materialize, materialize_only
 
 _ENTRIES_PER_LANE = 1000
 _SKETCH_WORDS = 16
+# A list of up to so many entries is one shelf. On a longer one, a shelf spans sizes within this factor.
+_SHORT_LIST = 32
+_SHELF_STEP = 1.01
+_PART_KEY = ["signature", "deleted", "part"]
 # A head that is met less often than this, against the most frequent one, is taken for a chance acquaintance.
 _SHARE_OF_LISTS = 0.2
 
@@ -85,12 +93,12 @@ def probed_lists(sets: DataFrame, scheme: Scheme) -> DataFrame:
                 "node": block.nodes[row],
                 "rank": block.ranks[row],
                 "size": block.sizes[row],
-                "n_trimmed": (block.sizes - block.counts)[row],
+                "n_shared": block.counts[row],
                 "n_proven": pa.concat_arrays([pa.array(probes.n_proven), pa.nulls(len(listed), pa.int64())]),
             }
         )
 
-    schema = "signature long, deleted boolean, length long, node long, rank long, size long, n_trimmed long"
+    schema = "signature long, deleted boolean, length long, node long, rank long, size long, n_shared long"
     return _probed(sets, scheme, probes_and_entries, f"{schema}, n_proven long")
 
 
@@ -104,32 +112,26 @@ def met_pairs(lists: DataFrame, sets: DataFrame, scheme: Scheme, reach: int | No
 
     With a ``reach``, lists are dealt into parts of about so many entries, and a probe reads only one of them.
     """
-    key, about = ["signature", "deleted"], ["node", "rank", "size", "n_trimmed", "sketch"]
+    key, about = [*_PART_KEY, "shelf"], ["node", "rank", "size", "n_shared", "sketch"]
     n_parts = F.ceil(F.col("length") / reach) if reach else F.lit(1)
+    dealt = lists.withColumn("part", F.pmod(F.xxhash64("node", "signature"), n_parts))
 
     def sketched(rows: DataFrame) -> DataFrame:
-        dealt = rows.withColumn("part", F.pmod(F.xxhash64("node", "signature"), n_parts))
-        return lookup(dealt, sets.select("node", "sketch"), ["node"], "signature", "inner")
+        return lookup(rows, sets.select("node", "sketch"), ["node"], "signature", "inner")
 
-    probes = lists.where(F.col("n_proven").isNotNull())
-    probes, listed = sketched(probes), sketched(maybe_among(lists.where(F.col("n_proven").isNull()), probes, key))
+    visits, listed = _shelved(dealt, scheme)
+    visits, listed = sketched(visits), sketched(materialize(maybe_among(listed, visits, key)))
 
     # A long list is cut into a grid of lanes, so that neither its entries nor its probes meet in one task.
     n_lanes = F.ceil(F.sqrt(F.col("length") / n_parts / _ENTRIES_PER_LANE))
     own_lane, all_lanes = F.pmod("node", n_lanes), F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1))
-    part = [*key, "part"]
-    probes = probes.select(*part, own_lane.alias("across"), all_lanes.alias("down"), *about, "n_proven")
-    listed = listed.select(*part, all_lanes.alias("across"), own_lane.alias("down"), F.struct(*about).alias("to"))
+    visits = visits.select(*key, own_lane.alias("across"), all_lanes.alias("down"), *about, "n_proven")
+    listed = listed.select(*key, all_lanes.alias("across"), own_lane.alias("down"), F.struct(*about).alias("to"))
 
-    least, most = scheme.threshold.as_integer_ratio()
-    both_sizes = F.col("size") + F.col("to.size")
-    most_common = F.least(F.col("size") - F.col("n_trimmed"), F.col("to.size") - F.col("to.n_trimmed"))
     n_flipped = sum(F.bit_count(F.col("sketch")[at].bitwiseXOR(F.col("to.sketch")[at])) for at in range(_SKETCH_WORDS))
-    certain = F.greatest("n_proven", n_flipped) + F.col("n_trimmed") + F.col("to.n_trimmed")
-    differences = F.greatest(certain, both_sizes - 2 * most_common)
-    may_link = (F.col("rank") < F.col("to.rank")) & (differences * (most + least) <= both_sizes * (most - least))
+    may_link = _may_link(F.col("to"), F.greatest("n_proven", n_flipped), scheme)
     # The stored size of these rows says little about them once they are unpacked and copied to their lanes.
-    met = probes.join(listed.hint("merge"), [*part, "across", "down"]).where(may_link)
+    met = visits.join(listed.hint("merge"), [*key, "across", "down"]).where(may_link)
     return met.select("node", F.col("to.node").alias("partner"))
 
 
@@ -157,6 +159,31 @@ def trimmed(sets: DataFrame, scheme: Scheme) -> DataFrame:
     return materialize_only(lambda: map_with_lists(sets, shingles_of, trim, schema))
 
 
+def _shelved(lists: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame]:
+    """The probes, stored once for each ``shelf`` that they visit, and the entries with their own ``shelf``."""
+    is_long, is_probe = F.col("length") > _SHORT_LIST, F.col("n_proven").isNotNull()
+    steps = (F.floor(F.log(_SHELF_STEP, name)) for name in ("size", "n_shared"))
+    shelved = lists.withColumn("shelf", F.when(is_long, F.xxhash64(*steps)).otherwise(0))
+    probes, listed = shelved.where(is_probe), shelved.where(~is_probe)
+
+    # A shelf is judged as one set that has the most favourable figures of all of its own.
+    best = F.max("rank").alias("rank"), F.min("size").alias("size"), F.max("n_shared").alias("n_shared")
+    shelves = listed.where(is_long).groupBy(*_PART_KEY, "shelf").agg(F.struct("shelf", *best).alias("best"))
+    parts = shelves.groupBy(*_PART_KEY).agg(F.collect_list("best").alias("shelves"))
+    promising = F.filter("shelves", lambda shelf: _may_link(shelf, F.col("n_proven"), scheme))["shelf"]
+    visits = lookup(probes.where(is_long), parts, _PART_KEY, "node", "inner").withColumn("shelf", F.explode(promising))
+    return materialize(probes.where(~is_long).unionByName(visits.drop("shelves"))), listed
+
+
+def _may_link(other: Column, n_differing: Column, scheme: Scheme) -> Column:
+    """Whether a probe's set may link to a higher ``other``, if at least so many of their shared shingles differ."""
+    least, most = scheme.threshold.as_integer_ratio()
+    mine, theirs = F.col("n_shared"), other["n_shared"]
+    twice_common = F.least(2 * mine, 2 * theirs, mine + theirs - n_differing)
+    is_enough = twice_common * (most + least) >= 2 * least * (F.col("size") + other["size"])
+    return (F.col("rank") < other["rank"]) & is_enough
+
+
 def _sketches(hashes: np.ndarray, rows: np.ndarray, n_sets: int) -> pa.ListArray:
     words = np.zeros(n_sets * _SKETCH_WORDS, np.int64)
     np.bitwise_xor.at(words, rows * _SKETCH_WORDS + (hashes >> 6) % _SKETCH_WORDS, 1 << (hashes & 63))

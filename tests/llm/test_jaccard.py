@@ -150,6 +150,36 @@ def test_copies_that_share_their_additions_need_few_comparisons(spark, monkeypat
     assert sum(compared) < 8 * len(rows)
 
 
+def test_near_misses_meet_few_of_a_large_family(spark, monkeypatch):
+    chance, words, sift = random.Random(6), prose("circular", 150).split(), candidates.maybe_among
+    n_entries, n_meetings = [], []
+
+    def copy(number):
+        # The typos are made up for the test.
+        places = chance.sample(range(150), chance.choice([2, 3, 3, 4, 4, 5]))
+        return " ".join(f"typo{number}" if place in places else word for place, word in enumerate(words))
+
+    def counted(entries, probes, on):
+        read = sift(entries, probes, on)
+        n_entries.append(read.count())
+        n_meetings.append(read.select(*on).join(probes.select(*on), on).count())
+        return read
+
+    monkeypatch.setattr(candidates, "maybe_among", counted)
+    rows = [(number, copy(number)) for number in range(1000)]
+    assert tuples(jaccard.similar_groups(table(spark, rows))) == groups_by_brute_force(rows)
+    assert sum(n_entries) < 20 * len(rows) and sum(n_meetings) < 100 * len(rows)
+
+
+@pytest.mark.parametrize("step", [1.01, 1.3])
+def test_shelves_of_any_width_lose_no_link(spark, as_at_scale, monkeypatch, step):
+    monkeypatch.setattr(candidates, "_SHORT_LIST", 2)
+    monkeypatch.setattr(candidates, "_SHELF_STEP", step)
+    monkeypatch.setattr(candidates, "_ENTRIES_PER_LANE", 3)
+    rows = edited_families(3)
+    assert_same_rows(tuples(jaccard.similar_pairs(table(spark, rows))), all_links(rows))
+
+
 def test_the_heads_of_the_probed_lists_connect_copies_that_are_only_like_their_original(spark):
     chance, words = random.Random(4), prose("original", 200).split()
 
